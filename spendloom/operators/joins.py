@@ -1,8 +1,8 @@
 """Joins that stay balanced whatever the size of the other table and however popular a key is.
 
 A table within the session's broadcast limit is broadcast. Beyond it both sides are shuffled, after counting the rows
-per key: each key that would overload a task is cut into a grid of tiles. A row is assigned to one line of its key's
-grid and copied along it, so that every pair of rows meets in exactly one tile. All other keys have a single tile.
+per key. Each key that would overload a task is salted: it is cut into a grid of tiles, and a row is assigned to one
+line of the grid and copied along it, so that every pair of rows meets in exactly one tile.
 """
 
 from collections.abc import Callable, Sequence
@@ -10,12 +10,14 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spendloom.functions.nulls import all_present
 from spendloom.sources.workspace import is_small, materialize
 
 # Tiles are hashed to tasks, so several may land on one. Making them smaller than a task's share evens that out.
 TILES_PER_TASK = 4
 
-_LEFT, _RIGHT = "_left", "_right"
+# The two axes of a grid. A grid row holds the number of lines on each, and a tiled row its place on each.
+_LEFT, _RIGHT = _AXES = ("_left", "_right")
 
 
 def lookup(
@@ -46,17 +48,15 @@ def prepare_lookup(
 ) -> Callable[[DataFrame], DataFrame]:
     """:func:`lookup` for iterations: examine ``rows`` once, then join any table no larger than ``largest_table``."""
     if is_small(largest_table):
-        return lambda table: _join(rows, F.broadcast(table), keys, how, condition, null_safe)
+        return lambda table: _join(rows, F.broadcast(table), keys, how, null_safe, condition)
 
-    counts = rows.groupBy(_key_hash(keys)).agg(F.count("*").alias("work"))
-    grids = _overloaded(counts).select("_key", F.col("tiles").alias(f"{_LEFT}s"), F.lit(1).alias(f"{_RIGHT}s"))
-    grids = materialize(grids)
-    tiled_rows = _tile(rows, keys, grids, _LEFT, _RIGHT)
+    counts = rows.groupBy(*keys).agg(F.count("*").alias("_work"))
+    grids = materialize(_overloaded(counts).select(*keys, F.col("_tiles").alias(_LEFT), F.lit(1).alias(_RIGHT)))
+    tiled_rows = _tile(rows, keys, grids, _LEFT, _RIGHT).drop("_copies")
 
     def join(table: DataFrame) -> DataFrame:
         tiled_table = _tile(table, keys, grids, _RIGHT, _LEFT).drop("_copies")
-        joined = _join(tiled_rows, tiled_table, [*keys, _LEFT, _RIGHT], how, condition, null_safe)
-        return joined.drop(_LEFT, _RIGHT, "_copies")
+        return _join(tiled_rows, tiled_table, [*keys, *_AXES], how, null_safe, condition).drop(*_AXES)
 
     return join
 
@@ -75,18 +75,19 @@ def fan_out(
     ``distributed_like`` names a frame that has about the same keys as ``rows`` and is cheaper to count.
     """
     if is_small(table):
-        return _join(rows, F.broadcast(table), keys, how, None, null_safe)
+        return _join(rows, F.broadcast(table), keys, how, null_safe)
 
+    table = table if null_safe else table.where(all_present(*keys))
     grids = _two_sided_grids(rows if distributed_like is None else distributed_like, table, keys)
     tiled_table = _tile(table, keys, grids, _RIGHT, _LEFT).withColumnRenamed("_copies", "_matched")
-    joined = _join(_tile(rows, keys, grids, _LEFT, _RIGHT), tiled_table, [*keys, _LEFT, _RIGHT], how, None, null_safe)
+    joined = _join(_tile(rows, keys, grids, _LEFT, _RIGHT), tiled_table, [*keys, *_AXES], how, null_safe)
     # A row is only copied if its key has matches, so a copy that lands in an empty tile is no unmatched row.
     whole = joined.where(F.col("_matched").isNotNull() | (F.col("_copies") == 1))
-    return whole.drop(_LEFT, _RIGHT, "_copies", "_matched")
+    return whole.drop(*_AXES, "_copies", "_matched")
 
 
 def _join(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, condition: Column | None, null_safe: bool
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, null_safe: bool, condition: Column | None = None
 ) -> DataFrame:
     renamed = {key: f"_other_{key}" for key in keys}
     equal = F.expr(" AND ".join(f"`{key}` {'<=>' if null_safe else '='} `{other}`" for key, other in renamed.items()))
@@ -94,45 +95,40 @@ def _join(
     return joined.drop(*renamed.values())
 
 
-def _key_hash(keys: Sequence[str]) -> Column:
-    return F.xxhash64(*keys).alias("_key")
-
-
 def _overloaded(work_per_key: DataFrame) -> DataFrame:
-    """The keys whose ``work`` exceeds one tile, with their number of ``tiles``.
+    """The keys whose ``_work`` exceeds one tile, with their number of ``_tiles``.
 
     There are fewer of them than ``TILES_PER_TASK`` times the number of shuffle partitions, at any size of the data.
+    That is what allows the grids to be broadcast.
     """
     all_tiles = TILES_PER_TASK * int(work_per_key.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    all_work = work_per_key.agg(F.sum("work")).scalar()
-    tiles = F.ceil(F.col("work") / all_work * all_tiles).cast("int")
-    return work_per_key.withColumn("tiles", tiles).where(F.col("tiles") > 1)
+    all_work = work_per_key.agg(F.sum("_work")).scalar()
+    tiles = F.ceil(F.col("_work") / all_work * all_tiles).cast("int")
+    return work_per_key.withColumn("_tiles", tiles).where(F.col("_tiles") > 1)
 
 
 def _two_sided_grids(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Grids sized by the rows that a key yields, and shaped so that the fewest rows are copied."""
-    sides = rows.select(_key_hash(keys), F.lit(True).alias("is_left")).union(table.select(_key_hash(keys), F.lit(False)))
-    counts = sides.groupBy("_key").agg(
-        F.greatest(F.count_if("is_left"), F.lit(1)).alias("left"),
-        F.greatest(F.count_if(~F.col("is_left")), F.lit(1)).alias("right"),
+    sides = rows.select(*keys, F.lit(True).alias("_is_left")).union(table.select(*keys, F.lit(False)))
+    counts = sides.groupBy(*keys).agg(
+        F.greatest(F.count_if("_is_left"), F.lit(1)).cast("double").alias("_left_rows"),
+        F.greatest(F.count_if(~F.col("_is_left")), F.lit(1)).alias("_right_rows"),
     )
-    left, right, tiles = F.col("left").cast("double"), F.col("right"), F.col("tiles")
-    lefts = F.least(F.ceil(F.sqrt(tiles * left / right)), tiles).cast("int")
-    rights = F.least(F.ceil(tiles / lefts), right).cast("int")
-    overloaded = _overloaded(counts.withColumn("work", left * right))
-    return materialize(overloaded.select("_key", lefts.alias(f"{_LEFT}s"), rights.alias(f"{_RIGHT}s")))
+    left, right, tiles = F.col("_left_rows"), F.col("_right_rows"), F.col("_tiles")
+    left_lines = F.least(F.ceil(F.sqrt(tiles * left / right)), tiles).cast("int")
+    right_lines = F.least(F.ceil(tiles / left_lines), right).cast("int")
+    overloaded = _overloaded(counts.withColumn("_work", left * right))
+    return materialize(overloaded.select(*keys, left_lines.alias(_LEFT), right_lines.alias(_RIGHT)))
 
 
 def _tile(side: DataFrame, keys: Sequence[str], grids: DataFrame, own: str, other: str) -> DataFrame:
-    """Place each row on one line of its ``own`` axis and copy it to every line of the ``other`` axis."""
+    """Place each row on one line of its ``own`` axis, and make ``_copies`` of it for all lines of the ``other``."""
     # The input partition spreads identical rows, and a value spreads the rows of one partition. Unlike a random
     # number or a row position, both come out the same when a lost task is run again.
-    value = [name for name in side.columns if name not in keys][:1]
-    salt = F.xxhash64(*value) % 1_000_003 + F.spark_partition_id()
-    own_lines, copies = (F.coalesce(F.col(f"{axis}s"), F.lit(1)) for axis in (own, other))
-    placed = (
-        side.withColumn("_key", _key_hash(keys))
-        .join(F.broadcast(grids), "_key", "left")
-        .select(*side.columns, F.pmod(salt, own_lines).cast("int").alias(own), copies.alias("_copies"))
+    value = next((name for name in side.columns if name not in keys), keys[0])
+    salt = F.hash(value).cast("bigint") + F.spark_partition_id()
+    own_lines, other_lines = (F.coalesce(axis, F.lit(1)) for axis in (own, other))
+    placed = _join(side, F.broadcast(grids), keys, "left", null_safe=True).select(
+        *side.columns, F.pmod(salt, own_lines).cast("int").alias(own), other_lines.alias("_copies")
     )
     return placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.col("_copies") - 1)))

@@ -10,6 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 ROWS_PER_FILE = 1_000_000
 
+# Spark's own default stops at milliseconds.
+WALL_CLOCK_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+
 _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
@@ -21,10 +24,7 @@ _DIALECT = {
 
 def write_extract(rows: DataFrame, folder: str, rows_per_file: int = ROWS_PER_FILE) -> None:
     """Write ``rows`` into a new folder."""
-    writer = rows.write.options(
-        **_DIALECT, timestampNTZFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSS", maxRecordsPerFile=rows_per_file
-    )
-    writer.csv(folder)
+    rows.write.options(**_DIALECT, timestampNTZFormat=WALL_CLOCK_FORMAT, maxRecordsPerFile=rows_per_file).csv(folder)
 
 
 def read_extract(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:

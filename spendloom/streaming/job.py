@@ -13,26 +13,35 @@ from spendloom.sources.schemas import SOURCE_SCHEMAS
 from spendloom.sources.tables import Table
 from spendloom.sources.workspace import scratch_path
 
-# Used unless the session has its own values. State lives off the heap, and no output ever waits for a watermark, so
-# batches without data would have nothing to do.
+# Used unless the session has its own values.
 STREAM_DEFAULTS = {
+    # State lives off the heap, and only its changes are uploaded with each batch.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # No output waits for a watermark, so a batch without data would have nothing to emit.
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+    # Inferred null filters vanish from the plan while a feed is idle. That changes the nullability of a join's state,
+    # and Spark would refuse to restart.
+    "spark.sql.constraintPropagation.enabled": "false",
 }
 
 
 @dataclass(frozen=True)
 class Flow:
-    """One streaming query. ``store`` gets each micro-batch of ``rows`` with a label, and writes ``table`` last."""
+    """One streaming query.
+
+    ``store`` writes each micro-batch of ``rows`` to ``table`` under a label. ``follow_up`` then gets the same label,
+    to update tables that derive from that one.
+    """
 
     rows: DataFrame
     table: Table
     store: Callable[[DataFrame, str], None]
     output_mode: str = "append"
+    follow_up: Callable[[str], None] | None = None
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         label = f"batch-{batch_id}"
@@ -41,6 +50,8 @@ class Flow:
             batch.write.format("noop").mode("append").save()
         else:
             self.store(batch, label)
+        if self.follow_up:
+            self.follow_up(label)
 
 
 class StreamJob(ABC):

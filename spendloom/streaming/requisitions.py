@@ -83,10 +83,9 @@ class FrequentNames(StreamJob):
 
     def flows(self, feeds: Mapping[str, DataFrame]) -> list[Flow]:
         counts = pareto.weigh_by_count(requisition_rows(feeds["pr_header"], feeds["pr_detail"]), TYPED_NAME)
-        return [Flow(counts, self.top, self._republish, "update")]
+        return [Flow(counts, self.counts, self.counts.upsert, "update", follow_up=self._republish)]
 
-    def _republish(self, changed_counts: DataFrame, label: str) -> None:
-        self.counts.upsert(changed_counts, label)
+    def _republish(self, label: str) -> None:
         self.top.replace(pareto.cut(self.counts.read(), TYPED_NAME).withColumnRenamed("weight", "row_count"), label)
 
     def result(self) -> DataFrame:
