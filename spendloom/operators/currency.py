@@ -18,16 +18,6 @@ def is_convertible(base: str = BASE_CURRENCY) -> Column:
     return F.coalesce(~F.col("line_currency").isin("", base) & (F.col("value_po") > 0), F.lit(False))
 
 
-def best_rate() -> Column:
-    """Aggregate over rate rows: the latest ``effdt`` and its highest ``rate_mult``, as a struct. Nulls rank lowest."""
-    return F.max(F.struct("effdt", "rate_mult"))
-
-
-def multiplier(rate: Column) -> Column:
-    """The factor for a convertible line: 0 if no rate row was found, null if the row has no rate."""
-    return F.when(rate.isNull(), 0).otherwise(rate["rate_mult"]).cast("decimal(18,8)")
-
-
 def convert(lines: DataFrame, rates: DataFrame, base: str = BASE_CURRENCY) -> DataFrame:
     """Add each line's rate and its value in the base currency, as exact decimals. No line is added or lost.
 
@@ -45,44 +35,43 @@ def convert(lines: DataFrame, rates: DataFrame, base: str = BASE_CURRENCY) -> Da
     ``value_usd`` is the converted value, or the original where that is null. So a currency without rates counts as 0,
     while a negative foreign amount counts unconverted.
     """
-    created = F.col("po_created_date")
-    cutoff = month_end(created)
     periods = _validity_periods(rates)
-    is_open = F.col("_until").isNull()
-
-    current = periods.where(is_open).select("line_currency", F.col("_rate").alias("_current"))
-    rated = lookup(lines.withColumn("_month", month_number(created)), current, ["line_currency"])
-    in_period = (F.col("_rate.effdt") <= cutoff) & (cutoff < F.col("_until"))
-    rated = lookup(rated, _month_ends(periods.where(~is_open)), ["line_currency", "_month"], condition=in_period)
-
-    takes_current = created.isNull() | (F.col("_current.effdt") <= cutoff)
-    chosen = F.when(is_convertible(base), F.when(takes_current, F.col("_current")).otherwise(F.col("_rate")))
-    rate = F.col("_rate")
-    return (
-        rated.withColumn("_rate", chosen)
-        .withColumns(
-            {
-                "has_rate": rate.isNotNull(),
-                "effective_at": rate["effdt"],
-                "rate_multiplier": F.when(is_convertible(base), multiplier(rate)),
-            }
-        )
-        .withColumn("value_po_converted", F.col("value_po") * F.col("rate_multiplier"))
-        .withColumn("value_usd", F.coalesce("value_po_converted", "value_po"))
-        .drop("_month", "_current", "_rate", "_until")
+    cutoff, since, until = F.col("_cutoff"), F.col("_since"), F.col("_until")
+    current = periods.where(until.isNull()).selectExpr("_currency", "_since AS _last_since", "_rate AS _last_rate")
+    probes = {
+        "_currency": F.when(is_convertible(base), F.col("line_currency")),
+        "_month": month_number("po_created_date"),
+        "_cutoff": month_end(F.col("po_created_date")),
+    }
+    rated = lookup(lines.withColumns(probes), current.withColumn("_is_listed", F.lit(True)), ["_currency"])
+    rated = lookup(rated, _month_ends(periods), ["_currency", "_month"], condition=(since <= cutoff) & (cutoff < until))
+
+    takes_last = F.col("_is_listed") & (cutoff.isNull() | (F.col("_last_since") <= cutoff))
+    multiplier = (
+        F.when(takes_last, F.col("_last_rate"))
+        .when(since.isNotNull(), F.col("_rate"))
+        .when(F.col("_currency").isNotNull(), 0)
+    )
+    rated = rated.select(
+        *lines.columns,
+        (takes_last.eqNullSafe(True) | since.isNotNull()).alias("has_rate"),
+        F.when(takes_last, F.col("_last_since")).otherwise(since).alias("effective_at"),
+        multiplier.alias("rate_multiplier"),
     )
+    converted = rated.withColumn("value_po_converted", F.col("value_po") * F.col("rate_multiplier"))
+    return converted.withColumn("value_usd", F.coalesce("value_po_converted", "value_po"))
 
 
 def _validity_periods(rates: DataFrame) -> DataFrame:
-    """One ``_rate`` per currency and date, valid until the next one. An undated rate comes before all others."""
-    by_date = rates.groupBy(F.col("from_cur").alias("line_currency"), "effdt").agg(F.max("rate_mult").alias("rate_mult"))
-    until = F.lead("effdt").over(Window.partitionBy("line_currency").orderBy("effdt"))
-    return by_date.select("line_currency", F.struct("effdt", "rate_mult").alias("_rate"), until.alias("_until"))
+    """The highest ``_rate`` per currency and date, valid ``_since`` then ``_until`` the next. Undated ones come first."""
+    by_date = rates.groupBy(F.col("from_cur").alias("_currency"), F.col("effdt").alias("_since"))
+    until = F.lead("_since").over(Window.partitionBy("_currency").orderBy("_since"))
+    return by_date.agg(F.max("rate_mult").alias("_rate")).withColumn("_until", until)
 
 
 def _month_ends(periods: DataFrame) -> DataFrame:
-    """Each dated period once for every ``_month`` whose last day it touches: about one row per currency and month."""
+    """Each closed period once for every ``_month`` whose last day it touches: about one row per currency and month."""
     until = F.col("_until")
-    first = month_number("_rate.effdt")
+    first = month_number("_since")
     last = month_number(until) - (until.cast("date") < F.last_day(until)).cast("int")
     return periods.where(first <= last).withColumn("_month", F.explode(F.sequence(first, last)))

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendloom.functions.nulls import all_present
-from spendloom.sources.workspace import is_small, materialize
+from spendloom.sources.workspace import is_small, materialize, shuffle_partitions
 
 # Tiles are hashed to tasks, so several may land on one. Making them smaller than a task's share evens that out.
 TILES_PER_TASK = 4
@@ -47,18 +47,25 @@ def prepare_lookup(
     null_safe: bool = False,
 ) -> Callable[[DataFrame], DataFrame]:
     """:func:`lookup` for iterations: examine ``rows`` once, then join any table no larger than ``largest_table``."""
-    if is_small(largest_table):
-        return lambda table: _join(rows, F.broadcast(table), keys, how, null_safe, condition)
 
+    def plain_join(table: DataFrame) -> DataFrame:
+        return _join(rows, table, keys, how, null_safe, condition)
+
+    if is_small(largest_table):
+        return lambda table: plain_join(F.broadcast(table))
+    if is_small(rows):
+        return plain_join
     counts = rows.groupBy(*keys).agg(F.count("*").alias("_work"))
     grids = materialize(_overloaded(counts).select(*keys, F.col("_tiles").alias(_LEFT), F.lit(1).alias(_RIGHT)))
+    if grids.isEmpty():
+        return plain_join
     tiled_rows = _tile(rows, keys, grids, _LEFT, _RIGHT).drop("_copies")
 
-    def join(table: DataFrame) -> DataFrame:
+    def tiled_join(table: DataFrame) -> DataFrame:
         tiled_table = _tile(table, keys, grids, _RIGHT, _LEFT).drop("_copies")
         return _join(tiled_rows, tiled_table, [*keys, *_AXES], how, null_safe, condition).drop(*_AXES)
 
-    return join
+    return tiled_join
 
 
 def fan_out(
@@ -79,6 +86,8 @@ def fan_out(
 
     table = table if null_safe else table.where(all_present(*keys))
     grids = _two_sided_grids(rows if distributed_like is None else distributed_like, table, keys)
+    if grids.isEmpty():
+        return _join(rows, table, keys, how, null_safe)
     tiled_table = _tile(table, keys, grids, _RIGHT, _LEFT).withColumnRenamed("_copies", "_matched")
     joined = _join(_tile(rows, keys, grids, _LEFT, _RIGHT), tiled_table, [*keys, *_AXES], how, null_safe)
     # A row is only copied if its key has matches, so a copy that lands in an empty tile is no unmatched row.
@@ -101,7 +110,7 @@ def _overloaded(work_per_key: DataFrame) -> DataFrame:
     There are fewer of them than ``TILES_PER_TASK`` times the number of shuffle partitions, at any size of the data.
     That is what allows the grids to be broadcast.
     """
-    all_tiles = TILES_PER_TASK * int(work_per_key.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    all_tiles = TILES_PER_TASK * shuffle_partitions(work_per_key)
     all_work = work_per_key.agg(F.sum("_work")).scalar()
     tiles = F.ceil(F.col("_work") / all_work * all_tiles).cast("int")
     return work_per_key.withColumn("_tiles", tiles).where(F.col("_tiles") > 1)

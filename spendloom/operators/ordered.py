@@ -12,7 +12,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendloom.sources.workspace import materialize
+from spendloom.sources.workspace import materialize, shuffle_partitions
 
 Order = Sequence[Column | str]
 
@@ -57,6 +57,7 @@ def _with_preceding(
     ranges = materialize(
         rows.repartitionByRange(*groups, *order)
         .withColumn("_range", F.spark_partition_id())
+        .repartitionById(shuffle_partitions(rows), "_range")
         .select(
             "*",
             F.lead(F.lit(False), default=True).over(in_range).alias("_is_last"),

@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spendloom.sources.workspace import shuffle_partitions
+
 COPIES_PER_CHUNK = 10_000
 
 
@@ -12,9 +14,9 @@ def repeat_rows(rows: DataFrame, times: Column, number_as: str, chunk: int = COP
     The first ``chunk`` copies are made in place. Further chunks are dealt out to all tasks, so that a row with
     billions of copies neither builds one huge array nor keeps one task busy.
     """
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     later_offsets = F.explode(F.sequence(F.lit(chunk), times - 1, F.lit(chunk)))
     later_chunks = rows.where(times > chunk).withColumn("_offset", later_offsets)
-    chunks = rows.withColumn("_offset", F.lit(0)).union(later_chunks.repartition(tasks, *later_chunks.columns))
+    dealt_out = later_chunks.repartition(shuffle_partitions(rows), *later_chunks.columns)
+    chunks = rows.withColumn("_offset", F.lit(0)).union(dealt_out)
     numbers = F.sequence(F.col("_offset") + 1, F.least(F.col("_offset") + chunk, times))
     return chunks.select(*rows.columns, F.explode(numbers).alias(number_as))

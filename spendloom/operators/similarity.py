@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from spendloom.functions.names import trigrams
 from spendloom.operators.joins import fan_out, lookup
 from spendloom.operators.unions import stack
-from spendloom.sources.workspace import materialize, reusable
+from spendloom.sources.workspace import materialize, reusable, shuffle_partitions
 
 CROWDED_BUCKET = 500
 MAX_SIGNATURE_GRAMS = 4
@@ -59,7 +59,7 @@ def similar_texts(texts: DataFrame, threshold: float, crowded_bucket: int = CROW
 
 def _gram_sets(texts: DataFrame) -> DataFrame:
     """Each text's ``grams`` from rare to common, their number, and fingerprints in which each gram flips one bit."""
-    grams = texts.select("text", F.explode(trigrams(F.col("text"))).alias("gram"))
+    grams = _spread(texts).select("text", F.explode(trigrams(F.col("text"))).alias("gram"))
     frequencies = materialize(grams.groupBy("gram").count())
     slot = F.pmod(F.xxhash64("gram"), F.lit(64 * len(_FINGERPRINTS))).cast("int")
     bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), slot % 64)
@@ -128,13 +128,19 @@ def near_matches(texts: DataFrame, known: DataFrame) -> DataFrame:
 
         return F.explode(F.array_distinct(F.concat(*map(hashed, range(len(forms)))))).alias("key")
 
-    probes = texts.select(keys(with_gaps(text), F.array(text), broken_off(text, True)), "text")
-    index = known.select(keys(with_gaps(other), broken_off(other, False), F.array(other)), "known")
+    probes = _spread(texts).select(keys(with_gaps(text), F.array(text), broken_off(text, True)), "text")
+    index = _spread(known).select(keys(with_gaps(other), broken_off(other, False), F.array(other)), "known")
     rule = (
         F.when(text == other, "same")
         .when(other.startswith(text), "short")
         .when(text.startswith(F.concat(other, F.lit(" "))), "long")
         .when(F.levenshtein(text, other, 2) >= 0, "typo")
     )
-    pairs = fan_out(materialize(probes), materialize(index), ["key"], "inner").select("text", "known").distinct()
+    # Spark's size estimate misses the expansion, and must not lead it to broadcast a side.
+    pairs = probes.join(index.hint("merge"), "key").select("text", "known").distinct()
     return pairs.withColumn("rule", rule).where(F.col("rule").isNotNull())
+
+
+def _spread(texts: DataFrame) -> DataFrame:
+    """Distinct texts dealt out to all tasks. They are few bytes, but each is about to become many rows."""
+    return texts.repartition(shuffle_partitions(texts), *texts.columns)

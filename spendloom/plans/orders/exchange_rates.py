@@ -1,12 +1,12 @@
 """Order values in USD, and how far the rates behind them can be trusted."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spendloom.functions.amounts import exact, money, total
-from spendloom.functions.dates import month_label, month_number, month_start
+from spendloom.functions.dates import UNDATED, month_label, month_number, month_start
 from spendloom.functions.nulls import all_present
-from spendloom.operators.currency import best_rate, is_convertible, multiplier
+from spendloom.operators.currency import is_convertible
 from spendloom.operators.joins import lookup
 from spendloom.plans.inputs import read_converted_orders
 from spendloom.sources.readers import Sources, read_source
@@ -35,7 +35,7 @@ def fx_month_end_rates(spark: SparkSession, sources: Sources) -> DataFrame:
         read_source(spark, sources, "fx_rates")
         .where(all_present("from_cur", "effdt"))
         .groupBy("from_cur", month_number("effdt").alias("published_in"))
-        .agg(best_rate().alias("rate"), F.count("*").alias("published"))
+        .agg(_best_rate().alias("rate"), F.count("*").alias("published"))
     )
     next_published = F.lead("published_in").over(Window.partitionBy("from_cur").orderBy("published_in"))
     last_month = closings.agg(F.max("published_in")).scalar()
@@ -80,34 +80,35 @@ def fx_coverage_gaps(spark: SparkSession, sources: Sources) -> DataFrame:
 def fx_restatement(spark: SparkSession, sources: Sources) -> DataFrame:
     """How late and corrected rates changed the USD value first booked for order lines, per currency and month.
 
-    A line was booked with the rates loaded by the time it was. Lines that share currency, month, final rate and load
-    were booked alike, so the search for the earlier rate runs once per such lot. The number of lots is bounded by the
-    calendar, however many lines there are.
+    A line was booked with the rates loaded by the time it was, so it can only be restated if its final rate came
+    later. Such lines were booked alike if they share currency, month, final rate and load, and the earlier rate is
+    searched for once per such lot. The number of lots is bounded by the calendar, however many lines there are.
     """
-    lot = ["line_currency", "order_month", "is_undated", "effective_at", "rate_multiplier", "loaded_at"]
-    created = F.col("po_created_date")
-    lots = reusable(
-        read_converted_orders(spark, sources)
-        .where(is_convertible())
-        .withColumns({"order_month": month_label(created), "is_undated": created.isNull()})
-        .groupBy(*lot)
-        .agg(F.count("*").alias("lines"), F.sum("value_po").alias("value"))
-    )
     rates = (
         read_source(spark, sources, "fx_rates")
         .groupBy(F.col("from_cur").alias("line_currency"), "effdt", "rate_mult")
         .agg(F.min("loaded_at").alias("known_since"))
     )
-    fits = F.col("is_undated") | (F.col("effdt") <= F.col("effective_at"))
-    booked_rate = multiplier(F.when(F.count("known_since") > 0, best_rate()))
+    final_rate = ["line_currency", "effective_at", "rate_multiplier"]
+    lines = read_converted_orders(spark, sources).where(is_convertible())
+    lines = lookup(lines, rates.toDF(*final_rate, "final_since"), final_rate, null_safe=True).withColumns(
+        {
+            "order_month": month_label(F.col("po_created_date")),
+            "booked_early_at": F.when(F.col("loaded_at") < F.col("final_since"), F.col("loaded_at")),
+        }
+    )
+    lot = [*final_rate, "order_month", "booked_early_at"]
+    lots = reusable(lines.groupBy(*lot).agg(F.count("*").alias("lines"), money("value_po").alias("value")))
+
+    fits = (F.col("order_month") == UNDATED) | (F.col("effdt") <= F.col("effective_at"))
     booked = (
-        lookup(lots, rates, ["line_currency"], condition=fits & (F.col("known_since") <= F.col("loaded_at")))
-        .groupBy(*lot, "lines", "value")
-        .agg(booked_rate.alias("booked_multiplier"))
+        lookup(lots, rates, ["line_currency"], condition=fits & (F.col("known_since") <= F.col("booked_early_at")))
+        .groupBy(*lots.columns)
+        .agg(F.when(F.count("known_since") > 0, _best_rate()["rate_mult"]).otherwise(0).alias("booked_multiplier"))
     )
 
-    restated = ~F.col("booked_multiplier").eqNullSafe(F.col("rate_multiplier"))
-    value = F.col("value").cast("double")
+    restated = all_present("booked_early_at") & ~F.col("booked_multiplier").eqNullSafe(F.col("rate_multiplier"))
+    value = F.col("value")
     months = booked.groupBy("line_currency", "order_month").agg(
         F.sum("lines").alias("line_count"),
         total("lines", restated).alias("restated_lines"),
@@ -115,3 +116,8 @@ def fx_restatement(spark: SparkSession, sources: Sources) -> DataFrame:
         money(exact(F.coalesce(value * F.col("rate_multiplier"), value)), restated).alias("final_usd"),
     )
     return months.where(F.col("restated_lines") > 0)
+
+
+def _best_rate() -> Column:
+    """Aggregate over rate rows: the latest ``effdt`` and its highest ``rate_mult``. Nulls rank lowest."""
+    return F.max(F.struct("effdt", "rate_mult"))

@@ -11,7 +11,7 @@ from spendloom.functions.names import BLOCKLIST
 from spendloom.operators.cleaning import clean_suppliers
 from spendloom.plans.scorecard.keys import KEY, NAME
 from spendloom.plans.scorecard.purchasing import measure_orders, measure_requisitions, measure_spend
-from spendloom.plans.scorecard.sourcing import AWARD_KEY, measure_award_rate, measure_cohorts, measure_sourcing
+from spendloom.plans.scorecard.sourcing import AWARD_KEY, measure_award_rate, measure_sourcing
 from spendloom.plans.scorecard.spine import build_spine, supplier_lists
 from spendloom.plans.staging.facts import derive_all_facts
 from spendloom.sources.readers import Sources, conform, read_source, read_sources
@@ -66,7 +66,6 @@ def build_scorecard(
     blocks = [
         measure_spend(facts["spend_facts"]),
         measure_sourcing(facts["s2c_facts"]),
-        measure_cohorts(facts["s2c_facts"]),
         measure_orders(facts["po_facts"], supplier_master),
         measure_requisitions(facts["pr_facts"], supplier_master),
     ]

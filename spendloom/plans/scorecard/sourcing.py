@@ -72,47 +72,64 @@ COHORTS = (
     ),
 )
 
+PROJECT_MEASURES = (
+    "number_of_projects_s2c",
+    "number_of_clients_projects_exec_s2c",
+    "total_spend_s2c",
+    "total_addressable_spend_s2c",
+    "total_savings_s2c",
+    "percentage_savings_s2c",
+    "average_spend_per_project_s2c",
+    "average_addressable_spend_per_project_s2c",
+)
+COHORT_MEASURES = (
+    *(cohort.projects for cohort in COHORTS),
+    *(cohort.savings_ratio for cohort in COHORTS if cohort.savings_ratio),
+    *(cohort.outlier for cohort in COHORTS if cohort.outlier),
+)
+
 
 def measure_sourcing(s2c_facts: DataFrame) -> DataFrame:
-    """Projects, clients, spend and savings per key."""
-    projects = F.countDistinct("projectid")
-    spend, addressable = money("total_spend_project_usd"), money("addressable_spend_usd")
-    savings = money("project_savings_usd")
-    return (
-        keyed_sourcing(s2c_facts)
-        .groupBy(*KEY)
-        .agg(
-            projects.alias("number_of_projects_s2c"),
-            F.countDistinct("clientid").alias("number_of_clients_projects_exec_s2c"),
-            spend.alias("total_spend_s2c"),
-            addressable.alias("total_addressable_spend_s2c"),
-            savings.alias("total_savings_s2c"),
-            ratio(savings, addressable).alias("percentage_savings_s2c"),
-            ratio(spend, projects).alias("average_spend_per_project_s2c"),
-            ratio(addressable, projects).alias("average_addressable_spend_per_project_s2c"),
-        )
-    )
+    """The ``PROJECT_MEASURES`` and ``COHORT_MEASURES`` per key. A cohort without rows has nulls, not zeros.
 
+    Counts and amounts are aggregated apart, so that the wide decimals aren't carried through the distinct counts.
+    Both results are partitioned by the key and meet without another shuffle.
+    """
+    rows = keyed_sourcing(s2c_facts)
+    projects = F.col("number_of_projects_s2c")
+    averages = {
+        "average_spend_per_project_s2c": ratio(F.col("total_spend_s2c"), projects),
+        "average_addressable_spend_per_project_s2c": ratio(F.col("total_addressable_spend_s2c"), projects),
+    }
+    return _count_projects(rows).join(_sum_amounts(rows), KEY).withColumns(averages)
+
+
+def _count_projects(rows: DataFrame) -> DataFrame:
+    """Reducing to one row per project and one per client first turns nine distinct counts into plain ones."""
+    members = ["projectid", "clientid"]
+    distinct = rows.groupingSets([[*KEY, member] for member in members], *KEY, *members).agg(
+        *(F.expr(f"bool_or({cohort.condition}) AS {cohort.projects}") for cohort in COHORTS)
+    )
+    return distinct.groupBy(*KEY).agg(
+        F.count("projectid").alias("number_of_projects_s2c"),
+        F.count("clientid").alias("number_of_clients_projects_exec_s2c"),
+        *(_projects_where(cohort.projects).alias(cohort.projects) for cohort in COHORTS),
+    )
 
-def measure_cohorts(s2c_facts: DataFrame) -> DataFrame:
-    """Each cohort's projects, savings ratio and outlier flag per key. A cohort without rows has nulls, not zeros.
 
-    All cohorts share one pass. Rows are reduced to one per key and project first, which turns seven distinct counts
-    into plain counts and spares Spark from copying every row seven times.
-    """
-    per_project, counts, ratios, outliers = [], [], [], []
-    for number, cohort in enumerate(COHORTS):
+def _sum_amounts(rows: DataFrame) -> DataFrame:
+    measures = [
+        money("total_spend_project_usd").alias("total_spend_s2c"),
+        money("addressable_spend_usd").alias("total_addressable_spend_s2c"),
+        money("project_savings_usd").alias("total_savings_s2c"),
+        ratio(total("project_savings_usd"), total("addressable_spend_usd")).alias("percentage_savings_s2c"),
+    ]
+    for cohort in (cohort for cohort in COHORTS if cohort.savings_ratio):
         member = F.expr(cohort.condition)
-        present, savings, addressable = (f"{measure}_{number}" for measure in ("present", "savings", "addressable"))
-        per_project.append(F.bool_or(member).alias(present))
-        counts.append(_projects_where(present).alias(cohort.projects))
-        if cohort.savings_ratio:
-            per_project.append(total("project_savings_usd", member).alias(savings))
-            per_project.append(total("addressable_spend_usd", member).alias(addressable))
-            ratios.append(ratio(F.sum(savings), F.sum(addressable)).alias(cohort.savings_ratio))
-            outliers.append(F.when(F.bool_or(present), F.sum(savings) > F.sum(addressable)).alias(cohort.outlier))
-    projects = keyed_sourcing(s2c_facts).groupBy(*KEY, "projectid").agg(*per_project)
-    return projects.groupBy(*KEY).agg(*counts, *ratios, *outliers)
+        savings, addressable = total("project_savings_usd", member), total("addressable_spend_usd", member)
+        measures.append(ratio(savings, addressable).alias(cohort.savings_ratio))
+        measures.append(F.when(F.bool_or(member), savings > addressable).alias(cohort.outlier))
+    return rows.groupBy(*KEY).agg(*measures)
 
 
 def measure_award_rate(s2c_facts: DataFrame) -> DataFrame:
@@ -137,17 +154,17 @@ def measure_award_rate(s2c_facts: DataFrame) -> DataFrame:
 
 def _projects_where(flag: str) -> Column:
     """Aggregate over one row per project: the flagged projects that have an id; null if none is flagged."""
-    return F.sum(F.when(F.col(flag), F.col("projectid").isNotNull().cast("bigint")))
+    return F.expr(f"sum(int(projectid IS NOT NULL)) FILTER (WHERE {flag})")
 
 
 def s2c_metrics(spark: SparkSession, sources: Sources) -> DataFrame:
     """Sourcing projects, clients, spend and savings per supplier, taxonomy and geography."""
-    return measure_sourcing(derive_facts(spark, sources, "s2c_facts"))
+    return measure_sourcing(derive_facts(spark, sources, "s2c_facts")).select(*KEY, *PROJECT_MEASURES)
 
 
 def s2c_cohort_metrics(spark: SparkSession, sources: Sources) -> DataFrame:
     """Incumbents against challengers, awarded or not: projects, savings ratios and outlier flags per supplier."""
-    return measure_cohorts(derive_facts(spark, sources, "s2c_facts"))
+    return measure_sourcing(derive_facts(spark, sources, "s2c_facts")).select(*KEY, *COHORT_MEASURES)
 
 
 def award_rate(spark: SparkSession, sources: Sources) -> DataFrame:

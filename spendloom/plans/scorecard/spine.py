@@ -41,6 +41,7 @@ def build_spine(lists: Mapping[str, DataFrame], aliases: DataFrame) -> DataFrame
     listed = fill_dimensions(tagged.where(all_present(NAME))).distinct()
     keys = (
         normalize_names(listed, alias_pairs(aliases), NAME)
+        .repartition(NAME)
         .groupBy(*KEY)
         .agg(*(F.bool_or(F.col("source") == source).alias(flag) for source, flag in PRESENCE_FLAGS.items()))
     )

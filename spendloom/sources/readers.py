@@ -18,9 +18,9 @@ from collections.abc import Iterable, Mapping
 from os import PathLike
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from spendloom.session import concurrently
 from spendloom.sources.extracts import read_extract
 from spendloom.sources.schemas import SOURCE_SCHEMAS
 from spendloom.sources.tables import Table
@@ -34,18 +34,14 @@ class MissingColumnsError(ValueError):
 
 def conform(df: DataFrame, schema: str, name: str) -> DataFrame:
     """Exactly the declared columns, in order and with their types. Names match in any case."""
-    fields = StructType.fromDDL(schema).fields
-    present = {field.name.lower(): field for field in df.schema}
-    missing = [field.name for field in fields if field.name not in present]
+    declared = [(field.name, field.dataType.simpleString()) for field in StructType.fromDDL(schema)]
+    present = {column.lower(): column for column in df.columns}
+    missing = [column for column, _ in declared if column not in present]
     if missing:
         raise MissingColumnsError(f"{name} lacks the columns {', '.join(missing)}")
-    columns = []
-    for field in fields:
-        found = present[field.name]
-        as_declared = (found.name, found.dataType) == (field.name, field.dataType)
-        columns.append(field.name if as_declared else F.col(found.name).cast(field.dataType).alias(field.name))
-    unchanged = all(isinstance(column, str) for column in columns) and columns == df.columns
-    return df if unchanged else df.select(*columns)
+    if df.dtypes == declared:
+        return df
+    return df.selectExpr(*(f"CAST(`{present[column]}` AS {kind}) AS `{column}`" for column, kind in declared))
 
 
 def open_address(spark: SparkSession, address: DataFrame | str) -> DataFrame:
@@ -85,4 +81,5 @@ def read_source(spark: SparkSession, sources: Sources, name: str, schema: str |
 
 def read_sources(spark: SparkSession, sources: Sources, names: Iterable[str] = SOURCE_SCHEMAS) -> dict[str, DataFrame]:
     """Several sources, all checked at once. The result can be passed on as ``sources``."""
-    return {name: read_source(spark, sources, name) for name in names}
+    names = list(names)
+    return dict(zip(names, concurrently(spark, lambda name: read_source(spark, sources, name), names)))

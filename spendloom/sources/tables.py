@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from spendloom.sources.workspace import hadoop_path, materialize, scratch_path
+from spendloom.sources.workspace import hadoop_path, is_small, materialize, scratch_path
 
 SNAPSHOT = "snapshot"
 CHANGES = "changes"
@@ -80,10 +80,12 @@ class Table:
         number = max((version.number for version in self._attempts()), default=0) + 1
         path = "-".join(filter(None, [f"{self.location}/{number:08d}", kind, label]))
         rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
-        self._written = {path: rows.schema}
+        if kind == SNAPSHOT:
+            self._written.clear()
+        self._written[path] = rows.schema
 
     def _scan(self, *versions: Version) -> DataFrame:
-        """Read versions of one schema. Knowing it from the last write saves the job that would look it up."""
+        """Read versions of one schema. Knowing it from having written them saves the job that would look it up."""
         schema = self._written.get(versions[-1].path)
         reader = self.spark.read.schema(schema) if schema else self.spark.read
         return reader.parquet(*(version.path for version in versions))
@@ -115,8 +117,9 @@ class Table:
 class KeyedTable(Table):
     """A table whose rows are replaced key by key.
 
-    An upsert writes only the keys that changed, and readers lay the changes over the last snapshot. Every
-    ``compact_after`` writes the result is stored as a new snapshot, which bounds the work of a read.
+    An upsert writes only the keys that changed, and readers lay the changes over the last snapshot. The merged rows
+    are stored as a new snapshot instead after ``compact_after`` writes, which bounds the work of a read, and as long
+    as the table is so small that this is the cheaper way.
     """
 
     def __init__(self, spark: SparkSession, location: str, keys: Sequence[str], compact_after: int = 8):
@@ -126,50 +129,56 @@ class KeyedTable(Table):
 
     def read(self, keys_of: DataFrame | None = None) -> DataFrame:
         """The current rows: all of them, or those whose key occurs in ``keys_of``."""
-        snapshot, *changes = self._live_versions()
-        rows = self._scan(snapshot)
-        if changes:
-            rows = self._overlay(rows, self._newest_per_key(changes, rows))
-        return rows if keys_of is None else self._by_key(rows, keys_of, "left_semi")
+        snapshot, *changes = (self._scan(version) for version in self._live_versions())
+        if keys_of is not None:
+            return self._newest(self._by_key(_layered([snapshot, *changes]), keys_of, "left_semi"))
+        if not changes:
+            return snapshot
+        layers = _layered(changes)
+        return self._by_key(snapshot, layers, "left_anti").unionByName(self._newest(layers))
 
     def upsert(self, rows: DataFrame, label: str | None = None) -> None:
         """Store ``rows`` in place of all rows with the same keys."""
-        if self.has(label):
-            return
         if not self.exists():
-            self._write(rows, SNAPSHOT, label)
-        elif len(self._live_versions()) < self.compact_after:
-            self._write(rows, CHANGES, label)
+            self.replace(rows, label)
+        elif self._snapshot_is_due():
+            self.replace(self._newest(_layered([*map(self._scan, self._live_versions()), rows])), label)
         else:
-            self._write(self._overlay(self.read(), materialize(rows)), SNAPSHOT, label)
+            self.append(rows, label)
 
     def accumulate(self, rows: DataFrame, combine: Sequence[Column], label: str) -> None:
         """Fold ``rows`` into the stored row of their key. ``combine`` aggregates rows into one of the same shape."""
-        if self.has(label):
-            return
-        changed = rows.groupBy(*self.keys).agg(*combine)
-        if self.exists():
-            changed = materialize(changed)
-            changed = self.read(keys_of=changed).unionByName(changed).groupBy(*self.keys).agg(*combine)
-        self.upsert(changed, label)
-
-    def _newest_per_key(self, versions: Sequence[Version], like: DataFrame) -> DataFrame:
-        reader = self.spark.read.schema(like.schema)
-        layers = [reader.parquet(version.path).withColumn("_version", F.lit(version.number)) for version in versions]
-        if len(layers) == 1:
-            return layers[0].drop("_version")
-        age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc("_version")))
-        stacked = reduce(DataFrame.unionByName, layers).withColumn("_age", age)
-        return stacked.where(F.col("_age") == 1).drop("_version", "_age")
-
-    def _overlay(self, older: DataFrame, newer: DataFrame) -> DataFrame:
-        return self._by_key(older, newer, "left_anti").unionByName(newer)
+
+        def fold(*parts: DataFrame) -> DataFrame:
+            return _layered(parts).groupBy(*self.keys).agg(*combine)
+
+        if not self.exists():
+            self.replace(fold(rows), label)
+        elif self._snapshot_is_due():
+            self.replace(fold(self.read(), rows), label)
+        elif not self.has(label):
+            changed = materialize(fold(rows))
+            self.append(fold(self.read(keys_of=changed), changed), label)
+
+    def _snapshot_is_due(self) -> bool:
+        live = self._live_versions()
+        return len(live) >= self.compact_after or is_small(self._scan(*live))
+
+    def _newest(self, layers: DataFrame) -> DataFrame:
+        age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc("_layer")))
+        return layers.withColumn("_age", age).where("_age = 1").drop("_layer", "_age")
 
     def _by_key(self, rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
         others = others.select(*self.keys).toDF(*(f"_{key}" for key in self.keys))
         return rows.join(others, [F.col(key).eqNullSafe(F.col(f"_{key}")) for key in self.keys], how)
 
 
+def _layered(frames: Sequence[DataFrame]) -> DataFrame:
+    """The frames stacked, each row with the position of its frame as ``_layer``."""
+    layers = (frame.withColumn("_layer", F.lit(position)) for position, frame in enumerate(frames))
+    return reduce(lambda lower, upper: lower.unionByName(upper, allowMissingColumns=True), layers)
+
+
 def publish(rows: DataFrame, target: str | None, name: str) -> DataFrame:
     """Replace the table at ``target``, by default a scratch location called ``name``, and return it as read back."""
     table = Table(rows.sparkSession, target or scratch_path(rows.sparkSession, name))

@@ -67,6 +67,11 @@ def is_small(df: DataFrame) -> bool:
     return limit >= 0 and df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
 
 
+def shuffle_partitions(df: DataFrame) -> int:
+    """The number of tasks that a shuffle of ``df`` is divided into."""
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def reusable(df: DataFrame) -> DataFrame:
     """``df`` ready to be read several times: written once, unless it is so small that recomputing it is cheaper."""
     return df if is_small(df) else materialize(df)

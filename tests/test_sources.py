@@ -67,7 +67,7 @@ def test_a_label_cannot_leave_the_folder(spark, tmp_path):
         Table(spark, tmp_path).append(spark.range(1), "../elsewhere")
 
 
-def test_upserts_match_a_dictionary_across_compactions(spark, tmp_path):
+def test_upserts_match_a_dictionary_across_compactions(spark, tmp_path, as_if_large):
     table, expected = KeyedTable(spark, tmp_path, ["name"], compact_after=3), {}
     for step, changed in enumerate([["a", None], ["b", "a"], ["a"], [None, "c"], [], ["b"]]):
         expected |= dict.fromkeys(changed, step)
