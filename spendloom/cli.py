@@ -62,7 +62,7 @@ def _add_options(command: argparse.ArgumentParser, job: Callable[..., DataFrame]
         command.add_argument("--sources", dest="folder", help="folder that holds NAME.parquet for each source")
         command.add_argument("--source", metavar="NAME=ADDRESS", help="read one source from elsewhere", **repeatable)
     command.add_argument("--target", metavar="LOCATION", help="where the job keeps its table or tables")
-    command.add_argument("--export", metavar="ADDRESS", help="also copy the result to table:NAME, csv:PATH, orc:PATH...")
+    command.add_argument("--export", metavar="ADDRESS", help="also copy the result to table:NAME, csv:PATH and so on")
     command.add_argument("--show", metavar="ROWS", type=int, default=20, help="rows to print (default: 20)")
     command.add_argument("--conf", metavar="KEY=VALUE", help="a Spark setting", **repeatable)
 

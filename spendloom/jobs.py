@@ -33,6 +33,7 @@ from spendloom.plans.sourcing.competition import (
     supplier_contact_directory,
     supplier_head_to_head,
     supplier_win_rank,
+    uncontested_awards,
 )
 from spendloom.plans.sourcing.fan_out import s2c_join_audit, s2c_supplier_counts, s2c_table_shapes
 from spendloom.plans.sourcing.savings import incumbent_retention, savings_benchmarks, savings_outlier_projects
@@ -42,7 +43,7 @@ from spendloom.plans.spend.audits import (
     spend_audit_sample,
     spend_quality_funnel,
 )
-from spendloom.plans.spend.clients import off_contract_spend, supplier_churn
+from spendloom.plans.spend.clients import off_contract_spend, po_coverage, supplier_churn
 from spendloom.plans.spend.markets import approx_spend_quantiles, market_concentration, spend_hierarchy_totals
 from spendloom.plans.spend.top_suppliers import (
     category_pareto,
@@ -57,7 +58,12 @@ from spendloom.plans.staging.sourcing import s2c_facts
 from spendloom.plans.staging.spend import spend_facts
 from spendloom.plans.suppliers.alias_links import alias_chain_resolution, alias_conflicts, supplier_families
 from spendloom.plans.suppliers.overview import supplier_overview
-from spendloom.plans.suppliers.spellings import normalize_suppliers, screen_supplier_names, similar_supplier_names
+from spendloom.plans.suppliers.spellings import (
+    clean_suppliers,
+    normalize_suppliers,
+    screen_supplier_names,
+    similar_supplier_names,
+)
 from spendloom.streaming.bursts import stream_po_bursts
 from spendloom.streaming.orders import stream_po_conversion, stream_po_daily_volume, stream_po_dedup
 from spendloom.streaming.requisitions import stream_pr_line_match, stream_pr_pareto
@@ -100,6 +106,7 @@ JOBS = {
         off_contract_spend,
         approx_spend_quantiles,
         spend_audit_sample,
+        po_coverage,
     ),
     "orders": (
         pareto_threshold_sweep,
@@ -130,6 +137,7 @@ JOBS = {
         supplier_head_to_head,
         supplier_contact_directory,
         supplier_win_rank,
+        uncontested_awards,
     ),
     "suppliers": (
         normalize_suppliers,
@@ -139,6 +147,7 @@ JOBS = {
         alias_chain_resolution,
         supplier_families,
         similar_supplier_names,
+        clean_suppliers,
     ),
     "profile": (
         source_column_profile,

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from spendloom.functions.dates import moment, month_label
 from spendloom.functions.nulls import all_present
 from spendloom.loads.batches import Load, yearly_loads
+from spendloom.sources.files import Folder
 from spendloom.sources.readers import Sources, read_source
 from spendloom.sources.schemas import SOURCE_SCHEMAS
 from spendloom.sources.tables import KeyedTable, Table
-from spendloom.sources.workspace import hadoop_path, scratch_path
+from spendloom.sources.workspace import scratch_path
 
 LINE_KEY = ("clientid", "po_number", "line_number")
 
@@ -32,10 +33,10 @@ class CurrentOrderLines:
         """Insert new lines and update known ones. Loads may come in any order."""
         has_key = all_present(*LINE_KEY)
         self.quarantine.append(load.rows.where(~has_key), load.label)
-        deliveries = load.rows.where(has_key).withColumns({"first_loaded_at": F.col("loaded_at"), "deliveries": F.lit(1)})
+        deliveries = load.rows.where(has_key).selectExpr("*", "loaded_at AS first_loaded_at", "1 AS deliveries")
         latest = F.max(F.struct(*PRECEDENCE))
         combine = [
-            *(latest[name].alias(name) for name in ("supplier_name_original", "line_currency", "value_po", "loaded_at")),
+            *(latest[name].alias(name) for name in load.rows.columns if name in PRECEDENCE),
             F.min("first_loaded_at").alias("first_loaded_at"),
             F.sum("deliveries").alias("deliveries"),
         ]
@@ -57,13 +58,13 @@ def store_by_month(load: Load, target: str) -> None:
     finished load leaves a marker and is skipped from then on; one that was stopped writes its subfolders anew.
     Rebalancing splits a busy month over several writers.
     """
-    file_system, marker = hadoop_path(load.rows.sparkSession, f"{target}/_finished/{load.label}")
-    if file_system.exists(marker):
+    folder, marker = Folder(load.rows.sparkSession, target), f"_finished/{load.label}"
+    if folder.has(marker):
         return
     rows = load.rows.withColumns({"order_month": month_label(F.col("po_created_date")), "load": F.lit(load.label)})
     writer = rows.hint("rebalance", "order_month").write.option("partitionOverwriteMode", "dynamic")
     writer.parquet(target, mode="overwrite", partitionBy=["order_month", "load"])
-    file_system.createNewFile(marker)
+    folder.touch(marker)
 
 
 def read_by_month(spark: SparkSession, target: str) -> DataFrame:

@@ -33,7 +33,8 @@ class ProjectHistory:
             states = states.unionByName(current.select("projectid", "valid_from", state.alias("state")))
 
         timeline = Window.partitionBy("projectid").orderBy("valid_from")
-        changes = states.withColumn("changed", ~F.col("state").eqNullSafe(F.lag("state").over(timeline))).where("changed")
+        differs = ~F.col("state").eqNullSafe(F.lag("state").over(timeline))
+        changes = states.withColumn("differs", differs).where("differs")
         versions = changes.select(
             "projectid",
             "valid_from",

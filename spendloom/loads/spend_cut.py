@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spendloom.columns import SUPPLIER
 from spendloom.functions.amounts import total
 from spendloom.loads.batches import Load, yearly_loads
 from spendloom.operators import pareto
@@ -12,8 +13,6 @@ from spendloom.sources.readers import Sources
 from spendloom.sources.tables import KeyedTable, Table
 from spendloom.sources.workspace import scratch_path
 
-SUPPLIER = "supplier_name"
-
 
 class RunningSpendCut:
     """Supplier ``totals`` so far, and a ``log`` of who entered or left the cut with each load."""
@@ -29,11 +28,13 @@ class RunningSpendCut:
         if self.log.has(load.label):
             return
         lines = load.rows.select(SUPPLIER, F.col("amount").alias("weight"), F.year("loaded_at").alias("load_year"))
-        self.totals.accumulate(lines, [total("weight").alias("weight"), F.max("load_year").alias("load_year")], load.label)
+        combine = [total("weight").alias("weight"), F.max("load_year").alias("load_year")]
+        self.totals.accumulate(lines, combine, load.label)
         totals = self.totals.read()
 
         # Membership now, less all logged moves, leaves +1 for a supplier that enters and -1 for one that leaves.
-        moves = [totals, pareto.cut(totals, SUPPLIER, threshold=self.threshold).select(SUPPLIER, F.lit(1).alias("move"))]
+        members = pareto.cut(totals, SUPPLIER, threshold=self.threshold)
+        moves = [totals, members.select(SUPPLIER, F.lit(1).alias("move"))]
         if self.log.exists():
             undone = F.when(F.col("change_type") == "entered", -1).otherwise(1)
             moves.append(self.log.read().select(SUPPLIER, undone.alias("move")))

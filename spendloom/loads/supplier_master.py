@@ -6,6 +6,8 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spendloom.columns import NAME
+from spendloom.functions.choices import best
 from spendloom.functions.dimensions import TAXONOMY, is_stated
 from spendloom.functions.nulls import all_present
 from spendloom.plans.inputs import read_checked_lines
@@ -13,14 +15,12 @@ from spendloom.sources.readers import Sources, read_source
 from spendloom.sources.tables import KeyedTable
 from spendloom.sources.workspace import scratch_path
 
-NAME = "supplier_name_normalized"
-
 
 def propose_taxonomy(lines: DataFrame) -> DataFrame:
     """Each supplier's most frequent complete taxonomy among its invoice lines. Ties go to the smallest."""
     complete = lines.where(all_present("supplier_name") & _is_complete())
     counts = complete.groupBy(F.col("supplier_name").alias(NAME), *TAXONOMY).count()
-    favourite = F.min(F.struct(-F.col("count"), *TAXONOMY))
+    favourite = best(F.struct(*TAXONOMY), by="count")
     return counts.groupBy(NAME).agg(*(favourite[level].alias(level) for level in TAXONOMY))
 
 

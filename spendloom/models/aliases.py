@@ -5,6 +5,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spendloom.columns import VARIATION
+from spendloom.functions.choices import best
 from spendloom.functions.dates import moment
 from spendloom.functions.names import core_name, plain_words
 from spendloom.models.linear import predict_probability
@@ -16,7 +18,6 @@ from spendloom.sources.readers import Sources, read_source
 from spendloom.sources.workspace import materialize, reusable
 
 LEARN_BEFORE = datetime(2023, 1, 1)
-VARIATION = "org_name_variation"
 FEATURES = ("rule", "log_rivals", "log_uses", "length_ratio")
 
 
@@ -30,7 +31,7 @@ def suggest_names(spellings: DataFrame, examples: DataFrame, proper_names: DataF
     name = F.col("org_name")
     names = proper_names.groupBy(name).count()
     names = materialize(names.withColumns({"known": core_name(name), "words": plain_words(name)}))
-    most_used = F.min(F.struct(-F.col("count"), name))["org_name"]
+    most_used = best(name, by="count")
     cores = names.where("known != ''").groupBy("known").agg(most_used.alias("org_name"), F.sum("count").alias("uses"))
 
     spelled = F.col(VARIATION)
@@ -42,14 +43,14 @@ def suggest_names(spellings: DataFrame, examples: DataFrame, proper_names: DataF
     judged = lookup(matches, examples.select("text").distinct(), ["text"], "left_semi")
     judged = judged.join(examples.withColumn("is_right", F.lit(1)), ["text", "known"], "left").fillna({"is_right": 0})
     scored = predict_probability(materialize(judged), matches, FEATURES, "is_right", "confidence")
-    best = reusable(scored.groupBy("text").agg(F.max(F.struct("confidence", "org_name", "rule")).alias("best")))
+    surest = reusable(scored.groupBy("text").agg(F.max(F.struct("confidence", "org_name", "rule")).alias("match")))
 
     # Several names can share a core, like "Acme Ltd" and "Acme Inc". One with the spelling's very words goes first.
     word_for_word = names.groupBy("words").agg(most_used.alias("org_name"))
-    suggestions = lookup(spellings, best, ["text"])
+    suggestions = lookup(spellings, surest, ["text"])
     suggestions = lookup(suggestions, word_for_word, ["words"])
-    suggested = F.coalesce(F.when(F.col("best.rule") == "same", name), "best.org_name")
-    return suggestions.select(VARIATION, suggested.alias("suggested_name"), "best.confidence")
+    suggested = F.coalesce(F.when(F.col("match.rule") == "same", name), "match.org_name")
+    return suggestions.select(VARIATION, suggested.alias("suggested_name"), "match.confidence")
 
 
 def _describe(matches: DataFrame, cores: DataFrame) -> DataFrame:

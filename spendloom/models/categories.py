@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spendloom.columns import SUPPLIER
+from spendloom.functions.choices import best
 from spendloom.functions.dimensions import UNAVAILABLE
 from spendloom.functions.names import core_name
 from spendloom.functions.nulls import all_present
@@ -10,8 +12,6 @@ from spendloom.operators.joins import lookup
 from spendloom.sources.readers import Sources, read_source
 from spendloom.sources.workspace import materialize
 
-SUPPLIER = "supplier_name"
-
 # Abbreviations such as "Mach." meet their word in a stem of this length.
 STEM_LENGTH = 4
 
@@ -37,9 +37,9 @@ def classify_names(names: DataFrame, labelled: DataFrame) -> DataFrame:
         .groupBy(SUPPLIER, "category", "prior")
         .agg((F.log("prior") + F.sum("evidence")).alias("score"))
     )
-    largest = priors.agg(F.max(F.struct("prior", "category"))["category"]).scalar()
-    best = scores.groupBy(SUPPLIER).agg(F.max(F.struct("score", "category"))["category"].alias("category"))
-    return best.select(SUPPLIER, F.coalesce("category", largest, F.lit(UNAVAILABLE)).alias("predicted_category"))
+    largest = priors.agg(best("category", by="prior")).scalar()
+    chosen = scores.groupBy(SUPPLIER).agg(best("category", by="score").alias("category"))
+    return chosen.select(SUPPLIER, F.coalesce("category", largest, F.lit(UNAVAILABLE)).alias("predicted_category"))
 
 
 def supplier_category_prediction(spark: SparkSession, sources: Sources) -> DataFrame:
@@ -47,14 +47,15 @@ def supplier_category_prediction(spark: SparkSession, sources: Sources) -> DataF
     master = read_source(spark, sources, "supplier_master").withColumnRenamed("supplier_name_normalized", SUPPLIER)
     labelled = master.where(_is_known())
     ordered_from = read_source(spark, sources, "po_lines").select(F.col("supplier_name_original").alias(SUPPLIER))
-    unclassified = materialize(ordered_from.where(all_present(SUPPLIER)).distinct().join(labelled, SUPPLIER, "left_anti"))
+    names = ordered_from.where(all_present(SUPPLIER)).distinct()
+    unclassified = materialize(names.join(labelled, SUPPLIER, "left_anti"))
     invoiced = (
         read_source(spark, sources, "spend_raw")
         .groupBy(F.col("normalized_supplier_name").alias(SUPPLIER), F.col("category_l2_2022").alias("category"))
         .count()
         .where(_is_known())
         .groupBy(SUPPLIER)
-        .agg(F.min(F.struct(-F.col("count"), "category"))["category"].alias("invoice_category"))
+        .agg(best("category", by="count").alias("invoice_category"))
     )
     return classify_names(unclassified, labelled).join(invoiced, SUPPLIER, "left")
 

@@ -5,14 +5,10 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spendloom.columns import SUPPLIER
+from spendloom.functions.choices import best
 from spendloom.functions.dimensions import TAXONOMY, filled, is_stated
-from spendloom.models.entity_links import (
-    SUPPLIER,
-    alias_links,
-    collect_identifiers,
-    collect_spellings,
-    resemblance_links,
-)
+from spendloom.models.entity_links import alias_links, collect_identifiers, collect_spellings, resemblance_links
 from spendloom.operators.graph import connected_components
 from spendloom.operators.joins import lookup
 from spendloom.plans.inputs import PRESENCE_FLAGS
@@ -104,7 +100,7 @@ def describe_companies(members: DataFrame, identifiers: DataFrame, tables: Mappi
     )
 
     def most_used(kind: str) -> Column:
-        return F.min(F.when(F.col("kind") == kind, F.struct(-F.col("uses"), "identifier")))["identifier"]
+        return best("identifier", by=F.when(F.col("kind") == kind, F.col("uses")))
 
     reach = (
         lookup(identifiers, members.select("core", "company").distinct(), ["core"], "inner")

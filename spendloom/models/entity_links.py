@@ -16,6 +16,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spendloom.columns import SUPPLIER
 from spendloom.functions.names import BLOCKLIST, any_phrase, core_name
 from spendloom.functions.nulls import all_present
 from spendloom.operators.aliases import alias_pairs
@@ -25,8 +26,6 @@ from spendloom.operators.unions import stack
 from spendloom.plans.inputs import NAME_COLUMNS, PRESENCE_FLAGS, addressed_contacts, supplier_mentions
 from spendloom.sources.workspace import materialize, reusable
 
-SUPPLIER = "supplier_name"
-
 # Cores of names that people type when they don't know the supplier.
 STAND_INS = ("n a", "none", "unknown", "various", "one time payee", "one time vendor")
 

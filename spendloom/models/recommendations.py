@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spendloom.functions.choices import best
 from spendloom.functions.dimensions import filled
 from spendloom.functions.nulls import all_present
 from spendloom.operators.joins import lookup
@@ -45,7 +46,7 @@ def recommend(lines: DataFrame, size: int) -> DataFrame:
     per_buyer = (own_taste + PRIOR_SUPPLIERS / all_purchases) / (F.col("client_size") + PRIOR_SUPPLIERS)
     tastes = lookup(lookup(habits, market_sizes, ["market"], "inner"), client_sizes, ["client_id"], "inner")
     tastes = materialize(tastes.select("client_id", "market", per_buyer.alias("per_buyer"), "count"))
-    wanted_ranks = repeat_rows(tastes, F.col("count") + size, "rank")
+    wanted_ranks = materialize(repeat_rows(tastes, F.col("count") + size, "rank"))
 
     candidates = (
         lookup(wanted_ranks, materialize(ranked), ["market", "rank"], "inner")
@@ -53,14 +54,14 @@ def recommend(lines: DataFrame, size: int) -> DataFrame:
         .agg(F.max(F.col("per_buyer") * F.col("buyers")).alias("score"))
         .join(used, ["client_id", "supplier_name"], "left_anti")
     )
-    best = top_per_group(candidates, ["client_id"], [F.desc("score"), "supplier_name"], size)
-    return best.select("client_id", "position", "supplier_name", "score")
+    chosen = top_per_group(candidates, ["client_id"], [F.desc("score"), "supplier_name"], size)
+    return chosen.select("client_id", "position", "supplier_name", "score")
 
 
 def _main_trades(purchases: DataFrame) -> DataFrame:
     """Each supplier's number of ``buyers``, and its ``trade``: the subcategory with most of its lines."""
     lines = purchases.groupBy("supplier_name", "subcategory").agg(F.sum("count").alias("lines"))
-    trades = lines.groupBy("supplier_name").agg(F.max(F.struct("lines", "subcategory"))["subcategory"].alias("trade"))
+    trades = lines.groupBy("supplier_name").agg(best("subcategory", by="lines").alias("trade"))
     buyers = purchases.groupBy("supplier_name").agg(F.countDistinct("client_id").alias("buyers"))
     return trades.join(buyers, "supplier_name")
 
@@ -70,4 +71,5 @@ def supplier_recommendations(
 ) -> DataFrame:
     """Ten suppliers for each client that it hasn't used, learned from all invoices dated before ``learn_before``."""
     lines = invoice_lines(read_source(spark, sources, "spend_raw"))
-    return recommend(lines.where(all_present("client_id", "supplier_name") & (F.col("invoice_date") < learn_before)), size)
+    history = lines.where(all_present("client_id", "supplier_name") & (F.col("invoice_date") < learn_before))
+    return recommend(history, size)

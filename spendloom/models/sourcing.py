@@ -52,7 +52,8 @@ def award_prediction(spark: SparkSession, sources: Sources, learn_before: dateti
     bids = _with_track_record(bids)
 
     features = [*BID_STATUSES, *field_features, "track_record"]
-    scored = predict_probability(bids.where("is_old"), bids.where("NOT is_old"), features, "awarded", "award_probability")
+    old, new = bids.where("is_old"), bids.where("NOT is_old")
+    scored = predict_probability(old, new, features, "awarded", "award_probability")
     return scored.select("projectid", "orig_supplier_name", "awarded", "award_probability")
 
 

@@ -14,7 +14,7 @@ def fill_dimensions(rows: DataFrame, dimensions: Sequence[str] = DIMENSIONS) ->
     return rows.withColumns(dict(zip(dimensions, filled(*dimensions))))
 
 
-def clean_suppliers(
+def clean_names(
     rows: DataFrame, name: str, blocklist: Sequence[str] = BLOCKLIST, letters_only: bool = True
 ) -> DataFrame:
     """Label blank names ``UNKNOWN``, then drop the rows whose name is null or unfit to publish."""

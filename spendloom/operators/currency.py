@@ -63,7 +63,7 @@ def convert(lines: DataFrame, rates: DataFrame, base: str = BASE_CURRENCY) -> Da
 
 
 def _validity_periods(rates: DataFrame) -> DataFrame:
-    """The highest ``_rate`` per currency and date, valid ``_since`` then ``_until`` the next. Undated ones come first."""
+    """The highest ``_rate`` per currency and date, valid ``_since`` then ``_until`` the next. Undated comes first."""
     by_date = rates.groupBy(F.col("from_cur").alias("_currency"), F.col("effdt").alias("_since"))
     until = F.lead("_since").over(Window.partitionBy("_currency").orderBy("_since"))
     return by_date.agg(F.max("rate_mult").alias("_rate")).withColumn("_until", until)

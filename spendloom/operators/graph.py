@@ -86,7 +86,9 @@ def _merge_into_targets(links: DataFrame) -> DataFrame:
 
 
 def _merge_at_random(links: DataFrame, seed: int) -> DataFrame:
-    lots = [F.struct(F.xxhash64(F.lit(seed), end).alias("lot"), F.col(end).alias("end")) for end in ("source", "target")]
+    lots = [
+        F.struct(F.xxhash64(F.lit(seed), end).alias("lot"), F.col(end).alias("end")) for end in ("source", "target")
+    ]
     options = links.select(F.explode(F.array("source", "target")).alias("node"), F.least(*lots).alias("best"))
     return options.groupBy("node").agg(F.min("best")["end"].alias("component"))
 

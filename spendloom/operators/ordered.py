@@ -65,7 +65,8 @@ def _with_preceding(
         )
     )
 
-    closing = F.struct(group.alias("_group"), *(combine(value, F.col(name)).alias(name) for name, value in values.items()))
+    including_own = [combine(value, F.col(name)).alias(name) for name, value in values.items()]
+    closing = F.struct(group.alias("_group"), *including_own)
     closings = ranges.where("_is_last").groupBy("_range").agg(F.max(closing).alias("closing"))
     so_far = Window.partitionBy("_group").orderBy("_range")
     carried = closings.select("_range", "closing.*").select(

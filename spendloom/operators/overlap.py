@@ -55,7 +55,9 @@ def count_partners(members: DataFrame, partners: DataFrame, member: str, partner
     return counted.groupBy(member).agg(F.sum("_size").alias("partners"))
 
 
-def top_partners(members: DataFrame, partners: DataFrame, member: str, partner: str, group: str, size: int) -> DataFrame:
+def top_partners(
+    members: DataFrame, partners: DataFrame, member: str, partner: str, group: str, size: int
+) -> DataFrame:
     """Each member's ``size`` partners with the most ``meetings``, ties going to the smallest, with their ``position``.
 
     Partners met only in the largest group all tie at one meeting, so its first ``size`` stand for the rest.

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from spendloom.columns import TYPED_NAME
 from spendloom.functions.amounts import exact, money, total
 from spendloom.functions.dates import UNDATED, month_number, month_start
 from spendloom.functions.nulls import all_present
@@ -12,8 +13,6 @@ from spendloom.sources.readers import Sources, read_source
 from spendloom.sources.tables import publish
 from spendloom.sources.workspace import reusable
 
-TYPED_NAME = "supplier_name_original"
-
 # A sketch has at most 2 ** 14 registers, 16 KB, and a standard error of 0.8%. Small sets take a few bytes.
 SKETCH_BITS = 14
 
@@ -43,7 +42,7 @@ def po_monthly_trend(spark: SparkSession, sources: Sources) -> DataFrame:
 
 
 def po_dedup_loss(spark: SparkSession, sources: Sources) -> DataFrame:
-    """Per supplier, the real order lines that the scorecard drops because another line of the order is worth the same."""
+    """Per supplier, the real order lines that the scorecard drops because another line has the same value."""
     order = ["clientid", "po_number"]
     losses = (
         read_converted_orders(spark, sources)

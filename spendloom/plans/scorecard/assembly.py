@@ -7,9 +7,10 @@ from operator import add
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spendloom.columns import NAME
 from spendloom.functions.names import BLOCKLIST
-from spendloom.operators.cleaning import clean_suppliers
-from spendloom.plans.scorecard.keys import KEY, NAME
+from spendloom.operators.cleaning import clean_names
+from spendloom.plans.scorecard.keys import KEY
 from spendloom.plans.scorecard.purchasing import measure_orders, measure_requisitions, measure_spend
 from spendloom.plans.scorecard.sourcing import AWARD_KEY, measure_award_rate, measure_sourcing
 from spendloom.plans.scorecard.spine import build_spine, supplier_lists
@@ -81,11 +82,11 @@ def build_scorecard(
             "cumulative_spend": reduce(add, map(F.zeroifnull, SPEND_TOTALS)),
         }
     )
-    return conform(clean_suppliers(rows, NAME, blocklist, letters_only), SCHEMA, "supplier_scorecard")
+    return conform(clean_names(rows, NAME, blocklist, letters_only), SCHEMA, "supplier_scorecard")
 
 
 def derive_scorecard(spark: SparkSession, sources: Sources, letters_only: bool = True) -> DataFrame:
-    """The scorecard that ``sources`` names, or else the one built from its staged tables or, failing those, raw ones."""
+    """The scorecard that ``sources`` names, or else the one built from its staged or raw tables."""
     if isinstance(sources, Mapping) and "supplier_scorecard" in sources:
         return read_source(spark, sources, "supplier_scorecard", SCHEMA)
     suppliers = read_sources(spark, sources, ["supplier_aliases", "supplier_master"])

@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame
 
+from spendloom.columns import NAME
 from spendloom.functions.dimensions import DIMENSIONS, GEOGRAPHY, TAXONOMY
 from spendloom.functions.nulls import all_present
 from spendloom.operators.cleaning import fill_dimensions
 
-NAME = "supplier_name_normalized"
 KEY = [NAME, *DIMENSIONS]
 
 # Orders and requisitions carry no taxonomy. It depends on the name alone and is added after they are aggregated.

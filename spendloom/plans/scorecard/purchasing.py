@@ -7,10 +7,11 @@ is spread over all tasks.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spendloom.columns import NAME
 from spendloom.functions.amounts import exact, money, ratio
 from spendloom.functions.dimensions import GEOGRAPHY, filled
 from spendloom.operators.cleaning import fill_dimensions
-from spendloom.plans.scorecard.keys import KEY, NAME, PURCHASE_KEY, with_master_taxonomy
+from spendloom.plans.scorecard.keys import KEY, PURCHASE_KEY, with_master_taxonomy
 from spendloom.plans.staging.facts import derive_facts
 from spendloom.sources.readers import Sources, read_source
 

@@ -5,6 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spendloom.columns import NAME
 from spendloom.functions.amounts import exact, money
 from spendloom.operators.unions import stack
 from spendloom.plans.scorecard.assembly import build_scorecard
@@ -27,7 +28,9 @@ CONTROLS = {
 }
 
 
-def refresh_tables(spark: SparkSession, sources: Sources, target: str, run_id: str | None = None) -> dict[str, DataFrame]:
+def refresh_tables(
+    spark: SparkSession, sources: Sources, target: str, run_id: str | None = None
+) -> dict[str, DataFrame]:
     """Replace the five tables in the folder ``target`` and return them as read back.
 
     All sources are checked before anything is written. Each write is labelled with ``run_id``, and a table that

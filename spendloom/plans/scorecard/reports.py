@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spendloom.columns import NAME
 from spendloom.functions.amounts import exact, money, ratio
 from spendloom.functions.dates import moment
 from spendloom.functions.dimensions import DIMENSIONS, filled
@@ -14,8 +15,8 @@ from spendloom.operators.ordered import top_per_group
 from spendloom.operators.unions import stack
 from spendloom.plans.inputs import invoice_lines, passes_quality_checks
 from spendloom.plans.scorecard.assembly import derive_scorecard, supplier_scorecard
-from spendloom.plans.scorecard.keys import KEY, NAME
-from spendloom.plans.scorecard.spine import supplier_spine
+from spendloom.plans.scorecard.keys import KEY
+from spendloom.plans.scorecard.spine import build_spine, supplier_lists
 from spendloom.session import concurrently
 from spendloom.sources.readers import Sources, read_source, read_sources
 from spendloom.sources.tables import publish
@@ -57,7 +58,9 @@ def compare_scorecards(old: DataFrame, new: DataFrame) -> DataFrame:
         .when(after.isNull(), "removed")
         .when(F.abs(after - before) > REVALUATION_TOLERANCE, "revalued")
     )
-    compared = versions.groupBy(*KEY).agg(change.alias("change_type"), before.alias("old_spend"), after.alias("new_spend"))
+    compared = versions.groupBy(*KEY).agg(
+        change.alias("change_type"), before.alias("old_spend"), after.alias("new_spend")
+    )
     return compared.where(F.col("change_type").isNotNull())
 
 
@@ -83,13 +86,16 @@ def scorecard_changes(
 
 def scorecard_spend_bridge(spark: SparkSession, sources: Sources) -> DataFrame:
     """Raw invoice spend per practice, split by the first rule that keeps it off the scorecard, or ``reported``."""
-    lines = invoice_lines(read_source(spark, sources, "spend_raw"))
-    groups = materialize(
-        lines.groupBy(passes_quality_checks().alias("passed"), F.col("supplier_name").alias(NAME), *filled(*DIMENSIONS))
-        .agg(F.count("*").alias("lines"), F.sum("amount").alias("amount"))
-    )
-    kept = pareto.cut(pareto.weigh_by_amount(groups.where("passed"), NAME, "amount"), NAME).select(NAME, "share")
-    spine = supplier_spine(spark, sources).select(*KEY, F.lit(True).alias("on_spine"))
+    lines = invoice_lines(read_source(spark, sources, "spend_raw")).withColumnRenamed("supplier_name", NAME)
+    by_key = lines.groupBy(passes_quality_checks().alias("passed"), NAME, *filled(*DIMENSIONS))
+    groups = materialize(by_key.agg(F.count("*").alias("lines"), F.sum("amount").alias("amount")))
+    kept = pareto.cut(pareto.weigh_by_amount(groups.where("passed"), NAME, "amount"), NAME)
+    groups = groups.join(materialize(kept.select(NAME, "share")), NAME, "left")
+
+    facts = derive_all_facts(spark, sources, ["po_facts", "pr_facts", "s2c_facts"])
+    facts["spend_facts"] = groups.where("passed AND share IS NOT NULL")
+    lists = supplier_lists(facts, read_source(spark, sources, "supplier_master"))
+    spine = build_spine(lists, read_source(spark, sources, "supplier_aliases")).select(*KEY, F.lit(1).alias("on_spine"))
     outcome = (
         F.when(~F.col("passed"), "failed_flags")
         .when(F.col(NAME).isNull(), "no_supplier")
@@ -99,8 +105,7 @@ def scorecard_spend_bridge(spark: SparkSession, sources: Sources) -> DataFrame:
         .otherwise("reported")
     )
     return (
-        groups.join(kept, NAME, "left")
-        .join(spine, KEY, "left")
+        groups.join(spine, KEY, "left")
         .groupBy("practice", outcome.alias("outcome"))
         .agg(F.sum("lines").alias("line_count"), money("amount").alias("spend"))
     )

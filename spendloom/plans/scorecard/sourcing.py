@@ -9,9 +9,10 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spendloom.columns import NAME
 from spendloom.functions.amounts import money, ratio, total
 from spendloom.plans.inputs import any_status
-from spendloom.plans.scorecard.keys import KEY, NAME, keyed_sourcing
+from spendloom.plans.scorecard.keys import KEY, keyed_sourcing
 from spendloom.plans.staging.facts import derive_facts
 from spendloom.plans.staging.sourcing import suppliers_with_projects
 from spendloom.sources.readers import Sources, read_sources

@@ -5,13 +5,14 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from spendloom.columns import NAME
 from spendloom.functions.dimensions import GEOGRAPHY
 from spendloom.functions.nulls import all_present
 from spendloom.operators.aliases import alias_pairs, flag_proper_names, normalize_names
 from spendloom.operators.cleaning import fill_dimensions
 from spendloom.operators.unions import stack
 from spendloom.plans.inputs import PRESENCE_FLAGS
-from spendloom.plans.scorecard.keys import KEY, NAME, keyed_sourcing, with_master_taxonomy
+from spendloom.plans.scorecard.keys import KEY, keyed_sourcing, with_master_taxonomy
 from spendloom.plans.staging.facts import derive_all_facts
 from spendloom.sources.readers import Sources, read_source
 
@@ -34,14 +35,13 @@ def supplier_lists(facts: Mapping[str, DataFrame], master: DataFrame) -> dict[st
 def build_spine(lists: Mapping[str, DataFrame], aliases: DataFrame) -> DataFrame:
     """One row per key in any of the ``lists``, after their names went through the aliases.
 
-    The flags say whether the name is a proper name, and which sources know it under whatever dimensions. The lists
-    are made distinct first. From there on even the largest supplier has one row per taxonomy and geography.
+    The flags say whether the name is a proper name, and which sources know it under whatever dimensions. They are
+    spread over a name's rows only when even the largest supplier is down to one row per taxonomy and geography.
     """
     tagged = stack(rows.select(*KEY, F.lit(source).alias("source")) for source, rows in lists.items())
     listed = fill_dimensions(tagged.where(all_present(NAME))).distinct()
     keys = (
         normalize_names(listed, alias_pairs(aliases), NAME)
-        .repartition(NAME)
         .groupBy(*KEY)
         .agg(*(F.bool_or(F.col("source") == source).alias(flag) for source, flag in PRESENCE_FLAGS.items()))
     )

@@ -1,8 +1,11 @@
 WITH listed(source, name, practice, category, subcategory, region, country) AS (
     SELECT 's2c', supplier_name_normalized, practice, category, subcategory, region, country FROM (${sourcing_rows})
-    UNION SELECT 'spend', supplier_name_normalized, practice, category, subcategory, region, country FROM (${spend_rows})
-    UNION SELECT 'po', supplier_name_original, practice, category, subcategory, region, country FROM (${order_rows})
-    UNION SELECT 'pr', supplier_name_original, practice, category, subcategory, region, country FROM (${requisition_rows})
+    UNION
+    SELECT 'spend', supplier_name_normalized, practice, category, subcategory, region, country FROM (${spend_rows})
+    UNION
+    SELECT 'po', supplier_name_original, practice, category, subcategory, region, country FROM (${order_rows})
+    UNION
+    SELECT 'pr', supplier_name_original, practice, category, subcategory, region, country FROM (${requisition_rows})
 ),
 aliases AS (${usable_aliases}),
 renamed AS (

@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendloom.functions.amounts import ratio
+from spendloom.functions.choices import best
 from spendloom.functions.dates import as_event_time
 from spendloom.functions.nulls import all_present
 from spendloom.operators.graph import page_rank
 from spendloom.operators.joins import lookup
 from spendloom.operators.overlap import count_partners, repeated_meetings, top_partners
 from spendloom.plans.inputs import addressed_contacts, read_project_suppliers
-from spendloom.session import concurrently
 from spendloom.sources.readers import Sources, read_source
 from spendloom.sources.workspace import materialize, reusable
 
@@ -35,6 +35,22 @@ def sourcing_funnel(spark: SparkSession, sources: Sources) -> DataFrame:
     )
 
 
+def uncontested_awards(spark: SparkSession, sources: Sources) -> DataFrame:
+    """Each winning supplier's awards, and how many of them came in projects where no other supplier bid."""
+    entrants = materialize(read_project_suppliers(spark, sources).select("projectid", "supplier_name", "bid", "won"))
+    fields = entrants.groupBy("projectid").agg(F.count_if("bid").alias("bidders"))
+    uncontested = F.count_if(F.col("bidders") == F.col("bid").cast("int"))
+    return (
+        lookup(entrants.where("won"), fields, ["projectid"], "inner")
+        .groupBy("supplier_name")
+        .agg(
+            F.count("*").alias("awards"),
+            uncontested.alias("uncontested_awards"),
+            ratio(uncontested, F.count("*")).alias("uncontested_share"),
+        )
+    )
+
+
 def supplier_head_to_head(spark: SparkSession, sources: Sources) -> DataFrame:
     """Pairs of suppliers that meet in at least two sourcing projects, and who wins when they do."""
     entrants = materialize(read_project_suppliers(spark, sources).select("projectid", "supplier_name", "won"))
@@ -54,14 +70,8 @@ def supplier_win_rank(spark: SparkSession, sources: Sources) -> DataFrame:
     """Suppliers scored by whom they beat: PageRank over links from each project's losers to its winners."""
     entrants = materialize(read_project_suppliers(spark, sources).select("projectid", "supplier_name", "won", "lost"))
     winners, losers = (entrants.where(result).select("projectid", "supplier_name") for result in ("won", "lost"))
-    scores, rivals = concurrently(
-        spark,
-        lambda measure: measure(),
-        [
-            lambda: page_rank(losers, winners, "supplier_name", "projectid"),
-            lambda: count_partners(winners, losers.toDF("projectid", "rival"), "supplier_name", "rival", "projectid"),
-        ],
-    )
+    scores = page_rank(losers, winners, "supplier_name", "projectid")
+    rivals = count_partners(winners, losers.toDF("projectid", "rival"), "supplier_name", "rival", "projectid")
     ranked = scores.join(rivals, "supplier_name", "left")
     return ranked.select("supplier_name", "score", F.zeroifnull("partners").alias("rivals_beaten"))
 
@@ -73,11 +83,11 @@ def supplier_contact_directory(spark: SparkSession, sources: Sources, size: int
     entrants = materialize(read_project_suppliers(spark, sources).select("projectid", "supplier_name"))
     frequent = top_partners(entrants, addresses, "supplier_name", "email", "projectid", size)
 
-    newest_first = F.struct(-F.unix_micros(as_event_time(F.col("loaded_at"))), "supplier_contact_name")
+    recency = F.unix_micros(as_event_time(F.col("loaded_at")))
     names = (
         contacts.where(all_present("supplier_contact_name"))
         .groupBy("email")
-        .agg(F.min(newest_first)["supplier_contact_name"].alias("contact_name"))
+        .agg(best("supplier_contact_name", by=recency).alias("contact_name"))
     )
     return lookup(reusable(frequent), names, ["email"]).select(
         "supplier_name", "position", "email", "contact_name", F.col("meetings").alias("project_count")

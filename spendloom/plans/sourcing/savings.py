@@ -19,7 +19,7 @@ QUARTILES = {"rate_p25": 0.25, "rate_p50": 0.5, "rate_p75": 0.75}
 
 
 def incumbent_retention(spark: SparkSession, sources: Sources) -> DataFrame:
-    """Per category, how often incumbents ``retained``, ``shared`` or lost (``switched``) the business, and the savings."""
+    """Per category, how often incumbents keep, share or lose the business, and the savings in each case."""
     awarded, incumbent = F.col("award_status") == 1, F.col("incumbent_status").eqNullSafe(1)
     to_incumbents, to_others = F.count_if(awarded & incumbent) > 0, F.count_if(awarded & ~incumbent) > 0
     outcome = (

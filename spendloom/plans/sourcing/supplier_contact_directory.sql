@@ -1,6 +1,6 @@
 WITH contacts AS (
-    SELECT *,
-        translate(trim(supplier_contact_email, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS email
+    SELECT *, translate(
+        trim(supplier_contact_email, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS email
     FROM s2c_contact
     WHERE email <> ''
 ),

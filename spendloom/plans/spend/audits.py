@@ -25,7 +25,9 @@ FAILURE_COUNTS = {
 def spend_quality_funnel(spark: SparkSession, sources: Sources) -> DataFrame:
     """Per client, how many of all invoice lines each quality flag removes and how much spend is left."""
     passed = F.col("passed")
-    failures = [F.count_if(~F.col(flag).eqNullSafe(GOOD_FLAGS[flag])).alias(name) for flag, name in FAILURE_COUNTS.items()]
+    failures = [
+        F.count_if(~F.col(flag).eqNullSafe(verdict)).alias(FAILURE_COUNTS[flag]) for flag, verdict in GOOD_FLAGS.items()
+    ]
     return (
         invoice_lines(read_source(spark, sources, "spend_raw"))
         .withColumn("passed", passes_quality_checks())

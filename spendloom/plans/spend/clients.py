@@ -75,3 +75,37 @@ def off_contract_spend(spark: SparkSession, sources: Sources) -> DataFrame:
         F.sum("lines").alias("lines"),
     )
     return markets.where((F.col("awarded_suppliers") > 0) & (F.col("lines") > 0)).drop("lines")
+
+
+def po_coverage(spark: SparkSession, sources: Sources) -> DataFrame:
+    """Per client and year, the spend with suppliers that had no order from the client that year or the one before.
+
+    Such spend bypassed purchasing. Invoices and orders share no document number, so they are matched by proper name.
+    """
+    relation = ["client_id", "supplier_name"]
+    invoices = read_checked_lines(spark, sources).select(*relation, F.year("invoice_date").alias("year"), "amount")
+    orders = read_source(spark, sources, "po_lines").select(
+        F.col("clientid").cast("string").alias("client_id"),
+        F.col("supplier_name_original").alias("supplier_name"),
+        F.year("po_created_date").alias("year"),
+    )
+    both = stack([invoices.withColumn("invoiced", F.lit(True)), orders.withColumn("ordered", F.lit(True))])
+    aliases = read_source(spark, sources, "supplier_aliases")
+    this_and_last_year = Window.partitionBy(*relation).orderBy("year").rangeBetween(-1, 0)
+    years = (
+        normalize_names_once(both.where(all_present(*relation, "year")), aliases, "supplier_name")
+        .groupBy(*relation, "year")
+        .agg(F.sum("amount").alias("amount"), *(F.bool_or(flag).alias(flag) for flag in ("invoiced", "ordered")))
+        .withColumn("uncovered", F.count("ordered").over(this_and_last_year) == 0)
+    )
+    uncovered = F.col("uncovered")
+    return (
+        years.where("invoiced")
+        .groupBy("client_id", F.col("year").alias("invoice_year"))
+        .agg(
+            F.count("*").alias("suppliers"),
+            F.count_if(uncovered).alias("uncovered_suppliers"),
+            money("amount").alias("spend"),
+            money("amount", uncovered).alias("uncovered_spend"),
+        )
+    )

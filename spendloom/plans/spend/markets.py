@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendloom.functions.amounts import money, ratio
+from spendloom.functions.choices import best
 from spendloom.functions.dimensions import DIMENSIONS, GEOGRAPHY, TAXONOMY, filled
 from spendloom.functions.nulls import all_present
 from spendloom.plans.inputs import read_checked_lines
@@ -76,7 +77,7 @@ def market_concentration(spark: SparkSession, sources: Sources) -> DataFrame:
         F.count("*").alias("supplier_count"),
         spend.alias("spend"),
         F.least(F.greatest(index, 1 / F.count("*")), F.lit(1.0)).alias("concentration"),
-        F.min(F.struct(-amount, "supplier_name"))["supplier_name"].alias("top_supplier"),
+        best("supplier_name", by=amount).alias("top_supplier"),
         ratio(F.max(amount), spend).alias("top_share"),
     )
 

@@ -6,6 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spendloom.columns import SUPPLIER
 from spendloom.functions.amounts import money, ratio, total
 from spendloom.functions.dimensions import GEOGRAPHY, TAXONOMY
 from spendloom.functions.nulls import all_present
@@ -19,8 +20,6 @@ from spendloom.sources.workspace import materialize, reusable
 
 log = logging.getLogger(__name__)
 
-SUPPLIER = "supplier_name"
-
 
 class TopSpendCounts(NamedTuple):
     used_lines: int

@@ -1,6 +1,6 @@
 """The staged tables by name, for the jobs that build on them."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,7 +37,8 @@ def derive_facts(spark: SparkSession, sources: Sources, name: str, written: bool
     return materialize(facts) if written else facts
 
 
-def derive_all_facts(spark: SparkSession, sources: Sources, written: bool = False) -> dict[str, DataFrame]:
-    """:func:`derive_facts` for all four tables, side by side."""
-    names = list(STAGED_TABLES)
+def derive_all_facts(
+    spark: SparkSession, sources: Sources, names: Sequence[str] = tuple(STAGED_TABLES), written: bool = False
+) -> dict[str, DataFrame]:
+    """:func:`derive_facts` for several tables, by default all four, side by side."""
     return dict(zip(names, concurrently(spark, lambda name: derive_facts(spark, sources, name, written), names)))

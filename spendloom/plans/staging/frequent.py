@@ -3,13 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spendloom.columns import TYPED_NAME
 from spendloom.operators import pareto
 from spendloom.operators.aliases import normalize_names
 from spendloom.operators.joins import fan_out
 from spendloom.sources.workspace import reusable
 
-TYPED_NAME = "supplier_name_original"
-
 
 def rows_of_frequent_names(rows: DataFrame, aliases: DataFrame, share_as: str, threshold: float) -> DataFrame:
     """The rows of the names within the top ``threshold`` percent of rows, with share and proper name.

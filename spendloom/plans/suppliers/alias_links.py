@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spendloom.columns import VARIATION
 from spendloom.functions.amounts import money
 from spendloom.functions.nulls import all_present
 from spendloom.operators.aliases import usable_aliases
@@ -12,12 +13,11 @@ from spendloom.plans.inputs import read_checked_lines
 from spendloom.sources.readers import Sources, read_source
 from spendloom.sources.workspace import materialize, reusable
 
-VARIATION = "org_name_variation"
-
 
 def alias_conflicts(spark: SparkSession, sources: Sources) -> DataFrame:
     """Spellings whose aliases multiply rows or stop short of the final name, with the order lines they affect."""
-    pairs = reusable(usable_aliases(read_source(spark, sources, "supplier_aliases")).groupBy(VARIATION, "org_name").count())
+    aliases = usable_aliases(read_source(spark, sources, "supplier_aliases"))
+    pairs = reusable(aliases.groupBy(VARIATION, "org_name").count())
     renames = F.col("org_name") != F.col(VARIATION)
     renamed = pairs.where(renames).select(F.col(VARIATION).alias("org_name"), F.lit(True).alias("goes_on")).distinct()
     conflicts = (
@@ -33,7 +33,8 @@ def alias_conflicts(spark: SparkSession, sources: Sources) -> DataFrame:
     order_lines = read_source(spark, sources, "po_lines").groupBy(F.col("supplier_name_original").alias(VARIATION))
     po_rows = F.zeroifnull("count")
     affected = conflicts.join(order_lines.count(), VARIATION, "left")
-    return affected.withColumns({"po_rows": po_rows, "extra_po_rows": po_rows * (F.col("alias_rows") - 1)}).drop("count")
+    extra_rows = po_rows * (F.col("alias_rows") - 1)
+    return affected.select(*conflicts.columns, po_rows.alias("po_rows"), extra_rows.alias("extra_po_rows"))
 
 
 def alias_chain_resolution(spark: SparkSession, sources: Sources) -> DataFrame:

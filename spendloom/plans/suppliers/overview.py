@@ -30,7 +30,8 @@ def supplier_overview(spark: SparkSession, sources: Sources) -> DataFrame:
         rows.where(all_present(name)).groupBy(F.col(name).alias("supplier_name")).agg(total(value).alias(measure))
         for measure, (rows, name, value) in measures.items()
     )
-    suppliers = normalize_names_once(reusable(spellings), read_source(spark, sources, "supplier_aliases"), "supplier_name")
+    aliases = read_source(spark, sources, "supplier_aliases")
+    suppliers = normalize_names_once(reusable(spellings), aliases, "supplier_name")
     return suppliers.groupBy("supplier_name").agg(
         *(F.sum(measure).cast("double").alias(measure) for measure in measures),
         sum((F.count(measure) > 0).cast("int") for measure in measures).alias("source_count"),

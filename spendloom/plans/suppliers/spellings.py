@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spendloom.functions.dimensions import TAXONOMY
 from spendloom.functions.names import fold, rejection_reason
 from spendloom.operators.aliases import alias_pairs, flag_proper_names, join_aliases
+from spendloom.operators.cleaning import clean_names, fill_dimensions
 from spendloom.operators.joins import fan_out
 from spendloom.operators.similarity import similar_texts
 from spendloom.plans.inputs import NAME_COLUMNS, supplier_mentions
@@ -41,6 +43,12 @@ def screen_supplier_names(spark: SparkSession, sources: Sources) -> DataFrame:
     )
 
 
+def clean_suppliers(spark: SparkSession, sources: Sources, letters_only: bool = True) -> DataFrame:
+    """The supplier master as the scorecard would show it: gaps labelled, and names unfit to publish left out."""
+    master = fill_dimensions(read_source(spark, sources, "supplier_master"), TAXONOMY)
+    return clean_names(master, "supplier_name_normalized", letters_only=letters_only)
+
+
 def similar_supplier_names(spark: SparkSession, sources: Sources, threshold: float = 0.7) -> DataFrame:
     """Pairs of nearly equal spellings on orders, as candidates for new aliases.
 

@@ -1,4 +1,4 @@
-"""A Spark session with the settings that the jobs are tuned for."""
+"""Starting a Spark session with the settings that the jobs are tuned for, and running steps side by side in it."""
 
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -17,10 +17,14 @@ RUNTIME_DEFAULTS = {
     "spark.sql.autoBroadcastJoinThreshold": "32m",
 }
 
-# Fixed when the session starts. Call-site capture triples the time it takes to build wide plans.
+# Fixed when the session starts.
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    # Recording the Python call site of every column makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Iterations and micro-batches repeat the same stages, whose compiled code should stay cached.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
 }
 
 

@@ -13,7 +13,7 @@ A table has one writer at a time, and any number of readers.
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -21,13 +21,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from spendloom.sources.workspace import hadoop_path, is_small, materialize, scratch_path
+from spendloom.sources.files import Folder
+from spendloom.sources.workspace import is_small, materialize, scratch_path
 
 SNAPSHOT = "snapshot"
 CHANGES = "changes"
 
 _LABEL = r"[\w.-]+"
-_VERSION_NAME = re.compile(rf"(\d+)-({SNAPSHOT}|{CHANGES})(?:-({_LABEL}))?")
+_VERSION_NAME = re.compile(rf"(?P<number>\d+)-(?P<kind>{SNAPSHOT}|{CHANGES})(?:-(?P<label>{_LABEL}))?")
 
 
 @dataclass(frozen=True)
@@ -35,7 +36,7 @@ class Version:
     number: int
     kind: str
     label: str | None
-    path: str
+    name: str
 
 
 class Table:
@@ -43,7 +44,8 @@ class Table:
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
-        self.location = str(location).rstrip("/")
+        self._folder = Folder(spark, location)
+        self.location = self._folder.location
         self._written: dict[str, StructType] = {}
 
     def exists(self) -> bool:
@@ -51,11 +53,12 @@ class Table:
 
     def latest(self) -> Version | None:
         """The last finished write."""
-        return next(filter(self._is_finished, reversed(self._attempts())), None)
+        return next(filter(self._is_finished, self._attempts()), None)
 
     def has(self, label: str | None) -> bool:
         """Whether a write with this label has finished."""
-        return label is not None and any(v.label == label and self._is_finished(v) for v in self._attempts())
+        attempts = self._attempts(f"*-{label}") if label else []
+        return any(attempt.label == label and self._is_finished(attempt) for attempt in attempts)
 
     def read(self) -> DataFrame:
         """The current rows. The frame keeps showing them when the table changes afterwards."""
@@ -70,42 +73,38 @@ class Table:
             self._write(rows, CHANGES, label)
 
     def superseded(self) -> list[str]:
-        """Folders that the current rows don't need, for a retention policy to act on."""
+        """Folders whose Parquet files a retention policy may delete. Their markers keep the record of labels."""
         oldest_needed = self._live_versions()[0].number
-        return [version.path for version in self._attempts() if version.number < oldest_needed]
+        return [f"{self.location}/{version.name}" for version in self._attempts() if version.number < oldest_needed]
 
     def _write(self, rows: DataFrame, kind: str, label: str | None) -> None:
         if label is not None and not re.fullmatch(_LABEL, label):
             raise ValueError(f"a label may hold only letters, digits, '_', '.' and '-', not {label!r}")
-        number = max((version.number for version in self._attempts()), default=0) + 1
-        path = "-".join(filter(None, [f"{self.location}/{number:08d}", kind, label]))
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
+        number = next((version.number for version in self._attempts()), 0) + 1
+        name = "-".join(filter(None, [f"{number:08d}", kind, label]))
+        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(f"{self.location}/{name}")
         if kind == SNAPSHOT:
             self._written.clear()
-        self._written[path] = rows.schema
+        self._written[name] = rows.schema
 
     def _scan(self, *versions: Version) -> DataFrame:
         """Read versions of one schema. Knowing it from having written them saves the job that would look it up."""
-        schema = self._written.get(versions[-1].path)
+        schema = self._written.get(versions[-1].name)
         reader = self.spark.read.schema(schema) if schema else self.spark.read
-        return reader.parquet(*(version.path for version in versions))
+        return reader.parquet(*(f"{self.location}/{version.name}" for version in versions))
 
-    def _attempts(self) -> list[Version]:
-        """All writes, finished or not, oldest first."""
-        file_system, folder = hadoop_path(self.spark, self.location)
-        entries = file_system.listStatus(folder) if file_system.exists(folder) else []
-        names = filter(None, (_VERSION_NAME.fullmatch(entry.getPath().getName()) for entry in entries))
-        versions = [Version(int(name[1]), name[2], name[3], f"{self.location}/{name[0]}") for name in names]
-        return sorted(versions, key=lambda version: version.number)
+    def _attempts(self, pattern: str = "[0-9]*") -> Iterator[Version]:
+        """The writes whose folder matches, finished or not, newest first."""
+        for name in filter(None, map(_VERSION_NAME.fullmatch, self._folder.names(pattern))):
+            yield Version(int(name["number"]), name["kind"], name["label"], name.string)
 
     def _is_finished(self, version: Version) -> bool:
-        file_system, marker = hadoop_path(self.spark, f"{version.path}/_SUCCESS")
-        return file_system.exists(marker)
+        return self._folder.has(f"{version.name}/_SUCCESS")
 
     def _live_versions(self) -> list[Version]:
         """The last snapshot and the changes since, oldest first."""
         live = []
-        for version in filter(self._is_finished, reversed(self._attempts())):
+        for version in filter(self._is_finished, self._attempts()):
             live.append(version)
             if version.kind == SNAPSHOT:
                 break

@@ -12,17 +12,13 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spendloom.sources.files import Folder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _folder_lock = threading.Lock()
 
 
-def hadoop_path(spark: SparkSession, location: str):
-    """The file system that serves ``location``, and the location as a path in it."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
-
-
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every node can reach. Only a single-machine session may do without the setting."""
     context = spark.sparkContext
@@ -36,12 +32,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 @cache
 def _run_folder(spark: SparkSession, parent: str) -> str:
-    """A new folder for this run, which is removed when the application ends."""
-    folder = f"{parent.rstrip('/')}/spendloom-{uuid4().hex}"
-    file_system, path = hadoop_path(spark, folder)
-    file_system.mkdirs(path)
-    file_system.deleteOnExit(path)
-    return folder
+    return Folder(spark, parent).make_temporary_subfolder("spendloom")
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:

@@ -63,8 +63,9 @@ class OrderBursts(StreamJob):
         """Fill in ``order_count`` where it is null, from the orders on the burst's days."""
         described = [*PARTIES, "first_created", "last_created", "line_count"]
         its_days = F.explode(F.sequence(F.col("first_created").cast("date"), F.col("last_created").cast("date")))
-        changed_days = bursts.where(F.col("order_count").isNull()).select(*described, its_days.alias("day"))
-        orders = lookup(self.order_days.read(), materialize(changed_days), [*PARTIES, "day"], "inner")
+        changed_days = materialize(bursts.where("order_count IS NULL").select(*described, its_days.alias("day")))
+        recent = self.order_days.read().where(F.col("day") >= changed_days.agg(F.min("day")).scalar())
+        orders = lookup(recent, changed_days, [*PARTIES, "day"], "inner")
         recounted = orders.groupBy(*described).agg(F.countDistinct("po_number").alias("order_count"))
         return stack([recounted, bursts.where(all_present("order_count"))])
 

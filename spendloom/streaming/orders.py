@@ -103,9 +103,11 @@ class DailyOrderVolume(StreamJob):
             F.when(~is_late, F.col("clientid")).alias("client"),
         )
         reason = F.when(is_late, "late").otherwise("undated")
+        irregular = lines.where(created.isNull() | is_late).withColumn("reason", reason)
+        increments = with_distinct_count(dated, self.volume.keys, "client", "client_count")
         return [
-            Flow(with_distinct_count(dated, self.volume.keys, "client", "client_count"), self.volume, self._add, "update"),
-            Flow(lines.where(created.isNull() | is_late).withColumn("reason", reason), self.set_aside, self.set_aside.append),
+            Flow(increments, self.volume, self._add, "update"),
+            Flow(irregular, self.set_aside, self.set_aside.append),
         ]
 
     def _add(self, batch: DataFrame, label: str) -> None:

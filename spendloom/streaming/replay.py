@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendloom.session import concurrently
+from spendloom.sources.files import Folder
 from spendloom.sources.readers import read_sources
-from spendloom.sources.workspace import hadoop_path
 from spendloom.streaming.job import StreamJob
 
 
@@ -17,24 +17,24 @@ def replay(job: StreamJob) -> DataFrame:
     The files arrive in ``<target>/inbox``, where a live feed can carry on. The job is restarted from its checkpoint
     for every year. A year that is already in the inbox is not delivered again, so a stopped replay can be repeated.
     """
-    inbox, outbox = f"{job.target}/inbox", f"{job.target}/_outbox/{uuid4().hex}"
+    target, inbox, outbox = Folder(job.spark, job.target), f"{job.target}/inbox", f"_outbox/{uuid4().hex}"
     tables = read_sources(job.spark, job.sources, job.feeds)
-    file_system, _ = hadoop_path(job.spark, job.target)
-
-    def path(location: str):
-        return hadoop_path(job.spark, location)[1]
-
-    def divide(feed: str) -> list[tuple[int, str]]:
-        tables[feed].withColumn("year", F.year("loaded_at")).write.partitionBy("year").parquet(f"{outbox}/{feed}")
-        file_system.mkdirs(path(f"{inbox}/{feed}"))
-        folders = file_system.globStatus(path(f"{outbox}/{feed}/year=*"))
-        return [(int(folder.getPath().getName().removeprefix("year=")), feed) for folder in folders]
-
-    deliveries = [delivery for of_feed in concurrently(job.spark, divide, job.feeds) for delivery in of_feed]
-    for this_year in sorted({year for year, _ in deliveries}) or [None]:
-        for feed in (feed for year, feed in deliveries if year == this_year):
-            waiting, delivered = path(f"{outbox}/{feed}/year={this_year}"), path(f"{inbox}/{feed}/{this_year}")
-            if not file_system.exists(delivered) and not file_system.rename(waiting, delivered):
-                raise OSError(f"could not deliver {waiting} to {delivered}")
+
+    def divide_by_year(feed: str) -> set[int]:
+        rows = tables[feed].withColumn("year", F.year("loaded_at"))
+        rows.write.partitionBy("year").parquet(f"{job.target}/{outbox}/{feed}")
+        target.make_subfolder(f"inbox/{feed}")
+        return {int(name.removeprefix("year=")) for name in target.names(f"{outbox}/{feed}/year=*")}
+
+    years_of = dict(zip(job.feeds, concurrently(job.spark, divide_by_year, job.feeds)))
+    all_years = sorted(set().union(*years_of.values()))
+    for year in all_years:
+        for feed, years in years_of.items():
+            if year in years and not target.has(f"inbox/{feed}/{year}"):
+                target.move(f"{outbox}/{feed}/year={year}", f"inbox/{feed}/{year}")
+        job.catch_up(inbox)
+    if not all_years:
+        # A file without rows still makes a batch, which creates the job's tables.
+        tables[job.feeds[0]].write.parquet(f"{inbox}/{job.feeds[0]}/empty", mode="ignore")
         job.catch_up(inbox)
     return job.result()

@@ -6,6 +6,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spendloom.columns import TYPED_NAME
 from spendloom.functions.amounts import nan_to_null
 from spendloom.functions.dates import as_event_time
 from spendloom.functions.nulls import all_present
@@ -16,7 +17,6 @@ from spendloom.sources.tables import KeyedTable, Table
 from spendloom.streaming.job import Flow, StreamJob
 from spendloom.streaming.replay import replay
 
-TYPED_NAME = "supplier_name_original"
 MATCH_WITHIN_DAYS = 7
 
 # How far behind the newest load a feed may still deliver rows.

@@ -6,11 +6,12 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spendloom.columns import NAME
 from spendloom.functions.amounts import total
 from spendloom.functions.dimensions import DIMENSIONS, filled
 from spendloom.functions.nulls import all_present
 from spendloom.plans.inputs import checked_lines
-from spendloom.plans.scorecard.keys import KEY, NAME
+from spendloom.plans.scorecard.keys import KEY
 from spendloom.sources.readers import Sources
 from spendloom.sources.tables import KeyedTable
 from spendloom.streaming.job import Flow, StreamJob
@@ -39,7 +40,8 @@ class SpendTotals(StreamJob):
                 F.lit(1).alias("spend_invoice_num"),
             )
         )
-        return [Flow(with_distinct_count(lines, KEY, "client_id", "spend_clients_num"), self.totals, self._add, "update")]
+        increments = with_distinct_count(lines, KEY, "client_id", "spend_clients_num")
+        return [Flow(increments, self.totals, self._add, "update")]
 
     def _add(self, batch: DataFrame, label: str) -> None:
         sums = [total(name).alias(name) for name in ("total_spend", "spend_clients_num", "spend_invoice_num")]

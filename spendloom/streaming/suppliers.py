@@ -34,7 +34,8 @@ class SupplierRegister(StreamJob):
         return [Flow(sightings, self.register, self._record)]
 
     def _record(self, batch: DataFrame, label: str) -> None:
-        flags = [F.bool_or(PRESENCE_FLAGS[source]).alias(PRESENCE_FLAGS[source]) for source in ("spend", "po", "pr", "s2c")]
+        published_order = [PRESENCE_FLAGS[source] for source in ("spend", "po", "pr", "s2c")]
+        flags = [F.bool_or(flag).alias(flag) for flag in published_order]
         combine = [*flags, F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen")]
         spellings = reusable(batch.groupBy("supplier_name").agg(*combine))
         aliases = alias_pairs(read_source(self.spark, self.sources, "supplier_aliases"))

@@ -6,6 +6,7 @@ Values come from short lists, so keys collide, totals tie and rows repeat. A thi
 import random
 from datetime import datetime, timedelta
 
+from spendloom.functions.dimensions import TAXONOMY
 from spendloom.plans.inputs import GOOD_FLAGS
 
 NAMES = [
@@ -14,7 +15,10 @@ NAMES = [
     *("", " ", "UNKNOWN", "Dummy co", "Contest Suppliers", "12345", "3M", "Zoë", "Ｚulu", "\U0001d419eta", 'A, "B"'),
 ]
 DIMENSION = ["North", "North", "North", "South", "South", "", " ", "UNAVAILABLE", "ALL", None]
-AMOUNTS = ["100", "100", "100.00", "250.5", " 40 ", "1.25E+03", "9000", "-100", "0", "0.0000005", "n/a", "", "12d", None]
+AMOUNTS = [
+    *("100", "100", "100.00", "250.5", " 40 ", "1.25E+03", "9000", "-100", "0", "0.0000005"),
+    *("n/a", "", "12d", None),
+]
 CURRENCIES = ["USD", "EUR", "EUR", "EUR", "GBP", "CHF", "usd", "", None]
 STATUSES = [0, 0, 0, 1, 1, 1, 2, -1, None]
 
@@ -80,7 +84,9 @@ def awkward_rows(seed: int) -> dict[str, list[dict]]:
             value_po=["100", "100", "100", "12.34", "0", "-100", None],
             po_date=moment,
         ),
-        "fx_rates": table(24, from_cur=["EUR", "EUR", "GBP", "USD", "", None], effdt=moment, rate_mult=["1.1", "1.25", "0", None])
+        "fx_rates": table(
+            24, from_cur=["EUR", "EUR", "GBP", "USD", "", None], effdt=moment, rate_mult=["1.1", "1.25", "0", None]
+        )
         + table(1, from_cur=["CHF"], rate_mult=["0.9"]),
         "pr_header": table(80, supplier_id=["V1", "V2", "", None], **requisition),
         "pr_detail": table(140, **requisition),
@@ -119,7 +125,7 @@ def awkward_rows(seed: int) -> dict[str, list[dict]]:
         ),
         "supplier_aliases": table(22, org_name=[*NAMES, None], org_name_variation=[*NAMES, None]),
         "supplier_master": [
-            {"supplier_name_normalized": name, **table(1, practice=DIMENSION, category=DIMENSION, subcategory=DIMENSION)[0]}
+            {"supplier_name_normalized": name, **{level: chance.choice(DIMENSION) for level in TAXONOMY}}
             for name in [*chance.sample(NAMES, 18), "Idle Company"]
         ],
     }

@@ -78,7 +78,7 @@ def rows(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
 
 def in_order(tuples: Iterable[tuple]) -> list[tuple]:
     def key(row: tuple) -> list:
-        return [(0, 0) if value is None else (1, round(value, 5) if isinstance(value, float) else value) for value in row]
+        return [(value is not None, round(value, 5) if isinstance(value, float) else value) for value in row]
 
     return sorted(tuples, key=key)
 

@@ -9,11 +9,20 @@ from spendloom.models.entities import lasting_ids
 from spendloom.sources.tables import Table
 from tests.support import alias, frame, rows
 
-TYPED = ["BOLT WORKS LTD", "Blot Works", "Bolt Wor.", "Bolt Works North", "Cog Sup.", "Depot 12", "Depot 13", "N/A", "", None]
+TYPED = [
+    *("BOLT WORKS LTD", "Blot Works", "Bolt Wor.", "Bolt Works North"),
+    *("Cog Sup.", "Depot 12", "Depot 13", "N/A", "", None),
+]
 PAYEES = [("Flux Tools", "V1"), ("Flux Tools", "V1"), ("Flux Toosl", "V1"), ("Gale Tools", "V1"), ("Dummy Payee", "V1")]
 LISTED = [("1", "Halo Audit"), ("1", "Halo Audit"), ("2", "Halo Audit Partners"), ("2", "Gale Tools")]
 MASTER = {"Bolt Works": "Parts", "Cog Supply": "Parts", "Cog Support": None, "Depot 12": None, "Old Mill": "Paper"}
-ALIASES = [("Old Mill", "New Mill"), ("COG", "Cog Supply"), ("COG", "Cog Support"), ("N/A", "Bolt Works"), (None, "Bolt Works")]
+ALIASES = [
+    ("Old Mill", "New Mill"),
+    ("COG", "Cog Supply"),
+    ("COG", "Cog Support"),
+    ("N/A", "Bolt Works"),
+    (None, "Bolt Works"),
+]
 
 
 @pytest.fixture(scope="module")
@@ -29,7 +38,8 @@ def resolved(spark, tmp_path_factory):
         "pr_detail": [],
     }
     target = str(tmp_path_factory.mktemp("companies"))
-    companies = supplier_entity_resolution(spark, {name: frame(spark, name, data) for name, data in tables.items()}, target)
+    sources = {name: frame(spark, name, data) for name, data in tables.items()}
+    companies = supplier_entity_resolution(spark, sources, target)
     return companies, Table(spark, f"{target}/crosswalk").read()
 
 

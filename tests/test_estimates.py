@@ -39,7 +39,9 @@ def test_reach_estimates_are_within_five_percent(spark, folder):
         FROM (
             SELECT supplier_name_original, period, count(*) AS lines,
                 count(DISTINCT po_number) AS orders, count(DISTINCT clientid) AS clients
-            FROM (SELECT *, unnest(['all', coalesce(year(po_created_date)::VARCHAR, 'undated')]) AS period FROM po_lines)
+            FROM (
+                SELECT *, unnest(['all', coalesce(year(po_created_date)::VARCHAR, 'undated')]) AS period FROM po_lines
+            )
             WHERE supplier_name_original IS NOT NULL GROUP BY ALL
         ) FULL JOIN estimates USING (supplier_name_original, period)"""
     assert set(rows(query(folder, checks, estimates=jobs.approx_supplier_reach(spark, folder)))) == {(True,)}
@@ -64,14 +66,16 @@ def test_frequent_names_are_found_among_more_names_than_the_sketch_holds(spark,
     tables, row, size = read_sources(spark, sources()), F.col("id"), 300_000
     name = F.when(row % 3 == 0, "").when(row % 999 == 1, "frequent").when(row % 2100 == 2, "rare").otherwise(F.hex(row))
     tables["po_lines"] = generated_orders(spark, tables["po_lines"], size, supplier_name_original=name)
-    expected = [("po", name, pytest.approx(n, abs=0.0005 * size), size) for name, n in [("", 100_000), ("frequent", 301)]]
+    counts = {"": 100_000, "frequent": 301}
+    expected = [("po", name, pytest.approx(count, abs=0.0005 * size), size) for name, count in counts.items()]
     assert rows(jobs.approx_frequent_suppliers(spark, tables)) == expected
 
 
 def test_frequent_names_agree_with_exact_counts(spark, folder):
     checks = f"""
         SELECT CASE WHEN approx_rows IS NULL THEN row_count < 0.001 * whole
-            ELSE row_count >= 0.0005 * whole AND abs(approx_rows - row_count) <= 0.0005 * whole AND source_rows = whole END
+            ELSE row_count >= 0.0005 * whole AND abs(approx_rows - row_count) <= 0.0005 * whole
+                AND source_rows = whole END
         FROM (
             SELECT source, supplier_name AS supplier_name_original, row_count,
                 sum(row_count) OVER (PARTITION BY source) AS whole

@@ -60,7 +60,8 @@ def solve_page_rank(links):
 
 def test_page_rank_is_within_tolerance_where_scores_are_trapped(spark):
     """A hub drains into a closed ring, beside nodes with no outgoing link and groups that lack a side."""
-    groups = [(list(range(10, 60)), [1, 7]), ([1], [2]), ([2], [3]), ([3], [4]), ([4], [2]), ([5], [6]), ([8], []), ([], [9])]
+    ring = [([2], [3]), ([3], [4]), ([4], [2])]
+    groups = [(list(range(10, 60)), [1, 7]), ([1], [2]), *ring, ([5], [6]), ([8], []), ([], [9])]
     givers, takers = (
         frame(spark, "project int, node int", [(n, node) for n, group in enumerate(groups) for node in group[side]])
         for side in (0, 1)

@@ -20,7 +20,9 @@ def plain_join(left, right, how, null_safe):
     return left.join(right.withColumnRenamed("key", "other"), key.eqNullSafe(other) if null_safe else key == other, how)
 
 
-@pytest.mark.parametrize("how, null_safe", [("left", True), ("inner", False), ("left_semi", True), ("left_anti", False)])
+@pytest.mark.parametrize(
+    "how, null_safe", [("left", True), ("inner", False), ("left_semi", True), ("left_anti", False)]
+)
 def test_lookup_equals_a_plain_join(spark, as_if_large, how, null_safe):
     left = skewed(spark, 600, "left")
     right = frame(spark, "key bigint, label string", [(0, "a"), (0, "a"), (2, "b"), (None, "c"), (99, "d")])
@@ -53,4 +55,5 @@ def test_aliases_match_exactly_and_take_one_hop(spark):
     every = flag_proper_names(normalize_names(typed, aliases, "name"), aliases, "name")
     proper = [("Acme", True), ("Blue", True), ("Bolt", True)]
     assert rows(every) == [(None, False), *proper, ("Ghost", False), ("acme", False), ("x", False)]
-    assert rows(normalize_names_once(typed, aliases, "name")) == [(None,), ("Acme",), ("Blue",), ("Ghost",), ("acme",), ("x",)]
+    once = normalize_names_once(typed, aliases, "name")
+    assert [name for (name,) in rows(once)] == [None, "Acme", "Blue", "Ghost", "acme", "x"]

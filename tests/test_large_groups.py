@@ -80,7 +80,8 @@ def random_groups(seed, prefix):
 
 def test_repeated_meetings_equal_all_pairs(spark):
     groups = random_groups(0, "m")
-    won = {(group, member): (group + len(member) + ord(member[-1])) % 3 == 0 for group in groups for member in groups[group]}
+    chance = random.Random(0)
+    won = {(group, member): chance.random() < 0.4 for group in groups for member in groups[group]}
     outcomes = defaultdict(list)
     for group, members in groups.items():
         for a, b in combinations(sorted(members), 2):
@@ -110,6 +111,6 @@ def test_partner_counts_and_rankings_equal_all_pairs(spark):
 
 def test_a_giant_group_is_never_paired_up(spark):
     """Its 200,000 members would make 20 billion pairs."""
-    giant = spark.range(200_000).select(F.lit(0).alias("project"), F.col("id").alias("member"), F.lit(True).alias("won"))
+    giant = spark.range(200_000).selectExpr("0 AS project", "id AS member", "true AS won")
     members = giant.union(frame(spark, "project int, member bigint, won boolean", [(1, 5, True), (1, 9, False)]))
     assert rows(overlap.repeated_meetings(members, "member", "project", "won")) == [(5, 9, 2, 1, 0, 1)]

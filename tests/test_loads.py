@@ -68,7 +68,8 @@ def test_order_line_loads_may_come_in_any_order_and_twice(spark, awkward, tmp_pa
 
 
 @pytest.mark.parametrize(
-    "job, table", [(jobs.po_lines_upsert, "quarantine"), (jobs.spend_cut_incremental, "totals"), (jobs.project_status_history, "")]
+    "job, table",
+    [(jobs.po_lines_upsert, "quarantine"), (jobs.spend_cut_incremental, "totals"), (jobs.project_status_history, "")],
 )
 def test_a_stop_within_a_load_neither_loses_nor_doubles_it(spark, awkward, tmp_path, job, table):
     with stopped_at(table, "load-2022", written=True):

@@ -47,9 +47,10 @@ def test_award_probabilities_rank_and_are_calibrated(spark, warehouse):
 
 def test_award_probabilities_ignore_the_outcomes_of_new_projects(spark, sources):
     def predict(new_winner):
+        projects = [("2021-01-01", "A", "AB"), ("2022-01-01", "A", "ABC"), ("2023-01-01", new_winner, "ABZ")]
         bids = [
-            {"projectid": year, "orig_supplier_name": name, "award_status": int(name == winner), "loaded_at": f"{year}-01-01"}
-            for year, winner, field in [("2021", "A", "AB"), ("2022", "A", "ABC"), ("2023", new_winner, "ABZ")]
+            {"projectid": day, "orig_supplier_name": name, "award_status": int(name == winner), "loaded_at": day}
+            for day, winner, field in projects
             for name in field
         ]
         return rows(jobs.award_prediction(spark, sources(s2c_detail=bids)), "orig_supplier_name", "award_probability")
@@ -107,7 +108,8 @@ def test_suggested_names_agree_with_later_aliases(spark, warehouse):
 
 def test_suggestions_do_not_peek_at_later_aliases(spark, sources):
     # Made-up names, one with a deliberate typo.
-    later = [alias(name, "Secret Name", loaded_at="2023-06-01") for name in ("ACME INC", "Blot Works", "Secret Name", "", "BW")]
+    spellings = "ACME INC", "Blot Works", "Secret Name", "", "BW"
+    later = [alias(spelling, "Secret Name", loaded_at="2023-06-01") for spelling in spellings]
     master = [{"supplier_name_normalized": name} for name in ("Acme Co", "Acme Inc.")]
     folder = sources(supplier_aliases=[alias("BW", "Bolt Works"), alias(None, "X"), *later], supplier_master=master)
     suggested = rows(jobs.alias_suggestions(spark, folder))
@@ -154,7 +156,8 @@ def test_recommendations_hit_about_as_often_as_the_most_popular_suppliers(spark,
 def test_recommendations_equal_scoring_every_pair(spark):
     chance = np.random.default_rng(0)
     trades = {f"s{number:02d}": ["", "Pumps", "Paper"][number % 3] for number in range(30)}
-    used = {f"c{size}": set(chance.choice(list(trades), size, replace=False).tolist()) for size in (1, 4, 9, 15, 28, 30)}
+    sizes = 1, 4, 9, 15, 28, 30
+    used = {f"c{size}": set(chance.choice(list(trades), size, replace=False).tolist()) for size in sizes}
     buyers = Counter(supplier for suppliers in used.values() for supplier in suppliers)
     trade_sizes = Counter(trades[supplier] for supplier in buyers.elements())
 
@@ -162,10 +165,11 @@ def test_recommendations_equal_scoring_every_pair(spark):
         own = sum(trades[other] == trades[supplier] for other in used[client]) / trade_sizes[trades[supplier]]
         return buyers[supplier] * (own + PRIOR_SUPPLIERS / buyers.total()) / (len(used[client]) + PRIOR_SUPPLIERS)
 
+    scores = {client: [score(client, supplier) for supplier in trades.keys() - used[client]] for client in used}
     expected = [
         (client, place, pytest.approx(best))
         for client in sorted(used)
-        for place, best in enumerate(sorted((score(client, s) for s in trades.keys() - used[client]), reverse=True)[:4], 1)
+        for place, best in enumerate(sorted(scores[client], reverse=True)[:4], start=1)
     ]
     lines = [(client, supplier, trades[supplier]) for client in used for supplier in used[client]] * 2
     recommended = recommend(frame(spark, "client_id string, supplier_name string, subcategory string", lines), size=4)

@@ -4,6 +4,7 @@ from pathlib import Path
 
 import pytest
 
+from spendloom.columns import NAME
 from spendloom.jobs import full_refresh, scorecard_shortlist, spend_facts, supplier_scorecard
 from spendloom.plans.scorecard.assembly import build_scorecard
 from spendloom.plans.staging.facts import STAGED_TABLES
@@ -11,7 +12,6 @@ from spendloom.sources.readers import MissingColumnsError, read_sources
 from spendloom.sources.tables import Table
 from tests.support import alias, assert_matches_specification, frame, invoice, rows, stopped_at
 
-NAME = "supplier_name_normalized"
 PROJECT_COLUMNS = (
     *("projectid", "clientid", "incumbent_status", "award_status", "rfp_invite_status"),
     *("total_spend_project_usd", "addressable_spend_usd", "project_savings_usd"),
@@ -115,7 +115,8 @@ def test_callers_can_bring_their_own_lists_and_name_rules(spark, staged):
 
 def test_the_shortlist_can_read_a_published_scorecard(spark, published):
     shortlist = scorecard_shortlist(spark, {"supplier_scorecard": published}, size=1)
-    assert rows(shortlist, "country", NAME) == [("Homeland", "Twice"), ("Otherland", "Twice"), ("UNAVAILABLE", "Sourced")]
+    leaders = {"Homeland": "Twice", "Otherland": "Twice", "UNAVAILABLE": "Sourced"}
+    assert rows(shortlist, "country", NAME) == list(leaders.items())
 
 
 def test_staging_replaces_its_table_whole(spark, sources, tmp_path):

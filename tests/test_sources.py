@@ -2,7 +2,6 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
-from pyspark.sql import functions as F
 
 from spendloom.sources.readers import MissingColumnsError, read_source
 from spendloom.sources.sinks import export
@@ -42,13 +41,13 @@ def test_a_failed_write_leaves_the_previous_table(spark, tmp_path):
     table = Table(spark, tmp_path)
     table.replace(spark.range(2))
     with pytest.raises(Exception, match="broken row"):
-        table.replace(spark.range(9).select(F.when(F.col("id") < 8, F.col("id")).otherwise(F.raise_error("broken row"))))
+        table.replace(spark.range(9).selectExpr("if(id < 8, id, raise_error('broken row')) AS id"))
     assert rows(Table(spark, tmp_path).read()) == [(0,), (1,)]
 
     earlier_reader = table.read()
     table.replace(spark.range(5, 6))
     assert (rows(table.read()), rows(earlier_reader)) == ([(5,)], [(0,), (1,)])
-    assert Path(table.superseded()[0]).name == "00000001-snapshot"
+    assert Path(table.superseded()[-1]).name == "00000001-snapshot"
 
 
 def test_files_without_the_success_marker_do_not_count(spark, tmp_path):

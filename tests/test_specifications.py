@@ -9,7 +9,9 @@ from spendloom.specifications import has_specification
 from tests.awkward import awkward_rows
 from tests.support import assert_matches_specification
 
-ALL_JOBS = {job.__name__: job for jobs in JOBS.values() for job in jobs if "sources" in inspect.signature(job).parameters}
+ALL_JOBS = {
+    job.__name__: job for jobs in JOBS.values() for job in jobs if "sources" in inspect.signature(job).parameters
+}
 SPECIFIED = [name for name in ALL_JOBS if has_specification(name)]
 CORE = ["spend_facts", "po_facts", "pr_facts", "s2c_facts", "supplier_scorecard"]
 CORE_FIRST = [name if name in CORE else pytest.param(name, marks=pytest.mark.exhaustive) for name in SPECIFIED]
