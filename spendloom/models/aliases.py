@@ -11,14 +11,14 @@ from spendloom.functions.dates import moment
 from spendloom.functions.names import core_name, plain_words
 from spendloom.models.linear import predict_probability
 from spendloom.operators.aliases import usable_aliases
-from spendloom.operators.joins import lookup
+from spendloom.operators.joins import fan_out, lookup
 from spendloom.operators.similarity import near_matches
 from spendloom.operators.unions import stack
 from spendloom.sources.readers import Sources, read_source
-from spendloom.sources.workspace import materialize, reusable
+from spendloom.sources.workspace import materialize
 
 LEARN_BEFORE = datetime(2023, 1, 1)
-FEATURES = ("rule", "log_rivals", "log_uses", "length_ratio")
+FEATURES = ("rule", "is_verbatim", "log_rivals", "log_uses", "length_ratio")
 
 
 def suggest_names(spellings: DataFrame, examples: DataFrame, proper_names: DataFrame) -> DataFrame:
@@ -28,37 +28,45 @@ def suggest_names(spellings: DataFrame, examples: DataFrame, proper_names: DataF
     core and matched if the cores are the same or nearly so. The alias rows in ``examples`` then teach how often each
     kind of match is right. A spelling that resembles no name, as after a takeover, gets no suggestion.
     """
-    name = F.col("org_name")
-    names = proper_names.groupBy(name).count()
-    names = materialize(names.withColumns({"known": core_name(name), "words": plain_words(name)}))
-    most_used = best(name, by="count")
-    cores = names.where("known != ''").groupBy("known").agg(most_used.alias("org_name"), F.sum("count").alias("uses"))
+    everyone = stack([spellings, examples.select(VARIATION, F.lit(True).alias("is_example"))])
+    everyone = everyone.groupBy(VARIATION).agg((F.count("is_example") > 0).alias("is_example"))
+    right_answers = examples.select(VARIATION, F.col("org_name").alias("suggested_name"), F.lit(1).alias("is_right"))
+    options = _options(everyone, proper_names).join(right_answers.distinct(), [VARIATION, "suggested_name"], "left")
+    options = materialize(options.fillna({"is_right": 0}))
 
-    spelled = F.col(VARIATION)
-    spellings = materialize(spellings.withColumns({"text": core_name(spelled), "words": plain_words(spelled)}))
-    examples = materialize(examples.select(core_name(spelled).alias("text"), core_name(name).alias("known")).distinct())
-    texts = stack([spellings, examples]).select("text").where("text != ''").distinct()
-    matches = _describe(materialize(near_matches(texts, cores.select("known"))), cores)
+    scored = predict_probability(options.where("is_example"), options, FEATURES, "is_right", "confidence")
+    surest = scored.groupBy(VARIATION).agg(
+        best("suggested_name", by="confidence").alias("suggested_name"), F.max("confidence").alias("confidence")
+    )
+    return spellings.join(surest, VARIATION, "left")
 
-    judged = lookup(matches, examples.select("text").distinct(), ["text"], "left_semi")
-    judged = judged.join(examples.withColumn("is_right", F.lit(1)), ["text", "known"], "left").fillna({"is_right": 0})
-    scored = predict_probability(materialize(judged), matches, FEATURES, "is_right", "confidence")
-    surest = reusable(scored.groupBy("text").agg(F.max(F.struct("confidence", "org_name", "rule")).alias("match")))
 
-    # Several names can share a core, like "Acme Ltd" and "Acme Inc". One with the spelling's very words goes first.
-    word_for_word = names.groupBy("words").agg(most_used.alias("org_name"))
-    suggestions = lookup(spellings, surest, ["text"])
-    suggestions = lookup(suggestions, word_for_word, ["words"])
-    suggested = F.coalesce(F.when(F.col("match.rule") == "same", name), "match.org_name")
-    return suggestions.select(VARIATION, suggested.alias("suggested_name"), "match.confidence")
+def _options(spellings: DataFrame, proper_names: DataFrame) -> DataFrame:
+    """One row per spelling and similar core, with that core's ``suggested_name`` and the ``FEATURES`` of the match."""
 
+    def with_forms(rows: DataFrame, name: str, core_as: str) -> DataFrame:
+        return materialize(rows.withColumns({core_as: core_name(F.col(name)), "words": plain_words(F.col(name))}))
 
-def _describe(matches: DataFrame, cores: DataFrame) -> DataFrame:
+    names = with_forms(proper_names.groupBy("org_name").count(), "org_name", "known").where("known != ''")
+    spellings = with_forms(spellings, VARIATION, "text").where("text != ''")
+    most_used = best("org_name", by="count")
+    cores = names.groupBy("known").agg(most_used.alias("usual_name"), F.log(F.sum("count")).alias("log_uses"))
+    matches = materialize(near_matches(spellings.select("text").distinct(), cores.select("known")))
     rivals = matches.groupBy("text").agg(F.log(F.count("*")).alias("log_rivals"))
+    described = materialize(lookup(matches, cores, ["known"], "inner").join(rivals, "text"))
+
+    # Several names can share a core, like "Acme Ltd" and "Acme Inc". One with the spelling's very words goes first.
+    word_for_word = names.groupBy("words").agg(most_used.alias("same_words"))
+    suggested = F.coalesce(F.when(F.col("rule") == "same", F.col("same_words")), "usual_name")
     lengths = F.length("text"), F.length("known")
-    described = lookup(lookup(matches, rivals, ["text"], "inner"), cores, ["known"], "inner")
-    features = {"log_uses": F.log("uses"), "length_ratio": F.least(*lengths) / F.greatest(*lengths)}
-    return materialize(described.withColumns(features))
+    options = fan_out(lookup(spellings, word_for_word, ["words"]), described, ["text"], "inner")
+    return options.withColumns(
+        {
+            "suggested_name": suggested,
+            "is_verbatim": suggested == F.col(VARIATION),
+            "length_ratio": F.least(*lengths) / F.greatest(*lengths),
+        }
+    )
 
 
 def alias_suggestions(spark: SparkSession, sources: Sources, learn_before: datetime = LEARN_BEFORE) -> DataFrame:

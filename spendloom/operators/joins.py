@@ -2,7 +2,11 @@
 
 A table within the session's broadcast limit is broadcast. Beyond it both sides are shuffled, after counting the rows
 per key. Each key that would overload a task is salted: it is cut into a grid of tiles, and a row is assigned to one
-line of the grid and copied along it, so that every pair of rows meets in exactly one tile.
+line of the grid and copied along it, so that every pair of rows meets in exactly one tile. Other keys are not copied,
+and without any such key the join is a plain one.
+
+Spark's own skew handling is not relied on, because it leaves a join alone when one side comes straight from an
+aggregate, and never splits the right side of a left join.
 """
 
 from collections.abc import Callable, Sequence

@@ -48,14 +48,19 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def is_small(df: DataFrame) -> bool:
-    """Whether Spark's size estimate is within the session's broadcast limit. Runs no job.
+def estimated_bytes(df: DataFrame) -> int:
+    """Spark's estimate of the size of ``df``. Runs no job.
 
-    The estimate starts from file sizes and assumes that filters and aggregates drop no rows and that joins multiply
-    them, so it errs on the large side. Rows made by ``explode`` are the exception: it doesn't count them.
+    It starts from file sizes and assumes that filters and aggregates drop no rows and that joins multiply them, so it
+    errs on the large side. Rows made by ``explode`` are the exception: it doesn't count them.
     """
+    return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
+def is_small(df: DataFrame) -> bool:
+    """Whether the estimated size is within the session's broadcast limit."""
     limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return limit >= 0 and df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+    return limit >= 0 and estimated_bytes(df) <= limit
 
 
 def shuffle_partitions(df: DataFrame) -> int:

@@ -60,9 +60,13 @@ class StreamJob(ABC):
     Spark's checkpoint, kept with each table, repeats a stopped micro-batch with the same rows, and the tables apply a
     batch's label once. Together they make every row count exactly once. ``sources`` supplies the tables that a job
     reads whole.
+
+    ``state_partitions`` may be set before the first start, and the checkpoint fixes it from then on. Each partition
+    is a state store that has to be committed with every batch. The default is the session's shuffle partitions.
     """
 
     feeds: tuple[str, ...]
+    state_partitions: int | None = None
 
     def __init__(self, spark: SparkSession, sources: Sources, target: str | None = None):
         self.spark = spark
@@ -85,7 +89,10 @@ class StreamJob(ABC):
             for name in self.feeds
         }
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        with _session_defaults(self.spark, STREAM_DEFAULTS):
+        settings = {key: value for key, value in STREAM_DEFAULTS.items() if self.spark.conf.get(key, None) is None}
+        if self.state_partitions:
+            settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
+        with _temporarily(self.spark, settings):
             return [
                 flow.rows.writeStream.outputMode(flow.output_mode)
                 .option("checkpointLocation", f"{flow.table.location}/_checkpoint")
@@ -107,13 +114,16 @@ class StreamJob(ABC):
 
 
 @contextmanager
-def _session_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """Fill in unset settings for a moment. A streaming query keeps those that it was started with."""
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, defaults[key])
+def _temporarily(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for a moment. A streaming query keeps those that it was started with."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

@@ -5,11 +5,15 @@ from uuid import uuid4
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spendloom.operators.unions import stack
 from spendloom.session import concurrently
 from spendloom.sources.files import Folder
 from spendloom.sources.readers import read_sources
+from spendloom.sources.workspace import estimated_bytes, shuffle_partitions
 from spendloom.streaming.job import StreamJob
 
+HISTORY_BYTES_PER_PARTITION = 32 * 2**20
+
 
 def replay(job: StreamJob) -> DataFrame:
     """Feed the job's source tables to it unchanged, one year of loads at a time, and return its result.
@@ -19,6 +23,7 @@ def replay(job: StreamJob) -> DataFrame:
     """
     target, inbox, outbox = Folder(job.spark, job.target), f"{job.target}/inbox", f"_outbox/{uuid4().hex}"
     tables = read_sources(job.spark, job.sources, job.feeds)
+    job.state_partitions = job.state_partitions or _partitions_for(stack(tables.values()))
 
     def divide_by_year(feed: str) -> set[int]:
         rows = tables[feed].withColumn("year", F.year("loaded_at"))
@@ -38,3 +43,9 @@ def replay(job: StreamJob) -> DataFrame:
         tables[job.feeds[0]].write.parquet(f"{inbox}/{job.feeds[0]}/empty", mode="ignore")
         job.catch_up(inbox)
     return job.result()
+
+
+def _partitions_for(history: DataFrame) -> int:
+    """Enough partitions for the cores and for the size of the history, up to the session's shuffle partitions."""
+    cores = history.sparkSession.sparkContext.defaultParallelism
+    return min(max(cores, estimated_bytes(history) // HISTORY_BYTES_PER_PARTITION), shuffle_partitions(history))
