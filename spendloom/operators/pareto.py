@@ -54,6 +54,7 @@ def cut(
     higher = Window.partitionBy(*within).orderBy(F.desc("_level")).rowsBetween(Window.unboundedPreceding, -1)
     openings = levels.withColumn("_units", F.sum("_units").over(higher))
 
+    # A level's opening balance is a row without name or weight, which sorts ahead of the level's suppliers.
     in_level = Window.partitionBy(*within, "_level").orderBy(F.desc_nulls_first("weight"), key)
     running = F.sum("_units").over(in_level.rowsBetween(Window.unboundedPreceding, 0))
     ledger = shares.unionByName(openings, allowMissingColumns=True).withColumn("_running", running)

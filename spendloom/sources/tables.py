@@ -3,7 +3,7 @@
 A table is a folder of numbered Parquet folders, one per write::
 
     supplier_totals/00000001-snapshot-load-2021/
-    supplier_totals/00000002-changes-load-2022/
+    supplier_totals/00000002-upsert-load-2022/
 
 A write counts from the moment Spark leaves its ``_SUCCESS`` marker, so a failed or running write is invisible. No
 rename is needed, which makes this as safe on an object store as on HDFS. Nothing is ever overwritten or deleted.
@@ -25,10 +25,11 @@ from spendloom.sources.files import Folder
 from spendloom.sources.workspace import is_small, materialize, scratch_path
 
 SNAPSHOT = "snapshot"
-CHANGES = "changes"
+APPEND = "append"
+UPSERT = "upsert"
 
 _LABEL = r"[\w.-]+"
-_VERSION_NAME = re.compile(rf"(?P<number>\d+)-(?P<kind>{SNAPSHOT}|{CHANGES})(?:-(?P<label>{_LABEL}))?")
+_VERSION_NAME = re.compile(rf"(?P<number>\d+)-(?P<kind>{SNAPSHOT}|{APPEND}|{UPSERT})(?:-(?P<label>{_LABEL}))?")
 
 
 @dataclass(frozen=True)
@@ -62,7 +63,10 @@ class Table:
 
     def read(self) -> DataFrame:
         """The current rows. The frame keeps showing them when the table changes afterwards."""
-        return self._scan(*self._live_versions())
+        live = self._live_versions()
+        if any(version.kind == UPSERT for version in live):
+            raise ValueError(f"{self.location} holds upserts, and has to be read as a KeyedTable")
+        return self._scan(*live)
 
     def replace(self, rows: DataFrame, label: str | None = None) -> None:
         if not self.has(label):
@@ -70,7 +74,7 @@ class Table:
 
     def append(self, rows: DataFrame, label: str | None = None) -> None:
         if not self.has(label):
-            self._write(rows, CHANGES, label)
+            self._write(rows, APPEND, label)
 
     def superseded(self) -> list[str]:
         """Folders whose Parquet files a retention policy may delete. Their markers keep the record of labels."""
@@ -142,8 +146,8 @@ class KeyedTable(Table):
             self.replace(rows, label)
         elif self._snapshot_is_due():
             self.replace(self._newest(_layered([*map(self._scan, self._live_versions()), rows])), label)
-        else:
-            self.append(rows, label)
+        elif not self.has(label):
+            self._write(rows, UPSERT, label)
 
     def accumulate(self, rows: DataFrame, combine: Sequence[Column], label: str) -> None:
         """Fold ``rows`` into the stored row of their key. ``combine`` aggregates rows into one of the same shape."""
@@ -157,7 +161,7 @@ class KeyedTable(Table):
             self.replace(fold(self.read(), rows), label)
         elif not self.has(label):
             changed = materialize(fold(rows))
-            self.append(fold(self.read(keys_of=changed), changed), label)
+            self._write(fold(self.read(keys_of=changed), changed), UPSERT, label)
 
     def _snapshot_is_due(self) -> bool:
         live = self._live_versions()

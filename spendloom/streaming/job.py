@@ -1,5 +1,6 @@
 """What all streaming jobs share: feeds, checkpoints and exactly-once writes."""
 
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
@@ -28,6 +29,8 @@ STREAM_DEFAULTS = {
     "spark.sql.constraintPropagation.enabled": "false",
 }
 
+_settings_lock = threading.Lock()
+
 
 @dataclass(frozen=True)
 class Flow:
@@ -89,17 +92,15 @@ class StreamJob(ABC):
             for name in self.feeds
         }
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        settings = {key: value for key, value in STREAM_DEFAULTS.items() if self.spark.conf.get(key, None) is None}
-        if self.state_partitions:
-            settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
-        with _temporarily(self.spark, settings):
+        flows = self.flows(feeds)
+        with _stream_settings(self.spark, self.state_partitions):
             return [
                 flow.rows.writeStream.outputMode(flow.output_mode)
                 .option("checkpointLocation", f"{flow.table.location}/_checkpoint")
                 .foreachBatch(flow.process)
                 .trigger(**trigger)
                 .start()
-                for flow in self.flows(feeds)
+                for flow in flows
             ]
 
     def catch_up(self, inbox: str, max_files: int | None = None) -> None:
@@ -114,16 +115,20 @@ class StreamJob(ABC):
 
 
 @contextmanager
-def _temporarily(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change session settings for a moment. A streaming query keeps those that it was started with."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+def _stream_settings(spark: SparkSession, partitions: int | None) -> Iterator[None]:
+    """Change the session's settings for a moment. A streaming query keeps those that it was started with."""
+    with _settings_lock:
+        settings = {key: value for key, value in STREAM_DEFAULTS.items() if spark.conf.get(key, None) is None}
+        if partitions:
+            settings["spark.sql.shuffle.partitions"] = str(partitions)
+        before = {key: spark.conf.get(key, None) for key in settings}
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        try:
+            yield
+        finally:
+            for key, value in before.items():
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)

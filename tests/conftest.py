@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 
 from spendloom.session import build_session
 from tests.awkward import awkward_rows
-from tests.support import settings, write_sources
+from tests.support import AS_IF_LARGE, settings, write_sources
 
 
 @pytest.fixture(scope="session")
@@ -32,9 +32,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 @pytest.fixture
 def as_if_large(spark: SparkSession) -> Iterator[None]:
-    """Make small inputs take the paths of large ones: nothing fits a broadcast, and partitions are not merged."""
-    large = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    with settings(spark, large):
+    with settings(spark, AS_IF_LARGE):
         yield
 
 

@@ -17,6 +17,9 @@ from spendloom.sources.schemas import SOURCE_SCHEMAS
 from spendloom.sources.tables import Table
 from spendloom.specifications import specification
 
+# With these settings small inputs take the paths of large ones: nothing fits a broadcast, and no partitions merge.
+AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+
 DEFAULTS = {"loaded_at": "2022-01-01 00:00", **GOOD_FLAGS}
 
 

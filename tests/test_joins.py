@@ -47,6 +47,23 @@ def test_no_task_gets_the_whole_hot_key(spark, as_if_large, join, hot_side):
     assert max(per_task) < 0.15 * sum(per_task)
 
 
+def test_a_salted_join_survives_the_loss_of_shuffle_output(spark, as_if_large):
+    """Half of the map output is forgotten, as when an executor is lost, so the salts of those rows are drawn again."""
+    left, right = skewed(spark, 300, "left").repartition(6), skewed(spark, 60, "right")
+    joined = fan_out(left, right, ["key"])
+    before = rows(joined)
+
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    tracker, executor = environment.mapOutputTracker(), environment.blockManager().shuffleServerId()
+    shuffles = sorted(map(int, tracker.shuffleStatuses().keys().mkString(",").split(",")))[-3:]
+    outputs = {shuffle: tracker.getNumAvailableOutputs(shuffle) for shuffle in shuffles}
+    for shuffle, count in outputs.items():
+        for task in range(0, count, 2):
+            tracker.unregisterMapOutput(shuffle, task, executor)
+        assert tracker.getNumAvailableOutputs(shuffle) < count
+    assert rows(joined) == before == rows(plain_join(left, right, "left", False).drop("other"))
+
+
 def test_aliases_match_exactly_and_take_one_hop(spark):
     pairs = [("ACME", "Acme"), ("Acme", "Apex"), ("BW", "Bolt"), ("BW", "Blue"), ("x", None), (None, "Ghost")]
     aliases = frame(spark, "supplier_aliases", [alias(*pair) for pair in pairs])

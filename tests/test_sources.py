@@ -52,7 +52,7 @@ def test_a_failed_write_leaves_the_previous_table(spark, tmp_path):
 
 def test_files_without_the_success_marker_do_not_count(spark, tmp_path):
     unmarked = spark.range(3).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
-    unmarked.parquet(f"{tmp_path}/00000001-changes-first")
+    unmarked.parquet(f"{tmp_path}/00000001-append-first")
     table = Table(spark, tmp_path)
     with pytest.raises(FileNotFoundError):
         table.read()
@@ -73,6 +73,8 @@ def test_upserts_match_a_dictionary_across_compactions(spark, tmp_path, as_if_la
         table.upsert(frame(spark, "name string, step int", [(name, step) for name in changed]))
         assert sorted(rows(table.read()), key=str) == sorted(expected.items(), key=str)
     assert len(table.superseded()) == 3
+    with pytest.raises(ValueError, match="KeyedTable"):
+        Table(spark, tmp_path).read()
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark):

@@ -1,48 +1,70 @@
-"""Every job that has an SQL statement returns exactly what it states."""
+"""Every job that has an SQL statement returns exactly what it states, with a plan that can scale."""
 
 import inspect
+import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from spendloom.jobs import JOBS
+from spendloom.sources.schemas import SOURCE_SCHEMAS
 from spendloom.specifications import has_specification
 from tests.awkward import awkward_rows
-from tests.support import assert_matches_specification
+from tests.support import AS_IF_LARGE, assert_matches_specification, write_sources
 
 ALL_JOBS = {
     job.__name__: job for jobs in JOBS.values() for job in jobs if "sources" in inspect.signature(job).parameters
 }
 SPECIFIED = [name for name in ALL_JOBS if has_specification(name)]
 CORE = ["spend_facts", "po_facts", "pr_facts", "s2c_facts", "supplier_scorecard"]
-CORE_FIRST = [name if name in CORE else pytest.param(name, marks=pytest.mark.exhaustive) for name in SPECIFIED]
 
-
-def check(spark, folder, name):
-    assert_matches_specification(ALL_JOBS[name](spark, folder), folder, name)
+# For each kind of input: the jobs that it applies to, and those of them that are checked in every run.
+SCENARIOS = {
+    "large": (SPECIFIED, CORE),
+    "warehouse": (SPECIFIED, CORE),
+    "awkward": (SPECIFIED, SPECIFIED),
+    "empty": (ALL_JOBS, []),
+    "nulls": (ALL_JOBS, []),
+}
+CASES = [
+    pytest.param((scenario, name), id=f"{scenario}-{name}", marks=[] if name in always else pytest.mark.exhaustive)
+    for scenario, (names, always) in SCENARIOS.items()
+    for name in names
+]
 
 
-@pytest.mark.parametrize("name", SPECIFIED)
-def test_on_awkward_tables(spark, awkward, name):
-    check(spark, awkward, name)
+@pytest.fixture(scope="module")
+def folders(tmp_path_factory, awkward, warehouse):
+    made_up = {
+        "large": awkward_rows(seed=2),
+        "empty": {},
+        "nulls": {table: [{}, {}] for table in SOURCE_SCHEMAS if table != "supplier_master"},
+    }
+    written = {kind: write_sources(tmp_path_factory.mktemp(kind), tables) for kind, tables in made_up.items()}
+    return written | {"awkward": awkward, "warehouse": warehouse}
 
 
-@pytest.mark.parametrize("name", CORE_FIRST)
-def test_on_warehouse_tables(spark, warehouse, name):
-    check(spark, warehouse, name)
+@pytest.fixture(scope="module")
+def checks(request, spark, folders):
+    """The selected cases, running a few at a time: on inputs this small a job leaves most cores idle."""
 
+    def check(scenario, name):
+        session = spark.newSession()
+        for key, value in AS_IF_LARGE.items() if scenario == "large" else ():
+            session.conf.set(key, value)
+        result = ALL_JOBS[name](session, folders[scenario])
+        assert not re.search("Cartesian|NestedLoop|Python", result._jdf.queryExecution().executedPlan().toString())
+        if name in SPECIFIED:
+            assert_matches_specification(result, folders[scenario], name)
+        else:
+            assert result.toArrow().num_rows <= 2
 
-@pytest.mark.parametrize("name", CORE_FIRST)
-def test_with_the_plans_of_large_tables(spark, sources, as_if_large, name):
-    check(spark, sources(**awkward_rows(seed=2)), name)
+    selected = [item.callspec.params["case"] for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(max_workers=5)
+    yield {case: pool.submit(check, *case) for case in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.exhaustive
-@pytest.mark.parametrize("name", ALL_JOBS)
-@pytest.mark.parametrize("row_count", [0, 2], ids=["no rows", "only nulls"])
-def test_on_tables_without_values(spark, sources, name, row_count):
-    tables = {table: [{}] * row_count for table in awkward_rows(seed=1) if table != "supplier_master"}
-    folder = sources(**tables)
-    if name in SPECIFIED:
-        check(spark, folder, name)
-    else:
-        assert ALL_JOBS[name](spark, folder).toArrow().num_rows <= row_count
+@pytest.mark.parametrize("case", CASES)
+def test_job_matches_its_statement(checks, case):
+    checks[case].result()
