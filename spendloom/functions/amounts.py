@@ -49,6 +49,8 @@ def share_units(part: Column, whole: Column, digits: int) -> Column:
     12.5% is 125000 units at four digits and 12 at none. The result is exact: it is derived from a remainder,
     because a quotient would be rounded once by the division and again to ``digits``. A zero ``whole`` gives null.
     """
+    # Scaled like this, one unit measures twice the whole. Add half a unit and step down to an even number of units;
+    # the odd number above it wins only if more than a full unit was stepped down.
     half_unit = F.abs(whole.cast("decimal(38,6)"))
     raised = part.cast("decimal(38,6)") * F.signum(whole).cast("int") * (2 * 10 ** (digits + 2)) + half_unit
     above_even = F.pmod(raised, half_unit * 4)

@@ -37,16 +37,8 @@ def recommend(lines: DataFrame, size: int) -> DataFrame:
     used = purchases.select("client_id", "supplier_name").distinct()
     in_markets = suppliers.withColumn("market", F.explode(F.array("trade", F.lit(ANY_TRADE))))
     ranked = with_running_sums(in_markets, ["market"], [F.desc("buyers"), "supplier_name"], {"rank": F.lit(1)})
-    habits = materialize(lookup(used, in_markets, ["supplier_name"], "inner").groupBy("client_id", "market").count())
-    market_sizes = habits.groupBy("market").agg(F.sum("count").alias("purchases"))
-    all_purchases = suppliers.agg(F.sum("buyers")).scalar()
-    client_sizes = habits.where(F.col("market") == ANY_TRADE).select("client_id", F.col("count").alias("client_size"))
-
-    own_taste = F.when(F.col("market") != ANY_TRADE, F.col("count") / F.col("purchases")).otherwise(0)
-    per_buyer = (own_taste + PRIOR_SUPPLIERS / all_purchases) / (F.col("client_size") + PRIOR_SUPPLIERS)
-    tastes = lookup(lookup(habits, market_sizes, ["market"], "inner"), client_sizes, ["client_id"], "inner")
-    tastes = materialize(tastes.select("client_id", "market", per_buyer.alias("per_buyer"), "count"))
-    wanted_ranks = materialize(repeat_rows(tastes, F.col("count") + size, "rank"))
+    tastes = materialize(_tastes(lookup(used, in_markets, ["supplier_name"], "inner")))
+    wanted_ranks = materialize(repeat_rows(tastes, F.col("used") + size, "rank"))
 
     candidates = (
         lookup(wanted_ranks, materialize(ranked), ["market", "rank"], "inner")
@@ -58,6 +50,20 @@ def recommend(lines: DataFrame, size: int) -> DataFrame:
     return chosen.select("client_id", "position", "supplier_name", "score")
 
 
+def _tastes(used_in_markets: DataFrame) -> DataFrame:
+    """Per client and market: the suppliers ``used``, and the score ``per_buyer`` of a supplier in that market."""
+    habits = materialize(used_in_markets.groupBy("client_id", "market").agg(F.count("*").alias("used")))
+    overall = habits.where(F.col("market") == ANY_TRADE)
+    market_sizes = habits.groupBy("market").agg(F.sum("used").alias("market_size"))
+    client_sizes = overall.select("client_id", F.col("used").alias("client_size"))
+
+    own_taste = F.when(F.col("market") != ANY_TRADE, F.col("used") / F.col("market_size")).otherwise(0)
+    common_taste = PRIOR_SUPPLIERS / overall.agg(F.sum("used")).scalar()
+    per_buyer = (own_taste + common_taste) / (F.col("client_size") + PRIOR_SUPPLIERS)
+    sized = lookup(habits, market_sizes, ["market"], "inner").join(client_sizes, "client_id")
+    return sized.select("client_id", "market", "used", per_buyer.alias("per_buyer"))
+
+
 def _main_trades(purchases: DataFrame) -> DataFrame:
     """Each supplier's number of ``buyers``, and its ``trade``: the subcategory with most of its lines."""
     lines = purchases.groupBy("supplier_name", "subcategory").agg(F.sum("count").alias("lines"))

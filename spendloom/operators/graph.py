@@ -71,6 +71,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         if links.isEmpty():
             break
 
+    # Hand the final labels back through the passes, from the smallest graph to the original one.
     labels = merges[-1]
     for earlier, later in zip(merges[-2::-1], merges[::-1]):
         relabel = prepare_lookup(earlier, later, ["component"])

@@ -23,12 +23,13 @@ def repeated_meetings(members: DataFrame, member: str, group: str, flag: str) ->
     Of two shared groups, the smaller is the largest of neither member, so every such pair is found. The only meeting
     that is missed then would be in the smaller of the two groups set aside, and is looked up.
     """
+    members = members.select(group, member, flag)
     _, others = _set_aside_largest(members, members, member, group)
 
-    def side(rows: DataFrame, name: str, *carried: str) -> DataFrame:
-        return rows.select(group, F.col(member).alias(name), *(F.col(c).alias(f"{name}{c}") for c in (flag, *carried)))
+    def as_side(rows: DataFrame, side: str) -> DataFrame:
+        return rows.withColumnsRenamed({member: side, flag: f"flag_{side}", "_largest": f"largest_{side}"})
 
-    flag_a, flag_b = F.col(f"a{flag}"), F.col(f"b{flag}")
+    flag_a, flag_b = F.col("flag_a"), F.col("flag_b")
     outcomes = {
         "meetings": flag_a.isNotNull() & flag_b.isNotNull(),
         "only_a": flag_a & ~flag_b,
@@ -36,13 +37,13 @@ def repeated_meetings(members: DataFrame, member: str, group: str, flag: str) ->
         "both": flag_a & flag_b,
     }
     pairs = reusable(
-        fan_out(side(others, "a", "_largest"), side(others, "b", "_largest"), [group], "inner")
+        fan_out(as_side(others, "a"), as_side(others, "b"), [group], "inner")
         .where(F.col("a") < F.col("b"))
-        .groupBy("a", "b", F.least("a_largest", "b_largest")[group].alias(group))
+        .groupBy("a", "b", F.least("largest_a", "largest_b")[group].alias(group))
         .agg(*(F.count_if(outcome).alias(name) for name, outcome in outcomes.items()))
     )
-    for name in ("a", "b"):
-        pairs = lookup(pairs, side(members, name), [group, name])
+    for side in ("a", "b"):
+        pairs = lookup(pairs, as_side(members, side), [group, side])
     totals = [(F.col(name) + F.when(outcome, 1).otherwise(0)).alias(name) for name, outcome in outcomes.items()]
     return pairs.select("a", "b", *totals).where(F.col("meetings") >= 2)
 

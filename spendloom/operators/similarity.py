@@ -29,32 +29,40 @@ def similar_texts(texts: DataFrame, threshold: float, crowded_bucket: int = CROW
     """
     least = Fraction(str(threshold))
     sets = _gram_sets(texts)
-    entries = _bucket_entries(sets, least, crowded_bucket)
+    pairs = reusable(_candidate_pairs(_bucket_entries(sets, least, crowded_bucket), least))
+    for side in ("a", "b"):
+        grams = sets.select(F.col("text").alias(f"text_{side}"), F.col("grams").alias(f"grams_{side}"))
+        pairs = lookup(pairs, grams, [f"text_{side}"], "inner")
+    shared = F.size(F.array_intersect("grams_a", "grams_b"))
+    similarity = (shared / _grams_in_either(shared)).alias("similarity")
+    return pairs.where(_is_enough(shared, least)).select("text_a", "text_b", similarity)
 
-    def side(rows: DataFrame, suffix: str) -> DataFrame:
-        return rows.select("signature", *(F.col(column).alias(f"{column}_{suffix}") for column in _ENTRY))
 
-    size_a, size_b = F.col("size_a"), F.col("size_b")
+def _grams_in_either(shared: Column) -> Column:
+    return F.col("size_a") + F.col("size_b") - shared
+
+
+def _is_enough(shared: Column, least: Fraction) -> Column:
+    """Whether so many shared grams make a pair similar. No division is involved, so the boundary is exact."""
+    return shared * least.denominator >= _grams_in_either(shared) * least.numerator
+
+
+def _candidate_pairs(entries: DataFrame, least: Fraction) -> DataFrame:
+    """The pairs in a common bucket that two upper bounds on their shared grams don't rule out. The smaller is ``a``."""
 
-    def is_enough(shared: Column) -> Column:
-        return shared * least.denominator >= (size_a + size_b - shared) * least.numerator
+    def as_side(rows: DataFrame, side: str) -> DataFrame:
+        return rows.select("signature", *(F.col(column).alias(f"{column}_{side}") for column in _ENTRY))
 
+    size_a, size_b = F.col("size_a"), F.col("size_b")
     differing = sum(F.bit_count(F.col(f"{bits}_a").bitwiseXOR(F.col(f"{bits}_b"))) for bits in _FINGERPRINTS)
-    candidates = (
-        fan_out(side(entries, "b"), side(entries.where(_can_be_the_smaller(least)), "a"), ["signature"], "inner")
-        .where(is_enough((size_a + size_b - differing) / 2))
-        .where(is_enough(F.least(size_a - F.col("skipped_a"), size_b - F.col("skipped_b"))))
+    return (
+        fan_out(as_side(entries, "b"), as_side(entries.where(_can_be_the_smaller(least)), "a"), ["signature"], "inner")
+        .where(_is_enough((size_a + size_b - differing) / 2, least))
+        .where(_is_enough(F.least(size_a - F.col("skipped_a"), size_b - F.col("skipped_b")), least))
         .where((size_a < size_b) | ((size_a == size_b) & (F.col("text_a") < F.col("text_b"))))
         .select("text_a", "text_b", "size_a", "size_b")
         .distinct()
     )
-    pairs = reusable(candidates)
-    for suffix in ("a", "b"):
-        grams = sets.select(F.col("text").alias(f"text_{suffix}"), F.col("grams").alias(f"grams_{suffix}"))
-        pairs = lookup(pairs, grams, [f"text_{suffix}"], "inner")
-    shared = F.size(F.array_intersect("grams_a", "grams_b"))
-    similarity = (shared / (size_a + size_b - shared)).alias("similarity")
-    return pairs.where(is_enough(shared)).select("text_a", "text_b", similarity)
 
 
 def _gram_sets(texts: DataFrame) -> DataFrame:
@@ -112,24 +120,8 @@ def near_matches(texts: DataFrame, known: DataFrame) -> DataFrame:
     form only if they differ in a single character, or one of them is that form, so no bucket grows with the data.
     """
     text, other = F.col("text"), F.col("known")
-
-    def with_gaps(value: Column) -> Column:
-        return F.transform(F.sequence(F.lit(1), F.length(value) + 1), lambda at: F.overlay(value, F.lit(""), at, 1))
-
-    def broken_off(value: Column, between_words: bool) -> Column:
-        ends = F.sequence(F.length(F.substring_index(value, " ", 1)), F.length(value))
-        if between_words:
-            ends = F.filter(ends, lambda end: F.substring(value, end + 1, 1) == " ")
-        return F.transform(ends, lambda end: F.left(value, end))
-
-    def keys(*forms: Column) -> Column:
-        def hashed(kind: int) -> Column:
-            return F.transform(forms[kind], lambda form: F.xxhash64(F.lit(kind), form))
-
-        return F.explode(F.array_distinct(F.concat(*map(hashed, range(len(forms)))))).alias("key")
-
-    probes = _spread(texts).select(keys(with_gaps(text), F.array(text), broken_off(text, True)), "text")
-    index = _spread(known).select(keys(with_gaps(other), broken_off(other, False), F.array(other)), "known")
+    probes = _expand(texts, _gap_keys(text), _whole_key(text, "short"), _beginning_keys(text, "long", whole_words=True))
+    index = _expand(known, _gap_keys(other), _whole_key(other, "long"), _beginning_keys(other, "short"))
     rule = (
         F.when(text == other, "same")
         .when(other.startswith(text), "short")
@@ -141,6 +133,28 @@ def near_matches(texts: DataFrame, known: DataFrame) -> DataFrame:
     return pairs.withColumn("rule", rule).where(F.col("rule").isNotNull())
 
 
+def _expand(texts: DataFrame, *keys: Column) -> DataFrame:
+    return _spread(texts).withColumn("key", F.explode(F.array_distinct(F.concat(*keys))))
+
+
+def _whole_key(text: Column, rule: str) -> Column:
+    return F.array(F.xxhash64(F.lit(rule), text))
+
+
+def _gap_keys(text: Column) -> Column:
+    """A key for the text itself and for the text without each of its characters."""
+    positions = F.sequence(F.lit(1), F.length(text) + 1)
+    return F.transform(positions, lambda position: F.xxhash64(F.overlay(text, F.lit(""), position, 1)))
+
+
+def _beginning_keys(text: Column, rule: str, whole_words: bool = False) -> Column:
+    """A key for the text broken off at each place after its first word, or only where a further word starts."""
+    ends = F.sequence(F.length(F.substring_index(text, " ", 1)), F.length(text))
+    if whole_words:
+        ends = F.filter(ends, lambda end: F.substring(text, end + 1, 1) == " ")
+    return F.transform(ends, lambda end: F.xxhash64(F.lit(rule), F.left(text, end)))
+
+
 def _spread(texts: DataFrame) -> DataFrame:
     """Distinct texts dealt out to all tasks. They are few bytes, but each is about to become many rows."""
     return texts.repartition(shuffle_partitions(texts), *texts.columns)

@@ -18,6 +18,7 @@ from spendloom.plans.staging.facts import derive_all_facts
 from spendloom.sources.readers import Sources, conform, read_source, read_sources
 from spendloom.sources.tables import publish
 
+# The published columns, in the order and spelling that readers of the scorecard rely on. Counts are doubles too.
 SCHEMA = """
     supplier_name_normalized string, practice string, category string, subcategory string,
     region string, country string, is_normalized boolean,

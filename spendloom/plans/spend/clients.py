@@ -29,8 +29,8 @@ def supplier_churn(spark: SparkSession, sources: Sources) -> DataFrame:
     )
     arrival = F.when(F.col("previous").isNull(), "new").when(F.col("previous") == year - 1, "retained")
     departure = F.when(~F.col("next").eqNullSafe(year + 1), "lost")
-    by_year = F.create_map(year, arrival.otherwise("returning"), year + 1, departure)
-    events = active_years.select("client_id", F.explode(by_year).alias("invoice_year", "event"))
+    this_year_and_next = F.stack(F.lit(2), year, arrival.otherwise("returning"), year + 1, departure)
+    events = active_years.select("client_id", this_year_and_next.alias("invoice_year", "event"))
 
     event = F.col("event")
     kinds = [F.count_if(event == kind).alias(f"{kind}_suppliers") for kind in ("new", "retained", "returning", "lost")]

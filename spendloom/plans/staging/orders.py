@@ -9,6 +9,8 @@ from spendloom.sources.readers import Sources, conform, read_sources
 from spendloom.sources.tables import publish
 
 SOURCES = ("po_lines", "supplier_aliases", "fx_rates")
+
+# The published columns of the staged table.
 SCHEMA = """
     clientid bigint, po_number string, supplier_name_original string, supplier_name_normalized string,
     region string, country string, po_created_date timestamp_ntz, line_currency string,

@@ -9,6 +9,8 @@ from spendloom.sources.readers import Sources, conform, read_sources
 from spendloom.sources.tables import publish
 
 SOURCES = ("pr_header", "pr_detail", "supplier_aliases")
+
+# The published columns of the staged table.
 SCHEMA = """
     clientid string, pr_number string, supplier_name_original string, supplier_name_normalized string,
     region string, country string, value_pr_usd double, pr_completion_date timestamp_ntz,

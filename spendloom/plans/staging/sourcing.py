@@ -10,6 +10,8 @@ from spendloom.sources.readers import Sources, conform, read_sources
 from spendloom.sources.tables import publish
 
 SOURCES = ("s2c_detail", "s2c_summary", "s2c_contact", "supplier_aliases")
+
+# The published columns of the staged table.
 SCHEMA = """
     projectid string, clientid string, project_status string, project_type string, region string, country string,
     practice string, category string, sub_category string,

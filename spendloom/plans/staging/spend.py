@@ -8,6 +8,8 @@ from spendloom.sources.readers import Sources, conform, read_sources
 from spendloom.sources.tables import publish
 
 SOURCES = ("spend_raw",)
+
+# The published columns of the staged table.
 SCHEMA = """
     client_id string, supplier_name_normalized string, spend double, region string, country string,
     practice string, category string, subcategory string, spend_percentage double"""

@@ -10,14 +10,14 @@ from spendloom.functions.dimensions import TAXONOMY
 from spendloom.plans.inputs import GOOD_FLAGS
 
 NAMES = [
-    *("Acme", "ACME", "acme ltd", "Acme Ltd.", "Bolt Works", "Bolt  Works", "Bolt Worsk", "Cog Supply"),
-    *("Dyna", "Echo", "Flux", "Gale", "Halo", "Iris", "Jade", "Kiln", "Loom Fibre Holdings", "Loom Fibre Holding"),
-    *("", " ", "UNKNOWN", "Dummy co", "Contest Suppliers", "12345", "3M", "Zoë", "Ｚulu", "\U0001d419eta", 'A, "B"'),
+    "Acme", "ACME", "acme ltd", "Acme Ltd.", "Bolt Works", "Bolt  Works", "Bolt Worsk", "Cog Supply",
+    "Dyna", "Echo", "Flux", "Gale", "Halo", "Iris", "Jade", "Kiln", "Loom Fibre Holdings", "Loom Fibre Holding",
+    "", " ", "UNKNOWN", "Dummy co", "Contest Suppliers", "12345", "3M", "Zoë", "Ｚulu", "\U0001d419eta", 'A, "B"',
 ]
 DIMENSION = ["North", "North", "North", "South", "South", "", " ", "UNAVAILABLE", "ALL", None]
 AMOUNTS = [
-    *("100", "100", "100.00", "250.5", " 40 ", "1.25E+03", "9000", "-100", "0", "0.0000005"),
-    *("n/a", "", "12d", None),
+    "100", "100", "100.00", "250.5", " 40 ", "1.25E+03", "9000", "-100", "0", "0.0000005",
+    "n/a", "", "12d", None,
 ]
 CURRENCIES = ["USD", "EUR", "EUR", "EUR", "GBP", "CHF", "usd", "", None]
 STATUSES = [0, 0, 0, 1, 1, 1, 2, -1, None]

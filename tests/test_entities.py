@@ -10,8 +10,8 @@ from spendloom.sources.tables import Table
 from tests.support import alias, frame, rows
 
 TYPED = [
-    *("BOLT WORKS LTD", "Blot Works", "Bolt Wor.", "Bolt Works North"),
-    *("Cog Sup.", "Depot 12", "Depot 13", "N/A", "", None),
+    "BOLT WORKS LTD", "Blot Works", "Bolt Wor.", "Bolt Works North",
+    "Cog Sup.", "Depot 12", "Depot 13", "N/A", "", None,
 ]
 PAYEES = [("Flux Tools", "V1"), ("Flux Tools", "V1"), ("Flux Toosl", "V1"), ("Gale Tools", "V1"), ("Dummy Payee", "V1")]
 LISTED = [("1", "Halo Audit"), ("1", "Halo Audit"), ("2", "Halo Audit Partners"), ("2", "Gale Tools")]

@@ -67,7 +67,7 @@ def test_only_null_and_empty_dimensions_are_filled(spark):
 
 def test_the_first_reason_to_reject_a_name_wins(spark):
     expected = {
-        **dict.fromkeys(["Acme", "", " ", "Acme Works", "Acme\tWorks", None]),
+        **dict.fromkeys(["Acme", "", " ", "Acme\u00a0Works", "Acme\tWorks", None]),
         **dict.fromkeys(["DUMMY co.", "Contest Suppliers"], "blocklist"),
         "12345": "numeric",
         **dict.fromkeys(["3M", "Acme Inc.", "Zoë", "123\n", "١٢٣"], "characters"),

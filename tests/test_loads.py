@@ -12,7 +12,9 @@ from spendloom.sources.readers import read_source
 from spendloom.sources.tables import Table
 from tests.support import assert_matches_specification, at, frame, invoice, rows, stopped_at
 
-TRICKY_TEXTS = [None, "", " ", '"', '""', "\\", '\\"', "a,b", "\n", "a\r\nb", "\r", "#", "null", "\\N", "﻿", "\0", "\t"]
+TRICKY_TEXTS = [
+    None, "", " ", '"', '""', "\\", '\\"', "a,b", "\n", "a\r\nb", "\r", "#", "null", "\\N", "\ufeff", "\0", "\t",
+]
 
 HEADER_FILE = """clientid,pr_number,supplier_name_original,supplier_id,region,country,value_pr_usd,pr_completion_date
 007,R1,"A, ""B"" ",V1,"",,NaN,2022-03-13 02:30:00.000001

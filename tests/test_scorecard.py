@@ -13,8 +13,8 @@ from spendloom.sources.tables import Table
 from tests.support import alias, assert_matches_specification, frame, invoice, rows, stopped_at
 
 PROJECT_COLUMNS = (
-    *("projectid", "clientid", "incumbent_status", "award_status", "rfp_invite_status"),
-    *("total_spend_project_usd", "addressable_spend_usd", "project_savings_usd"),
+    "projectid", "clientid", "incumbent_status", "award_status", "rfp_invite_status",
+    "total_spend_project_usd", "addressable_spend_usd", "project_savings_usd",
 )
 PROJECTS = [
     ("1", "a", 1, 1, 1, 200, 100, 10),
