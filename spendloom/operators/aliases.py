@@ -3,11 +3,14 @@
 Matching is exact, in case and white space too, and takes one hop. A name without an alias passes through.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendloom.functions.nulls import all_present
 from spendloom.operators.joins import fan_out, lookup
+from spendloom.sources.workspace import is_small, reusable
 
 
 def usable_aliases(aliases: DataFrame) -> DataFrame:
@@ -38,6 +41,20 @@ def normalize_names_once(rows: DataFrame, aliases: DataFrame, name: str, out: st
     return named.withColumn(out or name, F.coalesce("org_name", name)).drop("org_name")
 
 
+def combine_spellings(
+    rows: DataFrame, aliases: DataFrame, name: str, within: Sequence[str], combine: Sequence[Column]
+) -> DataFrame:
+    """Aggregate ``rows`` per proper name and ``within`` columns, as after :func:`normalize_names_once`.
+
+    ``combine`` aggregates rows into one of the same shape. It is applied per spelling first, so only the spellings'
+    totals are shuffled to meet the aliases.
+    """
+    spellings = rows.groupBy(*within, name).agg(*combine)
+    if not is_small(aliases):
+        spellings = reusable(spellings)
+    return normalize_names_once(spellings, aliases, name).groupBy(*within, name).agg(*combine)
+
+
 def flag_proper_names(rows: DataFrame, aliases: DataFrame, name: str, flag: str = "is_normalized") -> DataFrame:
     """Add ``flag``: whether ``name`` is the proper name of some alias, be it rewritten or typed that way."""
     proper = usable_aliases(aliases).select(F.col("org_name").alias(name), F.lit(True).alias(flag)).distinct()

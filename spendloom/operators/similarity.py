@@ -157,4 +157,4 @@ def _beginning_keys(text: Column, rule: str, whole_words: bool = False) -> Colum
 
 def _spread(texts: DataFrame) -> DataFrame:
     """Distinct texts dealt out to all tasks. They are few bytes, but each is about to become many rows."""
-    return texts.repartition(shuffle_partitions(texts), *texts.columns)
+    return texts.repartition(shuffle_partitions(texts), F.xxhash64(*texts.columns))

@@ -7,11 +7,10 @@ from spendloom.columns import TYPED_NAME
 from spendloom.functions.amounts import exact, money, total
 from spendloom.functions.dates import UNDATED, month_number, month_start
 from spendloom.functions.nulls import all_present
-from spendloom.operators.aliases import normalize_names_once
+from spendloom.operators.aliases import combine_spellings
 from spendloom.plans.inputs import read_converted_orders
 from spendloom.sources.readers import Sources, read_source
 from spendloom.sources.tables import publish
-from spendloom.sources.workspace import reusable
 
 # A sketch has at most 2 ** 14 registers, 16 KB, and a standard error of 0.8%. Small sets take a few bytes.
 SKETCH_BITS = 14
@@ -19,17 +18,14 @@ SKETCH_BITS = 14
 
 def po_monthly_trend(spark: SparkSession, sources: Sources) -> DataFrame:
     """Each supplier's monthly order value in USD, with the trailing twelve months and the same month a year earlier."""
-    spellings = reusable(
+    lines = (
         read_converted_orders(spark, sources)
         .where(all_present(TYPED_NAME, "po_created_date"))
-        .groupBy(F.col(TYPED_NAME).alias("supplier_name"), month_number("po_created_date").alias("month"))
-        .agg(F.count("*").alias("lines"), F.sum("value_usd").alias("value"))
-    )
-    months = (
-        normalize_names_once(spellings, read_source(spark, sources, "supplier_aliases"), "supplier_name")
-        .groupBy("supplier_name", "month")
-        .agg(F.sum("lines").alias("line_count"), total("value").alias("value"))
+        .withColumnsRenamed({TYPED_NAME: "supplier_name", "value_usd": "value"})
+        .withColumns({"month": month_number("po_created_date"), "line_count": F.lit(1)})
     )
+    sums = [total(name).alias(name) for name in ("line_count", "value")]
+    months = combine_spellings(lines, read_source(spark, sources, "supplier_aliases"), "supplier_name", ["month"], sums)
     timeline = Window.partitionBy("supplier_name").orderBy("month")
     return months.select(
         "supplier_name",

@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from spendloom.functions.amounts import money, total
 from spendloom.functions.nulls import all_present
-from spendloom.operators.aliases import normalize_names_once
+from spendloom.operators.aliases import combine_spellings
 from spendloom.operators.joins import fan_out
 from spendloom.operators.unions import stack
 from spendloom.plans.inputs import read_checked_lines
 from spendloom.sources.readers import Sources, read_source
-from spendloom.sources.workspace import materialize, reusable
+from spendloom.sources.workspace import materialize
 
 
 def supplier_churn(spark: SparkSession, sources: Sources) -> DataFrame:
@@ -59,14 +59,12 @@ def off_contract_spend(spark: SparkSession, sources: Sources) -> DataFrame:
     )
     awards = fan_out(winners, projects, ["projectid"], "inner").select(*market, "supplier_name")
     lines = read_checked_lines(spark, sources).select(*market, "supplier_name", "amount")
-    both = stack([reusable(awards).withColumn("awarded", F.lit(True)), lines.withColumn("awarded", F.lit(False))])
+    both = stack([awards.withColumn("awarded", F.lit(True)), lines.selectExpr("*", "false AS awarded", "1 AS lines")])
 
     awarded = F.col("awarded")
-    suppliers = (
-        normalize_names_once(both, read_source(spark, sources, "supplier_aliases"), "supplier_name")
-        .groupBy(*market, "supplier_name")
-        .agg(F.bool_or(awarded).alias("awarded"), F.count_if(~awarded).alias("lines"), F.sum("amount").alias("amount"))
-    )
+    combine = [F.bool_or(awarded).alias("awarded"), F.sum("lines").alias("lines"), F.sum("amount").alias("amount")]
+    aliases = read_source(spark, sources, "supplier_aliases")
+    suppliers = combine_spellings(both, aliases, "supplier_name", market, combine)
     markets = suppliers.groupBy(*market).agg(
         F.count_if(awarded).alias("awarded_suppliers"),
         money("amount", awarded).alias("on_contract_spend"),
@@ -92,12 +90,10 @@ def po_coverage(spark: SparkSession, sources: Sources) -> DataFrame:
     both = stack([invoices.withColumn("invoiced", F.lit(True)), orders.withColumn("ordered", F.lit(True))])
     aliases = read_source(spark, sources, "supplier_aliases")
     this_and_last_year = Window.partitionBy(*relation).orderBy("year").rangeBetween(-1, 0)
-    years = (
-        normalize_names_once(both.where(all_present(*relation, "year")), aliases, "supplier_name")
-        .groupBy(*relation, "year")
-        .agg(F.sum("amount").alias("amount"), *(F.bool_or(flag).alias(flag) for flag in ("invoiced", "ordered")))
-        .withColumn("uncovered", F.count("ordered").over(this_and_last_year) == 0)
-    )
+    combine = [F.sum("amount").alias("amount"), *(F.bool_or(flag).alias(flag) for flag in ("invoiced", "ordered"))]
+    dated = both.where(all_present(*relation, "year"))
+    years = combine_spellings(dated, aliases, "supplier_name", ["client_id", "year"], combine)
+    years = years.withColumn("uncovered", F.count("ordered").over(this_and_last_year) == 0)
     uncovered = F.col("uncovered")
     return (
         years.where("invoiced")

@@ -77,8 +77,8 @@ def awkward_rows(seed: int) -> dict[str, list[dict]]:
             po_number=["P1", "P1", "P2", "P3", "", None],
             line_number=[1, 2, 3, None],
             supplier_name_original=supplier,
-            region=["North", "North", "", None],
-            country=DIMENSION,
+            region=["North", "North", "North", "", None],
+            country=["North", "North", "North", "North", " ", "", None],
             po_created_date=moment,
             line_currency=CURRENCIES,
             value_po=["100", "100", "100", "12.34", "0", "-100", None],

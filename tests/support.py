@@ -86,18 +86,19 @@ def in_order(tuples: Iterable[tuple]) -> list[tuple]:
     return sorted(tuples, key=key)
 
 
-def assert_matches_sql(result: DataFrame, folder: str, sql: str) -> None:
+def assert_matches_sql(result: DataFrame, folder: str, sql: str, may_be_empty: bool = False) -> None:
     """Same columns, types and rows; doubles may differ by rounding errors."""
     actual, expected = result.toArrow(), query(folder, sql)
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
     assert actual.num_rows == expected.num_rows
+    assert expected.num_rows or may_be_empty, "the input gives the job nothing to do"
     doubles_last = sorted(actual.column_names, key=lambda name: pa.types.is_floating(actual[name].type))
     for got, wanted in zip(rows(actual, *doubles_last), rows(expected, *doubles_last)):
         assert all(map(_same, got, wanted)), f"{doubles_last}: {got} is not {wanted}"
 
 
-def assert_matches_specification(result: DataFrame, folder: str, name: str) -> None:
-    assert_matches_sql(result, folder, specification(name))
+def assert_matches_specification(result: DataFrame, folder: str, name: str, may_be_empty: bool = False) -> None:
+    assert_matches_sql(result, folder, specification(name), may_be_empty)
 
 
 def _same(got: object, wanted: object) -> bool:

@@ -55,7 +55,7 @@ def checks(request, spark, folders):
         result = ALL_JOBS[name](session, folders[scenario])
         assert not re.search("Cartesian|NestedLoop|Python", result._jdf.queryExecution().executedPlan().toString())
         if name in SPECIFIED:
-            assert_matches_specification(result, folders[scenario], name)
+            assert_matches_specification(result, folders[scenario], name, may_be_empty=scenario in ("empty", "nulls"))
         else:
             assert result.toArrow().num_rows <= 2
 
