@@ -1,8 +1,6 @@
 """Iterative graph algorithms. Each iteration is written to the shared folder, so a lost executor costs one step."""
 
-from itertools import count
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendloom.operators.joins import lookup, prepare_lookup
@@ -54,44 +52,41 @@ def follow_chains(successors: DataFrame) -> DataFrame:
 def connected_components(links: DataFrame) -> DataFrame:
     """Label each ``node`` of the links between ``source`` and ``target`` with a ``component``: one of its members.
 
-    Each pass merges every node into itself or a neighbour, chosen by a hash, and rewrites the links. That about halves
-    the graph whatever its shape (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020). The
-    first pass merges sources into their targets, which disposes at once of the many spellings of one name.
+    Each pass merges every node into itself or a neighbour and rewrites the links, which about halves the graph
+    (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020). Every link nominates one of its
+    ends, and a node follows the strongest nomination among its links. The end with more links in the last pass is the
+    stronger, and a hash settles ties, so a hub takes in all its neighbours at once. At first, links nominate targets.
     """
-    links = reusable(links.select("source", "target"))
-    merges = []
-    for attempt in count():
-        merge = reusable(_merge_at_random(links, attempt) if attempt else _merge_into_targets(links))
-        merges.append(merge)
-        for end in ("source", "target"):
-            links = lookup(links, merge.toDF(end, f"new_{end}"), [end], "inner")
-        ends = ("new_source", "new_target")
-        links = links.select(F.greatest(*ends).alias("source"), F.least(*ends).alias("target"))
-        links = materialize(links.where(F.col("source") != F.col("target")).distinct())
-        if links.isEmpty():
-            break
-
-    # Hand the final labels back through the passes, from the smallest graph to the original one.
-    labels = merges[-1]
-    for earlier, later in zip(merges[-2::-1], merges[::-1]):
-        relabel = prepare_lookup(earlier, later, ["component"])
-        labels = relabel(labels.toDF("component", "label"))
-        labels = labels.select("node", F.coalesce("label", "component").alias("component"))
-    return labels
 
+    def nomination(end: str, strength: Column, seed: int) -> Column:
+        return F.struct(strength.alias("strength"), F.xxhash64(F.lit(seed), end).alias("lot"), F.col(end).alias("node"))
 
-def _merge_into_targets(links: DataFrame) -> DataFrame:
-    options = links.select(F.explode(F.array("source", "target")).alias("node"), "target")
-    other_first = F.struct(F.col("target") == F.col("node"), "target")
-    return options.groupBy("node").agg(F.min(other_first)["target"].alias("component"))
+    links = reusable(links.select("source", "target")).withColumn("nominee", nomination("target", F.lit(0), 0))
+    merges = []
+    while True:
+        ends = links.select(F.explode(F.array("source", "target")).alias("node"), "nominee")
+        strongest = F.max("nominee")["node"].alias("component")
+        merge = reusable(ends.groupBy("node").agg(strongest, F.count("*").alias("links")))
+        merges.append(merge.select("node", "component"))
+        for end, new_end in (("source", "a"), ("target", "b")):
+            links = lookup(links, merge.toDF(end, new_end, f"{new_end}_links"), [end], "inner")
+        nominee = F.greatest(*(nomination(end, F.floor(F.log2(f"{end}_links")), len(merges)) for end in ("a", "b")))
+        links = materialize(
+            links.where(F.col("a") != F.col("b"))
+            .groupBy(F.least("a", "b").alias("source"), F.greatest("a", "b").alias("target"))
+            .agg(F.max(nominee).alias("nominee"))
+        )
+        if links.isEmpty():
+            return _hand_labels_back(merges)
 
 
-def _merge_at_random(links: DataFrame, seed: int) -> DataFrame:
-    lots = [
-        F.struct(F.xxhash64(F.lit(seed), end).alias("lot"), F.col(end).alias("end")) for end in ("source", "target")
-    ]
-    options = links.select(F.explode(F.array("source", "target")).alias("node"), F.least(*lots).alias("best"))
-    return options.groupBy("node").agg(F.min("best")["end"].alias("component"))
+def _hand_labels_back(merges: list[DataFrame]) -> DataFrame:
+    """Compose the merges of all passes, from the last and smallest graph back to the original one."""
+    labels = later = merges[-1]
+    for earlier in reversed(merges[:-1]):
+        relabelled = prepare_lookup(earlier, later, ["component"])(labels.toDF("component", "label"))
+        labels, later = relabelled.select("node", F.coalesce("label", "component").alias("component")), earlier
+    return labels
 
 
 def page_rank(
