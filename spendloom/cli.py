@@ -12,7 +12,7 @@ from spendloom.jobs import JOBS
 from spendloom.session import build_session
 from spendloom.sources.readers import folder_addresses
 from spendloom.sources.sinks import export
-from spendloom.sources.tables import publish
+from spendloom.sources.tables import Table, publish
 
 _CONVERTERS = {int: int, float: float, date: date.fromisoformat, datetime: datetime.fromisoformat}
 _COMMON_PARAMETERS = ("spark", "sources", "target")
@@ -39,13 +39,18 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     result = arguments.job(spark, **{name: value for name, value in values.items() if name in parameters})
     if arguments.target and "target" not in parameters:
         result = publish(result, arguments.target, arguments.job.__name__)
+    if arguments.view:
+        Table(spark, arguments.target).expose(arguments.view)
     if arguments.export:
         export(result, arguments.export)
     return result
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    arguments = build_parser().parse_args(argv)
+    parser = build_parser()
+    arguments = parser.parse_args(argv)
+    if arguments.view and not arguments.target:
+        parser.error("--view needs a --target")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("spendloom").setLevel(logging.INFO)
     with build_session(f"spendloom {arguments.job.__name__}", dict(arguments.conf)) as spark:
@@ -62,6 +67,7 @@ def _add_options(command: argparse.ArgumentParser, job: Callable[..., DataFrame]
         command.add_argument("--sources", dest="folder", help="folder that holds NAME.parquet for each source")
         command.add_argument("--source", metavar="NAME=ADDRESS", help="read one source from elsewhere", **repeatable)
     command.add_argument("--target", metavar="LOCATION", help="where the job keeps its table or tables")
+    command.add_argument("--view", metavar="DB.NAME", help="point a catalog view at the target, if that is one table")
     command.add_argument("--export", metavar="ADDRESS", help="also copy the result to table:NAME, csv:PATH and so on")
     command.add_argument("--show", metavar="ROWS", type=int, default=20, help="rows to print (default: 20)")
     command.add_argument("--conf", metavar="KEY=VALUE", help="a Spark setting", **repeatable)

@@ -1,6 +1,7 @@
 """Stored tables of order lines: the current version of each, and the full history by month."""
 
 from datetime import datetime
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,39 +52,49 @@ def po_lines_upsert(spark: SparkSession, sources: Sources, target: str | None =
     return current.lines.read()
 
 
-def store_by_month(load: Load, target: str) -> None:
-    """Add a load to a table laid out as ``order_month=.../load=...``.
+class MonthlyOrderLines:
+    """All order lines, laid out as ``order_month=.../write=...``.
 
-    A load owns one subfolder in each month that it has rows for, so older files are neither read nor rewritten. A
-    finished load leaves a marker and is skipped from then on; one that was stopped writes its subfolders anew.
-    Rebalancing splits a busy month over several writers.
+    Each attempt to write a load gets a subfolder of its own in the months that it has rows for, so older files are
+    neither read nor rewritten. An attempt counts once it has left its marker: a stopped one stays invisible in every
+    month, and a finished load is not written again.
     """
-    folder, marker = Folder(load.rows.sparkSession, target), f"_finished/{load.label}"
-    if folder.has(marker):
-        return
-    rows = load.rows.withColumns({"order_month": month_label(F.col("po_created_date")), "load": F.lit(load.label)})
-    writer = rows.hint("rebalance", "order_month").write.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(target, mode="overwrite", partitionBy=["order_month", "load"])
-    folder.touch(marker)
 
-
-def read_by_month(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.schema(f"{SOURCE_SCHEMAS['po_lines']}, order_month string, load string").parquet(target)
+    def __init__(self, spark: SparkSession, target: str):
+        self.spark = spark
+        self.folder = Folder(spark, target)
+
+    def add(self, load: Load) -> None:
+        if any(self.folder.names(f"_finished/{load.label}@*")):
+            return
+        write = f"{load.label}@{uuid4().hex[:12]}"
+        rows = load.rows.withColumns({"order_month": month_label(F.col("po_created_date")), "write": F.lit(write)})
+        # Rebalancing gathers a quiet month into one file and splits a busy one over several writers.
+        by_month = rows.hint("rebalance", "order_month").write.partitionBy("order_month", "write")
+        by_month.parquet(self.folder.location, mode="append")
+        self.folder.touch(f"_finished/{write}")
+
+    def read(self) -> DataFrame:
+        """The lines of the finished loads, with ``order_month`` and the label of their ``load``."""
+        schema = f"{SOURCE_SCHEMAS['po_lines']}, order_month string, write string"
+        finished = F.col("write").isin(list(self.folder.names("_finished/*")))
+        lines = self.spark.read.schema(schema).parquet(self.folder.location).where(finished)
+        return lines.withColumn("load", F.substring_index("write", "@", 1)).drop("write")
 
 
 def po_month_backfill(
     spark: SparkSession, sources: Sources, target: str | None = None, late_from: datetime = YEAR_END_CLOSE
 ) -> DataFrame:
     """Store order lines by month, add those loaded from ``late_from`` on as a late load, and report on each month."""
-    target = target or scratch_path(spark, "order_lines_by_month")
+    table = MonthlyOrderLines(spark, target or scratch_path(spark, "order_lines_by_month"))
     lines = read_source(spark, sources, "po_lines")
     came_late = F.col("loaded_at") >= moment(late_from)
-    store_by_month(Load("initial", lines.where(~came_late)), target)
-    store_by_month(Load("late", lines.where(came_late)), target)
+    table.add(Load("initial", lines.where(~came_late)))
+    table.add(Load("late", lines.where(came_late)))
 
     is_late = F.col("load") == "late"
     return (
-        read_by_month(spark, target)
+        table.read()
         .groupBy("order_month")
         .agg(
             F.count_if(~is_late).alias("rows_before"),

@@ -37,7 +37,7 @@ def supplier_entity_resolution(spark: SparkSession, sources: Sources, target: st
     """
     target = target or scratch_path(spark, "companies")
     tables = read_sources(spark, sources, SOURCES)
-    spellings = materialize(collect_spellings(tables))
+    spellings = collect_spellings(tables)
     identifiers = materialize(collect_identifiers(tables, spellings))
     members = materialize(group_spellings(spellings, identifiers, tables["supplier_aliases"]))
 

@@ -50,8 +50,10 @@ def collect_spellings(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
     core = F.col("core")
     is_stand_in = core.rlike(rf"\A(?:[0 ]*\z|{any_phrase(STAND_INS)}\z|{any_phrase(BLOCKLIST)})")
-    spellings = spellings.withColumn("core", core_name(F.col(SUPPLIER))).where(F.col("is_in_master") | ~is_stand_in)
-    return spellings.withColumn("core", F.when(core != "", core).otherwise(F.col(SUPPLIER)))
+    judged = spellings.withColumn("core", core_name(F.col(SUPPLIER))).withColumns(
+        {"is_real": F.col("is_in_master") | ~is_stand_in, "core": F.when(core != "", core).otherwise(F.col(SUPPLIER))}
+    )
+    return materialize(judged).where("is_real").drop("is_real")
 
 
 def collect_identifiers(tables: Mapping[str, DataFrame], spellings: DataFrame) -> DataFrame:

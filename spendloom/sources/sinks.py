@@ -8,12 +8,12 @@ from spendloom.sources.extracts import WALL_CLOCK_FORMAT, write_extract
 def export(rows: DataFrame, address: str) -> None:
     """Copy ``rows`` to ``table:DB.NAME``, ``csv:PATH``, ``orc:PATH``, ``json:PATH`` or a plain Parquet path.
 
-    A catalog table is replaced, as atomically as its catalog allows. A path must not exist yet.
+    The destination must not exist yet. To keep a name in the catalog current, use ``Table.expose`` instead.
     """
     kind, _, rest = address.partition(":")
     match kind:
         case "table":
-            rows.write.saveAsTable(rest, mode="overwrite")
+            rows.write.saveAsTable(rest)
         case "csv":
             write_extract(rows, rest)
         case "orc":

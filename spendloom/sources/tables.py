@@ -63,10 +63,12 @@ class Table:
 
     def read(self) -> DataFrame:
         """The current rows. The frame keeps showing them when the table changes afterwards."""
-        live = self._live_versions()
-        if any(version.kind == UPSERT for version in live):
-            raise ValueError(f"{self.location} holds upserts, and has to be read as a KeyedTable")
-        return self._scan(*live)
+        return self._scan(*self._plain_versions())
+
+    def expose(self, view: str) -> None:
+        """Point a catalog view at the current rows, so that SQL users switch to them in one step."""
+        scans = (f"SELECT * FROM parquet.`{self.location}/{version.name}`" for version in self._plain_versions())
+        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {' UNION ALL '.join(scans)}")
 
     def replace(self, rows: DataFrame, label: str | None = None) -> None:
         if not self.has(label):
@@ -116,6 +118,13 @@ class Table:
             raise FileNotFoundError(f"no table has been published at {self.location}")
         return live[::-1]
 
+    def _plain_versions(self) -> list[Version]:
+        """The live versions, provided that their rows only have to be stacked."""
+        live = self._live_versions()
+        if any(version.kind == UPSERT for version in live):
+            raise ValueError(f"{self.location} holds upserts, and has to be read as a KeyedTable")
+        return live
+
 
 class KeyedTable(Table):
     """A table whose rows are replaced key by key.

@@ -18,10 +18,10 @@ def test_a_job_takes_a_query_as_source_and_its_own_options(spark, sources, tmp_p
 
 
 def test_a_report_is_published_and_exported(spark, sources, tmp_path):
-    destinations = ["--target", f"{tmp_path}/table", "--export", f"csv:{tmp_path}/files"]
+    destinations = ["--target", f"{tmp_path}/table", "--export", f"csv:{tmp_path}/files", "--view", "markets"]
     command = ["market_concentration", "--sources", sources(spend_raw=LINES), *destinations]
     run(spark, build_parser().parse_args(command))
-    assert rows(Table(spark, f"{tmp_path}/table").read(), "top_supplier", "top_share") == [("A", 0.5)]
+    assert rows(spark.table("markets"), "top_supplier", "top_share") == [("A", 0.5)]
     assert rows(read_extract(spark, f"{tmp_path}/files"), "top_supplier", "top_share") == [("A", "0.5")]
 
 

@@ -6,8 +6,9 @@ from hypothesis import strategies as st
 
 from spendloom import jobs
 from spendloom.loads.batches import Load, yearly_loads
-from spendloom.loads.order_lines import CurrentOrderLines, read_by_month, store_by_month
+from spendloom.loads.order_lines import CurrentOrderLines, MonthlyOrderLines
 from spendloom.sources.extracts import read_extract, write_extract
+from spendloom.sources.files import Folder
 from spendloom.sources.readers import read_source
 from spendloom.sources.tables import Table
 from tests.support import assert_matches_specification, at, frame, invoice, rows, stopped_at
@@ -91,14 +92,17 @@ def test_a_late_load_touches_only_its_months_and_can_be_repeated(spark, tmp_path
     def files():
         return {file: file.stat().st_mtime_ns for file in Path(tmp_path).rglob("*.parquet")}
 
-    store_by_month(load("initial", "2022-01-05", "2022-02-05"), str(tmp_path))
+    table = MonthlyOrderLines(spark, str(tmp_path))
+    table.add(load("initial", "2022-01-05", "2022-02-05"))
     before = files()
     late = load("late", "2022-02-06", "2022-02-06", None)
-    store_by_month(late, str(tmp_path))
-    # As if the job had stopped just before it left its marker.
-    (tmp_path / "_finished" / "late").unlink()
+    with pytest.MonkeyPatch.context() as patch:
+        # As if the job had stopped just before it left its marker.
+        patch.setattr(Folder, "touch", lambda *_: None)
+        table.add(late)
+    assert rows(table.read(), "load") == [("initial",)] * 2
     for _ in range(2):
-        store_by_month(late, str(tmp_path))
+        table.add(late)
 
     assert before.items() <= files().items()
-    assert rows(read_by_month(spark, str(tmp_path)), "order_month") == [("2022-01",), *[("2022-02",)] * 3, ("undated",)]
+    assert rows(table.read(), "order_month") == [("2022-01",), *[("2022-02",)] * 3, ("undated",)]

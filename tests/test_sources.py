@@ -21,7 +21,6 @@ def test_exported_files_can_be_read_as_a_source(spark, tmp_path, prefix):
 
 def test_catalog_tables_queries_and_published_tables_are_sources(spark, tmp_path):
     rates = frame(spark, "fx_rates", RATES)
-    export(rates.limit(0), "table:rates")
     export(rates, "table:rates")
     publish(rates, str(tmp_path), "rates")
     reshaped = "sql:SELECT 1 AS extra, loaded_at, string(effdt) AS EFFDT, from_cur AS FROM_CUR, rate_mult FROM rates"
@@ -50,6 +49,16 @@ def test_a_failed_write_leaves_the_previous_table(spark, tmp_path):
     assert Path(table.superseded()[-1]).name == "00000001-snapshot"
 
 
+def test_a_view_switches_to_the_new_rows_when_it_is_exposed_again(spark, tmp_path):
+    table = Table(spark, tmp_path)
+    table.replace(spark.range(1))
+    table.expose("numbers")
+    table.append(spark.range(7, 8))
+    assert rows(spark.table("numbers")) == [(0,)]
+    table.expose("numbers")
+    assert rows(spark.table("numbers")) == [(0,), (7,)]
+
+
 def test_files_without_the_success_marker_do_not_count(spark, tmp_path):
     unmarked = spark.range(3).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
     unmarked.parquet(f"{tmp_path}/00000001-append-first")
