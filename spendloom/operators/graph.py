@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendloom.operators.joins import lookup, prepare_lookup
+from spendloom.operators.joins import lookup
 from spendloom.operators.unions import stack
 from spendloom.sources.workspace import materialize, reusable
 
@@ -82,10 +82,10 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 def _hand_labels_back(merges: list[DataFrame]) -> DataFrame:
     """Compose the merges of all passes, from the last and smallest graph back to the original one."""
-    labels = later = merges[-1]
+    labels = merges[-1]
     for earlier in reversed(merges[:-1]):
-        relabelled = prepare_lookup(earlier, later, ["component"])(labels.toDF("component", "label"))
-        labels, later = relabelled.select("node", F.coalesce("label", "component").alias("component")), earlier
+        relabelled = lookup(earlier, labels.toDF("component", "label"), ["component"])
+        labels = relabelled.select("node", F.coalesce("label", "component").alias("component"))
     return labels
 
 
@@ -106,16 +106,16 @@ def page_rank(
     takers = materialize(lookup(takers.select(group, node), givers.select(group).distinct(), [group], "left_semi"))
     nodes = materialize(stack([givers, takers]).groupBy(node).agg(F.sum("links").alias("out_links")))
     payments = materialize(lookup(givers.drop("links"), nodes, [node], "inner"))
-    with_receipts = prepare_lookup(payments, nodes, [node])
-    with_pots = prepare_lookup(takers, group_sizes, [group], "inner")
 
     def advance(state: DataFrame, steps: int) -> DataFrame:
         """``state`` with its ``score`` as ``start``, and a new ``score`` so many steps later."""
         receipts = state.select(node, (F.col("score") - 1).alias("received"))
         score = 1 + F.zeroifnull("received")
         for _ in range(steps):
-            pots = with_receipts(receipts).groupBy(group).agg(F.sum(score / F.col("out_links")).alias("pot"))
-            receipts = with_pots(pots).groupBy(node).agg((damping * F.sum("pot")).alias("received"))
+            paid = lookup(payments, receipts, [node])
+            pots = paid.groupBy(group).agg(F.sum(score / F.col("out_links")).alias("pot"))
+            taken = lookup(takers, pots, [group], "inner")
+            receipts = taken.groupBy(node).agg((damping * F.sum("pot")).alias("received"))
         moved = state.join(receipts, node, "left").withColumns({"start": F.col("score"), "score": score})
         return materialize(moved.drop("received"))
 

@@ -9,7 +9,7 @@ Spark's own skew handling is not relied on, because it leaves a join alone when
 aggregate, and never splits the right side of a left join.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,38 +38,7 @@ def lookup(
     ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. ``condition`` narrows the matches further, and
     ``null_safe`` lets null keys match each other. The two frames share no column names besides ``keys``.
     """
-    return prepare_lookup(rows, table, keys, how, condition=condition, null_safe=null_safe)(table)
-
-
-def prepare_lookup(
-    rows: DataFrame,
-    largest_table: DataFrame,
-    keys: Sequence[str],
-    how: str = "left",
-    *,
-    condition: Column | None = None,
-    null_safe: bool = False,
-) -> Callable[[DataFrame], DataFrame]:
-    """:func:`lookup` for iterations: examine ``rows`` once, then join any table no larger than ``largest_table``."""
-
-    def plain_join(table: DataFrame) -> DataFrame:
-        return _join(rows, table, keys, how, null_safe, condition)
-
-    if is_small(largest_table):
-        return lambda table: plain_join(F.broadcast(table))
-    if is_small(rows):
-        return plain_join
-    counts = rows.groupBy(*keys).agg(F.count("*").alias("_work"))
-    grids = materialize(_overloaded(counts).select(*keys, F.col("_tiles").alias(_LEFT), F.lit(1).alias(_RIGHT)))
-    if grids.isEmpty():
-        return plain_join
-    tiled_rows = _tile(rows, keys, grids, _LEFT, _RIGHT).drop("_copies")
-
-    def tiled_join(table: DataFrame) -> DataFrame:
-        tiled_table = _tile(table, keys, grids, _RIGHT, _LEFT).drop("_copies")
-        return _join(tiled_rows, tiled_table, [*keys, *_AXES], how, null_safe, condition).drop(*_AXES)
-
-    return tiled_join
+    return _join(rows, table if null_safe else table.where(all_present(*keys)), keys, how, True, condition)
 
 
 def fan_out(

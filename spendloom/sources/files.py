@@ -1,6 +1,7 @@
 """The few file operations that Spark's readers and writers don't offer, on any file system that Hadoop supports."""
 
 from collections.abc import Iterator
+from contextlib import closing
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -35,6 +36,11 @@ class Folder:
     def touch(self, name: str) -> None:
         self._file_system.createNewFile(self._path(name))
 
+    def write(self, name: str, content: bytes) -> None:
+        """Create a small file, which must not exist yet."""
+        with closing(self._file_system.create(self._path(name), False)) as stream:
+            stream.write(content)
+
     def move(self, name: str, new_name: str) -> None:
         if not self._file_system.rename(self._path(name), self._path(new_name)):
             raise OSError(f"could not move {name} to {new_name} in {self.location}")
