@@ -21,7 +21,7 @@ TRAINING_SAMPLE = SampleSize(rows=20_000, text_bytes=24 << 20)
 BUCKETS = 1 << 20
 PUNCTUATION = byte_class(rb"[^0-9A-Za-z\x80-\xFF\x20]")
 
-STEPS, BATCH_SIZE, WEIGHT_RATE, THRESHOLD_RATE, FIRST_DAMPING = 1500, 32, 1.0, 0.2, 1e-4
+STEPS, BATCH_SIZE, WEIGHT_RATE, THRESHOLD_RATE, FIRST_DAMPING = 1000, 32, 2.0, 0.2, 0.1
 
 
 @dataclass

@@ -132,5 +132,5 @@ def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How many words each document loses to passages of 50 words that an earlier one has, and a digest of the rest."""
     cleaned = remove_repeated_passages(read_table(spark, folder, "documents").select("doc_id", "text"))
-    single_spaced = F.trim(F.regexp_replace("text", r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))
+    single_spaced = F.trim(F.regexp_replace(null_as_empty(F.col("text")), r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(single_spaced, 256).alias("kept_sha256"))

@@ -22,21 +22,21 @@ TRAINING_SAMPLE = SampleSize(rows=20_000, text_bytes=24 << 20)
 BUCKETS = 1 << 22
 STEM_LENGTHS = (4, 6)
 
-# A term gets parameters if it is this strongly tied to the label (a G statistic of 11 is p = 0.001), or if it is so
-# common that it may matter in pairs alone.
-MIN_EVIDENCE = 11.0
+# A term gets parameters if it is this strongly tied to the label (a G statistic of 8 is p = 0.005), or if it is in so
+# large a share of the texts that it may matter in pairs alone.
+MIN_EVIDENCE = 8.0
 COMMON_SHARE = 0.05
-COMMON_SCALE = 0.1
 
-STEPS, BATCH_SIZE, LEARNING_RATE, WEIGHT_DECAY, FACTOR_DECAY = 1500, 32, 0.5, 1e-4, 1e-3
+STEPS, BATCH_SIZE, LEARNING_RATE, WEIGHT_DECAY, FACTOR_DECAY = 1000, 32, 0.5, 1e-4, 1e-3
 
 
 @dataclass
 class FactorizationMachine:
-    """``slots`` maps each bucket to a row of the other arrays. Slot 0 stands for all ignored terms and has scale 0."""
+    """``slots`` maps each bucket to a row of the other arrays. Slot 0 stands for all ignored terms."""
 
     slots: np.ndarray
-    scales: np.ndarray
+    salience: np.ndarray
+    is_common: np.ndarray
     bias: float
     weights: np.ndarray
     factors: np.ndarray
@@ -45,8 +45,12 @@ class FactorizationMachine:
         return sigmoid(self.forward(self.features(hashed_terms(texts)))[0])
 
     def features(self, terms: SparseRows) -> SparseRows:
+        """A term counts by its salience, and all common terms of a text together have unit length besides."""
         slots = self.slots[terms.columns]
-        return SparseRows(terms.bounds, slots, terms.values).with_values(terms.values * self.scales[slots])
+        known = SparseRows(terms.bounds, slots, terms.values).with_values(terms.values * (slots > 0))
+        common = known.values * self.is_common[known.columns]
+        lengths = np.sqrt(sums(common**2, known.bounds) + 1e-9)
+        return known.with_values(known.values * self.salience[known.columns] + common / lengths[known.rows])
 
     def forward(self, features: SparseRows) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The logit of each row, the weighted vector of each of its terms, and the sum of those per row."""
@@ -88,12 +92,13 @@ def fit_machine(texts: pa.Array, toxic: np.ndarray, rank: int = 4, seed: int = 0
     """Minimise the logistic loss by stochastic gradient descent. Rank 0 gives a linear model."""
     random = np.random.default_rng(seed)
     parts = [(hashed_terms(texts[part]), toxic[part]) for part in slices(texts)]
-    buckets, scales = _term_scales(parts, toxic)
+    buckets, salience, is_common = _choose_terms(parts, toxic)
     slots = np.zeros(BUCKETS, np.int32)
     slots[buckets] = np.arange(1, len(buckets) + 1)
     model = FactorizationMachine(
         slots,
-        scales=np.append(0, scales).astype(np.float32),
+        salience=np.append(0, salience).astype(np.float32),
+        is_common=np.append(False, is_common),
         bias=float(np.log((toxic.sum() + 0.1) / ((~toxic).sum() + 1))),
         weights=np.zeros(len(buckets) + 1, np.float32),
         factors=random.normal(0, 0.05, (len(buckets) + 1, rank)).astype(np.float32),
@@ -116,8 +121,8 @@ def fit_machine(texts: pa.Array, toxic: np.ndarray, rank: int = 4, seed: int = 0
     return model
 
 
-def _term_scales(parts: list[tuple[SparseRows, np.ndarray]], toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The buckets worth modelling, each with a scale that grows with its evidence.
+def _choose_terms(parts: list[tuple[SparseRows, np.ndarray]], toxic: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The buckets worth modelling, a salience for each that grows with its evidence, and whether it is common.
 
     A few words decide a text's label, among hundreds that would otherwise let the model learn the sample by heart.
     """
@@ -131,5 +136,6 @@ def _term_scales(parts: list[tuple[SparseRows, np.ndarray]], toxic: np.ndarray)
         expected = seen.sum(axis=0) * class_sizes / max(len(toxic), 1)
         evidence += 2 * (seen * np.log(np.maximum(seen, 1) / np.maximum(expected, 1e-9))).sum(axis=0)
     is_common = holders[:, buckets].sum(axis=0) >= COMMON_SHARE * len(toxic)
-    scales = np.log(np.maximum(evidence / MIN_EVIDENCE, 1)) + COMMON_SCALE * is_common
-    return buckets[scales > 0], scales[scales > 0]
+    salience = np.log(np.maximum(evidence / MIN_EVIDENCE, 1))
+    chosen = is_common | (salience > 0)
+    return buckets[chosen], salience[chosen], is_common[chosen]
