@@ -65,10 +65,9 @@ def _candidates(texts: DataFrame, window: int) -> DataFrame:
     holders = segments.groupBy("anchor").agg((F.min("doc_id") < F.max("doc_id")).alias("is_shared"))
     shared = materialize(lookup(segments, holders.where("is_shared"), ["anchor"], "left_semi"))
 
-    # Of segments with the same words, the first is the reference of the others, and stands for them from here on.
-    firsts = materialize(_first_places(shared, "anchor", "digest"))
-    copies = lookup(shared, firsts, ["anchor", "digest"], "inner")
-    variants = firsts.select("anchor", "reference.*")
+    # Of segments with the same words, those of the first document are the reference of the rest, and stand for them.
+    matched = materialize(lookup(shared, _first_places(shared, "digest"), ["digest"], "inner"))
+    variants = matched.where("reference.doc_id = doc_id").select("anchor", *_PLACE).distinct()
     rivals = materialize(lookup(variants, _first_places(variants, "anchor").where("places > 1"), ["anchor"], "inner"))
 
     # With three variants or more, the first needn't have what two others share. Rather than pairing them all, each of
@@ -80,7 +79,7 @@ def _candidates(texts: DataFrame, window: int) -> DataFrame:
     windows = listed.select(*_DOCUMENT, F.inline_outer("windows"))
     by_window = lookup(windows, _first_places(windows, "digest").where("places > 1"), ["digest"], "inner")
 
-    found = stack([part.select(*_PLACE, "reference") for part in (copies, rivals.where("places = 2"), by_window)])
+    found = stack([part.select(*_PLACE, "reference") for part in (matched, rivals.where("places = 2"), by_window)])
     return found.where(F.col("reference.doc_id") < F.col("doc_id"))
 
 

@@ -56,7 +56,8 @@ def test_hits_equal_brute_force_for_any_shards_and_blocks(spark, limits):
     chance = random.Random(0)
 
     def babble(most):
-        return "".join(chance.choice("aAbcé") + chance.choice([" ", ", ", "\n_"]) for _ in range(chance.randint(2, most)))
+        words = chance.choices("aAbcé", k=chance.randint(2, most))
+        return "".join(word + chance.choice([" ", ", ", "\n_"]) for word in words)
 
     items = [*((n, babble(12)) for n in range(12)), (2, "ONE one"), (None, "456"), (20, None), (21, "..."), (22, "été")]
     documents = [*enumerate([*ODD_TEXTS, *(babble(60) for _ in range(40))]), (None, "one, one"), (4, "One ONE one")]
@@ -71,8 +72,9 @@ def test_hits_equal_brute_force_for_any_shards_and_blocks(spark, limits):
 
 
 def test_hits_are_cut_out_and_never_span_two_documents(spark):
-    documents = corpus(spark, [(1, "Keep this. What IS two, plus two? And this"), (2, "what is"), (3, "two"), (4, None)])
-    cleaned = remove_benchmark_spans(documents.coalesce(1), frame(spark, ITEMS, [(7, "what is two plus two")]), window=3)
+    texts = ["Keep this. What IS two, plus two? And this", "what is", "two", None]
+    benchmark = frame(spark, ITEMS, [(7, "what is two plus two")])
+    cleaned = remove_benchmark_spans(corpus(spark, enumerate(texts, start=1)).coalesce(1), benchmark, window=3)
     assert rows(cleaned, "doc_id", "text") == [(1, "Keep this. ? And this"), (2, "what is"), (3, "two"), (4, None)]
 
 

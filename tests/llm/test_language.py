@@ -51,7 +51,8 @@ def test_calibration_undoes_overconfidence():
 
 def test_held_out_documents_are_identified_and_kept(spark, warehouse):
     predictions = language_predictions(spark, warehouse).join(read_table(spark, warehouse, "documents"), "doc_id")
-    right, rejected = predictions.where("held_out").selectExpr("avg(int(lang_pred = lang))", "avg(int(rejected))").first()
+    held_out = predictions.where("held_out")
+    right, rejected = held_out.selectExpr("avg(int(lang_pred = lang))", "avg(int(rejected))").first()
     assert right > 0.98 and rejected < 0.02
 
 

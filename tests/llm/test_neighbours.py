@@ -53,7 +53,8 @@ def test_recall_on_the_sample_embeddings(spark, data_dir):
     found = rows(nearest_neighbours(spark, folder))
     assert [row[:2] for row in found] == [row[:2] for row in expected]
     assert recall(found, expected) >= 0.93
-    assert [row[3] for row in found] == pytest.approx([np.dot(vectors[row[0]], vectors[row[2]]) for row in found], 1e-12)
+    exact = [np.dot(vectors[query], vectors[neighbour]) for query, _, neighbour, _ in found]
+    assert [score for *_, score in found] == pytest.approx(exact, rel=1e-12)
 
 
 def test_few_lists_give_high_recall_on_clusters_with_different_norms(spark, as_if_large, monkeypatch):

@@ -50,7 +50,8 @@ def test_an_item_above_the_capacity_is_an_error():
 
 def test_many_pools_pack_tightly_and_alike_under_any_partitioning(spark):
     chance = random.Random(0)
-    given = [(n, min(int(chance.lognormvariate(4, 1)), 500)) if n % 3 else (0, 70) for n in range(3000)] + [(None, None)]
+    given = [(n, min(int(chance.lognormvariate(4, 1)), 500)) if n % 3 else (0, 70) for n in range(3000)]
+    given.append((None, None))
     pieces = with_clashing_columns(frame(spark, "doc_id bigint, length int", given), "offset")
     packed = pack_pieces(pieces, 500, pool_size=700)
     assert_clashing_columns_survive(packed)

@@ -51,7 +51,8 @@ def test_small_groups_stay_whole_and_a_huge_one_is_divided(spark):
 
 @pytest.mark.parametrize("odd", [False, True])
 def test_every_document_is_measured_and_placed(spark, warehouse, tmp_path, odd):
-    documents = [*enumerate(ODD_TEXTS), (None, None)] * 2 if odd else rows(ask(warehouse, "FROM documents"), "doc_id", "text")
+    ordinary = rows(ask(warehouse, "SELECT doc_id, text FROM documents"))
+    documents = [*enumerate(ODD_TEXTS), (None, None)] * 2 if odd else ordinary
     corpus(spark, documents).write.parquet(f"{tmp_path}/documents.parquet")
     placed = balanced_shards(spark, str(tmp_path)).toArrow()
     encoded = [(doc_id, (text or "").encode()) for doc_id, text in documents]

@@ -59,7 +59,8 @@ def test_fingerprints_follow_their_definition(spark):
 @pytest.mark.parametrize("distance", [1, 4, 7])
 def test_the_walk_over_a_trie_finds_each_close_pair_once(distance):
     values, root = clustered_fingerprints(distance), np.array([0])
-    walk = Tries(np.array(values, np.uint64), np.array([0, len(values)])).close_leaves(root, root, np.full(65, distance))
+    trie = Tries(np.array(values, np.uint64), np.array([0, len(values)]))
+    walk = trie.close_leaves(root, root, np.full(65, distance))
     found = [(values[min(pair)], values[max(pair)]) for a, b in walk for pair in zip(a, b)]
     assert sorted(found) == close_pairs(values, distance)
 

@@ -34,7 +34,8 @@ def covered(words, known, size):
 @given(WORDS, WORDS, st.integers(1, 8))
 def test_factors_and_their_boundaries_cover_exactly_the_shared_windows(block, passage, size):
     spans = ReferenceBlock(block).shared_spans(passage, size)
-    assert {word for span in spans for word in range(*span)} == covered(passage, windows(block, size).__contains__, size)
+    expected = covered(passage, lambda run: run in windows(block, size), size)
+    assert {word for span in spans for word in range(*span)} == expected
 
 
 def test_a_window_is_found_although_no_greedy_factor_holds_it():
@@ -64,7 +65,7 @@ def tangled_corpus(size):
             source = chance.choice(texts)
             start = chance.randrange(len(source))
             words += source[start : start + chance.choice([size - 1, size, 6 * size])] + chance.choices("abc", k=4)
-        texts.append(words)
+        texts.append(words * chance.choice([1, 1, 2]))
     spelled = [chance.choice([" ", "\n", " \t"]).join(words) for words in texts] + ODD_TEXTS * 2
     ids = chance.sample(range(-50, 500), len(spelled))
     return [*zip(ids, spelled), *zip(ids[:5], spelled), *zip(ids[6:9], spelled), (None, spelled[0]), (999, spelled[0])]

@@ -32,7 +32,8 @@ def test_slices_hold_whole_texts_within_the_limit():
 
 def test_spans_merge_within_a_text_but_not_across_texts():
     merged = Words.of(strings(["a b c d e", "", "f g"])).merged_spans(np.array([5, 3, 0, 1]), np.array([6, 5, 1, 2]))
-    assert [[tuple(span.values()) for span in spans] for spans in merged.to_pylist()] == [[(0, 2), (3, 5)], [], [(0, 1)]]
+    edges = [[tuple(span.values()) for span in spans] for spans in merged.to_pylist()]
+    assert edges == [[(0, 2), (3, 5)], [], [(0, 1)]]
 
 
 def test_cuts_leave_every_other_byte(spark):
