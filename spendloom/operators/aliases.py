@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from spendloom.functions.nulls import all_present
 from spendloom.operators.joins import fan_out, lookup
-from spendloom.sources.workspace import is_small, reusable
 
 
 def usable_aliases(aliases: DataFrame) -> DataFrame:
@@ -50,8 +49,6 @@ def combine_spellings(
     totals are shuffled to meet the aliases.
     """
     spellings = rows.groupBy(*within, name).agg(*combine)
-    if not is_small(aliases):
-        spellings = reusable(spellings)
     return normalize_names_once(spellings, aliases, name).groupBy(*within, name).agg(*combine)
 
 

@@ -1,14 +1,14 @@
 """Conversion of order lines at the rate in force at the end of their month.
 
 This is an as-of join. The rates are laid out as a calendar of month ends first, so a line finds its rate with a hash
-probe on currency and month. Lines are never sorted, and are not shuffled as long as the rates can be broadcast.
+probe on currency and month. Lines are never sorted, nor shuffled as long as the calendar is short enough to broadcast.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendloom.functions.dates import month_end, month_number
-from spendloom.operators.joins import lookup
+from spendloom.operators.joins import MAX_BROADCAST_ROWS, lookup
 
 BASE_CURRENCY = "USD"
 
@@ -43,8 +43,11 @@ def convert(lines: DataFrame, rates: DataFrame, base: str = BASE_CURRENCY) -> Da
         "_month": month_number("po_created_date"),
         "_cutoff": month_end(F.col("po_created_date")),
     }
-    rated = lookup(lines.withColumns(probes), current.withColumn("_is_listed", F.lit(True)), ["_currency"])
-    rated = lookup(rated, _month_ends(periods), ["_currency", "_month"], condition=(since <= cutoff) & (cutoff < until))
+    strategy = "broadcast" if _calendar_bound(rates) <= MAX_BROADCAST_ROWS else "merge"
+    current = current.withColumn("_is_listed", F.lit(True)).hint(strategy)
+    calendar = _month_ends(periods).hint(strategy)
+    rated = lookup(lines.withColumns(probes), current, ["_currency"])
+    rated = lookup(rated, calendar, ["_currency", "_month"], condition=(since <= cutoff) & (cutoff < until))
 
     takes_last = F.col("_is_listed") & (cutoff.isNull() | (F.col("_last_since") <= cutoff))
     multiplier = (
@@ -62,6 +65,12 @@ def convert(lines: DataFrame, rates: DataFrame, base: str = BASE_CURRENCY) -> Da
     return converted.withColumn("value_usd", F.coalesce("value_po_converted", "value_po"))
 
 
+def _calendar_bound(rates: DataFrame) -> int:
+    """The most rows that the calendar can have: one per rate, and one per month that a currency's rates span."""
+    months = F.zeroifnull(F.max(month_number("effdt")) - F.min(month_number("effdt")))
+    return rates.groupBy("from_cur").agg((F.count("*") + months).alias("rows")).agg(F.sum("rows")).first()[0] or 0
+
+
 def _validity_periods(rates: DataFrame) -> DataFrame:
     """The highest ``_rate`` per currency and date, valid ``_since`` then ``_until`` the next. Undated comes first."""
     by_date = rates.groupBy(F.col("from_cur").alias("_currency"), F.col("effdt").alias("_since"))

@@ -1,12 +1,11 @@
-"""Joins that stay balanced whatever the size of the other table and however popular a key is.
+"""Joins that stay balanced however popular a key is. Whether a side is broadcast is left to Spark.
 
-A table within the session's broadcast limit is broadcast. Beyond it both sides are shuffled, after counting the rows
-per key. Each key that would overload a task is salted: it is cut into a grid of tiles, and a row is assigned to one
-line of the grid and copied along it, so that every pair of rows meets in exactly one tile. Other keys are not copied,
-and without any such key the join is a plain one.
+Where a key has few matches, a task's work follows the bytes that it reads, and adaptive execution splits the partitions
+of hot keys. It does so only if the join shuffles both sides itself. Comparing keys with ``<=>`` sees to that, because
+Spark then can't reuse the partitioning of an aggregate.
 
-Spark's own skew handling is not relied on, because it leaves a join alone when one side comes straight from an
-aggregate, and never splits the right side of a left join.
+Where a key has many rows on both sides, a few bytes can yield a huge product. Such a key is cut into a grid of tiles.
+A row is assigned to one line of the grid and copied along it, so that every pair of rows meets in exactly one tile.
 """
 
 from collections.abc import Sequence
@@ -15,10 +14,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendloom.functions.nulls import all_present
-from spendloom.sources.workspace import is_small, materialize, shuffle_partitions
+from spendloom.sources.workspace import materialize, shuffle_partitions
+
+FEW_MATCHES = 64
+
+# Spark judges a broadcast by compressed bytes, and repeated rows compress to nothing. So their number is bounded too.
+MAX_BROADCAST_ROWS = 1_000_000
 
 # Tiles are hashed to tasks, so several may land on one. Making them smaller than a task's share evens that out.
 TILES_PER_TASK = 4
+SMALLEST_TILE = 20_000
 
 # The two axes of a grid. A grid row holds the number of lines on each, and a tiled row its place on each.
 _LEFT, _RIGHT = _AXES = ("_left", "_right")
@@ -38,7 +43,10 @@ def lookup(
     ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. ``condition`` narrows the matches further, and
     ``null_safe`` lets null keys match each other. The two frames share no column names besides ``keys``.
     """
-    return _join(rows, table if null_safe else table.where(all_present(*keys)), keys, how, True, condition)
+    renamed = {key: f"_other_{key}" for key in keys}
+    table = (table if null_safe else table.where(all_present(*keys))).withColumnsRenamed(renamed)
+    equal = F.expr(" AND ".join(f"`{key}` <=> `{other}`" for key, other in renamed.items()))
+    return rows.join(table, equal if condition is None else equal & condition, how).drop(*renamed.values())
 
 
 def fan_out(
@@ -52,65 +60,59 @@ def fan_out(
 ) -> DataFrame:
     """A ``left`` or ``inner`` join in which either side, or both, may hold very many rows of one key.
 
+    The keys of ``table`` are counted first, and those of ``rows`` only if some key has more than a few matches.
     ``distributed_like`` names a frame that has about the same keys as ``rows`` and is cheaper to count.
     """
-    if is_small(table):
-        return _join(rows, F.broadcast(table), keys, how, null_safe)
-
     table = table if null_safe else table.where(all_present(*keys))
-    grids = _two_sided_grids(rows if distributed_like is None else distributed_like, table, keys)
-    if grids.isEmpty():
-        return _join(rows, table, keys, how, null_safe)
-    tiled_table = _tile(table, keys, grids, _RIGHT, _LEFT).withColumnRenamed("_copies", "_matched")
-    joined = _join(_tile(rows, keys, grids, _LEFT, _RIGHT), tiled_table, [*keys, *_AXES], how, null_safe)
-    # A row is only copied if its key has matches, so a copy that lands in an empty tile is no unmatched row.
-    whole = joined.where(F.col("_matched").isNotNull() | (F.col("_copies") == 1))
-    return whole.drop(*_AXES, "_copies", "_matched")
-
-
-def _join(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, null_safe: bool, condition: Column | None = None
-) -> DataFrame:
-    renamed = {key: f"_other_{key}" for key in keys}
-    equal = F.expr(" AND ".join(f"`{key}` {'<=>' if null_safe else '='} `{other}`" for key, other in renamed.items()))
-    joined = rows.join(table.withColumnsRenamed(renamed), equal if condition is None else equal & condition, how)
-    return joined.drop(*renamed.values())
+    most_matches, table_rows = table.groupBy(*keys).count().agg(F.max("count"), F.sum("count")).first()
+    if (most_matches or 0) > FEW_MATCHES:
+        grids = materialize(_grids(rows if distributed_like is None else distributed_like, table, keys))
+        if not grids.isEmpty():
+            return _tiled_join(rows, table, keys, how, grids)
+    if (table_rows or 0) > MAX_BROADCAST_ROWS:
+        table = table.hint("merge")
+    return lookup(rows, table, keys, how, null_safe=True)
 
 
-def _overloaded(work_per_key: DataFrame) -> DataFrame:
-    """The keys whose ``_work`` exceeds one tile, with their number of ``_tiles``.
+def _grids(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A grid for each key that yields more rows than one tile should, shaped so that the fewest rows are copied.
 
-    There are fewer of them than ``TILES_PER_TASK`` times the number of shuffle partitions, at any size of the data.
+    There are fewer such keys than ``TILES_PER_TASK`` times the number of shuffle partitions, at any size of the data.
     That is what allows the grids to be broadcast.
     """
-    all_tiles = TILES_PER_TASK * shuffle_partitions(work_per_key)
-    all_work = work_per_key.agg(F.sum("_work")).scalar()
-    tiles = F.ceil(F.col("_work") / all_work * all_tiles).cast("int")
-    return work_per_key.withColumn("_tiles", tiles).where(F.col("_tiles") > 1)
-
-
-def _two_sided_grids(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Grids sized by the rows that a key yields, and shaped so that the fewest rows are copied."""
     sides = rows.select(*keys, F.lit(True).alias("_is_left")).union(table.select(*keys, F.lit(False)))
     counts = sides.groupBy(*keys).agg(
         F.greatest(F.count_if("_is_left"), F.lit(1)).cast("double").alias("_left_rows"),
         F.greatest(F.count_if(~F.col("_is_left")), F.lit(1)).alias("_right_rows"),
     )
-    left, right, tiles = F.col("_left_rows"), F.col("_right_rows"), F.col("_tiles")
+    left, right = F.col("_left_rows"), F.col("_right_rows")
+    even_share = counts.agg(F.sum(left * right)).scalar() / (TILES_PER_TASK * shuffle_partitions(rows))
+    tiles = F.col("_tiles")
+    sized = counts.withColumn("_tiles", F.ceil(left * right / F.greatest(even_share, F.lit(SMALLEST_TILE))))
     left_lines = F.least(F.ceil(F.sqrt(tiles * left / right)), tiles).cast("int")
     right_lines = F.least(F.ceil(tiles / left_lines), right).cast("int")
-    overloaded = _overloaded(counts.withColumn("_work", left * right))
-    return materialize(overloaded.select(*keys, left_lines.alias(_LEFT), right_lines.alias(_RIGHT)))
+    return sized.where(tiles > 1).select(*keys, left_lines.alias(_LEFT), right_lines.alias(_RIGHT))
+
+
+def _tiled_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, grids: DataFrame) -> DataFrame:
+    tiled_table = _tile(table, keys, grids, _RIGHT, _LEFT).drop(*keys).withColumnRenamed("_copies", "_matched")
+    joined = _tile(rows, keys, grids, _LEFT, _RIGHT).join(tiled_table.hint("merge"), "_tile", how)
+    # A row is only copied if its key has matches, so a copy that lands in an empty tile is no unmatched row.
+    whole = joined.where(F.col("_matched").isNotNull() | (F.col("_copies") == 1))
+    return whole.drop("_tile", "_copies", "_matched")
 
 
 def _tile(side: DataFrame, keys: Sequence[str], grids: DataFrame, own: str, other: str) -> DataFrame:
     """Place each row on one line of its ``own`` axis, and make ``_copies`` of it for all lines of the ``other``."""
-    # The input partition spreads identical rows, and a value spreads the rows of one partition. Unlike a random
-    # number or a row position, both come out the same when a lost task is run again.
-    value = next((name for name in side.columns if name not in keys), keys[0])
-    salt = F.hash(value).cast("bigint") + F.spark_partition_id()
+    # Only their position can spread identical rows. It is written down, so a lost task deals them out the same again.
+    position = F.monotonically_increasing_id() % 2**33 + F.spark_partition_id()
     own_lines, other_lines = (F.coalesce(axis, F.lit(1)) for axis in (own, other))
-    placed = _join(side, F.broadcast(grids), keys, "left", null_safe=True).select(
-        *side.columns, F.pmod(salt, own_lines).cast("int").alias(own), other_lines.alias("_copies")
+    placed = lookup(side, F.broadcast(grids), keys, null_safe=True).select(
+        *side.columns, (position % own_lines).cast("int").alias(own), other_lines.alias("_copies")
     )
-    return placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.col("_copies") - 1)))
+    every_line = F.explode(F.sequence(F.lit(0), F.col("_copies") - 1))
+    copied = materialize(placed).withColumn(other, every_line)
+    # Spark would merge the tiles again for being few bytes, unless the join can take over a stated partitioning. For
+    # that, the tiles of both sides must have the same type, down to which fields may be null.
+    tile = F.struct(*keys, *(F.coalesce(axis, F.lit(0)).alias(axis) for axis in _AXES))
+    return copied.select(*side.columns, "_copies", tile.alias("_tile")).repartition(shuffle_partitions(side), "_tile")

@@ -117,7 +117,8 @@ def near_matches(texts: DataFrame, known: DataFrame) -> DataFrame:
     ``long``: the text is the known one followed by further words.
 
     Each side is expanded to the forms it can be reached by, and these are joined on equality. Distinct texts share a
-    form only if they differ in a single character, or one of them is that form, so no bucket grows with the data.
+    form only if they differ in a single character, or one of them is that form, so the pairs don't multiply. A common
+    first word is the form of very many texts, though, and is spread over tasks.
     """
     text, other = F.col("text"), F.col("known")
     probes = _expand(texts, _gap_keys(text), _whole_key(text, "short"), _beginning_keys(text, "long", whole_words=True))
@@ -128,13 +129,13 @@ def near_matches(texts: DataFrame, known: DataFrame) -> DataFrame:
         .when(text.startswith(F.concat(other, F.lit(" "))), "long")
         .when(F.levenshtein(text, other, 2) >= 0, "typo")
     )
-    # Spark's size estimate misses the expansion, and must not lead it to broadcast a side.
-    pairs = probes.join(index.hint("merge"), "key").select("text", "known").distinct()
+    pairs = fan_out(probes, index, ["key"], "inner").select("text", "known").distinct()
     return pairs.withColumn("rule", rule).where(F.col("rule").isNotNull())
 
 
 def _expand(texts: DataFrame, *keys: Column) -> DataFrame:
-    return _spread(texts).withColumn("key", F.explode(F.array_distinct(F.concat(*keys))))
+    """One row per text and ``key``. It is written, because Spark's estimate of its size would miss the expansion."""
+    return materialize(_spread(texts).withColumn("key", F.explode(F.array_distinct(F.concat(*keys)))))
 
 
 def _whole_key(text: Column, rule: str) -> Column:

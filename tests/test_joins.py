@@ -1,13 +1,26 @@
 """The balanced joins return what plain joins return, and spread a hot key."""
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
+from spendloom.operators import joins
 from spendloom.operators.aliases import flag_proper_names, normalize_names, normalize_names_once
 from spendloom.operators.joins import fan_out, lookup
 from tests.support import alias, frame, rows, settings
 
 
+@pytest.fixture
+def tiny_tiles(monkeypatch):
+    monkeypatch.setattr(joins, "FEW_MATCHES", 2)
+    monkeypatch.setattr(joins, "SMALLEST_TILE", 1)
+
+
+def rows_per_task(joined):
+    return [count for (count,) in rows(joined.groupBy(F.spark_partition_id()).count(), "count")]
+
+
 def skewed(spark, size, name, keys=40):
     """A third of the rows are identical copies under key 0, and a sixth have no key."""
     row = F.col("id")
@@ -32,22 +45,42 @@ def test_lookup_equals_a_plain_join(spark, as_if_large, how, null_safe):
 
 @pytest.mark.parametrize("left_size, right_size", [(150, 90), (3, 600), (600, 0)])
 @pytest.mark.parametrize("how, null_safe", [("left", False), ("left", True), ("inner", False)])
-def test_fan_out_equals_a_plain_join(spark, as_if_large, left_size, right_size, how, null_safe):
+def test_fan_out_equals_a_plain_join(spark, as_if_large, tiny_tiles, left_size, right_size, how, null_safe):
     left, right = skewed(spark, left_size, "left"), skewed(spark, right_size, "right", keys=25)
     expected = plain_join(left, right, how, null_safe).drop("other")
     assert rows(fan_out(left, right, ["key"], how, null_safe=null_safe)) == rows(expected)
 
 
 @pytest.mark.parametrize("join, hot_side", [(lookup, "left"), (fan_out, "left"), (fan_out, "right")])
-def test_no_task_gets_the_whole_hot_key(spark, as_if_large, join, hot_side):
-    hot, even = skewed(spark, 30_000, "hot", keys=500), spark.range(500).select(F.col("id").alias("key"), "id")
-    with settings(spark, {"spark.sql.shuffle.partitions": "32"}):
+def test_no_task_gets_the_whole_hot_key(spark, as_if_large, tiny_tiles, join, hot_side):
+    hot, even = skewed(spark, 30_000, "hot", keys=500), spark.range(500).groupBy(F.col("id").alias("key")).count()
+    scaled_down = {
+        "spark.sql.shuffle.partitions": "32",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+    }
+    with settings(spark, scaled_down):
+        hot = hot.withColumn("payload", F.xxhash64(F.monotonically_increasing_id()))
         joined = join(hot, even, ["key"]) if hot_side == "left" else join(even, hot, ["key"])
-        per_task = [count for (count,) in rows(joined.groupBy(F.spark_partition_id()).count(), "count")]
+        per_task = Counter(task for task, _ in rows(joined.select(F.spark_partition_id(), "payload"))).values()
     assert max(per_task) < 0.15 * sum(per_task)
 
 
-def test_a_salted_join_survives_the_loss_of_shuffle_output(spark, as_if_large):
+def test_the_product_of_two_small_tables_is_spread_over_tasks(spark):
+    nulls = spark.range(3000, numPartitions=1).selectExpr("string(NULL) AS key")
+    with settings(spark, {"spark.sql.shuffle.partitions": "16"}):
+        per_task = rows_per_task(fan_out(nulls, nulls, ["key"], null_safe=True))
+    assert sum(per_task) == 9_000_000 and max(per_task) < 0.2 * sum(per_task)
+
+
+def test_millions_of_rows_are_not_broadcast_for_being_few_bytes(spark, tmp_path, capsys):
+    spark.range(3_000_000).selectExpr("id DIV 10000 AS key", "'name' AS name").write.parquet(f"{tmp_path}/repeats")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1m"}):
+        fan_out(spark.range(200_000).toDF("key"), spark.read.parquet(f"{tmp_path}/repeats"), ["key"]).explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
+def test_a_salted_join_survives_the_loss_of_shuffle_output(spark, as_if_large, tiny_tiles):
     """Half of the map output is forgotten, as when an executor is lost, so the salts of those rows are drawn again."""
     left, right = skewed(spark, 300, "left").repartition(6), skewed(spark, 60, "right")
     joined = fan_out(left, right, ["key"])

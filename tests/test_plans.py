@@ -3,9 +3,11 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from spendloom import jobs
 from spendloom.plans.staging.facts import derive_facts
+from spendloom.sources.readers import read_sources
 from tests.support import settings
 
 
@@ -25,7 +27,7 @@ def test_quality_flags_and_column_lists_reach_the_scan(spark, warehouse, plan_of
     assert "invoice_number" not in re.search(r"ReadSchema: (.*)", plan)[1]
 
 
-def test_order_lines_are_converted_without_being_shuffled(spark, warehouse, plan_of):
+def test_order_lines_are_converted_without_being_shuffled(spark, warehouse, at_both_sizes, plan_of):
     plan = plan_of(jobs.convert_currency(spark, warehouse))
     above_the_lines = plan[: plan.index("FileScan")]
     assert "BroadcastHashJoin" in above_the_lines
@@ -40,3 +42,16 @@ def test_top_lists_are_trimmed_before_the_shuffle(spark, awkward, plan_of):
     plan = plan_of(jobs.scorecard_shortlist(spark, awkward))
     assert re.search(r"WindowGroupLimit .*, 5, Partial", plan)
     assert not re.search("Cartesian|NestedLoop|Python", plan)
+
+
+def test_the_scorecard_reads_each_fact_table_at_most_twice(spark, awkward, as_if_large):
+    tables = read_sources(spark, awkward)
+    sizes = {name: tables[name].count() for name in ("spend_raw", "po_lines", "pr_header", "pr_detail", "s2c_detail")}
+    rows_read = {name: spark.sparkContext.accumulator(0) for name in sizes}
+
+    def metered(name):
+        meter = rows_read[name]
+        return tables[name].where(F.udf(lambda _: meter.add(1) is None, "boolean").asNondeterministic()("loaded_at"))
+
+    jobs.supplier_scorecard(spark, tables | {name: metered(name) for name in sizes})
+    assert all(1 <= rows_read[name].value / size <= 2 for name, size in sizes.items()), (rows_read, sizes)
