@@ -8,24 +8,23 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 INVOICE_AMOUNT = "decimal(28,6)"
-EXACT_AMOUNT = "decimal(38,10)"
+
+# Doubles below the limit are summed in this type, which has room for ten billion of the largest of them.
+EXACT_AMOUNT, EXACT_LIMIT = "decimal(38,10)", 1e18
 
 
 def parse_amount(text: Column) -> Column:
-    """Read a number with optional sign, exponent and padding. Anything else, such as ``1,250.00``, gives null."""
+    """Read a number with optional sign, exponent and outer spaces. Anything else, such as ``1,250.00``, gives null."""
+    # By itself, the cast would accept the digits of other scripts, and skip control characters at either end.
+    number = F.trim(text)
     is_ascii = F.octet_length(text) == F.length(text)
-    return F.when(is_ascii, text.try_cast(INVOICE_AMOUNT))
+    return F.when(is_ascii & (number >= "!") & (F.substring(number, -1, 1) >= "!"), number.try_cast(INVOICE_AMOUNT))
 
 
 def nan_to_null(value: Column | str) -> Column:
     return F.nanvl(value, F.lit(None))
 
 
-def exact(value: Column) -> Column:
-    """A double as a decimal that can be summed exactly. NaN and infinities give null."""
-    return value.try_cast(EXACT_AMOUNT)
-
-
 def total(amount: Column | str, where: Column | None = None) -> Column:
     """Aggregate: the sum of the amounts, of all rows or of those that meet ``where``; 0 if there is nothing to add."""
     if where is not None:
@@ -38,6 +37,13 @@ def money(amount: Column | str, where: Column | None = None) -> Column:
     return total(amount, where).cast("double")
 
 
+def sum_doubles(value: Column | str, where: Column | None = None) -> Column:
+    """Aggregate: :func:`money` for doubles, skipping NaN. Only huge and infinite values are added as doubles."""
+    value = nan_to_null(value)
+    fits = F.abs(value) < EXACT_LIMIT
+    return money(F.when(fits, value.try_cast(EXACT_AMOUNT)), where) + total(F.when(~fits, value), where)
+
+
 def ratio(numerator: Column, denominator: Column) -> Column:
     """A quotient in double precision; null if the denominator is null or 0."""
     return F.try_divide(numerator.cast("double"), denominator.cast("double"))

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from spendloom.functions.amounts import exact, money, total
+from spendloom.functions.amounts import money, sum_doubles, total
 from spendloom.functions.dates import UNDATED, month_label, month_number, month_start
 from spendloom.functions.nulls import all_present
 from spendloom.operators.currency import is_convertible
@@ -112,8 +112,8 @@ def fx_restatement(spark: SparkSession, sources: Sources) -> DataFrame:
     months = booked.groupBy("line_currency", "order_month").agg(
         F.sum("lines").alias("line_count"),
         total("lines", restated).alias("restated_lines"),
-        money(exact(F.coalesce(value * F.col("booked_multiplier"), value)), restated).alias("booked_usd"),
-        money(exact(F.coalesce(value * F.col("rate_multiplier"), value)), restated).alias("final_usd"),
+        sum_doubles(F.coalesce(value * F.col("booked_multiplier"), value), restated).alias("booked_usd"),
+        sum_doubles(F.coalesce(value * F.col("rate_multiplier"), value), restated).alias("final_usd"),
     )
     return months.where(F.col("restated_lines") > 0)
 

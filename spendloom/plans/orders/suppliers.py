@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spendloom.columns import TYPED_NAME
-from spendloom.functions.amounts import exact, money, total
+from spendloom.functions.amounts import sum_doubles, total
 from spendloom.functions.dates import UNDATED, month_number, month_start
 from spendloom.functions.nulls import all_present
 from spendloom.operators.aliases import combine_spellings
@@ -49,7 +49,7 @@ def po_dedup_loss(spark: SparkSession, sources: Sources) -> DataFrame:
     )
     return losses.groupBy(TYPED_NAME).agg(
         F.sum("lost").alias("lost_lines"),
-        money(exact(F.col("value_usd").cast("double") * F.col("lost"))).alias("lost_usd"),
+        sum_doubles(F.col("value_usd").cast("double") * F.col("lost")).alias("lost_usd"),
         F.countDistinct(*order).alias("order_count"),
     )
 

@@ -5,7 +5,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendloom.functions.amounts import exact, total
+from spendloom.functions.amounts import sum_doubles
 from spendloom.functions.dates import days, seconds_between
 from spendloom.functions.nulls import all_present
 from spendloom.operators.joins import lookup
@@ -38,14 +38,14 @@ def pr_supplier_ranking(spark: SparkSession, sources: Sources, counted: str = "p
 
 def pr_reconciliation(spark: SparkSession, sources: Sources) -> DataFrame:
     """Requisitions that lack a header or lines, have several headers, or whose lines don't add up to the header."""
-    is_header, value = F.col("source") == "header", exact(F.col("value_pr_usd"))
+    is_header, value = F.col("source") == "header", F.col("value_pr_usd")
     header_rows, line_rows = F.count_if(is_header), F.count_if(~is_header)
-    header_value, line_value = total(value, is_header), total(value, ~is_header)
+    difference = sum_doubles(F.when(is_header, value).otherwise(-value))
     problem = (
         F.when(header_rows == 0, "no_header")
         .when(line_rows == 0, "no_lines")
         .when(header_rows > 1, "repeated_header")
-        .when(F.abs(header_value - line_value) > HALF_A_CENT, "value_differs")
+        .when(F.abs(difference) > HALF_A_CENT, "value_differs")
     )
     return (
         requisition_rows(read_source(spark, sources, "pr_header"), read_source(spark, sources, "pr_detail"))
@@ -54,8 +54,8 @@ def pr_reconciliation(spark: SparkSession, sources: Sources) -> DataFrame:
         .agg(
             header_rows.alias("header_rows"),
             line_rows.alias("line_rows"),
-            header_value.cast("double").alias("header_value"),
-            line_value.cast("double").alias("line_value"),
+            sum_doubles(value, is_header).alias("header_value"),
+            sum_doubles(value, ~is_header).alias("line_value"),
             problem.alias("problem"),
         )
         .where(all_present("problem"))

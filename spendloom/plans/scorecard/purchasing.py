@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendloom.columns import NAME
-from spendloom.functions.amounts import exact, money, ratio
+from spendloom.functions.amounts import ratio, sum_doubles
 from spendloom.functions.dimensions import GEOGRAPHY, filled
 from spendloom.operators.cleaning import fill_dimensions
 from spendloom.plans.scorecard.keys import KEY, PURCHASE_KEY, with_master_taxonomy
@@ -18,7 +18,7 @@ from spendloom.sources.readers import Sources, read_source
 
 def measure_spend(spend_facts: DataFrame) -> DataFrame:
     """Spend, clients and lines per key. Repeated lines count, and so do lines without an amount."""
-    spend, clients = money(exact(F.col("spend"))), F.countDistinct("client_id")
+    spend, clients = sum_doubles("spend"), F.countDistinct("client_id")
     return (
         fill_dimensions(spend_facts)
         .groupBy(*KEY)
@@ -49,7 +49,7 @@ def _measure_documents(facts: DataFrame, master: DataFrame, kind: str, value: Co
         documents.alias(f"total_{kind}_num_p2p"),
         clients.alias(f"total_{kind}_client_num_p2p"),
         ratio(documents, clients).alias(f"average_{kind}_per_client_num_p2p"),
-        money(exact(F.col("value"))).alias(f"total_{kind}_value_num_p2p"),
+        sum_doubles("value").alias(f"total_{kind}_value_num_p2p"),
     )
     return with_master_taxonomy(measures, master)
 

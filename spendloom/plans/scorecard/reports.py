@@ -1,12 +1,13 @@
 """Reports that read the scorecard or explain it."""
 
+from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendloom.columns import NAME
-from spendloom.functions.amounts import exact, money, ratio
+from spendloom.functions.amounts import money, ratio, sum_doubles
 from spendloom.functions.dates import moment
 from spendloom.functions.dimensions import DIMENSIONS, filled
 from spendloom.functions.names import rejection_reason
@@ -33,19 +34,19 @@ def scorecard_shortlist(spark: SparkSession, sources: Sources, size: int = 5) ->
     Rows flagged as outliers are left out, since their savings can't be trusted.
     """
     market = ["subcategory", "country"]
-    savings, addressable = (F.sum(exact(F.col(c))) for c in ("total_savings_s2c", "total_addressable_spend_s2c"))
+    savings, addressable = sum_doubles("total_savings_s2c"), sum_doubles("total_addressable_spend_s2c")
     suppliers = (
         derive_scorecard(spark, sources)
         .where(~F.col("is_outlier"))
         .groupBy(*market, NAME)
         .agg(
-            F.sum(exact(F.col("cumulative_spend"))).alias("spend"),
+            sum_doubles("cumulative_spend").alias("spend"),
             ratio(savings, addressable).alias("savings_ratio"),
             F.max("awarded_invited_supplier_percentage_s2c").alias("award_rate"),
         )
     )
     largest = top_per_group(suppliers, market, [F.round("spend", 6).desc(), NAME], size)
-    spend = F.col("spend").cast("double").alias("cumulative_spend")
+    spend = F.col("spend").alias("cumulative_spend")
     return largest.select(*market, "position", NAME, spend, "savings_ratio", "award_rate")
 
 
@@ -65,6 +66,12 @@ def compare_scorecards(old: DataFrame, new: DataFrame) -> DataFrame:
     return compared.where(F.col("change_type").isNotNull())
 
 
+def as_loaded_before(tables: Mapping[str, DataFrame], time: datetime) -> dict[str, DataFrame]:
+    """The sources as they were at an earlier time. Those without load times stay whole."""
+    was_loaded = F.col("loaded_at") < moment(time)
+    return {name: rows.where(was_loaded) if "loaded_at" in rows.columns else rows for name, rows in tables.items()}
+
+
 def scorecard_changes(
     spark: SparkSession, sources: Sources, target: str | None = None, since: datetime = PREVIOUS_REFRESH
 ) -> DataFrame:
@@ -74,9 +81,7 @@ def scorecard_changes(
     """
     target = target or scratch_path(spark, "scorecard_changes")
     now = read_sources(spark, sources)
-    was_loaded = F.col("loaded_at") < moment(since)
-    then = {name: rows.where(was_loaded) if "loaded_at" in rows.columns else rows for name, rows in now.items()}
-    versions = {"old_scorecard": then, "new_scorecard": now}
+    versions = {"old_scorecard": as_loaded_before(now, since), "new_scorecard": now}
 
     def score(version: str) -> DataFrame:
         return supplier_scorecard(spark, versions[version], f"{target}/{version}")

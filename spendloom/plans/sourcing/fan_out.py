@@ -9,7 +9,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendloom.functions.amounts import exact, money, total
+from spendloom.functions.amounts import money, sum_doubles, total
 from spendloom.functions.nulls import all_present
 from spendloom.operators.aliases import usable_aliases
 from spendloom.operators.joins import lookup
@@ -63,7 +63,7 @@ def s2c_join_audit(spark: SparkSession, sources: Sources) -> DataFrame:
         tables,
         total("names").alias("named_rows"),
         money("savings").alias("source_savings"),
-        money(exact(F.col("savings").cast("double") * F.col("names"))).alias("named_savings"),
+        sum_doubles(F.col("savings").cast("double") * F.col("names")).alias("named_savings"),
     )
     copies = _at_least_once("summary_rows") * _at_least_once("contact_rows")
     audited = projects.select(

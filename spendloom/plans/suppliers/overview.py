@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendloom.functions.amounts import exact, total
+from spendloom.functions.amounts import money, sum_doubles
 from spendloom.functions.nulls import all_present
 from spendloom.operators.aliases import normalize_names_once
 from spendloom.operators.unions import stack
@@ -19,20 +19,20 @@ def supplier_overview(spark: SparkSession, sources: Sources) -> DataFrame:
     are looked up.
     """
     awarded = F.when(F.col("award_status") == 1, F.col("total_awarded_spend_usd"))
-    requested = exact(F.col("value_pr_usd"))
-    measures: dict[str, tuple[DataFrame, str, Column | str]] = {
-        "invoiced_usd": (read_checked_lines(spark, sources), "supplier_name", "amount"),
-        "ordered_usd": (read_converted_orders(spark, sources), "supplier_name_original", "value_usd"),
+    requested = sum_doubles("value_pr_usd")
+    measures: dict[str, tuple[DataFrame, str, Column]] = {
+        "invoiced_usd": (read_checked_lines(spark, sources), "supplier_name", money("amount")),
+        "ordered_usd": (read_converted_orders(spark, sources), "supplier_name_original", money("value_usd")),
         "requested_usd": (read_source(spark, sources, "pr_header"), "supplier_name_original", requested),
-        "awarded_usd": (read_source(spark, sources, "s2c_detail"), "orig_supplier_name", awarded),
+        "awarded_usd": (read_source(spark, sources, "s2c_detail"), "orig_supplier_name", money(awarded)),
     }
     spellings = stack(
-        rows.where(all_present(name)).groupBy(F.col(name).alias("supplier_name")).agg(total(value).alias(measure))
+        rows.where(all_present(name)).groupBy(F.col(name).alias("supplier_name")).agg(value.alias(measure))
         for measure, (rows, name, value) in measures.items()
     )
     aliases = read_source(spark, sources, "supplier_aliases")
     suppliers = normalize_names_once(reusable(spellings), aliases, "supplier_name")
     return suppliers.groupBy("supplier_name").agg(
-        *(F.sum(measure).cast("double").alias(measure) for measure in measures),
+        *(F.when(F.count(measure) > 0, sum_doubles(measure)).alias(measure) for measure in measures),
         sum((F.count(measure) > 0).cast("int") for measure in measures).alias("source_count"),
     )

@@ -19,6 +19,7 @@ def evaluate(spark, kind, expression, inputs):
 def test_amounts_are_read_leniently(spark):
     readable = {" 12.5 ": "12.5", "+3": "3", "-.5": "-0.5", "1.250E+03": "1250", "-0.0000005": "-0.000001"}
     unreadable = ["", "-", "n/a", "NaN", "Infinity", "1,250.00", "12,50", "$5", "(5)", "12d", "1e30", "١٢", None]
+    unreadable += ["\t12", "12\n", "\x0012", " 12\r ", "\x7f12", "12\x7f", "1\t2"]
     expected = {text: Decimal(value) for text, value in readable.items()} | dict.fromkeys(unreadable)
     assert evaluate(spark, "string", amounts.parse_amount, expected) == expected
 
@@ -26,7 +27,7 @@ def test_amounts_are_read_leniently(spark):
 def test_sums_of_doubles_do_not_depend_on_their_order(spark):
     values = frame(spark, "value double", [(0.1,), (0.2,), (1e12,), (-1e12,), (-0.3,), (float("nan"),), (None,)])
     for partitions in (1, 5):
-        assert rows(values.repartition(partitions).agg(amounts.money(amounts.exact(F.col("value"))))) == [(0.0,)]
+        assert rows(values.repartition(partitions).agg(amounts.sum_doubles("value"))) == [(0.0,)]
 
 
 MILLIONTHS = st.integers(-(10**20), 10**20) | st.integers(-400, 400)
