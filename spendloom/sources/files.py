@@ -1,7 +1,7 @@
 """The few file operations that Spark's readers and writers don't offer, on any file system that Hadoop supports."""
 
 from collections.abc import Iterator
-from contextlib import closing
+from contextlib import closing, contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -33,6 +33,16 @@ class Folder:
         self._file_system.deleteOnExit(self._path(name))
         return f"{self.location}/{name}"
 
+    @contextmanager
+    def passing_subfolder(self, prefix: str) -> Iterator[str]:
+        """Create a subfolder with a new name, and remove it again at the end of the block."""
+        name = f"{prefix}-{uuid4().hex}"
+        self.make_subfolder(name)
+        try:
+            yield f"{self.location}/{name}"
+        finally:
+            self._file_system.delete(self._path(name), True)
+
     def touch(self, name: str) -> None:
         self._file_system.createNewFile(self._path(name))
 

@@ -3,7 +3,7 @@
 A table is a folder of numbered Parquet folders, one per write::
 
     supplier_totals/00000001-snapshot-load-2021/
-    supplier_totals/00000002-upsert-load-2022/
+    supplier_totals/00000002-upsert@1-load-2022/    (lies on top of version 1)
 
 A write counts from the moment Spark leaves its ``_SUCCESS`` marker, so a failed or running write is invisible. No
 rename is needed, which makes this as safe on an object store as on HDFS. Nothing is ever overwritten or deleted.
@@ -15,36 +15,44 @@ A table has one writer at a time, and any number of readers.
 import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, reduce
+from itertools import takewhile
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from spendloom.operators.joins import lookup
 from spendloom.sources.files import Folder
-from spendloom.sources.workspace import is_small, materialize, scratch_path
+from spendloom.sources.workspace import materialize, scratch_path
 
 SNAPSHOT = "snapshot"
 APPEND = "append"
 UPSERT = "upsert"
 
 _LABEL = r"[\w.-]+"
-_VERSION_NAME = re.compile(rf"(?P<number>\d+)-(?P<kind>{SNAPSHOT}|{APPEND}|{UPSERT})(?:-(?P<label>{_LABEL}))?")
+_VERSION_NAME = re.compile(rf"(\d+)-({SNAPSHOT}|{APPEND}|{UPSERT})(?:@(\d+))?(?:-({_LABEL}))?")
 
 
 @dataclass(frozen=True)
 class Version:
     number: int
     kind: str
+    base: int
     label: str | None
     name: str
 
 
 class Table:
-    """A table that is replaced whole or appended to."""
+    """A table that is replaced whole or appended to. It can read any table, a :class:`KeyedTable` too.
 
-    def __init__(self, spark: SparkSession, location: str):
+    Every ``compact_after`` appends are merged into one, as are so many merged ones in turn. So the folders that a read
+    opens, and the times that a row is rewritten, grow only with the logarithm of the number of appends.
+    """
+
+    def __init__(self, spark: SparkSession, location: str, compact_after: int = 8):
         self.spark = spark
+        self.compact_after = compact_after
         self._folder = Folder(spark, location)
         self.location = self._folder.location
         self._written: dict[str, StructType] = {}
@@ -63,35 +71,62 @@ class Table:
 
     def read(self) -> DataFrame:
         """The current rows. The frame keeps showing them when the table changes afterwards."""
-        return self._scan(*self._plain_versions())
+        live = self._live_versions()
+        if live[-1].kind != UPSERT:
+            return self._scan(*live)
+        snapshot, *changes = map(self._scan, live)
+        layers = _layered(changes)
+        return lookup(snapshot, layers, self.keys, "left_anti", null_safe=True).unionByName(self._newest(layers))
 
     def expose(self, view: str) -> None:
         """Point a catalog view at the current rows, so that SQL users switch to them in one step."""
-        scans = (f"SELECT * FROM parquet.`{self.location}/{version.name}`" for version in self._plain_versions())
-        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {' UNION ALL '.join(scans)}")
+        live = self._live_versions()
+        scans = (f"SELECT *, {each.number} AS _layer FROM parquet.`{self.location}/{each.name}`" for each in live)
+        age = self._age() if live[-1].kind == UPSERT else "1"
+        aged = f"SELECT *, {age} AS _age FROM ({' UNION ALL '.join(scans)})"
+        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * EXCEPT (_layer, _age) FROM ({aged}) WHERE _age = 1")
+
+    @cached_property
+    def keys(self) -> list[str]:
+        """The columns by which upserts replace rows, as stored with the table."""
+        return [key for marker in self._folder.names("_keys/*") for key in marker.split(",")]
 
     def replace(self, rows: DataFrame, label: str | None = None) -> None:
         if not self.has(label):
             self._write(rows, SNAPSHOT, label)
 
     def append(self, rows: DataFrame, label: str | None = None) -> None:
-        if not self.has(label):
-            self._write(rows, APPEND, label)
+        if self.has(label):
+            return
+        if self.keys:
+            raise ValueError(f"{self.location} is keyed, and takes upserts only")
+        kept = live = self._live_versions() if self.exists() else []
+        tier = self.compact_after
+        while peers := list(takewhile(lambda v: v.kind == APPEND and v.number - v.base < tier, reversed(kept))):
+            if len(peers) + 1 < self.compact_after:
+                break
+            kept, tier = kept[: -len(peers)], tier * self.compact_after
+        if kept != live:
+            rows = self._scan(*live[len(kept) :]).unionByName(rows)
+        self._write(rows, APPEND, label, kept[-1] if kept else None)
 
     def superseded(self) -> list[str]:
         """Folders whose Parquet files a retention policy may delete. Their markers keep the record of labels."""
-        oldest_needed = self._live_versions()[0].number
-        return [f"{self.location}/{version.name}" for version in self._attempts() if version.number < oldest_needed]
+        live = self._live_versions()
+        older = (version for version in self._attempts() if version.number < live[-1].number)
+        return [f"{self.location}/{version.name}" for version in older if version not in live]
 
-    def _write(self, rows: DataFrame, kind: str, label: str | None) -> None:
+    def _write(self, rows: DataFrame, kind: str, label: str | None, base: Version | None = None) -> None:
         if label is not None and not re.fullmatch(_LABEL, label):
             raise ValueError(f"a label may hold only letters, digits, '_', '.' and '-', not {label!r}")
         number = next((version.number for version in self._attempts()), 0) + 1
-        name = "-".join(filter(None, [f"{number:08d}", kind, label]))
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(f"{self.location}/{name}")
-        if kind == SNAPSHOT:
-            self._written.clear()
-        self._written[name] = rows.schema
+        name = "-".join(filter(None, [f"{number:08d}", f"{kind}@{base.number}" if base else kind, label]))
+        marked = self._writer(rows).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        marked.parquet(f"{self.location}/{name}")
+        self._written = {name: rows.schema}
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return rows.write
 
     def _scan(self, *versions: Version) -> DataFrame:
         """Read versions of one schema. Knowing it from having written them saves the job that would look it up."""
@@ -102,52 +137,44 @@ class Table:
     def _attempts(self, pattern: str = "[0-9]*") -> Iterator[Version]:
         """The writes whose folder matches, finished or not, newest first."""
         for name in filter(None, map(_VERSION_NAME.fullmatch, self._folder.names(pattern))):
-            yield Version(int(name["number"]), name["kind"], name["label"], name.string)
+            yield Version(int(name[1]), name[2], int(name[3] or 0), name[4], name.string)
 
     def _is_finished(self, version: Version) -> bool:
         return self._folder.has(f"{version.name}/_SUCCESS")
 
     def _live_versions(self) -> list[Version]:
-        """The last snapshot and the changes since, oldest first."""
-        live = []
-        for version in filter(self._is_finished, self._attempts()):
-            live.append(version)
-            if version.kind == SNAPSHOT:
-                break
-        if not live:
+        """The latest version and those that it lies on, oldest first."""
+        live = [self.latest()]
+        if live[0] is None:
             raise FileNotFoundError(f"no table has been published at {self.location}")
-        return live[::-1]
-
-    def _plain_versions(self) -> list[Version]:
-        """The live versions, provided that their rows only have to be stacked."""
-        live = self._live_versions()
-        if any(version.kind == UPSERT for version in live):
-            raise ValueError(f"{self.location} holds upserts, and has to be read as a KeyedTable")
+        while live[0].base:
+            live.insert(0, next(self._attempts(f"{live[0].base:08d}-*")))
         return live
 
+    def _age(self) -> str:
+        return f"rank() OVER (PARTITION BY {', '.join(f'`{key}`' for key in self.keys)} ORDER BY _layer DESC)"
+
+    def _newest(self, layers: DataFrame) -> DataFrame:
+        return layers.withColumn("_age", F.expr(self._age())).where("_age = 1").drop("_layer", "_age")
+
 
 class KeyedTable(Table):
     """A table whose rows are replaced key by key.
 
     An upsert writes only the keys that changed, and readers lay the changes over the last snapshot. The merged rows
-    are stored as a new snapshot instead after ``compact_after`` writes, which bounds the work of a read, and as long
-    as the table is so small that this is the cheaper way.
+    are stored as a new snapshot instead after ``compact_after`` writes, which bounds the work of a read.
     """
 
     def __init__(self, spark: SparkSession, location: str, keys: Sequence[str], compact_after: int = 8):
-        super().__init__(spark, location)
+        super().__init__(spark, location, compact_after)
         self.keys = list(keys)
-        self.compact_after = compact_after
 
     def read(self, keys_of: DataFrame | None = None) -> DataFrame:
         """The current rows: all of them, or those whose key occurs in ``keys_of``."""
-        snapshot, *changes = (self._scan(version) for version in self._live_versions())
-        if keys_of is not None:
-            return self._newest(self._by_key(_layered([snapshot, *changes]), keys_of, "left_semi"))
-        if not changes:
-            return snapshot
-        layers = _layered(changes)
-        return self._by_key(snapshot, layers, "left_anti").unionByName(self._newest(layers))
+        if keys_of is None:
+            return super().read()
+        layers = _layered([self._scan(version) for version in self._live_versions()])
+        return self._newest(lookup(layers, keys_of, self.keys, "left_semi", null_safe=True))
 
     def upsert(self, rows: DataFrame, label: str | None = None) -> None:
         """Store ``rows`` in place of all rows with the same keys."""
@@ -156,7 +183,7 @@ class KeyedTable(Table):
         elif self._snapshot_is_due():
             self.replace(self._newest(_layered([*map(self._scan, self._live_versions()), rows])), label)
         elif not self.has(label):
-            self._write(rows, UPSERT, label)
+            self._write_changes(rows, label)
 
     def accumulate(self, rows: DataFrame, combine: Sequence[Column], label: str) -> None:
         """Fold ``rows`` into the stored row of their key. ``combine`` aggregates rows into one of the same shape."""
@@ -170,19 +197,14 @@ class KeyedTable(Table):
             self.replace(fold(self.read(), rows), label)
         elif not self.has(label):
             changed = materialize(fold(rows))
-            self._write(fold(self.read(keys_of=changed), changed), UPSERT, label)
+            self._write_changes(fold(self.read(keys_of=changed), changed), label)
 
     def _snapshot_is_due(self) -> bool:
-        live = self._live_versions()
-        return len(live) >= self.compact_after or is_small(self._scan(*live))
-
-    def _newest(self, layers: DataFrame) -> DataFrame:
-        age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc("_layer")))
-        return layers.withColumn("_age", age).where("_age = 1").drop("_layer", "_age")
+        return len(self._live_versions()) >= self.compact_after
 
-    def _by_key(self, rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
-        others = others.select(*self.keys).toDF(*(f"_{key}" for key in self.keys))
-        return rows.join(others, [F.col(key).eqNullSafe(F.col(f"_{key}")) for key in self.keys], how)
+    def _write_changes(self, rows: DataFrame, label: str | None) -> None:
+        self._folder.touch(f"_keys/{','.join(self.keys)}")
+        self._write(rows, UPSERT, label, self.latest())
 
 
 def _layered(frames: Sequence[DataFrame]) -> DataFrame:

@@ -6,6 +6,9 @@ and gives the planner a true size to choose joins by.
 
 import tempfile
 import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from pathlib import Path
 from uuid import uuid4
@@ -17,6 +20,7 @@ from spendloom.sources.files import Folder
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _folder_lock = threading.Lock()
+_step_folder: ContextVar[str | None] = ContextVar("step_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -31,19 +35,34 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 @cache
-def _run_folder(spark: SparkSession, parent: str) -> str:
+def _make_run_folder(spark: SparkSession, parent: str) -> str:
     return Folder(spark, parent).make_temporary_subfolder("spendloom")
 
 
+def _run_folder(spark: SparkSession) -> str:
+    with _folder_lock:
+        return _make_run_folder(spark, shared_folder(spark))
+
+
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """An unused location in the shared folder that lasts as long as the application."""
-    with _folder_lock:
-        return f"{_run_folder(spark, shared_folder(spark))}/{purpose}-{uuid4().hex[:12]}"
+    return f"{_run_folder(spark)}/{purpose}-{uuid4().hex[:12]}"
+
+
+@contextmanager
+def short_lived_steps(spark: SparkSession) -> Iterator[None]:
+    """What this thread materializes within the block is removed at its end, so a long-running job piles nothing up."""
+    with Folder(spark, _run_folder(spark)).passing_subfolder("steps") as location:
+        token = _step_folder.set(location)
+        try:
+            yield
+        finally:
+            _step_folder.reset(token)
 
 
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` now, once, and continue from the written rows."""
-    path = scratch_path(df.sparkSession, "step")
+    path = f"{_step_folder.get() or _run_folder(df.sparkSession)}/step-{uuid4().hex[:12]}"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
@@ -58,7 +77,7 @@ def estimated_bytes(df: DataFrame) -> int:
 
 
 def is_small(df: DataFrame) -> bool:
-    """Whether the estimated size is within the session's broadcast limit."""
+    """Whether the estimated size is within the session's broadcast limit. It is no bound on memory."""
     limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return limit >= 0 and estimated_bytes(df) <= limit
 

@@ -1,4 +1,3 @@
-import os
 from collections.abc import Callable, Iterator
 from pathlib import Path
 
@@ -6,8 +5,9 @@ import pytest
 from pyspark.sql import SparkSession
 
 from spendloom.session import build_session
+from spendloom.sources.tables import Table
 from tests.awkward import awkward_rows
-from tests.support import AS_IF_LARGE, settings, write_sources
+from tests.support import AS_IF_LARGE, sample_data, settings, stoppable_write, write_sources
 
 
 @pytest.fixture(scope="session")
@@ -25,7 +25,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.sql.session.timeZone": "America/New_York",
         "spark.ui.showConsoleProgress": "false",
     }
-    with build_session("spendloom tests", local) as session:
+    with build_session("spendloom tests", local) as session, pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Table, "_write", stoppable_write)
         session.sparkContext.setLogLevel("ERROR")
         yield session
 
@@ -44,7 +45,7 @@ def at_both_sizes(request: pytest.FixtureRequest) -> None:
 
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
-    return Path(os.environ["TEST_DATA_DIR"])
+    return sample_data()
 
 
 @pytest.fixture(scope="session")

@@ -1,7 +1,9 @@
 """Building small inputs and comparing results."""
 
 import math
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+import os
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
@@ -23,6 +25,13 @@ AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive
 DEFAULTS = {"loaded_at": "2022-01-01 00:00", **GOOD_FLAGS}
 
 
+def sample_data() -> Path:
+    """The folder with the sample warehouses. A test that needs it is skipped if there is none."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR is not set")
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
 def at(text: str) -> datetime:
     return datetime.fromisoformat(text)
 
@@ -119,18 +128,34 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
             spark.conf.set(key, value)
 
 
+def side_by_side(request: pytest.FixtureRequest, check: Callable[..., None]) -> Iterator[dict[tuple, Future]]:
+    """Check the module's selected ``case`` parameters a few at a time: on small inputs a job leaves most cores idle."""
+    tests = [item for item in request.session.items if item.module is request.module and "case" in item.fixturenames]
+    pool = ThreadPoolExecutor(max_workers=7)
+    yield {case: pool.submit(check, *case) for case in (test.callspec.params["case"] for test in tests)}
+    pool.shutdown(cancel_futures=True)
+
+
+_stops: dict[str, tuple[str, bool]] = {}
+_write = Table._write
+
+
+def stoppable_write(table: Table, new_rows: DataFrame, kind: str, label: str | None, *base: object) -> None:
+    """Stands in for the write of every table during the tests, so that :func:`stopped_at` works in any thread."""
+    stop_label, written = _stops.get(table.location, ("", True))
+    is_the_spot = stop_label and (label or "").startswith(stop_label)
+    if written or not is_the_spot:
+        _write(table, new_rows, kind, label, *base)
+    if is_the_spot:
+        raise RuntimeError("stopped by the test")
+
+
 @contextmanager
-def stopped_at(table: str, label: str, *, written: bool) -> Iterator[None]:
-    """Expect the enclosed job to stop just before, or just after, it writes ``label`` to the named table."""
-    write = Table._write
-
-    def interrupted(self: Table, new_rows: DataFrame, kind: str, new_label: str | None) -> None:
-        is_the_spot = self.location.endswith(table) and new_label == label
-        if written or not is_the_spot:
-            write(self, new_rows, kind, new_label)
-        if is_the_spot:
-            raise RuntimeError("stopped by the test")
-
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
-        patch.setattr(Table, "_write", interrupted)
-        yield
+def stopped_at(location: str, label: str, *, written: bool) -> Iterator[None]:
+    """Expect the enclosed job to stop just before, or just after, it writes a label that starts so to a table."""
+    _stops[location] = label, written
+    try:
+        with pytest.raises(Exception, match="stopped by the test"):
+            yield
+    finally:
+        del _stops[location]

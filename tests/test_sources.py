@@ -3,7 +3,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from spendloom.sources.readers import MissingColumnsError, read_source
+from spendloom.sources.readers import MissingColumnsError, open_address, read_source
 from spendloom.sources.sinks import export
 from spendloom.sources.tables import KeyedTable, Table, publish
 from spendloom.sources.workspace import is_small, materialize, shared_folder
@@ -82,8 +82,25 @@ def test_upserts_match_a_dictionary_across_compactions(spark, tmp_path, as_if_la
         table.upsert(frame(spark, "name string, step int", [(name, step) for name in changed]))
         assert sorted(rows(table.read()), key=str) == sorted(expected.items(), key=str)
     assert len(table.superseded()) == 3
-    with pytest.raises(ValueError, match="KeyedTable"):
-        Table(spark, tmp_path).read()
+    Table(spark, tmp_path).expose("steps")
+    assert rows(spark.table("steps")) == rows(open_address(spark, f"published:{tmp_path}")) == rows(table.read())
+
+
+def test_an_upsert_writes_only_the_changes_however_small_the_table(spark, tmp_path):
+    table = KeyedTable(spark, tmp_path, ["id"])
+    table.upsert(spark.range(5))
+    table.upsert(spark.range(4, 6))
+    assert rows(spark.read.parquet(f"{tmp_path}/{table.latest().name}")) == [(4,), (5,)]
+
+
+def test_appends_are_merged_in_tiers_and_their_labels_remembered(spark, tmp_path):
+    table, folders = Table(spark, tmp_path, compact_after=3), []
+    for number in [*range(10), 0]:
+        table.append(spark.range(number, number + 1, numPartitions=1), f"batch-{number}")
+        folders.append(len({Path(file).parent for file in table.read().inputFiles()}))
+    assert folders == [1, 2, 1, 2, 3, 2, 3, 4, 1, 2, 2]
+    assert rows(Table(spark, tmp_path).read()) == [(number,) for number in range(10)]
+    assert len(table.superseded()) == 8
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark):
