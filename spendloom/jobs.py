@@ -24,7 +24,7 @@ from spendloom.plans.requisitions.reports import (
 )
 from spendloom.plans.scorecard.assembly import supplier_scorecard
 from spendloom.plans.scorecard.purchasing import po_metrics, pr_metrics, spend_metrics
-from spendloom.plans.scorecard.refresh import full_refresh
+from spendloom.plans.scorecard.refresh import full_refresh, refresh_catalog
 from spendloom.plans.scorecard.reports import scorecard_changes, scorecard_shortlist, scorecard_spend_bridge
 from spendloom.plans.scorecard.sourcing import award_rate, s2c_cohort_metrics, s2c_metrics
 from spendloom.plans.scorecard.spine import supplier_spine
@@ -36,6 +36,7 @@ from spendloom.plans.sourcing.competition import (
     uncontested_awards,
 )
 from spendloom.plans.sourcing.fan_out import s2c_join_audit, s2c_supplier_counts, s2c_table_shapes
+from spendloom.plans.sourcing.opportunities import sourcing_opportunities
 from spendloom.plans.sourcing.savings import incumbent_retention, savings_benchmarks, savings_outlier_projects
 from spendloom.plans.spend.audits import (
     duplicate_invoices,
@@ -80,6 +81,7 @@ JOBS = {
     "scorecard": (
         supplier_scorecard,
         full_refresh,
+        refresh_catalog,
         supplier_spine,
         spend_metrics,
         s2c_metrics,
@@ -138,6 +140,7 @@ JOBS = {
         supplier_contact_directory,
         supplier_win_rank,
         uncontested_awards,
+        sourcing_opportunities,
     ),
     "suppliers": (
         normalize_suppliers,

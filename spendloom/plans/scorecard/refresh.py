@@ -1,18 +1,20 @@
 """The end-to-end run: four staged tables, then the scorecard."""
 
+import hashlib
 import logging
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendloom.columns import NAME
-from spendloom.functions.amounts import exact, money
+from spendloom.functions.amounts import sum_doubles
 from spendloom.operators.unions import stack
 from spendloom.plans.scorecard.assembly import build_scorecard
-from spendloom.plans.scorecard.keys import NAME
 from spendloom.plans.staging.facts import STAGED_TABLES, derive_facts
 from spendloom.session import concurrently
-from spendloom.sources.readers import Sources, conform, read_sources
+from spendloom.sources.catalog import register
+from spendloom.sources.readers import Sources, read_sources, source_state
 from spendloom.sources.tables import Table
 from spendloom.sources.workspace import scratch_path
 
@@ -28,32 +30,32 @@ CONTROLS = {
 }
 
 
-def refresh_tables(
-    spark: SparkSession, sources: Sources, target: str, run_id: str | None = None
-) -> dict[str, DataFrame]:
-    """Replace the five tables in the folder ``target`` and return them as read back.
+def refresh_tables(spark: SparkSession, sources: Sources, target: str, run_id: str = "") -> dict[str, Table]:
+    """Bring the five tables in the folder ``target`` up to date with the sources, all of which are checked first.
 
-    All sources are checked before anything is written. Each write is labelled with ``run_id``, and a table that
-    already has the label is not built again. The default id changes only when a scorecard is published, so starting
-    a stopped run again completes it; pass a new id to start over instead.
+    Each write is labelled with the state of the sources behind it. A table whose latest version has that label is not
+    built again, so a restart completes a stopped run, but never keeps a table whose sources have changed since.
+    ``run_id`` is part of the label: pass a new one to rebuild everything.
     """
     raw = read_sources(spark, sources)
-    scorecard = Table(spark, f"{target}/supplier_scorecard")
-    if run_id is None:
-        published = scorecard.latest()
-        run_id = f"refresh-{published.number + 1 if published else 1}"
+    states = dict(zip(raw, concurrently(spark, lambda name: source_state(spark, sources, name), list(raw))))
+    tables = {name: Table(spark, f"{target}/{name}") for name in CONTROLS}
 
-    def stage(name: str) -> DataFrame:
-        table = Table(spark, f"{target}/{name}")
-        if table.has(run_id):
-            log.info("%s was finished earlier in %s", name, run_id)
+    def update(name: str, inputs: Iterable[str], build: Callable[[], DataFrame]) -> DataFrame:
+        state = hashlib.sha256(repr([run_id, *map(states.get, inputs)]).encode()).hexdigest()[:32]
+        latest = tables[name].latest()
+        if latest and (latest.label or "").endswith(state):
+            log.info("%s is up to date", name)
         else:
-            table.replace(derive_facts(spark, raw, name), run_id)
-        return conform(table.read(), STAGED_TABLES[name].schema, name)
+            tables[name].replace(build(), f"refresh-{latest.number + 1 if latest else 1}-{state}")
+        return tables[name].read()
+
+    def stage(name: str) -> DataFrame:
+        return update(name, STAGED_TABLES[name].sources, lambda: derive_facts(spark, raw, name))
 
     facts = dict(zip(STAGED_TABLES, concurrently(spark, stage, list(STAGED_TABLES))))
-    scorecard.replace(build_scorecard(facts, raw["supplier_aliases"], raw["supplier_master"]), run_id)
-    return {**facts, "supplier_scorecard": scorecard.read()}
+    update("supplier_scorecard", raw, lambda: build_scorecard(facts, raw["supplier_aliases"], raw["supplier_master"]))
+    return tables
 
 
 def control_totals(name: str, table: DataFrame) -> DataFrame:
@@ -64,13 +66,26 @@ def control_totals(name: str, table: DataFrame) -> DataFrame:
         F.count("*").alias("row_count"),
         F.lit(len(table.columns)).alias("column_count"),
         F.countDistinct(supplier).alias("supplier_count"),
-        money(exact(F.expr(amount))).alias("amount_total"),
+        sum_doubles(F.expr(amount)).alias("amount_total"),
     )
 
 
-def full_refresh(
-    spark: SparkSession, sources: Sources, target: str | None = None, run_id: str | None = None
-) -> DataFrame:
+def full_refresh(spark: SparkSession, sources: Sources, target: str | None = None, run_id: str = "") -> DataFrame:
     """Run the four staging jobs and the scorecard, resuming a stopped run, and return each table's control totals."""
     tables = refresh_tables(spark, sources, target or scratch_path(spark, "refresh"), run_id)
-    return stack(control_totals(name, table) for name, table in tables.items())
+    return stack(control_totals(name, table.read()) for name, table in tables.items())
+
+
+def refresh_catalog(
+    spark: SparkSession, sources: Sources, target: str | None = None, namespace: str = "procurement", run_id: str = ""
+) -> DataFrame:
+    """Run the full refresh, publish its five tables by name in a catalog namespace, and return their control totals.
+
+    The names switch only once all five tables are written, so a failed run leaves the previous ones in place. The
+    files go to ``target``, by default a folder in the namespace's location.
+    """
+    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace}")
+    target = target or f"{spark.catalog.getDatabase(namespace).locationUri}/spendloom-versions"
+    for name, table in refresh_tables(spark, sources, target, run_id).items():
+        register(table, f"{namespace}.{name}")
+    return stack(control_totals(name, spark.table(f"{namespace}.{name}")) for name in CONTROLS)

@@ -18,6 +18,7 @@ from collections.abc import Iterable, Mapping
 from os import PathLike
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spendloom.session import concurrently
@@ -27,6 +28,8 @@ from spendloom.sources.tables import Table
 
 Sources = str | PathLike | Mapping[str, DataFrame | str]
 
+_ADDRESS_KINDS = ("table", "sql", "published", "csv", "orc", "json")
+
 
 class MissingColumnsError(ValueError):
     """A table lacks columns that its schema declares."""
@@ -73,13 +76,28 @@ def folder_addresses(folder: str | PathLike) -> dict[str, str]:
 
 def read_source(spark: SparkSession, sources: Sources, name: str, schema: str | None = None) -> DataFrame:
     """One source under its declared schema. A missing column fails here, before any work is done."""
-    addresses = sources if isinstance(sources, Mapping) else folder_addresses(sources)
-    if name not in addresses:
-        raise ValueError(f"no source was given for {name}")
-    return conform(open_address(spark, addresses[name]), schema or SOURCE_SCHEMAS[name], name)
+    return conform(open_address(spark, _address(sources, name)), schema or SOURCE_SCHEMAS[name], name)
+
+
+def source_state(spark: SparkSession, sources: Sources, name: str) -> str:
+    """A text that changes when a source does. Plain Parquet files are only listed; any other source is read."""
+    address = _address(sources, name)
+    if isinstance(address, str) and address.partition(":")[0] not in _ADDRESS_KINDS:
+        parts = spark.read.load(address, "binaryFile").select("path", "length", "modificationTime")
+    else:
+        parts = read_source(spark, sources, name)
+    digest = F.xxhash64(*parts.columns, *map(F.isnull, parts.columns))
+    return str(tuple(parts.agg(F.count("*"), F.sum(digest.cast("decimal(28,0)"))).first()))
 
 
 def read_sources(spark: SparkSession, sources: Sources, names: Iterable[str] = SOURCE_SCHEMAS) -> dict[str, DataFrame]:
     """Several sources, all checked at once. The result can be passed on as ``sources``."""
     names = list(names)
     return dict(zip(names, concurrently(spark, lambda name: read_source(spark, sources, name), names)))
+
+
+def _address(sources: Sources, name: str) -> DataFrame | str:
+    addresses = sources if isinstance(sources, Mapping) else folder_addresses(sources)
+    if name not in addresses:
+        raise ValueError(f"no source was given for {name}")
+    return addresses[name]

@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 
 from spendloom.columns import NAME
-from spendloom.jobs import full_refresh, scorecard_shortlist, spend_facts, supplier_scorecard
+from spendloom.jobs import full_refresh, refresh_catalog, scorecard_shortlist, spend_facts, supplier_scorecard
 from spendloom.plans.scorecard.assembly import build_scorecard
 from spendloom.plans.staging.facts import STAGED_TABLES
 from spendloom.sources.readers import MissingColumnsError, read_sources
@@ -136,9 +136,44 @@ def test_a_refresh_checks_all_sources_before_it_writes(spark, awkward, tmp_path)
 def test_a_stopped_refresh_is_completed_without_redoing_tables(spark, sources, awkward, tmp_path):
     target = str(tmp_path)
     full_refresh(spark, sources(spend_raw=[invoice("Older", 80), invoice("C", 20)]), target)
-    with stopped_at("po_facts", "refresh-2", written=False):
+    with stopped_at(f"{target}/po_facts", "refresh-2", written=False):
         full_refresh(spark, awkward, target)
     assert rows(Table(spark, f"{target}/supplier_scorecard").read(), NAME) == [("Older",)]
 
     assert_matches_specification(full_refresh(spark, awkward, target), awkward, "full_refresh")
     assert [len(list(table.iterdir())) for table in Path(target).iterdir()] == [2] * 5
+
+
+def test_a_restart_redoes_just_the_tables_whose_sources_changed(spark, sources, tmp_path):
+    target, folder = str(tmp_path), sources(spend_raw=[invoice("Old", 80), invoice("C", 20)])
+    with stopped_at(f"{target}/supplier_scorecard", "refresh", written=False):
+        full_refresh(spark, folder, target)
+    newer = sources(spend_raw=[invoice("New", 80), invoice("C", 20)])
+    Path(folder, "spend_raw.parquet").write_bytes(Path(newer, "spend_raw.parquet").read_bytes())
+    with stopped_at(f"{target}/supplier_scorecard", "refresh", written=True):
+        full_refresh(spark, folder, target)
+    full_refresh(spark, folder, target)
+    assert rows(Table(spark, f"{target}/supplier_scorecard").read(), NAME) == [("New",)]
+    versions = {table.name: len(list(table.iterdir())) for table in tmp_path.iterdir()}
+    assert versions == dict.fromkeys([*STAGED_TABLES, "supplier_scorecard"], 1) | {"spend_facts": 2}
+
+
+def test_catalog_names_are_replaced_night_after_night(spark, sources, tmp_path):
+    def publish(largest):
+        tables = read_sources(spark, sources(spend_raw=[invoice(largest, 80), invoice("C", 20)]))
+        refresh_catalog(spark, tables, str(tmp_path), "nightly")
+
+    def names():
+        return [rows(spark.sql(f"SELECT {NAME} FROM nightly.{name}")) for name in ("spend_facts", "supplier_scorecard")]
+
+    spark.sql("CREATE NAMESPACE nightly")
+    for name in ("spend_facts", "bystander"):
+        spark.range(1).write.saveAsTable(f"nightly.{name}")
+    spark.sql("CREATE VIEW nightly.po_facts AS SELECT 1")
+    publish("A")
+    with stopped_at(f"{tmp_path}/supplier_scorecard", "refresh", written=False):
+        publish("B")
+    assert names() == [[("A",)]] * 2
+    publish("B")
+    assert names() == [[("B",)]] * 2
+    assert (rows(spark.table("nightly.po_facts")), rows(spark.table("nightly.bystander"))) == ([], [(0,)])
