@@ -1,12 +1,18 @@
-"""Dividing a table's history into the loads that brought it."""
+"""Dividing a growing table into loads by ``loaded_at``, so that every row is in exactly one load over all runs."""
 
+from collections.abc import Callable
 from datetime import datetime
+from itertools import pairwise
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendloom.functions.dates import moment
+from spendloom.sources.files import Folder
+from spendloom.sources.workspace import short_lived_steps
+
+_LABEL_FORMAT = "load-%Y-%m-%dT%H.%M.%S.%f"
 
 
 class Load(NamedTuple):
@@ -14,15 +20,68 @@ class Load(NamedTuple):
 
     label: str
     rows: DataFrame
+    until: datetime = datetime.min
+
+
+class BackdatedRowsError(ValueError):
+    """A table has gained rows whose ``loaded_at`` lies in a range that was already taken from it."""
+
+
+class LoadLog:
+    """The ranges of ``loaded_at`` that have been taken from one table, kept as marker files.
+
+    A load runs from the end of the one before it up to its own latest row. Its end is recorded before any of it is
+    stored, so a load that is repeated after a stop has the same rows, however the table has grown since.
+    """
+
+    def __init__(self, spark: SparkSession, location: str):
+        self._folder = Folder(spark, location)
+
+    def pending(self, table: DataFrame, period: Column | None = None) -> list[Load]:
+        """The unfinished loads, oldest first. New rows make one load per ``period``, by default their calendar year.
+
+        A table that has never had a row gives one empty load.
+        """
+        self._plan(table, F.year("loaded_at") if period is None else period)
+        labels = [label for label, _ in self._planned()]
+        if not labels:
+            return [Load("empty", table.limit(0))]
+        finished = next(self._folder.names("finished/*"), "")
+        return [
+            Load(label, table.where(~_is_within(before) & _is_within(label)), datetime.strptime(label, _LABEL_FORMAT))
+            for before, label in pairwise([None, *labels])
+            if label > finished
+        ]
+
+    def finish(self, load: Load) -> None:
+        self._folder.touch(f"finished/{load.label}")
+
+    def _planned(self) -> list[tuple[str, int]]:
+        """Each load's label, and the number of rows up to its end."""
+        markers = (name.split("@") for name in self._folder.names("planned/*"))
+        return sorted((label, int(rows)) for label, rows in markers)
+
+    def _plan(self, table: DataFrame, period: Column) -> None:
+        last, taken = max(self._planned(), default=(None, 0))
+        periods = table.groupBy(F.when(~_is_within(last), period).alias("period"))
+        found = periods.agg(F.max("loaded_at").alias("until"), F.count("*").alias("rows")).collect()
+        rows = sum(row.rows for row in found if row.period is None)
+        if rows > taken:
+            raise BackdatedRowsError(f"{rows - taken} new rows are dated no later than {last}; start a new target")
+        for until, new_rows in sorted((row.until, row.rows) for row in found if row.period is not None):
+            rows += new_rows
+            self._folder.touch(f"planned/load-{until.isoformat(timespec='microseconds').replace(':', '.')}@{rows}")
 
 
-def yearly_loads(table: DataFrame) -> list[Load]:
-    """One load per calendar year of ``loaded_at``, oldest first. An empty table gives one empty load."""
+def apply_new_loads(table: DataFrame, target: str, merge: Callable[[Load], None], period: Column | None = None) -> None:
+    """Hand ``merge`` each load of ``table`` that the folder ``target`` hasn't finished yet."""
+    log = LoadLog(table.sparkSession, f"{target}/_loads")
+    for load in log.pending(table, period):
+        with short_lived_steps(table.sparkSession):
+            merge(load)
+        log.finish(load)
 
-    def load(year: int) -> Load:
-        # A range, unlike a test on the year, lets the scan skip the files of other years.
-        first, last = moment(datetime.min.replace(year=year)), moment(datetime.max.replace(year=year))
-        return Load(f"load-{year}", table.where(F.col("loaded_at").between(first, last)))
 
-    years = table.select(F.year("loaded_at").alias("year")).distinct().collect()
-    return [load(year) for year in sorted(row.year for row in years)] or [Load("empty", table)]
+def _is_within(label: str | None) -> Column:
+    """Whether a row belongs to this load or an earlier one. Such a range lets the scan skip the other files."""
+    return F.col("loaded_at") <= moment(datetime.strptime(label, _LABEL_FORMAT)) if label else F.lit(False)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from spendloom.functions.dates import moment, month_label
 from spendloom.functions.nulls import all_present
-from spendloom.loads.batches import Load, yearly_loads
+from spendloom.loads.batches import Load, apply_new_loads
 from spendloom.sources.files import Folder
 from spendloom.sources.readers import Sources, read_source
 from spendloom.sources.schemas import SOURCE_SCHEMAS
@@ -46,9 +46,9 @@ class CurrentOrderLines:
 
 def po_lines_upsert(spark: SparkSession, sources: Sources, target: str | None = None) -> DataFrame:
     """Keep a table of current order lines by merging the yearly loads, with their amended and repeated lines."""
-    current = CurrentOrderLines(spark, target or scratch_path(spark, "current_order_lines"))
-    for load in yearly_loads(read_source(spark, sources, "po_lines")):
-        current.merge(load)
+    target = target or scratch_path(spark, "current_order_lines")
+    current = CurrentOrderLines(spark, target)
+    apply_new_loads(read_source(spark, sources, "po_lines"), target, current.merge)
     return current.lines.read()
 
 
@@ -86,13 +86,9 @@ def po_month_backfill(
     spark: SparkSession, sources: Sources, target: str | None = None, late_from: datetime = YEAR_END_CLOSE
 ) -> DataFrame:
     """Store order lines by month, add those loaded from ``late_from`` on as a late load, and report on each month."""
-    table = MonthlyOrderLines(spark, target or scratch_path(spark, "order_lines_by_month"))
-    lines = read_source(spark, sources, "po_lines")
-    came_late = F.col("loaded_at") >= moment(late_from)
-    table.add(Load("initial", lines.where(~came_late)))
-    table.add(Load("late", lines.where(came_late)))
-
-    is_late = F.col("load") == "late"
+    target = target or scratch_path(spark, "order_lines_by_month")
+    table, is_late = MonthlyOrderLines(spark, target), F.col("loaded_at") >= moment(late_from)
+    apply_new_loads(read_source(spark, sources, "po_lines"), target, table.add, period=is_late)
     return (
         table.read()
         .groupBy("order_month")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spendloom.functions.nulls import all_present
-from spendloom.loads.batches import Load, yearly_loads
+from spendloom.loads.batches import Load, apply_new_loads
 from spendloom.sources.readers import Sources, read_source
 from spendloom.sources.tables import KeyedTable
 from spendloom.sources.workspace import reusable, scratch_path
@@ -48,6 +48,5 @@ class ProjectHistory:
 def project_status_history(spark: SparkSession, sources: Sources, target: str | None = None) -> DataFrame:
     """Keep a history of each project's status and spend by merging the yearly loads of its summary."""
     history = ProjectHistory(spark, target or scratch_path(spark, "project_history"))
-    for load in yearly_loads(read_source(spark, sources, "s2c_summary")):
-        history.merge(load)
+    apply_new_loads(read_source(spark, sources, "s2c_summary"), history.versions.location, history.merge)
     return history.versions.read()

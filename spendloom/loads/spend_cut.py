@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from spendloom.columns import SUPPLIER
 from spendloom.functions.amounts import total
-from spendloom.loads.batches import Load, yearly_loads
+from spendloom.loads.batches import Load, apply_new_loads
 from spendloom.operators import pareto
 from spendloom.operators.unions import stack
 from spendloom.plans.inputs import read_checked_lines
@@ -34,25 +34,33 @@ class RunningSpendCut:
 
         # Membership now, less all logged moves, leaves +1 for a supplier that enters and -1 for one that leaves.
         members = pareto.cut(totals, SUPPLIER, threshold=self.threshold)
-        moves = [totals, members.select(SUPPLIER, F.lit(1).alias("move"))]
+        moves = [totals.withColumn("logged_year", F.lit(None).cast("int")), members.selectExpr(SUPPLIER, "1 AS move")]
         if self.log.exists():
-            undone = F.when(F.col("change_type") == "entered", -1).otherwise(1)
-            moves.append(self.log.read().select(SUPPLIER, undone.alias("move")))
-        net = stack(moves).groupBy(SUPPLIER).agg(F.sum("move").alias("move"), F.max("weight").alias("weight"))
-        changes = net.where(F.col("move") != 0).select(
-            totals.agg(F.max("load_year")).scalar().alias("load_year"),
-            SUPPLIER,
-            F.when(F.col("move") > 0, "entered").otherwise("left").alias("change_type"),
-            F.col("weight").cast("double").alias("total_spend"),
+            moves.append(self.log.read().selectExpr(SUPPLIER, "-move AS move", "load_year AS logged_year"))
+        net = stack(moves).groupBy(SUPPLIER).agg(
+            total("move").alias("move"),
+            F.max("weight").cast("double").alias("total_spend"),
+            F.max("logged_year").alias("logged_year"),
         )
-        self.log.append(changes, load.label)
+        entries = net.withColumns({"load_year": totals.agg(F.max("load_year")).scalar(), "load": F.lit(load.label)})
+        # A supplier that moved earlier in the same year is logged again, for its new total.
+        self.log.append(entries.where("move != 0 OR logged_year = load_year").drop("logged_year"), load.label)
+
+    def yearly_changes(self) -> DataFrame:
+        """Who ``entered`` or ``left`` from one year's end to the next, in however many loads a year arrived."""
+        move = F.sum("move")
+        netted = self.log.read().groupBy("load_year", SUPPLIER).agg(
+            F.when(move > 0, "entered").when(move < 0, "left").alias("change_type"),
+            F.max_by("total_spend", "load").alias("total_spend"),
+        )
+        return netted.where(F.col("change_type").isNotNull())
 
 
 def spend_cut_incremental(
     spark: SparkSession, sources: Sources, target: str | None = None, threshold: float = pareto.THRESHOLD
 ) -> DataFrame:
     """Update stored supplier totals year by year, and log which suppliers enter or leave the top 90% of spend."""
-    running = RunningSpendCut(spark, target or scratch_path(spark, "spend_cut"), threshold)
-    for load in yearly_loads(read_checked_lines(spark, sources)):
-        running.merge(load)
-    return running.log.read()
+    target = target or scratch_path(spark, "spend_cut")
+    running = RunningSpendCut(spark, target, threshold)
+    apply_new_loads(read_checked_lines(spark, sources), target, running.merge)
+    return running.yearly_changes()

@@ -3,15 +3,15 @@
 from collections.abc import Mapping
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 
-from spendloom.functions.dates import days
+from spendloom.functions.dates import days, month_number
 from spendloom.functions.nulls import all_present
 from spendloom.operators.joins import lookup
 from spendloom.operators.unions import stack
 from spendloom.sources.readers import Sources
-from spendloom.sources.tables import KeyedTable, Table
+from spendloom.sources.tables import KeyedTable, Table, Version
 from spendloom.sources.workspace import materialize
 from spendloom.streaming.job import Flow, StreamJob
 from spendloom.streaming.replay import replay
@@ -19,6 +19,18 @@ from spendloom.streaming.replay import replay
 PARTIES = ["clientid", "supplier_name_original"]
 
 
+class OrderDays(Table):
+    """The days on which each order has lines, stored by ``month`` so that a batch opens only the months it touches."""
+
+    SCHEMA = "clientid bigint, supplier_name_original string, day date, po_number string, month int"
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return rows.hint("rebalance", "month").write.partitionBy("month")
+
+    def _scan(self, *versions: Version) -> DataFrame:
+        return stack(self.spark.read.schema(self.SCHEMA).parquet(f"{self.location}/{each.name}") for each in versions)
+
+
 class OrderBursts(StreamJob):
     """Runs of one client's orders to one supplier in which no gap exceeds 24 hours.
 
@@ -31,8 +43,8 @@ class OrderBursts(StreamJob):
     feeds = ("po_lines",)
 
     @cached_property
-    def order_days(self) -> Table:
-        return Table(self.spark, f"{self.target}/order_days")
+    def order_days(self) -> OrderDays:
+        return OrderDays(self.spark, f"{self.target}/order_days")
 
     @cached_property
     def bursts(self) -> KeyedTable:
@@ -51,7 +63,7 @@ class OrderBursts(StreamJob):
                 F.count("*").alias("line_count"),
             )
         )
-        self.order_days.append(arrivals.select(*PARTIES, "day", "po_number"), label)
+        self.order_days.append(arrivals.select(*PARTIES, "day", "po_number", month_number("day").alias("month")), label)
 
         spans = arrivals.groupBy(*PARTIES, "day").agg(*_span_of_spans()).drop("day")
         spans = spans.withColumn("order_count", F.lit(None).cast("bigint"))
@@ -64,8 +76,9 @@ class OrderBursts(StreamJob):
         described = [*PARTIES, "first_created", "last_created", "line_count"]
         its_days = F.explode(F.sequence(F.col("first_created").cast("date"), F.col("last_created").cast("date")))
         changed_days = materialize(bursts.where("order_count IS NULL").select(*described, its_days.alias("day")))
-        recent = self.order_days.read().where(F.col("day") >= changed_days.agg(F.min("day")).scalar())
-        orders = lookup(recent, changed_days, [*PARTIES, "day"], "inner")
+        months = [month for (month,) in changed_days.select(month_number("day")).distinct().collect()]
+        touched = self.order_days.read().where(F.col("month").isin(months))
+        orders = lookup(touched, changed_days, [*PARTIES, "day"], "inner")
         recounted = orders.groupBy(*described).agg(F.countDistinct("po_number").alias("order_count"))
         return stack([recounted, bursts.where(all_present("order_count"))])
 

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from spendloom.sources.readers import Sources
 from spendloom.sources.schemas import SOURCE_SCHEMAS
 from spendloom.sources.tables import Table
-from spendloom.sources.workspace import scratch_path
+from spendloom.sources.workspace import scratch_path, short_lived_steps
 
 # Used unless the session has its own values.
 STREAM_DEFAULTS = {
@@ -48,13 +48,14 @@ class Flow:
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         label = f"batch-{batch_id}"
-        if self.table.has(label):
-            # The job stopped between the write and Spark's commit. The batch still has to run, to advance its state.
-            batch.write.format("noop").mode("append").save()
-        else:
-            self.store(batch, label)
-        if self.follow_up:
-            self.follow_up(label)
+        with short_lived_steps(self.table.spark):
+            if self.table.has(label):
+                # The job stopped between the write and Spark's commit. The batch still has to advance its state.
+                batch.write.format("noop").mode("append").save()
+            else:
+                self.store(batch, label)
+            if self.follow_up:
+                self.follow_up(label)
 
 
 class StreamJob(ABC):

@@ -3,8 +3,8 @@
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from spendloom.loads.batches import Load, LoadLog
 from spendloom.operators.unions import stack
 from spendloom.session import concurrently
 from spendloom.sources.files import Folder
@@ -16,32 +16,33 @@ HISTORY_BYTES_PER_PARTITION = 32 * 2**20
 
 
 def replay(job: StreamJob) -> DataFrame:
-    """Feed the job's source tables to it unchanged, one year of loads at a time, and return its result.
+    """Feed the job the rows of its source tables that it hasn't had yet, a year at a time, and return its result.
 
     The files arrive in ``<target>/inbox``, where a live feed can carry on. The job is restarted from its checkpoint
-    for every year. A year that is already in the inbox is not delivered again, so a stopped replay can be repeated.
+    for every year. A replay can be stopped and repeated, and a later one copies only the rows loaded since.
     """
-    target, inbox, outbox = Folder(job.spark, job.target), f"{job.target}/inbox", f"_outbox/{uuid4().hex}"
-    tables = read_sources(job.spark, job.sources, job.feeds)
+    target, tables = Folder(job.spark, job.target), read_sources(job.spark, job.sources, job.feeds)
     job.state_partitions = job.state_partitions or _partitions_for(stack(tables.values()))
+    logs = {feed: LoadLog(job.spark, f"{job.target}/_loads/{feed}") for feed in job.feeds}
 
-    def divide_by_year(feed: str) -> set[int]:
-        rows = tables[feed].withColumn("year", F.year("loaded_at"))
-        rows.write.partitionBy("year").parquet(f"{job.target}/{outbox}/{feed}")
+    def pending(feed: str) -> list[tuple[str, Load]]:
         target.make_subfolder(f"inbox/{feed}")
-        return {int(name.removeprefix("year=")) for name in target.names(f"{outbox}/{feed}/year=*")}
-
-    years_of = dict(zip(job.feeds, concurrently(job.spark, divide_by_year, job.feeds)))
-    all_years = sorted(set().union(*years_of.values()))
-    for year in all_years:
-        for feed, years in years_of.items():
-            if year in years and not target.has(f"inbox/{feed}/{year}"):
-                target.move(f"{outbox}/{feed}/year={year}", f"inbox/{feed}/{year}")
-        job.catch_up(inbox)
-    if not all_years:
-        # A file without rows still makes a batch, which creates the job's tables.
-        tables[job.feeds[0]].write.parquet(f"{inbox}/{job.feeds[0]}/empty", mode="ignore")
-        job.catch_up(inbox)
+        return [(feed, load) for load in logs[feed].pending(tables[feed])]
+
+    def deliver(delivery: tuple[str, Load]) -> None:
+        feed, load = delivery
+        if not target.has(f"inbox/{feed}/{load.label}"):
+            draft = f"_outbox/{uuid4().hex}"
+            load.rows.write.parquet(f"{job.target}/{draft}")
+            target.move(draft, f"inbox/{feed}/{load.label}")
+        logs[feed].finish(load)
+
+    deliveries = sum(concurrently(job.spark, pending, job.feeds), [])
+    for year in sorted({load.until.year for _, load in deliveries}):
+        concurrently(job.spark, deliver, [(feed, load) for feed, load in deliveries if load.until.year == year])
+        job.catch_up(f"{job.target}/inbox")
+    if not deliveries:
+        job.catch_up(f"{job.target}/inbox")
     return job.result()
 
 

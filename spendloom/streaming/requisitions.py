@@ -1,6 +1,9 @@
 """Streaming jobs on requisition headers and lines."""
 
+import logging
+import math
 from collections.abc import Mapping
+from datetime import timedelta
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,35 +11,54 @@ from pyspark.sql import functions as F
 
 from spendloom.columns import TYPED_NAME
 from spendloom.functions.amounts import nan_to_null
-from spendloom.functions.dates import as_event_time
+from spendloom.functions.dates import as_event_time, moment
 from spendloom.functions.nulls import all_present
 from spendloom.operators import pareto
+from spendloom.operators.unions import stack
 from spendloom.plans.inputs import requisition_rows
+from spendloom.sources.files import Folder
 from spendloom.sources.readers import Sources
 from spendloom.sources.tables import KeyedTable, Table
+from spendloom.sources.workspace import materialize
 from spendloom.streaming.job import Flow, StreamJob
 from spendloom.streaming.replay import replay
 
-MATCH_WITHIN_DAYS = 7
+log = logging.getLogger(__name__)
 
-# How far behind the newest load a feed may still deliver rows.
-FEED_DISORDER = "1 day"
+MATCH_WITHIN_DAYS = 7
+DISORDER_HOURS = 24
 
 
 class LineMatching(StreamJob):
     """Each requisition line with each of its headers that was loaded within a week of it, before or after.
 
-    This is a stream-stream join on load time, so the feeds have to arrive in that order. The watermarks release a
-    waiting row once nothing can match it any more. Lines are spread over ``lanes`` and headers are offered in each,
-    so that a requisition with very many lines doesn't fall to one task. Keep the number for the life of a target.
+    This is a stream-stream join on load time, whose watermarks release a waiting row once nothing can match it any
+    more. The feeds may run out of order by ``disorder_hours``. A row that comes later than that may miss its partners,
+    so it is listed in ``set_aside``.
     """
 
     feeds = ("pr_header", "pr_detail")
 
-    def __init__(self, spark: SparkSession, sources: Sources, target: str | None = None, lanes: int = 4):
+    def __init__(
+        self, spark: SparkSession, sources: Sources, target: str | None = None, disorder_hours: int = DISORDER_HOURS
+    ):
         super().__init__(spark, sources, target)
-        self.lanes = lanes
-        self.pairs = Table(spark, f"{self.target}/pairs")
+        self.disorder_hours = disorder_hours
+        self.pairs, self.set_aside = Table(spark, f"{self.target}/pairs"), Table(spark, f"{self.target}/set_aside")
+        self._progress = Table(spark, f"{self.target}/progress")
+
+    @cached_property
+    def lanes(self) -> int:
+        """Lines are spread over lanes and headers are offered in each, so a huge requisition has several tasks.
+
+        The root of the state partitions balances that gain against the copies of the headers. The join's state depends
+        on the number, so it is stored with the target at the first start.
+        """
+        target = Folder(self.spark, self.target)
+        partitions = self.state_partitions or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        lanes = int(next(target.names("_lanes/*"), math.ceil(math.sqrt(partitions))))
+        target.touch(f"_lanes/{lanes}")
+        return lanes
 
     def flows(self, feeds: Mapping[str, DataFrame]) -> list[Flow]:
         key = ["clientid", "pr_number"]
@@ -45,7 +67,7 @@ class LineMatching(StreamJob):
             loaded = F.col("loaded_at")
             times = [loaded.alias(f"{role}_loaded_at"), as_event_time(loaded).alias(f"{role}_time")]
             rows = feeds[feed].where(all_present(*key)).select(*key, lane.alias("lane"), *columns, *times)
-            return rows.withWatermark(f"{role}_time", FEED_DISORDER)
+            return rows.withWatermark(f"{role}_time", f"{self.disorder_hours} hours")
 
         every_lane = F.explode(F.lit(list(range(self.lanes))))
         own_lane = F.pmod(F.hash(TYPED_NAME, "value_pr_usd", "loaded_at", F.spark_partition_id()), F.lit(self.lanes))
@@ -61,7 +83,23 @@ class LineMatching(StreamJob):
             .where(F.abs(F.col("line_loaded_at") - F.col("header_loaded_at")) <= F.expr(week))
             .select(*key, "supplier_id", TYPED_NAME, "value_pr_usd", "header_loaded_at", "line_loaded_at")
         )
-        return [Flow(pairs, self.pairs, self.pairs.append)]
+        # The join drops late rows without a word, so every arrival also passes by it, within the same batch.
+        arrivals = [feeds[feed].select(*key, F.lit(feed).alias("feed"), "loaded_at") for feed in self.feeds]
+        return [Flow(stack([pairs, stack(arrivals).where(all_present(*key))]), self.pairs, self._store)]
+
+    def _store(self, batch: DataFrame, label: str) -> None:
+        batch = materialize(batch)
+        arrivals = batch.where(all_present("feed")).select("feed", "clientid", "pr_number", "loaded_at")
+        earlier = [self._progress.read()] if self._progress.exists() else []
+        reached = [row.loaded_at for table in earlier for row in table.collect()]
+        if len(reached) == len(self.feeds) and not self._progress.has(label):
+            late = arrivals.where(F.col("loaded_at") <= moment(min(reached) - timedelta(hours=self.disorder_hours)))
+            if count := late.count():
+                log.warning("%d rows of %s came too late to be matched; see %s", count, label, self.set_aside.location)
+                self.set_aside.append(late, label)
+        newest = stack([*earlier, arrivals]).groupBy("feed").agg(F.max("loaded_at").alias("loaded_at"))
+        self._progress.replace(newest, label)
+        self.pairs.append(batch.where(F.col("feed").isNull()).drop("feed", "loaded_at"), label)
 
     def result(self) -> DataFrame:
         return self.pairs.read()
@@ -92,9 +130,11 @@ class FrequentNames(StreamJob):
         return self.top.read()
 
 
-def stream_pr_line_match(spark: SparkSession, sources: Sources, target: str | None = None, lanes: int = 4) -> DataFrame:
+def stream_pr_line_match(
+    spark: SparkSession, sources: Sources, target: str | None = None, disorder_hours: int = DISORDER_HOURS
+) -> DataFrame:
     """Attach streaming requisition lines to their streaming headers when the two arrive within a week."""
-    return replay(LineMatching(spark, sources, target, lanes))
+    return replay(LineMatching(spark, sources, target, disorder_hours))
 
 
 def stream_pr_pareto(spark: SparkSession, sources: Sources, target: str | None = None) -> DataFrame:

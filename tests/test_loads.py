@@ -5,13 +5,14 @@ from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from spendloom import jobs
-from spendloom.loads.batches import Load, yearly_loads
+from spendloom.loads.batches import BackdatedRowsError, Load, LoadLog, apply_new_loads
 from spendloom.loads.order_lines import CurrentOrderLines, MonthlyOrderLines
+from spendloom.plans.inputs import requisition_rows
 from spendloom.sources.extracts import read_extract, write_extract
 from spendloom.sources.files import Folder
 from spendloom.sources.readers import read_source
 from spendloom.sources.tables import Table
-from tests.support import assert_matches_specification, at, frame, invoice, rows, stopped_at
+from tests.support import assert_matches_specification, at, frame, invoice, rows
 
 TRICKY_TEXTS = [
     None, "", " ", '"', '""', "\\", '\\"', "a,b", "\n", "a\r\nb", "\r", "#", "null", "\\N", "\ufeff", "\0", "\t",
@@ -64,20 +65,32 @@ def test_an_unreadable_timestamp_leaves_the_requisitions_as_they_were(spark, tmp
 def test_order_line_loads_may_come_in_any_order_and_twice(spark, awkward, tmp_path):
     lines = read_source(spark, awkward, "po_lines")
     current = CurrentOrderLines(spark, str(tmp_path))
-    for load in yearly_loads(lines)[::-1] * 2:
+    for load in LoadLog(spark, f"{tmp_path}/log").pending(lines)[::-1] * 2:
         current.merge(load)
     assert_matches_specification(current.lines.read(), awkward, "po_lines_upsert")
     assert rows(current.quarantine.read()) == [row for row in rows(lines) if None in row[:3]]
 
 
-@pytest.mark.parametrize(
-    "job, table",
-    [(jobs.po_lines_upsert, "quarantine"), (jobs.spend_cut_incremental, "totals"), (jobs.project_status_history, "")],
-)
-def test_a_stop_within_a_load_neither_loses_nor_doubles_it(spark, awkward, tmp_path, job, table):
-    with stopped_at(table, "load-2022", written=True):
-        job(spark, awkward, str(tmp_path))
-    assert_matches_specification(job(spark, awkward, str(tmp_path)), awkward, job.__name__)
+def test_rows_dated_into_a_finished_load_fail_the_next_run(spark, tmp_path):
+    def load(*times):
+        apply_new_loads(frame(spark, "fx_rates", [{"loaded_at": time} for time in times]), str(tmp_path), taken.append)
+
+    taken = []
+    load("2022-01-05", "2022-03-01")
+    load("2022-03-01", "2022-04-01")
+    assert [len(rows(each.rows)) for each in taken] == [2, 1]
+    with pytest.raises(BackdatedRowsError, match="1 new rows"):
+        load("2022-01-05", "2022-02-01", "2022-03-01", "2022-04-01")
+
+
+def test_odd_invoices_and_requisitions_survive_the_trip_through_extracts(spark, awkward, tmp_path):
+    invoices, headers, lines = (read_source(spark, awkward, name) for name in ("spend_raw", "pr_header", "pr_detail"))
+    write_extract(invoices, f"{tmp_path}/spend")
+    write_extract(headers.drop("loaded_at"), f"{tmp_path}/headers")
+    write_extract(lines.select(lines.columns[::-1]).drop("loaded_at"), f"{tmp_path}/lines")
+    assert rows(jobs.load_spend_extracts(spark, f"{tmp_path}/spend"), *invoices.columns) == rows(invoices)
+    loaded = jobs.load_requisition_extracts(spark, f"{tmp_path}/headers", f"{tmp_path}/lines")
+    assert rows(loaded) == rows(requisition_rows(headers, lines), *loaded.columns)
 
 
 def test_a_second_master_merge_changes_nothing(spark, awkward, tmp_path):

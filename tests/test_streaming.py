@@ -1,18 +1,16 @@
-"""Streaming jobs under stops, late rows and live feeds. Their final tables are compared with SQL elsewhere too."""
+"""Streaming jobs under late rows and live feeds. Stops, and their final tables against SQL, are tested elsewhere."""
 
 from itertools import count
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
-from spendloom import jobs
 from spendloom.sources.schemas import SOURCE_SCHEMAS
 from spendloom.streaming.bursts import OrderBursts
 from spendloom.streaming.orders import DailyOrderVolume, OrderDeduplication
 from spendloom.streaming.requisitions import LineMatching
-from tests.support import arrow_table, assert_matches_specification, at, rows, stopped_at
-
-EXHAUSTIVE = pytest.mark.exhaustive
+from tests.support import arrow_table, at, rows
 
 
 @pytest.fixture
@@ -34,26 +32,6 @@ def order(number, created, **others):
     return {"clientid": 1, "supplier_name_original": "A", "po_number": number, "po_created_date": created, **others}
 
 
-@pytest.mark.parametrize(
-    "job, table, written",
-    [
-        (jobs.stream_spend_metrics, "totals", False),
-        (jobs.stream_po_dedup, "deliveries", True),
-        (jobs.stream_pr_pareto, "counts", True),
-        pytest.param(jobs.stream_spend_metrics, "totals", True, marks=EXHAUSTIVE),
-        pytest.param(jobs.stream_po_conversion, "lines", True, marks=EXHAUSTIVE),
-        pytest.param(jobs.stream_po_daily_volume, "set_aside", True, marks=EXHAUSTIVE),
-        pytest.param(jobs.stream_po_bursts, "order_days", True, marks=EXHAUSTIVE),
-        pytest.param(jobs.stream_pr_line_match, "pairs", True, marks=EXHAUSTIVE),
-        pytest.param(jobs.stream_source_presence, "register", False, marks=EXHAUSTIVE),
-    ],
-)
-def test_a_stop_within_a_batch_neither_loses_nor_doubles_rows(spark, awkward, tmp_path, job, table, written):
-    with stopped_at(table, "batch-1", written=written):
-        job(spark, awkward, str(tmp_path))
-    assert_matches_specification(job(spark, awkward, str(tmp_path)), awkward, job.__name__)
-
-
 def test_a_running_job_drops_resent_lines_and_passes_amendments(spark, deliver):
     job = OrderDeduplication(spark, {})
     line = order("P1", None, value_po=10)
@@ -101,3 +79,34 @@ def test_waiting_rows_match_for_a_week_and_are_then_released(spark, deliver):
 
     job.catch_up(deliver(pr_detail=row("R4", "2022-06-03")))
     assert rows(job.result(), "pr_number")[-1] == ("R4",)
+
+
+@pytest.mark.parametrize("disorder_hours, matched, set_aside", [(24, [], [("R1",)]), (24 * 365, [("R1",)], [])])
+def test_a_row_behind_the_watermark_is_listed(spark, deliver, disorder_hours, matched, set_aside):
+    def row(number, loaded):
+        return [{"clientid": "1", "pr_number": number, "loaded_at": loaded}]
+
+    job = LineMatching(spark, {}, disorder_hours=disorder_hours)
+    job.catch_up(deliver(pr_header=row("R1", "2022-01-01") + row("H", "2022-06-01"), pr_detail=row("L", "2022-06-01")))
+    job.catch_up(deliver(pr_detail=row("L", "2022-06-02")))
+    job.catch_up(deliver(pr_detail=row("R1", "2022-01-02")))
+    assert rows(job.result(), "pr_number") == matched
+    assert (rows(job.set_aside.read(), "pr_number") if job.set_aside.exists() else []) == set_aside
+
+
+def test_lanes_follow_the_first_state_partitions_and_stay(spark, tmp_path):
+    first, later = LineMatching(spark, {}, str(tmp_path)), LineMatching(spark, {}, str(tmp_path))
+    first.state_partitions, later.state_partitions = 900, 4
+    assert first.lanes == later.lanes == 30
+
+
+def test_a_batch_neither_reads_other_months_nor_leaves_steps_behind(spark, deliver):
+    job, shared = OrderBursts(spark, {}), Path(spark.conf.get("spark.checkpoint.dir"))
+    steps = set(shared.glob("*/step*"))
+    job.catch_up(deliver(po_lines=[order("P1", "2021-01-05"), order("P2", "2022-06-05")]))
+    # Corrupted on purpose: the next batch would fail if it opened this later month.
+    (june,) = Path(job.order_days.location).glob(f"*/month={2022 * 12 + 5}/*.parquet")
+    june.write_bytes(b"unreadable")
+    job.catch_up(deliver(po_lines=[order("P3", "2021-01-05 10:00")]))
+    assert rows(job.result(), "order_count") == [(2,)]
+    assert set(shared.glob("*/step*")) == steps
