@@ -1,8 +1,9 @@
 """Running totals and look-backs over groups of any size.
 
-A window function sends a whole group to one task. Here the rows are cut into evenly sized ranges of the sort order
-instead, and the window runs within each range. Only the last group of a range can continue into the next one, so what
-has to be carried over is one row per range.
+A window function sends a whole group to one task. That is left to do for ordinary groups, and a sketch finds those that
+would overload their task. Their rows are cut into evenly sized ranges of the sort order instead, and the window runs
+within each range. Only the last group of a range can continue into the next one, so what has to be carried over is one
+row per range.
 
 The ``order`` should tell most rows of a group apart, since rows that tie can't be split between ranges.
 """
@@ -16,6 +17,9 @@ from spendloom.sources.workspace import materialize, shuffle_partitions
 
 Order = Sequence[Column | str]
 
+# The sketch finds every group with more than about four in so many of the rows.
+TRACKED_GROUPS = 100_000
+
 
 def top_per_group(rows: DataFrame, groups: Sequence[str], order: Order, size: int) -> DataFrame:
     """The first ``size`` rows of each group, with their ``position`` from 1.
@@ -50,6 +54,30 @@ def _with_preceding(
     combine: Callable[[Column, Column], Column],
 ) -> DataFrame:
     """Aggregate each value over the earlier rows of the group. ``combine`` joins a later and an earlier result."""
+    if not groups:
+        return _over_ranges(rows, groups, order, values, aggregate, combine)
+    rows, group = materialize(rows), F.xxhash64(*groups)
+    tasks = min(shuffle_partitions(rows), TRACKED_GROUPS)
+    sketch = F.call_function("approx_top_k", group, F.lit(tasks), F.lit(TRACKED_GROUPS))
+    largest, size = rows.agg(sketch, F.count("*")).first()
+    huge = [item for item, count in largest if count * tasks > size]
+
+    earlier = Window.partitionBy(*groups).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    preceding = {name: aggregate(value).over(earlier) for name, value in values.items()}
+    ordinary = rows.where(~group.isin(huge)).withColumns(preceding)
+    if not huge:
+        return ordinary
+    return ordinary.unionByName(_over_ranges(rows.where(group.isin(huge)), groups, order, values, aggregate, combine))
+
+
+def _over_ranges(
+    rows: DataFrame,
+    groups: Sequence[str],
+    order: Order,
+    values: Mapping[str, Column],
+    aggregate: Callable[[Column], Column],
+    combine: Callable[[Column, Column], Column],
+) -> DataFrame:
     group = F.struct(*groups) if groups else F.lit(0)
     in_range = Window.partitionBy("_range", *groups).orderBy(*order)
     earlier = in_range.rowsBetween(Window.unboundedPreceding, -1)

@@ -2,7 +2,8 @@
 
 Every member's largest group is set aside. Partners are listed from its other groups only, and the largest one is then
 accounted for exactly by its size or by a lookup. A group that dwarfs the rest is the largest for all of its members,
-so it yields no pairs at all. Nothing is capped or estimated.
+so it yields no pairs at all. Where only totals or top lists are wanted, members with the same set of large groups also
+share that work: one of them stands for all. Nothing is capped or estimated.
 
 The inputs hold one row per group and member, without nulls.
 """
@@ -12,7 +13,10 @@ from pyspark.sql import functions as F
 
 from spendloom.operators.joins import fan_out, lookup
 from spendloom.operators.ordered import top_per_group
-from spendloom.sources.workspace import reusable
+from spendloom.operators.unions import stack
+from spendloom.sources.workspace import materialize, reusable
+
+LARGE_GROUP = 256
 
 
 def repeated_meetings(members: DataFrame, member: str, group: str, flag: str) -> DataFrame:
@@ -24,7 +28,7 @@ def repeated_meetings(members: DataFrame, member: str, group: str, flag: str) ->
     that is missed then would be in the smaller of the two groups set aside, and is looked up.
     """
     members = members.select(group, member, flag)
-    _, others = _set_aside_largest(members, members, member, group)
+    others = _set_aside_largest(members, member, group)
 
     def as_side(rows: DataFrame, side: str) -> DataFrame:
         return rows.withColumnsRenamed({member: side, flag: f"flag_{side}", "_largest": f"largest_{side}"})
@@ -48,43 +52,76 @@ def repeated_meetings(members: DataFrame, member: str, group: str, flag: str) ->
     return pairs.select("a", "b", *totals).where(F.col("meetings") >= 2)
 
 
-def count_partners(members: DataFrame, partners: DataFrame, member: str, partner: str, group: str) -> DataFrame:
+def count_partners(
+    members: DataFrame, partners: DataFrame, member: str, partner: str, group: str, large: int = LARGE_GROUP
+) -> DataFrame:
     """Each member's number of distinct ``partners`` over all its groups. Members without any have no row."""
-    largest, others = _set_aside_largest(members, partners, member, group)
-    beyond = _meetings_elsewhere(others, partners, member, partner, group).where(F.col("_in_largest").isNull())
-    counted = largest.select(member, F.col("_largest._size")).union(beyond.select(member, F.lit(1)))
+    met = _Meetings(members, partners, member, partner, group, large)
+    beyond = met.in_sets.where(F.col("_in_largest").isNull()).select("_set", F.lit(1).alias("_size"))
+    per_set = stack([met.sets, beyond]).groupBy("_set").agg(F.sum("_size").alias("_size"))
+    only_in_small = met.in_small.where(F.col("_in_set").isNull()).select(member, F.lit(1).alias("_size"))
+    counted = stack([lookup(met.set_of, per_set, ["_set"], "inner"), only_in_small])
     return counted.groupBy(member).agg(F.sum("_size").alias("partners"))
 
 
 def top_partners(
-    members: DataFrame, partners: DataFrame, member: str, partner: str, group: str, size: int
+    members: DataFrame, partners: DataFrame, member: str, partner: str, group: str, size: int, large: int = LARGE_GROUP
 ) -> DataFrame:
     """Each member's ``size`` partners with the most ``meetings``, ties going to the smallest, with their ``position``.
 
-    Partners met only in the largest group all tie at one meeting, so its first ``size`` stand for the rest.
+    Partners met only in the largest group all tie at one meeting, so its first ``size`` stand for the rest. Likewise,
+    the top list of a set stands for all partners that a member doesn't also meet in a small group.
     """
-    largest, others = _set_aside_largest(members, partners, member, group)
-    elsewhere = _meetings_elsewhere(others, partners, member, partner, group)
-    elsewhere = elsewhere.select(member, partner, (F.col("count") + F.zeroifnull("_in_largest")).alias("meetings"))
-
-    firsts = top_per_group(partners, [group], [partner], size).select(group, partner)
-    at_least_once = lookup(largest.select(member, F.col("_largest")[group].alias(group)), firsts, [group], "inner")
-    candidates = elsewhere.union(at_least_once.select(member, partner, F.lit(1)))
-    counted = candidates.groupBy(member, partner).agg(F.max("meetings").alias("meetings"))
-    return top_per_group(counted, [member], [F.desc("meetings"), partner], size)
-
-
-def _set_aside_largest(members: DataFrame, partners: DataFrame, member: str, group: str) -> tuple[DataFrame, DataFrame]:
-    """Each member's ``_largest`` group by number of partners, and the rows of its other groups with that column."""
-    sizes = partners.groupBy(group).agg(F.count("*").alias("_size"))
-    sized = lookup(members, sizes, [group], "inner")
-    largest = reusable(sized.groupBy(member).agg(F.max(F.struct("_size", group)).alias("_largest")))
-    others = lookup(members, largest, [member], "inner").where(F.col(group) != F.col("_largest")[group])
-    return largest, reusable(others)
-
-
-def _meetings_elsewhere(others: DataFrame, partners: DataFrame, member: str, partner: str, group: str) -> DataFrame:
-    """The ``count`` of each pair's meetings outside the largest group; ``_in_largest`` is 1 if they meet there too."""
-    partners = partners.select(group, partner)
-    met = fan_out(others, partners, [group], "inner").groupBy(member, partner, F.col("_largest")[group].alias(group))
-    return lookup(reusable(met.count()), partners.withColumn("_in_largest", F.lit(1)), [group, partner])
+
+    def best(candidates: list[DataFrame], owner: str) -> DataFrame:
+        counted = stack(candidates).groupBy(owner, partner).agg(F.max("meetings").alias("meetings"))
+        return top_per_group(counted, [owner], [F.desc("meetings"), partner], size)
+
+    met = _Meetings(members, partners, member, partner, group, large)
+    firsts = top_per_group(met.large_partners, [group], [partner], size).withColumn("meetings", F.lit(1))
+    per_set = best([met.in_sets, lookup(met.sets, firsts, [group], "inner")], "_set")
+    return best([met.in_small, lookup(met.set_of, per_set, ["_set"], "inner")], member)
+
+
+class _Meetings:
+    """The ``meetings`` of members and partners, divided by whether a group has more than ``large`` partners.
+
+    ``set_of`` gives each member of a large group its ``_set``, and ``sets`` each set's largest group and its ``_size``.
+    ``in_sets`` has the partners of a set's other groups, and ``in_small`` those of a member's small groups. Both count
+    all meetings of their pairs, including those in the groups that they leave out.
+    """
+
+    def __init__(self, members: DataFrame, partners: DataFrame, member: str, partner: str, group: str, large: int):
+        members, partners = members.select(group, member), partners.select(group, partner)
+        sizes = materialize(partners.groupBy(group).agg(F.count("*").alias("_size")).where(F.col("_size") > large))
+        self.large_partners = lookup(partners, sizes, [group], "left_semi")
+        in_large = lookup(members, sizes, [group], "inner")
+
+        # A set is known by a 128-bit digest, because a member may be in too many groups to list them in one row.
+        digest = F.struct(*(F.bit_xor(F.xxhash64(F.lit(half), group)).alias(half) for half in ("low", "high")))
+        largest = F.max(F.struct("_size", group))
+        described = [digest.alias("_set"), largest[group].alias(group), largest["_size"].alias("_size")]
+        profiles = materialize(in_large.groupBy(member).agg(*described))
+        delegates = profiles.groupBy("_set", group, "_size").agg(F.min(member).alias(member))
+        self.set_of, self.sets = profiles.select(member, "_set"), delegates.drop(member)
+
+        def with_largest(pairs: DataFrame) -> DataFrame:
+            return lookup(pairs, self.large_partners.withColumn("_in_largest", F.lit(1)), [group, partner])
+
+        others = lookup(in_large.drop("_size"), delegates.withColumnRenamed(group, "_largest"), [member], "inner")
+        elsewhere = fan_out(others.where(F.col(group) != F.col("_largest")), self.large_partners, [group], "inner")
+        counted = with_largest(elsewhere.groupBy("_set", F.col("_largest").alias(group), partner).count())
+        self.in_sets = materialize(counted.withColumn("meetings", F.col("count") + F.zeroifnull("_in_largest")))
+
+        pairs = lookup(members, lookup(partners, sizes, [group], "left_anti"), [group], "inner")
+        pairs = with_largest(lookup(pairs.groupBy(member, partner).count(), profiles, [member]))
+        pairs = lookup(pairs, self.in_sets.select("_set", partner, "meetings"), ["_set", partner])
+        in_set = F.coalesce("meetings", "_in_largest")
+        self.in_small = pairs.withColumns({"_in_set": in_set, "meetings": F.col("count") + F.zeroifnull(in_set)})
+
+
+def _set_aside_largest(members: DataFrame, member: str, group: str) -> DataFrame:
+    """The rows of each member's groups but the largest, which they name in ``_largest``."""
+    sized = lookup(members, members.groupBy(group).agg(F.count("*").alias("_size")), [group], "inner")
+    largest = sized.groupBy(member).agg(F.max(F.struct("_size", group)).alias("_largest"))
+    return reusable(lookup(members, largest, [member], "inner").where(F.col(group) != F.col("_largest")[group]))

@@ -1,42 +1,56 @@
 """Repeatable random samples of an exact size."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendloom.operators.joins import lookup
+from spendloom.operators.ordered import with_running_sums
 from spendloom.operators.repeat import repeat_rows
-from spendloom.sources.workspace import reusable
+from spendloom.sources.workspace import materialize
 
-TICKET_BIN_BITS = 16
+TICKET_BIN_BITS = 10
 
 
 def stratified_sample(rows: DataFrame, stratum: str, one_in: int, seed: int) -> DataFrame:
     """Draw ``ceil(n / one_in)`` of each stratum's n rows without replacement, adding ``stratum_rows`` and ``weight``.
 
     Each row gets a ticket, a hash of its values and of its number among identical rows, and the lowest tickets win.
-    The sample therefore depends on the data and the seed alone. Tickets are counted per bin to find the winning bins,
-    and only those are ranked, each by itself.
+    The sample therefore depends on the data and the seed alone.
+
+    The draw is held on 128-bit digests of the rows. Counting tickets per bin leaves few more than the winners to be
+    ranked, and of the rows themselves only about those are shuffled.
     """
-    distinct = reusable(rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies")))
-    numbered = repeat_rows(distinct, F.col("_copies"), "_copy")
-    tickets = numbered.withColumn("_ticket", F.xxhash64(F.lit(seed), *rows.columns, "_copy"))
-    tickets = tickets.withColumn("_bin", F.shiftright("_ticket", 64 - TICKET_BIN_BITS))
-
-    whole_stratum = Window.partitionBy(stratum)
-    bins = tickets.groupBy(stratum, "_bin").count()
-    bins = bins.select(
-        stratum,
-        "_bin",
-        (F.sum("count").over(whole_stratum.orderBy("_bin")) - F.col("count")).alias("_before"),
-        F.sum("count").over(whole_stratum).alias("stratum_rows"),
-    )
-    quota = F.ceil(F.col("stratum_rows") / one_in)
-    winning_bins = reusable(bins.where(F.col("_before") < quota))
-
-    in_bin = F.row_number().over(Window.partitionBy(stratum, "_bin").orderBy("_ticket", *rows.columns))
-    return (
-        lookup(tickets, winning_bins, [stratum, "_bin"], "inner", null_safe=True)
-        .withColumn("_rank", F.col("_before") + in_bin)
-        .where(F.col("_rank") <= quota)
-        .select(*rows.columns, "stratum_rows", (F.col("stratum_rows") / quota).alias("weight"))
-    )
+    values = [*rows.columns, *map(F.isnull, rows.columns)]
+    digest = F.struct(*(F.xxhash64(F.lit(f"{half} {seed}"), *values).alias(half) for half in ("low", "high")))
+    digested, identity = rows.withColumn("_digest", digest), [stratum, "_digest"]
+    distinct = materialize(digested.groupBy(*identity).count())
+    tickets = repeat_rows(distinct, F.col("count"), "_copy").withColumn("_ticket", _ticket(F.col("_copy")))
+
+    whole_stratum, quota = Window.partitionBy(stratum), F.ceil(F.col("stratum_rows") / one_in)
+    bins = tickets.groupBy(stratum, _bin(F.col("_ticket")).alias("_bin")).count()
+    before = F.sum("count").over(whole_stratum.orderBy("_bin")) - F.col("count")
+    bins = bins.withColumns({"_before": before, "stratum_rows": F.sum("count").over(whole_stratum)})
+    winning_bins = bins.where(F.col("_before") < quota).groupBy(stratum, "stratum_rows")
+    strata = materialize(winning_bins.agg(F.max("_bin").alias("_last_bin")))
+
+    def in_winning_bins(entries: DataFrame, ticket: Column) -> DataFrame:
+        return lookup(entries, strata, [stratum], "inner", condition=_bin(ticket) <= F.col("_last_bin"), null_safe=True)
+
+    hopeful = in_winning_bins(tickets, F.col("_ticket"))
+    ranked = with_running_sums(hopeful, [stratum], ["_ticket", "_digest"], {"_rank": F.lit(1)})
+    won = ranked.where(F.col("_rank") <= quota).groupBy("_digest", "stratum_rows")
+    winners = materialize(won.agg(F.count("*").alias("_wins"), F.min("_copy").alias("_copy")))
+
+    # A row can work out its first copy's ticket by itself. Only the few that won with a later copy are looked up.
+    numbered = lookup(digested, winners.where("_copy > 1").select("_digest", "_copy"), ["_digest"])
+    found = in_winning_bins(numbered, _ticket(F.coalesce("_copy", F.lit(1)))).select(*digested.columns).distinct()
+    drawn = repeat_rows(materialize(found.join(winners, "_digest")), F.col("_wins"), "_win")
+    return drawn.select(*rows.columns, "stratum_rows", (F.col("stratum_rows") / quota).alias("weight"))
+
+
+def _ticket(copy: Column) -> Column:
+    return F.xxhash64("_digest", copy.cast("bigint"))
+
+
+def _bin(ticket: Column) -> Column:
+    return F.shiftright(ticket, 64 - TICKET_BIN_BITS)

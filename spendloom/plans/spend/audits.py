@@ -70,9 +70,9 @@ def spend_amount_outliers(spark: SparkSession, sources: Sources, factor: int = 2
     """Lines above ``factor`` times their supplier's exact median amount. One mistyped line can move the 90% cut."""
     lines = materialize(
         read_checked_lines(spark, sources)
-        .where(all_present("supplier_name"))
+        .where(all_present("supplier_name") & (F.col("amount") > 0))
         .select("supplier_name", "client_id", "invoice_number", "amount")
-    ).where(F.col("amount") > 0)
+    )
     medians = reusable(exact_quantiles(lines, ["supplier_name"], "amount", {"median_spend": 0.5}, min_lines))
     return (
         lookup(lines, medians, ["supplier_name"], "inner")

@@ -93,7 +93,8 @@ def test_repeated_meetings_equal_all_pairs(spark):
     assert rows(overlap.repeated_meetings(members, "member", "project", "won")) == sorted(expected)
 
 
-def test_partner_counts_and_rankings_equal_all_pairs(spark):
+@pytest.mark.parametrize("large", [3, 100])
+def test_partner_counts_and_rankings_equal_all_pairs(spark, large):
     left, right = random_groups(1, "m"), random_groups(2, "p")
     met = defaultdict(Counter)
     for group, members in left.items():
@@ -102,11 +103,11 @@ def test_partner_counts_and_rankings_equal_all_pairs(spark):
     members = frame(spark, "project int, member string", [(group, m) for group in left for m in left[group]])
     partners = frame(spark, "project int, partner string", [(group, p) for group in right for p in right[group]])
 
-    counts = overlap.count_partners(members, partners, "member", "partner", "project")
+    counts = overlap.count_partners(members, partners, "member", "partner", "project", large)
     assert rows(counts) == sorted((member, len(found)) for member, found in met.items() if found)
     ranked = {member: sorted(found.items(), key=lambda item: (-item[1], item[0])) for member, found in met.items()}
     expected = [(member, *item, place) for member in ranked for place, item in enumerate(ranked[member][:3], start=1)]
-    assert rows(overlap.top_partners(members, partners, "member", "partner", "project", 3)) == sorted(expected)
+    assert rows(overlap.top_partners(members, partners, "member", "partner", "project", 3, large)) == sorted(expected)
 
 
 def test_a_giant_group_is_never_paired_up(spark):
@@ -114,3 +115,13 @@ def test_a_giant_group_is_never_paired_up(spark):
     giant = spark.range(200_000).selectExpr("0 AS project", "id AS member", "true AS won")
     members = giant.union(frame(spark, "project int, member bigint, won boolean", [(1, 5, True), (1, 9, False)]))
     assert rows(overlap.repeated_meetings(members, "member", "project", "won")) == [(5, 9, 2, 1, 0, 1)]
+
+
+def test_two_giant_groups_with_the_same_members_are_never_paired_up(spark):
+    """Either would make 2.5 billion pairs. They share half of their partners."""
+    members = spark.range(100_000).selectExpr("id % 2 AS project", "id DIV 2 AS member")
+    partners = members.selectExpr("project", "member + 25000 * project AS partner")
+    counts = overlap.count_partners(members, partners, "member", "partner", "project")
+    assert rows(counts.groupBy("partners").count()) == [(75_000, 50_000)]
+    top = overlap.top_partners(members, partners, "member", "partner", "project", 1)
+    assert rows(top.groupBy("partner", "meetings").count()) == [(25_000, 2, 50_000)]
