@@ -11,6 +11,7 @@ from spendloom.functions.dimensions import TAXONOMY, filled, is_stated
 from spendloom.models.entity_links import alias_links, collect_identifiers, collect_spellings, resemblance_links
 from spendloom.operators.graph import connected_components
 from spendloom.operators.joins import lookup
+from spendloom.operators.unions import stack
 from spendloom.plans.inputs import PRESENCE_FLAGS
 from spendloom.sources.readers import Sources, read_sources
 from spendloom.sources.tables import Table, publish
@@ -33,17 +34,20 @@ def supplier_entity_resolution(spark: SparkSession, sources: Sources, target: st
     """Merge spellings, aliases, payee numbers and contacts from all sources into one record per company.
 
     The folder ``target`` holds two tables: ``companies``, which is returned, and ``crosswalk``, which gives every
-    spelling its ``company_id``. A company keeps its id from one run to the next over the same target.
+    spelling its ``company_id``, or else says what kind of ``stand_in`` it is. A company keeps its id from one run to
+    the next over the same target.
     """
     target = target or scratch_path(spark, "companies")
     tables = read_sources(spark, sources, SOURCES)
-    spellings = collect_spellings(tables)
+    typed = collect_spellings(tables)
+    spellings, stand_ins = typed.where("stand_in IS NULL"), typed.where("stand_in IS NOT NULL")
     identifiers = materialize(collect_identifiers(tables, spellings))
     members = materialize(group_spellings(spellings, identifiers, tables["supplier_aliases"]))
 
     crosswalk = Table(spark, f"{target}/crosswalk")
     ids = materialize(lasting_ids(members, crosswalk))
-    crosswalk.replace(lookup(members, ids, ["company"], "inner").select(SUPPLIER, "company_id"))
+    identified = lookup(members, ids, ["company"], "inner")
+    crosswalk.replace(stack([identified, stand_ins]).select(SUPPLIER, "company_id", "stand_in"))
     records = ids.join(describe_companies(members, identifiers, tables), "company").drop("company")
     return publish(records, f"{target}/companies", "companies")
 
@@ -71,7 +75,7 @@ def lasting_ids(members: DataFrame, crosswalk: Table) -> DataFrame:
     if previous is None:
         return fresh
 
-    claims = members.join(crosswalk.read(), SUPPLIER).groupBy("company_id", "company")
+    claims = members.join(crosswalk.read().where("company_id IS NOT NULL"), SUPPLIER).groupBy("company_id", "company")
     claims = claims.agg(F.sum("source_rows").alias("rows"))
     heirs = claims.groupBy("company_id").agg(F.max(F.struct("rows", "company")).alias("heir"))
     inherited = heirs.groupBy("heir.company").agg(F.max(F.struct("heir.rows", "company_id")).alias("inherited"))

@@ -1,7 +1,8 @@
 """Deciding which supplier spellings belong to one company.
 
-Spellings with the same core, which ignores case, accents, punctuation and legal form, are one from the start. Cores
-are then linked on two kinds of evidence, and a company is everything that links connect:
+Spellings with the same core, which ignores case, accents, punctuation and legal form, are one from the start. The
+exception is a core that several master rows share: it stands for several companies, so its spellings keep their legal
+form. Cores are then linked on two kinds of evidence, and a company is everything that links connect:
 
 * An alias, unless its spelling points to several companies. This also follows renames and takeovers.
 * Resemblance, for a core that neither the master nor the aliases know. It joins a similar, better established core
@@ -17,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendloom.columns import SUPPLIER
-from spendloom.functions.names import BLOCKLIST, any_phrase, core_name
+from spendloom.functions.names import BLOCKLIST, any_phrase, core_name, plain_words
 from spendloom.functions.nulls import all_present
 from spendloom.operators.aliases import alias_pairs
 from spendloom.operators.joins import fan_out, lookup
@@ -31,7 +32,10 @@ STAND_INS = ("n a", "none", "unknown", "various", "one time payee", "one time ve
 
 
 def collect_spellings(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per spelling in any source, alias or master row, with its ``core`` and use. Stand-ins are left out."""
+    """One row per spelling in any source, alias or master row, with its ``core`` and use.
+
+    ``stand_in`` says why a spelling names no company: it is ``blank`` or a ``placeholder``. No master row is either.
+    """
     aliases = tables["supplier_aliases"]
     alias_sides = F.stack(F.lit(2), F.lit("proper"), F.col("org_name"), F.lit("variation"), F.col("org_name_variation"))
     mentions = stack(
@@ -49,11 +53,16 @@ def collect_spellings(tables: Mapping[str, DataFrame]) -> DataFrame:
         *(F.bool_or(F.col("source") == source).alias(flag) for source, flag in flags.items()),
     )
     core = F.col("core")
-    is_stand_in = core.rlike(rf"\A(?:[0 ]*\z|{any_phrase(STAND_INS)}\z|{any_phrase(BLOCKLIST)})")
-    judged = spellings.withColumn("core", core_name(F.col(SUPPLIER))).withColumns(
-        {"is_real": F.col("is_in_master") | ~is_stand_in, "core": F.when(core != "", core).otherwise(F.col(SUPPLIER))}
-    )
-    return materialize(judged).where("is_real").drop("is_real")
+    is_placeholder = core.rlike(rf"\A(?:{any_phrase(STAND_INS)}\z|{any_phrase(BLOCKLIST)}s?(?: |\z))")
+    stand_in = F.when(core.rlike(r"\A[0 ]*\z"), "blank").when(is_placeholder, "placeholder")
+    judged = spellings.where(all_present(SUPPLIER)).withColumn("core", core_name(F.col(SUPPLIER)))
+    own_core = F.when(core != "", core).otherwise(F.col(SUPPLIER))
+    judged = materialize(judged.withColumns({"stand_in": F.when(~F.col("is_in_master"), stand_in), "core": own_core}))
+    for finer_core in (plain_words(F.col(SUPPLIER)), F.col(SUPPLIER)):
+        contested = judged.where("is_in_master").groupBy("core").count().where("count > 1")
+        refined = F.when(F.col("count").isNull(), core).otherwise(finer_core)
+        judged = materialize(lookup(judged, contested, ["core"]).withColumn("core", refined).drop("count"))
+    return judged
 
 
 def collect_identifiers(tables: Mapping[str, DataFrame], spellings: DataFrame) -> DataFrame:

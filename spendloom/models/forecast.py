@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendloom.functions.amounts import money, ratio
+from spendloom.functions.amounts import money, ratio, sum_doubles
 from spendloom.functions.dates import month_number
 from spendloom.functions.dimensions import filled
 from spendloom.plans.inputs import read_checked_lines
@@ -14,29 +14,37 @@ from spendloom.sources.readers import Sources
 from spendloom.sources.workspace import materialize
 
 FIRST_FORECAST_MONTH = date(2023, 7, 1)
-HISTORY_MONTHS = 36
+HALF_LIFE_MONTHS = 36
 
-# Yearly growth outside this range is put down to a business starting or ending, and is not extrapolated.
-GROWTH_RANGE = (0.5, 2.0)
 
+def recency(months: int) -> np.ndarray:
+    """The weight of each of so many months up to the present one."""
+    return 0.5 ** (np.arange(months)[::-1] / HALF_LIFE_MONTHS)
 
-def market_curve(history: np.ndarray, horizon: int) -> np.ndarray:
-    """Fit steady growth times a factor per calendar month to the months in ``history``, and extend it by ``horizon``.
 
-    Months before the first spend get 0. A calendar month that hasn't been seen gets the average factor.
+def market_forecast(history: np.ndarray, horizon: int) -> np.ndarray:
+    """Fit steady growth times a factor per calendar month to all of ``history``, and give the next ``horizon`` months.
+
+    The fit starts with the first spend. A calendar month that hasn't been seen gets the average factor.
     """
-    spend = np.maximum(history, 0)
-    start = int(np.argmax(spend > 0))
-    months = np.arange(len(spend) + horizon)
-    later, year_before = spend[start + 12 :].sum(), spend[start:-12].sum()
-    growth = np.clip(later / year_before, *GROWTH_RANGE) if year_before else 1.0
-    trend = growth ** (months / 12)
+    spend = np.maximum(history, 0)[np.argmax(history > 0) :]
+    months, weights = np.arange(-len(spend), 0), recency(len(spend))
+    rate = _monthly_growth(spend[12:] * weights[12:], spend[:-12] * weights[12:])
+
+    # Each month is brought to today's level. The faster the market changes, the sooner an old month loses its say.
+    levels, weights = spend * weights * np.exp((abs(rate) - rate) * months), weights * np.exp(abs(rate) * months)
+    season_levels, season_weights = (np.bincount(months % 12, values, 12) for values in (levels, weights))
+    average = np.full(12, levels.sum() / weights.sum())
+    season = np.divide(season_levels, season_weights, out=average, where=season_weights > 0)
+    return season[np.arange(horizon) % 12] * np.exp(rate * np.arange(horizon))
+
 
-    observed = months[start : len(spend)]
-    level = spend[observed] / trend[observed]
-    same_month = (level[observed % 12 == month] for month in range(12))
-    season = np.array([values.mean() if len(values) else level.mean() for values in same_month])
-    return np.where(months >= start, trend * season[months % 12], 0.0)
+def _monthly_growth(later: np.ndarray, year_before: np.ndarray) -> float:
+    """The logarithmic growth, damped by how little the months resemble those a year earlier, as after a sudden jump."""
+    if not later @ year_before:
+        return 0.0
+    resemblance = (later @ year_before / np.linalg.norm(later) / np.linalg.norm(year_before)) ** 2
+    return resemblance * np.log(later.sum() / year_before.sum()) / 12
 
 
 def category_spend_forecast(
@@ -45,7 +53,7 @@ def category_spend_forecast(
     """Each category's forecast spend from ``first_month`` on, beside what was invoiced and the past year's average.
 
     Single categories are too noisy to show their own seasons, so all follow the curve of the whole market, each at its
-    own level. The curve is fitted to one total per month of history.
+    own level. The curve is fitted to one total per month of the whole history, recent months weighing more.
     """
     first_month = F.lit(first_month.replace(day=1))
     offset, spend = F.col("offset"), F.col("spend")
@@ -56,17 +64,18 @@ def category_spend_forecast(
         .groupBy(*filled("category"), "offset")
         .agg(F.sum("amount").alias("spend"))
     )
-    is_history = offset.between(-HISTORY_MONTHS, -1)
-    totals = dict(monthly.where(is_history).groupBy("offset").agg(money(spend)).collect())
-    curve = market_curve(np.array([totals.get(month, 0.0) for month in range(-HISTORY_MONTHS, 0)]), horizon)
+    totals = dict(monthly.where(offset < 0).groupBy("offset").agg(money(spend)).collect())
+    history = np.array([max(totals.get(month, 0.0), 0.0) for month in range(min(totals, default=-1), 0)])
+    market = market_forecast(history, horizon)
 
-    level = F.zeroifnull(ratio(money(spend, is_history), F.lit(float(curve[:HISTORY_MONTHS].sum()))))
+    weighted = sum_doubles(spend * F.pow(0.5, (-1 - offset) / HALF_LIFE_MONTHS), offset < 0)
+    level = F.zeroifnull(ratio(weighted, F.lit(float(history @ recency(len(history))))))
     months = [
         F.struct(
             F.add_months(first_month, ahead).alias("spend_month"),
             money(spend, offset == ahead).alias("actual_spend"),
             (money(spend, offset.between(-12, -1)) / 12).alias("baseline_spend"),
-            (level * float(curve[HISTORY_MONTHS + ahead])).alias("forecast_spend"),
+            (level * float(market[ahead])).alias("forecast_spend"),
         )
         for ahead in range(horizon)
     ]

@@ -12,10 +12,12 @@ from tests.support import alias, frame, rows
 TYPED = [
     "BOLT WORKS LTD", "Blot Works", "Bolt Wor.", "Bolt Works North",
     "Cog Sup.", "Depot 12", "Depot 13", "N/A", "", None,
+    "ACME LTD.", "Acme", "Dummyworks Mannequins",
 ]
 PAYEES = [("Flux Tools", "V1"), ("Flux Tools", "V1"), ("Flux Toosl", "V1"), ("Gale Tools", "V1"), ("Dummy Payee", "V1")]
 LISTED = [("1", "Halo Audit"), ("1", "Halo Audit"), ("2", "Halo Audit Partners"), ("2", "Gale Tools")]
 MASTER = {"Bolt Works": "Parts", "Cog Supply": "Parts", "Cog Support": None, "Depot 12": None, "Old Mill": "Paper"}
+MASTER |= {"Acme Ltd": "Paper", "Acme GmbH": "Freight"}
 ALIASES = [
     ("Old Mill", "New Mill"),
     ("COG", "Cog Supply"),
@@ -49,8 +51,10 @@ def test_spellings_are_merged_on_evidence_only(resolved):
     for company, spelling in rows(companies.join(crosswalk, "company_id"), "company_name", "supplier_name"):
         found[company].add(spelling)
     alone = ["Bolt Works North", "COG", "Cog Sup.", "Cog Supply", "Cog Support", "Depot 12", "Depot 13", "Gale Tools"]
+    alone += ["Acme", "Acme GmbH", "Dummyworks Mannequins"]
     assert found == {
         "Bolt Works": {"Bolt Works", "BOLT WORKS LTD", "Blot Works", "Bolt Wor."},
+        "Acme Ltd": {"Acme Ltd", "ACME LTD."},
         "New Mill": {"New Mill", "Old Mill"},
         "Flux Tools": {"Flux Tools", "Flux Toosl"},
         "Halo Audit": {"Halo Audit", "Halo Audit Partners"},
@@ -58,6 +62,11 @@ def test_spellings_are_merged_on_evidence_only(resolved):
     }
 
 
+def test_stand_ins_stay_in_the_crosswalk_with_a_reason(resolved):
+    unidentified = rows(resolved[1].where("company_id IS NULL"), "supplier_name", "stand_in")
+    assert unidentified == [("", "blank"), ("Dummy Payee", "placeholder"), ("N/A", "placeholder")]
+
+
 def test_records_gather_taxonomy_payees_and_contacts(resolved):
     columns = "company_name", "category", "source_rows", "is_in_master", "main_payee_number", "main_contact"
     records = {name: rest for name, *rest in rows(resolved[0], *columns)}

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from spendloom import jobs
-from spendloom.models.forecast import market_curve
+from spendloom.models.forecast import market_forecast, recency
 from spendloom.models.recommendations import PRIOR_SUPPLIERS, recommend
 from spendloom.sources.readers import read_sources
 from spendloom.specifications import specification
@@ -199,6 +199,21 @@ def test_the_forecast_states_actuals_and_baseline_for_odd_rows(spark, awkward):
 def test_the_market_curve_recovers_growth_and_seasons():
     months = np.arange(42)
     spend = np.where(months < 6, 0, 1.1 ** (months / 12) * (10 + months % 12))
-    assert market_curve(spend[:36], horizon=6) == pytest.approx(spend)
-    assert market_curve(np.array([0] * 34 + [4, 8]), horizon=2)[-2:] == pytest.approx([6, 6])
-    assert not market_curve(np.zeros(36), horizon=6).any()
+    assert market_forecast(spend[:36], horizon=6) == pytest.approx(spend[36:])
+    average = np.average([4, 8], weights=recency(2))
+    assert market_forecast(np.array([0] * 34 + [4, 8]), horizon=2) == pytest.approx(average)
+    assert not market_forecast(np.zeros(36), horizon=6).any()
+
+
+def test_a_sudden_jump_is_not_extrapolated_and_a_stray_date_does_no_harm():
+    assert market_forecast(np.array([1.0] * 23 + [1e6]), horizon=6).max() < 100
+    assert market_forecast(np.array([5.0] + [0] * 24_000 + [10] * 600), horizon=6) == pytest.approx(10, rel=0.01)
+
+
+def test_the_forecast_learns_from_all_months(spark, sources):
+    def forecast(early_amount):
+        dated = {f"{year}-08-01": early_amount if year < 2020 else 100 for year in range(2017, 2023)}
+        folder = sources(spend_raw=[invoice("A", amount, invoice_date=day) for day, amount in dated.items()])
+        return max(rows(jobs.category_spend_forecast(spark, folder), "forecast_spend"))[0]
+
+    assert forecast(100) == pytest.approx(100) != forecast(300)
