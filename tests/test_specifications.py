@@ -2,29 +2,34 @@
 
 import inspect
 import re
-from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
-from spendloom.jobs import JOBS
+from spendloom.jobs import JOBS, refresh_catalog
 from spendloom.sources.schemas import SOURCE_SCHEMAS
+from spendloom.sources.tables import publish
 from spendloom.specifications import has_specification
 from tests.awkward import awkward_rows
-from tests.support import AS_IF_LARGE, assert_matches_specification, write_sources
+from tests.support import AS_IF_LARGE, assert_matches_specification, sample_data, side_by_side, write_sources
 
+# The catalog is shared by all sessions, so the job that writes to it is tested by itself.
 ALL_JOBS = {
-    job.__name__: job for jobs in JOBS.values() for job in jobs if "sources" in inspect.signature(job).parameters
+    job.__name__: job
+    for jobs in JOBS.values()
+    for job in jobs
+    if "sources" in inspect.signature(job).parameters and job is not refresh_catalog
 }
 SPECIFIED = [name for name in ALL_JOBS if has_specification(name)]
 CORE = ["spend_facts", "po_facts", "pr_facts", "s2c_facts", "supplier_scorecard"]
 
 # For each kind of input: the jobs that it applies to, and those of them that are checked in every run.
 SCENARIOS = {
-    "large": (SPECIFIED, CORE),
+    "large": (SPECIFIED, SPECIFIED),
     "warehouse": (SPECIFIED, CORE),
     "awkward": (SPECIFIED, SPECIFIED),
-    "empty": (ALL_JOBS, []),
-    "nulls": (ALL_JOBS, []),
+    "empty": (ALL_JOBS, ALL_JOBS),
+    "nulls": (ALL_JOBS, ALL_JOBS),
 }
 CASES = [
     pytest.param((scenario, name), id=f"{scenario}-{name}", marks=[] if name in always else pytest.mark.exhaustive)
@@ -33,36 +38,56 @@ CASES = [
 ]
 
 
+def assert_plan_scales(rows):
+    assert not re.search("Cartesian|NestedLoop|EvalPython", rows._jdf.queryExecution().sparkPlan().toString())
+
+
+@pytest.fixture(scope="module", autouse=True)
+def inspected_writes():
+    """Without broadcasts, the plan of everything that is written is checked too, not only the scan that follows."""
+    write = DataFrameWriter.parquet
+
+    def inspected(writer, *arguments, **options):
+        if writer._spark.conf.get("spark.sql.autoBroadcastJoinThreshold") == "-1":
+            assert_plan_scales(writer._df)
+        write(writer, *arguments, **options)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", inspected)
+        yield
+
+
 @pytest.fixture(scope="module")
-def folders(tmp_path_factory, awkward, warehouse):
+def folders(tmp_path_factory, awkward):
     made_up = {
         "large": awkward_rows(seed=2),
         "empty": {},
         "nulls": {table: [{}, {}] for table in SOURCE_SCHEMAS if table != "supplier_master"},
     }
     written = {kind: write_sources(tmp_path_factory.mktemp(kind), tables) for kind, tables in made_up.items()}
-    return written | {"awkward": awkward, "warehouse": warehouse}
+    return written | {"awkward": awkward}
 
 
 @pytest.fixture(scope="module")
 def checks(request, spark, folders):
-    """The selected cases, running a few at a time: on inputs this small a job leaves most cores idle."""
-
     def check(scenario, name):
+        folder = str(sample_data() / "sf0.01") if scenario == "warehouse" else folders[scenario]
         session = spark.newSession()
         for key, value in AS_IF_LARGE.items() if scenario == "large" else ():
             session.conf.set(key, value)
-        result = ALL_JOBS[name](session, folders[scenario])
-        assert not re.search("Cartesian|NestedLoop|Python", result._jdf.queryExecution().executedPlan().toString())
+        result = ALL_JOBS[name](session, folder)
+        assert_plan_scales(result)
         if name in SPECIFIED:
-            assert_matches_specification(result, folders[scenario], name, may_be_empty=scenario in ("empty", "nulls"))
+            assert_matches_specification(result, folder, name, may_be_empty=scenario in ("empty", "nulls"))
         else:
             assert result.toArrow().num_rows <= 2
 
-    selected = [item.callspec.params["case"] for item in request.session.items if item.module is request.module]
-    pool = ThreadPoolExecutor(max_workers=5)
-    yield {case: pool.submit(check, *case) for case in selected}
-    pool.shutdown(cancel_futures=True)
+    yield from side_by_side(request, check)
+
+
+def test_a_cross_join_is_noticed_behind_a_published_table(spark, as_if_large):
+    with pytest.raises(AssertionError, match="Cartesian"):
+        publish(spark.range(2).crossJoin(spark.range(2).toDF("other")), None, "product")
 
 
 @pytest.mark.parametrize("case", CASES)
