@@ -80,7 +80,7 @@ def test_rows_dated_into_a_finished_load_fail_the_next_run(spark, tmp_path):
     load("2022-03-01", "2022-04-01")
     assert [len(rows(each.rows)) for each in taken] == [2, 1]
     with pytest.raises(BackdatedRowsError, match="1 new rows"):
-        load("2022-01-05", "2022-02-01", "2022-03-01", "2022-04-01")
+        load("2022-02-01", "2022-03-01", "2022-04-01")
 
 
 def test_odd_invoices_and_requisitions_survive_the_trip_through_extracts(spark, awkward, tmp_path):
