@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from spendloom.llm.arrays import owners
+from spendloom.llm.arrays import bounds_of, owners
 from spendloom.llm.samples import SampleSize, draw_labelled
 from spendloom.llm.sparse import SparseRows, mini_batches, sigmoid, sum_by_column
 from spendloom.llm.tasks import with_text_columns
@@ -19,6 +19,7 @@ from spendloom.llm.words import ALPHANUMERIC, Words, byte_class, slices
 
 TRAINING_SAMPLE = SampleSize(rows=20_000, text_bytes=24 << 20)
 BUCKETS = 1 << 20
+REPETITION_LEVELS = 8
 PUNCTUATION = byte_class(rb"[^0-9A-Za-z\x80-\xFF\x20]")
 
 STEPS, BATCH_SIZE, WEIGHT_RATE, THRESHOLD_RATE, FIRST_DAMPING = 1000, 32, 2.0, 0.2, 0.1
@@ -65,11 +66,23 @@ def score_quality(documents: DataFrame, model: OrdinalModel, min_grade: float, m
 
 
 def hashed_text(texts: pa.Array) -> SparseRows:
-    """Words and runs of punctuation, each as the root of its share of the text, so that a row has unit length."""
+    """Words and runs of punctuation, each as the root of its share of the text.
+
+    A few more terms give the share of the text whose terms occur once, twice, four times and so on, which shows
+    repetition whatever is repeated.
+    """
     kinds = [Words.of(texts, word_bytes) for word_bytes in (ALPHANUMERIC, PUNCTUATION)]
     rows = np.concatenate([owners(terms.counts) for terms in kinds])
     counts = SparseRows.counted(len(texts), rows, np.concatenate([terms.hashes() for terms in kinds]) % BUCKETS)
-    return counts.with_values(np.sqrt(counts.values / np.bincount(rows)[counts.rows]))
+    shares = (counts.values / np.bincount(rows)[counts.rows]).astype(np.float32)
+    level = np.minimum(np.log2(counts.values).astype(int), REPETITION_LEVELS - 1)
+    repeats = np.bincount(counts.rows * REPETITION_LEVELS + level, shares, len(texts) * REPETITION_LEVELS)
+    ends = np.repeat(counts.bounds[1:], REPETITION_LEVELS)
+    return SparseRows(
+        bounds_of(counts.lengths + REPETITION_LEVELS),
+        np.insert(counts.columns, ends, np.tile(np.arange(REPETITION_LEVELS), len(texts))),
+        np.insert(np.sqrt(shares), ends, repeats),
+    )
 
 
 def fit_ordinal(texts: pa.Array, ratings: np.ndarray, seed: int = 0) -> OrdinalModel:

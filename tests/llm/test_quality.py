@@ -32,6 +32,16 @@ def test_five_grades_are_recovered_with_ordered_thresholds():
     assert np.abs(-np.diff(tails) @ model.grades - truth).mean() < 0.35
 
 
+def test_repetition_is_recognised_in_words_that_were_never_seen():
+    def texts(letters):
+        chance = random.Random(0)
+        return strings(f"{prose(chance, 60 // times, letters)} " * times for times in [10, 1] * 100)
+
+    grades = np.arange(200) % 2
+    tails = fit_ordinal(texts("abcdefgh"), grades).tails(hashed_text(texts("stuvwxyz")))
+    assert ((tails[:, 1] > 0.5) == grades).all()
+
+
 def test_gradients_equal_finite_differences():
     levels, point = np.array([0, 1, 2, 3, 1]), np.array([0.3, -1.0, 0.2, 2.0, 0.5, -0.5, 0.1, 1.5])
 
