@@ -8,7 +8,8 @@ from spendloom.sources.extracts import WALL_CLOCK_FORMAT, write_extract
 def export(rows: DataFrame, address: str) -> None:
     """Copy ``rows`` to ``table:DB.NAME``, ``csv:PATH``, ``orc:PATH``, ``json:PATH`` or a plain Parquet path.
 
-    The destination must not exist yet. To keep a name in the catalog current, use ``Table.expose`` instead.
+    The destination must not exist yet. To keep a name in the catalog current, see ``Table.expose`` and
+    :mod:`spendloom.sources.catalog`.
     """
     kind, _, rest = address.partition(":")
     match kind:
