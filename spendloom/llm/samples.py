@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 # No single text may use up more than this share of a sample's bytes.
 LARGEST_SHARE = 1 / 16
 
+# Rows are thinned to so many times a sample before it is cut to size. Otherwise every partition would offer a full one.
+OVERDRAW = 4
+
 
 @dataclass(frozen=True)
 class SampleSize:
@@ -19,18 +22,26 @@ class SampleSize:
     text_bytes: int
 
 
-def draw_sample(examples: DataFrame, size: SampleSize, handicap: Column | None = None) -> tuple[pa.Array, np.ndarray]:
+def lowest_lots(rows: DataFrame, size: int, *columns: str) -> DataFrame:
+    """At most ``size`` of the rows, chosen by a hash of ``columns``."""
+    lot = _lot(*columns)
+    return rows.where(lot * rows.count() < OVERDRAW * size).orderBy(lot).limit(size)
+
+
+def draw_sample(examples: DataFrame, size: SampleSize, peers: Column | None = None) -> tuple[pa.Array, np.ndarray]:
     """The ``text`` and ``label`` of those distinct examples that draw the lowest tickets, as many as ``size`` allows.
 
-    A ticket is a hash of the example, so the sample doesn't depend on the partitioning, and copies count once.
-    ``handicap`` multiplies the ticket and so divides a row's chance. A null text is empty; a null label is no example.
+    A ticket is a hash of the example, so the sample doesn't depend on the partitioning, and copies count once. For
+    examples that aren't bounded yet, ``peers`` gives the number of rows with the same label, and all labels get an
+    equal part. A null text is empty; a null label is no example.
     """
-    lot = F.shiftrightunsigned(F.xxhash64("text", "label"), 11).cast("double")
+    lot = _lot("text", "label")
     tickets = (
         examples.where(F.col("label").isNotNull())
         .withColumn("text", F.coalesce("text", F.lit("")))
-        .where(F.octet_length("text") <= size.text_bytes * LARGEST_SHARE)
-        .select((lot if handicap is None else lot * handicap).alias("ticket"), "text", "label")
+        .withColumn("ticket", lot if peers is None else lot * peers)
+        .where((F.col("ticket") < OVERDRAW * size.rows) & (F.octet_length("text") <= size.text_bytes * LARGEST_SHARE))
+        .select("ticket", F.make_valid_utf8("text").alias("text"), "label")
     )
     sized = tickets.select("ticket", F.octet_length("text").alias("bytes")).distinct()
     lowest = sized.orderBy("ticket").limit(size.rows).toArrow()
@@ -45,6 +56,11 @@ def draw_labelled(documents: DataFrame, labels: DataFrame, label: str, size: Sam
 
     The labels are cut to ``size.rows`` first. That bounds their broadcast, and the documents aren't shuffled.
     """
-    known = labels.select("doc_id", F.col(label).alias("label")).dropna().distinct()
-    chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(size.rows)
+    known = labels.select("doc_id", F.col(label).alias("label")).dropna()
+    chosen = lowest_lots(known.distinct(), size.rows, "doc_id", "label")
     return draw_sample(documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"), size)
+
+
+def _lot(*columns: str) -> Column:
+    """A number from 0 up to 1 that depends on the columns' values alone."""
+    return F.shiftrightunsigned(F.xxhash64(*columns), 11) / 2**53

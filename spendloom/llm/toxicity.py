@@ -11,6 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from spendloom.llm.arrays import owners, sums
 from spendloom.llm.samples import SampleSize, draw_labelled
@@ -74,7 +75,8 @@ def train_toxicity(
 def score_toxicity(documents: DataFrame, model: FactorizationMachine) -> DataFrame:
     """Add or replace ``toxicity``, the probability that the whole ``text`` is toxic. Null scores like an empty text."""
     shared = documents.sparkSession.sparkContext.broadcast(model)
-    return with_text_columns(documents, ["text"], "toxicity double", lambda texts: [shared.value.probabilities(texts)])
+    text = F.make_valid_utf8("text")
+    return with_text_columns(documents, [text], "toxicity double", lambda texts: [shared.value.probabilities(texts)])
 
 
 def hashed_terms(texts: pa.Array) -> SparseRows:
