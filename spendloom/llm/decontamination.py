@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from spendloom.llm.arrays import as_lists, bounds_of, owners, ranges
 from spendloom.llm.fm_index import FmIndex
-from spendloom.llm.spans import remove_spans
+from spendloom.llm.spans import CUT_COLUMNS, cut_spans
 from spendloom.llm.sparse import SparseRows
 from spendloom.llm.tasks import with_text_columns
 from spendloom.llm.words import ALPHANUMERIC, SPANS, Words
@@ -52,6 +52,7 @@ def find_benchmark_spans(
     window: int = 10,
     shard_bytes: int = SHARD_BYTES,
     block_bytes: int = BENCHMARK_BLOCK_BYTES,
+    cut: bool = False,
 ) -> DataFrame:
     """Add or replace ``n_words``, the merged ``hit_spans`` of words, and the ``item_ids`` that hit, as sorted strings.
 
@@ -60,6 +61,9 @@ def find_benchmark_spans(
     sides. A repeated ``item_id`` is listed once, and an item with a null id hits without being listed. Every document
     row gets its own result.
 
+    With ``cut``, the same pass also removes the hits from ``text``, and gives the columns of
+    :func:`~spendloom.llm.spans.remove_spans` in place of ``hit_spans``.
+
     The benchmark is measured, and broadcast in blocks of about ``block_bytes``. Each further block costs another pass.
     """
     items = benchmark.select(F.col("item_id").cast("string"), "text").where(F.col("text").isNotNull()).distinct()
@@ -68,14 +72,15 @@ def find_benchmark_spans(
     nothing = {"hit_spans": F.array().cast(SPANS), "item_ids": F.array().cast("array<string>")}
     marked = documents.withColumns(nothing)
     for number in range(blocks):
-        block = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == number)
-        marked = _add_hits(materialize(marked) if number else marked, Phrases.of(block.toArrow(), window), shard_bytes)
+        phrases = Phrases.of(items.where(F.pmod(F.xxhash64("*"), F.lit(blocks)) == number).toArrow(), window)
+        is_last = number + 1 == blocks
+        marked = _add_hits(materialize(marked) if number else marked, phrases, shard_bytes, cut and is_last)
     return marked.withColumn("item_ids", F.sort_array(F.array_distinct(F.array_compact("item_ids"))))
 
 
 def remove_benchmark_spans(documents: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
-    """The documents with the hits of :func:`find_benchmark_spans` cut out, as :func:`remove_spans` describes."""
-    return remove_spans(find_benchmark_spans(documents, benchmark, window), "hit_spans", ALPHANUMERIC).drop("hit_spans")
+    """The documents with the hits of :func:`find_benchmark_spans` cut out of their ``text``."""
+    return find_benchmark_spans(documents, benchmark, window, cut=True)
 
 
 def search_shard(words: Words, phrases: Phrases) -> tuple[np.ndarray, np.ndarray, SparseRows]:
@@ -103,7 +108,7 @@ def search_shard(words: Words, phrases: Phrases) -> tuple[np.ndarray, np.ndarray
     return positions - document, positions - document + lengths[phrase], items_in
 
 
-def _add_hits(marked: DataFrame, phrases: Phrases, shard_bytes: int) -> DataFrame:
+def _add_hits(marked: DataFrame, phrases: Phrases, shard_bytes: int, cut: bool) -> DataFrame:
     shared = marked.sparkSession.sparkContext.broadcast(phrases)
 
     def search(texts: pa.Array, earlier_spans: pa.ListArray, earlier_ids: pa.ListArray) -> list:
@@ -113,7 +118,10 @@ def _add_hits(marked: DataFrame, phrases: Phrases, shard_bytes: int) -> DataFram
         earlier_counts = earlier_ids.value_lengths().to_numpy()
         ids = pa.concat_arrays([shared.value.item_ids.take(items.columns), earlier_ids.flatten()])
         by_document = np.argsort(np.concatenate([items.rows, owners(earlier_counts)]))
-        return [words.counts, spans, as_lists(ids.take(by_document), bounds_of(items.lengths + earlier_counts))]
+        item_ids = as_lists(ids.take(by_document), bounds_of(items.lengths + earlier_counts))
+        return [*(cut_spans(texts, spans, ALPHANUMERIC) if cut else [words.counts, spans]), item_ids]
 
-    schema = f"n_words bigint, hit_spans {SPANS}, item_ids array<string>"
-    return with_text_columns(marked, ["text", "hit_spans", "item_ids"], schema, search, shard_bytes)
+    columns = CUT_COLUMNS if cut else f"n_words bigint, hit_spans {SPANS}"
+    inputs = ["text", "hit_spans", "item_ids"]
+    marked = with_text_columns(marked, inputs, f"{columns}, item_ids array<string>", search, shard_bytes)
+    return marked.drop("hit_spans") if cut else marked

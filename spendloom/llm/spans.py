@@ -8,6 +8,8 @@ from spendloom.llm.arrays import sums
 from spendloom.llm.tasks import with_text_columns
 from spendloom.llm.words import SPANS, Words
 
+CUT_COLUMNS = f"text string, n_words bigint, n_removed bigint, removed_spans {SPANS}"
+
 
 def remove_spans(documents: DataFrame, spans: str, word_bytes: bytes) -> DataFrame:
     """Cut the spans in the column ``spans``, which may overlap, out of ``text``.
@@ -16,13 +18,13 @@ def remove_spans(documents: DataFrame, spans: str, word_bytes: bytes) -> DataFra
     no words fuse, and a text without spans stays as it is, null included. Adds or replaces ``n_words`` (before the
     cuts), ``n_removed`` and the merged ``removed_spans``.
     """
+    return with_text_columns(documents, ["text", spans], CUT_COLUMNS, lambda *batch: cut_spans(*batch, word_bytes))
 
-    def cut(texts: pa.Array, listed: pa.ListArray) -> list:
-        words = Words.of(texts, word_bytes)
-        merged = words.merged_spans(*words.flat_spans(listed))
-        starts, stops = words.flat_spans(merged)
-        rest = pc.if_else(texts.is_valid(), words.without(merged), None)
-        return [rest, words.counts, sums(stops - starts, merged.offsets.to_numpy()), merged]
 
-    schema = f"text string, n_words bigint, n_removed bigint, removed_spans {SPANS}"
-    return with_text_columns(documents, ["text", spans], schema, cut)
+def cut_spans(texts: pa.Array, spans: pa.ListArray, word_bytes: bytes) -> list:
+    """The ``CUT_COLUMNS`` of :func:`remove_spans` for one batch."""
+    words = Words.of(texts, word_bytes)
+    merged = words.merged_spans(*words.flat_spans(spans))
+    starts, stops = words.flat_spans(merged)
+    rest = pc.if_else(texts.is_valid(), words.without(merged), None)
+    return [rest, words.counts, sums(stops - starts, merged.offsets.to_numpy()), merged]

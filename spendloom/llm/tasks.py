@@ -4,6 +4,7 @@ import io
 from collections.abc import Callable, Sequence
 from functools import cache
 from pathlib import Path
+from uuid import uuid4
 from zipfile import ZipFile
 
 import numpy as np
@@ -61,8 +62,11 @@ def with_text_columns(
             results = compute(*(column[part] for column in columns))
             typed = [pa.array(result).cast(field.type) for result, field in zip(results, fields, strict=True)]
             parts.append(pa.StructArray.from_arrays(typed, fields=fields))
+        pa.default_memory_pool().release_unused()
         return pa.concat_arrays(parts)
 
     ship_package(rows.sparkSession)
-    computed = F.arrow_udf(evaluate, struct)(*inputs)
-    return rows.withColumns({name: computed[name] for name in struct.names})
+    # Otherwise Spark would copy the call into each later filter on its result, with a Python worker for every copy.
+    once, computed = F.arrow_udf(evaluate, struct).asNondeterministic(), f"computed_{uuid4().hex}"
+    results = {name: F.col(computed)[name] for name in struct.names}
+    return rows.withColumn(computed, once(*inputs)).withColumns(results).drop(computed)

@@ -45,5 +45,11 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, tables):
     assert count_gapless_sequences(rows(packed, "sequence_id", "offset", "length"), 4096) < len(expected)
 
 
+def test_cutting_benchmark_passages_takes_one_python_worker_per_task(spark, tables, capsys):
+    folder = tables([(1, "a b")], [(1, "a")])
+    corpus_pipeline.cut_benchmark_passages(spark, read_table(spark, folder, "documents"), folder).explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+
+
 def test_empty_tables_pass_through_all_stages(spark, tables):
     assert corpus_pipeline.run(spark, tables([], [])).collect() == []
