@@ -1,9 +1,9 @@
 """An exact self-join of 64-bit fingerprints on Hamming distance, by walking pairs of nodes of their binary trie.
 
-Cut the bits into one block more than the errors allowed. For any close pair there is then a block from which, going
-round, the first ``j`` blocks hold fewer than ``j`` errors for every ``j`` (Qin and Xiao, "Pigeonring", 2018). So the
-trie is walked once per rotation, with a budget that starts at 0 and grows by one per block. Its subtries below the
-first block never meet, and go to different tasks.
+Cut the bits into one block more than the errors allowed, and lay the blocks in a ring. For any close pair there is
+then a start from which the first ``j`` blocks hold fewer than ``j`` errors for every ``j`` (Qin and Xiao, "Pigeonring",
+2018). So the trie is walked once per rotation, with a budget that starts at 0 and grows by one per block. Its subtries
+below the first block never meet, and go to different tasks.
 
 A pair of nodes with too many fingerprints for one task is opened by Spark into its pairs of descendants that are still
 within the budget, as often as it takes. Tasks walk the rest of the way.

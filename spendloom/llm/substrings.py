@@ -100,7 +100,9 @@ def _parse(texts: DataFrame, candidates: DataFrame, window: int, block_words: in
         F.min("start").alias("start"), (F.max(F.col("start") + F.col("length")) - F.min("start")).alias("length")
     )
     blocks = _with_words(texts, stretches.select("block").distinct().select("block", "block.*"))
-    pairs = lookup(_with_words(texts, stretches), blocks.selectExpr("block", "words AS block_text"), ["block"], "inner")
+    # A repeated row yields its blocks repeatedly.
+    blocks = blocks.groupBy("block").agg(F.any_value("words").alias("block_text"))
+    pairs = lookup(_with_words(texts, stretches), blocks, ["block"], "inner")
 
     def factor(block_texts: pa.Array, passages: pa.Array) -> list[pa.Array]:
         indexed = lru_cache(maxsize=64)(lambda text: ReferenceBlock(text.split(" ")))

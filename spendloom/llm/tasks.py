@@ -1,10 +1,11 @@
 """Running this package's array code inside Spark tasks."""
 
 import io
+import threading
 from collections.abc import Callable, Sequence
-from functools import cache
 from pathlib import Path
 from uuid import uuid4
+from weakref import WeakSet
 from zipfile import ZipFile
 
 import numpy as np
@@ -20,14 +21,19 @@ from spendloom.llm.words import SLICE_BYTES, slices
 from spendloom.sources.files import Folder
 from spendloom.sources.workspace import scratch_path
 
+_shipping_lock = threading.Lock()
+_supplied: WeakSet[SparkContext] = WeakSet()
+
 
 def ship_package(spark: SparkSession) -> None:
     """Send this package to the executors, once per application, so that it needn't be installed there."""
-    _ship_once(spark.sparkContext)
+    with _shipping_lock:
+        if spark.sparkContext not in _supplied:
+            _add_package(spark)
+            _supplied.add(spark.sparkContext)
 
 
-@cache
-def _ship_once(context: SparkContext) -> None:
+def _add_package(spark: SparkSession) -> None:
     root = Path(spendloom.__file__).parent
     if not root.is_dir():
         return  # It was imported from an archive, which spark-submit distributes itself.
@@ -35,10 +41,9 @@ def _ship_once(context: SparkContext) -> None:
     with ZipFile(content, "w", strict_timestamps=False) as archive:
         for module in root.rglob("*.py"):
             archive.write(module, module.relative_to(root.parent))
-    spark = SparkSession.active()
     folder, name = Folder(spark, scratch_path(spark, "code")), f"{root.name}-tasks.zip"
     folder.write(name, content.getvalue())
-    context.addPyFile(f"{folder.location}/{name}")
+    spark.sparkContext.addPyFile(f"{folder.location}/{name}")
 
 
 def with_text_columns(
