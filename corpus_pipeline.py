@@ -21,28 +21,40 @@ DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the language model rejects: those without a letter, and those it can't place."""
+    """Drop the documents that the language model rejects: null texts, those without a letter, and those it can't place.
+
+    The model is learned from these documents. One with a null ``lang`` teaches it nothing, but is judged like the rest.
+    """
     identified = identify_languages(docs, train_language_model(docs))
     return identified.where(~F.col("lang_rejected")).select(*DOCUMENT_COLUMNS)
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
+    """Keep the document with the smallest id of each group of near duplicates, once even if its row is repeated.
+
+    A null id loses to any other, and null and blank texts form one group.
+    """
     return drop_near_duplicates(docs.select(*DOCUMENT_COLUMNS))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out the passages of 50 words that a document with a smaller id has too."""
+    """Cut out the passages of 50 words that a document with a smaller id has too, and drop what is left wordless.
+
+    Null and short texts, and documents with a null id, pass unchanged.
+    """
     return _remains(remove_repeated_passages(docs.select(*DOCUMENT_COLUMNS)))
 
 
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out the passages of 10 words that the benchmark has too."""
+    """Cut out the passages of 10 words that the benchmark has too, and drop what is left wordless.
+
+    Null texts pass unchanged, and so does everything if the benchmark is empty.
+    """
     return _remains(remove_benchmark_spans(docs, read_table(spark, sf_dir, "benchmark")))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the pieces of all documents in sequences of 4,096 tokens."""
+    """Place the pieces of all documents in sequences of 4,096 tokens. A null text is just its end token."""
     return packing_plan(docs)
 
 
