@@ -66,9 +66,9 @@ def convert(lines: DataFrame, rates: DataFrame, base: str = BASE_CURRENCY) -> Da
 
 
 def _calendar_bound(rates: DataFrame) -> int:
-    """The most rows that the calendar can have: one per rate, and one per month that a currency's rates span."""
-    months = F.zeroifnull(F.max(month_number("effdt")) - F.min(month_number("effdt")))
-    return rates.groupBy("from_cur").agg((F.count("*") + months).alias("rows")).agg(F.sum("rows")).first()[0] or 0
+    """About the most rows that the calendar can have: one per rate, and one per currency and month that they span."""
+    months = F.zeroifnull(month_number(F.max("effdt")) - month_number(F.min("effdt")))
+    return rates.select(F.count("*") + F.approx_count_distinct("from_cur") * months).collect()[0][0]
 
 
 def _validity_periods(rates: DataFrame) -> DataFrame:

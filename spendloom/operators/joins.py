@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendloom.functions.nulls import all_present
+from spendloom.operators.skew import commonest_keys
 from spendloom.sources.workspace import materialize, shuffle_partitions
 
 FEW_MATCHES = 64
@@ -60,16 +61,16 @@ def fan_out(
 ) -> DataFrame:
     """A ``left`` or ``inner`` join in which either side, or both, may hold very many rows of one key.
 
-    The keys of ``table`` are counted first, and those of ``rows`` only if some key has more than a few matches.
+    ``table`` is sketched first, and the keys of ``rows`` are counted only if some key has more than a few matches.
     ``distributed_like`` names a frame that has about the same keys as ``rows`` and is cheaper to count.
     """
     table = table if null_safe else table.where(all_present(*keys))
-    most_matches, table_rows = table.groupBy(*keys).count().agg(F.max("count"), F.sum("count")).first()
-    if (most_matches or 0) > FEW_MATCHES:
+    matches, table_rows = commonest_keys(table, keys, 1)
+    if sum(matches.values()) > FEW_MATCHES:
         grids = materialize(_grids(rows if distributed_like is None else distributed_like, table, keys))
         if not grids.isEmpty():
             return _tiled_join(rows, table, keys, how, grids)
-    if (table_rows or 0) > MAX_BROADCAST_ROWS:
+    if table_rows > MAX_BROADCAST_ROWS:
         table = table.hint("merge")
     return lookup(rows, table, keys, how, null_safe=True)
 

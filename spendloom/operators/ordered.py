@@ -13,13 +13,11 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from spendloom.operators.skew import commonest_keys, key_hash
 from spendloom.sources.workspace import materialize, shuffle_partitions
 
 Order = Sequence[Column | str]
 
-# The sketch finds every group with more than about four in so many of the rows.
-TRACKED_GROUPS = 100_000
-
 
 def top_per_group(rows: DataFrame, groups: Sequence[str], order: Order, size: int) -> DataFrame:
     """The first ``size`` rows of each group, with their ``position`` from 1.
@@ -56,11 +54,9 @@ def _with_preceding(
     """Aggregate each value over the earlier rows of the group. ``combine`` joins a later and an earlier result."""
     if not groups:
         return _over_ranges(rows, groups, order, values, aggregate, combine)
-    rows, group = materialize(rows), F.xxhash64(*groups)
-    tasks = min(shuffle_partitions(rows), TRACKED_GROUPS)
-    sketch = F.call_function("approx_top_k", group, F.lit(tasks), F.lit(TRACKED_GROUPS))
-    largest, size = rows.agg(sketch, F.count("*")).first()
-    huge = [item for item, count in largest if count * tasks > size]
+    rows, group, tasks = materialize(rows), key_hash(groups), shuffle_partitions(rows)
+    largest, size = commonest_keys(rows, groups, tasks)
+    huge = [digest for digest, count in largest.items() if count * tasks > size]
 
     earlier = Window.partitionBy(*groups).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     preceding = {name: aggregate(value).over(earlier) for name, value in values.items()}

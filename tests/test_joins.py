@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from spendloom.operators import joins
 from spendloom.operators.aliases import flag_proper_names, normalize_names, normalize_names_once
 from spendloom.operators.joins import fan_out, lookup
+from spendloom.operators.skew import commonest_keys
 from tests.support import alias, frame, rows, settings
 
 
@@ -66,6 +67,12 @@ def test_no_task_gets_the_whole_hot_key(spark, as_if_large, tiny_tiles, join, ho
     assert max(per_task) < 0.15 * sum(per_task)
 
 
+def test_the_sketch_reports_hot_keys_and_no_others(spark):
+    assert commonest_keys(spark.range(1_000_000), ["id"], 1) == ({}, 1_000_000)
+    hot, _ = commonest_keys(skewed(spark, 600_000, "value", keys=10**9), ["key"], 5)
+    assert list(hot.values()) == pytest.approx([200_000, 100_000], rel=0.01)
+
+
 def test_the_product_of_two_small_tables_is_spread_over_tasks(spark):
     nulls = spark.range(3000, numPartitions=1).selectExpr("string(NULL) AS key")
     with settings(spark, {"spark.sql.shuffle.partitions": "16"}):
