@@ -15,8 +15,10 @@ from spendloom.plans.scorecard.purchasing import measure_orders, measure_requisi
 from spendloom.plans.scorecard.sourcing import AWARD_KEY, measure_award_rate, measure_sourcing
 from spendloom.plans.scorecard.spine import build_spine, supplier_lists
 from spendloom.plans.staging.facts import derive_all_facts
+from spendloom.session import concurrently
 from spendloom.sources.readers import Sources, conform, read_source, read_sources
 from spendloom.sources.tables import publish
+from spendloom.sources.workspace import materialize
 
 # The published columns, in the order and spelling that readers of the scorecard rely on. Counts are doubles too.
 SCHEMA = """
@@ -63,16 +65,19 @@ def build_scorecard(
     null. Spine names pass through the aliases once more than staged invoice and sourcing names do, so measures under
     a name that is still a variation find no row; ``scorecard_spend_bridge`` shows how much that loses.
 
-    Every block has one row per key, so the joins are even whatever the skew of the facts.
+    The spine and the blocks of measures are computed side by side and written. Each has one row per key, so the joins
+    are even whatever the skew of the facts, and are planned from true sizes.
     """
-    blocks = [
-        measure_spend(facts["spend_facts"]),
-        measure_sourcing(facts["s2c_facts"]),
-        measure_orders(facts["po_facts"], supplier_master),
-        measure_requisitions(facts["pr_facts"], supplier_master),
+    steps = [
+        lambda: build_spine(lists or supplier_lists(facts, supplier_master), supplier_aliases),
+        lambda: measure_award_rate(facts["s2c_facts"]),
+        lambda: measure_spend(facts["spend_facts"]),
+        lambda: measure_sourcing(facts["s2c_facts"]),
+        lambda: measure_orders(facts["po_facts"], supplier_master),
+        lambda: measure_requisitions(facts["pr_facts"], supplier_master),
     ]
-    rows = build_spine(lists or supplier_lists(facts, supplier_master), supplier_aliases)
-    rows = rows.join(measure_award_rate(facts["s2c_facts"]), AWARD_KEY, "left")
+    spine, award_rates, *blocks = concurrently(supplier_master.sparkSession, lambda step: materialize(step()), steps)
+    rows = spine.join(award_rates, AWARD_KEY, "left")
     for block in blocks:
         rows = rows.join(block, KEY, "left")
 
