@@ -14,19 +14,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendloom.llm.arrays import places_in_runs, run_heads, runs_within
+from spendloom.llm.samples import lowest_lots
 from spendloom.llm.vector_index import (
     PAGE_VECTORS,
     VectorIndex,
     VectorSet,
     as_matrix,
     on_sphere,
-    paged,
+    page_pairs,
     post,
     usable_vectors,
 )
 from spendloom.operators.joins import lookup
 from spendloom.operators.ordered import top_per_group
-from spendloom.sources.workspace import materialize, shuffle_partitions
+from spendloom.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
 
@@ -70,15 +71,15 @@ def search(
 
 def tune(index: VectorIndex, queries: DataFrame, k: int, target_recall: float) -> Probing:
     """The narrowest probing under which a bounded sample of the queries reaches its true neighbours often enough."""
-    sample = queries.orderBy(F.xxhash64("vector")).limit(TUNING_QUERIES).toArrow().sort_by("entry")
-    asked = sample.to_struct_array().combine_chunks() if len(sample) else None
+    sample = lowest_lots(queries, TUNING_QUERIES, "vector").toArrow().sort_by("entry")
+    if not len(sample) or not index.list_sizes.any():
+        return Probing(k, 1.0)
+    asked = sample.to_struct_array().combine_chunks()
 
     def brute_force(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pages = (batch[part] for batch in batches for part in runs_within(np.ones(len(batch), int), PAGE_VECTORS))
         return _scan(((asked, page.to_struct_array()) for page in pages), k)
 
-    if asked is None or not index.list_sizes.any():
-        return Probing(k, 1.0)
     truth = _best(index.vectors.entries.mapInArrow(brute_force, _MATCHES), "asked", ["first_id", "entry"], k)
     homes = index.postings.join(F.broadcast(truth), "entry").select("asked", "position", "list").toArrow()
     query, home = np.searchsorted(sample["entry"].to_numpy(), homes["asked"].to_numpy()), homes["list"].to_numpy()
@@ -117,9 +118,7 @@ def _scan_lists(index: VectorIndex, queries: DataFrame, k: int, probing: Probing
         return _scan(((asked.values, page.values) for asked, page in pairs), k)
 
     probes = materialize(post(queries, index.dimension, choose))
-    meetings = paged(probes, "queries").join(paged(index.postings, "entries"), "list")
-    spread = meetings.repartition(shuffle_partitions(meetings), "list", "queries_page", "entries_page")
-    return _best(spread.select("queries", "entries").mapInArrow(scan, _MATCHES), "asked", ["first_id", "entry"], k)
+    return _best(page_pairs(probes, index.postings).mapInArrow(scan, _MATCHES), "asked", ["first_id", "entry"], k)
 
 
 def _scan(meetings: Iterable[tuple[pa.StructArray, pa.StructArray]], k: int) -> Iterator[pa.RecordBatch]:
@@ -136,7 +135,7 @@ def _scan(meetings: Iterable[tuple[pa.StructArray, pa.StructArray]], k: int) ->
 
 
 def _match(queries: pa.StructArray, entries: pa.StructArray, k: int) -> np.ndarray:
-    asked, stored = (side.field("vector").flatten().to_numpy().reshape(len(side), -1) for side in (queries, entries))
+    asked, stored = (as_matrix(side.field("vector"), len(side[0]["vector"])) for side in (queries, entries))
     first_ids = entries.field("first_id").to_numpy()
     by_id = np.argsort(first_ids)
     scores = asked @ stored[by_id].T

@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 
 from spendloom.llm.arrays import as_lists, bounds_of
 from spendloom.llm.centroids import CentroidGraph, balanced_centroids
+from spendloom.llm.samples import lowest_lots
 from spendloom.llm.tasks import ship_package
 from spendloom.operators.joins import lookup
+from spendloom.operators.unions import stack
 from spendloom.sources.workspace import materialize
 
 PAGE_VECTORS = 1024
@@ -33,10 +35,11 @@ class VectorSet:
 
     @classmethod
     def of(cls, usable: DataFrame) -> "VectorSet":
-        distinct = usable.groupBy("vector").agg(F.min("vec_id").alias("first_id"))
+        digest = F.struct(*(F.xxhash64(F.lit(half), "vector").alias(half) for half in ("low", "high"))).alias("digest")
+        distinct = usable.groupBy(digest).agg(F.min("vec_id").alias("first_id"), F.any_value("vector").alias("vector"))
         entries = materialize(distinct.withColumn("entry", F.monotonically_increasing_id()))
-        members = lookup(usable, entries, ["vector"], "inner").select("entry", "vec_id").distinct()
-        return cls(entries, members)
+        members = lookup(usable.select(digest, "vec_id"), entries.select("digest", "entry"), ["digest"], "inner")
+        return cls(entries.drop("digest"), members.select("entry", "vec_id").distinct())
 
 
 @dataclass(frozen=True)
@@ -53,8 +56,10 @@ class VectorIndex:
 
 def usable_vectors(rows: DataFrame) -> DataFrame:
     """``vec_id, vector, norm`` of the rows with an id and an ``embedding`` that is finite, whole and not zero."""
-    vectors = rows.select(F.col("vec_id").cast("bigint"), F.col("embedding").cast("array<double>").alias("vector"))
-    norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, value: total + value * value))
+    # Single-precision vectors are stored and shuffled as they are, and only widened to be multiplied.
+    kind = "array<float>" if rows.select("embedding").dtypes[0][1] == "array<float>" else "array<double>"
+    vectors = rows.select(F.col("vec_id").cast("bigint"), F.col("embedding").cast(kind).alias("vector"))
+    norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, value: total + value.cast("double") * value))
     return vectors.withColumn("norm", norm).where("vec_id IS NOT NULL AND norm > 0 AND norm < double('inf')")
 
 
@@ -73,7 +78,7 @@ def build_index(
     dimension, largest_norm, _ = shapes.orderBy(F.desc("rows"), "dimension").first() or (1, 1.0, 0)
     vectors = VectorSet.of(usable.where(F.size("vector") == dimension))
 
-    drawn = vectors.entries.orderBy(F.xxhash64("vector")).limit(sample_size).select("vector").toArrow()
+    drawn = lowest_lots(vectors.entries, sample_size, "vector").select("vector").toArrow()
     sample = on_sphere(as_matrix(drawn["vector"].combine_chunks(), dimension), largest_norm)
     count = max(1, min(vectors.entries.count() // list_size, len(sample) // SAMPLED_PER_LIST))
     centroids = balanced_centroids(sample, count) if len(sample) else np.zeros((1, dimension + 1), np.float32)
@@ -106,17 +111,26 @@ def post(entries: DataFrame, dimension: int, choose: Callable[[np.ndarray], tupl
     return listed.select(*entries.columns, F.posexplode("lists").alias("choice", "list"))
 
 
-def paged(postings: DataFrame, name: str) -> DataFrame:
-    """One row per ``list`` and page, with about ``PAGE_VECTORS`` entries at most in the array ``name``."""
+def page_pairs(probes: DataFrame, postings: DataFrame) -> DataFrame:
+    """A row of ``queries`` and ``entries`` for each page of a list's probes and each page of its postings.
+
+    A page has about ``PAGE_VECTORS`` at most, and most lists are one page on either side. It takes a single shuffle.
+    """
+    sides = {"queries": F.col("is_query"), "entries": ~F.col("is_query")}
+    both = stack([probes.withColumn("is_query", F.lit(True)), postings.withColumn("is_query", F.lit(False))])
+    sizes = both.groupBy("list").agg(*(F.ceil(F.count_if(on) / PAGE_VECTORS).alias(side) for side, on in sides.items()))
     # One row per centroid, so as bounded as the centroids themselves.
-    page_counts = F.broadcast(postings.groupBy("list").agg(F.ceil(F.count("*") / PAGE_VECTORS).alias("pages")))
-    page = F.pmod(F.xxhash64("entry"), "pages").alias(f"{name}_page")
-    content = F.collect_list(F.struct("entry", "first_id", "vector")).alias(name)
-    return postings.join(page_counts, "list").groupBy("list", page).agg(content)
+    placed = both.join(F.broadcast(sizes.where("queries > 0 AND entries > 0")), "list")
+    for side, is_on_side in sides.items():
+        own_page, all_pages = F.array(F.pmod(F.xxhash64("entry"), side)), F.sequence(F.lit(0), F.col(side) - 1)
+        placed = placed.withColumn(f"{side}_page", F.explode(F.when(is_on_side, own_page).otherwise(all_pages)))
+    item = F.struct("entry", "first_id", "vector")
+    pages = (F.collect_list(F.when(is_on_side, item)).alias(side) for side, is_on_side in sides.items())
+    return placed.groupBy("list", "queries_page", "entries_page").agg(*pages).select(*sides)
 
 
 def as_matrix(vectors: pa.ListArray, dimension: int) -> np.ndarray:
-    return vectors.flatten().to_numpy().reshape(-1, dimension)
+    return vectors.flatten().to_numpy().astype(np.float64).reshape(-1, dimension)
 
 
 def on_sphere(vectors: np.ndarray, largest_norm: float | None = None) -> np.ndarray:
