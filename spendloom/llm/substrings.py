@@ -42,6 +42,7 @@ def remove_repeated_passages(documents: DataFrame, window: int = 50, block_words
     other columns and those that :func:`remove_spans` adds.
     """
     # Every join with the texts is on the same key and in one plan, so Spark shuffles them once and reuses that.
+    # Only if further columns have to travel along does the last join need a shuffle of its own.
     tucked = tuck(documents, document=F.struct("doc_id", F.xxhash64("text").alias("text_hash")), text=F.col("text"))
     texts = tucked.drop("row")
     spans = _parse(texts, _candidates(texts, window), window, block_words)
