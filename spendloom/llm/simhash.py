@@ -80,8 +80,8 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The first document of each of the :func:`near_duplicate_groups`, with all its columns, once even if repeated."""
     firsts = near_duplicate_groups(documents, shingle_words, max_distance).where("is_first")
-    identity = F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
-    content = F.xxhash64(F.struct("*").cast("string"))
+    kept = firsts.select(F.concat_ws(" ", "text_hash", "doc_id").alias("identity")).distinct()
+    # The window and the join need the same partitioning, so the texts are shuffled once.
+    identity, content = F.concat_ws(" ", F.xxhash64("text"), "doc_id"), F.xxhash64(F.struct("*").cast("string"))
     once = top_per_group(tuck(documents, identity=identity, content=content), ["identity"], ["content"], 1)
-    kept = firsts.select(F.struct("doc_id", "text_hash").alias("identity")).distinct()
     return untuck(once.join(kept, "identity", "left_semi"))
