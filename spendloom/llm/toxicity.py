@@ -21,12 +21,18 @@ from spendloom.llm.words import ALPHANUMERIC, Words, hash_each, slices
 
 TRAINING_SAMPLE = SampleSize(rows=20_000, text_bytes=24 << 20)
 BUCKETS = 1 << 22
-STEM_LENGTHS = (4, 6)
+STEM_LENGTHS = (3, 5, 7)
 
 # A term gets parameters if it is this strongly tied to the label (a G statistic of 8 is p = 0.005), or if it is in so
 # large a share of the texts that it may matter in pairs alone.
 MIN_EVIDENCE = 8.0
 COMMON_SHARE = 0.05
+MIN_HOLDERS = 3
+
+# A stem may be harmless where it turns up in passing, and telling where a text is full of it. So its tie to the label
+# is measured from each of these values on: at all, and from two and three times in a hundred words.
+STRENGTHS = (0.0, 1.0, 1.3)
+SALIENCE_SCALE = 3.0
 
 STEPS, BATCH_SIZE, LEARNING_RATE, WEIGHT_DECAY, FACTOR_DECAY = 1000, 32, 0.5, 1e-4, 1e-3
 
@@ -46,12 +52,13 @@ class FactorizationMachine:
         return sigmoid(self.forward(self.features(hashed_terms(texts)))[0])
 
     def features(self, terms: SparseRows) -> SparseRows:
-        """A term counts by its salience, and all common terms of a text together have unit length besides."""
+        """A term counts by its salience at the strength it has. A text's common terms have unit length besides."""
         slots = self.slots[terms.columns]
         known = SparseRows(terms.bounds, slots, terms.values).with_values(terms.values * (slots > 0))
         common = known.values * self.is_common[known.columns]
         lengths = np.sqrt(sums(common**2, known.bounds) + 1e-9)
-        return known.with_values(known.values * self.salience[known.columns] + common / lengths[known.rows])
+        salience = self.salience[known.columns, np.searchsorted(STRENGTHS, known.values, side="right") - 1]
+        return known.with_values(known.values * salience + common / lengths[known.rows])
 
     def forward(self, features: SparseRows) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The logit of each row, the weighted vector of each of its terms, and the sum of those per row."""
@@ -99,7 +106,7 @@ def fit_machine(texts: pa.Array, toxic: np.ndarray, rank: int = 4, seed: int = 0
     slots[buckets] = np.arange(1, len(buckets) + 1)
     model = FactorizationMachine(
         slots,
-        salience=np.append(0, salience).astype(np.float32),
+        salience=np.vstack([np.zeros(len(STRENGTHS)), salience]).astype(np.float32),
         is_common=np.append(False, is_common),
         bias=float(np.log((toxic.sum() + 0.1) / ((~toxic).sum() + 1))),
         weights=np.zeros(len(buckets) + 1, np.float32),
@@ -124,20 +131,34 @@ def fit_machine(texts: pa.Array, toxic: np.ndarray, rank: int = 4, seed: int = 0
 
 
 def _choose_terms(parts: list[tuple[SparseRows, np.ndarray]], toxic: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The buckets worth modelling, a salience for each that grows with its evidence, and whether it is common.
+    """The buckets worth modelling, their salience at each of the ``STRENGTHS``, and whether they are common.
 
     A few words decide a text's label, among hundreds that would otherwise let the model learn the sample by heart.
     """
-    holders = np.zeros((2, BUCKETS), np.int32)
+    buckets = np.flatnonzero(_count_holders(parts, 0).sum(axis=0, dtype=np.int32) >= MIN_HOLDERS)
+    holders = [_count_holders(parts, strength)[:, buckets] for strength in STRENGTHS]
+    is_common = holders[0].sum(axis=0) >= COMMON_SHARE * len(toxic)
+    salience = np.maximum.accumulate(np.column_stack([_salience(counts, toxic) for counts in holders]), axis=1)
+    chosen = is_common | salience.any(axis=1)
+    return buckets[chosen], salience[chosen], is_common[chosen]
+
+
+def _count_holders(parts: list[tuple[SparseRows, np.ndarray]], strength: float) -> np.ndarray:
+    """For the clean and for the toxic texts, how many have each bucket at ``strength`` or more."""
+    holders = np.zeros(2 * BUCKETS, np.int32)
     for terms, labels in parts:
-        np.add.at(holders.reshape(-1), labels[terms.rows] * BUCKETS + terms.columns, np.int32(1))
-    buckets = np.flatnonzero(holders[0] + holders[1] >= 3)
+        np.add.at(holders, (labels[terms.rows] * BUCKETS + terms.columns)[terms.values >= strength], np.int32(1))
+    return holders.reshape(2, BUCKETS)
+
+
+def _salience(holders: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+    """Grows slowly with the evidence that a term is tied to the label, and fast with how far it decides the label."""
     class_sizes = np.array([[(~toxic).sum()], [toxic.sum()]])
-    evidence = np.zeros(len(buckets))
-    for seen in (holders[:, buckets], class_sizes - holders[:, buckets]):
-        expected = seen.sum(axis=0) * class_sizes / max(len(toxic), 1)
-        evidence += 2 * (seen * np.log(np.maximum(seen, 1) / np.maximum(expected, 1e-9))).sum(axis=0)
-    is_common = holders[:, buckets].sum(axis=0) >= COMMON_SHARE * len(toxic)
-    salience = np.log(np.maximum(evidence / MIN_EVIDENCE, 1))
-    chosen = is_common | (salience > 0)
-    return buckets[chosen], salience[chosen], is_common[chosen]
+    shares = (class_sizes + 1e-9) / (len(toxic) + 2e-9)
+    evidence = np.zeros(holders.shape[1])
+    for seen in (holders, class_sizes - holders):
+        expected = np.maximum(seen.sum(axis=0) * shares, 1e-9)
+        evidence += 2 * (seen * np.log(np.maximum(seen, 1) / expected)).sum(axis=0)
+    toxic_among_holders = (holders[1] + shares[1]) / (holders.sum(axis=0) + 1)
+    purity = (toxic_among_holders - shares[1]) / shares.max()
+    return SALIENCE_SCALE * np.sqrt(np.log(np.maximum(evidence / MIN_EVIDENCE, 1))) * purity**2

@@ -34,6 +34,17 @@ def test_pairs_of_terms_are_learned_where_linear_weights_fail():
     assert accuracy[0] < 0.65 and accuracy[4] > 0.95
 
 
+def test_a_stem_counts_where_a_text_is_full_of_it_and_not_in_passing():
+    def posts(seed, count):
+        """Every text has the stem, and a rare toxic one has it in three more words, hardly ever the same ones."""
+        chance, toxic = random.Random(seed), np.arange(count) % 40 == 0
+        slurs = [[f"grubber{prose(chance, 1)}" for _ in range(4 if label else 1)] for label in toxic]
+        return strings(" ".join([prose(chance, chance.randint(50, 300)), *words]) for words in slurs), toxic
+
+    unseen, toxic = posts(1, 400)
+    assert np.array_equal(fit_machine(*posts(0, 240)).probabilities(unseen) >= 0.3, toxic)
+
+
 def test_the_logit_equals_the_sum_over_all_pairs():
     chance = np.random.default_rng(0)
     model = FactorizationMachine(None, None, None, 0.5, chance.normal(size=6), chance.normal(size=(6, 3)))
