@@ -14,3 +14,9 @@ def untuck(tucked: DataFrame, **results: Column) -> DataFrame:
     names = tucked.schema["row"].dataType.names
     columns = {name.lower() if name.lower() in results else name: F.col("row")[name] for name in names} | results
     return tucked.select(*(value.alias(name) for name, value in columns.items()))
+
+
+def row_hash(rows: DataFrame) -> Column:
+    """A hash of all the caller's columns, to break ties by. Spark hashes maps and variants only as text."""
+    as_text = any(kind in type_name for _, type_name in rows.dtypes for kind in ("map<", "variant"))
+    return F.xxhash64(F.struct("*").cast("string") if as_text else "*")

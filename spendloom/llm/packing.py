@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendloom.llm.arrays import as_lists, bounds_of, owners, ranges
-from spendloom.llm.frames import tuck, untuck
+from spendloom.llm.frames import row_hash, tuck, untuck
 from spendloom.llm.prefix_sums import with_prefix_sums
 from spendloom.llm.tasks import with_text_columns
 from spendloom.llm.tokenizer import ENCODE_SLICE_BYTES, Tokenizer
@@ -53,7 +53,8 @@ def pack_pieces(pieces: DataFrame, capacity: int, pool_size: int = POOL_SIZE) ->
     ``length`` counts as 0; one that is negative or above ``capacity`` is an error.
     """
     length = F.coalesce(F.col("length").cast("bigint"), F.lit(0))
-    numbered = materialize(tuck(pieces, length=length, content=F.xxhash64("*"), number=F.monotonically_increasing_id()))
+    content = row_hash(pieces)
+    numbered = materialize(tuck(pieces, length=length, content=content, number=F.monotonically_increasing_id()))
     pools = numbered.count() // pool_size + 1
     ranked = with_prefix_sums(numbered.drop("row"), ["length", "content", "number"], "length")
 

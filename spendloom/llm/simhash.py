@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from spendloom.llm.arrays import bounds_of, sums
-from spendloom.llm.frames import tuck, untuck
+from spendloom.llm.frames import row_hash, tuck, untuck
 from spendloom.llm.hamming_join import spanning_links
 from spendloom.llm.tasks import with_text_columns
 from spendloom.llm.words import Words
@@ -82,6 +82,6 @@ def drop_near_duplicates(
     firsts = near_duplicate_groups(documents, shingle_words, max_distance).where("is_first")
     kept = firsts.select(F.concat_ws(" ", "text_hash", "doc_id").alias("identity")).distinct()
     # The window and the join need the same partitioning, so the texts are shuffled once.
-    identity, content = F.concat_ws(" ", F.xxhash64("text"), "doc_id"), F.xxhash64(F.struct("*").cast("string"))
+    identity, content = F.concat_ws(" ", F.xxhash64("text"), "doc_id"), row_hash(documents)
     once = top_per_group(tuck(documents, identity=identity, content=content), ["identity"], ["content"], 1)
     return untuck(once.join(kept, "identity", "left_semi"))

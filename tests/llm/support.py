@@ -33,8 +33,12 @@ def corpus(spark: SparkSession, documents: Iterable[tuple], extra: str = "") ->
 
 
 def with_clashing_columns(rows: DataFrame, *results: str) -> DataFrame:
-    """Add columns named like working columns, and like the operator's ``results`` but in upper case."""
-    return rows.withColumns({name: F.lit("mine") for name in [*WORKING_NAMES, *map(str.upper, results)]})
+    """Add columns named like working columns, and like the operator's ``results`` but in upper case.
+
+    One more is a map, which Spark can neither hash nor sort.
+    """
+    clashing = {name: F.lit("mine") for name in [*WORKING_NAMES, *map(str.upper, results)]}
+    return rows.withColumns(clashing | {"headers": F.create_map(F.lit("owner"), F.lit("me"))})
 
 
 def assert_clashing_columns_survive(result: DataFrame) -> None:
