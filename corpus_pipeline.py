@@ -2,20 +2,29 @@
 
 Each stage takes the documents that the one before it kept, and the folder of the other tables. Its result is written
 to the cluster's shared folder before the next one starts, so a lost executor never sets the run back by more than that.
+
+:func:`run` plans where every piece of text goes. :func:`write_training_set`, which the command runs, also keeps the
+documents after each stage and the sequences' token ids, and picks up where an interrupted run stopped.
 """
 
 import argparse
+from collections.abc import Callable
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendloom.llm.decontamination import remove_benchmark_spans
 from spendloom.llm.language import identify_languages, train_language_model
-from spendloom.llm.queries import packing_plan, read_table
+from spendloom.llm.queries import packing_plan, read_table, training_sequences
 from spendloom.llm.simhash import drop_near_duplicates
 from spendloom.llm.substrings import remove_repeated_passages
 from spendloom.session import build_session
-from spendloom.sources.workspace import materialize
+from spendloom.sources.readers import source_state
+from spendloom.sources.tables import Table
+from spendloom.sources.workspace import scratch_path, short_lived_steps
+
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -70,11 +79,41 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Columns other than its five are dropped, and an empty table gives no rows."""
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        docs = _apply(stage, docs, sf_dir, Table(spark, scratch_path(spark, name)))
+    return docs
+
+
+def write_training_set(spark: SparkSession, sf_dir: str, output: str) -> DataFrame:
+    """Store what each cleaning stage kept as a table ``output/<stage>``, and the token ids as ``output/sequences``.
+
+    A table is written again only if its predecessor or the input files have changed, so a rerun resumes after the last
+    finished stage. Other settings or another tokenizer need a new ``output``.
+    """
+    inputs = {name: f"{sf_dir}/{name}.parquet" for name in ("documents", "benchmark")}
+    state = " ".join(source_state(spark, inputs, name) for name in inputs)
+    docs = read_table(spark, sf_dir, "documents")
+    for name, stage in [*STAGES[:-1], ("sequences", _pack_with_ids)]:
+        table, label = Table(spark, f"{output}/{name}"), sha256(state.encode()).hexdigest()[:16]
+        docs = _apply(stage, docs, sf_dir, table, label)
+        state = table.latest().name
     return docs
 
 
+def _apply(stage: Stage, docs: DataFrame, sf_dir: str, table: Table, state: str = "once") -> DataFrame:
+    """Write a stage's result, unless the table is current for this ``state``. The stage's working files go at once."""
+    latest = table.latest()
+    if latest is None or not latest.name.endswith(state):
+        with short_lived_steps(table.spark):
+            # A label is applied only once, and inputs may return to an earlier state.
+            table.replace(stage(table.spark, docs, sf_dir), f"{latest.number if latest else 0}.{state}")
+    return table.read()
+
+
+def _pack_with_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    return training_sequences(docs)
+
+
 def _remains(cut: DataFrame) -> DataFrame:
     """Drop the documents that lost all their words, and count the characters again of those that lost some."""
     untouched = F.col("n_removed") == 0
@@ -86,7 +125,7 @@ def _remains(cut: DataFrame) -> DataFrame:
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
     parser.add_argument("tables", help="folder that holds documents.parquet and benchmark.parquet")
-    parser.add_argument("output", help="new folder for the packed pieces")
+    parser.add_argument("output", help="folder for the cleaned documents and the sequences; reuse it to resume")
     arguments = parser.parse_args()
     with build_session("corpus pipeline") as session:
-        run(session, arguments.tables).write.parquet(arguments.output)
+        write_training_set(session, arguments.tables, arguments.output)

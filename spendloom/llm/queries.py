@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from spendloom.llm.decontamination import find_benchmark_spans
 from spendloom.llm.language import identify_languages, train_language_model
 from spendloom.llm.neighbours import search
-from spendloom.llm.packing import cut_pieces, pack_pieces
+from spendloom.llm.packing import assemble_sequences, cut_pieces, pack_pieces
 from spendloom.llm.quality import score_quality, train_quality
 from spendloom.llm.sharding import assign_shards
 from spendloom.llm.simhash import near_duplicate_groups
@@ -86,6 +86,12 @@ def packing_plan(documents: DataFrame) -> DataFrame:
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids"), SEQUENCE_TOKENS)
 
 
+def training_sequences(documents: DataFrame) -> DataFrame:
+    """The packed sequences of ``documents`` with their token ids, ready for a trainer."""
+    pieces = cut_pieces(documents, Tokenizer(PACKING_TOKENIZER), SEQUENCE_TOKENS, END_OF_DOCUMENT)
+    return assemble_sequences(pack_pieces(pieces, SEQUENCE_TOKENS))
+
+
 def token_counts(spark: SparkSession, folder: str, cache: str | None = None) -> DataFrame:
     """Every document's bytes and tokens. Without a ``cache`` location, the cache lasts only for this run."""
     n_bytes = F.octet_length(null_as_empty(F.col("text"))).cast("bigint")

@@ -1,11 +1,16 @@
 import random
+from pathlib import Path
+from urllib.parse import urlparse
 
+import numpy as np
 import pytest
 
 import corpus_pipeline
-from spendloom.llm.queries import read_table
+from spendloom.llm.queries import END_OF_DOCUMENT, PACKING_TOKENIZER, read_table
+from spendloom.llm.tokenizer import Tokenizer
+from spendloom.sources.tables import Table
 from spendloom.sources.workspace import materialize
-from tests.llm.support import corpus, prose, with_clashing_columns
+from tests.llm.support import corpus, prose, strings, with_clashing_columns
 from tests.llm.test_packing import count_gapless_sequences, expected_pieces
 from tests.support import frame, in_order, rows
 
@@ -53,3 +58,30 @@ def test_cutting_benchmark_passages_takes_one_python_worker_per_task(spark, tabl
 
 def test_empty_tables_pass_through_all_stages(spark, tables):
     assert corpus_pipeline.run(spark, tables([], [])).collect() == []
+
+
+def test_the_training_set_resumes_after_a_failure_and_follows_its_inputs(spark, tables, monkeypatch):
+    folder, started = tables([(1, "kept words, secret question")], [(1, "secret question")]), []
+
+    def fail_at_first(spark, docs, sf_dir):
+        started.append(materialize(docs))
+        if len(started) == 1:
+            raise InterruptedError
+        return started[-1]
+
+    def assert_sequence_spells(text):
+        (sequence,) = corpus_pipeline.write_training_set(spark, folder, f"{folder}/out").collect()
+        (ids,) = Tokenizer(PACKING_TOKENIZER).encode(strings([text])).to_pylist()
+        assert np.frombuffer(sequence["token_ids"], "<u4").tolist() == [*ids, END_OF_DOCUMENT]
+
+    *_, cutting, packing = corpus_pipeline.STAGES
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [cutting, ("unreliable", fail_at_first), packing])
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.write_training_set(spark, folder, f"{folder}/out")
+    assert_sequence_spells("kept words,")
+    assert_sequence_spells("kept words,")
+    assert len(started) == 2 and Table(spark, f"{folder}/out/{cutting[0]}").latest().number == 1
+    assert not any(Path(urlparse(file).path).exists() for step in started for file in step.inputFiles())
+
+    frame(spark, "item_id bigint, text string", [(2, "words")]).write.parquet(f"{folder}/benchmark.parquet", "append")
+    assert_sequence_spells("kept")
