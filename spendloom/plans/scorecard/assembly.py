@@ -7,15 +7,16 @@ from operator import add
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendloom.columns import NAME
+from spendloom.columns import NAME, TYPED_NAME
+from spendloom.functions.dimensions import GEOGRAPHY
 from spendloom.functions.names import BLOCKLIST
 from spendloom.operators.cleaning import clean_names
-from spendloom.plans.scorecard.keys import KEY
+from spendloom.plans.scorecard.keys import KEY, PURCHASE_KEY
 from spendloom.plans.scorecard.purchasing import measure_orders, measure_requisitions, measure_spend
 from spendloom.plans.scorecard.sourcing import AWARD_KEY, measure_award_rate, measure_sourcing
 from spendloom.plans.scorecard.spine import build_spine, supplier_lists
-from spendloom.plans.staging.facts import derive_all_facts
-from spendloom.session import concurrently
+from spendloom.plans.staging.facts import derive_facts
+from spendloom.session import in_progress
 from spendloom.sources.readers import Sources, conform, read_source, read_sources
 from spendloom.sources.tables import publish
 from spendloom.sources.workspace import materialize
@@ -49,6 +50,18 @@ SCHEMA = """
 # The totals that ``cumulative_spend`` adds across a row.
 SPEND_TOTALS = ("total_spend", "total_spend_s2c", "total_po_value_num_p2p", "total_pr_value_num_p2p")
 
+# What the scorecard reads of each staged table. Where it stages a table for itself, nothing else is read or written.
+STAGED_COLUMNS = {
+    "spend_facts": [*KEY, "client_id", "spend"],
+    "po_facts": [*PURCHASE_KEY, TYPED_NAME, "clientid", "po_number", "value_po", "value_po_converted"],
+    "pr_facts": [*PURCHASE_KEY, TYPED_NAME, "clientid", "pr_number", "value_pr_usd"],
+    "s2c_facts": [
+        *("supplier_name", "practice", "category", "sub_category", *GEOGRAPHY, "projectid", "clientid"),
+        *("incumbent_status", "rfp_invite_status", "award_status"),
+        *("total_spend_project_usd", "addressable_spend_usd", "project_savings_usd"),
+    ],
+}
+
 
 def build_scorecard(
     facts: Mapping[str, DataFrame],
@@ -68,18 +81,21 @@ def build_scorecard(
     The spine and the blocks of measures are computed side by side and written. Each has one row per key, so the joins
     are even whatever the skew of the facts, and are planned from true sizes.
     """
-    steps = [
-        lambda: build_spine(lists or supplier_lists(facts, supplier_master), supplier_aliases),
-        lambda: measure_award_rate(facts["s2c_facts"]),
-        lambda: measure_spend(facts["spend_facts"]),
-        lambda: measure_sourcing(facts["s2c_facts"]),
-        lambda: measure_orders(facts["po_facts"], supplier_master),
-        lambda: measure_requisitions(facts["pr_facts"], supplier_master),
-    ]
-    spine, award_rates, *blocks = concurrently(supplier_master.sparkSession, lambda step: materialize(step()), steps)
-    rows = spine.join(award_rates, AWARD_KEY, "left")
-    for block in blocks:
-        rows = rows.join(block, KEY, "left")
+    measures = {
+        "spend": lambda: measure_spend(facts["spend_facts"]),
+        "sourcing": lambda: measure_sourcing(facts["s2c_facts"]),
+        "orders": lambda: measure_orders(facts["po_facts"], supplier_master),
+        "requisitions": lambda: measure_requisitions(facts["pr_facts"], supplier_master),
+    }
+    steps = measures | {"award_rates": lambda: measure_award_rate(facts["s2c_facts"])}
+    with in_progress(supplier_master.sparkSession, lambda name: materialize(steps[name]()), steps) as blocks:
+        if not lists:
+            # These two blocks have exactly the keys of their facts, which so needn't be read and shuffled again.
+            keyed = {"spend_facts": blocks["spend"], "s2c_facts": blocks["sourcing"]}
+            lists = supplier_lists({**facts, **keyed}, supplier_master)
+        rows = materialize(build_spine(lists, supplier_aliases)).join(blocks["award_rates"], AWARD_KEY, "left")
+        for name in measures:
+            rows = rows.join(blocks[name], KEY, "left")
 
     overclaims = F.col("total_savings_s2c") > F.col("total_addressable_spend_s2c")
     rows = rows.withColumns(
@@ -95,8 +111,11 @@ def derive_scorecard(spark: SparkSession, sources: Sources, letters_only: bool =
     """The scorecard that ``sources`` names, or else the one built from its staged or raw tables."""
     if isinstance(sources, Mapping) and "supplier_scorecard" in sources:
         return read_source(spark, sources, "supplier_scorecard", SCHEMA)
-    suppliers = read_sources(spark, sources, ["supplier_aliases", "supplier_master"])
-    return build_scorecard(derive_all_facts(spark, sources, written=True), **suppliers, letters_only=letters_only)
+    # A table's measures start as soon as it is staged, whatever the others take.
+    staging = in_progress(spark, lambda name: derive_facts(spark, sources, name, STAGED_COLUMNS[name]), STAGED_COLUMNS)
+    with staging as facts:
+        suppliers = read_sources(spark, sources, ["supplier_aliases", "supplier_master"])
+        return build_scorecard(facts, **suppliers, letters_only=letters_only)
 
 
 def supplier_scorecard(

@@ -25,20 +25,20 @@ STAGED_TABLES = {
 }
 
 
-def derive_facts(spark: SparkSession, sources: Sources, name: str, written: bool = False) -> DataFrame:
+def derive_facts(spark: SparkSession, sources: Sources, name: str, written: Sequence[str] = ()) -> DataFrame:
     """A staged table: the one that ``sources`` names, or else its rows as derived from the raw sources.
 
-    ``written`` stores derived rows in the shared folder, for callers that read them more than once.
+    Callers that read it more than once name the columns to be ``written`` to the shared folder, and get only those.
     """
     staging = STAGED_TABLES[name]
     if isinstance(sources, Mapping) and name in sources:
         return read_source(spark, sources, name, staging.schema)
     facts = staging.transform(**read_sources(spark, sources, staging.sources))
-    return materialize(facts) if written else facts
+    return materialize(facts.select(*written)) if written else facts
 
 
 def derive_all_facts(
-    spark: SparkSession, sources: Sources, names: Sequence[str] = tuple(STAGED_TABLES), written: bool = False
+    spark: SparkSession, sources: Sources, names: Sequence[str] = tuple(STAGED_TABLES)
 ) -> dict[str, DataFrame]:
     """:func:`derive_facts` for several tables, by default all four, side by side."""
-    return dict(zip(names, concurrently(spark, lambda name: derive_facts(spark, sources, name, written), names)))
+    return dict(zip(names, concurrently(spark, lambda name: derive_facts(spark, sources, name), names)))

@@ -1,7 +1,10 @@
 """Starting a Spark session with the settings that the jobs are tuned for, and running steps side by side in it."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections import UserDict
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -42,6 +45,27 @@ def concurrently(spark: SparkSession, step: Callable[[Item], Result], items: Seq
 
     Every step runs to its end before the first failure, if any, is raised.
     """
+    with in_progress(spark, lambda position: step(items[position]), range(len(items))) as results:
+        return list(results.values())
+
+
+@contextmanager
+def in_progress(
+    spark: SparkSession, step: Callable[[Item], Result], items: Collection[Item]
+) -> Iterator[Mapping[Item, Result]]:
+    """Start ``step`` for all items. Looking one up waits for that result alone, and the block's end for them all.
+
+    The steps inherit the caller's job group, and the folder in which it keeps its intermediate results.
+    """
     with ThreadPoolExecutor(max_workers=len(items)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(step), item) for item in items]
-    return [future.result() for future in futures]
+        futures = {
+            item: pool.submit(copy_context().run, inheritable_thread_target(spark)(step), item) for item in items
+        }
+        yield _Awaited(futures)
+    for future in futures.values():
+        future.result()
+
+
+class _Awaited(UserDict):
+    def __getitem__(self, item):
+        return self.data[item].result()

@@ -51,7 +51,7 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 
 @contextmanager
 def short_lived_steps(spark: SparkSession) -> Iterator[None]:
-    """What this thread materializes within the block is removed at its end, so a long-running job piles nothing up."""
+    """What the block materializes, in its concurrent steps too, is removed at its end, so that nothing piles up."""
     with Folder(spark, _run_folder(spark)).passing_subfolder("steps") as location:
         token = _step_folder.set(location)
         try:
