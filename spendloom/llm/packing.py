@@ -1,7 +1,8 @@
 """Packing tokenized documents into training sequences by best-two-fit (Friesen and Langston, 1991).
 
 Pieces are sorted by length and dealt out in turn to pools of bounded size, so every pool has the same mix of lengths
-as the corpus, and the pools are packed side by side. Only lengths take part; the ids are joined back at the end.
+as the corpus, and the pools are packed side by side. Each ends with a sequence that it couldn't fill, and those are
+packed once more, together. Only lengths take part; the ids are joined back at the end.
 """
 
 from bisect import bisect_right
@@ -20,6 +21,8 @@ from spendloom.llm.words import binary_array
 from spendloom.sources.workspace import materialize
 
 POOL_SIZE = 8192
+POOLS_PER_MERGE = 64
+_PLACES = "number bigint, sequence_id bigint, offset bigint"
 _PIECES = "pieces array<struct<piece: int, start: bigint, length: bigint, token_ids: binary>>"
 
 
@@ -62,10 +65,24 @@ def pack_pieces(pieces: DataFrame, capacity: int, pool_size: int = POOL_SIZE) ->
         pool = pool.sort_by("rows_before")
         bins, offsets = best_two_fit(pool["length"].to_numpy(), capacity)
         sequences = bins * pools + pool["pool"].to_numpy()
-        return pa.table({"number": pool["number"], "sequence_id": sequences, "offset": offsets})
+        emptiest = np.bincount(bins, pool["length"].to_numpy()).argmin()
+        placed = {"sequence_id": sequences, "offset": offsets, "is_rest": bins == emptiest}
+        return pa.table(dict(zip(pool.column_names, pool.columns)) | placed)
+
+    def merge_rests(rests: pa.Table) -> pa.Table:
+        rests = rests.sort_by("rows_before")
+        bins, offsets = best_two_fit(rests["length"].to_numpy(), capacity)
+        freed = np.unique(rests["sequence_id"].to_numpy())
+        if bins.max() >= len(freed):
+            return rests.select(["number", "sequence_id", "offset"])
+        return pa.table({"number": rests["number"], "sequence_id": freed[bins], "offset": offsets})
 
     dealt = ranked.select("number", "length", "rows_before", (F.col("rows_before") % pools).alias("pool"))
-    places = dealt.groupBy("pool").applyInArrow(pack_pool, "number bigint, sequence_id bigint, offset bigint")
+    schema = f"{_PLACES}, length bigint, rows_before bigint, pool bigint, is_rest boolean"
+    packed = materialize(dealt.groupBy("pool").applyInArrow(pack_pool, schema))
+    rests = packed.where("is_rest").withColumn("pool", F.floor(F.col("pool") / POOLS_PER_MERGE))
+    merged = rests.groupBy("pool").applyInArrow(merge_rests, _PLACES)
+    places = packed.where("NOT is_rest").select(merged.columns).union(merged)
     return untuck(numbered.join(places, "number"), sequence_id=F.col("sequence_id"), offset=F.col("offset"))
 
 

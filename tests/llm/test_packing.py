@@ -85,3 +85,10 @@ def test_a_corpus_needs_barely_more_sequences_than_its_tokens_fill(spark, as_if_
 
 def test_an_empty_table_has_no_sequences(spark):
     assert pack_pieces(cut_pieces(corpus(spark, []), Tokenizer(PACKING_TOKENIZER), 8, 1), 8).collect() == []
+
+
+def test_the_unfilled_sequences_of_the_pools_are_merged(spark):
+    # Every pool of six or seven fills one sequence and starts another.
+    pieces = spark.range(60, numPartitions=2).selectExpr("id", "2L AS length")
+    packed = pack_pieces(pieces, capacity=10, pool_size=7)
+    assert count_gapless_sequences(rows(packed, "sequence_id", "offset", "length"), 10) == 12
