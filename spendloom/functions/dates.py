@@ -28,6 +28,11 @@ def month_number(timestamp: Column | str) -> Column:
     return F.year(timestamp) * 12 + F.month(timestamp) - 1
 
 
+def hour_number(timestamp: str) -> Column:
+    """Whole wall-clock hours since the start of 1970."""
+    return F.unix_date(F.col(timestamp).cast("date")).cast("bigint") * 24 + F.hour(timestamp)
+
+
 def month_start(number: Column) -> Column:
     """The first day of the month with this :func:`month_number`."""
     return F.make_date(F.floor(number / 12), number % 12 + 1, F.lit(1))

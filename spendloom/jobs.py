@@ -1,5 +1,6 @@
 """Every job in one namespace, and by subject in ``JOBS``."""
 
+from spendloom.loads.archive import source_archive
 from spendloom.loads.extracts import load_requisition_extracts, load_spend_extracts
 from spendloom.loads.order_lines import po_lines_upsert, po_month_backfill
 from spendloom.loads.project_history import project_status_history
@@ -161,6 +162,7 @@ JOBS = {
         supplier_master_merge,
         spend_cut_incremental,
         po_month_backfill,
+        source_archive,
         load_spend_extracts,
         load_requisition_extracts,
     ),

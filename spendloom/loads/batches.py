@@ -1,87 +1,104 @@
-"""Dividing a growing table into loads by ``loaded_at``, so that every row is in exactly one load over all runs."""
+"""Dividing what a source gains into loads, so that every row is in exactly one load over all runs."""
 
-from collections.abc import Callable
-from datetime import datetime
-from itertools import pairwise
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from spendloom.functions.dates import moment
+from spendloom.loads.ledger import Arrivals, Ledger
 from spendloom.sources.files import Folder
+from spendloom.sources.readers import Feed
 from spendloom.sources.workspace import short_lived_steps
 
-_LABEL_FORMAT = "load-%Y-%m-%dT%H.%M.%S.%f"
-
 
 class Load(NamedTuple):
-    """A complete batch of rows. Stored tables remember its label, and ignore it when it comes again."""
+    """A complete batch of rows. Stored tables remember its label, and ignore it when it comes again.
+
+    Later scans of the source give greater labels. ``folder`` is where the rows lie, within the :class:`LoadLog`.
+    """
 
     label: str
     rows: DataFrame
-    until: datetime = datetime.min
+    period: int = 0
+    folder: str = ""
 
 
-class BackdatedRowsError(ValueError):
-    """A table has gained rows whose ``loaded_at`` lies in a range that was already taken from it."""
+class SourceChangedError(RuntimeError):
+    """A source changed between two reads of one scan. Nothing was taken from it, and the job can be run again."""
 
 
 class LoadLog:
-    """The ranges of ``loaded_at`` that have been taken from one table, kept as marker files.
+    """The loads that have been cut from one source.
 
-    A load runs from the end of the one before it up to its own latest row. Its end is recorded before any of it is
-    stored, so a load that is repeated after a stop has the same rows, however the table has grown since.
+    A scan copies the rows that the :class:`Ledger` lacks into the log's own folder, and then enters them there. From
+    that moment the loads are fixed: one that is repeated after a stop has the same rows, whatever the source has
+    gained or lost since. A run removes the copy that it made once all its loads are finished.
     """
 
     def __init__(self, spark: SparkSession, location: str):
+        self._spark = spark
         self._folder = Folder(spark, location)
+        self._ledger = Ledger(spark, f"{self._folder.location}/ledger")
+        if self._folder.has("planned"):
+            raise ValueError(f"{location} records its loads by time alone, not by their rows; use a new target")
 
-    def pending(self, table: DataFrame, period: Column | None = None) -> list[Load]:
-        """The unfinished loads, oldest first. New rows make one load per ``period``, by default their calendar year.
+    def pending(self, feed: Feed, period: Column | None = None) -> list[Load]:
+        """Scan the source, and return all unfinished loads, by scan and then by ``period``.
 
-        A table that has never had a row gives one empty load.
+        A scan's new rows make one load per period, which is a whole number: by default their year of ``loaded_at``.
+        The first scan gives a load even if the source is empty.
         """
-        self._plan(table, F.year("loaded_at") if period is None else period)
-        labels = [label for label, _ in self._planned()]
-        if not labels:
-            return [Load("empty", table.limit(0))]
-        finished = next(self._folder.names("finished/*"), "")
-        return [
-            Load(label, table.where(~_is_within(before) & _is_within(label)), datetime.strptime(label, _LABEL_FORMAT))
-            for before, label in pairwise([None, *labels])
-            if label > finished
-        ]
+        with short_lived_steps(self._spark):
+            if arrivals := self._ledger.arrivals(feed):
+                self._take(arrivals, F.year("loaded_at") if period is None else period)
+        return list(self._unfinished(feed.rows.schema))
 
     def finish(self, load: Load) -> None:
-        self._folder.touch(f"finished/{load.label}")
-
-    def _planned(self) -> list[tuple[str, int]]:
-        """Each load's label, and the number of rows up to its end."""
-        markers = (name.split("@") for name in self._folder.names("planned/*"))
-        return sorted((label, int(rows)) for label, rows in markers)
-
-    def _plan(self, table: DataFrame, period: Column) -> None:
-        last, taken = max(self._planned(), default=(None, 0))
-        periods = table.groupBy(F.when(~_is_within(last), period).alias("period"))
-        found = periods.agg(F.max("loaded_at").alias("until"), F.count("*").alias("rows")).collect()
-        rows = sum(row.rows for row in found if row.period is None)
-        if rows > taken:
-            raise BackdatedRowsError(f"{rows - taken} new rows are dated no later than {last}; start a new target")
-        for until, new_rows in sorted((row.until, row.rows) for row in found if row.period is not None):
-            rows += new_rows
-            self._folder.touch(f"planned/load-{until.isoformat(timespec='microseconds').replace(':', '.')}@{rows}")
-
-
-def apply_new_loads(table: DataFrame, target: str, merge: Callable[[Load], None], period: Column | None = None) -> None:
-    """Hand ``merge`` each load of ``table`` that the folder ``target`` hasn't finished yet."""
-    log = LoadLog(table.sparkSession, f"{target}/_loads")
-    for load in log.pending(table, period):
-        with short_lived_steps(table.sparkSession):
+        scan = load.folder.rpartition("/")[0]
+        self._folder.touch(f"{scan}/_finished-{load.period}")
+        self._release(scan)
+
+    def _take(self, arrivals: Arrivals, period: Column) -> None:
+        latest, rows = self._ledger.latest(), arrivals.rows
+        scan = self._folder.make_own_subfolder(f"scans/{latest.number + 1 if latest else 1:06d}")
+        location = f"{self._folder.location}/{scan}"
+        if arrivals.count:
+            written = Observation()
+            by_period = rows.observe(written, F.count("*").alias("rows")).withColumn("period", period.cast("int"))
+            by_period.write.partitionBy("period").parquet(location, mode="append")
+            if written.get["rows"] != arrivals.count:
+                raise SourceChangedError(f"{arrivals.count} new rows were counted, but {written.get['rows']} read")
+        elif not latest:
+            rows.limit(0).write.parquet(f"{location}/period=0")
+        taken = self._spark.read.schema(rows.schema).parquet(location, recursiveFileLookup=True)
+        self._ledger.record(taken, arrivals.notes, scan.removeprefix("scans/"))
+        self._release(scan)
+
+    def _release(self, scan: str) -> None:
+        if not self._open_periods(scan):
+            self._folder.discard_if_own(scan)
+
+    def _unfinished(self, schema: StructType) -> Iterator[Load]:
+        # A scan that stopped before it was entered doesn't count, and a later one has taken its rows again.
+        for scan in filter(self._ledger.has, sorted(self._folder.names("scans/*"))):
+            for period in self._open_periods(f"scans/{scan}"):
+                folder = f"scans/{scan}/period={period}"
+                rows = self._spark.read.schema(schema).parquet(f"{self._folder.location}/{folder}")
+                yield Load(f"load-{scan.partition('-')[0]}-{period:04d}", rows, period, folder)
+
+    def _open_periods(self, scan: str) -> list[int]:
+        periods = (int(name.removeprefix("period=")) for name in self._folder.names(f"{scan}/period=*"))
+        return sorted(period for period in periods if not self._folder.has(f"{scan}/_finished-{period}"))
+
+
+def apply_new_loads(feed: Feed, target: str, merge: Callable[[Load], None], period: Column | None = None) -> list[str]:
+    """Hand ``merge`` each load of a source that the folder ``target`` hasn't finished yet, and return their labels."""
+    log = LoadLog(feed.rows.sparkSession, f"{target}/_loads")
+    loads = log.pending(feed, period)
+    for load in loads:
+        with short_lived_steps(feed.rows.sparkSession):
             merge(load)
         log.finish(load)
-
-
-def _is_within(label: str | None) -> Column:
-    """Whether a row belongs to this load or an earlier one. Such a range lets the scan skip the other files."""
-    return F.col("loaded_at") <= moment(datetime.strptime(label, _LABEL_FORMAT)) if label else F.lit(False)
+    return [load.label for load in loads]

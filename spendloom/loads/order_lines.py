@@ -10,7 +10,7 @@ from spendloom.functions.dates import moment, month_label
 from spendloom.functions.nulls import all_present
 from spendloom.loads.batches import Load, apply_new_loads
 from spendloom.sources.files import Folder
-from spendloom.sources.readers import Sources, read_source
+from spendloom.sources.readers import Sources, open_feed
 from spendloom.sources.schemas import SOURCE_SCHEMAS
 from spendloom.sources.tables import KeyedTable, Table
 from spendloom.sources.workspace import scratch_path
@@ -48,7 +48,7 @@ def po_lines_upsert(spark: SparkSession, sources: Sources, target: str | None =
     """Keep a table of current order lines by merging the yearly loads, with their amended and repeated lines."""
     target = target or scratch_path(spark, "current_order_lines")
     current = CurrentOrderLines(spark, target)
-    apply_new_loads(read_source(spark, sources, "po_lines"), target, current.merge)
+    apply_new_loads(open_feed(spark, sources, "po_lines"), target, current.merge)
     return current.lines.read()
 
 
@@ -88,7 +88,7 @@ def po_month_backfill(
     """Store order lines by month, add those loaded from ``late_from`` on as a late load, and report on each month."""
     target = target or scratch_path(spark, "order_lines_by_month")
     table, is_late = MonthlyOrderLines(spark, target), F.col("loaded_at") >= moment(late_from)
-    apply_new_loads(read_source(spark, sources, "po_lines"), target, table.add, period=is_late)
+    apply_new_loads(open_feed(spark, sources, "po_lines"), target, table.add, period=is_late)
     return (
         table.read()
         .groupBy("order_month")

@@ -5,36 +5,39 @@ from pyspark.sql import functions as F
 
 from spendloom.functions.nulls import all_present
 from spendloom.loads.batches import Load, apply_new_loads
-from spendloom.sources.readers import Sources, read_source
-from spendloom.sources.tables import KeyedTable
-from spendloom.sources.workspace import reusable, scratch_path
+from spendloom.operators.joins import lookup
+from spendloom.sources.readers import Sources, open_feed
+from spendloom.sources.tables import KeyedTable, Table
+from spendloom.sources.workspace import scratch_path
 
 # A change in either opens a version. Of a project's rows in one hourly load, the greatest by these counts.
 TRACKED = ("total_spend_project_usd", "project_status")
 
 
 class ProjectHistory:
+    """Each project's ``versions``, and the ``states`` that it was reported in at each load time.
+
+    The states that changed nothing are kept too: a backdated row can turn the repeat that follows it into a change.
+    """
+
     def __init__(self, spark: SparkSession, target: str):
-        self.versions = KeyedTable(spark, target, ["projectid", "valid_from"])
+        self.versions = KeyedTable(spark, target, ["projectid"])
+        self.states = Table(spark, f"{target}/_states")
 
     def merge(self, load: Load) -> None:
-        """Add the load's versions and close those that they replace. Loads come oldest first.
+        """Store the load's states, and derive the versions of its projects anew. Loads may come in any order.
 
         A project is down to one row per load time before its rows are put in order, however often they repeat.
         """
-        state = F.struct(*TRACKED)
-        states = reusable(
-            load.rows.where(all_present("projectid"))
-            .groupBy("projectid", F.col("loaded_at").alias("valid_from"))
-            .agg(F.max(state).alias("state"))
+        reported = load.rows.where(all_present("projectid")).select(
+            "projectid", F.col("loaded_at").alias("valid_from"), F.struct(*TRACKED).alias("state")
         )
-        if self.versions.exists():
-            current = self.versions.read().where(F.col("valid_to").isNull()).join(states, "projectid", "left_semi")
-            states = states.unionByName(current.select("projectid", "valid_from", state.alias("state")))
+        self.states.append(_one_per_load_time(reported), load.label)
+        touched = lookup(self.states.read(), reported.select("projectid").distinct(), ["projectid"], "left_semi")
 
         timeline = Window.partitionBy("projectid").orderBy("valid_from")
         differs = ~F.col("state").eqNullSafe(F.lag("state").over(timeline))
-        changes = states.withColumn("differs", differs).where("differs")
+        changes = _one_per_load_time(touched).withColumn("differs", differs).where("differs")
         versions = changes.select(
             "projectid",
             "valid_from",
@@ -48,5 +51,9 @@ class ProjectHistory:
 def project_status_history(spark: SparkSession, sources: Sources, target: str | None = None) -> DataFrame:
     """Keep a history of each project's status and spend by merging the yearly loads of its summary."""
     history = ProjectHistory(spark, target or scratch_path(spark, "project_history"))
-    apply_new_loads(read_source(spark, sources, "s2c_summary"), history.versions.location, history.merge)
+    apply_new_loads(open_feed(spark, sources, "s2c_summary"), history.versions.location, history.merge)
     return history.versions.read()
+
+
+def _one_per_load_time(states: DataFrame) -> DataFrame:
+    return states.groupBy("projectid", "valid_from").agg(F.max("state").alias("state"))

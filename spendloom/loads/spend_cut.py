@@ -1,6 +1,8 @@
 """The top 90% of spend, kept up to date without rereading earlier invoice lines."""
 
-from pyspark.sql import DataFrame, SparkSession
+from bisect import bisect_left
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spendloom.columns import SUPPLIER
@@ -8,48 +10,66 @@ from spendloom.functions.amounts import total
 from spendloom.loads.batches import Load, apply_new_loads
 from spendloom.operators import pareto
 from spendloom.operators.unions import stack
-from spendloom.plans.inputs import read_checked_lines
-from spendloom.sources.readers import Sources
+from spendloom.plans.inputs import checked_lines
+from spendloom.sources.readers import Sources, open_feed
 from spendloom.sources.tables import KeyedTable, Table
-from spendloom.sources.workspace import scratch_path
+from spendloom.sources.workspace import materialize, scratch_path
+
+YEAR = "load_year"
 
 
 class RunningSpendCut:
-    """Supplier ``totals`` so far, and a ``log`` of who entered or left the cut with each load."""
+    """Supplier ``totals`` per year of loading, and a ``log`` of who entered or left the cut by each year's end.
+
+    The log is only appended to. A load that reaches back into an earlier year adds the entries that correct that year
+    and the later ones.
+    """
 
     def __init__(self, spark: SparkSession, target: str, threshold: float = pareto.THRESHOLD):
         # Every cut reads all totals, so they are stored as one snapshot per load.
-        self.totals = KeyedTable(spark, f"{target}/totals", [SUPPLIER], compact_after=1)
+        self.totals = KeyedTable(spark, f"{target}/totals", [YEAR, SUPPLIER], compact_after=1)
         self.log = Table(spark, f"{target}/log")
         self.threshold = threshold
 
     def merge(self, load: Load) -> None:
-        """Add a load of checked invoice lines. The log is written last, so it tells which loads are complete."""
+        """Add a load of invoice lines, none older than the year ``load.period``. Loads may come in any order.
+
+        The log is written last, so it tells which loads are complete.
+        """
         if self.log.has(load.label):
             return
-        lines = load.rows.select(SUPPLIER, F.col("amount").alias("weight"), F.year("loaded_at").alias("load_year"))
-        combine = [total("weight").alias("weight"), F.max("load_year").alias("load_year")]
-        self.totals.accumulate(lines, combine, load.label)
-        totals = self.totals.read()
+        lines = checked_lines(load.rows).selectExpr(f"year(loaded_at) AS {YEAR}", SUPPLIER, "amount AS weight")
+        self.totals.accumulate(lines, [total("weight").alias("weight")], load.label)
 
-        # Membership now, less all logged moves, leaves +1 for a supplier that enters and -1 for one that leaves.
-        members = pareto.cut(totals, SUPPLIER, threshold=self.threshold)
-        moves = [totals.withColumn("logged_year", F.lit(None).cast("int")), members.selectExpr(SUPPLIER, "1 AS move")]
-        if self.log.exists():
-            moves.append(self.log.read().selectExpr(SUPPLIER, "-move AS move", "load_year AS logged_year"))
-        net = stack(moves).groupBy(SUPPLIER).agg(
-            total("move").alias("move"),
+        so_far = self._totals_by_year_end(load.period)
+        members = pareto.cut(so_far, SUPPLIER, [YEAR], self.threshold).selectExpr(YEAR, SUPPLIER, "1 AS member")
+        logged = [self.log.read().selectExpr(YEAR, SUPPLIER, "move AS logged")] if self.log.exists() else []
+        is_affected = F.col(YEAR) >= load.period
+        standings = stack([so_far, members, *(log.where(is_affected) for log in logged)]).groupBy(YEAR, SUPPLIER).agg(
             F.max("weight").cast("double").alias("total_spend"),
-            F.max("logged_year").alias("logged_year"),
+            total("member").alias("member"),
+            F.sum("logged").alias("logged"),
         )
-        entries = net.withColumns({"load_year": totals.agg(F.max("load_year")).scalar(), "load": F.lit(load.label)})
-        # A supplier that moved earlier in the same year is logged again, for its new total.
-        self.log.append(entries.where("move != 0 OR logged_year = load_year").drop("logged_year"), load.label)
+        # A year's entries have to add up to +1 for a supplier that enters in it, and to -1 for one that leaves.
+        was_member = F.lag("member", default=0).over(Window.partitionBy(SUPPLIER).orderBy(YEAR))
+        moves = standings.withColumn("move", F.col("member") - was_member - F.zeroifnull("logged"))
+        # A supplier that has an entry for the year already is logged again, for its new total.
+        entries = moves.where(is_affected).where("move != 0 OR logged IS NOT NULL").drop("member", "logged")
+        self.log.append(entries.withColumn("load", F.lit(load.label)), load.label)
+
+    def _totals_by_year_end(self, first_year: int) -> DataFrame:
+        """The running totals at the end of each year with lines: from ``first_year`` on, and the last one before."""
+        totals = self.totals.read()
+        years = sorted(year for (year,) in totals.select(YEAR).distinct().collect())
+        ends = F.lit(years[max(bisect_left(years, first_year) - 1, 0) :]).cast("array<int>")
+        counted_in = totals.withColumn("year_end", F.explode(ends)).where(F.col(YEAR) <= F.col("year_end"))
+        by_year_end = counted_in.withColumn(YEAR, F.col("year_end"))
+        return materialize(pareto.weigh_by_amount(by_year_end, SUPPLIER, "weight", [YEAR]))
 
     def yearly_changes(self) -> DataFrame:
         """Who ``entered`` or ``left`` from one year's end to the next, in however many loads a year arrived."""
         move = F.sum("move")
-        netted = self.log.read().groupBy("load_year", SUPPLIER).agg(
+        netted = self.log.read().groupBy(YEAR, SUPPLIER).agg(
             F.when(move > 0, "entered").when(move < 0, "left").alias("change_type"),
             F.max_by("total_spend", "load").alias("total_spend"),
         )
@@ -62,5 +82,5 @@ def spend_cut_incremental(
     """Update stored supplier totals year by year, and log which suppliers enter or leave the top 90% of spend."""
     target = target or scratch_path(spark, "spend_cut")
     running = RunningSpendCut(spark, target, threshold)
-    apply_new_loads(read_checked_lines(spark, sources), target, running.merge)
+    apply_new_loads(open_feed(spark, sources, "spend_raw"), target, running.merge)
     return running.yearly_changes()

@@ -13,7 +13,7 @@ from spendloom.functions.nulls import all_present
 from spendloom.plans.inputs import read_checked_lines
 from spendloom.sources.readers import Sources, read_source
 from spendloom.sources.tables import KeyedTable
-from spendloom.sources.workspace import scratch_path
+from spendloom.sources.workspace import materialize, scratch_path
 
 
 def propose_taxonomy(lines: DataFrame) -> DataFrame:
@@ -24,21 +24,31 @@ def propose_taxonomy(lines: DataFrame) -> DataFrame:
     return counts.groupBy(NAME).agg(*(favourite[level].alias(level) for level in TAXONOMY))
 
 
-def merge_proposals(master: KeyedTable, proposals: DataFrame) -> None:
-    """Insert unknown suppliers and update incomplete ones. A complete row is never touched."""
-    known = master.read().select(NAME, _is_complete().alias("is_complete"))
-    action = F.when(F.col("is_complete").isNull(), "inserted").when(~F.col("is_complete"), "updated")
-    changes = proposals.join(known, NAME, "left").select(NAME, *TAXONOMY, action.alias("merge_action"))
-    master.upsert(changes.where(all_present("merge_action")))
+def merge_proposals(master: DataFrame, proposals: DataFrame) -> DataFrame:
+    """The master with unknown suppliers ``inserted`` and incomplete ones ``updated``. Any other row is ``kept``."""
+    known = master.select(NAME, F.struct(*TAXONOMY).alias("stated"), _is_complete().alias("is_complete"))
+    both = known.join(proposals.select(NAME, F.struct(*TAXONOMY).alias("proposed")), NAME, "full")
+    is_kept = F.col("is_complete") | F.col("proposed").isNull()
+    taxonomy = F.when(is_kept, F.col("stated")).otherwise(F.col("proposed"))
+    action = F.when(is_kept, "kept").when(all_present("stated"), "updated").otherwise("inserted")
+    return both.select(NAME, *(taxonomy[level].alias(level) for level in TAXONOMY), action.alias("merge_action"))
 
 
 def supplier_master_merge(spark: SparkSession, sources: Sources, target: str | None = None) -> DataFrame:
-    """Add missing suppliers and missing taxonomy to a stored copy of the supplier master."""
-    master = KeyedTable(spark, target or scratch_path(spark, "supplier_master"), [NAME])
-    if not master.exists():
-        master.replace(read_source(spark, sources, "supplier_master").withColumn("merge_action", F.lit("kept")))
-    merge_proposals(master, propose_taxonomy(read_checked_lines(spark, sources)))
-    return master.read()
+    """Add missing suppliers and missing taxonomy to a stored copy of the supplier master.
+
+    The copy follows the master from run to run. Only the rows that differ are written, unless a name has to go.
+    """
+    stored = KeyedTable(spark, target or scratch_path(spark, "supplier_master"), [NAME])
+    master = read_source(spark, sources, "supplier_master")
+    merged = materialize(merge_proposals(master, propose_taxonomy(read_checked_lines(spark, sources))))
+    if not stored.exists():
+        stored.replace(master.withColumn("merge_action", F.lit("kept")))
+    if not stored.read().join(merged, NAME, "left_anti").isEmpty():
+        stored.replace(merged)
+    elif not (changes := materialize(merged.subtract(stored.read()))).isEmpty():
+        stored.upsert(changes)
+    return stored.read()
 
 
 def _is_complete() -> Column:

@@ -50,6 +50,11 @@ def lookup(
     return rows.join(table, equal if condition is None else equal & condition, how).drop(*renamed.values())
 
 
+def sized(table: DataFrame, rows: int) -> DataFrame:
+    """A ``table`` of at most so many narrow ``rows``, marked to be broadcast if they are few and merged otherwise."""
+    return table.hint("broadcast" if rows <= MAX_BROADCAST_ROWS else "merge")
+
+
 def fan_out(
     rows: DataFrame,
     table: DataFrame,

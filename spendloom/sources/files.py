@@ -14,6 +14,7 @@ class Folder:
         self.location = str(location).rstrip("/")
         self._path_class = spark._jvm.org.apache.hadoop.fs.Path
         self._file_system = self._path(".").getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._own: set[str] = set()
 
     def has(self, name: str) -> bool:
         return self._file_system.exists(self._path(name))
@@ -33,15 +34,26 @@ class Folder:
         self._file_system.deleteOnExit(self._path(name))
         return f"{self.location}/{name}"
 
+    def make_own_subfolder(self, prefix: str) -> str:
+        """Create a subfolder with a new name, which this object may discard again, and return that name."""
+        name = f"{prefix}-{uuid4().hex}"
+        self.make_subfolder(name)
+        self._own.add(name)
+        return name
+
+    def discard_if_own(self, name: str) -> None:
+        """Remove a subfolder if this very object has made it. Any other stays."""
+        if name in self._own:
+            self._file_system.delete(self._path(name), True)
+
     @contextmanager
     def passing_subfolder(self, prefix: str) -> Iterator[str]:
         """Create a subfolder with a new name, and remove it again at the end of the block."""
-        name = f"{prefix}-{uuid4().hex}"
-        self.make_subfolder(name)
+        name = self.make_own_subfolder(prefix)
         try:
             yield f"{self.location}/{name}"
         finally:
-            self._file_system.delete(self._path(name), True)
+            self.discard_if_own(name)
 
     def touch(self, name: str) -> None:
         self._file_system.createNewFile(self._path(name))

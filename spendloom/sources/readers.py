@@ -16,11 +16,13 @@ table name to a DataFrame or to one of these addresses:
 
 from collections.abc import Iterable, Mapping
 from os import PathLike
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from spendloom.functions.digests import checksum, row_digest
 from spendloom.session import concurrently
 from spendloom.sources.extracts import read_extract
 from spendloom.sources.schemas import SOURCE_SCHEMAS
@@ -28,7 +30,14 @@ from spendloom.sources.tables import Table
 
 Sources = str | PathLike | Mapping[str, DataFrame | str]
 
-_ADDRESS_KINDS = ("table", "sql", "published", "csv", "orc", "json")
+_FILE_KINDS, _OTHER_KINDS = ("csv", "orc", "json"), ("table", "sql", "published")
+
+
+class Feed(NamedTuple):
+    """A source that is read run after run. If its ``rows`` are simply the content of ``files``, those are listed."""
+
+    rows: DataFrame
+    files: DataFrame | None = None
 
 
 class MissingColumnsError(ValueError):
@@ -79,15 +88,16 @@ def read_source(spark: SparkSession, sources: Sources, name: str, schema: str |
     return conform(open_address(spark, _address(sources, name)), schema or SOURCE_SCHEMAS[name], name)
 
 
+def open_feed(spark: SparkSession, sources: Sources, name: str) -> Feed:
+    """A source with the list of its files. A query or a DataFrame has none: the same files could give other rows."""
+    return Feed(read_source(spark, sources, name), _listing(spark, _address(sources, name)))
+
+
 def source_state(spark: SparkSession, sources: Sources, name: str) -> str:
-    """A text that changes when a source does. Plain Parquet files are only listed; any other source is read."""
-    address = _address(sources, name)
-    if isinstance(address, str) and address.partition(":")[0] not in _ADDRESS_KINDS:
-        parts = spark.read.load(address, "binaryFile").select("path", "length", "modificationTime")
-    else:
-        parts = read_source(spark, sources, name)
-    digest = F.xxhash64(*parts.columns, *map(F.isnull, parts.columns))
-    return str(tuple(parts.agg(F.count("*"), F.sum(digest.cast("decimal(28,0)"))).first()))
+    """A text that changes when a source does. Files are only listed; any other source is read."""
+    files = _listing(spark, _address(sources, name))
+    parts = read_source(spark, sources, name) if files is None else files.select("path", "length", "modificationTime")
+    return str(tuple(parts.agg(F.count("*"), checksum(row_digest(parts.columns))).first()))
 
 
 def read_sources(spark: SparkSession, sources: Sources, names: Iterable[str] = SOURCE_SCHEMAS) -> dict[str, DataFrame]:
@@ -96,6 +106,13 @@ def read_sources(spark: SparkSession, sources: Sources, names: Iterable[str] = S
     return dict(zip(names, concurrently(spark, lambda name: read_source(spark, sources, name), names)))
 
 
+def _listing(spark: SparkSession, address: DataFrame | str) -> DataFrame | None:
+    if isinstance(address, DataFrame):
+        return None
+    kind, _, rest = address.partition(":")
+    return None if kind in _OTHER_KINDS else spark.read.load(rest if kind in _FILE_KINDS else address, "binaryFile")
+
+
 def _address(sources: Sources, name: str) -> DataFrame | str:
     addresses = sources if isinstance(sources, Mapping) else folder_addresses(sources)
     if name not in addresses:

@@ -13,7 +13,7 @@ from functools import cache
 from pathlib import Path
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 
 from spendloom.sources.files import Folder
 
@@ -67,6 +67,13 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def materialize_observing(df: DataFrame, **aggregates: Column) -> tuple[DataFrame, Row]:
+    """:func:`materialize`, and the ``aggregates`` over all rows. They are gathered by the tasks that write them."""
+    observation = Observation()
+    written = materialize(df.observe(observation, *(value.alias(name) for name, value in aggregates.items())))
+    return written, Row(**observation.get)
+
+
 def estimated_bytes(df: DataFrame) -> int:
     """Spark's estimate of the size of ``df``. Runs no job.
 

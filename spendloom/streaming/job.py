@@ -29,6 +29,9 @@ STREAM_DEFAULTS = {
     "spark.sql.constraintPropagation.enabled": "false",
 }
 
+# By default, Spark would silently skip a file that was written over a week before the newest one that it has seen.
+INBOX_OPTIONS = {"recursiveFileLookup": True, "maxFileAge": "36500d"}
+
 _settings_lock = threading.Lock()
 
 
@@ -87,7 +90,7 @@ class StreamJob(ABC):
 
     def start(self, inbox: str, every: str | None = None, max_files: int | None = None) -> list[StreamingQuery]:
         """Start the queries: at the interval ``every`` until stopped, or else until they have read what is there."""
-        options = {"recursiveFileLookup": True} | ({"maxFilesPerTrigger": max_files} if max_files else {})
+        options = INBOX_OPTIONS | ({"maxFilesPerTrigger": max_files} if max_files else {})
         feeds = {
             name: self.spark.readStream.schema(SOURCE_SCHEMAS[name]).options(**options).parquet(f"{inbox}/{name}")
             for name in self.feeds

@@ -1,14 +1,12 @@
 """Bringing a streaming job up to date from the stored history, before or instead of going live."""
 
-from uuid import uuid4
-
 from pyspark.sql import DataFrame
 
 from spendloom.loads.batches import Load, LoadLog
 from spendloom.operators.unions import stack
 from spendloom.session import concurrently
 from spendloom.sources.files import Folder
-from spendloom.sources.readers import read_sources
+from spendloom.sources.readers import open_feed
 from spendloom.sources.workspace import estimated_bytes, shuffle_partitions
 from spendloom.streaming.job import StreamJob
 
@@ -19,27 +17,29 @@ def replay(job: StreamJob) -> DataFrame:
     """Feed the job the rows of its source tables that it hasn't had yet, a year at a time, and return its result.
 
     The files arrive in ``<target>/inbox``, where a live feed can carry on. The job is restarted from its checkpoint
-    for every year. A replay can be stopped and repeated, and a later one copies only the rows loaded since.
+    for every year. A replay can be stopped and repeated, and a later one copies only the rows that the tables have
+    gained since, whatever their ``loaded_at``.
     """
-    target, tables = Folder(job.spark, job.target), read_sources(job.spark, job.sources, job.feeds)
-    job.state_partitions = job.state_partitions or _partitions_for(stack(tables.values()))
-    logs = {feed: LoadLog(job.spark, f"{job.target}/_loads/{feed}") for feed in job.feeds}
-
-    def pending(feed: str) -> list[tuple[str, Load]]:
-        target.make_subfolder(f"inbox/{feed}")
-        return [(feed, load) for load in logs[feed].pending(tables[feed])]
-
-    def deliver(delivery: tuple[str, Load]) -> None:
-        feed, load = delivery
-        if not target.has(f"inbox/{feed}/{load.label}"):
-            draft = f"_outbox/{uuid4().hex}"
-            load.rows.write.parquet(f"{job.target}/{draft}")
-            target.move(draft, f"inbox/{feed}/{load.label}")
-        logs[feed].finish(load)
+    target = Folder(job.spark, job.target)
+    opened = concurrently(job.spark, lambda name: open_feed(job.spark, job.sources, name), job.feeds)
+    feeds = dict(zip(job.feeds, opened))
+    job.state_partitions = job.state_partitions or _partitions_for(stack(feed.rows for feed in opened))
+    logs = {name: LoadLog(job.spark, f"{job.target}/_loads/{name}") for name in feeds}
+
+    def pending(name: str) -> list[tuple[str, Load]]:
+        target.make_subfolder(f"inbox/{name}")
+        return [(name, load) for load in logs[name].pending(feeds[name])]
+
+    def deliver(name: str, load: Load) -> None:
+        if not target.has(f"inbox/{name}/{load.label}"):
+            target.move(f"_loads/{name}/{load.folder}", f"inbox/{name}/{load.label}")
+        logs[name].finish(load)
 
     deliveries = sum(concurrently(job.spark, pending, job.feeds), [])
-    for year in sorted({load.until.year for _, load in deliveries}):
-        concurrently(job.spark, deliver, [(feed, load) for feed, load in deliveries if load.until.year == year])
+    for year in sorted({load.period for _, load in deliveries}):
+        for name, load in deliveries:
+            if load.period == year:
+                deliver(name, load)
         job.catch_up(f"{job.target}/inbox")
     if not deliveries:
         job.catch_up(f"{job.target}/inbox")

@@ -3,21 +3,24 @@
 import logging
 import math
 from collections.abc import Mapping
-from datetime import timedelta
+from datetime import datetime, timedelta
 from functools import cached_property
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendloom.columns import TYPED_NAME
 from spendloom.functions.amounts import nan_to_null
-from spendloom.functions.dates import as_event_time, moment
+from spendloom.functions.dates import as_event_time, days, moment
 from spendloom.functions.nulls import all_present
 from spendloom.operators import pareto
+from spendloom.operators.joins import fan_out, lookup
 from spendloom.operators.unions import stack
 from spendloom.plans.inputs import requisition_rows
 from spendloom.sources.files import Folder
 from spendloom.sources.readers import Sources
+from spendloom.sources.schemas import SOURCE_SCHEMAS
 from spendloom.sources.tables import KeyedTable, Table
 from spendloom.sources.workspace import materialize
 from spendloom.streaming.job import Flow, StreamJob
@@ -28,13 +31,15 @@ log = logging.getLogger(__name__)
 MATCH_WITHIN_DAYS = 7
 DISORDER_HOURS = 24
 
+REQUISITION = ["clientid", "pr_number"]
+
 
 class LineMatching(StreamJob):
     """Each requisition line with each of its headers that was loaded within a week of it, before or after.
 
     This is a stream-stream join on load time, whose watermarks release a waiting row once nothing can match it any
-    more. The feeds may run out of order by ``disorder_hours``. A row that comes later than that may miss its partners,
-    so it is listed in ``set_aside``.
+    more. The feeds may run out of order by ``disorder_hours``. A row that comes later than that may miss its partners
+    in the join. It is listed in ``set_aside``, and its pairs are made up for from the files that the job has read.
     """
 
     feeds = ("pr_header", "pr_detail")
@@ -45,7 +50,8 @@ class LineMatching(StreamJob):
         super().__init__(spark, sources, target)
         self.disorder_hours = disorder_hours
         self.pairs, self.set_aside = Table(spark, f"{self.target}/pairs"), Table(spark, f"{self.target}/set_aside")
-        self._progress = Table(spark, f"{self.target}/progress")
+        # The latest row of each file that has been read, and the late rows that may still get further partners.
+        self._progress, self._unsettled = (Table(spark, f"{self.target}/{name}") for name in ("progress", "unsettled"))
 
     @cached_property
     def lanes(self) -> int:
@@ -61,50 +67,93 @@ class LineMatching(StreamJob):
         return lanes
 
     def flows(self, feeds: Mapping[str, DataFrame]) -> list[Flow]:
-        key = ["clientid", "pr_number"]
+        def in_lanes(rows: DataFrame, role: str, lane: Column) -> DataFrame:
+            timed = rows.withColumns({"lane": lane, f"{role}_time": as_event_time(F.col(f"{role}_loaded_at"))})
+            return timed.withWatermark(f"{role}_time", f"{self.disorder_hours} hours")
 
-        def side(feed: str, role: str, lane: Column, *columns: Column | str) -> DataFrame:
-            loaded = F.col("loaded_at")
-            times = [loaded.alias(f"{role}_loaded_at"), as_event_time(loaded).alias(f"{role}_time")]
-            rows = feeds[feed].where(all_present(*key)).select(*key, lane.alias("lane"), *columns, *times)
-            return rows.withWatermark(f"{role}_time", f"{self.disorder_hours} hours")
+        def arrivals(feed: str) -> DataFrame:
+            file = feeds[feed].metadataColumn("_metadata")["file_path"]
+            return feeds[feed].select(*REQUISITION, F.lit(feed).alias("feed"), file.alias("file"), "loaded_at")
 
-        every_lane = F.explode(F.lit(list(range(self.lanes))))
-        own_lane = F.pmod(F.hash(TYPED_NAME, "value_pr_usd", "loaded_at", F.spark_partition_id()), F.lit(self.lanes))
-        headers = side("pr_header", "header", every_lane, "supplier_id")
-        lines = side("pr_detail", "line", own_lane, TYPED_NAME, nan_to_null("value_pr_usd").alias("value_pr_usd"))
+        headers, lines = _sides(**feeds)
+        spread = F.hash(TYPED_NAME, "value_pr_usd", "line_loaded_at", F.spark_partition_id())
+        headers = in_lanes(headers, "header", F.explode(F.lit(list(range(self.lanes)))))
+        lines = in_lanes(lines, "line", F.pmod(spread, F.lit(self.lanes)))
 
         # The wall clock decides. The bound on event time only tells Spark how long to keep rows; it has hours to spare
         # because Spark adds days to an instant in the session's time zone.
-        week, kept = f"INTERVAL {MATCH_WITHIN_DAYS} DAYS", f"INTERVAL {MATCH_WITHIN_DAYS} DAYS 2 HOURS"
-        pairs = (
-            headers.join(lines, [*key, "lane"])
-            .where(f"line_time >= header_time - {kept} AND line_time <= header_time + {kept}")
-            .where(F.abs(F.col("line_loaded_at") - F.col("header_loaded_at")) <= F.expr(week))
-            .select(*key, "supplier_id", TYPED_NAME, "value_pr_usd", "header_loaded_at", "line_loaded_at")
-        )
+        kept = f"INTERVAL {MATCH_WITHIN_DAYS} DAYS 2 HOURS"
+        joined = headers.join(lines, [*REQUISITION, "lane"])
+        pairs = _within_a_week(joined.where(f"line_time >= header_time - {kept} AND line_time <= header_time + {kept}"))
         # The join drops late rows without a word, so every arrival also passes by it, within the same batch.
-        arrivals = [feeds[feed].select(*key, F.lit(feed).alias("feed"), "loaded_at") for feed in self.feeds]
-        return [Flow(stack([pairs, stack(arrivals).where(all_present(*key))]), self.pairs, self._store)]
+        passing = stack(map(arrivals, self.feeds)).where(all_present(*REQUISITION))
+        return [Flow(stack([pairs, passing]), self.pairs, self._store, follow_up=self._match_late_rows)]
 
     def _store(self, batch: DataFrame, label: str) -> None:
         batch = materialize(batch)
-        arrivals = batch.where(all_present("feed")).select("feed", "clientid", "pr_number", "loaded_at")
-        earlier = [self._progress.read()] if self._progress.exists() else []
-        reached = [row.loaded_at for table in earlier for row in table.collect()]
-        if len(reached) == len(self.feeds) and not self._progress.has(label):
-            late = arrivals.where(F.col("loaded_at") <= moment(min(reached) - timedelta(hours=self.disorder_hours)))
+        arrivals = batch.where(all_present("feed"))
+        if not self._progress.has(label) and (horizon := self._horizon()):
+            late = arrivals.where(F.col("loaded_at") <= moment(horizon)).select("feed", *REQUISITION, "loaded_at")
             if count := late.count():
-                log.warning("%d rows of %s came too late to be matched; see %s", count, label, self.set_aside.location)
+                log.warning("%d rows of %s are behind the watermark; see %s", count, label, self.set_aside.location)
                 self.set_aside.append(late, label)
-        newest = stack([*earlier, arrivals]).groupBy("feed").agg(F.max("loaded_at").alias("loaded_at"))
-        self._progress.replace(newest, label)
-        self.pairs.append(batch.where(F.col("feed").isNull()).drop("feed", "loaded_at"), label)
+                self._unsettled.append(late, label)
+        self._progress.append(arrivals.groupBy("feed", "file").agg(F.max("loaded_at").alias("loaded_at")), label)
+        self.pairs.append(batch.where(F.col("feed").isNull()).drop("feed", "file", "loaded_at"), label)
+
+    def _horizon(self) -> datetime | None:
+        """The time up to which a row would now be late. There is none until both feeds have delivered."""
+        if not self._progress.exists():
+            return None
+        times = [time for _, time in self._progress.read().groupBy("feed").agg(F.max("loaded_at")).collect()]
+        return min(times) - timedelta(hours=self.disorder_hours) if len(times) == len(self.feeds) else None
+
+    def _match_late_rows(self, label: str) -> None:
+        """Pair all rows read so far in the weeks around the unsettled ones, and add the pairs that aren't stored.
+
+        The join emits a pair only in the batch that brings its second row, so it can't emit one of these afterwards.
+        """
+        if not self._unsettled.exists() or (late := self._unsettled.read()).isEmpty():
+            return
+        week = days(MATCH_WITHIN_DAYS)
+        since, until = (F.min("loaded_at") - week).alias("since"), (F.max("loaded_at") + week).alias("until")
+        periods = materialize(late.groupBy(*REQUISITION).agg(since, until))
+
+        def nearby(rows: DataFrame, *times: str) -> DataFrame:
+            inside = F.expr(" AND ".join(f"{time} >= since AND {time} <= until" for time in times))
+            return lookup(rows, periods, REQUISITION, "left_semi", condition=inside)
+
+        def read_again(feed: str) -> DataFrame:
+            # The stream keeps the same paths on this machine.
+            files = self._progress.read().where(F.col("feed") == feed).select("file").collect()
+            rows = self.spark.read.schema(SOURCE_SCHEMAS[feed]).parquet(*(unquote(file) for (file,) in files))
+            return materialize(nearby(rows, "loaded_at"))
+
+        due = _within_a_week(fan_out(*_sides(*map(read_again, self.feeds)), REQUISITION, "inner"))
+        stored = nearby(self.pairs.read(), "header_loaded_at", "line_loaded_at")
+        self.pairs.append(due.exceptAll(stored), f"late-{label}")
+        self._unsettled.replace(late.where(F.col("loaded_at") + week > moment(self._horizon())), f"late-{label}")
 
     def result(self) -> DataFrame:
         return self.pairs.read()
 
 
+def _sides(pr_header: DataFrame, pr_detail: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The headers and the lines that name their requisition, with the columns that each gives to a pair."""
+    headers, lines = (rows.where(all_present(*REQUISITION)) for rows in (pr_header, pr_detail))
+    loaded, value = F.col("loaded_at"), nan_to_null("value_pr_usd").alias("value_pr_usd")
+    return (
+        headers.select(*REQUISITION, "supplier_id", loaded.alias("header_loaded_at")),
+        lines.select(*REQUISITION, TYPED_NAME, value, loaded.alias("line_loaded_at")),
+    )
+
+
+def _within_a_week(joined: DataFrame) -> DataFrame:
+    is_near = F.abs(F.col("line_loaded_at") - F.col("header_loaded_at")) <= days(MATCH_WITHIN_DAYS)
+    published = [*REQUISITION, "supplier_id", TYPED_NAME, "value_pr_usd", "header_loaded_at", "line_loaded_at"]
+    return joined.where(is_near).select(*published)
+
+
 class FrequentNames(StreamJob):
     """The supplier names behind 90% of requisition rows. ``counts`` takes the changes, and ``top`` is cut from it."""
 

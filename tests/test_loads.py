@@ -5,12 +5,12 @@ from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from spendloom import jobs
-from spendloom.loads.batches import BackdatedRowsError, Load, LoadLog, apply_new_loads
+from spendloom.loads.batches import Load, LoadLog
 from spendloom.loads.order_lines import CurrentOrderLines, MonthlyOrderLines
 from spendloom.plans.inputs import requisition_rows
 from spendloom.sources.extracts import read_extract, write_extract
 from spendloom.sources.files import Folder
-from spendloom.sources.readers import read_source
+from spendloom.sources.readers import Feed, read_source
 from spendloom.sources.tables import Table
 from tests.support import assert_matches_specification, at, frame, invoice, rows
 
@@ -65,22 +65,32 @@ def test_an_unreadable_timestamp_leaves_the_requisitions_as_they_were(spark, tmp
 def test_order_line_loads_may_come_in_any_order_and_twice(spark, awkward, tmp_path):
     lines = read_source(spark, awkward, "po_lines")
     current = CurrentOrderLines(spark, str(tmp_path))
-    for load in LoadLog(spark, f"{tmp_path}/log").pending(lines)[::-1] * 2:
+    for load in LoadLog(spark, f"{tmp_path}/log").pending(Feed(lines))[::-1] * 2:
         current.merge(load)
     assert_matches_specification(current.lines.read(), awkward, "po_lines_upsert")
     assert rows(current.quarantine.read()) == [row for row in rows(lines) if None in row[:3]]
 
 
-def test_rows_dated_into_a_finished_load_fail_the_next_run(spark, tmp_path):
-    def load(*times):
-        apply_new_loads(frame(spark, "fx_rates", [{"loaded_at": time} for time in times]), str(tmp_path), taken.append)
+def test_a_backdated_state_splits_a_project_version(spark, sources, tmp_path):
+    def history(*states):
+        summaries = [{"projectid": "1", "loaded_at": day, "project_status": status} for day, status in states]
+        result = jobs.project_status_history(spark, sources(s2c_summary=summaries), str(tmp_path))
+        return [(since.month, until and until.month, status) for _, since, until, status, _ in rows(result)]
 
-    taken = []
-    load("2022-01-05", "2022-03-01")
-    load("2022-03-01", "2022-04-01")
-    assert [len(rows(each.rows)) for each in taken] == [2, 1]
-    with pytest.raises(BackdatedRowsError, match="1 new rows"):
-        load("2022-02-01", "2022-03-01", "2022-04-01")
+    assert history(("2022-01-01", "Open"), ("2022-03-01", "Open")) == [(1, None, "Open")]
+    assert history(("2022-02-01", "On Hold")) == [(1, 2, "Open"), (2, 3, "On Hold"), (3, None, "Open")]
+    # In the same load, the greater status counts.
+    assert history(("2022-02-01", "Open")) == [(1, None, "Open")]
+
+
+def test_backdated_invoices_correct_the_years_that_follow(spark, sources, tmp_path):
+    def changes(*lines):
+        invoices = [invoice(name, amount, loaded_at=f"{year}-06-01") for year, name, amount in lines]
+        return rows(jobs.spend_cut_incremental(spark, sources(spend_raw=invoices), str(tmp_path)))
+
+    first = changes((2022, "A", 80), (2022, "B", 20), (2023, "B", 300))
+    assert first == [(2022, "A", "entered", 80), (2023, "A", "left", 80), (2023, "B", "entered", 320)]
+    assert changes((2021, "B", 400), (2021, "A", 100)) == [(2021, "B", "entered", 400)]
 
 
 def test_odd_invoices_and_requisitions_survive_the_trip_through_extracts(spark, awkward, tmp_path):
@@ -94,8 +104,22 @@ def test_odd_invoices_and_requisitions_survive_the_trip_through_extracts(spark,
 
 
 def test_a_second_master_merge_changes_nothing(spark, awkward, tmp_path):
-    first, second = (rows(jobs.supplier_master_merge(spark, awkward, str(tmp_path))) for _ in range(2))
-    assert first == second
+    first = rows(jobs.supplier_master_merge(spark, awkward, str(tmp_path)))
+    versions = set(tmp_path.iterdir())
+    assert rows(jobs.supplier_master_merge(spark, awkward, str(tmp_path))) == first
+    assert set(tmp_path.iterdir()) == versions
+
+
+def test_the_merged_master_follows_new_changed_and_removed_names(spark, sources, tmp_path):
+    def merged(**practices):
+        master = [(name, practice, "c", "s") for name, practice in practices.items()]
+        lines = [invoice(name, 1, practice_l1_2022="P", category_l2_2022="c", subcategory_l3_2022="s") for name in "AB"]
+        result = jobs.supplier_master_merge(spark, sources(supplier_master=master, spend_raw=lines), str(tmp_path))
+        return rows(result, "supplier_name_normalized", "practice", "merge_action")
+
+    assert merged(A=None) == [("A", "P", "updated"), ("B", "P", "inserted")]
+    assert merged(A="own", B="", C="new") == [("A", "own", "kept"), ("B", "P", "updated"), ("C", "new", "kept")]
+    assert merged(A="own") == [("A", "own", "kept"), ("B", "P", "inserted")]
 
 
 def test_a_late_load_touches_only_its_months_and_can_be_repeated(spark, tmp_path):

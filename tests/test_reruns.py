@@ -1,6 +1,8 @@
-"""Loads and streams on a kept target: stopped, run again, and run on a source that has grown since."""
+"""Loads and streams on a kept target: stopped, run again, and run on a source that has changed since."""
 
 from pathlib import Path
+from uuid import uuid4
+from zlib import crc32
 
 import pyarrow.parquet as pq
 import pytest
@@ -24,46 +26,69 @@ CASES = [
     ("stream_po_conversion", MID_YEAR, "/lines", "batch-1", True),
     ("stream_po_daily_volume", MID_YEAR, "/set_aside", "batch-1", True),
     ("stream_source_presence", MID_YEAR, "/register", "batch-1", False),
-    ("po_lines_upsert", MID_YEAR, "/quarantine", "load-2022", True),
-    ("spend_cut_incremental", MID_YEAR, "/totals", "load-2022", True),
-    ("project_status_history", MID_YEAR, "", "load-2022", True),
+    ("po_lines_upsert", MID_YEAR, "/quarantine", "load-000001-2022", True),
+    ("spend_cut_incremental", MID_YEAR, "/totals", "load-000001-2022", True),
+    ("project_status_history", MID_YEAR, "", "load-000001-2022", True),
     ("stream_po_dedup", MID_YEAR, None, None, None),
     ("spend_cut_incremental", MID_YEAR, None, None, None),
     ("po_month_backfill", MID_YEAR, None, None, None),
     ("po_month_backfill", AMID_THE_LATE_LOAD, None, None, None),
 ]
 
+# Successive states of the sources, as conditions on a row and a number that its copies share. Each drops rows of the
+# one before it. They bring an older batch, rows in hours that were taken already, and backdated beside expired ones.
+SHIFTING_STATES = [
+    lambda row, number: row["loaded_at"] >= at(MID_YEAR) and number % 2 == 0,
+    lambda row, number: row["loaded_at"] < at(MID_YEAR) and number % 3 > 0,
+    lambda row, number: number % 2 == 1 if row["loaded_at"] >= at(MID_YEAR) else number % 3 < 2,
+]
+SHIFTING_CASES = [(name,) for name in dict.fromkeys(case[0] for case in CASES)]
+
 
 @pytest.fixture(scope="module")
 def checks(request, spark, tmp_path_factory):
     root, tables = tmp_path_factory.mktemp("reruns"), awkward_rows(seed=1)
 
+    def sources_where(is_shown):
+        shown = {name: [row for row in tables[name] if is_shown(row, number_of(row))] for name in GROWING}
+        return write_sources(tmp_path_factory.mktemp("sources"), tables | shown)
+
     def sources_until(time):
-        known = {name: [row for row in tables[name] if row["loaded_at"] <= time] for name in GROWING}
-        return write_sources(tmp_path_factory.mktemp("sources"), tables | known)
+        return sources_where(lambda row, _: row["loaded_at"] <= time)
 
     folders = {time: sources_until(at(time)) for time in (MID_YEAR, AMID_THE_LATE_LOAD)}
     whole = sources_until(at("2100-01-01"))
+    *earlier_states, last_state = map(sources_where, SHIFTING_STATES)
 
-    def check(*case):
-        name, until, table, label, written = case
-        job, session, target = getattr(jobs, name), spark.newSession(), f"{root}/{CASES.index(case)}"
+    def check(name, until=None, table=None, label=None, written=None):
+        job, session, target = getattr(jobs, name), spark.newSession(), f"{root}/{uuid4().hex}"
         if label:
             with stopped_at(target + table, label, written=written):
                 job(session, folders[until], target)
         else:
-            job(session, folders[until], target)
-        job(session, whole, target)
+            for folder in [folders[until]] if until else earlier_states:
+                job(session, folder, target)
+        latest = whole if until else last_state
+        job(session, latest, target)
         files = set(Path(target).rglob("*.parquet"))
-        assert_matches_specification(job(session, whole, target), whole, name)
+        assert_matches_specification(job(session, latest, target), whole, name)
         assert set(Path(target).rglob("*.parquet")) == files
         for feed in Path(target).glob("inbox/*"):
             assert sum(pq.read_metadata(file).num_rows for file in feed.rglob("*.parquet")) == len(tables[feed.name])
-        assert not list(Path(target).glob("_outbox/*"))
+        assert label or not list(Path(target).rglob("scans/*"))
 
     yield from side_by_side(request, check)
 
 
+def number_of(row):
+    return crc32(repr([value for value in row.values() if isinstance(value, str)]).encode())
+
+
+@pytest.mark.parametrize("case", SHIFTING_CASES, ids=lambda case: case[0])
+def test_runs_on_a_source_that_shifts_add_up_to_a_fresh_run_on_all_its_rows(checks, case):
+    checks[case].result()
+
+
 @pytest.mark.parametrize("case", CASES, ids=lambda case: case[0])
 def test_a_run_on_a_grown_source_equals_a_fresh_run(checks, case):
     checks[case].result()

@@ -1,5 +1,6 @@
 """Streaming jobs under late rows and live feeds. Stops, and their final tables against SQL, are tested elsewhere."""
 
+import os
 from itertools import count
 from pathlib import Path
 
@@ -81,18 +82,31 @@ def test_waiting_rows_match_for_a_week_and_are_then_released(spark, deliver):
     assert rows(job.result(), "pr_number")[-1] == ("R4",)
 
 
-@pytest.mark.parametrize("disorder_hours, matched, set_aside", [(24, [], [("R1",)]), (24 * 365, [("R1",)], [])])
-def test_a_row_behind_the_watermark_is_listed(spark, deliver, disorder_hours, matched, set_aside):
+@pytest.mark.parametrize("disorder_hours, set_aside", [(24, [("R1",), ("R2",)]), (24 * 365, [])])
+def test_a_row_behind_the_watermark_is_listed_and_still_matched(spark, deliver, disorder_hours, set_aside):
     def row(number, loaded):
         return [{"clientid": "1", "pr_number": number, "loaded_at": loaded}]
 
     job = LineMatching(spark, {}, disorder_hours=disorder_hours)
     job.catch_up(deliver(pr_header=row("R1", "2022-01-01") + row("H", "2022-06-01"), pr_detail=row("L", "2022-06-01")))
     job.catch_up(deliver(pr_detail=row("L", "2022-06-02")))
-    job.catch_up(deliver(pr_detail=row("R1", "2022-01-02")))
-    assert rows(job.result(), "pr_number") == matched
+    job.catch_up(deliver(pr_detail=row("R1", "2022-01-02") + row("R2", "2022-05-29")))
+    assert rows(job.result(), "pr_number") == [("R1",)]
     assert (rows(job.set_aside.read(), "pr_number") if job.set_aside.exists() else []) == set_aside
 
+    # This header is on time, but the line that it belongs to was not.
+    job.catch_up(deliver(pr_header=row("R2", "2022-06-03")))
+    assert rows(job.result(), "pr_number") == [("R1",), ("R2",)]
+
+
+def test_a_file_that_was_written_long_ago_is_read(spark, deliver, tmp_path):
+    job = OrderDeduplication(spark, {})
+    job.catch_up(deliver(po_lines=[order("P1", None)]))
+    inbox = deliver(po_lines=[order("P2", None)])
+    os.utime(tmp_path / "po_lines" / "1.parquet", (1e9, 1e9))
+    job.catch_up(inbox)
+    assert rows(job.result(), "po_number") == [("P1",), ("P2",)]
+
 
 def test_lanes_follow_the_first_state_partitions_and_stay(spark, tmp_path):
     first, later = LineMatching(spark, {}, str(tmp_path)), LineMatching(spark, {}, str(tmp_path))
