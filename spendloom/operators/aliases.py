@@ -22,15 +22,21 @@ def alias_pairs(aliases: DataFrame) -> DataFrame:
     return usable_aliases(aliases).select("org_name_variation", "org_name").distinct()
 
 
-def join_aliases(rows: DataFrame, aliases: DataFrame, name: str) -> DataFrame:
-    """One row per row and alias row of its ``name``, with ``org_name``; once, with null, if there is none."""
+def join_aliases(rows: DataFrame, aliases: DataFrame, name: str, sieve: bool = False) -> DataFrame:
+    """One row per row and alias row of its ``name``, with ``org_name``; once, with null, if there is none.
+
+    With ``sieve``, rows whose name has no alias aren't shuffled even if the aliases are too many to broadcast.
+    """
     by_spelling = usable_aliases(aliases).select(F.col("org_name_variation").alias(name), "org_name")
-    return fan_out(rows, by_spelling, [name])
+    return fan_out(rows, by_spelling, [name], sieve=sieve)
 
 
-def normalize_names(rows: DataFrame, aliases: DataFrame, name: str, out: str | None = None) -> DataFrame:
+def normalize_names(
+    rows: DataFrame, aliases: DataFrame, name: str, out: str | None = None, sieve: bool = False
+) -> DataFrame:
     """Put the proper name into ``out``, by default in place. A spelling with several alias rows multiplies its rows."""
-    return join_aliases(rows, aliases, name).withColumn(out or name, F.coalesce("org_name", name)).drop("org_name")
+    joined = join_aliases(rows, aliases, name, sieve)
+    return joined.withColumn(out or name, F.coalesce("org_name", name)).drop("org_name")
 
 
 def normalize_names_once(rows: DataFrame, aliases: DataFrame, name: str, out: str | None = None) -> DataFrame:

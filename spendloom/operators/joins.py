@@ -4,31 +4,37 @@ Where a key has few matches, a task's work follows the bytes that it reads, and
 of hot keys. It does so only if the join shuffles both sides itself. Comparing keys with ``<=>`` sees to that, because
 Spark then can't reuse the partitioning of an aggregate.
 
-Where a key has many rows on both sides, a few bytes can yield a huge product. Such a key is cut into a grid of tiles.
-A row is assigned to one line of the grid and copied along it, so that every pair of rows meets in exactly one tile.
+Where a key has many rows on several sides, a few bytes can yield a huge product. Such a key is cut into a grid of tiles
+with one axis per side (Afrati and Ullman, 2010). A row is assigned to one line of its own axis and copied along all the
+others, so that every combination of rows meets in exactly one tile. No partial product is ever shuffled.
 """
 
 from collections.abc import Sequence
+from itertools import accumulate
+from math import prod
+from operator import mul
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spendloom.functions.amounts import total
 from spendloom.functions.nulls import all_present
-from spendloom.operators.skew import commonest_keys
-from spendloom.sources.workspace import materialize, shuffle_partitions
+from spendloom.operators.bloom import BloomFilter
+from spendloom.operators.skew import commonest
+from spendloom.operators.unions import stack
+from spendloom.sources.workspace import is_small, materialize, materialize_observing, reads_little, shuffle_partitions
 
 FEW_MATCHES = 64
 
-# Spark judges a broadcast by compressed bytes, and repeated rows compress to nothing. So their number is bounded too.
+# Spark judges a broadcast by compressed bytes, and repeated rows compress to nothing. So their number is bounded too,
+# and so is their size in memory.
 MAX_BROADCAST_ROWS = 1_000_000
+MAX_BROADCAST_BYTES = 256 << 20
 
 # Tiles are hashed to tasks, so several may land on one. Making them smaller than a task's share evens that out.
 TILES_PER_TASK = 4
 SMALLEST_TILE = 20_000
 
-# The two axes of a grid. A grid row holds the number of lines on each, and a tiled row its place on each.
-_LEFT, _RIGHT = _AXES = ("_left", "_right")
-
 
 def lookup(
     rows: DataFrame,
@@ -62,63 +68,127 @@ def fan_out(
     how: str = "left",
     *,
     null_safe: bool = False,
-    distributed_like: DataFrame | None = None,
+    sieve: bool = False,
 ) -> DataFrame:
     """A ``left`` or ``inner`` join in which either side, or both, may hold very many rows of one key.
 
     ``table`` is sketched first, and the keys of ``rows`` are counted only if some key has more than a few matches.
-    ``distributed_like`` names a frame that has about the same keys as ``rows`` and is cheaper to count.
+
+    ``sieve`` suits rows that are cheap to read twice and often lack a match. If the table can't be broadcast, a Bloom
+    filter of its keys is, and only the rows that pass it are shuffled.
     """
     table = table if null_safe else table.where(all_present(*keys))
-    matches, table_rows = commonest_keys(table, keys, 1)
-    if sum(matches.values()) > FEW_MATCHES:
-        grids = materialize(_grids(rows if distributed_like is None else distributed_like, table, keys))
-        if not grids.isEmpty():
-            return _tiled_join(rows, table, keys, how, grids)
-    if table_rows > MAX_BROADCAST_ROWS:
-        table = table.hint("merge")
-    return lookup(rows, table, keys, how, null_safe=True)
+    ((hottest, *size),) = table.select(commonest(table, keys, 1), F.count("*"), total(_width(table))).collect()
+    matches = sum(count for _, count in hottest)
+    if not sieve or (is_small(table) and _fits(*size)):
+        return _join(rows, [_guarded(table, *size)], keys, how, matches)
+    possible, unmatched = BloomFilter(table, keys, size[0]).split(rows)
+    joined = _join(possible, [table.hint("merge")], keys, how, matches)
+    return stack([joined, unmatched]) if how == "left" else joined
+
+
+def fan_out_all(
+    rows: DataFrame, tables: Sequence[DataFrame], keys: Sequence[str], how: str = "left", *, null_safe: bool = False
+) -> DataFrame:
+    """:func:`fan_out` to several tables on the same keys: one row per row and combination of its matches.
+
+    Counts that stand out in no single table can multiply to a huge one, so here the tables' keys are counted exactly.
+    """
+    tables = [table if null_safe else table.where(all_present(*keys)) for table in tables]
+    per_key, counts = _rows_per_key(tables, keys)
+    sizes = (F.struct(total(f"_rows_{side}"), total(f"_bytes_{side}")) for side in range(len(tables)))
+    ((matches, *sizes),) = per_key.select(F.zeroifnull(F.max(prod(counts))), *sizes).collect()
+    return _join(rows, [_guarded(table, *size) for table, size in zip(tables, sizes)], keys, how, matches)
+
+
+def _join(rows: DataFrame, tables: Sequence[DataFrame], keys: Sequence[str], how: str, matches: float) -> DataFrame:
+    """Join in tiles if some key needs them. ``matches`` is the most rows that the tables make of a single one."""
+    if matches > FEW_MATCHES:
+        rows = rows if reads_little(rows) else _numbered(rows)
+        if (grids := _grids([rows, *tables], keys)) is not None:
+            return _tiled_join([rows, *tables], keys, how, grids)
+        rows = rows.drop("_position")
+    for table in tables:
+        rows = lookup(rows, table, keys, how, null_safe=True)
+    return rows
+
+
+def _width(table: DataFrame) -> Column:
+    """About the bytes of a row. They aren't read from a table whose files alone keep Spark from broadcasting it."""
+    if not is_small(table):
+        return F.lit(0)
+    variable = (name for name, kind in table.dtypes if kind in ("string", "binary") or "<" in kind)
+    lengths = (f"zeroifnull(octet_length(string(`{name}`)))" for name in variable)
+    return F.expr(" + ".join([f"{8 * len(table.columns)}L", *lengths]))
+
 
+def _fits(n_rows: int, n_bytes: int) -> bool:
+    return n_rows <= MAX_BROADCAST_ROWS and n_bytes <= MAX_BROADCAST_BYTES
 
-def _grids(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """A grid for each key that yields more rows than one tile should, shaped so that the fewest rows are copied.
+
+def _guarded(table: DataFrame, n_rows: int, n_bytes: int) -> DataFrame:
+    return table if _fits(n_rows, n_bytes) else table.hint("merge")
+
+
+def _rows_per_key(sides: Sequence[DataFrame], keys: Sequence[str]) -> tuple[DataFrame, list[Column]]:
+    """Each key with its ``_rows_N`` and ``_bytes_N`` on every side, and those row counts as factors of at least 1."""
+    names = [f"_{measure}_{side}" for side in range(len(sides)) for measure in ("rows", "bytes")]
+    tallies = stack(
+        rows.select(*keys, F.lit(1).alias(f"_rows_{side}"), _width(rows).alias(f"_bytes_{side}"))
+        for side, rows in enumerate(sides)
+    )
+    factors = [F.expr(f"greatest(_rows_{side}, 1D)") for side in range(len(sides))]
+    return tallies.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in names)), factors
+
+
+def _grids(sides: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame | None:
+    """The ``_lines`` on each axis for every key that yields more rows than one tile should, if there is such a key.
+
+    The fewest rows are copied if a tile takes equally many from each side, or all from a side that has fewer.
 
     There are fewer such keys than ``TILES_PER_TASK`` times the number of shuffle partitions, at any size of the data.
     That is what allows the grids to be broadcast.
     """
-    sides = rows.select(*keys, F.lit(True).alias("_is_left")).union(table.select(*keys, F.lit(False)))
-    counts = sides.groupBy(*keys).agg(
-        F.greatest(F.count_if("_is_left"), F.lit(1)).cast("double").alias("_left_rows"),
-        F.greatest(F.count_if(~F.col("_is_left")), F.lit(1)).alias("_right_rows"),
-    )
-    left, right = F.col("_left_rows"), F.col("_right_rows")
-    even_share = counts.agg(F.sum(left * right)).scalar() / (TILES_PER_TASK * shuffle_partitions(rows))
-    tiles = F.col("_tiles")
-    sized = counts.withColumn("_tiles", F.ceil(left * right / F.greatest(even_share, F.lit(SMALLEST_TILE))))
-    left_lines = F.least(F.ceil(F.sqrt(tiles * left / right)), tiles).cast("int")
-    right_lines = F.least(F.ceil(tiles / left_lines), right).cast("int")
-    return sized.where(tiles > 1).select(*keys, left_lines.alias(_LEFT), right_lines.alias(_RIGHT))
-
-
-def _tiled_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, grids: DataFrame) -> DataFrame:
-    tiled_table = _tile(table, keys, grids, _RIGHT, _LEFT).drop(*keys).withColumnRenamed("_copies", "_matched")
-    joined = _tile(rows, keys, grids, _LEFT, _RIGHT).join(tiled_table.hint("merge"), "_tile", how)
-    # A row is only copied if its key has matches, so a copy that lands in an empty tile is no unmatched row.
-    whole = joined.where(F.col("_matched").isNotNull() | (F.col("_copies") == 1))
-    return whole.drop("_tile", "_copies", "_matched")
-
-
-def _tile(side: DataFrame, keys: Sequence[str], grids: DataFrame, own: str, other: str) -> DataFrame:
-    """Place each row on one line of its ``own`` axis, and make ``_copies`` of it for all lines of the ``other``."""
-    # Only their position can spread identical rows. It is written down, so a lost task deals them out the same again.
-    position = F.monotonically_increasing_id() % 2**33 + F.spark_partition_id()
-    own_lines, other_lines = (F.coalesce(axis, F.lit(1)) for axis in (own, other))
-    placed = lookup(side, F.broadcast(grids), keys, null_safe=True).select(
-        *side.columns, (position % own_lines).cast("int").alias(own), other_lines.alias("_copies")
-    )
-    every_line = F.explode(F.sequence(F.lit(0), F.col("_copies") - 1))
-    copied = materialize(placed).withColumn(other, every_line)
+    per_key, counts = _rows_per_key(sides, keys)
+    counted = per_key.select(*keys, F.array(*counts).alias("_counts"), prod(counts).alias("_yield"))
+    counted, yields = materialize_observing(counted, whole=total("_yield"), most=F.zeroifnull(F.max("_yield")))
+    tile = max(yields.whole / (TILES_PER_TASK * shuffle_partitions(counted)), SMALLEST_TILE)
+    if yields.most <= tile:
+        return None
+
+    # If just the n largest sides were cut, a tile's edge would be the nth root of their product over the tiles.
+    largest = (F.sort_array("_counts", asc=False)[place] for place in range(len(sides)))
+    edges = (F.pow(product * tile / F.col("_yield"), 1 / n) for n, product in enumerate(accumulate(largest, mul), 1))
+    edged = counted.where(F.col("_yield") > tile).withColumn("_edge", F.greatest(*edges))
+    return edged.select(*keys, F.expr("transform(_counts, count -> int(ceil(count / _edge))) AS _lines"))
+
+
+def _tiled_join(sides: Sequence[DataFrame], keys: Sequence[str], how: str, grids: DataFrame) -> DataFrame:
+    lines = [F.coalesce(F.col("_lines")[axis], F.lit(1)) for axis in range(len(sides))]
+    joined, *tables = (_tile(side, keys, grids, lines, axis) for axis, side in enumerate(sides))
+    for table, its_lines in zip(tables, lines[1:]):
+        marked = table.drop(*keys, "_lines").withColumn("_matched", F.lit(True))
+        # A side is only cut if it has the key, so a copy that meets an empty line of it is no unmatched row.
+        is_real = F.col("_matched") | (its_lines == 1)
+        joined = joined.join(marked.hint("merge"), "_tile", how).where(is_real).drop("_matched")
+    return joined.drop("_tile", "_lines")
+
+
+def _tile(side: DataFrame, keys: Sequence[str], grids: DataFrame, lines: Sequence[Column], own: int) -> DataFrame:
+    """Place each row on one line of its ``own`` axis, and copy it to all lines of the others."""
+    placed = lookup(_numbered(side), F.broadcast(grids), keys, null_safe=True)
+    places = [f"_line_{axis}" for axis in range(len(lines))]
+    for axis, (place, count) in enumerate(zip(places, lines)):
+        every_line = F.explode(F.sequence(F.lit(0), count - 1))
+        placed = placed.withColumn(place, (F.col("_position") % count).cast("int") if axis == own else every_line)
     # Spark would merge the tiles again for being few bytes, unless the join can take over a stated partitioning. For
-    # that, the tiles of both sides must have the same type, down to which fields may be null.
-    tile = F.struct(*keys, *(F.coalesce(axis, F.lit(0)).alias(axis) for axis in _AXES))
-    return copied.select(*side.columns, "_copies", tile.alias("_tile")).repartition(shuffle_partitions(side), "_tile")
+    # that, the tiles of all sides must have the same type, down to which fields may be null.
+    tile = F.struct(*keys, *(F.coalesce(place, F.lit(0)).alias(place) for place in places))
+    return placed.withColumn("_tile", tile).drop("_position", *places).repartition(shuffle_partitions(side), "_tile")
+
+
+def _numbered(side: DataFrame) -> DataFrame:
+    """Only their ``_position`` can spread identical rows. It is written down, so a lost task deals them out alike."""
+    if "_position" in side.columns:
+        return side
+    return materialize(side.withColumn("_position", F.monotonically_increasing_id() % 2**33 + F.spark_partition_id()))

@@ -15,9 +15,13 @@ def key_hash(keys: Sequence[str]) -> Column:
     return F.xxhash64(*keys)
 
 
-def commonest_keys(rows: DataFrame, keys: Sequence[str], most: int) -> tuple[dict[int, int], int]:
-    """The estimated rows of the ``most`` commonest keys by their :func:`key_hash`, and the number of all rows."""
+def commonest(rows: DataFrame, keys: Sequence[str], most: int) -> Column:
+    """Aggregate: the :func:`key_hash` and the estimated rows of each of the ``most`` commonest keys."""
     tracked = min(TRACKED_PER_TASK * max(shuffle_partitions(rows), 100), MOST_TRACKED)
-    sketch = F.call_function("approx_top_k", key_hash(keys), F.lit(min(most, tracked)), F.lit(tracked))
-    ((commonest, size),) = rows.select(sketch, F.count("*")).collect()
-    return dict(commonest), size
+    return F.call_function("approx_top_k", key_hash(keys), F.lit(min(most, tracked)), F.lit(tracked))
+
+
+def commonest_keys(rows: DataFrame, keys: Sequence[str], most: int) -> tuple[dict[int, int], int]:
+    """The :func:`commonest` keys, and the number of all rows."""
+    ((found, size),) = rows.select(commonest(rows, keys, most), F.count("*")).collect()
+    return dict(found), size

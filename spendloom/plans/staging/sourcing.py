@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from spendloom.functions.dimensions import SEVERAL_COUNTRIES, SEVERAL_REGIONS, collapse_list
 from spendloom.operators.aliases import normalize_names
-from spendloom.operators.joins import fan_out
+from spendloom.operators.joins import fan_out, fan_out_all
 from spendloom.sources.readers import Sources, conform, read_sources
 from spendloom.sources.tables import publish
 
@@ -25,14 +25,7 @@ SCHEMA = """
 
 def suppliers_with_projects(s2c_detail: DataFrame, s2c_summary: DataFrame, supplier_aliases: DataFrame) -> DataFrame:
     """Each listed supplier, under its proper ``supplier_name``, with each summary row of its project."""
-    suppliers = normalize_names(s2c_detail, supplier_aliases, "orig_supplier_name", "supplier_name")
-    projects = s2c_summary.drop("loaded_at").withColumns(
-        {
-            "region": collapse_list(F.col("region"), SEVERAL_REGIONS),
-            "country": collapse_list(F.col("country"), SEVERAL_COUNTRIES),
-        }
-    )
-    return fan_out(suppliers, projects, ["projectid"], null_safe=True, distributed_like=s2c_detail)
+    return fan_out(_suppliers(s2c_detail, supplier_aliases), _projects(s2c_summary), ["projectid"], null_safe=True)
 
 
 def stage_sourcing(
@@ -42,13 +35,29 @@ def stage_sourcing(
 
     Nothing is cut or deduplicated. Contacts belong to a project, so each of its suppliers gets all of them, and rows
     without a project id match each other.
+
+    A project's rows are the product of its suppliers under all their aliases, its summaries and its contacts. That
+    product decides over how many tasks the project is spread.
     """
-    suppliers = suppliers_with_projects(s2c_detail, s2c_summary, supplier_aliases)
-    contacts = s2c_contact.drop("loaded_at")
-    facts = fan_out(suppliers, contacts, ["projectid"], null_safe=True, distributed_like=s2c_detail)
+    tables = [_projects(s2c_summary), s2c_contact.drop("loaded_at")]
+    facts = fan_out_all(_suppliers(s2c_detail, supplier_aliases), tables, ["projectid"], null_safe=True)
     return conform(facts, SCHEMA, "s2c_facts")
 
 
 def s2c_facts(spark: SparkSession, sources: Sources, target: str | None = None) -> DataFrame:
     """Stage each supplier of a sourcing project with the project, its contacts and the supplier's proper name."""
     return publish(stage_sourcing(**read_sources(spark, sources, SOURCES)), target, "s2c_facts")
+
+
+def _suppliers(s2c_detail: DataFrame, supplier_aliases: DataFrame) -> DataFrame:
+    listed = s2c_detail.drop("loaded_at").withColumnRenamed("orig_supplier_name", "supplier_name")
+    return normalize_names(listed, supplier_aliases, "supplier_name", sieve=True)
+
+
+def _projects(s2c_summary: DataFrame) -> DataFrame:
+    return s2c_summary.drop("loaded_at").withColumns(
+        {
+            "region": collapse_list(F.col("region"), SEVERAL_REGIONS),
+            "country": collapse_list(F.col("country"), SEVERAL_COUNTRIES),
+        }
+    )

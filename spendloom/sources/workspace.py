@@ -6,7 +6,7 @@ and gives the planner a true size to choose joins by.
 
 import tempfile
 import threading
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from spendloom.sources.files import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SCRATCH_NAMESPACE_SETTING = "spark.spendloom.scratchNamespace"
 
 _folder_lock = threading.Lock()
 _step_folder: ContextVar[str | None] = ContextVar("step_folder", default=None)
@@ -60,9 +61,13 @@ def short_lived_steps(spark: SparkSession) -> Iterator[None]:
             _step_folder.reset(token)
 
 
+def _step_path(spark: SparkSession) -> str:
+    return f"{_step_folder.get() or _run_folder(spark)}/step-{uuid4().hex[:12]}"
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` now, once, and continue from the written rows."""
-    path = f"{_step_folder.get() or _run_folder(df.sparkSession)}/step-{uuid4().hex[:12]}"
+    path = _step_path(df.sparkSession)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
@@ -74,6 +79,23 @@ def materialize_observing(df: DataFrame, **aggregates: Column) -> tuple[DataFram
     return written, Row(**observation.get)
 
 
+def materialize_by_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """:func:`materialize` in one bucket per shuffle partition, so that such frames join on ``keys`` without a shuffle.
+
+    Rows that come straight from an aggregate by these keys aren't shuffled again to be written either.
+
+    Spark learns of buckets only from its session catalog. The entry there is dropped at once, and the frame outlasts
+    it. It is made in the namespace ``default``, unless ``spark.spendloom.scratchNamespace`` names another.
+    """
+    spark, buckets = df.sparkSession, shuffle_partitions(df)
+    entry = f"spark_catalog.{spark.conf.get(SCRATCH_NAMESPACE_SETTING, 'default')}.spendloom_step_{uuid4().hex}"
+    df.repartition(buckets, *keys).write.bucketBy(buckets, *keys).saveAsTable(entry, "parquet", path=_step_path(spark))
+    try:
+        return spark.table(entry)
+    finally:
+        spark.sql(f"DROP TABLE {entry}")
+
+
 def estimated_bytes(df: DataFrame) -> int:
     """Spark's estimate of the size of ``df``. Runs no job.
 
@@ -85,8 +107,18 @@ def estimated_bytes(df: DataFrame) -> int:
 
 def is_small(df: DataFrame) -> bool:
     """Whether the estimated size is within the session's broadcast limit. It is no bound on memory."""
-    limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return limit >= 0 and estimated_bytes(df) <= limit
+    return estimated_bytes(df) <= _broadcast_limit(df)
+
+
+def reads_little(df: DataFrame) -> bool:
+    """Whether all that ``df`` is computed from is within the broadcast limit, whatever its joins make of that."""
+    inputs = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(inputs.apply(place).stats().sizeInBytes() for place in range(inputs.size())) <= _broadcast_limit(df)
+
+
+def _broadcast_limit(df: DataFrame) -> int:
+    """Negative if broadcasts are turned off."""
+    return df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
 def shuffle_partitions(df: DataFrame) -> int:

@@ -116,6 +116,20 @@ def _same(got: object, wanted: object) -> bool:
     return got == wanted
 
 
+def shuffled_rows(result: DataFrame, partitioned_by: str) -> int:
+    """The rows that a result, which has been collected, sent through shuffles whose partitioning mentions a text."""
+
+    def below(node) -> int:
+        inner = {"AdaptiveSparkPlan": "executedPlan"}.get(node.nodeName(), "plan")
+        if node.nodeName().endswith(("AdaptiveSparkPlan", "QueryStage")):
+            return below(getattr(node, inner)())
+        counts = node.nodeName() == "Exchange" and partitioned_by in node.outputPartitioning().toString()
+        own = node.metrics().apply("shuffleRecordsWritten").value() if counts else 0
+        return own + sum(below(node.children().apply(place)) for place in range(node.children().size()))
+
+    return below(result._jdf.queryExecution().executedPlan())
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     before = {key: spark.conf.get(key) for key in values}

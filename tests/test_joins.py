@@ -5,11 +5,13 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from spendloom.operators import joins
+from spendloom.operators import bloom, joins
 from spendloom.operators.aliases import flag_proper_names, normalize_names, normalize_names_once
-from spendloom.operators.joins import fan_out, lookup
+from spendloom.operators.bloom import BloomFilter
+from spendloom.operators.joins import fan_out, fan_out_all, lookup
 from spendloom.operators.skew import commonest_keys
-from tests.support import alias, frame, rows, settings
+from spendloom.plans.staging.sourcing import stage_sourcing
+from tests.support import alias, frame, rows, settings, shuffled_rows
 
 
 @pytest.fixture
@@ -52,6 +54,69 @@ def test_fan_out_equals_a_plain_join(spark, as_if_large, tiny_tiles, left_size,
     assert rows(fan_out(left, right, ["key"], how, null_safe=null_safe)) == rows(expected)
 
 
+@pytest.mark.parametrize(
+    "sizes, how, null_safe", [((60, 45, 30), "left", True), ((3, 90, 90), "inner", False), ((90, 0, 45), "left", False)]
+)
+def test_fan_out_to_several_tables_equals_plain_joins(spark, as_if_large, tiny_tiles, sizes, how, null_safe):
+    expected, *tables = sides = [skewed(spark, size, f"side_{n}", keys=40 - 9 * n) for n, size in enumerate(sizes)]
+    for table in tables:
+        expected = plain_join(expected, table, how, null_safe).drop("other")
+    assert rows(fan_out_all(sides[0], tables, ["key"], how, null_safe=null_safe)) == rows(expected)
+
+
+@pytest.mark.parametrize(
+    "details, aliases, summaries, contacts", [(10, 0, 1000, 1000), (10, 1000, 1000, 0), (2, 50, 60, 60)]
+)
+def test_a_project_is_spread_by_the_product_of_all_its_rows(spark, details, aliases, summaries, contacts):
+    tables = {
+        "s2c_detail": [{"orig_supplier_name": "A"}] * details,
+        "supplier_aliases": [alias("A", "Acme")] * aliases,
+        "s2c_summary": [{}] * summaries,
+        "s2c_contact": [{}] * contacts,
+    }
+    with settings(spark, {"spark.sql.shuffle.partitions": "16"}):
+        per_task = rows_per_task(stage_sourcing(**{name: frame(spark, name, table) for name, table in tables.items()}))
+    assert sum(per_task) == details * max(aliases, 1) * summaries * max(contacts, 1)
+    assert max(per_task) < 0.25 * sum(per_task)
+
+
+@pytest.mark.parametrize("max_words, passing", [(bloom.MAX_WORDS, 0.01), (20_000 // 16, 0.2)])
+def test_a_bloom_filter_passes_all_members_and_few_others(spark, monkeypatch, max_words, passing):
+    monkeypatch.setattr(bloom, "MAX_WORDS", max_words)
+    names = spark.range(120_000).selectExpr("id < 20000 AS is_member", "'name ' || nullif(id, 0) AS name")
+    members = BloomFilter(names.where("is_member"), ["name"], 20_000)
+    possible, absent = (dict(rows(part.groupBy("is_member").count())) for part in members.split(names))
+    assert members.words.count() <= max_words
+    assert possible[True] == 20_000 and possible[False] < passing * 100_000
+    assert absent == {False: 100_000 - possible[False]}
+
+
+@pytest.mark.parametrize("how, null_safe", [("left", True), ("inner", False)])
+def test_a_sieved_join_equals_a_plain_one(spark, as_if_large, tiny_tiles, how, null_safe):
+    left, right = skewed(spark, 150, "left"), skewed(spark, 90, "right", keys=25)
+    expected = plain_join(left, right, how, null_safe).drop("other")
+    assert rows(fan_out(left, right, ["key"], how, null_safe=null_safe, sieve=True)) == rows(expected)
+
+
+def test_suppliers_without_an_alias_are_not_shuffled_by_name(spark, as_if_large):
+    tables = {
+        "s2c_detail": [{"projectid": "1", "orig_supplier_name": f"name {number}"} for number in range(5000)],
+        "supplier_aliases": [alias(f"name {number}", "Acme") for number in range(500)],
+        "s2c_summary": [{"projectid": "1"}],
+        "s2c_contact": [{"projectid": "1"}],
+    }
+    staged = stage_sourcing(**{name: frame(spark, name, table) for name, table in tables.items()})
+    assert Counter(name == "Acme" for (name,) in rows(staged, "supplier_name")) == {True: 500, False: 4500}
+    assert 500 <= shuffled_rows(staged, "coalesce(supplier_name") < 600
+
+
+def test_wide_rows_are_not_broadcast_for_compressing_well(spark, tmp_path, capsys, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 5 << 20)
+    spark.range(1000).selectExpr("id AS key", "repeat('x', 10000) AS name").write.parquet(f"{tmp_path}/wide")
+    fan_out(spark.range(200_000).toDF("key"), spark.read.parquet(f"{tmp_path}/wide"), ["key"]).explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
 @pytest.mark.parametrize("join, hot_side", [(lookup, "left"), (fan_out, "left"), (fan_out, "right")])
 def test_no_task_gets_the_whole_hot_key(spark, as_if_large, tiny_tiles, join, hot_side):
     hot, even = skewed(spark, 30_000, "hot", keys=500), spark.range(500).groupBy(F.col("id").alias("key")).count()
