@@ -25,6 +25,11 @@ def nan_to_null(value: Column | str) -> Column:
     return F.nanvl(value, F.lit(None))
 
 
+def finite_or_zero(name: str) -> Column:
+    """The column, with 0 for null, NaN and either infinity."""
+    return F.expr(f"if(abs(`{name}`) < double('inf'), `{name}`, 0)")
+
+
 def total(amount: Column | str, where: Column | None = None) -> Column:
     """Aggregate: the sum of the amounts, of all rows or of those that meet ``where``; 0 if there is nothing to add."""
     if where is not None:

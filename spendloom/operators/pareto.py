@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from spendloom.functions.amounts import ratio, share_units, total
 from spendloom.operators.joins import lookup
 from spendloom.operators.ordered import with_running_sums
-from spendloom.sources.workspace import reusable
+from spendloom.sources.workspace import materialize_observing, reusable
 
 # The part of the whole that is kept, in percent, and the decimal places of a share.
 THRESHOLD = 90
@@ -77,11 +77,14 @@ def keep_rows(rows: DataFrame, kept: DataFrame, key: str, share_as: str) -> Data
 
 
 def _with_whole(weights: DataFrame, within: Sequence[str]) -> DataFrame:
-    weights = reusable(weights)
-    whole = F.sum("weight").alias("_whole")
+    """Add each group's ``_whole``. A single one is summed up by the tasks that write the weights, and is a constant."""
+    whole = F.sum("weight")
     if within:
-        return lookup(weights, reusable(weights.groupBy(*within).agg(whole)), within, "inner", null_safe=True)
-    return weights.withColumn("_whole", weights.agg(whole).scalar())
+        weights = reusable(weights)
+        wholes = reusable(weights.groupBy(*within).agg(whole.alias("_whole")))
+        return lookup(weights, wholes, within, "inner", null_safe=True)
+    weights, observed = materialize_observing(weights, whole=whole)
+    return weights.withColumn("_whole", F.lit(observed.whole).cast("decimal(38,6)"))
 
 
 def _as_percentages(digits: int) -> list[Column]:

@@ -8,18 +8,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendloom.columns import NAME, TYPED_NAME
+from spendloom.functions.amounts import finite_or_zero
 from spendloom.functions.dimensions import GEOGRAPHY
 from spendloom.functions.names import BLOCKLIST
 from spendloom.operators.cleaning import clean_names
-from spendloom.plans.scorecard.keys import KEY, PURCHASE_KEY
-from spendloom.plans.scorecard.purchasing import measure_orders, measure_requisitions, measure_spend
+from spendloom.plans.scorecard.keys import KEY
+from spendloom.plans.scorecard.purchasing import (
+    ORDER_COLUMNS,
+    REQUISITION_COLUMNS,
+    measure_orders,
+    measure_requisitions,
+    measure_spend,
+)
+from spendloom.plans.scorecard.release import release, release_rules
 from spendloom.plans.scorecard.sourcing import AWARD_KEY, measure_award_rate, measure_sourcing
 from spendloom.plans.scorecard.spine import build_spine, supplier_lists
 from spendloom.plans.staging.facts import derive_facts
 from spendloom.session import in_progress
+from spendloom.sources.expectations import FINDINGS_SCHEMA, read_findings, withhold
 from spendloom.sources.readers import Sources, conform, read_source, read_sources
-from spendloom.sources.tables import publish
-from spendloom.sources.workspace import materialize
+from spendloom.sources.tables import Table
+from spendloom.sources.workspace import materialize, materialize_by_key, scratch_path
 
 # The published columns, in the order and spelling that readers of the scorecard rely on. Counts are doubles too.
 SCHEMA = """
@@ -53,8 +62,8 @@ SPEND_TOTALS = ("total_spend", "total_spend_s2c", "total_po_value_num_p2p", "tot
 # What the scorecard reads of each staged table. Where it stages a table for itself, nothing else is read or written.
 STAGED_COLUMNS = {
     "spend_facts": [*KEY, "client_id", "spend"],
-    "po_facts": [*PURCHASE_KEY, TYPED_NAME, "clientid", "po_number", "value_po", "value_po_converted"],
-    "pr_facts": [*PURCHASE_KEY, TYPED_NAME, "clientid", "pr_number", "value_pr_usd"],
+    "po_facts": [*ORDER_COLUMNS, TYPED_NAME],
+    "pr_facts": [*REQUISITION_COLUMNS, TYPED_NAME],
     "s2c_facts": [
         *("supplier_name", "practice", "category", "sub_category", *GEOGRAPHY, "projectid", "clientid"),
         *("incumbent_status", "rfp_invite_status", "award_status"),
@@ -71,15 +80,44 @@ def build_scorecard(
     lists: Mapping[str, DataFrame] | None = None,
     blocklist: Sequence[str] = BLOCKLIST,
     letters_only: bool = True,
+    target: Table | None = None,
+    strict: bool = False,
+    label: str | None = None,
 ) -> DataFrame:
-    """The scorecard of the four staged tables in ``facts``.
+    """The scorecard of the four staged tables in ``facts``, which replaces the ``target`` under ``label`` if given.
 
     Its rows come from the spine, built from ``lists`` if given. A source that lacks a row's key leaves its measures
     null. Spine names pass through the aliases once more than staged invoice and sourcing names do, so measures under
     a name that is still a variation find no row; ``scorecard_spend_bridge`` shows how much that loses.
 
-    The spine and the blocks of measures are computed side by side and written. Each has one row per key, so the joins
-    are even whatever the skew of the facts, and are planned from true sizes.
+    No value is infinite or NaN: such a total is null, and counts as 0 in ``cumulative_spend``. A target's new version
+    says where that happened, and with ``strict`` is rejected instead; see :mod:`spendloom.plans.scorecard.release`.
+    """
+    rows = attach_measures(facts, supplier_aliases, supplier_master, lists)
+    overclaims = F.col("total_savings_s2c") > F.col("total_addressable_spend_s2c")
+    rows = rows.withColumns(
+        {
+            "is_outlier": F.coalesce(overclaims, F.lit(False)),
+            "cumulative_spend": reduce(add, map(finite_or_zero, SPEND_TOTALS)),
+        }
+    )
+    assembled = conform(clean_names(rows, NAME, blocklist, letters_only), SCHEMA, "supplier_scorecard")
+    if target is None:
+        return withhold(assembled, release_rules(assembled))
+    release(target, assembled, strict, label)
+    return target.read()
+
+
+def attach_measures(
+    facts: Mapping[str, DataFrame],
+    supplier_aliases: DataFrame,
+    supplier_master: DataFrame,
+    lists: Mapping[str, DataFrame] | None = None,
+) -> DataFrame:
+    """The spine with the measures of all four sources.
+
+    The spine and the blocks of measures are computed side by side, and written in the same buckets of the key. So they
+    meet bucket by bucket without a shuffle. Each has one row per key, so the buckets are even whatever the facts' skew.
     """
     measures = {
         "spend": lambda: measure_spend(facts["spend_facts"]),
@@ -87,42 +125,49 @@ def build_scorecard(
         "orders": lambda: measure_orders(facts["po_facts"], supplier_master),
         "requisitions": lambda: measure_requisitions(facts["pr_facts"], supplier_master),
     }
-    steps = measures | {"award_rates": lambda: measure_award_rate(facts["s2c_facts"])}
-    with in_progress(supplier_master.sparkSession, lambda name: materialize(steps[name]()), steps) as blocks:
+
+    def store(name: str) -> DataFrame:
+        if name in measures:
+            return materialize_by_key(measures[name](), KEY)
+        return materialize(measure_award_rate(facts["s2c_facts"]))
+
+    with in_progress(supplier_master.sparkSession, store, [*measures, "award_rates"]) as blocks:
         if not lists:
             # These two blocks have exactly the keys of their facts, which so needn't be read and shuffled again.
             keyed = {"spend_facts": blocks["spend"], "s2c_facts": blocks["sourcing"]}
             lists = supplier_lists({**facts, **keyed}, supplier_master)
-        rows = materialize(build_spine(lists, supplier_aliases)).join(blocks["award_rates"], AWARD_KEY, "left")
+        spine = build_spine(lists, supplier_aliases).join(blocks["award_rates"], AWARD_KEY, "left")
+        rows = materialize_by_key(spine, KEY)
         for name in measures:
-            rows = rows.join(blocks[name], KEY, "left")
-
-    overclaims = F.col("total_savings_s2c") > F.col("total_addressable_spend_s2c")
-    rows = rows.withColumns(
-        {
-            "is_outlier": F.coalesce(overclaims, F.lit(False)),
-            "cumulative_spend": reduce(add, map(F.zeroifnull, SPEND_TOTALS)),
-        }
-    )
-    return conform(clean_names(rows, NAME, blocklist, letters_only), SCHEMA, "supplier_scorecard")
+            rows = rows.join(blocks[name].hint("merge"), KEY, "left")
+    return rows
 
 
-def derive_scorecard(spark: SparkSession, sources: Sources, letters_only: bool = True) -> DataFrame:
+def derive_scorecard(spark: SparkSession, sources: Sources) -> DataFrame:
     """The scorecard that ``sources`` names, or else the one built from its staged or raw tables."""
     if isinstance(sources, Mapping) and "supplier_scorecard" in sources:
         return read_source(spark, sources, "supplier_scorecard", SCHEMA)
-    # A table's measures start as soon as it is staged, whatever the others take.
-    staging = in_progress(spark, lambda name: derive_facts(spark, sources, name, STAGED_COLUMNS[name]), STAGED_COLUMNS)
-    with staging as facts:
-        suppliers = read_sources(spark, sources, ["supplier_aliases", "supplier_master"])
-        return build_scorecard(facts, **suppliers, letters_only=letters_only)
+    return supplier_scorecard(spark, sources)
 
 
 def supplier_scorecard(
-    spark: SparkSession, sources: Sources, target: str | None = None, letters_only: bool = True
+    spark: SparkSession, sources: Sources, target: str | None = None, letters_only: bool = True, strict: bool = False
 ) -> DataFrame:
     """Publish the scorecard of spend, sourcing, orders and requisitions per supplier, taxonomy and geography.
 
-    It reads the staged tables that ``sources`` names, and stages the others first.
+    It reads the staged tables that ``sources`` names, and stages the others first. A total that is infinite or NaN is
+    published as null and reported. With ``strict`` it fails the job instead, and the previous scorecard stays.
     """
-    return publish(derive_scorecard(spark, sources, letters_only), target, "supplier_scorecard")
+    table = Table(spark, target or scratch_path(spark, "supplier_scorecard"))
+    # A table's measures start as soon as it is staged, whatever the others take.
+    staging = in_progress(spark, lambda name: derive_facts(spark, sources, name, STAGED_COLUMNS[name]), STAGED_COLUMNS)
+    with staging as facts:
+        suppliers = read_sources(spark, sources, ["supplier_aliases", "supplier_master"])
+        return build_scorecard(facts, **suppliers, letters_only=letters_only, target=table, strict=strict)
+
+
+def scorecard_findings(spark: SparkSession, sources: Sources, target: str | None = None) -> DataFrame:
+    """Publish the scorecard, and list every rule that it was checked against, with the rows that broke it and why."""
+    target = target or scratch_path(spark, "supplier_scorecard")
+    supplier_scorecard(spark, sources, target)
+    return spark.createDataFrame(read_findings(Table(spark, target)), FINDINGS_SCHEMA)

@@ -1,20 +1,26 @@
 """Scorecard measures of invoices, orders and requisitions.
 
 Distinct counts shuffle on the key together with the counted value, after partial aggregation, so a dominant supplier
-is spread over all tasks.
+is spread over all tasks. No aggregate has more than one of them, so no row is multiplied for them.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendloom.columns import NAME
-from spendloom.functions.amounts import ratio, sum_doubles
+from spendloom.functions.amounts import ratio, sum_doubles, total
 from spendloom.functions.dimensions import GEOGRAPHY, filled
 from spendloom.operators.cleaning import fill_dimensions
+from spendloom.operators.distinct import distinct_tallies
+from spendloom.operators.unions import stack
 from spendloom.plans.scorecard.keys import KEY, PURCHASE_KEY, with_master_taxonomy
 from spendloom.plans.staging.facts import derive_facts
 from spendloom.sources.readers import Sources, read_source
 
+# What the measures read of the staged orders and requisitions.
+ORDER_COLUMNS = [*PURCHASE_KEY, "clientid", "po_number", "value_po", "value_po_converted"]
+REQUISITION_COLUMNS = [*PURCHASE_KEY, "clientid", "pr_number", "value_pr_usd"]
+
 
 def measure_spend(spend_facts: DataFrame) -> DataFrame:
     """Spend, clients and lines per key. Repeated lines count, and so do lines without an amount."""
@@ -43,9 +49,10 @@ def measure_requisitions(pr_facts: DataFrame, master: DataFrame) -> DataFrame:
 
 def _measure_documents(facts: DataFrame, master: DataFrame, kind: str, value: Column) -> DataFrame:
     """Rows that agree in key, client, document number and value count once, even if they are different lines."""
-    rows = facts.select(NAME, *filled(*GEOGRAPHY), "clientid", f"{kind}_number", value.alias("value")).distinct()
-    documents, clients = F.countDistinct(f"{kind}_number"), F.countDistinct("clientid")
-    measures = rows.groupBy(*PURCHASE_KEY).agg(
+    rows = facts.select(NAME, *filled(*GEOGRAPHY), "clientid", f"{kind}_number", value.alias("value"))
+    tallies = distinct_tallies(rows, PURCHASE_KEY, "clientid", "clients")
+    documents, clients = F.countDistinct(f"{kind}_number"), total("clients")
+    measures = stack([rows.distinct(), tallies]).groupBy(*PURCHASE_KEY).agg(
         documents.alias(f"total_{kind}_num_p2p"),
         clients.alias(f"total_{kind}_client_num_p2p"),
         ratio(documents, clients).alias(f"average_{kind}_per_client_num_p2p"),
@@ -61,10 +68,11 @@ def spend_metrics(spark: SparkSession, sources: Sources) -> DataFrame:
 
 def po_metrics(spark: SparkSession, sources: Sources) -> DataFrame:
     """Orders, clients and order value per staged supplier, taxonomy and geography, without identical lines."""
-    return measure_orders(derive_facts(spark, sources, "po_facts"), read_source(spark, sources, "supplier_master"))
+    master = read_source(spark, sources, "supplier_master")
+    return measure_orders(derive_facts(spark, sources, "po_facts", ORDER_COLUMNS), master)
 
 
 def pr_metrics(spark: SparkSession, sources: Sources) -> DataFrame:
     """Requisitions, clients and value per staged supplier, taxonomy and geography, without identical rows."""
     master = read_source(spark, sources, "supplier_master")
-    return measure_requisitions(derive_facts(spark, sources, "pr_facts"), master)
+    return measure_requisitions(derive_facts(spark, sources, "pr_facts", REQUISITION_COLUMNS), master)

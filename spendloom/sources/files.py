@@ -63,6 +63,11 @@ class Folder:
         with closing(self._file_system.create(self._path(name), False)) as stream:
             stream.write(content)
 
+    def read(self, name: str) -> bytes:
+        """The content of a small file."""
+        with closing(self._file_system.open(self._path(name))) as stream:
+            return bytes(stream.readAllBytes())
+
     def move(self, name: str, new_name: str) -> None:
         if not self._file_system.rename(self._path(name), self._path(new_name)):
             raise OSError(f"could not move {name} to {new_name} in {self.location}")

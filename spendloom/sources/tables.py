@@ -13,7 +13,7 @@ A table has one writer at a time, and any number of readers.
 """
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property, reduce
 from itertools import takewhile
@@ -30,6 +30,8 @@ SNAPSHOT = "snapshot"
 APPEND = "append"
 UPSERT = "upsert"
 
+Approval = Callable[[Folder], None]
+
 _LABEL = r"[\w.-]+"
 _VERSION_NAME = re.compile(rf"(\d+)-({SNAPSHOT}|{APPEND}|{UPSERT})(?:@(\d+))?(?:-({_LABEL}))?")
 
@@ -91,9 +93,10 @@ class Table:
         """The columns by which upserts replace rows, as stored with the table."""
         return [key for marker in self._folder.names("_keys/*") for key in marker.split(",")]
 
-    def replace(self, rows: DataFrame, label: str | None = None) -> None:
+    def replace(self, rows: DataFrame, label: str | None = None, approve: Approval | None = None) -> None:
+        """``approve`` gets the folder of the written version before that counts, and may raise to reject it."""
         if not self.has(label):
-            self._write(rows, SNAPSHOT, label)
+            self._write(rows, SNAPSHOT, label, None, approve)
 
     def append(self, rows: DataFrame, label: str | None = None) -> None:
         if self.has(label):
@@ -116,13 +119,18 @@ class Table:
         older = (version for version in self._attempts() if version.number < live[-1].number)
         return [f"{self.location}/{version.name}" for version in older if version not in live]
 
-    def _write(self, rows: DataFrame, kind: str, label: str | None, base: Version | None = None) -> None:
+    def _write(
+        self, rows: DataFrame, kind: str, label: str | None, base: Version | None, approve: Approval | None = None
+    ) -> None:
         if label is not None and not re.fullmatch(_LABEL, label):
             raise ValueError(f"a label may hold only letters, digits, '_', '.' and '-', not {label!r}")
         number = next((version.number for version in self._attempts()), 0) + 1
         name = "-".join(filter(None, [f"{number:08d}", f"{kind}@{base.number}" if base else kind, label]))
-        marked = self._writer(rows).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        marked = self._writer(rows).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", approve is None)
         marked.parquet(f"{self.location}/{name}")
+        if approve:
+            approve(Folder(self.spark, f"{self.location}/{name}"))
+            self._folder.touch(f"{name}/_SUCCESS")
         self._written = {name: rows.schema}
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:

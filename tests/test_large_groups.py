@@ -11,6 +11,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from spendloom.operators import overlap
+from spendloom.operators.distinct import distinct_tallies
 from spendloom.operators.ordered import with_previous, with_running_sums
 from spendloom.operators.quantiles import exact_quantiles
 from spendloom.operators.repeat import repeat_rows
@@ -125,3 +126,12 @@ def test_two_giant_groups_with_the_same_members_are_never_paired_up(spark):
     assert rows(counts.groupBy("partners").count()) == [(75_000, 50_000)]
     top = overlap.top_partners(members, partners, "member", "partner", "project", 1)
     assert rows(top.groupBy("partner", "meetings").count()) == [(25_000, 2, 50_000)]
+
+
+@pytest.mark.parametrize("kind", ["bigint", "int", "string"])
+def test_tallies_add_up_to_the_distinct_count(spark, kind):
+    extremes = [-(2**63), 2**63 - 1, 2**32] if kind == "bigint" else []
+    values = [(key, value) for key in range(3) for value in [*range(-130, 130, key + 1), 0, 63, None, *extremes]]
+    table = frame(spark, "key int, value bigint", values).withColumn("value", F.col("value").cast(kind))
+    expected = [(key, len({value for other, value in values if other == key} - {None})) for key in range(3)]
+    assert rows(distinct_tallies(table, ["key"], "value", "tally").groupBy("key").sum("tally")) == expected

@@ -6,9 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from spendloom import jobs
-from spendloom.plans.staging.facts import derive_facts
+from spendloom.operators import pareto
+from spendloom.plans.scorecard.assembly import attach_measures
+from spendloom.plans.scorecard.keys import KEY
+from spendloom.plans.scorecard.purchasing import measure_spend
+from spendloom.plans.staging.facts import STAGED_TABLES, derive_facts
 from spendloom.sources.readers import read_sources
-from tests.support import settings
+from tests.support import frame, settings
 
 
 @pytest.fixture
@@ -38,6 +42,29 @@ def test_growing_tables_are_not_broadcast_beyond_the_limit(spark, warehouse, as_
     assert plan_of(derive_facts(spark, warehouse, "s2c_facts")).count("SortMergeJoin") == 3
 
 
+def test_the_spine_and_the_blocks_meet_without_a_shuffle(spark, at_both_sizes, plan_of):
+    named = [{"supplier_name": "A", "supplier_name_original": "A", "supplier_name_normalized": "A"}]
+    facts = {name: frame(spark, staging.schema, named) for name, staging in STAGED_TABLES.items()}
+    joined = attach_measures(facts, frame(spark, "supplier_aliases", []), frame(spark, "supplier_master", []))
+    plan = plan_of(joined)
+    assert plan.count("SortMergeJoin") == 4 and "Exchange" not in plan
+    assert joined.count() == 1 and not spark.catalog.listTables("default", "spendloom_step*")
+    # The shuffle that a block's aggregate ends with also serves its buckets.
+    block = measure_spend(facts["spend_facts"])
+    assert plan_of(block.repartition(4, *KEY)).count("Exchange") == plan_of(block).count("Exchange")
+
+
+@pytest.mark.parametrize("job", [jobs.po_metrics, jobs.pr_metrics])
+def test_distinct_counts_do_not_multiply_rows(spark, awkward, plan_of, job):
+    plan = plan_of(job(spark, awkward))
+    assert "Expand" not in plan and ("bit_or" in plan) == (job is jobs.po_metrics)
+
+
+def test_the_grand_total_is_not_summed_from_the_written_weights(spark, plan_of):
+    weights = spark.range(1, 100).selectExpr("string(id) AS name", "id AS weight")
+    assert not re.search("Subquery|Join", plan_of(pareto.cut(weights, "name")))
+
+
 def test_top_lists_are_trimmed_before_the_shuffle(spark, awkward, plan_of):
     plan = plan_of(jobs.scorecard_shortlist(spark, awkward))
     assert re.search(r"WindowGroupLimit .*, 5, Partial", plan)

@@ -1,5 +1,6 @@
 """Scorecard rules on hand-worked rows, and the refresh under failures."""
 
+from math import inf
 from pathlib import Path
 
 import pytest
@@ -8,6 +9,7 @@ from spendloom.columns import NAME
 from spendloom.jobs import full_refresh, refresh_catalog, scorecard_shortlist, spend_facts, supplier_scorecard
 from spendloom.plans.scorecard.assembly import build_scorecard
 from spendloom.plans.staging.facts import STAGED_TABLES
+from spendloom.sources.expectations import BlockedError, read_findings
 from spendloom.sources.readers import MissingColumnsError, read_sources
 from spendloom.sources.tables import Table
 from tests.support import alias, assert_matches_specification, frame, invoice, rows, stopped_at
@@ -119,6 +121,29 @@ def test_the_shortlist_can_read_a_published_scorecard(spark, published):
     assert rows(shortlist, "country", NAME) == list(leaders.items())
 
 
+def test_totals_that_are_no_numbers_are_withheld_and_reported_or_block_the_scorecard(spark, staged, tmp_path, caplog):
+    values = {"Endless": [inf], "Both Ways": [inf, -inf], "Overflowing": [1e308, 1.1e308], "Twice": [-inf], "Fine": [1]}
+    requisitions = [
+        {NAME: name, "supplier_name_original": name, "country": "Homeland", "value_pr_usd": value}
+        for name in values
+        for value in values[name]
+    ]
+    tables = staged | {"pr_facts": frame(spark, STAGED_TABLES["pr_facts"].schema, requisitions)}
+    published = supplier_scorecard(spark, tables, str(tmp_path)).where("country = 'Homeland'")
+    expected = [("Both Ways", None, 0), ("Endless", None, 0), ("Fine", 1, 1), ("Overflowing", None, 0)]
+    assert rows(published, NAME, "total_pr_value_num_p2p", "cumulative_spend") == [*expected, ("Twice", None, 20)]
+
+    table = Table(spark, tmp_path)
+    (withheld,) = [finding for finding in read_findings(table) if finding.row_count and finding.action != "warn"]
+    assert withheld[:4] == ("non_finite_total_pr_value_num_p2p", "withhold", 4, "Both Ways")
+    assert "value_pr_usd in pr_header or pr_detail" in caplog.text
+
+    previous = table.latest()
+    with pytest.raises(BlockedError, match="total_pr_value_num_p2p in 4 rows, such as 'Both Ways'"):
+        supplier_scorecard(spark, tables, str(tmp_path), strict=True)
+    assert table.latest() == previous
+
+
 def test_staging_replaces_its_table_whole(spark, sources, tmp_path):
     for largest in ("A", "B"):
         spend_facts(spark, sources(spend_raw=[invoice(largest, 80), invoice("C", 20)]), str(tmp_path))
