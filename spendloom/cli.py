@@ -42,7 +42,7 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     if arguments.view:
         Table(spark, arguments.target).expose(arguments.view)
     if arguments.export:
-        export(result, arguments.export)
+        export(result, arguments.export, arguments.replace_export)
     return result
 
 
@@ -69,6 +69,7 @@ def _add_options(command: argparse.ArgumentParser, job: Callable[..., DataFrame]
     command.add_argument("--target", metavar="LOCATION", help="where the job keeps its table or tables")
     command.add_argument("--view", metavar="DB.NAME", help="point a catalog view at the target, if that is one table")
     command.add_argument("--export", metavar="ADDRESS", help="also copy the result to table:NAME, csv:PATH and so on")
+    command.add_argument("--replace-export", action="store_true", help="let --export replace an existing table:NAME")
     command.add_argument("--show", metavar="ROWS", type=int, default=20, help="rows to print (default: 20)")
     command.add_argument("--conf", metavar="KEY=VALUE", help="a Spark setting", **repeatable)
 

@@ -13,7 +13,7 @@ from spendloom.operators.unions import stack
 from spendloom.plans.scorecard.assembly import build_scorecard
 from spendloom.plans.staging.facts import STAGED_TABLES, derive_facts
 from spendloom.session import concurrently
-from spendloom.sources.catalog import register
+from spendloom.sources.catalog import ensure_available, load_table, register
 from spendloom.sources.readers import Sources, read_sources, source_state
 from spendloom.sources.tables import Table
 from spendloom.sources.workspace import scratch_path
@@ -30,31 +30,39 @@ CONTROLS = {
 }
 
 
-def refresh_tables(spark: SparkSession, sources: Sources, target: str, run_id: str = "") -> dict[str, Table]:
+def refresh_tables(
+    spark: SparkSession, sources: Sources, target: str, run_id: str = "", strict: bool = False
+) -> dict[str, Table]:
     """Bring the five tables in the folder ``target`` up to date with the sources, all of which are checked first.
 
     Each write is labelled with the state of the sources behind it. A table whose latest version has that label is not
     built again, so a restart completes a stopped run, but never keeps a table whose sources have changed since.
-    ``run_id`` is part of the label: pass a new one to rebuild everything.
+    ``run_id`` is part of the label: pass a new one to rebuild everything. ``strict`` rejects a scorecard with
+    infinite totals instead of publishing those as null.
     """
     raw = read_sources(spark, sources)
     states = dict(zip(raw, concurrently(spark, lambda name: source_state(spark, sources, name), list(raw))))
     tables = {name: Table(spark, f"{target}/{name}") for name in CONTROLS}
 
-    def update(name: str, inputs: Iterable[str], build: Callable[[], DataFrame]) -> DataFrame:
+    def update(name: str, inputs: Iterable[str], write: Callable[[Table, str], object]) -> DataFrame:
         state = hashlib.sha256(repr([run_id, *map(states.get, inputs)]).encode()).hexdigest()[:32]
         latest = tables[name].latest()
         if latest and (latest.label or "").endswith(state):
             log.info("%s is up to date", name)
         else:
-            tables[name].replace(build(), f"refresh-{latest.number + 1 if latest else 1}-{state}")
+            write(tables[name], f"refresh-{latest.number + 1 if latest else 1}-{state}")
         return tables[name].read()
 
     def stage(name: str) -> DataFrame:
-        return update(name, STAGED_TABLES[name].sources, lambda: derive_facts(spark, raw, name))
+        inputs = STAGED_TABLES[name].sources
+        return update(name, inputs, lambda table, label: table.replace(derive_facts(spark, raw, name), label))
+
+    def score(table: Table, label: str) -> None:
+        suppliers = raw["supplier_aliases"], raw["supplier_master"]
+        build_scorecard(facts, *suppliers, target=table, strict=strict, label=label)
 
     facts = dict(zip(STAGED_TABLES, concurrently(spark, stage, list(STAGED_TABLES))))
-    update("supplier_scorecard", raw, lambda: build_scorecard(facts, raw["supplier_aliases"], raw["supplier_master"]))
+    update("supplier_scorecard", raw, score)
     return tables
 
 
@@ -70,9 +78,11 @@ def control_totals(name: str, table: DataFrame) -> DataFrame:
     )
 
 
-def full_refresh(spark: SparkSession, sources: Sources, target: str | None = None, run_id: str = "") -> DataFrame:
+def full_refresh(
+    spark: SparkSession, sources: Sources, target: str | None = None, run_id: str = "", strict: bool = False
+) -> DataFrame:
     """Run the four staging jobs and the scorecard, resuming a stopped run, and return each table's control totals."""
-    tables = refresh_tables(spark, sources, target or scratch_path(spark, "refresh"), run_id)
+    tables = refresh_tables(spark, sources, target or scratch_path(spark, "refresh"), run_id, strict)
     return stack(control_totals(name, table.read()) for name, table in tables.items())
 
 
@@ -89,3 +99,38 @@ def refresh_catalog(
     for name, table in refresh_tables(spark, sources, target, run_id).items():
         register(table, f"{namespace}.{name}")
     return stack(control_totals(name, spark.table(f"{namespace}.{name}")) for name in CONTROLS)
+
+
+def refresh_warehouse(
+    spark: SparkSession,
+    sources: Sources,
+    target: str | None = None,
+    namespace: str = "procurement",
+    naming: str = "{table}",
+    provider: str | None = None,
+    replace: bool = False,
+) -> DataFrame:
+    """Run the full refresh, load its five tables into a warehouse that stores them itself, and measure them there.
+
+    ``namespace`` may lie in any catalog that the session is configured with, which is also where its address and
+    credentials belong. ``naming`` makes a table's name there, and ``provider`` chooses its format. A name that is taken
+    fails the job before it loads anything, unless ``replace`` is set. A table whose load fails stays as it was.
+
+    The tables are built in ``target`` first. The result has their control totals, and the ``rows_before`` of each name.
+    """
+    names = {table: f"{namespace}.{naming.format(table=table)}" for table in CONTROLS}
+    if len(set(names.values())) < len(names):
+        raise ValueError(f"the naming {naming!r} doesn't tell the tables apart")
+    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace}")
+    for name in names.values():
+        ensure_available(spark, name, replace)
+    built = refresh_tables(spark, sources, target or scratch_path(spark, "refresh"))
+
+    def load(table: str) -> DataFrame:
+        name = names[table]
+        before = spark.table(name).count() if spark.catalog.tableExists(name) else None
+        load_table(built[table].read(), name, replace, provider)
+        totals = control_totals(table, spark.table(name))
+        return totals.select("table_name", F.lit(before).cast("bigint").alias("rows_before"), *totals.columns[1:])
+
+    return stack(concurrently(spark, load, list(names)))

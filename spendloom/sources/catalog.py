@@ -1,41 +1,151 @@
-"""Keeping a name in the session's catalog on the current version of a table."""
+"""Tables by name, in the session's catalog or in that of an outside warehouse.
+
+A name is never emptied to be filled again. Where the catalog can replace a table atomically, it is asked to. Anywhere
+else the new table is finished under a name of its own, and two renames switch over. If the run fails between those, the
+old table gets its name back: at once, or from :func:`restore` if the process was killed.
+
+No data is deleted here. A table that the catalog stores itself is set aside when it loses its name, and
+:func:`replaced_tables` lists those for a retention policy.
+"""
 
 import logging
+import re
+from collections.abc import Callable
+from datetime import datetime, timezone
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, DataFrameWriterV2, SparkSession
+from pyspark.sql import functions as F
 
+from spendloom.functions.digests import checksum, row_digest
+from spendloom.operators.unions import stack
 from spendloom.sources.tables import SNAPSHOT, Table
 
 log = logging.getLogger(__name__)
 
 _DESCRIPTION = "Published by spendloom"
+_OUTGOING, _REPLACED = "_spendloom_outgoing", "_replaced_"
+
+
+class TableExistsError(ValueError):
+    """A name is taken, and replacing its table wasn't asked for."""
+
+
+class AlteredRowsError(RuntimeError):
+    """A warehouse gave back other rows than it was handed, for instance because it rounds or trims values."""
 
 
 def register(table: Table, name: str) -> None:
     """Make ``name`` an external Parquet table over the latest snapshot of ``table``.
 
     From one night to the next only the location changes, in one step. If the columns have changed, or the name was
-    something else's, its entry is made anew. No data is deleted: a managed table that is in the way is renamed.
+    something else's, a new entry takes over.
     """
     spark, latest, rows = table.spark, table.latest(), table.read()
     if latest.kind != SNAPSHOT:
         raise ValueError(f"{table.location} has changed since its last snapshot; expose it as a view instead")
     location = f"{table.location}/{latest.name}"
-    if spark.catalog.tableExists(name):
-        if spark.catalog.getTable(name).description == _DESCRIPTION and spark.table(name).dtypes == rows.dtypes:
-            spark.sql(f"ALTER TABLE {name} SET LOCATION {{location}}", location=location)
-            spark.catalog.refreshTable(name)
-            return
-        _vacate(spark, name)
-    spark.catalog.createTable(name, location, "parquet", rows.schema, _DESCRIPTION)
-
-
-def _vacate(spark: SparkSession, name: str) -> None:
-    kind = spark.catalog.getTable(name).tableType
-    if kind == "MANAGED":
-        kept_as = f"{name}_replaced_{uuid4().hex[:8]}"
-        spark.sql(f"ALTER TABLE {name} RENAME TO {kept_as}")
-        log.warning("the managed table %s is now called %s", name, kept_as)
+    is_ours = restore(spark, name) and spark.catalog.getTable(name).description == _DESCRIPTION
+    if is_ours and spark.table(name).dtypes == rows.dtypes:
+        spark.sql(f"ALTER TABLE {name} SET LOCATION {{location}}", location=location)
+        spark.catalog.refreshTable(name)
     else:
-        spark.sql(f"DROP {'TABLE' if kind == 'EXTERNAL' else 'VIEW'} {name}")
+        _switch(spark, name, lambda new: spark.catalog.createTable(new, location, "parquet", rows.schema, _DESCRIPTION))
+
+
+def load_table(rows: DataFrame, name: str, replace: bool = False, provider: str | None = None) -> None:
+    """Hand ``rows`` to the catalog to store as the table ``name``, with ``replace`` in place of whatever that was.
+
+    ``provider`` is the table format, by default the catalog's own. A catalog that can't replace tables atomically has
+    to give the rows back unchanged before the name switches. They are read again for that, so they should be stored.
+    """
+    spark = rows.sparkSession
+
+    def writer(table: str) -> DataFrameWriterV2:
+        return rows.writeTo(table).using(provider) if provider else rows.writeTo(table)
+
+    def load_and_compare(table: str) -> None:
+        writer(table).create()
+        if not _same_rows(rows, spark.table(table)):
+            raise AlteredRowsError(f"the rows for {name} did not come back as they were written")
+
+    ensure_available(spark, name, replace)
+    if not replaces_atomically(spark, name, provider):
+        _switch(spark, name, load_and_compare)
+    elif replace:
+        writer(name).createOrReplace()
+    else:
+        writer(name).create()
+
+
+def ensure_available(spark: SparkSession, name: str, replace: bool) -> None:
+    if restore(spark, name) and not replace:
+        raise TableExistsError(f"{name} exists already; ask for it to be replaced")
+
+
+def replaces_atomically(spark: SparkSession, name: str, provider: str | None = None) -> bool:
+    """Whether the name's catalog stages a new table. With any other, ``createOrReplace`` drops the old one first."""
+    statement = f"CREATE OR REPLACE TABLE {name} {f'USING {provider}' if provider else ''} AS SELECT 1 AS probe"
+    try:
+        return "AtomicReplaceTableAsSelect" in spark.sql(f"EXPLAIN {statement}").first().plan
+    except AnalysisException:
+        return False
+
+
+def restore(spark: SparkSession, name: str) -> bool:
+    """Undo a switch that left ``name`` without a table, or finish one that got further. Says if the name is taken."""
+    outgoing = _suffixed(name, _OUTGOING)
+    if spark.catalog.tableExists(outgoing):
+        if spark.catalog.tableExists(name):
+            _retire(spark, outgoing, name)
+        else:
+            _rename(spark, outgoing, name)
+            log.warning("%s is the previous table again, after a switch that didn't finish", name)
+    return spark.catalog.tableExists(name)
+
+
+def replaced_tables(spark: SparkSession, namespace: str) -> list[str]:
+    """The tables of a namespace that were set aside, oldest first for each name. Nothing reads them any more."""
+    names = (table.tableName for table in spark.sql(f"SHOW TABLES IN {namespace}").collect())
+    return sorted(f"{namespace}.{name}" for name in names if re.search(rf"{_REPLACED}\d{{20}}$", name))
+
+
+def _switch(spark: SparkSession, name: str, prepare: Callable[[str], object]) -> None:
+    incoming = _suffixed(name, f"_incoming_{uuid4().hex[:12]}")
+    try:
+        prepare(incoming)
+        if spark.catalog.tableExists(name):
+            _rename(spark, name, _suffixed(name, _OUTGOING))
+        _rename(spark, incoming, name)
+    finally:
+        restore(spark, name)
+        spark.sql(f"DROP TABLE IF EXISTS {incoming}")
+
+
+def _retire(spark: SparkSession, outgoing: str, name: str) -> None:
+    """Drop an entry that only points at data, and set aside a table that holds it."""
+    kind = spark.catalog.getTable(outgoing).tableType
+    if kind in ("EXTERNAL", "VIEW"):
+        spark.sql(f"DROP {'TABLE' if kind == 'EXTERNAL' else 'VIEW'} {outgoing}")
+    else:
+        kept_as = _suffixed(name, f"{_REPLACED}{datetime.now(timezone.utc):%Y%m%d%H%M%S%f}")
+        _rename(spark, outgoing, kept_as)
+        log.info("the previous %s is now called %s", name, kept_as)
+
+
+def _rename(spark: SparkSession, name: str, new_name: str) -> None:
+    """Catalogs take a new name without its namespace."""
+    spark.sql(f"ALTER TABLE {name} RENAME TO {re.search('(`[^`]+`|[^.`]+)$', new_name)[0]}")
+
+
+def _suffixed(name: str, suffix: str) -> str:
+    return f"{name[:-1]}{suffix}`" if name.endswith("`") else name + suffix
+
+
+def _same_rows(written: DataFrame, stored: DataFrame) -> bool:
+    """Compares checksums. A warehouse may use wider types, as long as the values cast back."""
+    as_written = stored.selectExpr(*(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in written.dtypes))
+    digest = checksum(row_digest(written.columns))
+    first, second = stack(rows.agg(F.count("*"), digest.alias("sum")) for rows in (written, as_written)).collect()
+    return first == second

@@ -2,19 +2,20 @@
 
 from pyspark.sql import DataFrame
 
+from spendloom.sources.catalog import load_table
 from spendloom.sources.extracts import WALL_CLOCK_FORMAT, write_extract
+from spendloom.sources.workspace import materialize
 
 
-def export(rows: DataFrame, address: str) -> None:
+def export(rows: DataFrame, address: str, replace: bool = False) -> None:
     """Copy ``rows`` to ``table:DB.NAME``, ``csv:PATH``, ``orc:PATH``, ``json:PATH`` or a plain Parquet path.
 
-    The destination must not exist yet. To keep a name in the catalog current, see ``Table.expose`` and
-    :mod:`spendloom.sources.catalog`.
+    A path must not exist yet. Nor may a table, unless ``replace`` is set; a failed export then leaves it as it was.
     """
     kind, _, rest = address.partition(":")
     match kind:
         case "table":
-            rows.write.saveAsTable(rest)
+            load_table(materialize(rows), rest, replace)
         case "csv":
             write_extract(rows, rest)
         case "orc":
