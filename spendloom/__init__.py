@@ -3,4 +3,4 @@
 Every job is a function of ``(spark, sources)`` that returns a DataFrame; :mod:`spendloom.jobs` lists them all.
 """
 
-__version__ = "0.2.0"
+__version__ = "0.3.0"

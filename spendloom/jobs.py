@@ -23,9 +23,9 @@ from spendloom.plans.requisitions.reports import (
     pr_supplier_ranking,
     pr_to_po_lead_time,
 )
-from spendloom.plans.scorecard.assembly import supplier_scorecard
+from spendloom.plans.scorecard.assembly import scorecard_findings, supplier_scorecard
 from spendloom.plans.scorecard.purchasing import po_metrics, pr_metrics, spend_metrics
-from spendloom.plans.scorecard.refresh import full_refresh, refresh_catalog
+from spendloom.plans.scorecard.refresh import full_refresh, refresh_catalog, refresh_warehouse
 from spendloom.plans.scorecard.reports import scorecard_changes, scorecard_shortlist, scorecard_spend_bridge
 from spendloom.plans.scorecard.sourcing import award_rate, s2c_cohort_metrics, s2c_metrics
 from spendloom.plans.scorecard.spine import supplier_spine
@@ -38,6 +38,7 @@ from spendloom.plans.sourcing.competition import (
 )
 from spendloom.plans.sourcing.fan_out import s2c_join_audit, s2c_supplier_counts, s2c_table_shapes
 from spendloom.plans.sourcing.opportunities import sourcing_opportunities
+from spendloom.plans.sourcing.realization import savings_realization
 from spendloom.plans.sourcing.savings import incumbent_retention, savings_benchmarks, savings_outlier_projects
 from spendloom.plans.spend.audits import (
     duplicate_invoices,
@@ -83,6 +84,8 @@ JOBS = {
         supplier_scorecard,
         full_refresh,
         refresh_catalog,
+        refresh_warehouse,
+        scorecard_findings,
         supplier_spine,
         spend_metrics,
         s2c_metrics,
@@ -142,6 +145,7 @@ JOBS = {
         supplier_win_rank,
         uncontested_awards,
         sourcing_opportunities,
+        savings_realization,
     ),
     "suppliers": (
         normalize_suppliers,

@@ -6,19 +6,19 @@ import re
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from spendloom.jobs import JOBS, refresh_catalog
+from spendloom.jobs import JOBS, refresh_catalog, refresh_warehouse
 from spendloom.sources.schemas import SOURCE_SCHEMAS
 from spendloom.sources.tables import publish
 from spendloom.specifications import has_specification
 from tests.awkward import awkward_rows
 from tests.support import AS_IF_LARGE, assert_matches_specification, sample_data, side_by_side, write_sources
 
-# The catalog is shared by all sessions, so the job that writes to it is tested by itself.
+# The catalog is shared by all sessions, so the jobs that publish in it are tested by themselves.
 ALL_JOBS = {
     job.__name__: job
     for jobs in JOBS.values()
     for job in jobs
-    if "sources" in inspect.signature(job).parameters and job is not refresh_catalog
+    if "sources" in inspect.signature(job).parameters and job not in (refresh_catalog, refresh_warehouse)
 }
 SPECIFIED = [name for name in ALL_JOBS if has_specification(name)]
 CORE = ["spend_facts", "po_facts", "pr_facts", "s2c_facts", "supplier_scorecard"]
@@ -45,15 +45,18 @@ def assert_plan_scales(rows):
 @pytest.fixture(scope="module", autouse=True)
 def inspected_writes():
     """Without broadcasts, the plan of everything that is written is checked too, not only the scan that follows."""
-    write = DataFrameWriter.parquet
 
-    def inspected(writer, *arguments, **options):
-        if writer._spark.conf.get("spark.sql.autoBroadcastJoinThreshold") == "-1":
-            assert_plan_scales(writer._df)
-        write(writer, *arguments, **options)
+    def inspected(write):
+        def checked_write(writer, *arguments, **options):
+            if writer._spark.conf.get("spark.sql.autoBroadcastJoinThreshold") == "-1":
+                assert_plan_scales(writer._df)
+            write(writer, *arguments, **options)
+
+        return checked_write
 
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(DataFrameWriter, "parquet", inspected)
+        for method in ("parquet", "saveAsTable"):
+            patch.setattr(DataFrameWriter, method, inspected(getattr(DataFrameWriter, method)))
         yield
 
 

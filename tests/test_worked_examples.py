@@ -1,6 +1,6 @@
 """Reports on a warehouse so small that every result was worked out by hand."""
 
-from datetime import date
+from datetime import date, timedelta
 from math import inf
 
 import pytest
@@ -136,3 +136,24 @@ def test_huge_and_infinite_values_are_not_hidden(spark, sources):
     problems = rows(jobs.pr_reconciliation(spark, folder), "header_value", "problem")
     assert problems == [(1e28, "value_differs"), (inf, "value_differs")]
     assert rows(jobs.supplier_overview(spark, folder), "requested_usd") == [(1e28,), (inf,)]
+
+
+def test_realized_savings_compare_the_years_around_the_completion(spark, sources):
+    completed = date(2022, 1, 1)
+    amounts = {-366: 1, -365: 20, -1: 300, 0: 4, 364: 50, 365: 600}
+    lines = [line("A", amount, invoice_date=completed + timedelta(days)) for days, amount in amounts.items()]
+    summaries = [
+        project("1", "1", "Paper", 0, loaded_at="2022-01-01 23:00"),
+        project("1", "1", "Paper", 0, loaded_at="2022-05-01"),
+        project("too recent", "1", "Paper", 0, loaded_at="2022-01-03"),
+        project("unspent", "2", "Paper", 0),
+        project("blank", "1", " ", 0),
+        project("open", "1", "Paper", 0, project_status="In Progress"),
+    ]
+    entrants = [entrant("1", "A", 0, 1, 7), entrant("1", "B", 0, 0, 9)]
+    folder = sources(spend_raw=lines, s2c_summary=summaries, s2c_detail=entrants)
+    assert rows(jobs.savings_realization(spark, folder)) == [
+        ("1", "1", "Paper", completed, 9, 320, 54, 266),
+        ("too recent", "1", "Paper", date(2022, 1, 3), None, 304, 650, None),
+        ("unspent", "2", "Paper", completed, None, 0, 0, None),
+    ]
