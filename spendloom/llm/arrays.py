@@ -43,6 +43,14 @@ def places_in_runs(heads: np.ndarray) -> np.ndarray:
     return rows - np.maximum.accumulate(np.where(heads, rows, 0))
 
 
+def numbered(values: np.ndarray | pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A number from 0 for each value, the same for equal ones, and for each number a place where it occurs."""
+    encoded = pa.array(values).dictionary_encode()
+    numbers, places = encoded.indices.to_numpy(), np.empty(len(encoded.dictionary), np.int64)
+    places[numbers] = np.arange(len(numbers))
+    return numbers, places
+
+
 def runs_within(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Consecutive runs of items whose sizes add up to at most ``limit``. A larger item is a run by itself."""
     bounds, start = bounds_of(sizes), 0

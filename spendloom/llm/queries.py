@@ -7,16 +7,21 @@ and ``embeddings`` (vec_id, embedding), each stored as ``<name>.parquet``.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spendloom.llm.alignment import align_tokens, weigh_links
+from spendloom.llm.collocations import mine_collocations
 from spendloom.llm.decontamination import find_benchmark_spans
-from spendloom.llm.language import identify_languages, train_language_model
+from spendloom.llm.language import UNDETERMINED, identify_languages, train_language_model
 from spendloom.llm.neighbours import search
 from spendloom.llm.packing import assemble_sequences, cut_pieces, pack_pieces
+from spendloom.llm.pii import find_pii, train_pii_model
+from spendloom.llm.pii_examples import weakly_annotated
+from spendloom.llm.pii_rules import RULE_KINDS
 from spendloom.llm.quality import score_quality, train_quality
 from spendloom.llm.sharding import assign_shards
 from spendloom.llm.simhash import near_duplicate_groups
 from spendloom.llm.substrings import remove_repeated_passages
 from spendloom.llm.token_counts import count_tokens, null_as_empty
-from spendloom.llm.tokenizer import Tokenizer
+from spendloom.llm.tokenizer import SpellingTokenizer, Tokenizer
 from spendloom.llm.toxicity import score_toxicity, train_toxicity
 from spendloom.llm.vector_index import build_index
 from spendloom.sources.tables import Table
@@ -27,6 +32,8 @@ COUNTING_TOKENIZER, TOKEN_LIMIT = "byte_bpe_50k.json", 1024
 PACKING_TOKENIZER, SEQUENCE_TOKENS, END_OF_DOCUMENT = "word_bpe_49k.json", 4096, 1
 NEIGHBOURS, QUERY_EVERY = 20, 20
 SHARDS, ROW_OVERHEAD_BYTES = 24, 8
+COLLOCATIONS_PER_LANGUAGE = 2000
+ALIGNED_TOKENIZERS = ("byte_bpe_50k.json", "piece_bpe_32k.model")
 
 # The scale of the quality ratings: badly written, well written but toxic, and fit to train on.
 JUNK, WELL_FORMED, WHOLESOME = 0, 1, 2
@@ -140,3 +147,36 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     cleaned = remove_repeated_passages(read_table(spark, folder, "documents").select("doc_id", "text"))
     single_spaced = F.trim(F.regexp_replace(null_as_empty(F.col("text")), r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(single_spaced, 256).alias("kept_sha256"))
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's spans of personal data, with counts and a digest of those that the fixed rules find."""
+    documents = read_table(spark, folder, "documents").select("doc_id", "text")
+    marked = find_pii(documents, train_pii_model(weakly_annotated(documents)))
+
+    def listed(spans: str) -> Column:
+        return F.expr(f"array_join(transform({spans}, span -> concat_ws(':', span.kind, span.start, span.stop)), ',')")
+
+    return marked.withColumn("ruled", F.filter("pii_spans", lambda span: span["by_rule"])).select(
+        "doc_id",
+        *(F.expr(f"bigint(size(filter(ruled, span -> span.kind = '{kind}'))) AS n_{kind}") for kind in RULE_KINDS),
+        F.sha2(listed("ruled"), 256).alias("base_sha256"),
+        listed("pii_spans").alias("spans"),
+    )
+
+
+def top_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's 2,000 most cohesive phrases of two to four words, among those that occur at least 30 times."""
+    language = F.coalesce("lang", F.lit(UNDETERMINED))
+    return mine_collocations(read_table(spark, folder, "documents"), language, COLLOCATIONS_PER_LANGUAGE).selectExpr(
+        "scope AS lang", "rank", "phrase", "count AS a", "left_count AS l", "right_count AS r", "n_words AS n", "score"
+    )
+
+
+def tokenizer_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document, and how usual its links are in the corpus."""
+    documents, tokenizers = read_table(spark, folder, "documents"), map(SpellingTokenizer, ALIGNED_TOKENIZERS)
+    aligned = align_tokens(documents, *tokenizers, columns=["n_a", "n_b", "n_groups", "links", "groups"])
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    weighed = weigh_links(aligned.withColumn("groups_sha256", digest).drop("groups"))
+    return weighed.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")

@@ -16,11 +16,12 @@ from pyspark.sql import SparkSession
 from spendloom.llm.centroids import CentroidGraph
 from spendloom.llm.language import LanguageModel
 from spendloom.llm.quality import OrdinalModel
+from spendloom.llm.semi_crf import SemiCrf
 from spendloom.llm.tasks import ship_package
 from spendloom.llm.toxicity import FactorizationMachine
 from spendloom.llm.vector_index import VectorIndex, VectorSet
 
-Model = TypeVar("Model", FactorizationMachine, LanguageModel, OrdinalModel)
+Model = TypeVar("Model", FactorizationMachine, LanguageModel, OrdinalModel, SemiCrf)
 
 
 def save_model(spark: SparkSession, model: Model, location: str) -> None:

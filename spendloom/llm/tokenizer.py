@@ -26,6 +26,12 @@ FOLDER_VARIABLE = "TOKENIZER_DIR"
 ENCODE_SLICE_BYTES = 4 << 20
 REMEMBERED_BYTES = 40 << 20
 
+LibraryModel = sentencepiece.SentencePieceProcessor | tokenizers.Tokenizer
+
+_PIECE_SPACE = "\u2581"
+# A byte-level vocabulary writes a visible byte as its Latin-1 character, and the others as the characters from 256 on.
+_STAND_INS = dict(enumerate((byte for byte in range(256) if not chr(byte).isprintable() or byte == ord(" ")), 256))
+
 _IDS = pa.list_(pa.uint32())
 _SPACE, _STOP, _LETTER = byte_class(rb"[ \n]"), byte_class(rb"[,.]"), byte_class(rb"[A-Za-z]")
 _VISIBLE, _CONTINUATION = byte_class(rb"[!-~]"), byte_class(rb"[\x80-\xBF]")
@@ -74,7 +80,7 @@ class Tokenizer:
     def _fragments(self, texts: pa.Array) -> tuple[pa.ListArray, np.ndarray, np.ndarray]:
         """The ids of the distinct fragments, the sequence of fragments, and the bounds of each text in it."""
         data, bounds = flat_bytes(texts)
-        cuts = np.append(word_ends(data) if self._by_words else np.zeros(len(data), bool), True)
+        cuts = np.append(self._word_ends(data) if self._by_words else np.zeros(len(data), bool), True)
         cuts[bounds] = True
         edges = np.flatnonzero(cuts)
         fragments = binary_array(data, edges).dictionary_encode()
@@ -93,16 +99,70 @@ class Tokenizer:
             self._known, self._known_ids = pa.concat_arrays([self._known, new]), ids
         return ids.take(places)
 
+    def _word_ends(self, data: np.ndarray) -> np.ndarray:
+        return word_ends(data)
+
+    def _encode_all(self, texts: list[str]) -> list[list[int]]:
+        if self._library == "sentencepiece":
+            return self._model.encode(texts)
+        return [encoded.ids for encoded in self._model.encode_batch_fast(texts, add_special_tokens=False)]
+
     @cached_property
-    def _encode_all(self) -> Callable[[list[str]], list[list[int]]]:
+    def _model(self) -> LibraryModel:
+        return self._load()
+
+    def _load(self) -> LibraryModel:
         """The library's encoder on one thread, since Spark already keeps every core busy."""
         if self._library == "sentencepiece":
-            return sentencepiece.SentencePieceProcessor(model_proto=self._definition, num_threads=1).encode
+            return sentencepiece.SentencePieceProcessor(model_proto=self._definition, num_threads=1)
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = tokenizers.Tokenizer.from_buffer(self._definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        return lambda texts: [encoded.ids for encoded in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return tokenizer
+
+
+class SpellingTokenizer(Tokenizer):
+    """A tokenizer that knows the bytes behind each id: a byte-level ``.json``, or a ``.model`` that adds a space.
+
+    It takes texts that begin with a space, so that both kinds spell the same bytes. The strings of special tokens are
+    ordinary text to it.
+    """
+
+    def __init__(self, name: str, folder: str | None = None):
+        super().__init__(name, folder)
+        if self._library == "sentencepiece":
+            self._by_words = _starts_anew_at_spaces(self._load())
+
+    @property
+    def splits_at_lone_spaces(self) -> bool:
+        """Whether a text's ids are known to be those of its parts, if it is cut before any :func:`lone_spaces`."""
+        return self._by_words
+
+    @cached_property
+    def spellings(self) -> pa.Array:
+        """The bytes of each id."""
+        if self._library == "sentencepiece":
+            spelled = [
+                bytes.fromhex(piece[3:-1]) if self._model.is_byte(number) else piece.replace(_PIECE_SPACE, " ").encode()
+                for number, piece in enumerate(_pieces(self._model))
+            ]
+        else:
+            entries = (self._model.id_to_token(number) or "" for number in range(self._model.get_vocab_size()))
+            spelled = [entry.translate(_STAND_INS).encode("latin-1", "replace") for entry in entries]
+        return pa.array(spelled, pa.large_binary())
+
+    def _word_ends(self, data: np.ndarray) -> np.ndarray:
+        return lone_spaces(data) if self._library == "sentencepiece" else word_ends(data)
+
+    def _encode_all(self, texts: list[str]) -> list[list[int]]:
+        return super()._encode_all([text[1:] for text in texts] if self._library == "sentencepiece" else texts)
+
+    def _load(self) -> LibraryModel:
+        model = super()._load()
+        if self._library == "tokenizers":
+            model.encode_special_tokens = True
+        return model
 
 
 def word_ends(data: np.ndarray) -> np.ndarray:
@@ -113,6 +173,14 @@ def word_ends(data: np.ndarray) -> np.ndarray:
     return is_in_class(data, _SPACE) & after_visible | is_in_class(data, _STOP) & after_letter
 
 
+def lone_spaces(data: np.ndarray) -> np.ndarray:
+    """Whether each byte is a space that ends a word and has no other space after it."""
+    is_space = data == ord(" ")
+    # The last byte but one of sentencepiece's own sign for a space, which merges with a following one.
+    may_follow_sign = np.roll(data, 2) == _PIECE_SPACE.encode()[-2]
+    return is_space & ~np.roll(is_space, -1) & word_ends(data) & ~may_follow_sign
+
+
 def keeps_words_apart(definition: dict) -> bool:
     """Whether a tokenizers file is known to give the same ids for a text as for its fragments."""
 
@@ -130,3 +198,14 @@ def keeps_words_apart(definition: dict) -> bool:
         and not any(token["lstrip"] or token["rstrip"] or set(token["content"]) & set(" \n,.") for token in added)
         and not definition["model"].get("dropout")
     )
+
+
+def _starts_anew_at_spaces(model: sentencepiece.SentencePieceProcessor) -> bool:
+    """Whether a model adds one space, changes nothing else, and has no piece with a space after another character."""
+    probe = " Aﬁ①  e\u0301\u00a0\t\n "
+    is_literal = model.normalize(probe) == f" {probe}".replace(" ", _PIECE_SPACE)
+    return is_literal and not any(_PIECE_SPACE in piece.lstrip(_PIECE_SPACE) for piece in _pieces(model))
+
+
+def _pieces(model: sentencepiece.SentencePieceProcessor) -> list[str]:
+    return model.id_to_piece(list(range(model.vocab_size())))

@@ -55,7 +55,8 @@ def ask(folder: str, sql: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
-def assert_matches_statement(result: DataFrame, folder: str, name: str) -> None:
-    actual, expected = (table.sort_by("doc_id") for table in (result.toArrow(), ask(folder, specification(name))))
+def assert_matches_statement(result: DataFrame, folder: str, name: str, key: Iterable[str] = ("doc_id",)) -> None:
+    order = [(column, "ascending") for column in key]
+    actual, expected = (table.sort_by(order) for table in (result.toArrow(), ask(folder, specification(name))))
     assert actual.schema.types == expected.schema.types
     assert actual.to_pylist() == expected.to_pylist()

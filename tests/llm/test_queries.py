@@ -15,8 +15,10 @@ PER_DOCUMENT = [
     queries.simhash_groups,
     queries.balanced_shards,
     queries.repeated_passages,
+    queries.personal_data,
+    queries.tokenizer_alignment,
 ]
-OTHERS = [queries.packed_pieces, queries.nearest_neighbours]
+OTHERS = [queries.packed_pieces, queries.nearest_neighbours, queries.top_collocations]
 CASES = [(query, kind) for query in PER_DOCUMENT + OTHERS for kind in ("odd", "empty")]
 
 
