@@ -42,7 +42,8 @@ class RunningSpendCut:
         self.totals.accumulate(lines, [total("weight").alias("weight")], load.label)
 
         so_far = self._totals_by_year_end(load.period)
-        members = pareto.cut(so_far, SUPPLIER, [YEAR], self.threshold).selectExpr(YEAR, SUPPLIER, "1 AS member")
+        kept = pareto.cut(so_far, SUPPLIER, [YEAR], self.threshold)
+        members = kept.selectExpr(YEAR, SUPPLIER, "1 AS member", "bigint(NULL) AS logged")
         logged = [self.log.read().selectExpr(YEAR, SUPPLIER, "move AS logged")] if self.log.exists() else []
         is_affected = F.col(YEAR) >= load.period
         standings = stack([so_far, members, *(log.where(is_affected) for log in logged)]).groupBy(YEAR, SUPPLIER).agg(
