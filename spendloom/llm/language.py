@@ -5,8 +5,8 @@ fitted on examples that the descent didn't see makes the softmax a true probabil
 rejected at a stated risk.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -14,21 +14,23 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendloom.llm.arrays import owners, ranges, sums
+from spendloom.llm.arrays import bounds_of, owners, places_in_runs, run_heads, sums
 from spendloom.llm.samples import SampleSize, draw_sample
 from spendloom.llm.sparse import SparseRows, mini_batches, softmax, sum_by_column
 from spendloom.llm.tasks import with_text_columns
-from spendloom.llm.words import ALPHABETIC, Words, flat_bytes, slices
+from spendloom.llm.words import ALPHABETIC, SLICE_BYTES, Words, flat_bytes, parts, slices
+from spendloom.sources.workspace import materialize
 
 UNDETERMINED = "und"
 TRAINING_SAMPLE = SampleSize(rows=20_000, text_bytes=6 << 20)
-MAX_LANGUAGES = 1000
 
 BUCKET_BITS = 18
 GRAM_BYTES = (2, 3, 4)
+# Subwords take over a hundred times the memory of their bytes, so only those of so many bytes are held at a time.
+CHUNK_BYTES = 1 << 17
 _SCRAMBLE = np.uint32(0x9E3779B1)
 
-DIMENSIONS, STEPS, BATCH_SIZE, LEARNING_RATE = 16, 300, 16, 0.3
+DIMENSIONS, EPOCHS, FEWEST_STEPS, BATCH_SIZE, LEARNING_RATE = 16, 3, 300, 16, 0.3
 CALIBRATE_EVERY = 5
 
 
@@ -40,25 +42,29 @@ class LanguageModel:
 
     def logits(self, texts: pa.Array) -> np.ndarray:
         """The subwords of each distinct word are added up once, however often it occurs."""
+        if len(texts) == 1:
+            return subword_shares(texts).dot(self.embeddings).astype(float) @ self.output
         words = Words.of(texts, ALPHABETIC, lower=True)
         codes, vocabulary = words.encoded()
-        grams = subwords(vocabulary)
-        per_word = np.column_stack([grams.dot(self.embeddings), grams.lengths])
+        per_word = np.zeros((len(vocabulary), self.embeddings.shape[1] + 1))
+        for some, grams in subwords(vocabulary):
+            per_word[some] += np.column_stack([grams.dot(self.embeddings), grams.lengths])
         totals = sums(per_word.take(codes, axis=0), words.bounds)
         return totals[:, :-1] / np.maximum(totals[:, -1:], 1) @ self.output
 
 
-def train_language_model(documents: DataFrame, sample: SampleSize = TRAINING_SAMPLE) -> LanguageModel:
+def train_language_model(
+    documents: DataFrame, sample: SampleSize = TRAINING_SAMPLE, epochs: int = EPOCHS
+) -> LanguageModel:
     """Fit a model to a bounded ``sample`` of the rows with a ``lang`` and a letter in ``text``.
 
-    Each language gets an equal part of the sample as far as its rows go, and repeated examples count once.
+    Each language gets an equal part of the sample as far as its rows go, and repeated examples count once. If there are
+    more languages than the sample has rows, it takes the commonest.
     """
     examples = documents.select("text", F.col("lang").alias("label")).where(F.col("label").isNotNull())
-    sizes = examples.groupBy("label").count().take(MAX_LANGUAGES + 1)
-    if len(sizes) > MAX_LANGUAGES:
-        raise ValueError(f"lang holds more than {MAX_LANGUAGES} different values")
-    size_of_language = F.create_map(*map(F.lit, chain(*sizes)))[F.col("label")] if sizes else None
-    return fit_languages(*draw_sample(examples.where(F.col("text").rlike(r"\p{L}")), sample, size_of_language))
+    sizes = materialize(examples.groupBy("label").count().orderBy(F.desc("count"), "label").limit(sample.rows))
+    readable = examples.join(F.broadcast(sizes), "label").where(F.col("text").rlike(r"\p{L}"))
+    return fit_languages(*draw_sample(readable, sample, F.col("count")), epochs)
 
 
 def identify_languages(documents: DataFrame, model: LanguageModel, min_confidence: float = 0.5) -> DataFrame:
@@ -66,7 +72,8 @@ def identify_languages(documents: DataFrame, model: LanguageModel, min_confidenc
 
     A text is rejected if its likeliest language stays below ``min_confidence``; a tie names the first language in the
     alphabet. A text that is null or has no letter is ``und``, scores 0 and is rejected. A model that has learned no
-    language calls every text ``und``, but has no grounds to reject those with letters.
+    language calls every text ``und``, but has no grounds to reject those with letters. A long text is read in
+    parts, with or without spaces, and an empty table stays empty.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
@@ -83,25 +90,47 @@ def identify_languages(documents: DataFrame, model: LanguageModel, min_confidenc
     return with_text_columns(documents, ["text"], schema, identify)
 
 
-def subwords(vocabulary: pa.Array) -> SparseRows:
-    """The hashed byte n-grams of each word, with a space on either side to mark its ends."""
-    data, bounds = flat_bytes(pc.binary_join_element_wise(b"", vocabulary.cast(pa.binary()), b"", b" "))
-    room = np.repeat(np.diff(bounds), np.diff(bounds)) - ranges(0, np.diff(bounds))
-    ahead = sum(np.roll(data, -step).astype(np.uint32) << 8 * step for step in range(max(GRAM_BYTES)))
-    grams = np.column_stack([ahead & np.uint32((1 << 8 * size) - 1) for size in GRAM_BYTES])
-    buckets = (grams * _SCRAMBLE >> 32 - BUCKET_BITS).astype(np.int32)
-    fits = (room[:, None] >= GRAM_BYTES).ravel()
-    return SparseRows(bounds * len(GRAM_BYTES), buckets.ravel(), fits).with_values(fits)
-
+def subwords(vocabulary: pa.Array) -> Iterator[tuple[slice, SparseRows]]:
+    """The hashed byte n-grams of some of the words at a time, with a space on either side to mark a word's ends.
 
-def fit_languages(texts: pa.Array, labels: np.ndarray, seed: int = 0) -> LanguageModel:
+    A word may have the first of its n-grams in one chunk and the rest in the next ones.
+    """
+    data, bounds = flat_bytes(pc.binary_join_element_wise(b"", vocabulary.cast(pa.binary()), b"", b" "))
+    for start in range(0, len(data), CHUNK_BYTES):
+        stop = min(start + CHUNK_BYTES, len(data))
+        some = slice(np.searchsorted(bounds, start, side="right") - 1, np.searchsorted(bounds, stop))
+        lengths = np.diff(bounds[some.start : some.stop + 1].clip(start, stop))
+        room = np.repeat(bounds[1:][some], lengths) - np.arange(start, stop)
+        chunk = data[start : stop + max(GRAM_BYTES)].astype(np.uint32)
+        ahead = sum(np.roll(chunk, -step) << 8 * step for step in range(max(GRAM_BYTES)))[: len(room)]
+        grams = np.column_stack([ahead & np.uint32((1 << 8 * size) - 1) for size in GRAM_BYTES])
+        buckets = (grams * _SCRAMBLE >> 32 - BUCKET_BITS).astype(np.int32)
+        fits = (room[:, None] >= GRAM_BYTES).ravel()
+        yield some, SparseRows(bounds_of(lengths) * len(GRAM_BYTES), buckets.ravel(), fits).with_values(fits)
+
+
+def subword_shares(text: pa.Array) -> SparseRows:
+    """Which share of its subwords a single text of any length has in each bucket."""
+    found = []
+    for part, _ in parts(text, ALPHABETIC, SLICE_BYTES):
+        codes, vocabulary = Words.of(part, ALPHABETIC, lower=True).encoded()
+        occurrences = np.bincount(codes)
+        for some, grams in subwords(vocabulary):
+            found.append((grams.columns, occurrences[some][grams.rows]))
+            found = [sum_by_column(*map(np.concatenate, zip(*found)))]
+    buckets, counts = found[0] if found else np.zeros((2, 0), np.int32)
+    return SparseRows(np.array([0, len(buckets)]), buckets, (counts / max(counts.sum(), 1)).astype(np.float32))
+
+
+def fit_languages(texts: pa.Array, labels: np.ndarray, epochs: int = EPOCHS, seed: int = 0) -> LanguageModel:
     """Train on most examples, and calibrate on every fifth of each language."""
     languages, classes = np.unique(labels.astype(str), return_inverse=True)
     if not len(languages):
         return LanguageModel(languages, np.zeros((1 << BUCKET_BITS, 0)), np.zeros((0, 0)))
-    truth = np.eye(len(languages), dtype=np.float32)[classes]
-    held_back = (truth.cumsum(axis=0) * truth).sum(axis=1) % CALIBRATE_EVERY == 0
-    embeddings, output = _descend(texts.filter(~held_back), truth[~held_back], np.random.default_rng(seed))
+    by_class, held_back = np.argsort(classes, kind="stable"), np.empty(len(classes), bool)
+    held_back[by_class] = (places_in_runs(run_heads(classes[by_class])) + 1) % CALIBRATE_EVERY == 0
+    random = np.random.default_rng(seed)
+    embeddings, output = _descend(texts.filter(~held_back), classes[~held_back], epochs, random)
     # With few languages, few directions of the embeddings reach the output. Dropping the rest changes no logit.
     directions, output = np.linalg.qr(output)
     raw = LanguageModel(languages, embeddings @ directions, output)
@@ -109,7 +138,8 @@ def fit_languages(texts: pa.Array, labels: np.ndarray, seed: int = 0) -> Languag
         return raw
     unseen = texts.filter(held_back)
     logits = np.vstack([raw.logits(unseen[part]) for part in slices(unseen)])
-    return LanguageModel(languages, raw.embeddings, output / fit_temperature(logits, truth[held_back]))
+    truth = classes[held_back, None] == np.arange(len(languages))
+    return LanguageModel(languages, raw.embeddings, output / fit_temperature(logits, truth))
 
 
 def fit_temperature(logits: np.ndarray, truth: np.ndarray) -> float:
@@ -123,27 +153,18 @@ def fit_temperature(logits: np.ndarray, truth: np.ndarray) -> float:
     return min(temperatures, key=lambda temperature: -(targets * np.log(softmax(logits / temperature) + 1e-300)).sum())
 
 
-def _subword_shares(texts: pa.Array) -> SparseRows:
-    words = Words.of(texts, ALPHABETIC, lower=True)
-    codes, vocabulary = words.encoded()
-    grams = subwords(vocabulary).take(codes)
-    rows = np.repeat(owners(words.counts), grams.lengths)
-    counts = SparseRows.counted(len(texts), rows, grams.columns)
-    return counts.with_values(counts.values / np.bincount(rows)[counts.rows])
-
-
-def _descend(texts: pa.Array, truth: np.ndarray, random: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
+def _descend(texts: pa.Array, classes: np.ndarray, epochs: int, random: np.random.Generator) -> tuple[np.ndarray, ...]:
     """Stochastic gradient descent on the cross-entropy. AdaGrad steps let rare subwords learn as fast as others."""
-    features = SparseRows.stacked([_subword_shares(texts[part]) for part in slices(texts, 1 << 17)])
+    features = SparseRows.stacked([subword_shares(texts[row : row + 1]) for row in range(len(texts))])
+    every_class = np.arange(classes.max() + 1)
     embeddings = np.zeros((1 << BUCKET_BITS, DIMENSIONS), np.float32)
-    output = random.normal(0, DIMENSIONS**-0.5, (DIMENSIONS, truth.shape[1])).astype(np.float32)
+    output = random.normal(0, DIMENSIONS**-0.5, (DIMENSIONS, len(every_class))).astype(np.float32)
     damping = np.full(len(embeddings), 1e-12, np.float32)
-    for rows, pace in mini_batches(len(features), BATCH_SIZE, STEPS, random):
+    for rows, pace in mini_batches(len(features), BATCH_SIZE, epochs, FEWEST_STEPS, random):
         batch = features.take(rows)
         hidden = batch.dot(embeddings)
-        errors = (softmax(hidden @ output) - truth[rows]) / BATCH_SIZE
-        touched, gradient = sum_by_column(batch.columns, errors[batch.rows] * batch.values[:, None])
-        gradient = gradient @ output.T
+        errors = (softmax(hidden @ output) - (classes[rows, None] == every_class)) / BATCH_SIZE
+        touched, gradient = sum_by_column(batch.columns, (errors @ output.T)[batch.rows] * batch.values[:, None])
         damping[touched] += (gradient**2).mean(axis=1)
         embeddings[touched] -= LEARNING_RATE * pace * gradient / np.sqrt(damping[touched])[:, None]
         output -= LEARNING_RATE * pace * hidden.T @ errors

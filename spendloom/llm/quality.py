@@ -6,23 +6,26 @@ contradict each other, and a rare grade costs a single parameter.
 """
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from spendloom.llm.arrays import bounds_of, owners
+from spendloom.llm.arrays import bounds_of, owners, sums
 from spendloom.llm.samples import SampleSize, draw_labelled
 from spendloom.llm.sparse import SparseRows, mini_batches, sigmoid, sum_by_column
 from spendloom.llm.tasks import with_text_columns
-from spendloom.llm.words import ALPHANUMERIC, Words, byte_class, slices
+from spendloom.llm.words import ALPHANUMERIC, SLICE_BYTES, Words, byte_class, parts, slices
 
 TRAINING_SAMPLE = SampleSize(rows=20_000, text_bytes=24 << 20)
 BUCKETS = 1 << 20
 REPETITION_LEVELS = 8
 PUNCTUATION = byte_class(rb"[^0-9A-Za-z\x80-\xFF\x20]")
 
-STEPS, BATCH_SIZE, WEIGHT_RATE, THRESHOLD_RATE, FIRST_DAMPING = 1000, 32, 2.0, 0.2, 0.1
+EPOCHS, FEWEST_STEPS, BATCH_SIZE = 4, 1000, 32
+WEIGHT_RATE, THRESHOLD_RATE, FIRST_DAMPING = 2.0, 0.2, 0.1
 
 
 @dataclass
@@ -39,20 +42,24 @@ class OrdinalModel:
 
 
 def train_quality(
-    documents: DataFrame, ratings: DataFrame, grade: str = "grade", sample: SampleSize = TRAINING_SAMPLE
+    documents: DataFrame,
+    ratings: DataFrame,
+    grade: str = "grade",
+    sample: SampleSize = TRAINING_SAMPLE,
+    epochs: int = EPOCHS,
 ) -> OrdinalModel:
     """Fit a model to a bounded ``sample`` of the rated documents. The scale is the set of numbers found in ``grade``.
 
     Null grades and ids are ignored, and repeated examples count once. Without any example, the only grade is 0.
     """
-    return fit_ordinal(*draw_labelled(documents, ratings, grade, sample))
+    return fit_ordinal(*draw_labelled(documents, ratings, grade, sample), epochs)
 
 
 def score_quality(documents: DataFrame, model: OrdinalModel, min_grade: float, min_chance: float = 0.5) -> DataFrame:
     """Add or replace ``expected_grade``, ``tail_probability`` and ``selected``, judging the whole ``text``.
 
     The tail probability is that of ``min_grade`` or better, and selects a document from ``min_chance`` on. A null text
-    is graded like an empty one, by the thresholds alone.
+    is graded like an empty one, by the thresholds alone. A long text is read in parts, and an empty table stays empty.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
@@ -65,16 +72,14 @@ def score_quality(documents: DataFrame, model: OrdinalModel, min_grade: float, m
     return with_text_columns(documents, ["text"], schema, grade)
 
 
-def hashed_text(texts: pa.Array) -> SparseRows:
+def hashed_text(texts: pa.Array, part_bytes: int = SLICE_BYTES) -> SparseRows:
     """Words and runs of punctuation, each as the root of its share of the text.
 
     A few more terms give the share of the text whose terms occur once, twice, four times and so on, which shows
     repetition whatever is repeated.
     """
-    kinds = [Words.of(texts, word_bytes) for word_bytes in (ALPHANUMERIC, PUNCTUATION)]
-    rows = np.concatenate([owners(terms.counts) for terms in kinds])
-    counts = SparseRows.counted(len(texts), rows, np.concatenate([terms.hashes() for terms in kinds]) % BUCKETS)
-    shares = (counts.values / np.bincount(rows)[counts.rows]).astype(np.float32)
+    counts = reduce(add, (_count_terms(part) for part, _ in parts(texts, ALPHANUMERIC, part_bytes)))
+    shares = (counts.values / sums(counts.values.astype(float), counts.bounds)[counts.rows]).astype(np.float32)
     level = np.minimum(np.log2(counts.values).astype(int), REPETITION_LEVELS - 1)
     repeats = np.bincount(counts.rows * REPETITION_LEVELS + level, shares, len(texts) * REPETITION_LEVELS)
     ends = np.repeat(counts.bounds[1:], REPETITION_LEVELS)
@@ -85,7 +90,7 @@ def hashed_text(texts: pa.Array) -> SparseRows:
     )
 
 
-def fit_ordinal(texts: pa.Array, ratings: np.ndarray, seed: int = 0) -> OrdinalModel:
+def fit_ordinal(texts: pa.Array, ratings: np.ndarray, epochs: int = EPOCHS, seed: int = 0) -> OrdinalModel:
     """Maximise the likelihood by stochastic gradient descent, with AdaGrad steps for the weights.
 
     The thresholds are learned as the first one and the logarithms of the gaps between them, so they stay ordered.
@@ -99,7 +104,7 @@ def fit_ordinal(texts: pa.Array, ratings: np.ndarray, seed: int = 0) -> OrdinalM
     features = SparseRows.stacked([hashed_text(texts[part]) for part in slices(texts)])
     free = np.append(model.thresholds[0], np.log(np.diff(model.thresholds)))
     damping = np.full(BUCKETS, FIRST_DAMPING)
-    for rows, pace in mini_batches(len(features), BATCH_SIZE, STEPS, np.random.default_rng(seed)):
+    for rows, pace in mini_batches(len(features), BATCH_SIZE, epochs, FEWEST_STEPS, np.random.default_rng(seed)):
         batch = features.take(rows)
         by_position, by_threshold = loss_gradients(model.tails(batch), levels[rows])
         touched, gradient = sum_by_column(batch.columns, by_position[batch.rows] * batch.values)
@@ -118,3 +123,9 @@ def loss_gradients(tails: np.ndarray, levels: np.ndarray) -> tuple[np.ndarray, n
     by_threshold = np.bincount(levels, reached * (1 - reached) / likelihood, tails.shape[1])
     by_threshold -= np.bincount(levels + 1, passed * (1 - passed) / likelihood, tails.shape[1])
     return (reached + passed - 1) / len(levels), by_threshold[1:-1] / len(levels)
+
+
+def _count_terms(texts: pa.Array) -> SparseRows:
+    kinds = [Words.of(texts, word_bytes) for word_bytes in (ALPHANUMERIC, PUNCTUATION)]
+    rows = np.concatenate([owners(terms.counts) for terms in kinds])
+    return SparseRows.counted(len(texts), rows, np.concatenate([terms.hashes() for terms in kinds]) % BUCKETS)

@@ -1,5 +1,7 @@
 """Bounded, repeatable samples of labelled texts: all that the classifiers bring to one machine."""
 
+from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -7,16 +9,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# No single text may use up more than this share of a sample's bytes.
-LARGEST_SHARE = 1 / 16
-
 # Rows are thinned to so many times a sample before it is cut to size. Otherwise every partition would offer a full one.
 OVERDRAW = 4
 
 
 @dataclass(frozen=True)
 class SampleSize:
-    """A sample holds at most so many rows and so many bytes of text. Its texts are whole."""
+    """A sample holds at most so many rows and so many bytes of text.
+
+    Its texts are whole, so one is passed over if it is longer than the bytes that are left when its turn comes.
+    """
 
     rows: int
     text_bytes: int
@@ -33,21 +35,21 @@ def draw_sample(examples: DataFrame, size: SampleSize, peers: Column | None = No
 
     A ticket is a hash of the example, so the sample doesn't depend on the partitioning, and copies count once. For
     examples that aren't bounded yet, ``peers`` gives the number of rows with the same label, and all labels get an
-    equal part. A null text is empty; a null label is no example.
+    equal part of the rows and of the bytes. A null text is empty; a null label is no example.
     """
     lot = _lot("text", "label")
     tickets = (
         examples.where(F.col("label").isNotNull())
         .withColumn("text", F.coalesce("text", F.lit("")))
         .withColumn("ticket", lot if peers is None else lot * peers)
-        .where((F.col("ticket") < OVERDRAW * size.rows) & (F.octet_length("text") <= size.text_bytes * LARGEST_SHARE))
+        .where(F.col("ticket") < OVERDRAW * size.rows)
         .select("ticket", F.make_valid_utf8("text").alias("text"), "label")
     )
-    sized = tickets.select("ticket", F.octet_length("text").alias("bytes")).distinct()
-    lowest = sized.orderBy("ticket").limit(size.rows).toArrow()
-    fitting = np.searchsorted(np.cumsum(lowest["bytes"].to_numpy()), size.text_bytes, side="right")
-    last_ticket = lowest["ticket"][fitting - 1].as_py() if fitting else -1.0
-    sample = tickets.where(F.col("ticket") <= last_ticket).distinct().toArrow().sort_by("ticket")
+    party = F.lit(0) if peers is None else F.xxhash64("label")
+    sized = tickets.select("ticket", F.octet_length("text").alias("bytes"), party.alias("party")).distinct()
+    admitted = pa.array(_admitted(sized.orderBy("ticket").limit(size.rows).collect(), size.text_bytes), pa.float64())
+    chosen = F.broadcast(examples.sparkSession.createDataFrame(pa.table({"ticket": admitted})))
+    sample = tickets.join(chosen, "ticket", "left_semi").distinct().toArrow().sort_by("ticket")
     return sample["text"].combine_chunks(), sample["label"].to_numpy()
 
 
@@ -61,6 +63,19 @@ def draw_labelled(documents: DataFrame, labels: DataFrame, label: str, size: Sam
     return draw_sample(documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"), size)
 
 
+def _admitted(tickets: list[tuple[float, int, int]], room: int) -> Iterator[float]:
+    """Of ``ticket, bytes, party`` in order, the tickets that fit. The party that has had the fewest bytes goes next."""
+    queue, used = [], Counter()
+    for ticket, size, party in tickets:
+        if size <= room:
+            queue.append((used[party], ticket, size))
+            used[party] += size
+    for _, ticket, size in sorted(queue):
+        if size <= room:
+            room -= size
+            yield ticket
+
+
 def _lot(*columns: str) -> Column:
     """A number from 0 up to 1 that depends on the columns' values alone."""
     return F.shiftrightunsigned(F.xxhash64(*columns), 11) / 2**53

@@ -31,6 +31,11 @@ class SparseRows:
     def __len__(self) -> int:
         return len(self.bounds) - 1
 
+    def __add__(self, other: "SparseRows") -> "SparseRows":
+        both = SparseRows.stacked([self, other])
+        cells, values = sum_by_column(both.rows % len(self) << 32 | both.columns, both.values.astype(float))
+        return SparseRows(np.searchsorted(cells, np.arange(len(self) + 1) << 32), cells.astype(np.int32), values)
+
     @property
     def lengths(self) -> np.ndarray:
         return np.diff(self.bounds)
@@ -62,8 +67,14 @@ def sum_by_column(columns: np.ndarray, gradients: np.ndarray) -> tuple[np.ndarra
     return columns[order[heads]], sums(gradients.take(order, axis=0), np.append(heads, len(order)))
 
 
-def mini_batches(n_rows: int, size: int, steps: int, random: np.random.Generator) -> Iterator[tuple[np.ndarray, float]]:
-    """Batches of row numbers from shuffled passes, each with a factor for the learning rate that falls from 1 to 0."""
+def mini_batches(
+    n_rows: int, size: int, epochs: int, fewest_steps: int, random: np.random.Generator
+) -> Iterator[tuple[np.ndarray, float]]:
+    """Batches of row numbers, each with a factor for the learning rate that falls from 1 to 0.
+
+    Every row comes up ``epochs`` times, or more often if the rows are too few to fill ``fewest_steps`` batches.
+    """
+    steps = max(-(-epochs * n_rows // size), fewest_steps)
     passes = -(-steps * size // n_rows)
     order = random.permuted(np.tile(np.arange(n_rows), (passes, 1)), axis=1).ravel()
     for step in range(steps):

@@ -6,6 +6,8 @@ takes linear time, as half the difference between the square of a sum and the su
 """
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -17,16 +19,16 @@ from spendloom.llm.arrays import owners, sums
 from spendloom.llm.samples import SampleSize, draw_labelled
 from spendloom.llm.sparse import SparseRows, mini_batches, sigmoid, sum_by_column
 from spendloom.llm.tasks import with_text_columns
-from spendloom.llm.words import ALPHANUMERIC, Words, hash_each, slices
+from spendloom.llm.words import ALPHANUMERIC, SLICE_BYTES, Words, hash_each, parts, slices
 
 TRAINING_SAMPLE = SampleSize(rows=20_000, text_bytes=24 << 20)
 BUCKETS = 1 << 22
 STEM_LENGTHS = (3, 5, 7)
 
 # A term gets parameters if it is this strongly tied to the label (a G statistic of 8 is p = 0.005), or if it is in so
-# large a share of the texts that it may matter in pairs alone.
+# many of the texts, by share or by number, that what it does in pairs alone can be learned.
 MIN_EVIDENCE = 8.0
-COMMON_SHARE = 0.05
+COMMON_SHARE, COMMON_HOLDERS = 0.05, 200
 MIN_HOLDERS = 3
 
 # A stem may be harmless where it turns up in passing, and telling where a text is full of it. So its tie to the label
@@ -34,7 +36,9 @@ MIN_HOLDERS = 3
 STRENGTHS = (0.0, 1.0, 1.3)
 SALIENCE_SCALE = 3.0
 
-STEPS, BATCH_SIZE, LEARNING_RATE, WEIGHT_DECAY, FACTOR_DECAY = 1000, 32, 0.5, 1e-4, 1e-3
+EPOCHS, FEWEST_STEPS, BATCH_SIZE = 4, 1000, 32
+LEARNING_RATE, WEIGHT_DECAY = 0.5, 1e-4
+FACTOR_RATE, FACTOR_DECAY, FIRST_DAMPING = 0.3, 1e-3, 1e-3
 
 
 @dataclass
@@ -69,39 +73,57 @@ class FactorizationMachine:
 
 
 def train_toxicity(
-    documents: DataFrame, labels: DataFrame, label: str = "toxic", sample: SampleSize = TRAINING_SAMPLE, rank: int = 4
+    documents: DataFrame,
+    labels: DataFrame,
+    label: str = "toxic",
+    sample: SampleSize = TRAINING_SAMPLE,
+    rank: int = 4,
+    epochs: int = EPOCHS,
 ) -> FactorizationMachine:
     """Fit a model to a bounded ``sample`` of the labelled documents. A label above 0 means toxic.
 
     Null labels and ids are ignored, and repeated examples count once. Without any example, all texts get one low score.
     """
     texts, values = draw_labelled(documents, labels, label, sample)
-    return fit_machine(texts, values > 0, rank)
+    return fit_machine(texts, values > 0, rank, epochs)
 
 
 def score_toxicity(documents: DataFrame, model: FactorizationMachine) -> DataFrame:
-    """Add or replace ``toxicity``, the probability that the whole ``text`` is toxic. Null scores like an empty text."""
+    """Add or replace ``toxicity``, the probability that the whole ``text`` is toxic.
+
+    Null scores like an empty text, a long text is read in parts, and an empty table stays empty.
+    """
     shared = documents.sparkSession.sparkContext.broadcast(model)
     text = F.make_valid_utf8("text")
     return with_text_columns(documents, [text], "toxicity double", lambda texts: [shared.value.probabilities(texts)])
 
 
-def hashed_terms(texts: pa.Array) -> SparseRows:
+def hashed_terms(texts: pa.Array, part_bytes: int = SLICE_BYTES) -> SparseRows:
     """The buckets of each text's words and their stems, with counts that are damped, and discounted in long texts."""
+    counts = reduce(add, (_count_terms(part) for part, _ in parts(texts, ALPHANUMERIC, part_bytes)))
+    n_words = sums(counts.values.astype(float), counts.bounds) / (1 + len(STEM_LENGTHS))
+    return counts.with_values(np.sqrt(counts.values / np.sqrt(1 + n_words / 100)[counts.rows]))
+
+
+def _count_terms(texts: pa.Array) -> SparseRows:
     words = Words.of(texts, ALPHANUMERIC, lower=True)
     codes, vocabulary = words.encoded()
     spelled = vocabulary.view(pa.large_string())
     forms = [vocabulary, *(pc.utf8_slice_codeunits(spelled, 0, size).view(pa.large_binary()) for size in STEM_LENGTHS)]
     buckets = [((hash_each(form) + np.uint64(kind)) % BUCKETS)[codes] for kind, form in enumerate(forms)]
-    counts = SparseRows.counted(len(texts), np.tile(owners(words.counts), len(forms)), np.concatenate(buckets))
-    return counts.with_values(np.sqrt(counts.values / np.sqrt(1 + words.counts / 100)[counts.rows]))
+    return SparseRows.counted(len(texts), np.tile(owners(words.counts), len(forms)), np.concatenate(buckets))
 
 
-def fit_machine(texts: pa.Array, toxic: np.ndarray, rank: int = 4, seed: int = 0) -> FactorizationMachine:
-    """Minimise the logistic loss by stochastic gradient descent. Rank 0 gives a linear model."""
+def fit_machine(
+    texts: pa.Array, toxic: np.ndarray, rank: int = 4, epochs: int = EPOCHS, seed: int = 0
+) -> FactorizationMachine:
+    """Minimise the logistic loss by stochastic gradient descent. Rank 0 gives a linear model.
+
+    The vectors take AdaGrad steps. They start near zero, where plain steps would leave those of rare terms for good.
+    """
     random = np.random.default_rng(seed)
-    parts = [(hashed_terms(texts[part]), toxic[part]) for part in slices(texts)]
-    buckets, salience, is_common = _choose_terms(parts, toxic)
+    hashed = [(hashed_terms(texts[part]), toxic[part]) for part in slices(texts)]
+    buckets, salience, is_common = _choose_terms(hashed, toxic)
     slots = np.zeros(BUCKETS, np.int32)
     slots[buckets] = np.arange(1, len(buckets) + 1)
     model = FactorizationMachine(
@@ -112,11 +134,12 @@ def fit_machine(texts: pa.Array, toxic: np.ndarray, rank: int = 4, seed: int = 0
         weights=np.zeros(len(buckets) + 1, np.float32),
         factors=random.normal(0, 0.05, (len(buckets) + 1, rank)).astype(np.float32),
     )
-    if not parts:
+    if not hashed:
         return model
 
-    features = SparseRows.stacked([model.features(terms) for terms, _ in parts])
-    for rows, pace in mini_batches(len(features), BATCH_SIZE, STEPS, random):
+    features = SparseRows.stacked([model.features(terms) for terms, _ in hashed])
+    damping = np.full((len(model.factors), 1), FIRST_DAMPING, np.float32)
+    for rows, pace in mini_batches(len(features), BATCH_SIZE, epochs, FEWEST_STEPS, random):
         batch, rate = features.take(rows), LEARNING_RATE * pace
         logits, vectors, totals = model.forward(batch)
         errors = ((sigmoid(logits) - toxic[rows]) / BATCH_SIZE).astype(np.float32)
@@ -126,27 +149,29 @@ def fit_machine(texts: pa.Array, toxic: np.ndarray, rank: int = 4, seed: int = 0
         gradient /= max(1, np.linalg.norm(gradient))
         model.bias -= rate * float(errors.sum())
         model.weights[touched] -= rate * (gradient[:, 0] + WEIGHT_DECAY * model.weights[touched])
-        model.factors[touched] -= rate * (gradient[:, 1:] + FACTOR_DECAY * model.factors[touched])
+        damping[touched] += (gradient[:, 1:] ** 2).sum(axis=1, keepdims=True)
+        step = FACTOR_RATE * pace * gradient[:, 1:] / np.sqrt(damping[touched])
+        model.factors[touched] -= step + rate * FACTOR_DECAY * model.factors[touched]
     return model
 
 
-def _choose_terms(parts: list[tuple[SparseRows, np.ndarray]], toxic: np.ndarray) -> tuple[np.ndarray, ...]:
+def _choose_terms(hashed: list[tuple[SparseRows, np.ndarray]], toxic: np.ndarray) -> tuple[np.ndarray, ...]:
     """The buckets worth modelling, their salience at each of the ``STRENGTHS``, and whether they are common.
 
     A few words decide a text's label, among hundreds that would otherwise let the model learn the sample by heart.
     """
-    buckets = np.flatnonzero(_count_holders(parts, 0).sum(axis=0, dtype=np.int32) >= MIN_HOLDERS)
-    holders = [_count_holders(parts, strength)[:, buckets] for strength in STRENGTHS]
-    is_common = holders[0].sum(axis=0) >= COMMON_SHARE * len(toxic)
+    buckets = np.flatnonzero(_count_holders(hashed, 0).sum(axis=0, dtype=np.int32) >= MIN_HOLDERS)
+    holders = [_count_holders(hashed, strength)[:, buckets] for strength in STRENGTHS]
+    is_common = holders[0].sum(axis=0) >= min(COMMON_SHARE * len(toxic), COMMON_HOLDERS)
     salience = np.maximum.accumulate(np.column_stack([_salience(counts, toxic) for counts in holders]), axis=1)
     chosen = is_common | salience.any(axis=1)
     return buckets[chosen], salience[chosen], is_common[chosen]
 
 
-def _count_holders(parts: list[tuple[SparseRows, np.ndarray]], strength: float) -> np.ndarray:
+def _count_holders(hashed: list[tuple[SparseRows, np.ndarray]], strength: float) -> np.ndarray:
     """For the clean and for the toxic texts, how many have each bucket at ``strength`` or more."""
     holders = np.zeros(2 * BUCKETS, np.int32)
-    for terms, labels in parts:
+    for terms, labels in hashed:
         np.add.at(holders, (labels[terms.rows] * BUCKETS + terms.columns)[terms.values >= strength], np.int32(1))
     return holders.reshape(2, BUCKETS)
 

@@ -50,18 +50,18 @@ def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
 
 
 def parts(texts: pa.Array, word_bytes: bytes, size: int, overlap: int = 0) -> Iterator[tuple[pa.Array, int]]:
-    """One of the :func:`slices` as it is or, if that is one long text, cut between words every ``size`` bytes or so.
+    """One of the :func:`slices` as it is or, if that is one long text, cut behind a word every ``size`` bytes or so.
 
     Such a part runs on for ``overlap`` words into the following ones, and comes with the number of words so borrowed.
     """
     if len(texts) != 1 or (pc.binary_length(texts)[0].as_py() or 0) <= size:
         yield texts, 0
         return
-    members = re.escape(bytes(byte for byte in range(256) if word_bytes[byte]))
-    rest_of_word, word = (re.compile(b"[" + members + b"]" + repeat) for repeat in (b"*", b"+"))
+    word = re.compile(b"[" + re.escape(bytes(byte for byte in range(256) if word_bytes[byte])) + b"]+")
     data, start = memoryview(flat_bytes(texts)[0]), 0
     while start < len(data):
-        stop = rest_of_word.match(data, start + size).end()
+        last_word = word.search(data, start + size)
+        stop = last_word.end() if last_word else len(data)
         ends = [stop, *(borrowed.end() for borrowed in islice(word.finditer(data, stop), overlap))]
         yield pa.array([bytes(data[start : ends[-1]])]).view(pa.string()), len(ends) - 1
         start = stop

@@ -1,15 +1,17 @@
 """The languages of the hand-made cases are made up: each draws its words from its own letters."""
 
 import random
+import re
 
 import numpy as np
 import pytest
 
+from spendloom.llm import language
 from spendloom.llm.language import fit_temperature, identify_languages, train_language_model
 from spendloom.llm.queries import language_predictions, read_table
 from spendloom.llm.samples import SampleSize
-from spendloom.llm.sparse import softmax
-from tests.llm.support import ODD_TEXTS, assert_clashing_columns_survive, corpus, prose, with_clashing_columns
+from spendloom.llm.sparse import mini_batches, softmax
+from tests.llm.support import ODD_TEXTS, assert_clashing_columns_survive, corpus, prose, strings, with_clashing_columns
 from tests.support import rows
 
 LETTERS = {"north": "aeklmn", "south": "aeprst", "rare": "aeöüvw"}
@@ -19,7 +21,7 @@ LETTERS = {"north": "aeklmn", "south": "aeprst", "rare": "aeöüvw"}
 def model(spark):
     chance = random.Random(0)
     languages = ["north"] * 2000 + ["south"] * 300 + ["rare"] * 15
-    examples = [(None, prose(chance, 30, LETTERS[language]), language) for language in languages]
+    examples = [(None, prose(chance, 30, LETTERS[name]), name) for name in languages]
     unusable = [(1, None, "ghost"), (2, "123", "ghost"), (3, "word", None)]
     return train_language_model(corpus(spark, examples + unusable, "lang string"), SampleSize(120, 1 << 20))
 
@@ -62,3 +64,33 @@ def test_a_model_without_languages_rejects_only_texts_without_letters(spark):
     assert identify_languages(empty, blank).collect() == []
     identified = identify_languages(corpus(spark, [(1, "word"), (2, "42")]), blank)
     assert rows(identified) == [(1, "word", "und", 0, False), (2, "42", "und", 0, True)]
+
+
+@pytest.mark.parametrize("chunk_bytes", [7, 1 << 17])
+def test_logits_equal_a_plain_mean_over_subwords_in_chunks_of_any_size(model, monkeypatch, chunk_bytes):
+    def plain(text):
+        words = [b" %s " % word for word in re.findall(rb"[a-z\x80-\xff]+", (text or "").encode().lower())]
+        grams = [word[at : at + size] for word in words for size in (2, 3, 4) for at in range(len(word) - size + 1)]
+        buckets = [int.from_bytes(gram, "little") * 0x9E3779B1 % 2**32 >> 14 for gram in grams]
+        return model.embeddings[buckets].astype(float).sum(axis=0) / max(len(buckets), 1) @ model.output
+
+    monkeypatch.setattr(language, "CHUNK_BYTES", chunk_bytes)
+    monkeypatch.setattr(language, "SLICE_BYTES", 5 * chunk_bytes)
+    texts = [*ODD_TEXTS[:-2], "Äeklmn" * 50, prose(random.Random(0), 80, "aeklöü")]
+    expected = pytest.approx(np.array(list(map(plain, texts))), abs=1e-3)
+    assert model.logits(strings(texts)) == expected
+    assert np.vstack([model.logits(strings([text])) for text in texts]) == expected
+
+
+def test_a_language_of_long_texts_is_learned_among_over_a_thousand(spark):
+    chance = random.Random(0)
+    long_texts = [(0, prose(chance, 1000, LETTERS["south"]) * 85, "south") for _ in range(8)]
+    others = [(0, prose(chance, 5, LETTERS["north"]), f"dialect {number}") for number in range(1100)]
+    learned = train_language_model(corpus(spark, long_texts + others, "lang string"))
+    assert len(learned.languages) == 1101
+    assert learned.languages[learned.logits(strings([prose(chance, 50, LETTERS["south"])])).argmax()] == "south"
+
+
+def test_every_row_of_a_large_sample_is_used_in_every_epoch():
+    batches = mini_batches(50_000, 16, 2, 300, np.random.default_rng(0))
+    assert set(np.bincount(np.concatenate([batch for batch, _ in batches]))) == {2}

@@ -1,6 +1,7 @@
 import random
 import zlib
 from collections import defaultdict
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -31,6 +32,25 @@ def expected_pieces(documents, capacity):
             yield doc_id, piece, start, len(ids[start : start + capacity]), ids[start : start + capacity].tobytes()
 
 
+@settings(deadline=None, database=None, max_examples=500)
+@given(st.lists(st.integers(1, 30), max_size=40))
+def test_bins_equal_a_plain_search_through_all_pairs(lengths):
+    unpacked, expected = sorted(lengths, reverse=True), []
+    while unpacked:
+        chosen = []
+        for length in list(unpacked):
+            if sum(chosen) + length <= 30:
+                chosen.append(unpacked.pop(unpacked.index(length)))
+        tighter = [pair for pair in combinations(unpacked, 2) if chosen[-1] < sum(pair) <= 30 - sum(chosen[:-1])]
+        if len(chosen) > 1 and tighter:
+            best = max(tighter, key=lambda pair: (sum(pair), pair[1]))
+            smallest, chosen[-1:] = chosen[-1], [unpacked.pop(unpacked.index(length)) for length in best]
+            unpacked = sorted([*unpacked, smallest], reverse=True)
+        expected.append(sorted(chosen))
+    bins, _ = best_two_fit(np.array(lengths, int), 30)
+    assert [sorted(np.array(lengths)[bins == number]) for number in range(len(set(bins)))] == expected
+
+
 @settings(deadline=None, database=None)
 @given(st.lists(st.integers(0, 30), max_size=60))
 def test_every_item_gets_a_place_of_its_own(lengths):

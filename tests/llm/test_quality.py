@@ -1,7 +1,10 @@
 import random
+import re
+from collections import Counter
 
 import numpy as np
 import pytest
+from xxhash import xxh3_64_intdigest
 
 from spendloom.llm.quality import fit_ordinal, hashed_text, loss_gradients, score_quality, train_quality
 from spendloom.llm.queries import quality_grades, read_table
@@ -42,6 +45,22 @@ def test_repetition_is_recognised_in_words_that_were_never_seen():
     assert ((tails[:, 1] > 0.5) == grades).all()
 
 
+def test_tail_probabilities_equal_a_plain_loop_also_when_a_text_is_read_in_parts():
+    def plain(text):
+        terms = re.findall(rb"[0-9A-Za-z\x80-\xff]+|[^0-9A-Za-z\x80-\xff ]+", (text or "").encode())
+        position = 0.0
+        for bucket, count in Counter(xxh3_64_intdigest(term) % (1 << 20) for term in terms).items():
+            share = count / len(terms)
+            position += model.weights[bucket] * share**0.5 + model.weights[min(count.bit_length() - 1, 7)] * share
+        return [1, *(1 / (1 + np.exp(model.thresholds - position))), 0]
+
+    examples, grades = essays(0, 100)
+    model, texts = fit_ordinal(strings(examples), grades), [*essays(1, 10)[0], *ODD_TEXTS]
+    expected = pytest.approx(np.array(list(map(plain, texts))), abs=1e-4)
+    assert model.tails(hashed_text(strings(texts))) == expected
+    assert np.vstack([model.tails(hashed_text(strings([text]), part_bytes=50)) for text in texts]) == expected
+
+
 def test_gradients_equal_finite_differences():
     levels, point = np.array([0, 1, 2, 3, 1]), np.array([0.3, -1.0, 0.2, 2.0, 0.5, -0.5, 0.1, 1.5])
 

@@ -1,12 +1,17 @@
 """The insults and groups in these texts are made up for the tests."""
 
 import random
+import re
+from collections import Counter
+from itertools import combinations
 
 import numpy as np
+import pytest
+from xxhash import xxh3_64_intdigest
 
 from spendloom.llm.queries import in_fold, read_table, toxicity_scores
 from spendloom.llm.sparse import SparseRows
-from spendloom.llm.toxicity import FactorizationMachine, fit_machine, score_toxicity, train_toxicity
+from spendloom.llm.toxicity import FactorizationMachine, fit_machine, hashed_terms, score_toxicity, train_toxicity
 from tests.llm.support import (
     ODD_TEXTS,
     assert_clashing_columns_survive,
@@ -34,6 +39,44 @@ def test_pairs_of_terms_are_learned_where_linear_weights_fail():
     assert accuracy[0] < 0.65 and accuracy[4] > 0.95
 
 
+def test_pairs_are_learned_among_many_rare_insults_and_groups():
+    def posts(count):
+        """Half of the insults offend one half of the groups, and the others the rest."""
+        pairs = [(chance.randrange(30), chance.randrange(30, 60)) for _ in range(count)]
+        texts = (f"{terms[insult]} {prose(chance, 8)} {terms[group]}" for insult, group in pairs)
+        return strings(texts), np.array([insult % 2 == group % 2 for insult, group in pairs])
+
+    chance = random.Random(0)
+    terms = ["".join(chance.choices("klmnopqrstuvwxyz", k=6)) for _ in range(60)]
+    examples, (unseen, toxic) = posts(12_000), posts(1000)
+    accuracy = {rank: np.mean((fit_machine(*examples, rank).probabilities(unseen) > 0.5) == toxic) for rank in (0, 4)}
+    assert accuracy[0] < 0.56 and accuracy[4] > 0.9
+
+
+def test_scores_equal_a_plain_loop_from_text_to_probability():
+    def plain(text):
+        words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").encode().lower().decode())
+        forms = [(kind, word[:size]) for word in words for kind, size in enumerate([None, 3, 5, 7])]
+        counts = Counter(model.slots[(xxh3_64_intdigest(form.encode()) + kind) % (1 << 22)] for kind, form in forms)
+        strength = {slot: (count / (1 + len(words) / 100) ** 0.5) ** 0.5 for slot, count in counts.items() if slot}
+        length = sum(value**2 for slot, value in strength.items() if model.is_common[slot]) ** 0.5 + 1e-9
+        x = {
+            slot: value * (model.salience[slot, (value >= 1) + (value >= 1.3)] + model.is_common[slot] / length)
+            for slot, value in strength.items()
+        }
+        pairs = sum(model.factors[i] @ model.factors[j] * x[i] * x[j] for i, j in combinations(x, 2))
+        return 1 / (1 + np.exp(-model.bias - sum(model.weights[slot] * x[slot] for slot in x) - pairs))
+
+    model, texts = fit_machine(*remarks(0, 200)), [*remarks(1, 20)[0].to_pylist(), "Grub GRUB, elves!", *ODD_TEXTS]
+    assert model.probabilities(strings(texts)) == pytest.approx(list(map(plain, texts)), abs=1e-4)
+
+
+def test_a_long_text_has_the_same_terms_in_parts():
+    text = strings([prose(random.Random(0), 300, "abcé,")])
+    whole, in_parts = hashed_terms(text), hashed_terms(text, part_bytes=20)
+    assert np.array_equal(whole.columns, in_parts.columns) and np.allclose(whole.values, in_parts.values)
+
+
 def test_a_stem_counts_where_a_text_is_full_of_it_and_not_in_passing():
     def posts(seed, count):
         """Every text has the stem, and a rare toxic one has it in three more words, hardly ever the same ones."""
