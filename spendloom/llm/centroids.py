@@ -4,8 +4,8 @@ import numpy as np
 
 from spendloom.llm.sparse import sum_by_column
 
-NEAR_LINKS = 16
-POINTS_AT_ONCE = 512
+NEAR_LINKS, NEAR_BLOCKS = 16, 16
+POINTS_AT_ONCE, MARKS_AT_ONCE = 512, 1 << 24
 
 
 def balanced_centroids(points: np.ndarray, count: int, seed: int = 0) -> np.ndarray:
@@ -27,16 +27,23 @@ def squared_distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
 
 
 class CentroidGraph:
-    """Each centroid is linked to its nearest, and to those 1, 2, 4, ... places on, which keeps the graph connected."""
+    """Each centroid is linked to its nearest, and to those 1, 2, 4, ... places on, which keeps the graph connected.
+
+    Centroids come in an order in which neighbours tend to be near each other. So a block of them looks for links only
+    in the nearest few blocks, and a large graph isn't made by measuring all pairs.
+    """
 
     def __init__(self, centroids: np.ndarray):
         self.centroids = centroids
-        skips = 1 << np.arange(len(centroids).bit_length())
-        links = []
-        for own in _in_parts(np.arange(len(centroids))):
-            distances = squared_distances(centroids[own], centroids)
-            np.put_along_axis(distances, (own[:, None] + skips) % len(centroids), -np.inf, axis=1)
-            links.append(np.argsort(distances, axis=1)[:, : len(skips) + NEAR_LINKS].astype(np.int32))
+        skips, blocks = 1 << np.arange(len(centroids).bit_length()), _in_parts(np.arange(len(centroids)))
+        middles, links = np.array([centroids[block].mean(axis=0) for block in blocks]), []
+        for own, to_blocks in zip(blocks, squared_distances(middles, middles)):
+            skipped_to = (own[:, None] + skips) % len(centroids)
+            others = np.union1d(skipped_to, np.concatenate([blocks[n] for n in np.argsort(to_blocks)[:NEAR_BLOCKS]]))
+            distances = squared_distances(centroids[own], centroids[others])
+            np.put_along_axis(distances, np.searchsorted(others, skipped_to), -np.inf, axis=1)
+            count = min(len(skips) + NEAR_LINKS, len(others))
+            links.append(others[np.argpartition(distances, count - 1, axis=1)[:, :count]].astype(np.int32))
         self._links = np.vstack(links)
 
     def __len__(self) -> int:
@@ -44,9 +51,24 @@ class CentroidGraph:
 
     def nearest(self, points: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
         """The numbers and distances of the ``width`` nearest centroids found for each point, nearest first."""
-        beams, distances = zip(*(self._beam_search(part, min(width, len(self))) for part in _in_parts(points)))
+        some = _in_parts(points, min(POINTS_AT_ONCE, MARKS_AT_ONCE // len(self) + 1))
+        beams, distances = zip(*(self._beam_search(part, min(width, len(self))) for part in some))
         return np.vstack(beams), np.sqrt(np.vstack(distances))
 
+    def boundary_lists(self, points: np.ndarray, width: int, most: int, closure: float) -> tuple[np.ndarray, ...]:
+        """The :meth:`nearest` centroids, and for each whether the point is posted under it: at ``most`` so many.
+
+        Besides the first, a centroid takes the point if it is within ``closure`` times the distance, and is nearer to
+        the point than to every centroid chosen before. Centroids that lie closer together are probed together anyway.
+        """
+        lists, distances = self.nearest(points, width)
+        chosen = distances <= closure * distances[:, :1]
+        for place in range(1, lists.shape[1]):
+            apart = np.linalg.norm(self.centroids[lists[:, :place]] - self.centroids[lists[:, [place]]], axis=2)
+            is_shadowed = (chosen[:, :place] & (apart < distances[:, [place]])).any(axis=1)
+            chosen[:, place] &= ~is_shadowed & (chosen[:, :place].sum(axis=1) < most)
+        return lists, chosen
+
     def _beam_search(self, points: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
         """All points step together: each opens the nearest centroid of its beam that it hasn't opened yet."""
         seeds = np.arange(width) * len(self) // width
@@ -59,8 +81,9 @@ class CentroidGraph:
             waiting = np.where(opened[active[:, None], beams[active]], np.inf, distances[active])
             node = beams[active, waiting.argmin(axis=1)]
             near = self._links[node]
-            gaps = self.centroids.take(near, axis=0) - points[active, None]
-            measured = np.where(seen[active[:, None], near], np.inf, np.einsum("ijk,ijk->ij", gaps, gaps))
+            unseen, measured = np.nonzero(~seen[active[:, None], near]), np.full(near.shape, np.inf)
+            gaps = self.centroids[near[unseen]] - points[active[unseen[0]]]
+            measured[unseen] = np.einsum("ij,ij->i", gaps, gaps)
             opened[active, node] = seen[active[:, None], near] = True
             pool, pooled = np.hstack([beams[active], near]), np.hstack([distances[active], measured])
             best = np.argsort(pooled, axis=1, kind="stable")[:, :width]
@@ -78,5 +101,5 @@ def _halve(points: np.ndarray, count: int, random: np.random.Generator) -> list[
     return _halve(points[order[:size]], count // 2, random) + _halve(points[order[size:]], count - count // 2, random)
 
 
-def _in_parts(points: np.ndarray) -> list[np.ndarray]:
-    return np.array_split(points, len(points) // POINTS_AT_ONCE + 1)
+def _in_parts(points: np.ndarray, size: int = POINTS_AT_ONCE) -> list[np.ndarray]:
+    return np.array_split(points, len(points) // size + 1)

@@ -1,27 +1,31 @@
 """Finding and removing benchmark text, with an FM-index per shard of the training corpus.
 
-A task cuts its documents into shards of a few megabytes, indexes the words of each, and searches it for every window
-of the benchmark. Documents are never shuffled, and the match is on the words themselves, not on hashes.
+A task cuts its documents into shards of a few megabytes, indexes the words of each once, and searches it for every
+window of every block of the benchmark. Documents are never shuffled, and the match is on words, not on hashes.
 """
 
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendloom.llm.arrays import as_lists, bounds_of, owners, ranges
 from spendloom.llm.fm_index import FmIndex
-from spendloom.llm.spans import CUT_COLUMNS, cut_spans
+from spendloom.llm.spans import CUT_COLUMNS, cut_spans, remove_spans
 from spendloom.llm.sparse import SparseRows
 from spendloom.llm.tasks import with_text_columns
 from spendloom.llm.words import ALPHANUMERIC, SPANS, Words
-from spendloom.sources.workspace import materialize
+from spendloom.sources.workspace import materialize_observing
 
-SHARD_BYTES = 2 << 20
-BENCHMARK_BLOCK_BYTES = 16 << 20
+# Every shard is searched for the whole benchmark, so shards grow with it, as far as a task's memory allows.
+SMALLEST_SHARD_BYTES, LARGEST_SHARD_BYTES = 2 << 20, 8 << 20
+# The benchmark is prepared and broadcast in blocks, and a worker holds the blocks of so many of its bytes at most.
+BENCHMARK_BLOCK_BYTES, RESIDENT_BYTES = 16 << 20, 256 << 20
 
 # The symbols of a shard: 1 ends a document, so that no match runs into the next one, and words count from 2.
 _SEPARATOR, _FIRST_WORD = 1, 2
@@ -29,29 +33,39 @@ _SEPARATOR, _FIRST_WORD = 1, 2
 
 @dataclass(frozen=True)
 class Phrases:
-    """The windows of a benchmark. Window ``i`` is ``codes[starts[i]:stops[i]]``, from ``item_ids[items[i]]``."""
+    """A block of the benchmark, to be cut into windows. Item ``i`` has the words ``codes[bounds[i]:bounds[i + 1]]``."""
 
     vocabulary: pa.Array
     codes: np.ndarray
-    starts: np.ndarray
-    stops: np.ndarray
-    items: np.ndarray
+    bounds: np.ndarray
     item_ids: pa.Array
+    window: int
 
     @classmethod
     def of(cls, benchmark: pa.Table, window: int) -> "Phrases":
         words = Words.of(benchmark["text"].combine_chunks(), ALPHANUMERIC, lower=True)
         codes, vocabulary = words.encoded()
-        starts, stops, per_item = words.shingles(window)
-        return cls(vocabulary, codes, starts, stops, owners(per_item), benchmark["item_id"].combine_chunks())
+        return cls(vocabulary, codes, words.bounds, benchmark["item_id"].combine_chunks(), window)
+
+    def windows(self, is_known: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The start, stop and item of every window whose words are all known."""
+        goes_on = np.append(is_known, False) & np.append(False, is_known)
+        goes_on[self.bounds] = False
+        since, until = np.flatnonzero(is_known & ~goes_on[:-1]), np.flatnonzero(is_known & ~goes_on[1:]) + 1
+        item = np.searchsorted(self.bounds, since, side="right") - 1
+        size = np.minimum(np.diff(self.bounds), self.window)[item]
+        per_run = np.maximum(until - since - size + 1, 0)
+        starts = ranges(since, per_run)
+        return starts, starts + np.repeat(size, per_run), np.repeat(item, per_run)
 
 
 def find_benchmark_spans(
     documents: DataFrame,
     benchmark: DataFrame,
     window: int = 10,
-    shard_bytes: int = SHARD_BYTES,
+    shard_bytes: int | None = None,
     block_bytes: int = BENCHMARK_BLOCK_BYTES,
+    resident_bytes: int = RESIDENT_BYTES,
     cut: bool = False,
 ) -> DataFrame:
     """Add or replace ``n_words``, the merged ``hit_spans`` of words, and the ``item_ids`` that hit, as sorted strings.
@@ -59,69 +73,115 @@ def find_benchmark_spans(
     A hit is any occurrence of ``window`` consecutive words of a benchmark item, or of a whole shorter item. Words are
     runs of digits, letters and characters beyond ASCII, with A to Z in either case. A null text has no words, on both
     sides. A repeated ``item_id`` is listed once, and an item with a null id hits without being listed. Every document
-    row gets its own result.
+    row gets its own result, and either table may be empty. A long text is indexed as several overlapping shards.
 
     With ``cut``, the same pass also removes the hits from ``text``, and gives the columns of
-    :func:`~spendloom.llm.spans.remove_spans` in place of ``hit_spans``.
+    :func:`~spendloom.llm.spans.remove_spans` in place of ``hit_spans``. The words around a cut may form a further hit,
+    so what is left of a document is searched again until it has none.
 
-    The benchmark is measured, and broadcast in blocks of about ``block_bytes``. Each further block costs another pass.
+    The documents are read once. Only a benchmark beyond ``resident_bytes`` takes further passes, which are written.
     """
     items = benchmark.select(F.col("item_id").cast("string"), "text").where(F.col("text").isNotNull()).distinct()
-    size = items.agg(F.sum(F.octet_length(F.concat_ws(" ", "item_id", "text")))).first()[0] or 0
-    blocks = size // block_bytes + 1
-    nothing = {"hit_spans": F.array().cast(SPANS), "item_ids": F.array().cast("array<string>")}
-    marked = documents.withColumns(nothing)
-    for number in range(blocks):
-        phrases = Phrases.of(items.where(F.pmod(F.xxhash64("*"), F.lit(blocks)) == number).toArrow(), window)
-        is_last = number + 1 == blocks
-        marked = _add_hits(materialize(marked) if number else marked, phrases, shard_bytes, cut and is_last)
-    return marked.withColumn("item_ids", F.sort_array(F.array_distinct(F.array_compact("item_ids"))))
+    items, found = materialize_observing(items, size=F.sum(F.octet_length(F.concat_ws(" ", "item_id", "text"))))
+    size, context = found.size or 0, documents.sparkSession.sparkContext
+    shard_bytes = shard_bytes or min(max(size, SMALLEST_SHARD_BYTES), LARGEST_SHARD_BYTES)
+    n_passes = size // resident_bytes + 1
+    n_blocks = max(size // block_bytes + 1, n_passes)
+
+    def blocks_of(pass_number: int) -> list[Broadcast]:
+        block = F.pmod(F.xxhash64("*"), F.lit(n_blocks))
+        tables = (items.where(block == number).toArrow() for number in range(pass_number, n_blocks, n_passes))
+        return [context.broadcast(Phrases.of(table, window)) for table in tables]
+
+    def with_all_passes(marked: DataFrame, hit_before: int = 0) -> DataFrame:
+        for blocks in map(blocks_of, range(n_passes)):
+            searched = _add_hits(marked, blocks, shard_bytes, repeat=cut, cut=False)
+            marked, so_far = materialize_observing(searched, hit=F.zeroifnull(F.sum(words_in("hit_spans"))))
+            for block in blocks:
+                block.destroy()
+        return with_all_passes(marked, so_far.hit) if cut and so_far.hit > hit_before else marked
+
+    marked = documents.withColumns({"hit_spans": F.array().cast(SPANS), "item_ids": F.array().cast("array<string>")})
+    if n_passes == 1:
+        marked = _add_hits(marked, blocks_of(0), shard_bytes, repeat=cut, cut=cut)
+    else:
+        marked = with_all_passes(marked)
+        marked = remove_spans(marked, "hit_spans", ALPHANUMERIC) if cut else marked
+    listed = marked.withColumn("item_ids", F.sort_array(F.array_distinct(F.array_compact("item_ids"))))
+    return listed.drop("hit_spans") if cut else listed
 
 
 def remove_benchmark_spans(documents: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
-    """The documents with the hits of :func:`find_benchmark_spans` cut out of their ``text``."""
+    """The documents with the hits of :func:`find_benchmark_spans` cut out of their ``text``, until none is left."""
     return find_benchmark_spans(documents, benchmark, window, cut=True)
 
 
-def search_shard(words: Words, phrases: Phrases) -> tuple[np.ndarray, np.ndarray, SparseRows]:
-    """The first word and the stop of every occurrence of a phrase, and per document the numbers of their items."""
+def words_in(spans: str) -> Column:
+    """The number of words in a column of disjoint spans."""
+    return F.aggregate(spans, F.lit(0).cast("bigint"), lambda total, span: total + span["stop"] - span["start"])
+
+
+def search_shards(
+    symbols: np.ndarray, vocabulary: pa.Array, blocks: Sequence[Phrases], shard_words: int
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, pa.Array]]:
+    """Per shard and block: where each occurrence starts and stops, and a place in each document with each item id."""
+    for origin in range(0, len(symbols), shard_words):
+        shard = symbols[origin : origin + shard_words + blocks[0].window - 1]
+        index, document_starts = FmIndex(shard), np.append(0, np.flatnonzero(shard == _SEPARATOR) + 1)
+        occurs = np.bincount(shard, minlength=len(vocabulary) + _FIRST_WORD) > 0
+        for phrases in blocks:
+            symbol_of = pc.index_in(phrases.vocabulary, vocabulary).fill_null(-_FIRST_WORD).to_numpy() + _FIRST_WORD
+            starts, stops, items = phrases.windows(occurs[symbol_of][phrases.codes])
+            first_rows, counts = index.search(symbol_of[phrases.codes], starts, stops)
+
+            # Several items may have the same phrase. It is located once.
+            found = np.column_stack([first_rows, counts, stops - starts])[counts > 0]
+            distinct, phrase_of = np.unique(found, axis=0, return_inverse=True)
+            items_of = SparseRows.counted(len(distinct), phrase_of.ravel(), items[counts > 0])
+            first_rows, counts, lengths = distinct.T
+            positions, phrase = index.locate(ranges(first_rows, counts)), owners(counts)
+
+            document = np.searchsorted(document_starts, positions, side="right") - 1
+            phrases_in = SparseRows.counted(len(document_starts), document, phrase)
+            listed = items_of.take(phrases_in.columns)
+            items_in = SparseRows.counted(len(document_starts), phrases_in.rows[listed.rows], listed.columns)
+            places = origin + positions, origin + positions + lengths[phrase], origin + document_starts[items_in.rows]
+            yield *places, phrases.item_ids.take(items_in.columns)
+
+
+def _hits(
+    texts: pa.Array, spans: pa.ListArray, ids: pa.ListArray, blocks: Sequence[Phrases], shard_words: int, repeat: bool
+) -> tuple[np.ndarray, pa.ListArray, pa.ListArray]:
+    """Each text's number of words, and its earlier ``spans`` and item ``ids`` with those of the blocks added."""
+    words = Words.of(texts, ALPHANUMERIC, lower=True)
     codes, vocabulary = words.encoded()
-    index = FmIndex(np.insert(codes + _FIRST_WORD, words.bounds[1:], _SEPARATOR))
-
-    local_codes = pc.index_in(phrases.vocabulary, vocabulary).fill_null(-1).to_numpy()[phrases.codes]
-    unknown_before = bounds_of(local_codes < 0)
-    possible = np.flatnonzero(unknown_before[phrases.starts] == unknown_before[phrases.stops])
-    starts, stops = phrases.starts[possible], phrases.stops[possible]
-    first_rows, counts = index.search(local_codes + _FIRST_WORD, starts, stops)
-
-    # Several items may have the same phrase. It is located once.
-    found = np.column_stack([first_rows, counts, stops - starts])[counts > 0]
-    distinct, phrase_of = np.unique(found, axis=0, return_inverse=True)
-    items_of = SparseRows.counted(len(distinct), phrase_of.ravel(), phrases.items[possible[counts > 0]])
-    first_rows, counts, lengths = distinct.T
-    positions, phrase = index.locate(ranges(first_rows, counts)), owners(counts)
-
-    document = np.searchsorted(words.bounds + np.arange(len(words.bounds)), positions, side="right") - 1
-    phrases_in = SparseRows.counted(len(words.counts), document, phrase)
-    listed = items_of.take(phrases_in.columns)
-    items_in = SparseRows.counted(len(words.counts), phrases_in.rows[listed.rows], listed.columns)
-    return positions - document, positions - document + lengths[phrase], items_in
-
-
-def _add_hits(marked: DataFrame, phrases: Phrases, shard_bytes: int, cut: bool) -> DataFrame:
-    shared = marked.sparkSession.sparkContext.broadcast(phrases)
-
-    def search(texts: pa.Array, earlier_spans: pa.ListArray, earlier_ids: pa.ListArray) -> list:
-        words = Words.of(texts, ALPHANUMERIC, lower=True)
-        starts, stops, items = search_shard(words, shared.value)
-        spans = words.merged_spans(*np.hstack([(starts, stops), words.flat_spans(earlier_spans)]))
-        earlier_counts = earlier_ids.value_lengths().to_numpy()
-        ids = pa.concat_arrays([shared.value.item_ids.take(items.columns), earlier_ids.flatten()])
-        by_document = np.argsort(np.concatenate([items.rows, owners(earlier_counts)]))
-        item_ids = as_lists(ids.take(by_document), bounds_of(items.lengths + earlier_counts))
-        return [*(cut_spans(texts, spans, ALPHANUMERIC) if cut else [words.counts, spans]), item_ids]
+    edges, holders, names = [words.flat_spans(spans)], [owners(ids.value_lengths().to_numpy())], [ids.flatten()]
+    searched, covered = np.arange(len(words), dtype=np.int32), np.zeros(len(words), bool)
+    while len(searched):
+        ends = np.searchsorted(searched, words.bounds[1:])
+        symbols, word_at = np.insert(codes[searched] + _FIRST_WORD, ends, _SEPARATOR), np.insert(searched, ends, 0)
+        for starts, stops, places, item_ids in search_shards(symbols, vocabulary, blocks, shard_words):
+            edges.append(words.flat_spans(words.merged_spans(word_at[starts], word_at[stops - 1] + 1)))
+            holders.append(np.searchsorted(words.bounds, word_at[places], side="right") - 1)
+            names.append(item_ids)
+        spans = words.merged_spans(*np.hstack(edges))
+        if not repeat:
+            break
+        starts, stops = words.flat_spans(spans)
+        hit = ranges(starts, stops - starts)
+        has_changed = np.diff(np.searchsorted(hit[~covered[hit]], words.bounds)) > 0
+        covered[hit] = True
+        searched = np.flatnonzero(np.repeat(has_changed, words.counts) & ~covered)
+    holder = np.concatenate(holders)
+    by_text = pa.concat_arrays(names).take(np.argsort(holder))
+    return words.counts, spans, as_lists(by_text, bounds_of(np.bincount(holder, minlength=len(texts))))
+
+
+def _add_hits(marked: DataFrame, blocks: Sequence[Broadcast], shard_bytes: int, repeat: bool, cut: bool) -> DataFrame:
+    def search(texts: pa.Array, *earlier: pa.ListArray) -> list:
+        n_words, spans, item_ids = _hits(texts, *earlier, [block.value for block in blocks], shard_bytes // 4, repeat)
+        return [*(cut_spans(texts, spans, ALPHANUMERIC) if cut else [n_words, spans]), item_ids]
 
     columns = CUT_COLUMNS if cut else f"n_words bigint, hit_spans {SPANS}"
     inputs = ["text", "hit_spans", "item_ids"]
-    marked = with_text_columns(marked, inputs, f"{columns}, item_ids array<string>", search, shard_bytes)
-    return marked.drop("hit_spans") if cut else marked
+    return with_text_columns(marked, inputs, f"{columns}, item_ids array<string>", search, shard_bytes)

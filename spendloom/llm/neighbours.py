@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendloom.llm.arrays import places_in_runs, run_heads, runs_within
@@ -20,6 +20,7 @@ from spendloom.llm.vector_index import (
     VectorIndex,
     VectorSet,
     as_matrix,
+    build_index,
     on_sphere,
     page_pairs,
     post,
@@ -27,6 +28,7 @@ from spendloom.llm.vector_index import (
 )
 from spendloom.operators.joins import lookup
 from spendloom.operators.ordered import top_per_group
+from spendloom.operators.unions import stack
 from spendloom.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
@@ -46,6 +48,13 @@ class Probing:
     ratio: float
 
 
+def search_within(rows: DataFrame, is_query: Column, k: int) -> DataFrame:
+    """:func:`search` for some rows of a table among all its rows. Each dimension gets an index of its own."""
+    queries, dimension = rows.where(is_query), F.size("embedding")
+    dimensions = [size for (size,) in usable_vectors(queries).select(F.size("vector")).distinct().collect()]
+    return stack(search(build_index(rows.where(dimension == size)), queries, k) for size in dimensions or [0])
+
+
 def search(
     index: VectorIndex, queries: DataFrame, k: int, target_recall: float = 0.96, probing: Probing | None = None
 ) -> DataFrame:
@@ -53,7 +62,7 @@ def search(
 
     ``queries`` has ``vec_id`` and ``embedding``. The score is the inner product in double precision, and ties go to the
     smaller id. Queries that aren't usable, or have another dimension, get no rows. An id that is repeated on either
-    side counts once, with its best score.
+    side counts once, with its best score. Either side may be empty.
 
     Unless ``probing`` is given, it is tuned to ``target_recall`` by brute force on ``TUNING_QUERIES`` of the queries.
     """
@@ -88,8 +97,9 @@ def tune(index: VectorIndex, queries: DataFrame, k: int, target_recall: float) -
     points, width = on_sphere(as_matrix(asked.field("vector"), index.dimension)), 2 * k
     while True:
         lists, distances = index.graph.value.nearest(points, width)
-        ratio_of_list = np.full((len(points), len(index.list_sizes)), np.inf)
+        ratio_of_list = np.full((len(points), len(index.list_sizes)), np.inf, np.float32)
         np.put_along_axis(ratio_of_list, lists, _ratios(distances), axis=1)
+        ratio_of_list[:, -1] = 1
         needed = np.full(len(neighbours), np.inf)
         np.minimum.at(needed, neighbour, ratio_of_list[query, home])
         ratio = float(np.quantile(needed, target_recall, method="higher"))
@@ -111,7 +121,8 @@ def _scan_lists(index: VectorIndex, queries: DataFrame, k: int, probing: Probing
     def choose(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         lists, distances = graph.value.nearest(on_sphere(matrix), probing.width)
         too_few_so_far = np.cumsum(list_sizes[lists], axis=1) - list_sizes[lists] < k
-        return lists, too_few_so_far | (_ratios(distances) <= probing.ratio)
+        chosen, outliers = too_few_so_far | (_ratios(distances) <= probing.ratio), len(list_sizes) - 1
+        return np.insert(lists, 0, outliers, axis=1), np.insert(chosen, 0, list_sizes[outliers] > 0, axis=1)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs = (pair for batch in batches for pair in zip(batch["queries"], batch["entries"]))

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from spendloom.llm.alignment import align_tokens, weigh_links
 from spendloom.llm.collocations import mine_collocations
-from spendloom.llm.decontamination import find_benchmark_spans
+from spendloom.llm.decontamination import find_benchmark_spans, words_in
 from spendloom.llm.language import UNDETERMINED, identify_languages, train_language_model
-from spendloom.llm.neighbours import search
+from spendloom.llm.neighbours import search_within
 from spendloom.llm.packing import assemble_sequences, cut_pieces, pack_pieces
 from spendloom.llm.pii import find_pii, train_pii_model
 from spendloom.llm.pii_examples import weakly_annotated
@@ -23,7 +23,6 @@ from spendloom.llm.substrings import remove_repeated_passages
 from spendloom.llm.token_counts import count_tokens, null_as_empty
 from spendloom.llm.tokenizer import SpellingTokenizer, Tokenizer
 from spendloom.llm.toxicity import score_toxicity, train_toxicity
-from spendloom.llm.vector_index import build_index
 from spendloom.sources.tables import Table
 from spendloom.sources.workspace import scratch_path
 
@@ -61,7 +60,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document lie in a window of ten benchmark words, and from which items."""
     documents, benchmark = (read_table(spark, folder, name) for name in ("documents", "benchmark"))
-    n_hit = F.aggregate("hit_spans", F.lit(0).cast("bigint"), lambda total, span: total + span["stop"] - span["start"])
+    n_hit = words_in("hit_spans")
     return find_benchmark_spans(documents, benchmark).select(
         "doc_id",
         "n_words",
@@ -118,8 +117,7 @@ def language_predictions(spark: SparkSession, folder: str) -> DataFrame:
 
 def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest rows found for every embedding whose id is divisible by 20."""
-    embeddings = read_table(spark, folder, "embeddings")
-    return search(build_index(embeddings), embeddings.where(F.col("vec_id") % QUERY_EVERY == 0), NEIGHBOURS)
+    return search_within(read_table(spark, folder, "embeddings"), F.col("vec_id") % QUERY_EVERY == 0, NEIGHBOURS)
 
 
 def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:

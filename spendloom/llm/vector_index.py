@@ -2,6 +2,9 @@
 
 Only the centroids and their graph are held in memory. Every vector is posted under its nearest centroid, and one near
 a boundary under several. Lists are stored as pages of bounded size, so no list can overload a task.
+
+Vectors are scaled by the largest norm, so a few very long ones would squeeze all others together. Those few are kept
+in a last list without a centroid instead, which every query scans.
 """
 
 from collections.abc import Callable, Iterator
@@ -18,12 +21,14 @@ from spendloom.llm.centroids import CentroidGraph, balanced_centroids
 from spendloom.llm.samples import lowest_lots
 from spendloom.llm.tasks import ship_package
 from spendloom.operators.joins import lookup
+from spendloom.operators.ordered import top_per_group
 from spendloom.operators.unions import stack
 from spendloom.sources.workspace import materialize
 
 PAGE_VECTORS = 1024
 POSTING_BEAM = 12
 SAMPLED_PER_LIST = 8
+OUTLIER_FACTOR = 2
 
 
 @dataclass(frozen=True)
@@ -44,7 +49,7 @@ class VectorSet:
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """``postings`` has a row per entry and ``list``, and ``list_sizes`` counts the entries whose nearest list it is."""
+    """``postings`` has a row per entry and ``list``, and ``list_sizes`` counts the entries whose first list it is."""
 
     dimension: int
     largest_norm: float
@@ -64,37 +69,79 @@ def usable_vectors(rows: DataFrame) -> DataFrame:
 
 
 def build_index(
-    rows: DataFrame, list_size: int = 128, replicas: int = 4, closure: float = 1.1, sample_size: int = 32_768
+    rows: DataFrame,
+    list_size: int = 128,
+    replicas: int = 4,
+    closure: float = 1.1,
+    sample_size: int = 32_768,
+    centroid_bytes: int = 128 << 20,
 ) -> VectorIndex:
-    """Index all :func:`usable_vectors` of the commonest dimension. Copies share one entry, and no row is left out.
+    """Index all :func:`usable_vectors`, which must be of one dimension. Copies share one entry, and no row is left out.
 
     A vector goes to up to ``replicas`` lists whose centroids are within ``closure`` times the distance of the nearest.
-    The centroids are fitted to at most ``sample_size`` vectors. There is one per ``list_size`` entries, but no more
-    than an eighth of the sample: raise it with the data to keep the lists short.
+    There is a centroid per ``list_size`` entries, as far as they fit into ``centroid_bytes``, which every worker holds;
+    beyond that the lists grow longer. No machine fits centroids to more than ``sample_size`` vectors at a time.
     """
-    spark = rows.sparkSession
-    usable = usable_vectors(rows)
-    shapes = usable.groupBy(F.size("vector").alias("dimension")).agg(F.max("norm"), F.count("*").alias("rows"))
-    dimension, largest_norm, _ = shapes.orderBy(F.desc("rows"), "dimension").first() or (1, 1.0, 0)
-    vectors = VectorSet.of(usable.where(F.size("vector") == dimension))
-
-    drawn = lowest_lots(vectors.entries, sample_size, "vector").select("vector").toArrow()
-    sample = on_sphere(as_matrix(drawn["vector"].combine_chunks(), dimension), largest_norm)
-    count = max(1, min(vectors.entries.count() // list_size, len(sample) // SAMPLED_PER_LIST))
-    centroids = balanced_centroids(sample, count) if len(sample) else np.zeros((1, dimension + 1), np.float32)
-    graph = spark.sparkContext.broadcast(CentroidGraph(centroids))
+    spark, usable = rows.sparkSession, usable_vectors(rows)
+    dimension, widest = usable.agg(*(F.coalesce(edge(F.size("vector")), F.lit(1)) for edge in (F.min, F.max))).first()
+    if dimension != widest:
+        raise ValueError(f"an index can't hold vectors of both {dimension} and {widest} components")
+    longest = [norm for (norm,) in usable.select("norm").orderBy(F.desc("norm")).take(list_size)] or [1.0]
+    largest_norm = next(norm for norm in longest if norm <= OUTLIER_FACTOR * longest[-1])
+    vectors = VectorSet.of(usable)
+    wanted = min(vectors.entries.count() // list_size, centroid_bytes // (4 * dimension))
+    graph = spark.sparkContext.broadcast(_fit_graph(vectors.entries, dimension, largest_norm, wanted, sample_size))
 
     def choose(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        lists, distances = graph.value.nearest(on_sphere(matrix, largest_norm), max(POSTING_BEAM, replicas))
-        return lists[:, :replicas], distances[:, :replicas] <= closure * distances[:, :1]
+        is_outlier = np.linalg.norm(matrix, axis=1) > largest_norm * (1 + 1e-9)
+        points = on_sphere(matrix * ~is_outlier[:, None], largest_norm)
+        lists, chosen = graph.value.boundary_lists(points, max(POSTING_BEAM, replicas), replicas, closure)
+        lists[is_outlier, 0], chosen[is_outlier, 1:] = len(graph.value), False
+        return lists, chosen
 
     postings = materialize(post(vectors.entries, dimension, choose))
-    list_sizes = np.zeros(count, np.int64)
-    for number, size in postings.where("choice = 0").groupBy("list").count().collect():
-        list_sizes[number] = size
+    list_sizes = _list_sizes(postings.where("choice = 0"), len(graph.value) + 1)
     return VectorIndex(dimension, largest_norm, graph, list_sizes, vectors, postings)
 
 
+def _fit_graph(entries: DataFrame, dimension: int, largest_norm: float, wanted: int, sample_size: int) -> CentroidGraph:
+    """About ``wanted`` centroids. One sample gives as many as it can bear, and tasks then divide the cells of those."""
+
+    def points_of(table: pa.Table) -> np.ndarray:
+        return on_sphere(as_matrix(table["vector"].combine_chunks(), dimension), largest_norm)
+
+    sample = points_of(lowest_lots(entries, sample_size, "vector").select("vector").toArrow())
+    count = max(1, min(wanted, len(sample) // SAMPLED_PER_LIST))
+    cells = CentroidGraph(balanced_centroids(sample, count) if len(sample) else np.zeros((1, dimension + 1)))
+    if count >= wanted:
+        return cells
+    shared = entries.sparkSession.sparkContext.broadcast(cells)
+
+    def own_cell(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return shared.value.boundary_lists(on_sphere(matrix, largest_norm), POSTING_BEAM, 1, 1.0)
+
+    placed = materialize(post(entries, dimension, own_cell))
+    sizes = _list_sizes(placed, count)
+    shares = np.maximum(np.rint(sizes * (wanted / sizes.sum())), 1).astype(int)
+
+    def divide(cell: pa.Table) -> pa.Table:
+        number, points = cell["list"][0].as_py(), points_of(cell.sort_by("position"))
+        centroids = balanced_centroids(points, min(shares[number], len(points)))
+        return pa.table({"list": [number], "centroids": [centroids.astype(np.float32).tobytes()]})
+
+    # A cell is thinned to about a sample ahead of the shuffle, and then cut to size.
+    is_drawn = F.pmod(F.xxhash64("vector"), F.lit(sizes)[F.col("list")]) < sample_size
+    drawn = top_per_group(placed.where(is_drawn), ["list"], [F.xxhash64("vector")], sample_size)
+    divided = drawn.groupBy("list").applyInArrow(divide, "list bigint, centroids binary").toArrow().sort_by("list")
+    centroids = np.frombuffer(b"".join(divided["centroids"].to_pylist()), np.float32)
+    return CentroidGraph(centroids.reshape(-1, dimension + 1))
+
+
+def _list_sizes(postings: DataFrame, count: int) -> np.ndarray:
+    numbers, sizes = postings.groupBy("list").count().toArrow().columns
+    return np.bincount(numbers.to_numpy(), sizes.to_numpy(), count).astype(np.int64)
+
+
 def post(entries: DataFrame, dimension: int, choose: Callable[[np.ndarray], tuple[np.ndarray, ...]]) -> DataFrame:
     """A copy of each entry for every ``list`` that is chosen for it, with the number of that ``choice`` from 0.
 

@@ -20,6 +20,7 @@ from tests.llm.support import (
 from tests.support import frame, in_order, rows
 
 ITEMS = "item_id bigint, text string"
+LIMITS = [{}, {"shard_bytes": 200, "block_bytes": 150}, {"block_bytes": 150, "resident_bytes": 200}]
 
 
 @settings(deadline=None, database=None)
@@ -51,7 +52,7 @@ def brute_force(text, items, window):
     return len(words), sorted(hit), sorted(ids)
 
 
-@pytest.mark.parametrize("limits", [{}, {"shard_bytes": 200, "block_bytes": 150}])
+@pytest.mark.parametrize("limits", LIMITS)
 def test_hits_equal_brute_force_for_any_shards_and_blocks(spark, limits):
     chance = random.Random(0)
 
@@ -78,6 +79,17 @@ def test_hits_are_cut_out_and_never_span_two_documents(spark):
     assert rows(cleaned, "doc_id", "text") == [(1, "Keep this. ? And this"), (2, "what is"), (3, "two"), (4, None)]
 
 
+@pytest.mark.parametrize("limits", [{}, {"shard_bytes": 16, "block_bytes": 5}, {"resident_bytes": 12}])
+def test_items_pasted_into_each_other_are_all_cut_out(spark, limits, capsys):
+    benchmark = frame(spark, ITEMS, [(1, "a b c"), (2, "d e f"), (3, "g h i")])
+    documents = corpus(spark, [(1, "x a d e g h i f b c y"), (2, "a b d c")])
+    cleaned = find_benchmark_spans(documents, benchmark, cut=True, **limits)
+    assert rows(cleaned, "text", "n_removed", "item_ids") == [("a b d c", 0, []), ("x  y", 9, ["1", "2", "3"])]
+    cleaned.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("ArrowEvalPython") == 1 and ("FileScan" in plan) == ("resident_bytes" in limits)
+
+
 def test_either_table_may_be_empty(spark):
     assert find_benchmark_spans(corpus(spark, []), frame(spark, ITEMS, [(1, "a")])).collect() == []
     unmarked = find_benchmark_spans(corpus(spark, [(1, "a b")]), frame(spark, ITEMS, []))

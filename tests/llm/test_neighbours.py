@@ -1,10 +1,11 @@
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from spendloom.llm import vector_index
 from spendloom.llm.centroids import CentroidGraph, balanced_centroids, squared_distances
-from spendloom.llm.neighbours import Probing, search, tune
-from spendloom.llm.queries import nearest_neighbours
+from spendloom.llm.neighbours import Probing, search, search_within, tune
+from spendloom.llm.queries import nearest_neighbours, read_table
 from spendloom.llm.vector_index import build_index, on_sphere
 from tests.llm.support import ask, with_clashing_columns
 from tests.support import rows
@@ -38,6 +39,14 @@ def test_centroids_share_uneven_clusters_evenly():
     assert sizes.max() < 3 * sizes.mean()
 
 
+def test_a_large_graph_is_linked_block_by_block():
+    training, points = np.split(clustered(36_200), [36_000])
+    centroids = balanced_centroids(training, 12_000)
+    found, _ = CentroidGraph(centroids).nearest(points, 40)
+    exact = np.argsort(squared_distances(points, centroids), axis=1)[:, :10]
+    assert np.mean([len(set(ours) & set(best)) for ours, best in zip(found, exact)]) > 9
+
+
 def test_the_graph_finds_the_nearest_centroids():
     centroids, points = np.split(clustered(2300), [2000])
     found, distances = CentroidGraph(centroids).nearest(points, 20)
@@ -57,17 +66,30 @@ def test_recall_on_the_sample_embeddings(spark, data_dir):
     assert [score for *_, score in found] == pytest.approx(exact, rel=1e-12)
 
 
-def test_few_lists_give_high_recall_on_clusters_with_different_norms(spark, as_if_large, monkeypatch):
+def test_recall_holds_on_queries_that_the_probing_was_not_tuned_on(spark, data_dir):
+    table = read_table(spark, str(data_dir / "sf0.1"), "embeddings")
+    index, vectors = build_index(table), dict(rows(table, "vec_id", "embedding"))
+    probing = tune(index, index.vectors.entries.where("first_id % 20 > 0"), 21, 0.96)
+    found = rows(search(index, table.where("vec_id % 20 = 0"), 20, probing=probing))
+    assert recall(found, list(brute_force(vectors, [n for n in vectors if n % 20 == 0], 20))) >= 0.93
+    assert index.postings.count() < 1.1 * len(vectors)
+
+
+@pytest.mark.parametrize("stretch, sample_size", [(1, 32_768), (10_000, 32_768), (1, 200)])
+def test_few_lists_give_high_recall_on_clusters(spark, as_if_large, monkeypatch, stretch, sample_size):
+    """Also with one vector that is far longer than the others, and with a sample too small for all the centroids."""
     monkeypatch.setattr(vector_index, "PAGE_VECTORS", 40)
     points = clustered(6000)
+    points[7] *= stretch
     vectors = dict(enumerate(points.tolist()))
     table = spark.createDataFrame(list(vectors.items()), VECTORS)
-    index = build_index(table, list_size=40)
-    assert index.list_sizes.sum() == len(vectors) < index.postings.count() <= 4 * len(vectors)
+    index = build_index(table, list_size=40, sample_size=sample_size)
+    assert index.list_sizes.sum() == len(vectors) < index.postings.count() <= 1.5 * len(vectors)
+    assert len(index.list_sizes) == pytest.approx(150, abs=10) and index.list_sizes.max() < 4 * 40
 
     probing = tune(index, index.vectors.entries.where("first_id % 20 = 1"), 11, 0.96)
     _, distances = index.graph.value.nearest(on_sphere(points[::20]), probing.width)
-    assert (distances <= probing.ratio * distances[:, :1]).sum(axis=1).mean() < len(index.list_sizes) / 3
+    assert (distances <= probing.ratio * distances[:, :1]).sum(axis=1).mean() < len(index.list_sizes) / 6
     found = rows(search(index, table.where("vec_id % 20 = 0"), 10, probing=probing))
     assert recall(found, list(brute_force(vectors, range(0, 6000, 20), 10))) >= 0.9
 
@@ -78,8 +100,16 @@ def test_ties_copies_and_unusable_vectors(spark):
     unusable = [None, [], [0.0] * 3, [1.0, None, 1.0], [float("nan"), 1.0, 1.0], [float("inf"), 1.0, 1.0], [9.0, 9.0]]
     given = [*vectors.items(), *list(vectors.items())[:9], *enumerate(unusable, start=100), (None, [9.0] * 3)]
     table = with_clashing_columns(spark.createDataFrame(given, VECTORS), "vector", "entry", "score")
-    found = search(build_index(table, list_size=8), table, 5, probing=Probing(width=99, ratio=1e9))
-    assert rows(found) == list(brute_force(vectors, vectors, 5))
+    with pytest.raises(ValueError, match="both 2 and 3 components"):
+        build_index(table)
+    index = build_index(table.where("size(embedding) = 3"), list_size=8)
+    assert rows(search(index, table, 5, probing=Probing(width=99, ratio=1e9))) == list(brute_force(vectors, vectors, 5))
+
+
+def test_each_dimension_is_searched_by_itself(spark):
+    vectors = [(0, [1.0]), (1, [2.0]), (2, [1.0, 1.0]), (3, [3.0, 4.0]), (5, [0.0, 1.0])]
+    found = search_within(spark.createDataFrame(vectors, VECTORS), F.col("vec_id") % 2 == 0, 5)
+    assert rows(found) == [(0, 1, 1, 2), (2, 1, 3, 7), (2, 2, 5, 1)]
 
 
 @pytest.mark.parametrize("count", [0, 3])
