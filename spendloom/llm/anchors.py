@@ -10,8 +10,8 @@ import pyarrow as pa
 from spendloom.llm.arrays import as_lists, bounds_of, owners, places_in_runs, ranges, run_heads, sums
 from spendloom.llm.words import Words
 
-SEGMENTS = "array<struct<anchor: bigint, digest: bigint, start: int, length: int>>"
-WINDOWS = "array<struct<digest: bigint, start: int, length: int>>"
+SEGMENTS = "array<struct<anchor: bigint, start: int, length: int>>"
+_FIELDS = ["anchor", "start", "length"]
 
 _BASE = 0x9E3779B97F4A7C15
 
@@ -28,7 +28,7 @@ class RunHashes:
 
 
 def segments(texts: pa.Array, window: int) -> pa.ListArray:
-    """Each text's segments, with a ``digest`` of their words. None has more than ``window`` windows."""
+    """Each text's segments. None has more than ``window`` windows."""
     words = Words.of(texts)
     hashes, phrase = RunHashes(words), -(-window // 5)
     smallest = _sliding_minimum(hashes.of(np.arange(len(words) - phrase + 1), phrase), window - phrase + 1)
@@ -37,13 +37,12 @@ def segments(texts: pa.Array, window: int) -> pa.ListArray:
     heads = np.flatnonzero(places_in_runs(run_heads(text, smallest[starts])) % window == 0)
     lengths = np.diff(heads, append=len(starts)) + window - 1
     starts, text = starts[heads], text[heads]
-    fields = [smallest[starts], hashes.of(starts, lengths), starts - words.bounds[text], lengths]
-    listed = pa.StructArray.from_arrays(fields, ["anchor", "digest", "start", "length"])
+    listed = pa.StructArray.from_arrays([smallest[starts], starts - words.bounds[text], lengths], _FIELDS)
     return as_lists(listed, np.searchsorted(text, np.arange(len(texts) + 1)))
 
 
 def windows_in(texts: pa.Array, spans: pa.ListArray, window: int) -> pa.ListArray:
-    """Every window inside each text's ``spans``, with a ``digest`` of its words."""
+    """Every window inside each text's ``spans``, as a segment that is anchored by all its words."""
     words = Words.of(texts)
     starts, stops = words.flat_spans(spans)
     per_span = stops - starts - window + 1
@@ -51,7 +50,7 @@ def windows_in(texts: pa.Array, spans: pa.ListArray, window: int) -> pa.ListArra
     starts = ranges(starts, per_span)
     digests = RunHashes(words).of(starts, window)
     fields = [digests, starts - words.bounds[owners(per_text)], np.full(len(starts), window)]
-    return as_lists(pa.StructArray.from_arrays(fields, ["digest", "start", "length"]), bounds_of(per_text))
+    return as_lists(pa.StructArray.from_arrays(fields, _FIELDS), bounds_of(per_text))
 
 
 def _powers(base: int, count: int) -> np.ndarray:

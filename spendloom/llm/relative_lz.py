@@ -24,7 +24,7 @@ class ReferenceBlock:
         return list(self._factors(self._encode(words)))
 
     def shared_spans(self, words: Sequence[str], window: int) -> list[tuple[int, int]]:
-        """Spans that cover exactly those runs of ``window`` words that the block has too.
+        """Spans whose runs of ``window`` words are exactly those that the block has too.
 
         Such a run lies inside one factor, or else across a single boundary: a factor that starts inside it can't stop
         before it does. So besides the long factors, only the runs within two neighbouring factors are looked up.
@@ -34,8 +34,7 @@ class ReferenceBlock:
         spans = [(start, stop) for start, stop in factors if stop - start >= window]
         for (first, boundary), (_, last) in pairwise(factors):
             across = range(max(first, boundary - window) + 1, min(boundary, last - window + 1))
-            if found := [start for start in across if self._longest_match(coded[start : start + window]) == window]:
-                spans.append((found[0], found[-1] + window))
+            spans += [(at, at + window) for at in across if self._longest_match(coded[at : at + window]) == window]
         return spans
 
     def _encode(self, words: Sequence[str]) -> str:
@@ -58,3 +57,13 @@ class ReferenceBlock:
         if around[-1].startswith(pattern):
             return len(pattern)
         return max(len(commonprefix((pattern, suffix))) for suffix in around)
+
+
+def other_windows(spans: list[tuple[int, int]], n_words: int, window: int) -> list[tuple[int, int]]:
+    """Spans whose runs of ``window`` words are exactly those of a passage that lie in none of the given ones."""
+    others, first_open = [], 0
+    for start, stop in [*sorted(spans), (n_words - window + 1, n_words)]:
+        if first_open < start:
+            others.append((first_open, start - 1 + window))
+        first_open = max(first_open, stop - window + 1)
+    return others

@@ -3,9 +3,11 @@
 Every document is a series of overlapping reference blocks. A later document is factored greedily against a block, and
 its long factors, with the windows across their boundaries, are the duplicate spans.
 
-Parsing everything against every block would be quadratic, and nearly always in vain. Anchors name the blocks that can
-yield a span, and of several blocks with the same words only the earliest is parsed. No span is lost that way, and a
-passage that a third of the corpus shares costs each holder one parse.
+Parsing everything against every block would be quadratic, and nearly always in vain. So an anchor, which is a short
+phrase, sends a stretch of text to one block: the first that has the anchor. Only the parse tells what the two share.
+Other holders of the anchor may still share windows that this block lacks. The parse hands those on as anchors of their
+own, for a second and last parse. No span is lost that way, and a passage that a third of the corpus shares costs each
+holder the same as any other.
 """
 
 from functools import lru_cache
@@ -16,13 +18,14 @@ from pyspark.sql import functions as F
 
 from spendloom.llm import anchors
 from spendloom.llm.frames import tuck, untuck
-from spendloom.llm.relative_lz import ReferenceBlock
+from spendloom.llm.relative_lz import ReferenceBlock, other_windows
 from spendloom.llm.spans import remove_spans
 from spendloom.llm.tasks import with_text_columns
 from spendloom.llm.words import NOT_SPACE, SPANS
+from spendloom.operators.bloom import BloomFilter
 from spendloom.operators.joins import lookup
 from spendloom.operators.unions import stack
-from spendloom.sources.workspace import materialize
+from spendloom.sources.workspace import materialize, materialize_observing
 
 BLOCK_WORDS = 256
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
@@ -39,86 +42,80 @@ def remove_repeated_passages(documents: DataFrame, window: int = 50, block_words
     Words lie between ASCII white space and must match exactly. Runs are judged on the input, so the first holder keeps
     a passage, and repeats within a document or under the same id stay. A text that is null or shorter than the window
     stays as it is. A document with a null id is neither earlier nor later than any other. Every row is kept, with its
-    other columns and those that :func:`remove_spans` adds.
+    other columns and those that :func:`remove_spans` adds, and an empty table stays empty.
+
+    A text that shares no anchor with another is never shuffled. A long one is parsed stretch by stretch, but one task
+    finds all its anchors.
     """
-    # Every join with the texts is on the same key and in one plan, so Spark shuffles them once and reuses that.
-    # Only if further columns have to travel along does the last join need a shuffle of its own.
-    tucked = tuck(documents, document=F.struct("doc_id", F.xxhash64("text").alias("text_hash")), text=F.col("text"))
-    texts = tucked.drop("row")
-    spans = _parse(texts, _candidates(texts, window), window, block_words)
-    joined = _per_document(tucked, spans, F.collect_set("span").alias("spans"), "left")
-    marked = untuck(joined, doc_id=F.col("document.doc_id"), text=F.col("text"), removed_spans=F.col("spans"))
+    tucked = tuck(documents, doc_id=F.col("doc_id"), text_hash=F.xxhash64("text"), text=F.col("text"))
+    texts = tucked.drop("row").where(F.col("doc_id").isNotNull())
+    schema = f"segments {anchors.SEGMENTS}"
+    anchored = with_text_columns(texts, ["text"], schema, lambda batch: [anchors.segments(batch, window)])
+    first = _parse(texts, _routes(anchored.withColumn("offset", F.lit(0))), window, block_words)
+    second = _parse(texts, _routes(first).withColumn("has_rivals", F.lit(False)), window, block_words)
+
+    found = stack([first, second]).select(*_DOCUMENT, "offset", F.inline("spans"))
+    span = F.struct(*((F.col("offset") + F.col(edge)).alias(edge) for edge in ("start", "stop")))
+    rows = tucked.withColumn("row", F.col("row").withField("text", F.lit("")))
+    joined = _per_document(rows, found, F.collect_set(span).alias("spans"), "left")
+    marked = untuck(joined, text=F.col("text"), removed_spans=F.col("spans"))
     return remove_spans(marked, "removed_spans", NOT_SPACE)
 
 
-def _per_document(texts: DataFrame, places: DataFrame, listed: Column, how: str = "inner") -> DataFrame:
-    """Give each text a list of its places, which can't be much longer than the text."""
-    lists = places.groupBy(*_DOCUMENT).agg(listed).withColumn("document", F.struct(*_DOCUMENT))
-    return lookup(texts, lists, ["document"], how)
-
-
-def _candidates(texts: DataFrame, window: int) -> DataFrame:
-    """Places with an earlier ``reference`` place. Every repeated window lies in a place whose reference has it too."""
-    named = texts.select("document.*", "text").where(F.col("doc_id").isNotNull())
-    schema = f"segments {anchors.SEGMENTS}"
-    listed = with_text_columns(named, ["text"], schema, lambda batch: [anchors.segments(batch, window)])
-    segments = materialize(listed.select(*_DOCUMENT, F.inline_outer("segments")).where(F.col("anchor").isNotNull()))
+def _routes(anchored: DataFrame) -> DataFrame:
+    """The segments whose anchor several documents have, each with the first place of it as its ``reference``."""
+    listed = anchored.select(*_DOCUMENT, "offset", F.inline_outer("segments")).where(F.col("anchor").isNotNull())
+    segments = materialize(listed.withColumn("start", F.col("offset") + F.col("start")).drop("offset"))
     holders = segments.groupBy("anchor").agg((F.min("doc_id") < F.max("doc_id")).alias("is_shared"))
-    shared = materialize(lookup(segments, holders.where("is_shared"), ["anchor"], "left_semi"))
-
-    # Of segments with the same words, those of the first document are the reference of the rest, and stand for them.
-    matched = materialize(lookup(shared, _first_places(shared, "digest"), ["digest"], "inner"))
-    variants = matched.where("reference.doc_id = doc_id").select("anchor", *_PLACE).distinct()
-    rivals = materialize(lookup(variants, _first_places(variants, "anchor").where("places > 1"), ["anchor"], "inner"))
-
-    # With three variants or more, the first needn't have what two others share. Rather than pairing them all, each of
-    # their windows is sent to its own first holder.
-    spans = F.collect_list(F.struct("start", (F.col("start") + F.col("length")).alias("stop"))).alias("spans")
-    crowded = _per_document(texts, rivals.where("places > 2"), spans)
-    schema = f"windows {anchors.WINDOWS}"
-    listed = with_text_columns(crowded, ["text", "spans"], schema, lambda *batch: [anchors.windows_in(*batch, window)])
-    windows = listed.select(*_DOCUMENT, F.inline_outer("windows"))
-    by_window = lookup(windows, _first_places(windows, "digest").where("places > 1"), ["digest"], "inner")
-
-    found = stack([part.select(*_PLACE, "reference") for part in (matched, rivals.where("places = 2"), by_window)])
-    return found.where(F.col("reference.doc_id") < F.col("doc_id"))
-
+    shared = materialize(_sieved_lookup(segments, holders.where("is_shared").select("anchor"), ["anchor"], "left_semi"))
+    firsts = shared.groupBy("anchor").agg(
+        F.min(F.struct(*_PLACE)).alias("reference"), (F.count("*") > 2).alias("has_rivals")
+    )
+    return lookup(shared, firsts, ["anchor"], "inner").where(F.struct(*_PLACE) != F.col("reference"))
 
-def _first_places(places: DataFrame, *keys: str) -> DataFrame:
-    return places.groupBy(*keys).agg(F.min(F.struct(*_PLACE)).alias("reference"), F.count("*").alias("places"))
 
+def _parse(texts: DataFrame, routes: DataFrame, window: int, block_words: int) -> DataFrame:
+    """Factor stretches against their blocks, into duplicate ``spans`` and the ``segments`` that have to be routed anew.
 
-def _parse(texts: DataFrame, candidates: DataFrame, window: int, block_words: int) -> DataFrame:
-    """Factor the stretch around each candidate against the block of its reference, into rows of one ``span``."""
+    Both count words from the ``offset`` of the stretch.
+    """
 
     def block_start(start: str) -> Column:
         return F.col(start) - F.col(start) % block_words
 
-    # Blocks overlap so far that a place lies wholly in the block in which it starts.
+    # Blocks overlap so far that a segment lies wholly in the block in which it starts.
     reference = F.col("reference").withField("start", block_start("reference.start"))
     block = reference.withField("length", F.lit(block_words + 2 * window)).alias("block")
-    stretches = candidates.groupBy(*_DOCUMENT, block, block_start("start").alias("own_block")).agg(
-        F.min("start").alias("start"), (F.max(F.col("start") + F.col("length")) - F.min("start")).alias("length")
+    length = F.max(F.col("start") + F.col("length")) - F.min("start")
+    stretches = materialize(
+        routes.groupBy(*_DOCUMENT, block, block_start("start").alias("own_block"))
+        .agg(F.min("start").alias("start"), length.alias("length"), F.bool_or("has_rivals").alias("has_rivals"))
+        .drop("own_block")
     )
-    blocks = _with_words(texts, stretches.select("block").distinct().select("block", "block.*"))
+    wanted = stack([stretches, stretches.select("block").distinct().select("block", "block.*")])
+    fetched, is_block = materialize(_with_words(texts, wanted)), F.col("has_rivals").isNull()
     # A repeated row yields its blocks repeatedly.
-    blocks = blocks.groupBy("block").agg(F.any_value("words").alias("block_text"))
-    pairs = lookup(_with_words(texts, stretches), blocks, ["block"], "inner")
+    blocks = fetched.where(is_block).groupBy("block").agg(F.any_value("words").alias("block_text"))
+    pairs = lookup(fetched.where(~is_block), blocks, ["block"], "inner")
 
-    def factor(block_texts: pa.Array, passages: pa.Array) -> list[pa.Array]:
+    def factor(block_texts: pa.Array, passages: pa.Array, has_rivals: pa.Array) -> list[pa.Array]:
         indexed = lru_cache(maxsize=64)(lambda text: ReferenceBlock(text.split(" ")))
-        both = zip(block_texts.to_pylist(), passages.to_pylist())
-        return [pa.array([indexed(text).shared_spans(words.split(" "), window) for text, words in both], _SPAN_LISTS)]
+        shared, undecided = [], []
+        for text, passage, matters in zip(block_texts.to_pylist(), passages.to_pylist(), has_rivals.to_pylist()):
+            words = passage.split(" ")
+            shared.append(indexed(text).shared_spans(words, window))
+            undecided.append(other_windows(shared[-1], len(words), window) if matters else [])
+        return [pa.array(shared, _SPAN_LISTS), anchors.windows_in(passages, pa.array(undecided, _SPAN_LISTS), window)]
 
-    parsed = with_text_columns(pairs, ["block_text", "words"], f"spans {SPANS}", factor)
-    spans = parsed.select(*_DOCUMENT, "start", F.explode_outer("spans").alias("span")).where(F.col("span").isNotNull())
-    edges = ((F.col("start") + F.col("span")[edge]).alias(edge) for edge in ("start", "stop"))
-    return spans.select(*_DOCUMENT, F.struct(*edges).alias("span"))
+    schema = f"spans {SPANS}, segments {anchors.SEGMENTS}"
+    parsed = with_text_columns(pairs, ["block_text", "words", "has_rivals"], schema, factor)
+    spans = F.when(F.col("block.doc_id") < F.col("doc_id"), F.col("spans")).alias("spans")
+    return materialize(parsed.select(*_DOCUMENT, F.col("start").alias("offset"), spans, "segments"))
 
 
 def _with_words(texts: DataFrame, places: DataFrame) -> DataFrame:
     """Add the ``words`` at each place, joined by spaces. A document is split once, however many places it has."""
-    wanted = _per_document(texts, places, F.collect_list(F.struct("*")).alias("places"))
+    wanted = _per_document(texts, places, F.collect_list(F.struct("*")).alias("places"), "inner")
     words = F.regexp_extract_all(F.make_valid_utf8("text"), F.lit(WORD_PATTERN), 0)
     split = wanted.select("places", words.alias("all_words"))
 
@@ -126,3 +123,16 @@ def _with_words(texts: DataFrame, places: DataFrame) -> DataFrame:
         return place.withField("words", F.concat_ws(" ", F.slice("all_words", place["start"] + 1, place["length"])))
 
     return split.select(F.inline(F.transform("places", with_words)))
+
+
+def _per_document(texts: DataFrame, places: DataFrame, listed: Column, how: str) -> DataFrame:
+    """Give each text a list of its places, which can't be much longer than the text."""
+    return _sieved_lookup(texts, places.groupBy(*_DOCUMENT).agg(listed), _DOCUMENT, how)
+
+
+def _sieved_lookup(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
+    """A :func:`lookup` in which the many rows without a match stay out of the shuffle."""
+    table, found = materialize_observing(table, rows=F.count("*"))
+    possible, unmatched = BloomFilter(table, keys, found.rows).split(rows)
+    joined = lookup(possible, table, keys, how)
+    return stack([joined, unmatched]) if how == "left" else joined

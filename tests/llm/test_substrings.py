@@ -6,7 +6,7 @@ from hypothesis import strategies as st
 
 from spendloom.llm.anchors import segments
 from spendloom.llm.queries import repeated_passages
-from spendloom.llm.relative_lz import ReferenceBlock
+from spendloom.llm.relative_lz import ReferenceBlock, other_windows
 from spendloom.llm.substrings import remove_repeated_passages
 from tests.llm.support import (
     ODD_TEXTS,
@@ -17,7 +17,7 @@ from tests.llm.support import (
     strings,
     with_clashing_columns,
 )
-from tests.support import in_order, rows
+from tests.support import in_order, rows, shuffled_rows
 
 WORDS = st.lists(st.sampled_from("aab"), max_size=60)
 
@@ -36,6 +36,9 @@ def test_factors_and_their_boundaries_cover_exactly_the_shared_windows(block, pa
     spans = ReferenceBlock(block).shared_spans(passage, size)
     expected = covered(passage, lambda run: run in windows(block, size), size)
     assert {word for span in spans for word in range(*span)} == expected
+    lacking = [start for start, run in enumerate(windows(passage, size)) if run not in windows(block, size)]
+    others = other_windows(spans, len(passage), size)
+    assert [start for since, until in others for start in range(since, until - size + 1)] == lacking
 
 
 def test_a_window_is_found_although_no_greedy_factor_holds_it():
@@ -97,8 +100,9 @@ def test_without_words_the_digest_is_that_of_nothing(spark, tmp_path, documents)
     assert found == [(doc_id, 0, 0, "e3b0c442") for doc_id, _ in documents]
 
 
-def test_the_report_matches_its_statement_and_shuffles_the_texts_once(spark, as_if_large, warehouse, capsys):
+def test_the_report_matches_its_statement_and_shuffles_only_texts_that_are_cut(spark, as_if_large, warehouse):
     report = repeated_passages(spark, warehouse)
     assert_matches_statement(report, warehouse, "repeated_passages")
-    report.explain()
-    assert capsys.readouterr().out.partition("== Initial Plan ==")[0].count("documents.parquet") == 1
+    removed = [count for (count,) in rows(report, "n_removed")]
+    needless = shuffled_rows(report, "coalesce(text_hash") - sum(count > 0 for count in removed)
+    assert 0 <= needless < 0.02 * len(removed)
