@@ -14,6 +14,8 @@ from spendloom.operators.skew import key_hash
 from spendloom.sources.workspace import materialize
 
 KEYS_PER_WORD, BITS_PER_KEY = 4, 4
+# A broadcast row takes several words of memory by itself, so each holds a page of them.
+PAGE_WORDS = 16
 
 # Bounds the broadcast to 32 MB of bits. Beyond 16 million keys the filter only gets less selective: at 64 million it
 # still stops four in five of the others.
@@ -29,14 +31,16 @@ class BloomFilter:
     def __init__(self, members: DataFrame, keys: Sequence[str], expected: int):
         self._keys = keys
         self._size = min(expected // KEYS_PER_WORD + 1, MAX_WORDS)
-        self.words = materialize(self._located(members).groupBy("_word").agg(F.bit_or("_mask").alias("_bits")))
+        words = (F.expr(f"bit_or(if(_word = {word}, _mask, 0))") for word in range(PAGE_WORDS))
+        self.pages = materialize(self._located(members).groupBy("_page").agg(F.array(*words).alias("_words")))
 
     def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The rows whose key may be a member's, and those whose key certainly isn't. Neither part is shuffled."""
-        probed = self._located(rows).join(F.broadcast(self.words), "_word", "left")
-        passes = F.expr("(_bits & _mask) <=> _mask")
+        probed = self._located(rows).join(F.broadcast(self.pages), "_page", "left")
+        passes = F.expr("(_words[_word] & _mask) <=> _mask")
         return probed.where(passes).select(*rows.columns), probed.where(~passes).select(*rows.columns)
 
     def _located(self, rows: DataFrame) -> DataFrame:
-        word = f"shiftrightunsigned(_hash, {6 * BITS_PER_KEY}) % {self._size}"
-        return rows.withColumn("_hash", key_hash(self._keys)).selectExpr("*", f"{word} AS _word", f"{_MASK} AS _mask")
+        place = f"shiftrightunsigned(_hash, {6 * BITS_PER_KEY}) % {self._size}"
+        located = [f"{place} DIV {PAGE_WORDS} AS _page", f"{place} % {PAGE_WORDS} AS _word", f"{_MASK} AS _mask"]
+        return rows.withColumn("_hash", key_hash(self._keys)).selectExpr("*", *located)

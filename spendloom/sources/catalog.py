@@ -136,7 +136,8 @@ def _retire(spark: SparkSession, outgoing: str, name: str) -> None:
 
 def _rename(spark: SparkSession, name: str, new_name: str) -> None:
     """Catalogs take a new name without its namespace."""
-    spark.sql(f"ALTER TABLE {name} RENAME TO {re.search('(`[^`]+`|[^.`]+)$', new_name)[0]}")
+    kind = "VIEW" if spark.catalog.getTable(name).tableType == "VIEW" else "TABLE"
+    spark.sql(f"ALTER {kind} {name} RENAME TO {re.search('(`[^`]+`|[^.`]+)$', new_name)[0]}")
 
 
 def _suffixed(name: str, suffix: str) -> str:

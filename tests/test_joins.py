@@ -86,7 +86,7 @@ def test_a_bloom_filter_passes_all_members_and_few_others(spark, monkeypatch, ma
     names = spark.range(120_000).selectExpr("id < 20000 AS is_member", "'name ' || nullif(id, 0) AS name")
     members = BloomFilter(names.where("is_member"), ["name"], 20_000)
     possible, absent = (dict(rows(part.groupBy("is_member").count())) for part in members.split(names))
-    assert members.words.count() <= max_words
+    assert members.pages.count() <= max_words // bloom.PAGE_WORDS + 1
     assert possible[True] == 20_000 and possible[False] < passing * 100_000
     assert absent == {False: 100_000 - possible[False]}
 

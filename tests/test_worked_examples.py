@@ -1,7 +1,7 @@
 """Reports on a warehouse so small that every result was worked out by hand."""
 
 from datetime import date, timedelta
-from math import inf
+from math import inf, nan
 
 import pytest
 
@@ -96,6 +96,25 @@ EXPECTED = {
         ("2", "Paper", 4, 1, 1 / 3, 4 / 3, 1),
         ("3", "Pens", 8, 0, None, None, 1),
     ],
+    jobs.spend_quality_funnel: [
+        ("1", 4, 0, 1, 0, 0, 3, 0, 77, 1000),
+        ("2", 2, 0, 0, 0, 0, 2, 0, 15, 0),
+        ("3", 1, 0, 0, 0, 0, 1, 0, 8, 0),
+    ],
+    jobs.client_tail_spend: [("1", 2, 0, 74, 0, 3, 0), ("2", 1, 1, 11, 4, 0, 4 / 15), ("3", 0, 1, 0, 8, 0, 1)],
+    jobs.savings_outlier_projects: [("3", 2, None, "no_summary", 1)],
+    jobs.normalize_suppliers: [
+        ("po", "ACME", "Acme", True, True, 3),
+        ("po", "Acme", "Acme", False, True, 1),
+        ("s2c", "ACME", "Acme", True, True, 1),
+        ("s2c", "Acme", "Acme", False, True, 1),
+        ("s2c", "Cog", "Cog", False, False, 4),
+        ("spend", "3M", "3M", False, False, 1),
+        ("spend", "ACME", "Acme", True, True, 1),
+        ("spend", "Acme", "Acme", False, True, 2),
+        ("spend", "Cog", "Cog", False, False, 1),
+        ("spend", "Old Bolt", "Bolt", True, True, 1),
+    ],
 }
 
 
@@ -157,3 +176,45 @@ def test_realized_savings_compare_the_years_around_the_completion(spark, sources
         ("too recent", "1", "Paper", date(2022, 1, 3), None, 304, 650, None),
         ("unspent", "2", "Paper", completed, None, 0, 0, None),
     ]
+
+
+def test_the_funnel_counts_projects_at_each_step(spark, sources):
+    def entry(number, name, invited, bid, award):
+        return entrant(number, name, 0, award) | {"rfp_invite_status": invited, "participated_status": bid}
+
+    entries = [entry("1", "Acme", 1, 0, 0), entry("1", "ACME", 0, 1, 1), entry("2", "Acme", 1, 1, 2)]
+    entries += [entry("3", "Acme", 1, None, 1), entry("4", "Acme", 1, 0, 0), entry("4", "Cog", 0, 1, 1)]
+    funnel = jobs.sourcing_funnel(spark, sources(s2c_detail=entries, supplier_aliases=TABLES["supplier_aliases"]))
+    assert rows(funnel) == [("Acme", 4, 4, 2, 1, 1, 0.5, 0.5), ("Cog", 1, 0, 0, 0, 1, None, None)]
+
+
+def test_overclaiming_projects_are_listed_and_left_out_of_the_quartiles(spark, sources):
+    claims = {"1": (100, 0), "2": (100, 50), "3": (100, 100), "4": (100, 101), "5": (0, 1)}
+    folder = sources(
+        s2c_summary=[project(number, "1", "Paper", addressable) for number, (addressable, _) in claims.items()],
+        s2c_detail=[entrant(number, name, 0, 0, savings) for number, (_, savings) in claims.items() for name in "AAB"],
+    )
+    assert rows(jobs.savings_benchmarks(spark, folder)) == [("Office", "UNAVAILABLE", 4, 1, 0.25, 0.5, 0.75)]
+    outliers = rows(jobs.savings_outlier_projects(spark, folder))
+    assert outliers == [("4", 101, 100, "savings_too_high", 2), ("5", 1, 0, "no_addressable", 2)]
+
+
+def test_each_gap_in_the_rates_is_named(spark, sources):
+    rates = [("EUR", "2022-01-10", "2", "2022-01-10"), ("GBP", "2022-01-10", None, "2022-01-10")]
+    dates = {"EUR": ["2022-01-05", "2022-02-05", "2022-02-06", None], "GBP": ["2022-01-05"], "CHF": [None]}
+    lines = [order("A", day, 5) | {"line_currency": code, "clientid": 1} for code in dates for day in dates[code]]
+    assert rows(jobs.fx_coverage_gaps(spark, sources(po_lines=lines, fx_rates=rates))) == [
+        ("CHF", "undated", "no_rate", 1, 1, 5),
+        ("EUR", "2022-02", "old_rate", 2, 1, 10),
+        ("EUR", "undated", "undated_order", 1, 1, 5),
+        ("GBP", "2022-01", "null_rate", 1, 1, 5),
+    ]
+
+
+def test_the_profile_tells_null_from_blank_and_counts_code_points(spark, sources):
+    values = [(None, nan), ("", None), ("  ", 1.5), ("Zoë", 1.5), ("zoë", 2.0)]
+    folder = sources(pr_detail=[{"region": region, "value_pr_usd": value} for region, value in values])
+    profile = {row[:2]: row[2:] for row in rows(jobs.source_column_profile(spark, folder))}
+    assert profile["pr_detail", "region"] == (5, 1, 4, 2, 3)
+    assert profile["pr_detail", "value_pr_usd"] == (5, 2, 2, None, None)
+    assert profile["pr_header", "region"] == (0, 0, 0, 0, None)
