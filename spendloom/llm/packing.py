@@ -31,6 +31,7 @@ def cut_pieces(documents: DataFrame, tokenizer: Tokenizer, capacity: int, end_id
 
     A document is the ids of its whole text followed by ``end_id``, so a null or empty text is one piece of length 1.
     Only a document longer than ``capacity`` is cut, into full pieces and a rest. Repeated rows give repeated pieces.
+    A text is encoded whole, so its ids have to fit a task's memory. An empty table gives no rows.
     """
     shared = documents.sparkSession.sparkContext.broadcast(tokenizer)
 
@@ -53,7 +54,7 @@ def pack_pieces(pieces: DataFrame, capacity: int, pool_size: int = POOL_SIZE) ->
     """Add or replace ``sequence_id`` and ``offset``, the piece's gapless place in a sequence of at most ``capacity``.
 
     Every row is placed, repeated ones too, and the packing doesn't depend on how the rows are partitioned. A null
-    ``length`` counts as 0; one that is negative or above ``capacity`` is an error.
+    ``length`` counts as 0; one that is negative or above ``capacity`` is an error. An empty table stays empty.
     """
     length = F.coalesce(F.col("length").cast("bigint"), F.lit(0))
     content = row_hash(pieces)

@@ -50,6 +50,7 @@ def near_duplicate_groups(
 
     A text shorter than a shingle is one shingle. Null and blank texts have fingerprint 0, and are linked like any
     other. Repeated rows stay repeated. A null id is larger than every other, so it names a group only if all are null.
+    An empty table gives no rows. A text is hashed whole, which takes about 17 times its bytes in memory.
     """
     printed = with_text_columns(
         documents.select("doc_id", "text", F.xxhash64("text").alias("text_hash")),

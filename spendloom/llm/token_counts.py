@@ -29,7 +29,8 @@ def count_tokens(
     """Add or replace ``n_tokens``, the number of ids of the whole normalised ``text``. The cache is updated at once.
 
     What ``normalize`` returns is both digested and encoded, so one cache serves any normalisations and tokenizers.
-    Null and empty texts count 0, and every row is kept. A run that fails leaves the cache as it was.
+    Null and empty texts count 0, and every row is kept. A run that fails leaves the cache as it was. A text is encoded
+    whole, so its ids have to fit a task's memory. An empty table stays empty.
     """
     content = null_as_empty(normalize(F.col("text")))
     digested = tuck(documents, content=content, content_digest=F.unhex(F.sha2(content, 256)))
