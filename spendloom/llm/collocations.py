@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendloom.llm.suffix_trees import GROUP_SUFFIXES, count_phrases
-from spendloom.operators.joins import lookup
-from spendloom.operators.ordered import top_per_group
-from spendloom.sources.workspace import materialize
+from spendloom.operators.joins import lookup, sized
+from spendloom.operators.ordered import with_running_sums
+from spendloom.sources.workspace import materialize_observing
 
 PERFECT_SCORE = 1_000_000
 
@@ -34,15 +34,17 @@ def mine_collocations(
     columns of the documents are ignored; see :func:`~spendloom.llm.suffix_trees.count_phrases` for words, nulls,
     repeated rows and long texts. Without a frequent phrase, as in an empty table, there are no rows.
     """
-    counted = materialize(count_phrases(documents, scope, max_words, min_count, group_suffixes))
+    frequent = count_phrases(documents, scope, max_words, min_count, group_suffixes)
+    counted, found = materialize_observing(frequent, scopes=F.count_if(F.col("size") == 0))
     phrases = counted.where("size > 1").withColumn("words", F.split("phrase", " "))
     standing = _weakest_cuts(phrases, counted).join(_commonest_extensions(phrases), ["scope", "phrase"], "left")
     is_absorbed = _exact("extension_count") * 100 >= _exact("count") * absorbed_percent
     order = [F.desc("score"), F.desc("count"), "phrase"]
-    best = top_per_group(standing.where(~is_absorbed.eqNullSafe(True)), ["scope"], order, top)
-    return lookup(best, counted.where("size = 0").selectExpr("scope", "count AS n_words"), ["scope"]).selectExpr(
-        "scope", "bigint(position) AS rank", "phrase", "count", "left_count", "right_count", "n_words", "score"
-    )
+    # A running count, since that splits a scope over many tasks where a window wouldn't.
+    ranked = with_running_sums(standing.where(~is_absorbed.eqNullSafe(True)), ["scope"], order, {"rank": F.lit(1)})
+    totals = sized(counted.where("size = 0").selectExpr("scope", "count AS n_words"), found.scopes)
+    best = lookup(ranked.where(F.col("rank") <= top), totals, ["scope"])
+    return best.select("scope", "rank", "phrase", "count", "left_count", "right_count", "n_words", "score")
 
 
 def _weakest_cuts(phrases: DataFrame, counted: DataFrame) -> DataFrame:

@@ -31,7 +31,7 @@ WORD = byte_class(rb"[^.,;:!?\x09-\x0D\x20]")
 
 # Building a group's subtrees takes about 250 bytes per suffix.
 GROUP_SUFFIXES, SMALLEST_GROUP = 500_000, 1000
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 BUCKETS_PER_GROUP, FEWEST_BUCKET_BITS, MOST_BUCKET_BITS = 64, 16, 22
 
 _UNPLACED, _LOCAL_GROUPS = -1, 16
@@ -40,7 +40,7 @@ _MIX = np.uint64(0x9E3779B97F4A7C15)
 # A block holds leaves of one group and scope: their words, each followed by a space, and arrays of one number per leaf.
 # All prefixes of a group have the same number of words.
 _LEAF_NUMBERS = {"length": np.uint8, "weight": np.int32}
-_BLOCKS = "group bigint, prefix_words int, scope string, words string, length binary, weight binary"
+_BLOCKS = "group int, prefix_words int, scope string, words string, length binary, weight binary"
 _NODES = "scope string, phrase string, size bigint, count bigint"
 
 
@@ -105,10 +105,12 @@ def count_phrases(
         for suffixes in _suffixes(batches, max_words):
             yield _leaf_blocks(suffixes, plan.value, TaskContext.get().partitionId())
 
-    def build(blocks: pa.Table) -> pa.Table:
-        return pa.concat_tables(_subtree_levels(blocks, min_count))
+    def build(group: pa.Table) -> pa.Table:
+        return pa.concat_tables(_subtree_levels(group, min_count))
 
-    nodes = texts.mapInArrow(to_blocks, _BLOCKS).groupBy("group").applyInArrow(build, _NODES)
+    # The groups are of one size, so they are dealt out in turn and not by their hash.
+    blocks = texts.mapInArrow(to_blocks, _BLOCKS).repartitionById(shuffle_partitions(texts), "group")
+    nodes = blocks.groupBy("group").applyInArrow(build, _NODES)
     # Only a prefix that was too frequent for one group has leaves in several.
     totals = nodes.groupBy("scope", "phrase", "size").agg(F.sum("count").alias("count"))
     return totals.where(F.col("count") >= min_count)
@@ -174,7 +176,7 @@ def _leaf_blocks(suffixes: Suffixes, plan: Partitioning, task: int) -> pa.Record
 
     leaves = with_leaf[counted.columns]
     columns = {
-        "group": groups[in_block],
+        "group": groups[in_block].astype(np.int32),
         "prefix_words": placed_by[in_block],
         "scope": suffixes.scopes.take(suffixes.scope_codes[in_block]).view(pa.string()),
         "words": _concatenated(spelled.take(leaves), counted.bounds).cast(pa.binary()).view(pa.string()),
