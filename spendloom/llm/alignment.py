@@ -21,10 +21,12 @@ from spendloom.llm.frames import tuck, untuck
 from spendloom.llm.galloping import galloping_ranks
 from spendloom.llm.tasks import ship_package
 from spendloom.llm.tokenizer import SpellingTokenizer, lone_spaces
-from spendloom.llm.words import SLICE_BYTES, binary_array, flat_bytes, slices
+from spendloom.llm.words import binary_array, flat_bytes, slices
 from spendloom.operators.joins import sized
 from spendloom.sources.workspace import materialize, materialize_observing
 
+# Aligning a slice of texts takes about a hundred times its bytes.
+SLICE_BYTES = 1 << 18
 PAIR = ["id_a", "id_b"]
 
 # What can be asked for about each text. The methods of `Alignment` with these names describe them.
