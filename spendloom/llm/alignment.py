@@ -6,6 +6,7 @@ group are a *link*. The ranks of successive ends say which tokens of one side ov
 """
 
 from collections.abc import Iterator, Sequence
+from functools import lru_cache
 from itertools import pairwise
 
 import numpy as np
@@ -27,6 +28,9 @@ from spendloom.sources.workspace import materialize, materialize_observing
 
 # Aligning a slice of texts takes about a hundred times its bytes.
 SLICE_BYTES = 1 << 18
+# Spark reads stored rows by the thousand, so a text's links are stored in rows of a bounded length.
+LINKS_PER_ROW = 128
+
 PAIR = ["id_a", "id_b"]
 
 # What can be asked for about each text. The methods of `Alignment` with these names describe them.
@@ -62,9 +66,12 @@ def align_tokens(
     arrow_schema = to_arrow_schema(schema)
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in (batch[some] for batch in batches for some in slices(batch["text"], slice_bytes)):
-            results = align_slice(rows["text"], *shared.value, columns, slice_bytes)
-            yield pa.record_batch([rows["doc_id"], *results], arrow_schema.names).cast(arrow_schema)
+        tokenizers = _resident(shared.value)
+        for batch in batches:
+            for some in slices(batch["text"], slice_bytes):
+                results = align_slice(batch["text"][some], *tokenizers, columns, slice_bytes)
+                yield pa.record_batch([batch["doc_id"][some], *results], arrow_schema.names).cast(arrow_schema)
+            pa.default_memory_pool().release_unused()
 
     ship_package(documents.sparkSession)
     return documents.select("doc_id", "text").mapInArrow(align, schema)
@@ -81,13 +88,16 @@ def count_links(aligned: DataFrame) -> DataFrame:
 
 def weigh_links(aligned: DataFrame) -> DataFrame:
     """Replace each row's ``links`` by ``n_links``, and by ``n_best`` and ``count_sum`` from :func:`count_links`."""
-    tucked = tuck(aligned, links=F.col("links"), number=F.monotonically_increasing_id())
-    stored = materialize(tucked.withColumn("row", F.col("row").dropFields("links")))
+    tucked, first = tuck(aligned, links=F.col("links"), number=F.monotonically_increasing_id()), F.col("first")
+    firsts = F.sequence(F.lit(1), F.greatest(F.size("links"), F.lit(1)), F.lit(LINKS_PER_ROW))
+    row, links = F.when(first == 1, F.col("row").dropFields("links")), F.slice("links", first, LINKS_PER_ROW)
+    stored = materialize(tucked.withColumn("first", F.explode(firsts)).withColumns({"row": row, "links": links}))
     counts, found = materialize_observing(count_links(stored), pairs=F.count("*"))
     measures = {"n_links": F.count("*"), "n_best": F.count_if("is_best"), "count_sum": F.sum("count")}
     weighed = stored.select("number", F.inline("links")).join(sized(counts, found.pairs), PAIR)
     per_row = weighed.groupBy("number").agg(*(value.alias(name) for name, value in measures.items()))
-    return untuck(stored.join(per_row, "number", "left"), **{name: F.zeroifnull(name) for name in measures})
+    joined = stored.where(first == 1).join(per_row, "number", "left")
+    return untuck(joined, **{name: F.zeroifnull(name) for name in measures})
 
 
 class Alignment:
@@ -182,6 +192,12 @@ def align_slice(
     return results[0] if len(results) == 1 else [_rejoined(pa.concat_arrays(column)) for column in zip(*results)]
 
 
+@lru_cache(maxsize=1)
+def _resident(tokenizers: tuple[SpellingTokenizer, ...]) -> tuple[SpellingTokenizer, ...]:
+    """The worker's first copy of a pair, so that later jobs don't load the same vocabularies beside it."""
+    return tokenizers
+
+
 def _parts(text: pa.Array, size: int) -> Iterator[pa.Array]:
     data, cuts = flat_bytes(text)[0], [0]
     for start in range(size, len(data), size):

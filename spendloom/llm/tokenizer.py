@@ -58,6 +58,9 @@ class Tokenizer:
     ``digest`` identifies the file and the version of the library that reads it.
     """
 
+    # The part of `REMEMBERED_BYTES` that one tokenizer may take.
+    _memory_share = 1.0
+
     def __init__(self, name: str, folder: str | None = None):
         path = Path(folder or os.environ.get(FOLDER_VARIABLE, "")) / name
         self._definition = path.read_bytes()
@@ -95,7 +98,7 @@ class Tokenizer:
         places[places < 0] = len(self._known) + np.arange(len(new))
         spelled = ([text.decode(errors="replace") for text in new[part].to_pylist()] for part in slices(new, 1 << 16))
         ids = pa.concat_arrays([self._known_ids, *(pa.array(self._encode_all(texts), _IDS) for texts in spelled)])
-        if self._known.nbytes + self._known_ids.nbytes < REMEMBERED_BYTES:
+        if self._known.nbytes + self._known_ids.nbytes < REMEMBERED_BYTES * self._memory_share:
             self._known, self._known_ids = pa.concat_arrays([self._known, new]), ids
         return ids.take(places)
 
@@ -129,11 +132,20 @@ class SpellingTokenizer(Tokenizer):
     ordinary text to it.
     """
 
+    # A worker holds two of these, beside the arrays that line them up.
+    _memory_share = 0.3
+
     def __init__(self, name: str, folder: str | None = None):
         super().__init__(name, folder)
         if self._library == "sentencepiece":
             self._by_words = _starts_anew_at_spaces(self._load())
 
+    def __eq__(self, other: object) -> bool:
+        return isinstance(other, SpellingTokenizer) and other.digest == self.digest
+
+    def __hash__(self) -> int:
+        return hash(self.digest)
+
     @property
     def splits_at_lone_spaces(self) -> bool:
         """Whether a text's ids are known to be those of its parts, if it is cut before any :func:`lone_spaces`."""
