@@ -21,6 +21,7 @@ from spendloom.llm.vector_index import (
     VectorSet,
     as_matrix,
     build_index,
+    bundled,
     on_sphere,
     page_pairs,
     post,
@@ -80,7 +81,7 @@ def search(
 
 def tune(index: VectorIndex, queries: DataFrame, k: int, target_recall: float) -> Probing:
     """The narrowest probing under which a bounded sample of the queries reaches its true neighbours often enough."""
-    sample = lowest_lots(queries, TUNING_QUERIES, "vector").toArrow().sort_by("entry")
+    sample = lowest_lots(queries, TUNING_QUERIES, "vector").withColumn("mask", F.lit(1)).toArrow().sort_by("entry")
     if not len(sample) or not index.list_sizes.any():
         return Probing(k, 1.0)
     asked = sample.to_struct_array().combine_chunks()
@@ -89,7 +90,8 @@ def tune(index: VectorIndex, queries: DataFrame, k: int, target_recall: float) -
         pages = (batch[part] for batch in batches for part in runs_within(np.ones(len(batch), int), PAGE_VECTORS))
         return _scan(((asked, page.to_struct_array()) for page in pages), k)
 
-    truth = _best(index.vectors.entries.mapInArrow(brute_force, _MATCHES), "asked", ["first_id", "entry"], k)
+    everything = index.vectors.entries.withColumn("mask", F.lit(1))
+    truth = _best(everything.mapInArrow(brute_force, _MATCHES), "asked", ["first_id", "entry"], k)
     homes = index.postings.join(F.broadcast(truth), "entry").select("asked", "position", "list").toArrow()
     query, home = np.searchsorted(sample["entry"].to_numpy(), homes["asked"].to_numpy()), homes["list"].to_numpy()
     neighbours, neighbour = np.unique(query * k + homes["position"].to_numpy(), return_inverse=True)
@@ -122,7 +124,7 @@ def _scan_lists(index: VectorIndex, queries: DataFrame, k: int, probing: Probing
         lists, distances = graph.value.nearest(on_sphere(matrix), probing.width)
         too_few_so_far = np.cumsum(list_sizes[lists], axis=1) - list_sizes[lists] < k
         chosen, outliers = too_few_so_far | (_ratios(distances) <= probing.ratio), len(list_sizes) - 1
-        return np.insert(lists, 0, outliers, axis=1), np.insert(chosen, 0, list_sizes[outliers] > 0, axis=1)
+        return bundled(np.insert(lists, 0, outliers, axis=1), np.insert(chosen, 0, list_sizes[outliers] > 0, axis=1))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs = (pair for batch in batches for pair in zip(batch["queries"], batch["entries"]))
@@ -149,9 +151,12 @@ def _match(queries: pa.StructArray, entries: pa.StructArray, k: int) -> np.ndarr
     asked, stored = (as_matrix(side.field("vector"), len(side[0]["vector"])) for side in (queries, entries))
     first_ids = entries.field("first_id").to_numpy()
     by_id = np.argsort(first_ids)
-    scores = asked @ stored[by_id].T
+    is_chosen = queries.field("mask").to_numpy()[:, None] & entries.field("mask").to_numpy()[by_id] > 0
+    scores = np.where(is_chosen, asked @ stored[by_id].T, -np.inf)
+    # An entry that is posted in several lists of the page takes as many places.
+    k += len(entries) - len(entries.field("entry").unique())
     bar = np.partition(scores, max(len(stored) - k, 0), axis=1)[:, [max(len(stored) - k, 0)]]
-    above, level = scores > bar, scores == bar
+    above, level = scores > bar, (scores == bar) & is_chosen
     query, column = np.nonzero(above | level & (level.cumsum(axis=1) <= k - above.sum(axis=1, keepdims=True)))
     found = by_id[column]
     # A matrix product rounds differently from page to page. Summed by itself, a pair scores the same everywhere.

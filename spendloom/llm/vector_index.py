@@ -16,7 +16,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendloom.llm.arrays import as_lists, bounds_of
+from spendloom.llm.arrays import as_lists, bounds_of, owners, run_heads
 from spendloom.llm.centroids import CentroidGraph, balanced_centroids
 from spendloom.llm.samples import lowest_lots
 from spendloom.llm.tasks import ship_package
@@ -25,7 +25,9 @@ from spendloom.operators.ordered import top_per_group
 from spendloom.operators.unions import stack
 from spendloom.sources.workspace import materialize
 
-PAGE_VECTORS = 1024
+PAGE_VECTORS = 2048
+# So many neighbouring lists are scanned together, and a query travels once for all of them that it has chosen.
+BUNDLE_LISTS = 8
 POSTING_BEAM = 12
 SAMPLED_PER_LIST = 8
 OUTLIER_FACTOR = 2
@@ -158,20 +160,35 @@ def post(entries: DataFrame, dimension: int, choose: Callable[[np.ndarray], tupl
     return listed.select(*entries.columns, F.posexplode("lists").alias("choice", "list"))
 
 
+def bundled(lists: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A choice of lists as a choice of bundles, each coded as its number above a bit mask of its chosen lists."""
+    order = np.argsort(lists, axis=1)
+    bundles, places = np.divmod(np.take_along_axis(lists, order, 1), BUNDLE_LISTS)
+    heads = np.flatnonzero(run_heads(owners(np.full(len(lists), lists.shape[1])), bundles.ravel()))
+    masks = np.zeros_like(bundles)
+    masks.flat[heads] = np.add.reduceat((np.take_along_axis(chosen, order, 1) << places).ravel(), heads)
+    return bundles << BUNDLE_LISTS | masks, masks > 0
+
+
 def page_pairs(probes: DataFrame, postings: DataFrame) -> DataFrame:
-    """A row of ``queries`` and ``entries`` for each page of a list's probes and each page of its postings.
+    """A row of ``queries`` and ``entries`` for each page of a bundle's :func:`bundled` probes and each of its postings.
 
-    A page has about ``PAGE_VECTORS`` at most, and most lists are one page on either side. It takes a single shuffle.
+    A page has about ``PAGE_VECTORS`` at most. A query has chosen an entry if their masks meet. It takes one shuffle.
     """
+    number = F.col("list")
+    probes = probes.withColumns({"list": F.shiftright(number, BUNDLE_LISTS), "mask": number % (1 << BUNDLE_LISTS)})
+    postings = postings.withColumns(
+        {"list": F.expr(f"int(list DIV {BUNDLE_LISTS})"), "mask": F.expr(f"shiftleft(1, list % {BUNDLE_LISTS})")}
+    )
     sides = {"queries": F.col("is_query"), "entries": ~F.col("is_query")}
     both = stack([probes.withColumn("is_query", F.lit(True)), postings.withColumn("is_query", F.lit(False))])
     sizes = both.groupBy("list").agg(*(F.ceil(F.count_if(on) / PAGE_VECTORS).alias(side) for side, on in sides.items()))
-    # One row per centroid, so as bounded as the centroids themselves.
+    # One row per bundle, so as bounded as the centroids themselves.
     placed = both.join(F.broadcast(sizes.where("queries > 0 AND entries > 0")), "list")
     for side, is_on_side in sides.items():
         own_page, all_pages = F.array(F.pmod(F.xxhash64("entry"), side)), F.sequence(F.lit(0), F.col(side) - 1)
         placed = placed.withColumn(f"{side}_page", F.explode(F.when(is_on_side, own_page).otherwise(all_pages)))
-    item = F.struct("entry", "first_id", "vector")
+    item = F.struct("entry", "first_id", "vector", "mask")
     pages = (F.collect_list(F.when(is_on_side, item)).alias(side) for side, is_on_side in sides.items())
     return placed.groupBy("list", "queries_page", "entries_page").agg(*pages).select(*sides)
 
