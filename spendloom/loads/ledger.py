@@ -5,7 +5,7 @@ content, and is owed as often as any one state of the source has had it. The sea
 makes a run cost what has changed and not what the source holds:
 
 1. A *file* whose path, size and time are in the manifest is not opened. Its rows per load hour, and the sum of their
-   digests, are remembered. A table or a query has no files, and is summed up per hour anew, without a shuffle of rows.
+   digests, are remembered. A source without files, such as a query, is summed up per hour anew; no row is shuffled.
 2. An *hour* whose sums have been seen before has nothing new. All rows of an hour that has never been seen are new.
 3. Only in the remaining hours is each *row* counted against those taken, and only digests are shuffled for that.
 """

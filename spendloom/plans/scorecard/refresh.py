@@ -40,8 +40,10 @@ def refresh_tables(
     ``run_id`` is part of the label: pass a new one to rebuild everything. ``strict`` rejects a scorecard with
     infinite totals instead of publishing those as null.
     """
+    checked = list(read_sources(spark, sources))
+    states = dict(zip(checked, concurrently(spark, lambda name: source_state(spark, sources, name), checked)))
+    # Opened after the states were taken, so that no label speaks for a file that came too late to be read.
     raw = read_sources(spark, sources)
-    states = dict(zip(raw, concurrently(spark, lambda name: source_state(spark, sources, name), list(raw))))
     tables = {name: Table(spark, f"{target}/{name}") for name in CONTROLS}
 
     def update(name: str, inputs: Iterable[str], write: Callable[[Table, str], object]) -> DataFrame:

@@ -14,10 +14,13 @@ table name to a DataFrame or to one of these addresses:
 =======================  ==============================================================
 """
 
+import re
 from collections.abc import Iterable, Mapping
 from os import PathLike
 from typing import NamedTuple
+from urllib.parse import unquote
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -26,7 +29,7 @@ from spendloom.functions.digests import checksum, row_digest
 from spendloom.session import concurrently
 from spendloom.sources.extracts import read_extract
 from spendloom.sources.schemas import SOURCE_SCHEMAS
-from spendloom.sources.tables import Table
+from spendloom.sources.tables import UPSERT, Table
 
 Sources = str | PathLike | Mapping[str, DataFrame | str]
 
@@ -63,6 +66,9 @@ def open_address(spark: SparkSession, address: DataFrame | str) -> DataFrame:
     kind, _, rest = address.partition(":")
     match kind:
         case "table":
+            # A session remembers a table's files, and would miss those that another writer has added since.
+            if not spark.catalog.isCached(rest):
+                spark.catalog.refreshTable(rest)
             return spark.table(rest)
         case "sql":
             return spark.sql(rest)
@@ -89,14 +95,21 @@ def read_source(spark: SparkSession, sources: Sources, name: str, schema: str |
 
 
 def open_feed(spark: SparkSession, sources: Sources, name: str) -> Feed:
-    """A source with the list of its files. A query or a DataFrame has none: the same files could give other rows."""
-    return Feed(read_source(spark, sources, name), _listing(spark, _address(sources, name)))
+    """A source with the list of its files, unless the same files could give other rows.
+
+    Paths have such a list, as do Parquet and ORC tables of the catalog and published tables without pending upserts.
+    A view, a query, a DataFrame and a table of any other format have none.
+    """
+    address, rows = _address(sources, name), read_source(spark, sources, name)
+    return Feed(rows, _files_behind(rows) if _is_plain_table(address, rows) else _listing(spark, address))
 
 
 def source_state(spark: SparkSession, sources: Sources, name: str) -> str:
-    """A text that changes when a source does. Files are only listed; any other source is read."""
+    """A text that changes when a source does. It is read only if it has no list of files; see :func:`open_feed`."""
     files = _listing(spark, _address(sources, name))
-    parts = read_source(spark, sources, name) if files is None else files.select("path", "length", "modificationTime")
+    if files is None:
+        rows, files = open_feed(spark, sources, name)
+    parts = rows if files is None else files.select("path", "length", "modificationTime")
     return str(tuple(parts.agg(F.count("*"), checksum(row_digest(parts.columns))).first()))
 
 
@@ -113,6 +126,34 @@ def _listing(spark: SparkSession, address: DataFrame | str) -> DataFrame | None:
     return None if kind in _OTHER_KINDS else spark.read.load(rest if kind in _FILE_KINDS else address, "binaryFile")
 
 
+def _is_plain_table(address: DataFrame | str, rows: DataFrame) -> bool:
+    """Whether the address is a table whose ``rows`` are the content of its files and nothing else."""
+    if isinstance(address, DataFrame) or not address.startswith(("table:", "published:")) or not _knows_its_files(rows):
+        return False
+    spark, (kind, _, name) = rows.sparkSession, address.partition(":")
+    if kind == "published":
+        return Table(spark, name).latest().kind != UPSERT
+    details = {entry.col_name: entry.data_type for entry in spark.sql(f"DESCRIBE EXTENDED {name}").collect()}
+    # The catalog holds the values of a partition column, and can change them without touching a file.
+    partitioned_by = {column.name.lower() for column in spark.catalog.listColumns(name) if column.isPartition}
+    return details.get("Provider", "").lower() in ("parquet", "orc") and partitioned_by.isdisjoint(rows.columns)
+
+
+def _knows_its_files(rows: DataFrame) -> bool:
+    try:
+        rows.metadataColumn("_metadata")
+    except AnalysisException:
+        return False
+    return True
+
+
+def _files_behind(rows: DataFrame) -> DataFrame | None:
+    """The files of a table, if it has any. Partitions may lie anywhere, so each one's folder is listed."""
+    folders = sorted({unquote(file.rpartition("/")[0]) for file in rows.inputFiles()})
+    patterns = [re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", folder) for folder in folders]
+    return rows.sparkSession.read.load(patterns, "binaryFile") if patterns else None
+
+
 def _address(sources: Sources, name: str) -> DataFrame | str:
     addresses = sources if isinstance(sources, Mapping) else folder_addresses(sources)
     if name not in addresses:

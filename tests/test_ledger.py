@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from spendloom import jobs
 from spendloom.loads.batches import SourceChangedError, apply_new_loads
-from spendloom.sources.readers import Feed, open_feed
+from spendloom.plans.scorecard import refresh
+from spendloom.sources.readers import Feed, folder_addresses, open_feed, source_state
 from spendloom.sources.schemas import SOURCE_SCHEMAS
 from spendloom.sources.sinks import export
-from spendloom.sources.tables import Table
+from spendloom.sources.tables import KeyedTable, Table
 from tests.support import arrow_table, frame, invoice, rows, stopped_at
 
 
@@ -23,10 +24,30 @@ def rate(currency, loaded):
 
 
 def write_rates(file, *rates):
-    file.parent.mkdir(exist_ok=True)
+    file.parent.mkdir(parents=True, exist_ok=True)
     pq.write_table(arrow_table(SOURCE_SCHEMAS["fx_rates"], rates), file)
 
 
+def spoil(file):
+    """Corrupt a file on purpose, keeping its size and time: any further read of it would fail."""
+    untouched = file.stat()
+    file.write_bytes(bytes(untouched.st_size))
+    os.utime(file, ns=(untouched.st_atime_ns, untouched.st_mtime_ns))
+
+
+@pytest.fixture
+def create_table(spark, request):
+    """Enter a folder of rates in the catalog, as a Parquet table with any further columns, and return its name."""
+
+    def create(folder, more_columns="", layout=""):
+        name = f"rates_{abs(hash(request.node.name))}"
+        columns = SOURCE_SCHEMAS["fx_rates"] + more_columns
+        spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet {layout} LOCATION '{folder}'")
+        return name
+
+    return create
+
+
 @pytest.fixture
 def take(spark, tmp_path):
     """Scan a source of rates, given as rows or as an address, and return the currencies in each of the new loads."""
@@ -65,15 +86,90 @@ def test_files_in_the_manifest_are_opened_only_if_their_hours_change(take, tmp_p
     write_rates(folder / "2.parquet", rate("b", "2022-02-01"))
     assert take(folder) == ["ab"]
 
-    # Corrupted on purpose, with the same size and time: any further read of this file would fail.
-    untouched = (folder / "2.parquet").stat()
-    (folder / "2.parquet").write_bytes(bytes(untouched.st_size))
-    os.utime(folder / "2.parquet", ns=(untouched.st_atime_ns, untouched.st_mtime_ns))
+    spoil(folder / "2.parquet")
     assert take(folder) == []
     write_rates(folder / "3.parquet", rate("a", "2022-01-01"), rate("c", "2021-01-01"))
     assert take(folder) == ["c", "a"]
 
 
+def test_a_catalog_table_is_scanned_by_the_files_that_another_writer_adds(spark, take, create_table, tmp_path):
+    folder = tmp_path / "rates at 100%"
+    folder.mkdir()
+    address = f"table:{create_table(folder)}"
+    assert take(address) == [""]
+    write_rates(folder / "1.parquet", rate("a", "2022-01-01"))
+    assert take(address) == ["a"]
+
+    spoil(folder / "1.parquet")
+    before = source_state(spark, {"fx_rates": address}, "fx_rates")
+    assert take(address) == [] and source_state(spark, {"fx_rates": address}, "fx_rates") == before
+    write_rates(folder / "2.parquet", rate("b", "2021-01-01"))
+    assert take(address) == ["b"] and source_state(spark, {"fx_rates": address}, "fx_rates") != before
+
+
+def test_partitions_count_wherever_they_lie_and_only_while_they_are_entered(spark, take, create_table, tmp_path):
+    name = create_table(tmp_path / "rates", ", batch int", "PARTITIONED BY (batch)")
+    for folder, currencies in {"rates/batch=1": "a", "rates/batch=2": "ac", "elsewhere [1]": "b"}.items():
+        write_rates(tmp_path / folder / "part.parquet", *(rate(currency, "2022-01-01") for currency in currencies))
+    spark.sql(f"ALTER TABLE {name} ADD PARTITION (batch=1) PARTITION (batch=3) LOCATION '{tmp_path}/elsewhere [1]'")
+    assert take(f"table:{name}") == ["ab"]
+    assert open_feed(spark, {"fx_rates": f"table:{name}"}, "fx_rates").files.count() == 2
+
+    spark.sql(f"ALTER TABLE {name} DROP PARTITION (batch=1)")
+    spark.sql(f"ALTER TABLE {name} ADD PARTITION (batch=2)")
+    assert take(f"table:{name}") == ["c"]
+    spark.sql(f"ALTER TABLE {name} ADD PARTITION (batch=1)")
+    assert take(f"table:{name}") == ["a"]
+
+
+def test_rows_that_change_while_their_files_stay_are_noticed(spark, take, create_table, tmp_path):
+    name = create_table(tmp_path / "rates", layout="PARTITIONED BY (from_cur)")
+    frame(spark, "fx_rates", [rate("a", "2022-01-01")]).drop("from_cur").write.parquet(f"{tmp_path}/part")
+    for currency in "ab":
+        spark.sql(f"ALTER TABLE {name} ADD PARTITION (from_cur='{currency}') LOCATION '{tmp_path}/part'")
+        assert take(f"table:{name}") == [currency]
+        spark.sql(f"ALTER TABLE {name} DROP PARTITION (from_cur='{currency}')")
+    for currency in "cd":
+        query = f"SELECT *, '{currency}' AS from_cur FROM parquet.`{tmp_path}/part`"
+        spark.sql(f"CREATE OR REPLACE VIEW {name}_view AS {query}")
+        assert take(f"table:{name}_view") == [currency]
+
+
+def test_a_published_table_is_scanned_by_its_new_versions(spark, take, tmp_path):
+    table, address = Table(spark, f"{tmp_path}/rates", compact_after=3), f"published:{tmp_path}/rates"
+    for month, currency in enumerate("abc", 1):
+        table.append(frame(spark, "fx_rates", [rate(currency, f"2022-0{month}-01")]))
+        assert take(address) == [currency]
+    table.append(frame(spark, "fx_rates", [rate("a", "2022-01-01")]))
+    assert take(address) == ["a"]
+    assert open_feed(spark, {"fx_rates": address}, "fx_rates").files.count() == len(table.read().inputFiles())
+
+
+def test_rows_that_an_upsert_hides_are_not_taken(spark, take, tmp_path):
+    table = KeyedTable(spark, f"{tmp_path}/rates", ["loaded_at"])
+    for currency in "ab":
+        table.upsert(frame(spark, "fx_rates", [rate(currency, "2022-01-01")]))
+    assert take(f"published:{table.location}") == ["b"]
+
+
+def test_a_file_that_arrives_as_a_refresh_starts_is_not_passed_over(spark, sources, tmp_path, monkeypatch):
+    def write_lines(file, amount):
+        lines = [invoice(name, amount) for name in "ABCD"]
+        pq.write_table(arrow_table(SOURCE_SCHEMAS["spend_raw"], lines), tmp_path / "lines" / file)
+
+    def state_after_an_arrival(session, given, name):
+        if name == "spend_raw":
+            write_lines("2.parquet", 2)
+        return source_state(session, given, name)
+
+    (tmp_path / "lines").mkdir()
+    write_lines("1.parquet", 1)
+    monkeypatch.setattr(refresh, "source_state", state_after_an_arrival)
+    addresses = folder_addresses(sources()) | {"spend_raw": f"{tmp_path}/lines"}
+    staged = refresh.refresh_tables(spark, addresses, f"{tmp_path}/marts")["spend_facts"].read()
+    assert rows(staged, "spend") == [(1,)] * 3 + [(2,)] * 3
+
+
 def test_files_that_are_merged_or_rewritten_add_only_their_new_rows(take, tmp_path):
     old = [rate("a", "2022-01-01"), rate("b", "2022-01-01")]
     for number, row in enumerate(old):
