@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendloom.functions.nulls import all_present
-from spendloom.operators.joins import fan_out, lookup
+from spendloom.operators.joins import Step, fan_out, lookup, prepare_fan_out
 
 
 def usable_aliases(aliases: DataFrame) -> DataFrame:
@@ -27,16 +27,20 @@ def join_aliases(rows: DataFrame, aliases: DataFrame, name: str, sieve: bool = F
 
     With ``sieve``, rows whose name has no alias aren't shuffled even if the aliases are too many to broadcast.
     """
-    by_spelling = usable_aliases(aliases).select(F.col("org_name_variation").alias(name), "org_name")
-    return fan_out(rows, by_spelling, [name], sieve=sieve)
+    return fan_out(rows, _by_spelling(aliases, name), [name], sieve=sieve)
 
 
 def normalize_names(
     rows: DataFrame, aliases: DataFrame, name: str, out: str | None = None, sieve: bool = False
 ) -> DataFrame:
     """Put the proper name into ``out``, by default in place. A spelling with several alias rows multiplies its rows."""
-    joined = join_aliases(rows, aliases, name, sieve)
-    return joined.withColumn(out or name, F.coalesce("org_name", name)).drop("org_name")
+    return prepare_normalization(aliases, name, out, sieve)(rows)
+
+
+def prepare_normalization(aliases: DataFrame, name: str, out: str | None = None, sieve: bool = False) -> Step:
+    """Measure the aliases now, and return the step that applies :func:`normalize_names` to any rows."""
+    join = prepare_fan_out(_by_spelling(aliases, name), [name], sieve=sieve)
+    return lambda rows: join(rows).withColumn(out or name, F.coalesce("org_name", name)).drop("org_name")
 
 
 def normalize_names_once(rows: DataFrame, aliases: DataFrame, name: str, out: str | None = None) -> DataFrame:
@@ -62,3 +66,7 @@ def flag_proper_names(rows: DataFrame, aliases: DataFrame, name: str, flag: str
     """Add ``flag``: whether ``name`` is the proper name of some alias, be it rewritten or typed that way."""
     proper = usable_aliases(aliases).select(F.col("org_name").alias(name), F.lit(True).alias(flag)).distinct()
     return lookup(rows, proper, [name]).withColumn(flag, F.col(flag).isNotNull())
+
+
+def _by_spelling(aliases: DataFrame, name: str) -> DataFrame:
+    return usable_aliases(aliases).select(F.col("org_name_variation").alias(name), "org_name")

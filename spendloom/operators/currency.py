@@ -7,8 +7,10 @@ probe on currency and month. Lines are never sorted, nor shuffled as long as the
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from spendloom.functions.amounts import total
 from spendloom.functions.dates import month_end, month_number
-from spendloom.operators.joins import MAX_BROADCAST_ROWS, lookup
+from spendloom.operators.joins import Step, lookup, sized
+from spendloom.sources.workspace import materialize_observing
 
 BASE_CURRENCY = "USD"
 
@@ -35,19 +37,26 @@ def convert(lines: DataFrame, rates: DataFrame, base: str = BASE_CURRENCY) -> Da
     ``value_usd`` is the converted value, or the original where that is null. So a currency without rates counts as 0,
     while a negative foreign amount counts unconverted.
     """
-    periods = _validity_periods(rates)
+    return prepare_conversion(rates, base)(lines)
+
+
+def prepare_conversion(rates: DataFrame, base: str = BASE_CURRENCY) -> Step:
+    """Fix the ``rates`` as they are now, and return the step that applies :func:`convert` to any lines.
+
+    The rates are read once, so all lines see the same ones. The calendar's exact length is summed up on the way.
+    """
+    months = F.greatest(F.col("_last_month") - F.col("_first_month") + 1, F.lit(0))
+    periods, found = materialize_observing(_validity_periods(rates), periods=F.count("*"), months=total(months))
     cutoff, since, until = F.col("_cutoff"), F.col("_since"), F.col("_until")
-    current = periods.where(until.isNull()).selectExpr("_currency", "_since AS _last_since", "_rate AS _last_rate")
+    current = periods.where(until.isNull()).selectExpr(
+        "_currency", "_since AS _last_since", "_rate AS _last_rate", "true AS _is_listed"
+    )
+    current, calendar = sized(current, found.periods), sized(_month_ends(periods), found.months)
     probes = {
         "_currency": F.when(is_convertible(base), F.col("line_currency")),
         "_month": month_number("po_created_date"),
         "_cutoff": month_end(F.col("po_created_date")),
     }
-    strategy = "broadcast" if _calendar_bound(rates) <= MAX_BROADCAST_ROWS else "merge"
-    current = current.withColumn("_is_listed", F.lit(True)).hint(strategy)
-    calendar = _month_ends(periods).hint(strategy)
-    rated = lookup(lines.withColumns(probes), current, ["_currency"])
-    rated = lookup(rated, calendar, ["_currency", "_month"], condition=(since <= cutoff) & (cutoff < until))
 
     takes_last = F.col("_is_listed") & (cutoff.isNull() | (F.col("_last_since") <= cutoff))
     multiplier = (
@@ -55,32 +64,35 @@ def convert(lines: DataFrame, rates: DataFrame, base: str = BASE_CURRENCY) -> Da
         .when(since.isNotNull(), F.col("_rate"))
         .when(F.col("_currency").isNotNull(), 0)
     )
-    rated = rated.select(
-        *lines.columns,
+    rate = [
         (takes_last.eqNullSafe(True) | since.isNotNull()).alias("has_rate"),
         F.when(takes_last, F.col("_last_since")).otherwise(since).alias("effective_at"),
         multiplier.alias("rate_multiplier"),
-    )
-    converted = rated.withColumn("value_po_converted", F.col("value_po") * F.col("rate_multiplier"))
-    return converted.withColumn("value_usd", F.coalesce("value_po_converted", "value_po"))
+    ]
 
+    def convert_lines(lines: DataFrame) -> DataFrame:
+        rated = lookup(lines.withColumns(probes), current, ["_currency"])
+        rated = lookup(rated, calendar, ["_currency", "_month"], condition=(since <= cutoff) & (cutoff < until))
+        rated = rated.select(*lines.columns, *rate)
+        converted = rated.withColumn("value_po_converted", F.col("value_po") * F.col("rate_multiplier"))
+        return converted.withColumn("value_usd", F.coalesce("value_po_converted", "value_po"))
 
-def _calendar_bound(rates: DataFrame) -> int:
-    """About the most rows that the calendar can have: one per rate, and one per currency and month that they span."""
-    months = F.zeroifnull(month_number(F.max("effdt")) - month_number(F.min("effdt")))
-    return rates.select(F.count("*") + F.approx_count_distinct("from_cur") * months).collect()[0][0]
+    return convert_lines
 
 
 def _validity_periods(rates: DataFrame) -> DataFrame:
-    """The highest ``_rate`` per currency and date, valid ``_since`` then ``_until`` the next. Undated comes first."""
+    """The highest ``_rate`` per currency and date, valid ``_since`` then ``_until`` the next. Undated comes first.
+
+    A closed period touches the last days of the months from ``_first_month`` to ``_last_month``.
+    """
     by_date = rates.groupBy(F.col("from_cur").alias("_currency"), F.col("effdt").alias("_since"))
-    until = F.lead("_since").over(Window.partitionBy("_currency").orderBy("_since"))
-    return by_date.agg(F.max("rate_mult").alias("_rate")).withColumn("_until", until)
+    following, until = F.lead("_since").over(Window.partitionBy("_currency").orderBy("_since")), F.col("_until")
+    last = month_number(until) - (until.cast("date") < F.last_day(until)).cast("int")
+    periods = by_date.agg(F.max("rate_mult").alias("_rate")).withColumn("_until", following)
+    return periods.withColumns({"_first_month": month_number("_since"), "_last_month": last})
 
 
 def _month_ends(periods: DataFrame) -> DataFrame:
     """Each closed period once for every ``_month`` whose last day it touches: about one row per currency and month."""
-    until = F.col("_until")
-    first = month_number("_since")
-    last = month_number(until) - (until.cast("date") < F.last_day(until)).cast("int")
-    return periods.where(first <= last).withColumn("_month", F.explode(F.sequence(first, last)))
+    months = F.explode(F.sequence("_first_month", "_last_month"))
+    return periods.where("_first_month <= _last_month").withColumn("_month", months)

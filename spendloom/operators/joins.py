@@ -7,9 +7,12 @@ Spark then can't reuse the partitioning of an aggregate.
 Where a key has many rows on several sides, a few bytes can yield a huge product. Such a key is cut into a grid of tiles
 with one axis per side (Afrati and Ullman, 2010). A row is assigned to one line of its own axis and copied along all the
 others, so that every combination of rows meets in exactly one tile. No partial product is ever shuffled.
+
+Choosing a plan takes a small job over the joined tables. The ``prepare`` functions run it without the other side, so it
+can overlap with the jobs that produce that side.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import accumulate
 from math import prod
 from operator import mul
@@ -24,6 +27,8 @@ from spendloom.operators.skew import commonest
 from spendloom.operators.unions import stack
 from spendloom.sources.workspace import is_small, materialize, materialize_observing, reads_little, shuffle_partitions
 
+Step = Callable[[DataFrame], DataFrame]
+
 FEW_MATCHES = 64
 
 # Spark judges a broadcast by compressed bytes, and repeated rows compress to nothing. So their number is bounded too,
@@ -77,14 +82,26 @@ def fan_out(
     ``sieve`` suits rows that are cheap to read twice and often lack a match. If the table can't be broadcast, a Bloom
     filter of its keys is, and only the rows that pass it are shuffled.
     """
+    return prepare_fan_out(table, keys, how, null_safe=null_safe, sieve=sieve)(rows)
+
+
+def prepare_fan_out(
+    table: DataFrame, keys: Sequence[str], how: str = "left", *, null_safe: bool = False, sieve: bool = False
+) -> Step:
+    """Measure ``table`` now, and return the step that applies :func:`fan_out` to any rows."""
     table = table if null_safe else table.where(all_present(*keys))
     ((hottest, *size),) = table.select(commonest(table, keys, 1), F.count("*"), total(_width(table))).collect()
     matches = sum(count for _, count in hottest)
     if not sieve or (is_small(table) and _fits(*size)):
-        return _join(rows, [_guarded(table, *size)], keys, how, matches)
-    possible, unmatched = BloomFilter(table, keys, size[0]).split(rows)
-    joined = _join(possible, [table.hint("merge")], keys, how, matches)
-    return stack([joined, unmatched]) if how == "left" else joined
+        return lambda rows: _join(rows, [_guarded(table, *size)], keys, how, matches)
+    known_keys = BloomFilter(table, keys, size[0])
+
+    def sieved_join(rows: DataFrame) -> DataFrame:
+        possible, unmatched = known_keys.split(rows)
+        joined = _join(possible, [table.hint("merge")], keys, how, matches)
+        return stack([joined, unmatched]) if how == "left" else joined
+
+    return sieved_join
 
 
 def fan_out_all(
@@ -94,11 +111,19 @@ def fan_out_all(
 
     Counts that stand out in no single table can multiply to a huge one, so here the tables' keys are counted exactly.
     """
+    return prepare_fan_out_all(tables, keys, how, null_safe=null_safe)(rows)
+
+
+def prepare_fan_out_all(
+    tables: Sequence[DataFrame], keys: Sequence[str], how: str = "left", *, null_safe: bool = False
+) -> Step:
+    """Measure the ``tables`` now, and return the step that applies :func:`fan_out_all` to any rows."""
     tables = [table if null_safe else table.where(all_present(*keys)) for table in tables]
     per_key, counts = _rows_per_key(tables, keys)
     sizes = (F.struct(total(f"_rows_{side}"), total(f"_bytes_{side}")) for side in range(len(tables)))
     ((matches, *sizes),) = per_key.select(F.zeroifnull(F.max(prod(counts))), *sizes).collect()
-    return _join(rows, [_guarded(table, *size) for table, size in zip(tables, sizes)], keys, how, matches)
+    guarded = [_guarded(table, *size) for table, size in zip(tables, sizes)]
+    return lambda rows: _join(rows, guarded, keys, how, matches)
 
 
 def _join(rows: DataFrame, tables: Sequence[DataFrame], keys: Sequence[str], how: str, matches: float) -> DataFrame:

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from spendloom.columns import TYPED_NAME
 from spendloom.operators import pareto
-from spendloom.operators.aliases import normalize_names
+from spendloom.operators.aliases import prepare_normalization
 from spendloom.operators.joins import fan_out
+from spendloom.session import together
 from spendloom.sources.workspace import reusable
 
 
@@ -19,7 +20,10 @@ def rows_of_frequent_names(rows: DataFrame, aliases: DataFrame, share_as: str, t
     Aliases are attached to the kept names and not to the rows. The alias table grows with the data, but the cut keeps
     at most a million names, so the rows can usually meet their match without being shuffled.
     """
-    kept = pareto.cut(pareto.weigh_by_count(rows, TYPED_NAME), TYPED_NAME, threshold=threshold)
-    shares = kept.select(TYPED_NAME, F.col("share").alias(share_as))
-    names = normalize_names(shares, aliases, TYPED_NAME, "supplier_name_normalized")
+    kept, normalize = together(
+        rows.sparkSession,
+        lambda: pareto.cut(pareto.weigh_by_count(rows, TYPED_NAME), TYPED_NAME, threshold=threshold),
+        lambda: prepare_normalization(aliases, TYPED_NAME, "supplier_name_normalized"),
+    )
+    names = normalize(kept.select(TYPED_NAME, F.col("share").alias(share_as)))
     return fan_out(rows, reusable(names), [TYPED_NAME], "inner")

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from spendloom.operators import pareto
-from spendloom.operators.currency import convert
+from spendloom.operators.currency import prepare_conversion
 from spendloom.plans.staging.frequent import rows_of_frequent_names
+from spendloom.session import together
 from spendloom.sources.readers import Sources, conform, read_sources
 from spendloom.sources.tables import publish
 
@@ -22,8 +23,12 @@ def stage_orders(
     po_lines: DataFrame, supplier_aliases: DataFrame, fx_rates: DataFrame, threshold: float = pareto.THRESHOLD
 ) -> DataFrame:
     """The lines of the most frequent supplier names, with proper names and month-end values in USD."""
-    named = rows_of_frequent_names(po_lines, supplier_aliases, "po_count_percentage", threshold)
-    return conform(convert(named, fx_rates), SCHEMA, "po_facts")
+    named, convert = together(
+        po_lines.sparkSession,
+        lambda: rows_of_frequent_names(po_lines, supplier_aliases, "po_count_percentage", threshold),
+        lambda: prepare_conversion(fx_rates),
+    )
+    return conform(convert(named), SCHEMA, "po_facts")
 
 
 def po_facts(

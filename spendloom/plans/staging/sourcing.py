@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from spendloom.functions.dimensions import SEVERAL_COUNTRIES, SEVERAL_REGIONS, collapse_list
 from spendloom.operators.aliases import normalize_names
-from spendloom.operators.joins import fan_out, fan_out_all
+from spendloom.operators.joins import fan_out, prepare_fan_out_all
+from spendloom.session import together
 from spendloom.sources.readers import Sources, conform, read_sources
 from spendloom.sources.tables import publish
 
@@ -40,8 +41,12 @@ def stage_sourcing(
     product decides over how many tasks the project is spread.
     """
     tables = [_projects(s2c_summary), s2c_contact.drop("loaded_at")]
-    facts = fan_out_all(_suppliers(s2c_detail, supplier_aliases), tables, ["projectid"], null_safe=True)
-    return conform(facts, SCHEMA, "s2c_facts")
+    suppliers, join_projects = together(
+        s2c_detail.sparkSession,
+        lambda: _suppliers(s2c_detail, supplier_aliases),
+        lambda: prepare_fan_out_all(tables, ["projectid"], null_safe=True),
+    )
+    return conform(join_projects(suppliers), SCHEMA, "s2c_facts")
 
 
 def s2c_facts(spark: SparkSession, sources: Sources, target: str | None = None) -> DataFrame:

@@ -5,6 +5,7 @@ from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import copy_context
+from operator import call
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -49,6 +50,11 @@ def concurrently(spark: SparkSession, step: Callable[[Item], Result], items: Seq
         return list(results.values())
 
 
+def together(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """The results of unlike steps, which run :func:`concurrently`."""
+    return concurrently(spark, call, steps)
+
+
 @contextmanager
 def in_progress(
     spark: SparkSession, step: Callable[[Item], Result], items: Collection[Item]

@@ -1,5 +1,10 @@
+import pytest
+from pyspark.sql import functions as F
+
 from spendloom.jobs import convert_currency, fx_month_end_rates, fx_restatement
-from tests.support import rows
+from spendloom.operators import joins
+from spendloom.operators.currency import convert, prepare_conversion
+from tests.support import frame, rows
 
 
 def rate(currency, effective, multiplier, loaded="2020-01-01"):
@@ -48,6 +53,26 @@ def test_worked_conversions(spark, sources, at_both_sizes):
     assert rows(converted, "line_number", "rate_multiplier", "value_po_converted", "value_usd") == expected
 
 
+def test_prepared_rates_are_read_once_for_any_number_of_conversions(spark):
+    rates_read = spark.sparkContext.accumulator(0)
+    meter = F.udf(lambda _: rates_read.add(1) is None, "boolean").asNondeterministic()
+    conversion = prepare_conversion(frame(spark, "fx_rates", RATES).where(meter("loaded_at")))
+    for given, _, _, value in CONVERSIONS[:2]:
+        assert rows(conversion(frame(spark, "po_lines", [given])), "value_usd") == [(value,)]
+    assert rates_read.value == len(RATES)
+
+
+@pytest.mark.parametrize("most_rows, is_broadcast", [(24, True), (23, False)])
+def test_the_calendar_is_broadcast_by_its_exact_length(spark, capsys, monkeypatch, most_rows, is_broadcast):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", most_rows)
+    # The lone rate with a mistyped year closes no period, and so adds no month.
+    rates = [rate("EUR", "2021-01-01", "2"), rate("EUR", "2023-01-01", "3"), rate("CHF", "9023-01-01", "1")]
+    converted = convert(frame(spark, "po_lines", [line("EUR", 10, "2022-12-05")]), frame(spark, "fx_rates", rates))
+    converted.explain()
+    assert ("SortMergeJoin" not in capsys.readouterr().out) == is_broadcast
+    assert rows(converted, "value_usd") == [(20,)]
+
+
 def test_closing_rates_are_carried_to_the_last_month_of_any_currency(spark, sources):
     months = rows(fx_month_end_rates(spark, sources(fx_rates=RATES)), "from_cur", "eff_month", "rates_published")
     published = {"EUR": [4, 0, 0, 1], "GBP": [1, 0, 0, 0]}
