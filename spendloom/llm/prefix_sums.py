@@ -17,21 +17,23 @@ def with_prefix_sums(rows: DataFrame, order: Sequence[str], size: str) -> DataFr
 
     The rows are sorted into ranges, and each task counts along its own. Only one total per range is collected, to give
     every range its offset. ``rows`` is read twice. ``order`` must tell all rows apart, so that any run can be split.
+
+    The rows stay in the JVM, and only their sizes pass through Python. A window would shuffle them a second time.
     """
 
-    def count_along(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count_along(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         rows_so_far = size_so_far = 0
         for batch in batches:
-            sizes = batch[size].to_numpy().astype(np.int64)
-            batch = batch.append_column("rows_before", pa.array(rows_so_far + np.arange(len(sizes))))
-            yield batch.append_column("size_before", pa.array(size_so_far + np.cumsum(sizes) - sizes))
+            sizes = batch.to_numpy().astype(np.int64)
+            before = [rows_so_far + np.arange(len(sizes)), size_so_far + np.cumsum(sizes) - sizes]
+            yield pa.StructArray.from_arrays(before, ["rows_before", "size_before"])
             rows_so_far, size_so_far = rows_so_far + len(sizes), size_so_far + sizes.sum()
 
     ship_package(rows.sparkSession)
     ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("range", F.spark_partition_id())
-    schema = ranged.withColumns(dict.fromkeys(["rows_before", "size_before"], F.lit(None).cast("bigint"))).schema
+    in_range = F.arrow_udf(count_along, "rows_before bigint, size_before bigint").asNondeterministic()
     # Range bounds are drawn at random, so the totals and the result must read the same written rows.
-    counted = materialize(ranged.mapInArrow(count_along, schema))
+    counted = materialize(ranged.withColumn("in_range", in_range(size)).select("*", "in_range.*").drop("in_range"))
     totals = counted.groupBy("range").agg(F.count("*").alias("rows_before"), F.sum(size).alias("size_before")).collect()
 
     def offset(name: str) -> Column:

@@ -32,16 +32,18 @@ def assign_shards(
             arrival=F.monotonically_increasing_id(),
         )
     )
-    total, largest = sized.agg(F.greatest(F.sum("size"), F.lit(1)), F.max("size")).first()
+    total, largest = sized.agg(F.greatest(F.sum("size"), F.lit(1)), F.zeroifnull(F.max("size"))).first()
     placed = with_prefix_sums(sized, ["group", "key", "arrival"], "size")
 
-    def shard_at(part: float) -> Column:
-        position = F.col("size_before") + F.col("size") * part
+    def shard_at(part: float, shift: int = 0) -> Column:
+        position = F.col("size_before") + shift + F.col("size") * part
         return F.least(F.floor(position * shards / total), F.lit(shards - 1)).cast("int")
 
-    # Both broadcasts hold at most one row per shard.
-    groups = placed.groupBy("group").agg(F.min("size_before").alias("size_before"), F.sum("size").alias("size"))
+    # A small group on a cut lies within this reach of it, and a larger one shows more than the largest row there.
+    near_a_cut = placed.where(shard_at(0.0, -largest - 1) != shard_at(1.0, largest + 1))
+    groups = near_a_cut.groupBy("group").agg(F.min("size_before").alias("size_before"), F.sum("size").alias("size"))
     on_a_cut = groups.where((shard_at(0.0) != shard_at(1.0)) & (F.col("size") <= F.lit(largest)))
+    # Both broadcasts hold at most one row per shard.
     kept_whole = F.broadcast(on_a_cut.select("group", shard_at(0.5).alias("shard")))
     assigned = placed.join(kept_whole, "group", "left").withColumn("shard", F.coalesce("shard", shard_at(0.5)))
     first_rows = F.broadcast(assigned.groupBy("shard").agg(F.min("rows_before").alias("first_row")))

@@ -1,16 +1,17 @@
 import random
 import zlib
 from collections import Counter, defaultdict
-from itertools import accumulate
+from itertools import accumulate, groupby
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from spendloom.llm.prefix_sums import with_prefix_sums
 from spendloom.llm.queries import balanced_shards
 from spendloom.llm.sharding import assign_shards, write_shards
 from tests.llm.support import ODD_TEXTS, ask, assert_clashing_columns_survive, corpus, with_clashing_columns
-from tests.support import frame, in_order, rows
+from tests.support import frame, in_order, rows, settings
 
 
 def assert_balanced_and_gapless(placed, shards):
@@ -49,6 +50,28 @@ def test_small_groups_stay_whole_and_a_huge_one_is_divided(spark):
     assert_balanced_and_gapless(rows(assigned, "shard", "slot", "bytes"), 9)
 
 
+@pytest.mark.parametrize("shards", [40, 700])
+def test_groups_are_placed_as_by_a_loop_over_all_of_them(spark, shards):
+    chance = random.Random(shards)
+    members = [chance.choice([1, 2, 3, 5, 60]) for _ in range(300)]
+    given = in_order((team, chance.choice([0, 1, 2, 3, 9])) for team, n in enumerate(members) for _ in range(n))
+    total, start, expected = sum(size for _, size in given), 0, []
+    for team, group in groupby(given, lambda row: row[0]):
+        sizes = [size for _, size in group]
+        for size, end in zip(sizes, accumulate(sizes)):
+            middle = start + (sum(sizes) / 2 if sum(sizes) <= 9 else end - size / 2)
+            expected.append((team, size, min(int(middle * shards / total), shards - 1)))
+        start += sum(sizes)
+    table = frame(spark, "team int, bytes int", given)
+    assert rows(assign_shards(table, shards, F.col("bytes"), ["bytes"], F.col("team")).drop("slot")) == expected
+
+
+def test_prefix_sums_run_on_over_batches_and_ranges(spark, as_if_large):
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        summed = with_prefix_sums(spark.range(200).repartition(3), ["id"], "id")
+    assert rows(summed, "id", "rows_before", "size_before") == [(n, n, sum(range(n))) for n in range(200)]
+
+
 @pytest.mark.parametrize("odd", [False, True])
 def test_every_document_is_measured_and_placed(spark, warehouse, tmp_path, odd):
     ordinary = rows(ask(warehouse, "SELECT doc_id, text FROM documents"))
