@@ -10,7 +10,7 @@ from spendloom.llm.arrays import bounds_of, sums
 from spendloom.llm.frames import row_hash, tuck, untuck
 from spendloom.llm.hamming_join import spanning_links
 from spendloom.llm.tasks import with_text_columns
-from spendloom.llm.words import Words
+from spendloom.llm.words import NOT_SPACE, SLICE_BYTES, Words, parts
 from spendloom.operators.graph import connected_components
 from spendloom.operators.joins import lookup
 from spendloom.operators.ordered import top_per_group
@@ -21,23 +21,31 @@ SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
 
 
-def fingerprints(texts: pa.Array, shingle_words: int = SHINGLE_WORDS) -> np.ndarray:
+def fingerprints(texts: pa.Array, shingle_words: int = SHINGLE_WORDS, part_bytes: int = SLICE_BYTES) -> np.ndarray:
     """The bits that are set in over half of the XXH64 hashes of each text's shingles, repeats included.
 
     Words lie between ASCII white space, with A to Z in lower case, and a shingle joins them by single spaces.
+    A single long text votes in parts of about ``part_bytes``, which gives the same bits.
     """
-    words = Words.of(texts, lower=True)
+    votes, voters = np.zeros((64, len(texts)), np.int64), np.zeros(len(texts), np.int64)
+    for number, (part, _) in enumerate(parts(texts, NOT_SPACE, part_bytes, overlap=shingle_words - 1)):
+        words = Words.of(part, lower=True)
+        if number and len(words) < shingle_words:
+            break  # Too few words are a shingle only if they are the whole text.
+        hashes, per_text = _shingle_hashes(words, shingle_words)
+        voters, bounds = voters + per_text, bounds_of(per_text)
+        # Each pass counts two bits, one in either half of a 64-bit sum.
+        for bit in range(32):
+            votes[bit::32] += sums(hashes >> bit & (1 << 32 | 1), bounds).view(np.uint32).reshape(-1, 2).T
+    return np.packbits(votes.T > voters[:, None] // 2, bitorder="little").view(np.int64)
+
+
+def _shingle_hashes(words: Words, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
     data, edges = words.single_spaced()
     starts, stops, per_text = words.shingles(shingle_words)
     line, places = data.tobytes(), zip(memoryview(edges[starts]), memoryview(edges[stops] - 1))
-    hashes = np.fromiter((xxh64_intdigest(line[start:stop], SEED) for start, stop in places), np.uint64, len(starts))
-
-    # Each pass counts two bits, one in either half of a 64-bit sum.
-    bounds, halves = bounds_of(per_text), np.zeros((len(texts), 2), np.uint32)
-    for bit in range(32):
-        votes = sums(hashes >> bit & (1 << 32 | 1), bounds).view(np.uint32).reshape(-1, 2)
-        halves |= (votes > per_text[:, None] // 2).astype(np.uint32) << bit
-    return halves.view(np.int64).ravel()
+    hashes = (xxh64_intdigest(line[start:stop], SEED) for start, stop in places)
+    return np.fromiter(hashes, np.uint64, len(starts)), per_text
 
 
 def near_duplicate_groups(
@@ -50,7 +58,7 @@ def near_duplicate_groups(
 
     A text shorter than a shingle is one shingle. Null and blank texts have fingerprint 0, and are linked like any
     other. Repeated rows stay repeated. A null id is larger than every other, so it names a group only if all are null.
-    An empty table gives no rows. A text is hashed whole, which takes about 17 times its bytes in memory.
+    An empty table gives no rows. A long text is hashed in parts, and every one of its shingles votes.
     """
     printed = with_text_columns(
         documents.select("doc_id", "text", F.xxhash64("text").alias("text_hash")),

@@ -56,6 +56,14 @@ def test_fingerprints_follow_their_definition(spark):
     assert fingerprints(strings(["Été  B"]))[0] == spark.range(1).select(F.xxhash64(F.lit("Été b"))).first()[0]
 
 
+@pytest.mark.parametrize("part_bytes", [1, 6, 50])
+def test_a_text_has_the_same_fingerprint_in_parts_of_any_size(part_bytes):
+    chance, gap = random.Random(0), " " * 80
+    texts = [None, gap, f"{gap}a{gap}B{gap}", "x" * 200, "été ÉTÉ " * 9, *(prose(chance, n) for n in range(1, 25))]
+    in_parts = [fingerprints(strings([text]), part_bytes=part_bytes).view(np.uint64).item() for text in texts]
+    assert in_parts == list(map(simhash, texts))
+
+
 @pytest.mark.parametrize("distance", [1, 4, 7])
 def test_the_walk_over_a_trie_finds_each_close_pair_once(distance):
     values, root = clustered_fingerprints(distance), np.array([0])
