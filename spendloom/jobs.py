@@ -4,6 +4,7 @@ from spendloom.loads.archive import source_archive
 from spendloom.loads.extracts import load_requisition_extracts, load_spend_extracts
 from spendloom.loads.order_lines import po_lines_upsert, po_month_backfill
 from spendloom.loads.project_history import project_status_history
+from spendloom.loads.purge import removed_client_purge
 from spendloom.loads.spend_cut import spend_cut_incremental
 from spendloom.loads.supplier_master import supplier_master_merge
 from spendloom.models.aliases import alias_suggestions
@@ -167,6 +168,7 @@ JOBS = {
         spend_cut_incremental,
         po_month_backfill,
         source_archive,
+        removed_client_purge,
         load_spend_extracts,
         load_requisition_extracts,
     ),

@@ -1,6 +1,5 @@
 """The end-to-end run: four staged tables, then the scorecard."""
 
-import hashlib
 import logging
 from collections.abc import Callable, Iterable
 
@@ -15,7 +14,7 @@ from spendloom.plans.staging.facts import STAGED_TABLES, derive_facts
 from spendloom.session import concurrently
 from spendloom.sources.catalog import ensure_available, load_table, register
 from spendloom.sources.readers import Sources, read_sources, source_state
-from spendloom.sources.tables import Table
+from spendloom.sources.tables import Table, state_label
 from spendloom.sources.workspace import scratch_path
 
 log = logging.getLogger(__name__)
@@ -47,12 +46,11 @@ def refresh_tables(
     tables = {name: Table(spark, f"{target}/{name}") for name in CONTROLS}
 
     def update(name: str, inputs: Iterable[str], write: Callable[[Table, str], object]) -> DataFrame:
-        state = hashlib.sha256(repr([run_id, *map(states.get, inputs)]).encode()).hexdigest()[:32]
-        latest = tables[name].latest()
-        if latest and (latest.label or "").endswith(state):
+        label = state_label(tables[name], "refresh", [run_id, *map(states.get, inputs)])
+        if tables[name].has(label):
             log.info("%s is up to date", name)
         else:
-            write(tables[name], f"refresh-{latest.number + 1 if latest else 1}-{state}")
+            write(tables[name], label)
         return tables[name].read()
 
     def stage(name: str) -> DataFrame:

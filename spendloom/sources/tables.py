@@ -12,6 +12,7 @@ Writes can carry a label, and a label is applied only once: that makes replayed
 A table has one writer at a time, and any number of readers.
 """
 
+import hashlib
 import re
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
@@ -221,6 +222,14 @@ def _layered(frames: Sequence[DataFrame]) -> DataFrame:
     return reduce(lambda lower, upper: lower.unionByName(upper, allowMissingColumns=True), layers)
 
 
+def state_label(table: Table, job: str, state: Sequence[str]) -> str:
+    """The label of the latest write if that came from the same ``state`` of a job's inputs, and else an unused one."""
+    digest, latest = hashlib.sha256(repr(list(state)).encode()).hexdigest()[:32], table.latest()
+    if latest and (latest.label or "").endswith(digest):
+        return latest.label
+    return f"{job}-{latest.number + 1 if latest else 1}-{digest}"
+
+
 def publish(rows: DataFrame, target: str | None, name: str) -> DataFrame:
     """Replace the table at ``target``, by default a scratch location called ``name``, and return it as read back."""
     table = Table(rows.sparkSession, target or scratch_path(rows.sparkSession, name))
