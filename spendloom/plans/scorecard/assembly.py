@@ -20,7 +20,7 @@ from spendloom.plans.scorecard.purchasing import (
     measure_requisitions,
     measure_spend,
 )
-from spendloom.plans.scorecard.release import release, release_rules
+from spendloom.plans.scorecard.release import ANY_FALL, release, release_rules
 from spendloom.plans.scorecard.sourcing import AWARD_KEY, measure_award_rate, measure_sourcing
 from spendloom.plans.scorecard.spine import build_spine, supplier_lists
 from spendloom.plans.staging.facts import derive_facts
@@ -82,6 +82,7 @@ def build_scorecard(
     letters_only: bool = True,
     target: Table | None = None,
     strict: bool = False,
+    max_fall: float = ANY_FALL,
     label: str | None = None,
 ) -> DataFrame:
     """The scorecard of the four staged tables in ``facts``, which replaces the ``target`` under ``label`` if given.
@@ -91,7 +92,8 @@ def build_scorecard(
     a name that is still a variation find no row; ``scorecard_spend_bridge`` shows how much that loses.
 
     No value is infinite or NaN: such a total is null, and counts as 0 in ``cumulative_spend``. A target's new version
-    says where that happened, and with ``strict`` is rejected instead; see :mod:`spendloom.plans.scorecard.release`.
+    says where that happened, and with ``strict`` is rejected instead. So is one that has lost over ``max_fall``
+    percent of a source; see :mod:`spendloom.plans.scorecard.release`.
     """
     rows = attach_measures(facts, supplier_aliases, supplier_master, lists)
     overclaims = F.col("total_savings_s2c") > F.col("total_addressable_spend_s2c")
@@ -104,7 +106,7 @@ def build_scorecard(
     assembled = conform(clean_names(rows, NAME, blocklist, letters_only), SCHEMA, "supplier_scorecard")
     if target is None:
         return withhold(assembled, release_rules(assembled))
-    release(target, assembled, strict, label)
+    release(target, assembled, strict, label, max_fall)
     return target.read()
 
 
@@ -151,19 +153,27 @@ def derive_scorecard(spark: SparkSession, sources: Sources) -> DataFrame:
 
 
 def supplier_scorecard(
-    spark: SparkSession, sources: Sources, target: str | None = None, letters_only: bool = True, strict: bool = False
+    spark: SparkSession,
+    sources: Sources,
+    target: str | None = None,
+    letters_only: bool = True,
+    strict: bool = False,
+    max_fall: float = ANY_FALL,
 ) -> DataFrame:
     """Publish the scorecard of spend, sourcing, orders and requisitions per supplier, taxonomy and geography.
 
     It reads the staged tables that ``sources`` names, and stages the others first. A total that is infinite or NaN is
     published as null and reported. With ``strict`` it fails the job instead, and the previous scorecard stays.
+    It also stays if its rows, invoice lines, projects, orders or requisitions would fall by over ``max_fall`` percent.
     """
     table = Table(spark, target or scratch_path(spark, "supplier_scorecard"))
     # A table's measures start as soon as it is staged, whatever the others take.
     staging = in_progress(spark, lambda name: derive_facts(spark, sources, name, STAGED_COLUMNS[name]), STAGED_COLUMNS)
     with staging as facts:
         suppliers = read_sources(spark, sources, ["supplier_aliases", "supplier_master"])
-        return build_scorecard(facts, **suppliers, letters_only=letters_only, target=table, strict=strict)
+        return build_scorecard(
+            facts, **suppliers, letters_only=letters_only, target=table, strict=strict, max_fall=max_fall
+        )
 
 
 def scorecard_findings(spark: SparkSession, sources: Sources, target: str | None = None) -> DataFrame:

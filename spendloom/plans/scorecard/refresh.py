@@ -10,6 +10,7 @@ from spendloom.columns import NAME
 from spendloom.functions.amounts import sum_doubles
 from spendloom.operators.unions import stack
 from spendloom.plans.scorecard.assembly import build_scorecard
+from spendloom.plans.scorecard.release import ANY_FALL
 from spendloom.plans.staging.facts import STAGED_TABLES, derive_facts
 from spendloom.session import concurrently
 from spendloom.sources.catalog import ensure_available, load_table, register
@@ -30,14 +31,20 @@ CONTROLS = {
 
 
 def refresh_tables(
-    spark: SparkSession, sources: Sources, target: str, run_id: str = "", strict: bool = False
+    spark: SparkSession,
+    sources: Sources,
+    target: str,
+    run_id: str = "",
+    strict: bool = False,
+    max_fall: float = ANY_FALL,
 ) -> dict[str, Table]:
     """Bring the five tables in the folder ``target`` up to date with the sources, all of which are checked first.
 
     Each write is labelled with the state of the sources behind it. A table whose latest version has that label is not
     built again, so a restart completes a stopped run, but never keeps a table whose sources have changed since.
     ``run_id`` is part of the label: pass a new one to rebuild everything. ``strict`` rejects a scorecard with
-    infinite totals instead of publishing those as null.
+    infinite totals instead of publishing those as null, and ``max_fall`` one that has lost more than so many percent
+    of a source. The staged tables are replaced all the same, so that the cause can be looked up in them.
     """
     checked = list(read_sources(spark, sources))
     states = dict(zip(checked, concurrently(spark, lambda name: source_state(spark, sources, name), checked)))
@@ -59,7 +66,7 @@ def refresh_tables(
 
     def score(table: Table, label: str) -> None:
         suppliers = raw["supplier_aliases"], raw["supplier_master"]
-        build_scorecard(facts, *suppliers, target=table, strict=strict, label=label)
+        build_scorecard(facts, *suppliers, target=table, strict=strict, max_fall=max_fall, label=label)
 
     facts = dict(zip(STAGED_TABLES, concurrently(spark, stage, list(STAGED_TABLES))))
     update("supplier_scorecard", raw, score)
@@ -79,24 +86,36 @@ def control_totals(name: str, table: DataFrame) -> DataFrame:
 
 
 def full_refresh(
-    spark: SparkSession, sources: Sources, target: str | None = None, run_id: str = "", strict: bool = False
+    spark: SparkSession,
+    sources: Sources,
+    target: str | None = None,
+    run_id: str = "",
+    strict: bool = False,
+    max_fall: float = ANY_FALL,
 ) -> DataFrame:
     """Run the four staging jobs and the scorecard, resuming a stopped run, and return each table's control totals."""
-    tables = refresh_tables(spark, sources, target or scratch_path(spark, "refresh"), run_id, strict)
+    tables = refresh_tables(spark, sources, target or scratch_path(spark, "refresh"), run_id, strict, max_fall)
     return stack(control_totals(name, table.read()) for name, table in tables.items())
 
 
 def refresh_catalog(
-    spark: SparkSession, sources: Sources, target: str | None = None, namespace: str = "procurement", run_id: str = ""
+    spark: SparkSession,
+    sources: Sources,
+    target: str | None = None,
+    namespace: str = "procurement",
+    run_id: str = "",
+    strict: bool = False,
+    max_fall: float = ANY_FALL,
 ) -> DataFrame:
     """Run the full refresh, publish its five tables by name in a catalog namespace, and return their control totals.
 
-    The names switch only once all five tables are written, so a failed run leaves the previous ones in place. The
-    files go to ``target``, by default a folder in the namespace's location.
+    The names switch only once all five tables are written, so a failed run leaves the previous ones in place, as
+    does a scorecard that ``strict`` or ``max_fall`` rejects. The files go to ``target``, by default a folder in the
+    namespace's location.
     """
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace}")
     target = target or f"{spark.catalog.getDatabase(namespace).locationUri}/spendloom-versions"
-    for name, table in refresh_tables(spark, sources, target, run_id).items():
+    for name, table in refresh_tables(spark, sources, target, run_id, strict, max_fall).items():
         register(table, f"{namespace}.{name}")
     return stack(control_totals(name, spark.table(f"{namespace}.{name}")) for name in CONTROLS)
 
@@ -109,6 +128,8 @@ def refresh_warehouse(
     naming: str = "{table}",
     provider: str | None = None,
     replace: bool = False,
+    strict: bool = False,
+    max_fall: float = ANY_FALL,
 ) -> DataFrame:
     """Run the full refresh, load its five tables into a warehouse that stores them itself, and measure them there.
 
@@ -117,14 +138,17 @@ def refresh_warehouse(
     fails the job before it loads anything, unless ``replace`` is set. A table whose load fails stays as it was.
 
     The tables are built in ``target`` first. The result has their control totals, and the ``rows_before`` of each name.
+    Nothing is loaded if ``strict`` or ``max_fall`` rejects the scorecard. Falls count from the one in ``target``.
     """
     names = {table: f"{namespace}.{naming.format(table=table)}" for table in CONTROLS}
     if len(set(names.values())) < len(names):
         raise ValueError(f"the naming {naming!r} doesn't tell the tables apart")
+    if max_fall < ANY_FALL and not target:
+        raise ValueError("max_fall needs a target that is kept from run to run")
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace}")
     for name in names.values():
         ensure_available(spark, name, replace)
-    built = refresh_tables(spark, sources, target or scratch_path(spark, "refresh"))
+    built = refresh_tables(spark, sources, target or scratch_path(spark, "refresh"), strict=strict, max_fall=max_fall)
 
     def load(table: str) -> DataFrame:
         name = names[table]

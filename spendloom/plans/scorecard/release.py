@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from spendloom.columns import NAME
 from spendloom.plans.scorecard.keys import KEY
-from spendloom.sources.expectations import BLOCK, WARN, WITHHOLD, Rule, replace_checked
+from spendloom.sources.expectations import BLOCK, WARN, WITHHOLD, Floor, Rule, replace_checked
 from spendloom.sources.tables import Table
 
 # The measures that are added up from doubles, and the values that can make each of them infinite or NaN.
@@ -25,6 +25,17 @@ WARNINGS = (
     Rule("uninvited_awards", WARN, "awarded_invited_supplier_percentage_s2c > 1", "awards exceed invitations"),
 )
 
+# How much of each source reaches the scorecard. A cut-off extract lowers these, and so does one mistyped invoice that
+# gives its supplier over 90% of the spend. None is ever negative, so none can fall by more than `ANY_FALL` percent.
+VOLUMES = {
+    "scorecard_rows": "count(*)",
+    "invoice_lines": "sum(spend_invoice_num)",
+    "projects": "sum(number_of_projects_s2c)",
+    "orders": "sum(total_po_num_p2p)",
+    "requisitions": "sum(total_pr_num_p2p)",
+}
+ANY_FALL = 100.0
+
 
 def release_rules(scorecard: DataFrame, strict: bool = False) -> list[Rule]:
     """A measure that is infinite or NaN is published as null, or with ``strict`` blocks the whole scorecard.
@@ -50,9 +61,15 @@ def release_rules(scorecard: DataFrame, strict: bool = False) -> list[Rule]:
     ]
 
 
-def release(table: Table, scorecard: DataFrame, strict: bool = False, label: str | None = None) -> None:
-    """Replace the table with an assembled scorecard, under the :func:`release_rules`."""
-    replace_checked(table, scorecard, release_rules(scorecard, strict), NAME, label)
+def release(
+    table: Table, scorecard: DataFrame, strict: bool = False, label: str | None = None, max_fall: float = ANY_FALL
+) -> None:
+    """Replace the table with an assembled scorecard, under the :func:`release_rules`.
+
+    The table stays as it is if one of the ``VOLUMES`` would fall by more than ``max_fall`` percent.
+    """
+    floors = [Floor(name, total, max_fall) for name, total in VOLUMES.items()]
+    replace_checked(table, scorecard, release_rules(scorecard, strict), NAME, label, floors)
 
 
 def _is_not_finite(columns: Iterable[str]) -> str:

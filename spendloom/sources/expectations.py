@@ -2,11 +2,14 @@
 
 The tasks that write the rows also count those that break each rule, so the check reads nothing again. Its findings are
 logged and stored with the version. A version that a rule blocks never counts, and readers keep the previous one.
+
+No rule on a row can notice rows that are missing. So the same tasks add up some totals, which are stored with the
+version too, and held against those of the version that it is to replace.
 """
 
 import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation
@@ -21,7 +24,7 @@ log = logging.getLogger(__name__)
 WARN, WITHHOLD, BLOCK = "warn", "withhold", "block"
 
 FINDINGS_SCHEMA = "rule string, action string, row_count bigint, example string, reason string"
-_FINDINGS_FILE = "_findings.json"
+_FINDINGS_FILE, _TOTALS_FILE = "_findings.json", "_totals.json"
 
 
 class Rule(NamedTuple):
@@ -34,6 +37,17 @@ class Rule(NamedTuple):
     column: str | None = None
 
 
+class Floor(NamedTuple):
+    """The ``total``, an SQL aggregate, may fall by at most ``max_fall`` percent from one version to the next.
+
+    Null counts as 0. A total that the earlier version lacks, or that wasn't positive there, can't fall.
+    """
+
+    name: str
+    total: str
+    max_fall: float
+
+
 class Finding(NamedTuple):
     rule: str
     action: str
@@ -46,7 +60,7 @@ class Finding(NamedTuple):
 
 
 class BlockedError(ValueError):
-    """Rows broke a blocking rule, so the table stays as it was."""
+    """Rows broke a blocking rule, or a total fell through its floor, so the table stays as it was."""
 
 
 def withhold(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
@@ -55,21 +69,33 @@ def withhold(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     return rows.withColumns({rule.column: F.expr(f"if({rule.is_broken}, NULL, {rule.column})") for rule in withholding})
 
 
-def replace_checked(table: Table, rows: DataFrame, rules: Sequence[Rule], name: str, label: str | None = None) -> None:
+def replace_checked(
+    table: Table,
+    rows: DataFrame,
+    rules: Sequence[Rule],
+    name: str,
+    label: str | None = None,
+    floors: Sequence[Floor] = (),
+) -> None:
     """Replace the table with ``rows`` under the ``rules``. A finding's example is the smallest ``name`` among its rows.
 
-    Blocked rows stay in their version's folder, where they can be inspected.
+    Blocked rows stay in their version's folder, where they can be inspected. The ``floors`` are always set by the last
+    version that counted, so a blocked one doesn't lower them.
     """
     observation = Observation()
     tallies = (f"struct(count_if({rule.is_broken}), min(if({rule.is_broken}, {name}, NULL)))" for rule in rules)
-    observed = rows.observe(observation, *(F.expr(f"{tally} AS {rule.name}") for rule, tally in zip(rules, tallies)))
+    totals = (F.expr(f"zeroifnull(double({floor.total})) AS {floor.name}") for floor in floors)
+    named_tallies = (F.expr(f"{tally} AS {rule.name}") for rule, tally in zip(rules, tallies))
+    observed = rows.observe(observation, *named_tallies, *totals)
 
     def approve(version: Folder) -> None:
         counted = observation.get
         findings = [Finding(rule.name, rule.action, *counted[rule.name], rule.reason) for rule in rules]
         version.write(_FINDINGS_FILE, json.dumps([finding._asdict() for finding in findings], indent=1).encode())
+        version.write(_TOTALS_FILE, json.dumps({floor.name: counted[floor.name] for floor in floors}).encode())
         broken = [finding for finding in findings if finding.row_count]
-        if blocking := [str(finding) for finding in broken if finding.action == BLOCK]:
+        falls = _falls(floors, read_totals(table), counted)
+        if blocking := [*(str(finding) for finding in broken if finding.action == BLOCK), *falls]:
             raise BlockedError(f"{version.location} is not published: {'; '.join(blocking)}")
         for finding in broken:
             log.log(logging.INFO if finding.action == WARN else logging.WARNING, "%s: %s", table.location, finding)
@@ -81,3 +107,16 @@ def read_findings(table: Table) -> list[Finding]:
     """What the check of the table's current version found, rule by rule."""
     version = Folder(table.spark, f"{table.location}/{table.latest().name}")
     return [Finding(**fields) for fields in json.loads(version.read(_FINDINGS_FILE))]
+
+
+def read_totals(table: Table) -> dict[str, float]:
+    """The totals of the table's current version, by the names of their floors. It may have none."""
+    version = Folder(table.spark, f"{table.location}/{table.latest().name}") if table.exists() else None
+    return json.loads(version.read(_TOTALS_FILE)) if version and version.has(_TOTALS_FILE) else {}
+
+
+def _falls(floors: Sequence[Floor], before: Mapping[str, float], after: Mapping[str, float]) -> Iterator[str]:
+    for floor in floors:
+        old, new = before.get(floor.name, 0), after[floor.name]
+        if old > 0 and (old - new) * 100 > old * floor.max_fall:
+            yield f"{floor.name} fell from {old:.15g} to {new:.15g}, by more than {floor.max_fall:g}%"
