@@ -8,9 +8,8 @@ from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 HASHED_FEATURES = 2**14
@@ -25,8 +24,10 @@ def predict_probability(
     if positives in (0, examples):
         return scored.withColumn(out, F.lit((positives + 1) / (examples + 2)))
     model = LogisticRegression(labelCol=label, **FITTING).fit(_vectorize(training, features))
-    probability = vector_to_array(F.col("probability"))[1]
-    return model.transform(_vectorize(scored, features)).select(*scored.columns, probability.alias(out))
+    # Only the weights go to the tasks. The model's training summary holds the session, which can't be serialized once
+    # a query has been observed in it.
+    log_odds = _weighted_sum(model.coefficients.toArray().tolist()) + model.intercept
+    return _vectorize(scored, features).select(*scored.columns, (1 - 1 / (1 + F.exp(log_odds))).alias(out))
 
 
 def predict_value(training: DataFrame, scored: DataFrame, features: Sequence[str], label: str, out: str) -> DataFrame:
@@ -40,3 +41,12 @@ def predict_value(training: DataFrame, scored: DataFrame, features: Sequence[str
 
 def _vectorize(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     return FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=HASHED_FEATURES).transform(rows)
+
+
+def _weighted_sum(weights: Sequence[float]) -> Column:
+    """The inner product of the ``weights`` and the hashed ``features``, which are always a sparse vector."""
+    # As one text, the weights take a single call to the JVM. They are parsed once, when the query is planned.
+    by_index = F.split(F.lit(",".join(map(repr, weights))), ",").cast("array<double>")
+    features = F.unwrap_udt("features")
+    terms = F.zip_with(features["indices"], features["values"], lambda index, value: by_index[index] * value)
+    return F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)

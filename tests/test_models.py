@@ -11,6 +11,7 @@ from spendloom import jobs
 from spendloom.models.forecast import market_forecast, recency
 from spendloom.models.recommendations import PRIOR_SUPPLIERS, recommend
 from spendloom.sources.readers import read_sources
+from spendloom.sources.workspace import materialize_observing
 from spendloom.specifications import specification
 from tests.support import alias, assert_matches_sql, frame, invoice, query, rows
 
@@ -60,6 +61,17 @@ def test_award_probabilities_ignore_the_outcomes_of_new_projects(spark, sources)
     assert dict(predict("Z")) == pytest.approx(dict(first))
 
 
+def test_awards_are_predicted_in_a_session_that_has_observed_a_write(spark, sources):
+    materialize_observing(spark.range(1), rows=F.count("*"))
+    bids = [
+        {"projectid": day, "orig_supplier_name": name, "award_status": won, "incumbent_status": won, "loaded_at": day}
+        for day in ("2021-01-01", "2022-01-01", "2023-01-01")
+        for name, won in (("A", 1), ("B", 0))
+    ]
+    chances = dict(rows(jobs.award_prediction(spark, sources(s2c_detail=bids)), "awarded", "award_probability"))
+    assert 0 < chances[0] < 0.5 < chances[1] < 1
+
+
 def test_savings_predictions_beat_the_median_without_seeing_the_savings(spark, warehouse):
     predicted = jobs.savings_rate_prediction(spark, warehouse)
     new_projects = f"SELECT projectid, actual_rate FROM ({PROJECT_RATES}) WHERE NOT is_old"
