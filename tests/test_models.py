@@ -118,6 +118,15 @@ def test_suggested_names_agree_with_later_aliases(spark, warehouse):
     assert len(checked) >= 100 and np.mean(checked) >= 0.8
 
 
+def test_names_are_suggested_in_a_session_that_has_observed_a_write(spark, sources):
+    materialize_observing(spark.range(1), rows=F.count("*"))
+    # Made-up names with deliberate typos. One earlier match is right and one wrong, so a model has to be fitted.
+    earlier = [alias("BOLT WORKS", "Bolt Works"), alias("Bolt Worms", "Cog Supply")]
+    folder = sources(supplier_aliases=[*earlier, alias("COG SUPPLY", "Cog Supply", loaded_at="2023-06-01")])
+    ((spelling, name, confidence),) = rows(jobs.alias_suggestions(spark, folder))
+    assert (spelling, name) == ("COG SUPPLY", "Cog Supply") and 0.5 < confidence < 1
+
+
 def test_suggestions_do_not_peek_at_later_aliases(spark, sources):
     # Made-up names, one with a deliberate typo.
     spellings = "ACME INC", "Blot Works", "Secret Name", "", "BW"
