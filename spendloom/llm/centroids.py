@@ -5,7 +5,11 @@ import numpy as np
 from spendloom.llm.sparse import sum_by_column
 
 NEAR_LINKS, NEAR_BLOCKS = 16, 16
-POINTS_AT_ONCE, MARKS_AT_ONCE = 512, 1 << 24
+POINTS_AT_ONCE, MARKS_AT_ONCE, LINKS_AT_ONCE = 512, 1 << 24, 1 << 19
+# A step of a search opens one centroid for so many places of the beam, so a wide beam takes no more steps.
+PLACES_PER_OPENING = 8
+# A matrix product measures about so many distances in the time of one that is measured by itself.
+PRODUCT_GAIN = 32
 
 
 def balanced_centroids(points: np.ndarray, count: int, seed: int = 0) -> np.ndarray:
@@ -51,8 +55,11 @@ class CentroidGraph:
 
     def nearest(self, points: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
         """The numbers and distances of the ``width`` nearest centroids found for each point, nearest first."""
-        some = _in_parts(points, min(POINTS_AT_ONCE, MARKS_AT_ONCE // len(self) + 1))
-        beams, distances = zip(*(self._beam_search(part, min(width, len(self))) for part in some))
+        width = min(width, len(self))
+        stride = max(width // PLACES_PER_OPENING, 1)
+        fitting = min(MARKS_AT_ONCE // len(self), LINKS_AT_ONCE // (stride * self._links.shape[1])) + 1
+        some = _in_parts(points, min(POINTS_AT_ONCE, fitting))
+        beams, distances = zip(*(self._beam_search(part, width, stride) for part in some))
         return np.vstack(beams), np.sqrt(np.vstack(distances))
 
     def boundary_lists(self, points: np.ndarray, width: int, most: int, closure: float) -> tuple[np.ndarray, ...]:
@@ -69,27 +76,43 @@ class CentroidGraph:
             chosen[:, place] &= ~is_shadowed & (chosen[:, :place].sum(axis=1) < most)
         return lists, chosen
 
-    def _beam_search(self, points: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-        """All points step together: each opens the nearest centroid of its beam that it hasn't opened yet."""
-        seeds = np.arange(width) * len(self) // width
+    def _beam_search(self, points: np.ndarray, width: int, stride: int) -> tuple[np.ndarray, np.ndarray]:
+        """All points step together: each opens the ``stride`` nearest centroids of its beam that are still closed."""
+        seeds, active = np.arange(width) * len(self) // width, np.arange(len(points))
         beams = np.tile(seeds, (len(points), 1))
-        distances = np.column_stack([((points - self.centroids[seed]) ** 2).sum(axis=1) for seed in seeds])
-        seen, opened = np.zeros((2, len(points), len(self)), bool)
+        distances = self._measure(points, active.repeat(width), beams.ravel()).reshape(beams.shape)
+        seen, opened = np.zeros((len(points), len(self)), bool), np.zeros(beams.shape, bool)
         seen[:, seeds] = True
-        active = np.arange(len(points))
         while len(active):
-            waiting = np.where(opened[active[:, None], beams[active]], np.inf, distances[active])
-            node = beams[active, waiting.argmin(axis=1)]
-            near = self._links[node]
-            unseen, measured = np.nonzero(~seen[active[:, None], near]), np.full(near.shape, np.inf)
-            gaps = self.centroids[near[unseen]] - points[active[unseen[0]]]
-            measured[unseen] = np.einsum("ij,ij->i", gaps, gaps)
-            opened[active, node] = seen[active[:, None], near] = True
-            pool, pooled = np.hstack([beams[active], near]), np.hstack([distances[active], measured])
-            best = np.argsort(pooled, axis=1, kind="stable")[:, :width]
-            beams[active], distances[active] = np.take_along_axis(pool, best, 1), np.take_along_axis(pooled, best, 1)
-            active = active[~opened[active[:, None], beams[active]].all(axis=1)]
-        return beams, distances
+            waiting = np.where(opened[active], np.inf, distances[active])
+            places = active[:, None], np.argpartition(waiting, stride - 1, axis=1)[:, :stride]
+            opened[places] = True
+            near = np.sort(self._links[beams[places]].reshape(len(active), -1), axis=1)
+            is_new = ~seen[active[:, None], near]
+            is_new[:, 1:] &= near[:, 1:] != near[:, :-1]
+            counts = is_new.sum(axis=1)
+            point, node = active.repeat(counts), near[is_new]
+            seen[point, node] = True
+
+            is_filled = np.arange(counts.max()) < counts[:, None]
+            reached, measured = np.zeros(is_filled.shape, int), np.full(is_filled.shape, np.inf, distances.dtype)
+            reached[is_filled], measured[is_filled] = node, self._measure(points, point, node)
+            best = np.argpartition(np.hstack([distances[active], measured]), width - 1, axis=1)[:, :width]
+            best += np.arange(len(active))[:, None] * (width + counts.max())
+            for kept, new in (beams, reached), (distances, measured), (opened, np.zeros_like(is_filled)):
+                kept[active] = np.hstack([kept[active], new]).take(best)
+            active = active[~opened[active].all(axis=1)]
+        order = np.argsort(distances, axis=1)
+        return np.take_along_axis(beams, order, 1), np.take_along_axis(distances, order, 1)
+
+    def _measure(self, points: np.ndarray, point: np.ndarray, node: np.ndarray) -> np.ndarray:
+        """The squared distance of each pair of a ``point`` and a ``node``."""
+        if len(point) * PRODUCT_GAIN > len(points) * len(self):
+            # In single precision, the product would lose the distances within a tight cluster.
+            table = squared_distances(points.astype(np.float64), self.centroids.astype(np.float64))
+            return np.maximum(table[point, node], 0).astype(np.result_type(points, self.centroids))
+        gaps = self.centroids[node] - points[point]
+        return np.einsum("ij,ij->i", gaps, gaps)
 
 
 def _halve(points: np.ndarray, count: int, random: np.random.Generator) -> list[np.ndarray]:

@@ -5,7 +5,7 @@ one's distance: few lists where one stands out, many where none does. Those list
 """
 
 import logging
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,29 +13,32 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendloom.llm.arrays import places_in_runs, run_heads, runs_within
+from spendloom.llm.arrays import places_in_runs, run_heads
 from spendloom.llm.samples import lowest_lots
 from spendloom.llm.vector_index import (
-    PAGE_VECTORS,
+    BUNDLE_LISTS,
     VectorIndex,
     VectorSet,
     as_matrix,
     build_index,
     bundled,
+    chosen_lists,
     on_sphere,
     page_pairs,
-    post,
     usable_vectors,
 )
 from spendloom.operators.joins import lookup
 from spendloom.operators.ordered import top_per_group
 from spendloom.operators.unions import stack
-from spendloom.sources.workspace import materialize
+from spendloom.sources.workspace import materialize, shuffle_partitions
 
 log = logging.getLogger(__name__)
 
 TUNING_QUERIES = 256
 MATCHES_HELD = 1 << 19
+QUERIES_AT_ONCE, ENTRIES_AT_ONCE, CHOICES_AT_ONCE = 2048, 256, 1 << 21
+# Far more than a sum of products can be off by, relative to the norms of the two vectors.
+ROUNDING = 1e-10
 
 _MATCH = np.dtype([("asked", np.int64), ("entry", np.int64), ("first_id", np.int64), ("score", np.float64)])
 _MATCHES = "asked bigint, entry bigint, first_id bigint, score double"
@@ -81,16 +84,16 @@ def search(
 
 def tune(index: VectorIndex, queries: DataFrame, k: int, target_recall: float) -> Probing:
     """The narrowest probing under which a bounded sample of the queries reaches its true neighbours often enough."""
-    sample = lowest_lots(queries, TUNING_QUERIES, "vector").withColumn("mask", F.lit(1)).toArrow().sort_by("entry")
+    sample = lowest_lots(queries, TUNING_QUERIES, "vector").toArrow().sort_by("entry")
     if not len(sample) or not index.list_sizes.any():
         return Probing(k, 1.0)
     asked = sample.to_struct_array().combine_chunks()
 
     def brute_force(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pages = (batch[part] for batch in batches for part in runs_within(np.ones(len(batch), int), PAGE_VECTORS))
-        return _scan(((asked, page.to_struct_array()) for page in pages), k)
+        everywhere = np.ones((1, len(asked)), bool)
+        return (_as_batch(_match(asked, everywhere, batch.to_struct_array(), k)) for batch in batches)
 
-    everything = index.vectors.entries.withColumn("mask", F.lit(1))
+    everything = index.vectors.entries.withColumns({"list": F.lit(0), "choice": F.lit(0)})
     truth = _best(everything.mapInArrow(brute_force, _MATCHES), "asked", ["first_id", "entry"], k)
     homes = index.postings.join(F.broadcast(truth), "entry").select("asked", "position", "list").toArrow()
     query, home = np.searchsorted(sample["entry"].to_numpy(), homes["asked"].to_numpy()), homes["list"].to_numpy()
@@ -118,51 +121,84 @@ def _ratios(distances: np.ndarray) -> np.ndarray:
 
 def _scan_lists(index: VectorIndex, queries: DataFrame, k: int, probing: Probing) -> DataFrame:
     """The ``k`` best entries of the lists that each query selects. Pages of queries meet the list's pages in turn."""
-    graph, list_sizes = index.graph, index.list_sizes
+    graph, list_sizes, dimension = index.graph, index.list_sizes, index.dimension
 
-    def choose(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def choose(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray, pa.Array]:
         lists, distances = graph.value.nearest(on_sphere(matrix), probing.width)
         too_few_so_far = np.cumsum(list_sizes[lists], axis=1) - list_sizes[lists] < k
         chosen, outliers = too_few_so_far | (_ratios(distances) <= probing.ratio), len(list_sizes) - 1
         return bundled(np.insert(lists, 0, outliers, axis=1), np.insert(chosen, 0, list_sizes[outliers] > 0, axis=1))
 
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs = (pair for batch in batches for pair in zip(batch["queries"], batch["entries"]))
-        return _scan(((asked.values, page.values) for asked, page in pairs), k)
+    def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some in (some for batch in batches for some in _parts(batch, CHOICES_AT_ONCE // len(list_sizes) + 1)):
+            query, bundle, masks = choose(as_matrix(some["vector"], dimension))
+            yield some.take(query).append_column("bundle", pa.array(bundle)).append_column("mask", masks)
 
-    probes = materialize(post(queries, index.dimension, choose))
-    return _best(page_pairs(probes, index.postings).mapInArrow(scan, _MATCHES), "asked", ["first_id", "entry"], k)
+    def scan(pages: pa.Table) -> pa.Table:
+        is_query = pages["is_query"].to_numpy()
+        asked, entries = (pages.filter(side).to_struct_array().combine_chunks() for side in (is_query, ~is_query))
+        found = (_match(some, chosen_lists(some.field("mask")), entries, k) for some in _parts(asked, QUERIES_AT_ONCE))
+        return pa.Table.from_batches(map(_as_batch, found))
 
+    # Queries are few bytes and much work, so they are dealt out to all tasks.
+    spread = queries.select("entry", "vector").repartition(shuffle_partitions(queries), "entry")
+    schema = f"{spread.schema.toDDL()}, bundle int, mask binary"
+    probes = materialize(spread.mapInArrow(probe, schema))
+    return _best(page_pairs(probes, index).applyInArrow(scan, _MATCHES), "asked", ["first_id", "entry"], k)
+
+
+def _parts(rows: pa.RecordBatch | pa.Array, size: int) -> Iterator[pa.RecordBatch | pa.Array]:
+    return (rows[start : start + size] for start in range(0, len(rows), size))
+
+
+def _match(queries: pa.StructArray, chosen: np.ndarray, entries: pa.StructArray, k: int) -> np.ndarray:
+    """Each query's ``k`` best entries in its lists. ``chosen`` has a row per list of the bundle and a column per query.
+
+    A first pass keeps only the best score of each run of a list. The ``k`` highest of those set a query's bar, and just
+    the runs that reach it are looked at again.
+    """
+    asked = as_matrix(queries.field("vector"), len(queries[0]["vector"]))
+    stored = entries.field("vector").flatten().to_numpy().reshape(len(entries), -1)
+    lists, choices, ids, first_ids = (entries.field(c).to_numpy() for c in ("list", "choice", "entry", "first_id"))
+    order = np.lexsort([first_ids, lists])
+    runs = np.split(order, np.flatnonzero(places_in_runs(run_heads(lists[order])) % ENTRIES_AT_ONCE == 0)[1:])
+
+    margins = ROUNDING * np.linalg.norm(asked, axis=1)
+    at_most, at_least = np.full((2, len(runs) + k, len(asked)), -np.inf)
+    for number, run in enumerate(runs):
+        query, vectors = np.flatnonzero(chosen[lists[run[0]] % BUNDLE_LISTS]), stored[run].astype(np.float64)
+        scores = asked[query] @ vectors.T
+        best = scores.argmax(axis=1)
+        top, margin = scores[np.arange(len(query)), best], margins[query] * np.linalg.norm(vectors, axis=1).max()
+        at_most[number, query] = top + margin
+        # An entry that is posted in several lists raises the bar only in its first.
+        at_least[number, query] = np.where(choices[run[best]] == 0, top - margin, -np.inf)
+    bars = np.partition(at_least, -k, axis=0)[-k]
 
-def _scan(meetings: Iterable[tuple[pa.StructArray, pa.StructArray]], k: int) -> Iterator[pa.RecordBatch]:
-    """The best matches of pages of queries in pages of entries, thinned to ``k`` per query before they are shuffled."""
     held, n_held = [], 0
-    for queries, entries in meetings:
-        held.append(_match(queries, entries, k))
-        n_held += len(held[-1])
+    for run, reach in zip(runs, at_most):
+        query, vectors = np.flatnonzero((reach >= bars) & (reach > -np.inf)), stored[run].astype(np.float64)
+        lowest = bars[query] - margins[query] * np.linalg.norm(vectors, axis=1).max()
+        row, column = _leading(asked[query] @ vectors.T, lowest, k)
+        # A matrix product rounds differently from page to page. Summed by itself, a pair scores the same everywhere.
+        exact = (asked[query[row]] * vectors[column]).sum(axis=1)
+        columns = [queries.field("entry").to_numpy()[query[row]], ids[run[column]], first_ids[run[column]]]
+        held.append(np.rec.fromarrays([*columns, exact], dtype=_MATCH))
+        n_held += len(exact)
         if n_held > MATCHES_HELD:
-            yield _as_batch(_thin(np.concatenate(held), k))
-            held, n_held = [], 0
-    if held:
-        yield _as_batch(_thin(np.concatenate(held), k))
-
-
-def _match(queries: pa.StructArray, entries: pa.StructArray, k: int) -> np.ndarray:
-    asked, stored = (as_matrix(side.field("vector"), len(side[0]["vector"])) for side in (queries, entries))
-    first_ids = entries.field("first_id").to_numpy()
-    by_id = np.argsort(first_ids)
-    is_chosen = queries.field("mask").to_numpy()[:, None] & entries.field("mask").to_numpy()[by_id] > 0
-    scores = np.where(is_chosen, asked @ stored[by_id].T, -np.inf)
-    # An entry that is posted in several lists of the page takes as many places.
-    k += len(entries) - len(entries.field("entry").unique())
-    bar = np.partition(scores, max(len(stored) - k, 0), axis=1)[:, [max(len(stored) - k, 0)]]
-    above, level = scores > bar, (scores == bar) & is_chosen
-    query, column = np.nonzero(above | level & (level.cumsum(axis=1) <= k - above.sum(axis=1, keepdims=True)))
-    found = by_id[column]
-    # A matrix product rounds differently from page to page. Summed by itself, a pair scores the same everywhere.
-    exact = (asked[query] * stored[found]).sum(axis=1)
-    columns = [queries.field("entry").to_numpy()[query], entries.field("entry").to_numpy()[found], first_ids[found]]
-    return np.rec.fromarrays([*columns, exact], dtype=_MATCH)
+            held, n_held = [_thin(np.concatenate(held), k)], 0
+    return _thin(np.concatenate(held), k)
+
+
+def _leading(scores: np.ndarray, lowest: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """The places of each row's ``k`` best scores that reach its ``lowest``. Ties go to the earlier column."""
+    passes = scores >= lowest[:, None]
+    if len(crowded := np.flatnonzero(passes.sum(axis=1) > k)):
+        scores = scores[crowded]
+        bar = np.partition(scores, -k, axis=1)[:, [-k]]
+        above, level = scores > bar, scores == bar
+        passes[crowded] = above | level & (level.cumsum(axis=1) <= k - above.sum(axis=1, keepdims=True))
+    return np.divmod(np.flatnonzero(passes), passes.shape[1])
 
 
 def _thin(matches: np.ndarray, k: int) -> np.ndarray:

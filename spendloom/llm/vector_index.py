@@ -13,21 +13,21 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from spendloom.llm.arrays import as_lists, bounds_of, owners, run_heads
+from spendloom.llm.arrays import as_lists, bounds_of
 from spendloom.llm.centroids import CentroidGraph, balanced_centroids
 from spendloom.llm.samples import lowest_lots
 from spendloom.llm.tasks import ship_package
 from spendloom.operators.joins import lookup
 from spendloom.operators.ordered import top_per_group
 from spendloom.operators.unions import stack
-from spendloom.sources.workspace import materialize
+from spendloom.sources.workspace import materialize, shuffle_partitions
 
-PAGE_VECTORS = 2048
+PAGE_VECTORS, PAGE_COMPONENTS = 1 << 16, 1 << 22
 # So many neighbouring lists are scanned together, and a query travels once for all of them that it has chosen.
-BUNDLE_LISTS = 8
+BUNDLE_LISTS = 256
 POSTING_BEAM = 12
 SAMPLED_PER_LIST = 8
 OUTLIER_FACTOR = 2
@@ -160,37 +160,38 @@ def post(entries: DataFrame, dimension: int, choose: Callable[[np.ndarray], tupl
     return listed.select(*entries.columns, F.posexplode("lists").alias("choice", "list"))
 
 
-def bundled(lists: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A choice of lists as a choice of bundles, each coded as its number above a bit mask of its chosen lists."""
-    order = np.argsort(lists, axis=1)
-    bundles, places = np.divmod(np.take_along_axis(lists, order, 1), BUNDLE_LISTS)
-    heads = np.flatnonzero(run_heads(owners(np.full(len(lists), lists.shape[1])), bundles.ravel()))
-    masks = np.zeros_like(bundles)
-    masks.flat[heads] = np.add.reduceat((np.take_along_axis(chosen, order, 1) << places).ravel(), heads)
-    return bundles << BUNDLE_LISTS | masks, masks > 0
+def bundled(lists: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """A choice of lists as a choice of bundles: the row that chose each, its number, and a bit for each list in it."""
+    row, _ = np.nonzero(chosen)
+    marks = np.zeros((len(lists), lists.max() // BUNDLE_LISTS + 1, BUNDLE_LISTS), bool)
+    marks.reshape(len(lists), -1)[row, lists[chosen]] = True
+    row, bundle = np.nonzero(marks.any(axis=2))
+    return row, bundle.astype(np.int32), pa.array(map(bytes, np.packbits(marks[row, bundle], axis=1)), pa.binary())
 
 
-def page_pairs(probes: DataFrame, postings: DataFrame) -> DataFrame:
-    """A row of ``queries`` and ``entries`` for each page of a bundle's :func:`bundled` probes and each of its postings.
+def chosen_lists(masks: pa.Array) -> np.ndarray:
+    """For each list of a bundle, which of the :func:`bundled` masks have chosen it."""
+    packed = np.frombuffer(b"".join(masks.to_pylist()), np.uint8).reshape(len(masks), -1)
+    return np.unpackbits(packed.T, axis=0).view(bool)
 
-    A page has about ``PAGE_VECTORS`` at most. A query has chosen an entry if their masks meet. It takes one shuffle.
+
+def page_pairs(probes: DataFrame, index: VectorIndex) -> GroupedData:
+    """A group for each page of a ``bundle``'s probes and each page of its postings. It takes one shuffle.
+
+    ``is_query`` tells the two apart. A page has about ``PAGE_VECTORS`` and ``PAGE_COMPONENTS`` at most.
     """
-    number = F.col("list")
-    probes = probes.withColumns({"list": F.shiftright(number, BUNDLE_LISTS), "mask": number % (1 << BUNDLE_LISTS)})
-    postings = postings.withColumns(
-        {"list": F.expr(f"int(list DIV {BUNDLE_LISTS})"), "mask": F.expr(f"shiftleft(1, list % {BUNDLE_LISTS})")}
-    )
+    postings = index.postings.withColumn("bundle", F.expr(f"int(list DIV {BUNDLE_LISTS})"))
+    page = min(PAGE_VECTORS, PAGE_COMPONENTS // index.dimension + 1)
     sides = {"queries": F.col("is_query"), "entries": ~F.col("is_query")}
     both = stack([probes.withColumn("is_query", F.lit(True)), postings.withColumn("is_query", F.lit(False))])
-    sizes = both.groupBy("list").agg(*(F.ceil(F.count_if(on) / PAGE_VECTORS).alias(side) for side, on in sides.items()))
+    sizes = both.groupBy("bundle").agg(*(F.ceil(F.count_if(on) / page).alias(side) for side, on in sides.items()))
     # One row per bundle, so as bounded as the centroids themselves.
-    placed = both.join(F.broadcast(sizes.where("queries > 0 AND entries > 0")), "list")
+    placed = both.join(F.broadcast(sizes.where("queries > 0 AND entries > 0")), "bundle")
     for side, is_on_side in sides.items():
         own_page, all_pages = F.array(F.pmod(F.xxhash64("entry"), side)), F.sequence(F.lit(0), F.col(side) - 1)
         placed = placed.withColumn(f"{side}_page", F.explode(F.when(is_on_side, own_page).otherwise(all_pages)))
-    item = F.struct("entry", "first_id", "vector", "mask")
-    pages = (F.collect_list(F.when(is_on_side, item)).alias(side) for side, is_on_side in sides.items())
-    return placed.groupBy("list", "queries_page", "entries_page").agg(*pages).select(*sides)
+    pair = ["bundle", "queries_page", "entries_page"]
+    return placed.drop(*sides).repartition(shuffle_partitions(placed), *pair).groupBy(*pair)
 
 
 def as_matrix(vectors: pa.ListArray, dimension: int) -> np.ndarray:

@@ -1,3 +1,6 @@
+import timeit
+from time import thread_time
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -6,7 +9,7 @@ from spendloom.llm import vector_index
 from spendloom.llm.centroids import CentroidGraph, balanced_centroids, squared_distances
 from spendloom.llm.neighbours import Probing, search, search_within, tune
 from spendloom.llm.queries import nearest_neighbours, read_table
-from spendloom.llm.vector_index import build_index, on_sphere
+from spendloom.llm.vector_index import build_index, bundled, chosen_lists, on_sphere
 from tests.llm.support import ask, with_clashing_columns
 from tests.support import rows
 
@@ -55,6 +58,35 @@ def test_the_graph_finds_the_nearest_centroids():
     assert (np.diff(distances) >= 0).all() and all(len(set(row)) == 20 for row in found)
 
 
+def test_a_wide_beam_costs_no_more_per_place_than_a_narrow_one():
+    centroids, points = np.split(np.random.default_rng(0).normal(size=(8100, 32)), [8000])
+    graph = CentroidGraph(centroids)
+
+    def seconds_per_place(width):
+        return min(timeit.repeat(lambda: graph.nearest(points, width), timer=thread_time, number=1, repeat=3)) / width
+
+    assert seconds_per_place(4000) < 1.5 * seconds_per_place(100)
+    found, _ = graph.nearest(points, 4000)
+    assert (found[:, :50] == np.argsort(squared_distances(points, centroids), axis=1)[:, :50]).all()
+    assert all(len(set(row)) == 4000 for row in found)
+
+
+def test_a_query_travels_once_for_hundreds_of_lists():
+    lists = np.array([np.arange(1000), np.arange(1000)[::-1]])
+    query, bundle, masks = bundled(lists, np.array([lists[0] >= 0, lists[1] == 300]))
+    assert list(zip(query, bundle)) == [(0, 0), (0, 1), (0, 2), (0, 3), (1, 1)]
+    assert chosen_lists(masks).sum() == 1001 and chosen_lists(masks)[300 - 256, -1]
+
+
+def test_scanning_all_lists_of_several_bundles_is_exact(spark):
+    vectors = dict(enumerate(clustered(3000).round().tolist()))
+    table = spark.createDataFrame(list(vectors.items()), VECTORS)
+    index = build_index(table, list_size=4)
+    assert len(index.list_sizes) > vector_index.BUNDLE_LISTS and index.postings.count() > index.list_sizes.sum()
+    found = search(index, table.where("vec_id % 20 = 0"), 10, probing=Probing(width=3000, ratio=1e9))
+    assert rows(found) == list(brute_force(vectors, range(0, 3000, 20), 10))
+
+
 def test_recall_on_the_sample_embeddings(spark, data_dir):
     folder = str(data_dir / "sf0.1")
     vectors = dict(rows(ask(folder, "SELECT vec_id, embedding FROM embeddings")))
