@@ -1,20 +1,26 @@
 """Finding texts that nearly equal each other, without comparing all pairs."""
 
+from collections.abc import Iterator
 from fractions import Fraction
 
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spendloom.functions.amounts import total
 from spendloom.functions.names import trigrams
-from spendloom.operators.joins import fan_out, lookup
-from spendloom.operators.unions import stack
-from spendloom.sources.workspace import materialize, reusable, shuffle_partitions
+from spendloom.operators import gram_buckets
+from spendloom.operators.gram_buckets import FINGERPRINTS, MAX_SIGNATURE_GRAMS, GramBuckets
+from spendloom.operators.joins import TILES_PER_TASK, fan_out, lookup
+from spendloom.sources.workspace import materialize, materialize_observing, shuffle_partitions
 
 CROWDED_BUCKET = 500
-MAX_SIGNATURE_GRAMS = 4
+# A task pairs up buckets that carry about so many grams at a time. A larger bucket is cut into pages of that size.
+PAGE_GRAMS = 1 << 21
 
-_FINGERPRINTS = ("bits_0", "bits_1")
-_ENTRY = ("text", "size", *_FINGERPRINTS, "skipped")
+# The helper travels with the tasks, so the library needn't be installed on the executors.
+cloudpickle.register_pickle_by_value(gram_buckets)
 
 
 def similar_texts(texts: DataFrame, threshold: float, crowded_bucket: int = CROWDED_BUCKET) -> DataFrame:
@@ -23,13 +29,14 @@ def similar_texts(texts: DataFrame, threshold: float, crowded_bucket: int = CROW
     The result, ``text_a, text_b, similarity``, is exact and has each pair once.
 
     Each text lists its grams from the rarest on. Two similar texts can skip only a few of them before they reach one
-    they share, so texts are put in a bucket for each gram that could be the first shared one. A crowded bucket is not
-    paired up but divided again by the gram that could be the second shared one, and so on. Within a bucket, sizes and
-    a 128-bit fingerprint dismiss nearly all false candidates before anything is shuffled.
+    they share, so texts are put in a bucket for each gram that could be the first shared one. Only these entries are
+    shuffled, and a text has equally many however many other texts there are. The task that gets a crowded bucket
+    divides it again by the gram that could be the second shared one, and so on. Within a bucket, sizes and a 128-bit
+    fingerprint dismiss nearly all false candidates before they leave the task.
     """
     least = Fraction(str(threshold))
     sets = _gram_sets(texts)
-    pairs = reusable(_candidate_pairs(_bucket_entries(sets, least, crowded_bucket), least))
+    pairs = materialize(_candidate_pairs(_bucket_entries(sets, least), least, crowded_bucket))
     for side in ("a", "b"):
         grams = sets.select(F.col("text").alias(f"text_{side}"), F.col("grams").alias(f"grams_{side}"))
         pairs = lookup(pairs, grams, [f"text_{side}"], "inner")
@@ -47,66 +54,54 @@ def _is_enough(shared: Column, least: Fraction) -> Column:
     return shared * least.denominator >= _grams_in_either(shared) * least.numerator
 
 
-def _candidate_pairs(entries: DataFrame, least: Fraction) -> DataFrame:
+def _candidate_pairs(entries: DataFrame, least: Fraction, crowded_bucket: int) -> DataFrame:
     """The pairs in a common bucket that two upper bounds on their shared grams don't rule out. The smaller is ``a``."""
 
-    def as_side(rows: DataFrame, side: str) -> DataFrame:
-        return rows.select("signature", *(F.col(column).alias(f"{column}_{side}") for column in _ENTRY))
-
-    size_a, size_b = F.col("size_a"), F.col("size_b")
-    differing = sum(F.bit_count(F.col(f"{bits}_a").bitwiseXOR(F.col(f"{bits}_b"))) for bits in _FINGERPRINTS)
-    return (
-        fan_out(as_side(entries, "b"), as_side(entries.where(_can_be_the_smaller(least)), "a"), ["signature"], "inner")
-        .where(_is_enough((size_a + size_b - differing) / 2, least))
-        .where(_is_enough(F.least(size_a - F.col("skipped_a"), size_b - F.col("skipped_b")), least))
-        .where((size_a < size_b) | ((size_a == size_b) & (F.col("text_a") < F.col("text_b"))))
-        .select("text_a", "text_b", "size_a", "size_b")
-        .distinct()
-    )
+    def pair_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from GramBuckets(pa.Table.from_batches(batches), least, crowded_bucket).candidates()
+
+    loads = entries.groupBy("bucket").agg((F.sum(F.size("rarest")) / PAGE_GRAMS).alias("load"))
+    loads, found = materialize_observing(loads, pages=total(F.col("load") * F.ceil("load")))
+    # Each of these stands for millions of grams, so they are few.
+    large = F.broadcast(loads.where("load > 1").select("bucket", F.ceil("load").alias("pages")))
+    pages = F.coalesce("pages", F.lit(1))
+    own, other = F.pmod(F.xxhash64("text"), pages), F.col("other_page")
+    # Every two pages of a large bucket meet in a bucket of their own.
+    paged = entries.join(large, "bucket", "left").withColumn("other_page", F.explode(F.sequence(F.lit(0), pages - 1)))
+    paged = paged.withColumn("bucket", F.xxhash64("bucket", F.least(own, other), F.greatest(own, other)))
+
+    tasks = max(shuffle_partitions(entries), int(found.pages))
+    dealt = paged.withColumn("group", F.pmod("bucket", F.lit(TILES_PER_TASK * tasks))).drop("pages", "other_page")
+    groups = dealt.repartition(tasks, "group").groupBy("group")
+    pairs = groups.applyInArrow(pair_up, "text_a string, text_b string, size_a bigint, size_b bigint")
+    return pairs.where("text_a != text_b").distinct()
 
 
 def _gram_sets(texts: DataFrame) -> DataFrame:
     """Each text's ``grams`` from rare to common, their number, and fingerprints in which each gram flips one bit."""
     grams = _spread(texts).select("text", F.explode(trigrams(F.col("text"))).alias("gram"))
     frequencies = materialize(grams.groupBy("gram").count())
-    slot = F.pmod(F.xxhash64("gram"), F.lit(64 * len(_FINGERPRINTS))).cast("int")
+    slot = F.pmod(F.xxhash64("gram"), F.lit(64 * len(FINGERPRINTS))).cast("int")
     bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), slot % 64)
     fingerprints = [
         F.bit_xor(F.when(F.floor(slot / 64) == word, bit).otherwise(0)).alias(name)
-        for word, name in enumerate(_FINGERPRINTS)
+        for word, name in enumerate(FINGERPRINTS)
     ]
     in_order = F.sort_array(F.collect_list(F.struct("count", "gram")))["gram"].alias("grams")
     counted = lookup(grams, frequencies, ["gram"], "inner")
     return materialize(counted.groupBy("text").agg(in_order, F.count("*").cast("int").alias("size"), *fingerprints))
 
 
-def _bucket_entries(sets: DataFrame, least: Fraction, crowded_bucket: int) -> DataFrame:
-    """One row per text and bucket ``signature``, with the number of grams ``skipped`` on the way there."""
-    finished = []
-    dividing = sets.withColumns({"signature": F.lit(0), "skipped": F.lit(0)})
-    for taken in range(MAX_SIGNATURE_GRAMS):
-        further = dividing.withColumn("skipped", F.explode(F.sequence("skipped", _spare_grams(least))))
-        next_gram = F.get("grams", F.col("skipped") + taken)
-        entries = materialize(further.select(F.xxhash64("signature", next_gram).alias("signature"), *_ENTRY))
-        sizes = entries.where(_can_be_the_smaller(least)).groupBy("signature").count()
-        crowded = reusable(sizes.where(F.col("count") > crowded_bucket).select("signature"))
-        if taken + 1 == MAX_SIGNATURE_GRAMS or crowded.isEmpty():
-            break
-        finished.append(lookup(entries, crowded, ["signature"], "left_anti"))
-        in_crowd = lookup(entries, crowded, ["signature"], "left_semi")
-        dividing = lookup(in_crowd, sets.select("text", "grams"), ["text"], "inner")
-    return stack([*finished, entries])
-
-
-def _spare_grams(shared_part: Fraction) -> Column:
-    """How many of a text's grams may be missing from a partner that has to share this part of them."""
-    spare = 1 - shared_part
-    return F.floor(F.col("size") * spare.numerator / spare.denominator).cast("int")
-
-
-def _can_be_the_smaller(least: Fraction) -> Column:
-    """The smaller text of a pair has to share a larger part of its grams, and so can skip fewer."""
-    return F.col("skipped") <= _spare_grams(2 * least / (1 + least))
+def _bucket_entries(sets: DataFrame, least: Fraction) -> DataFrame:
+    """One row per text and ``bucket``, with the number of grams ``skipped`` on the way there.
+
+    So many grams are to ``spare`` as a similar text may lack. ``rarest`` has the hashes of all that buckets go by.
+    """
+    spare = 1 - least
+    sets = sets.withColumn("spare", F.floor(F.col("size") * spare.numerator / spare.denominator).cast("int"))
+    rarest = F.transform(F.slice("grams", 1, F.col("spare") + MAX_SIGNATURE_GRAMS), lambda gram: F.hash(gram))
+    narrow = materialize(sets.select("text", "size", "spare", *FINGERPRINTS, rarest.alias("rarest")))
+    return narrow.select("*", F.posexplode(F.slice("rarest", 1, F.col("spare") + 1)).alias("skipped", "bucket"))
 
 
 def near_matches(texts: DataFrame, known: DataFrame) -> DataFrame:

@@ -1,8 +1,11 @@
 import random
+from fractions import Fraction
 from itertools import combinations
+from pathlib import Path
 
 import pytest
 
+from spendloom.operators import similarity
 from spendloom.operators.similarity import near_matches, similar_texts
 from tests.support import frame, rows
 
@@ -27,6 +30,43 @@ def test_similar_texts_equal_all_pairs(spark, threshold, crowded_bucket):
     assert sorted((*sorted([a, b]), value) for a, b, value in rows(found)) == expected
 
 
+def all_similar_pairs(texts, threshold):
+    sets = combinations([(text, grams(text)) for text in sorted(texts)], 2)
+    return [(a, b, value) for (a, x), (b, y) in sets if (value := len(x & y) / len(x | y)) >= threshold]
+
+
+def test_crowded_buckets_are_divided_without_writing_more(spark):
+    chance = random.Random(0)
+    texts = {"".join(chance.choices("abcd", k=20)) for _ in range(1500)}
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+
+    def bytes_written(crowded_bucket):
+        before = set(shared.glob("*/step-*"))
+        found = rows(similar_texts(frame(spark, "text string", [(text,) for text in texts]), 0.7, crowded_bucket))
+        assert sorted((*sorted([a, b]), value) for a, b, value in found) == all_similar_pairs(texts, 0.7) != []
+        return sum(file.stat().st_size for step in set(shared.glob("*/step-*")) - before for file in step.iterdir())
+
+    assert 0 < bytes_written(5) < 1.2 * bytes_written(len(texts))
+
+
+def test_unlike_long_texts_are_dismissed_before_they_are_shuffled(spark):
+    chance = random.Random(0)
+    texts = ["".join(chance.choices("abcdefghijklmno", k=700)) for _ in range(60)]
+    texts += [texts[0] + "ltd", texts[1][:600], texts[2][:400]]
+    table, least = frame(spark, "text string", [(text,) for text in texts]), Fraction(7, 10)
+    entries = similarity._bucket_entries(similarity._gram_sets(table), least)
+    assert similarity._candidate_pairs(entries, least, similarity.CROWDED_BUCKET).count() == 2
+    found = rows(similar_texts(table, 0.7))
+    assert sorted((*sorted([a, b]), value) for a, b, value in found) == all_similar_pairs(texts, 0.7)
+
+
+def test_a_bucket_of_several_pages_loses_no_pair(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "PAGE_GRAMS", 400)
+    texts = [f"boltandnutworks{number}" for number in range(120)]
+    found = rows(similar_texts(frame(spark, "text string", [(text,) for text in texts]), 0.7))
+    assert sorted((*sorted([a, b]), value) for a, b, value in found) == all_similar_pairs(texts, 0.7)
+
+
 def test_near_matches_name_their_rule(spark):
     # Deliberate misspellings of a made-up name.
     expected = {
