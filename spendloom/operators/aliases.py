@@ -62,10 +62,16 @@ def combine_spellings(
     return normalize_names_once(spellings, aliases, name).groupBy(*within, name).agg(*combine)
 
 
-def flag_proper_names(rows: DataFrame, aliases: DataFrame, name: str, flag: str = "is_normalized") -> DataFrame:
-    """Add ``flag``: whether ``name`` is the proper name of some alias, be it rewritten or typed that way."""
+def flag_proper_names(
+    rows: DataFrame, aliases: DataFrame, name: str, flag: str = "is_normalized", partitioned: bool = False
+) -> DataFrame:
+    """Add ``flag``: whether ``name`` is the proper name of some alias, be it rewritten or typed that way.
+
+    Rows that are ``partitioned`` by name already are joined where they lie, and ``name`` becomes their first column.
+    """
     proper = usable_aliases(aliases).select(F.col("org_name").alias(name), F.lit(True).alias(flag)).distinct()
-    return lookup(rows, proper, [name]).withColumn(flag, F.col(flag).isNotNull())
+    joined = rows.join(proper, name, "left") if partitioned else lookup(rows, proper, [name])
+    return joined.withColumn(flag, F.col(flag).isNotNull())
 
 
 def _by_spelling(aliases: DataFrame, name: str) -> DataFrame:

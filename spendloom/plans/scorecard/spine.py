@@ -1,6 +1,6 @@
 """The rows of the scorecard: every supplier, taxonomy and geography that a staged table knows."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -32,21 +32,27 @@ def supplier_lists(facts: Mapping[str, DataFrame], master: DataFrame) -> dict[st
     }
 
 
-def build_spine(lists: Mapping[str, DataFrame], aliases: DataFrame) -> DataFrame:
+def build_spine(lists: Mapping[str, DataFrame], aliases: DataFrame, without_repeats: Collection[str] = ()) -> DataFrame:
     """One row per key in any of the ``lists``, after their names went through the aliases.
 
     The flags say whether the name is a proper name, and which sources know it under whatever dimensions. They are
     spread over a name's rows only when even the largest supplier is down to one row per taxonomy and geography.
+
+    A list is reduced to its distinct keys before it meets the aliases, unless it is known to be ``without_repeats``.
     """
-    tagged = stack(rows.select(*KEY, F.lit(source).alias("source")) for source, rows in lists.items())
-    listed = fill_dimensions(tagged.where(all_present(NAME))).distinct()
+
+    def listed(source: str) -> DataFrame:
+        keys = fill_dimensions(lists[source].select(*KEY).where(all_present(NAME)))
+        return (keys if source in without_repeats else keys.distinct()).withColumn("source", F.lit(source))
+
     keys = (
-        normalize_names(listed, alias_pairs(aliases), NAME)
+        normalize_names(stack(map(listed, lists)), alias_pairs(aliases), NAME)
         .groupBy(*KEY)
         .agg(*(F.bool_or(F.col("source") == source).alias(flag) for source, flag in PRESENCE_FLAGS.items()))
     )
     anywhere = [F.bool_or(flag).over(Window.partitionBy(NAME)).alias(flag) for flag in PRESENCE_FLAGS.values()]
-    return flag_proper_names(keys, aliases, NAME).select(*KEY, "is_normalized", *anywhere)
+    flagged = flag_proper_names(keys.select(*KEY, *anywhere), aliases, NAME, partitioned=True)
+    return flagged.select(*KEY, "is_normalized", *PRESENCE_FLAGS.values())
 
 
 def supplier_spine(spark: SparkSession, sources: Sources) -> DataFrame:

@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 from spendloom import jobs
 from spendloom.operators import pareto
-from spendloom.plans.scorecard.assembly import attach_measures
+from spendloom.plans.scorecard.assembly import attach_measures, build_scorecard
 from spendloom.plans.scorecard.keys import KEY
 from spendloom.plans.scorecard.purchasing import measure_spend
+from spendloom.plans.scorecard.spine import build_spine
 from spendloom.plans.staging.facts import STAGED_TABLES, derive_facts
 from spendloom.sources.readers import read_sources
-from tests.support import frame, settings
+from spendloom.sources.workspace import materialize
+from tests.support import alias, frame, invoice, rows, settings
 
 
 @pytest.fixture
@@ -54,6 +56,39 @@ def test_the_spine_and_the_blocks_meet_without_a_shuffle(spark, at_both_sizes, p
     assert plan_of(block.repartition(4, *KEY)).count("Exchange") == plan_of(block).count("Exchange")
 
 
+def test_the_joins_of_the_blocks_stay_short_enough_to_be_compiled(spark):
+    named = [{"supplier_name": "A", "supplier_name_original": "A", "supplier_name_normalized": "A"}]
+    facts = {name: frame(spark, staging.schema, named) for name, staging in STAGED_TABLES.items()}
+    scorecard = build_scorecard(facts, frame(spark, "supplier_aliases", []), frame(spark, "supplier_master", []))
+    assert len(scorecard.collect()) == 1
+    code = spark._jvm.PythonSQLUtils.explainString(scorecard._jdf.queryExecution(), "codegen")
+    *narrow, widest = sorted(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code)))
+    # A JVM only interprets a method of over 8,000 bytes. No join but the last carries the wide sourcing block.
+    assert widest <= 8000 and max(narrow) <= 3500
+
+
+def test_the_spine_is_shuffled_by_name_only_once(spark, as_if_large, plan_of):
+    listed = frame(spark, ", ".join(f"{column} string" for column in KEY), [{"supplier_name_normalized": "a"}] * 2)
+    spine = build_spine({"spend": listed}, frame(spark, "supplier_aliases", [alias("a", "A")]))
+    plan = plan_of(spine)
+    after_the_aggregate = plan[: plan.index("HashAggregate")]
+    assert after_the_aggregate.count("Exchange") == 1
+    assert rows(spine, "supplier_name_normalized", "is_normalized", "is_in_spend") == [("A", True, True)]
+
+
+def test_the_scorecard_sums_up_invoice_lines_without_writing_them(spark, sources, monkeypatch):
+    written = []
+
+    def record(staged):
+        written.extend(staged.columns)
+        return materialize(staged)
+
+    monkeypatch.setattr("spendloom.plans.staging.facts.materialize", record)
+    scorecard = jobs.supplier_scorecard(spark, sources(spend_raw=[invoice("A", 80), invoice("B", 20)]))
+    assert rows(scorecard, "supplier_name_normalized", "total_spend") == [("A", 80)]
+    assert "po_number" in written and "spend" not in written
+
+
 @pytest.mark.parametrize("job", [jobs.po_metrics, jobs.pr_metrics])
 def test_distinct_counts_do_not_multiply_rows(spark, awkward, plan_of, job):
     plan = plan_of(job(spark, awkward))
