@@ -4,6 +4,8 @@ Amounts are added up as decimals, so a total doesn't depend on the order in whic
 the same table. They become doubles only on their way out.
 """
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -46,7 +48,15 @@ def sum_doubles(value: Column | str, where: Column | None = None) -> Column:
     """Aggregate: :func:`money` for doubles, skipping NaN. Only huge and infinite values are added as doubles."""
     value = nan_to_null(value)
     fits = F.abs(value) < EXACT_LIMIT
-    return money(F.when(fits, value.try_cast(EXACT_AMOUNT)), where) + total(F.when(~fits, value), where)
+    return money(F.when(fits, _as_decimal(value)), where) + total(F.when(~fits, value), where)
+
+
+def _as_decimal(value: Column) -> Column:
+    """A cast prints the double and parses its digits. Whole cents of up to 15 digits give the same without that."""
+    cents = F.rint(value * 100)
+    is_whole = (F.abs(cents) < 1e15) & (cents / 100 == value)
+    from_cents = (cents.try_cast("bigint") * F.lit(Decimal("0.01"))).cast(EXACT_AMOUNT)
+    return F.when(is_whole, from_cents).otherwise(value.try_cast(EXACT_AMOUNT))
 
 
 def ratio(numerator: Column, denominator: Column) -> Column:

@@ -30,6 +30,14 @@ def test_sums_of_doubles_do_not_depend_on_their_order(spark):
         assert rows(values.repartition(partitions).agg(amounts.sum_doubles("value"))) == [(0.0,)]
 
 
+def test_whole_cents_are_summed_to_the_same_last_bit_as_other_doubles(spark):
+    digits = "shiftright(xxhash64(id), int(4 + id DIV 4 % 60))"
+    values = spark.range(100_000).selectExpr("id DIV 4 AS key", f"{digits} / pow(10, id % 5) AS value")
+    by_cast = F.sum(F.col("value").cast(amounts.EXACT_AMOUNT)).cast("double")
+    agree = values.groupBy("key").agg((amounts.sum_doubles("value") == by_cast).alias("agree"))
+    assert rows(agree.select("agree").distinct()) == [(True,)]
+
+
 MILLIONTHS = st.integers(-(10**20), 10**20) | st.integers(-400, 400)
 
 

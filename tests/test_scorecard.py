@@ -2,13 +2,15 @@
 
 from math import inf
 from pathlib import Path
+from threading import Event
 
 import pytest
 
 from spendloom.columns import NAME
 from spendloom.jobs import full_refresh, refresh_catalog, scorecard_shortlist, spend_facts, supplier_scorecard
 from spendloom.plans.scorecard.assembly import build_scorecard
-from spendloom.plans.staging.facts import STAGED_TABLES
+from spendloom.plans.scorecard.sourcing import measure_sourcing
+from spendloom.plans.staging.facts import STAGED_TABLES, derive_facts
 from spendloom.sources.expectations import BlockedError, read_findings
 from spendloom.sources.readers import MissingColumnsError, read_sources
 from spendloom.sources.tables import Table
@@ -158,6 +160,23 @@ def test_a_refresh_checks_all_sources_before_it_writes(spark, awkward, tmp_path)
     assert not list(tmp_path.iterdir())
 
 
+def test_a_refresh_measures_one_table_while_another_is_still_being_staged(spark, sources, monkeypatch):
+    measuring = Event()
+
+    def stage_invoices_last(session, raw, name):
+        assert name != "spend_facts" or measuring.wait(timeout=120)
+        return derive_facts(session, raw, name)
+
+    def measure(s2c_facts):
+        measuring.set()
+        return measure_sourcing(s2c_facts)
+
+    monkeypatch.setattr("spendloom.plans.scorecard.refresh.derive_facts", stage_invoices_last)
+    monkeypatch.setattr("spendloom.plans.scorecard.assembly.measure_sourcing", measure)
+    folder = sources(spend_raw=[invoice("A", 80), invoice("B", 20)])
+    assert_matches_specification(full_refresh(spark, folder), folder, "full_refresh")
+
+
 def test_a_stopped_refresh_is_completed_without_redoing_tables(spark, sources, awkward, tmp_path):
     target = str(tmp_path)
     full_refresh(spark, sources(spend_raw=[invoice("Older", 80), invoice("C", 20)]), target)
