@@ -14,4 +14,9 @@ def row_digest(columns: Sequence[str], seed: int = 0) -> Column:
 
 def checksum(digest: Column) -> Column:
     """Aggregate: the exact sum of the digests. It ignores their order, counts repeats, and adds up over parts."""
-    return F.sum(digest.cast("decimal(28,0)"))
+    # A wide decimal would be unpacked and packed again for every row. Thirds of a digest add up in plain integers,
+    # which have room for four trillion of them.
+    mask = (1 << 21) - 1
+    thirds = F.shiftright(digest, 42), F.shiftright(digest, 21).bitwiseAND(mask), digest.bitwiseAND(mask)
+    high, middle, low = (F.sum(third).cast("decimal(20,0)") for third in thirds)
+    return (high * (1 << 42) + middle * (1 << 21) + low).cast("decimal(38,0)")
